@@ -1,0 +1,422 @@
+"""Carry municipality codes and measures through mergers, splits and code changes.
+
+Event kinds are 10 rename, 20 creation, 21 restoration, 30 deletion, 31 to 34 merger, and 41 and 50
+code change.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from waymark.execution import concurrently, materialize, materialize_counted, union_all
+from waymark.functions.text import clean_label, iso_date, postal_form
+from waymark.operators.graph import follow_chains
+
+MONTHS_TO_RETRY = 12
+
+
+@dataclass(frozen=True)
+class Direction:
+    """How events read when they are followed forward or backward in time. The rules are SQL.
+
+    A path can remember a code, so that a merger that is later undone leads back to where the path
+    came from rather than to every municipality that was restored.
+    """
+
+    origin: str
+    successor: str
+    name: str
+    day: str
+    first_day: str
+    in_range: str
+    ending_kind: int
+    narrowed_kinds: tuple[int, ...]
+    remembered: str
+
+
+FORWARD = Direction(
+    origin="code_before",
+    successor="code_after",
+    name="name_after",
+    day="unix_date(effective)",
+    first_day="unix_date(start_date) + 1",
+    in_range="effective <= DATE '{target}'",
+    ending_kind=30,
+    narrowed_kinds=(21,),
+    remembered="""CASE WHEN kind = 21 THEN NULL
+                       WHEN remembered IS NOT NULL THEN remembered
+                       WHEN kind IN (31, 32, 33) OR branches = 1 AND successor != code THEN code END""",
+)
+
+BACKWARD = Direction(
+    origin="code_after",
+    successor="code_before",
+    name="name_before",
+    day="-unix_date(effective)",
+    first_day="-unix_date(start_date)",
+    in_range="effective > DATE '{target}'",
+    ending_kind=20,
+    narrowed_kinds=(31, 32, 33),
+    remembered="coalesce(remembered, if(kind = 21, code, NULL))",
+)
+
+
+def check_events(raw: DataFrame) -> DataFrame:
+    """Add to the all-text rows of an event file a ``rejection`` reason, null for sound rows."""
+    rejection = (
+        F.when(_small_number("event_kind").isNull(), "BAD_KIND")
+        .when(iso_date("effective").isNull(), "BAD_DATE")
+        .when(F.expr("(length(code_before) BETWEEN 1 AND 5) IS NOT TRUE"), "BAD_CODE_BEFORE")
+        .when(F.expr("(length(code_after) BETWEEN 1 AND 5) IS NOT TRUE"), "BAD_CODE_AFTER")
+    )
+    return raw.withColumn("rejection", rejection)
+
+
+def conform_events(raw: DataFrame, date_overrides: DataFrame | None = None) -> DataFrame:
+    """The sound rows of an event file: typed, with lost leading zeros restored, without repeats.
+
+    ``date_overrides`` corrects known mistakes, giving a ``corrected`` date per ``code_after`` and
+    ``effective`` date.
+    """
+    typed = (
+        check_events(raw)
+        .where("rejection IS NULL")
+        .drop("rejection")
+        .withColumns(
+            {
+                **{n: _small_number(n) for n in ("event_kind", "article_before", "article_after")},
+                **{n: F.lpad(n, 5, "0") for n in ("code_before", "code_after")},
+                "effective": iso_date("effective"),
+            }
+        )
+    )
+    if date_overrides is not None:
+        overridden = typed.join(date_overrides, ["code_after", "effective"], "left")
+        typed = overridden.withColumn("effective", F.coalesce("corrected", "effective"))
+    return typed.select(raw.columns).distinct()
+
+
+def municipality_events(events: DataFrame) -> DataFrame:
+    """The typed events that lead from one full municipality to another."""
+    return events.where("type_before = 'COM' AND type_after = 'COM'")
+
+
+def follow_codes(
+    starts: DataFrame, events: DataFrame, target: date, direction: Direction = FORWARD
+) -> DataFrame:
+    """Follow each distinct row's ``start_code`` from its ``start_date`` to the ``target`` date.
+
+    The result has the columns of ``starts`` and one row per ``end_code`` reached. ``weight`` is the
+    share of the start that arrives, split equally at each branching and 0 if a path is ``deleted``.
+    ``steps`` is the longest of the ``paths``, and ``name`` and ``remembered`` are as they end. An
+    optional ``start_memory`` column gives a code to remember from the start.
+
+    All paths advance together, one event per pass, and paths in the same state are merged.
+    """
+    keys = starts.columns
+    memory = "start_memory" if "start_memory" in keys else "string(NULL)"
+    timeline = _Timeline(events.where(direction.in_range.format(target=target)), direction)
+    paths = timeline.plan_next(
+        starts.selectExpr(
+            "*",
+            "start_code AS code",
+            f"{direction.first_day} AS day",
+            "CAST(array() AS array<int>) AS used_kinds",
+            f"{memory} AS remembered",
+            "false AS deleted",
+            "1D AS weight",
+            "0 AS steps",
+            "1D AS paths",
+            "string(NULL) AS name",
+        )
+    )
+    finished = []
+    unfinished = True
+    while unfinished:
+        state = [*keys, "code", "day", "used_kinds", "remembered", "deleted"]
+        merged = timeline.step(paths).groupBy(state).agg(*_path_totals())
+        paths, unfinished = materialize_counted(timeline.plan_next(merged), "next IS NOT NULL")
+        finished.append(paths.where("next IS NULL"))
+        paths = paths.where("next IS NOT NULL")
+    ends = union_all(finished).groupBy(*keys, F.expr("code AS end_code"))
+    return ends.agg(
+        *_path_totals(), F.expr("bool_or(deleted) AS deleted"), F.expr("min(remembered) AS remembered")
+    )
+
+
+def resolve_codes(requests: DataFrame, events: DataFrame, current: DataFrame, target: date) -> DataFrame:
+    """Bring each distinct ``municipality_code``, as used on its ``from_date``, up to date.
+
+    The ``resolution`` is FOLLOWED if an event applies, or CURRENT if the code is among the
+    ``current`` ones. Senders keep using retired codes, so any other is RETRIED from the fewest
+    ``months_back`` at which an event applies, and failing that is UNKNOWN, with weight 0.
+    """
+    last_events = (
+        _meaningful(events)
+        .where(F.col("effective") <= target)
+        .groupBy(F.expr("code_before AS municipality_code"))
+        .agg(F.expr("max(effective) AS last_event"))
+    )
+    months = f"get(filter(sequence(0, {MONTHS_TO_RETRY}), n -> add_months(from_date, -n) < last_event), 0)"
+    starts = (
+        requests.join(last_events, "municipality_code", "left")
+        .join(current.selectExpr("municipality_code", "true AS is_current"), "municipality_code", "left")
+        .selectExpr("*", f"{months} AS months")
+        .selectExpr(
+            "municipality_code AS start_code",
+            "from_date",
+            "add_months(from_date, -if(is_current, 0, coalesce(months, 0))) AS start_date",
+            """CASE WHEN months = 0 THEN 'FOLLOWED' WHEN is_current THEN 'CURRENT'
+                    WHEN months > 0 THEN 'RETRIED' ELSE 'UNKNOWN' END AS resolution""",
+            "if(is_current, 0, months) AS months_back",
+        )
+    )
+    return follow_codes(starts, events, target).selectExpr(
+        "start_code AS municipality_code",
+        "from_date",
+        "end_code",
+        "if(resolution = 'UNKNOWN', 0D, weight) AS weight",
+        "resolution",
+        "months_back",
+    )
+
+
+def merger_feed(events: DataFrame) -> DataFrame:
+    """Mergers as some sources list them: per ``effective`` date and ``new_code``, ``old_codes``."""
+    mergers = events.where("event_kind IN (31, 32, 33)")
+    return mergers.groupBy("effective", F.expr("code_after AS new_code")).agg(
+        F.expr("collect_set(code_before) AS old_codes")
+    )
+
+
+def feed_events(feed: DataFrame) -> DataFrame:
+    """The records of a merger feed as merger events, one per old code."""
+    return feed.selectExpr(
+        "32 AS event_kind", "effective", "explode(old_codes) AS code_before", "new_code AS code_after"
+    )
+
+
+def chain_feeds(official: DataFrame, supplement: DataFrame) -> DataFrame:
+    """The official events, and those of another feed for the dates that they do not yet cover."""
+    covered = official.select(F.max("effective")).scalar()
+    later = supplement.where(F.coalesce(F.col("effective") > covered, F.lit(True)))
+    return union_all([official, later])
+
+
+def follow_mergers(mergers: DataFrame) -> DataFrame:
+    """Follow each code of merger-only events through the successive mergers that take it in.
+
+    Such a feed knows no splits, so there is one ``end_code``, after so many ``mergers``, the last
+    on ``last_date``.
+    """
+    moves = materialize(
+        mergers.groupBy(F.expr("code_before AS code"), "effective").agg(
+            F.expr("min(code_after) AS end_code")
+        )
+    )
+    dates = moves.groupBy("code").agg(F.expr("sort_array(collect_list(effective)) AS dates"))
+    linked = (
+        moves.join(dates.withColumnRenamed("code", "end_code"), "end_code", "left")
+        .selectExpr("*", "get(filter(dates, day -> day > effective), 0) AS later")
+        .selectExpr(
+            "struct(code, effective) AS node",
+            "if(later IS NULL, NULL, struct(end_code AS code, later AS effective)) AS next",
+        )
+    )
+    return (
+        dates.selectExpr("struct(code, dates[0] AS effective) AS node")
+        .join(follow_chains(linked), "node")
+        .join(moves.selectExpr("struct(code, effective) AS last", "end_code"), "last")
+        .selectExpr(
+            "node.code AS start_code", "end_code", "hops + 1 AS mergers", "last.effective AS last_date"
+        )
+    )
+
+
+def codes_by_predecessor(areas: DataFrame, old_codes: DataFrame) -> DataFrame:
+    """Map old codes, in equal shares, to the municipalities whose active zones name them as former.
+
+    A code of the one-column table ``old_codes`` that no zone names maps to itself.
+    """
+    pairs = (
+        areas.where("active AND former_code IS NOT NULL")
+        .groupBy(F.expr("former_code AS old_code"), "municipality_code")
+        .agg(F.expr("count(*) AS zones"))
+    )
+    return (
+        pairs.join(pairs.groupBy("old_code").count(), "old_code")
+        .join(old_codes.toDF("old_code"), "old_code", "full")
+        .selectExpr(
+            "old_code",
+            "coalesce(municipality_code, old_code) AS new_code",
+            "1 / coalesce(count, 1) AS weight",
+            "coalesce(zones, 0) AS zones",
+        )
+    )
+
+
+def merger_members(events: DataFrame, since: date) -> DataFrame:
+    """The municipalities that each one has absorbed after ``since``, and its number of ``mergers``.
+
+    A municipality that merged several times is not listed as its own member where it already bore
+    the merged name.
+    """
+    names = {n: F.coalesce(clean_label(f"name_{n}"), F.lit("")) for n in ("before", "after")}
+    rows = events.where("event_kind BETWEEN 31 AND 34").where(F.col("effective") > since)
+    rows = rows.withColumns(names).withColumnRenamed("code_after", "municipality_code")
+    counts = rows.groupBy("municipality_code").agg(
+        F.expr("int(count(DISTINCT effective, after)) AS mergers")
+    )
+    return (
+        rows.join(counts, "municipality_code")
+        .where("mergers = 1 OR before != after")
+        .groupBy("municipality_code", F.expr("code_before AS member_code"), "effective")
+        .agg(F.expr("min(name_before) AS member_name"), F.expr("max(mergers) AS mergers"))
+    )
+
+
+def update_zones(areas: DataFrame, events: DataFrame, target: date) -> DataFrame:
+    """Apply events up to ``target`` to the zones, adding each one's ``outcome`` and ``before`` row.
+
+    Only a zone with a single surviving path is UPDATED. One that is SPLIT or DELETED needs a human
+    decision and stays as it is, like those that are INACTIVE or the SAME.
+    """
+    keys = ["start_code", "start_date", "start_memory"]
+    zones = areas.selectExpr(
+        "*",
+        "struct(*) AS before",
+        "municipality_code AS start_code",
+        "municipality_date AS start_date",
+        "coalesce(former_code, municipality_code) AS start_memory",
+    )
+    verdicts = (
+        follow_codes(zones.where("active").select(keys).distinct(), events, target)
+        .withColumn("name", postal_form("name"))
+        .groupBy(keys)
+        .agg(
+            F.expr(
+                """CASE WHEN max(steps) = 0 THEN 'SAME' WHEN bool_or(deleted) THEN 'DELETED'
+                        WHEN sum(paths) > 1 THEN 'SPLIT' ELSE 'UPDATED' END AS verdict"""
+            ),
+            F.expr("min(struct(end_code, name, remembered != end_code AS absorbed)) AS path"),
+        )
+    )
+    new_values = {
+        "municipality_code": "path.end_code",
+        "municipality_date": f"DATE '{target}'",
+        "town_name": "coalesce(path.name, town_name)",
+        "former_name": "if(path.absorbed, town_name, former_name)",
+        "former_code": "if(path.absorbed, coalesce(former_code, municipality_code), former_code)",
+    }
+    return (
+        zones.join(verdicts, keys, "left")
+        .withColumn("outcome", F.expr("if(active, verdict, 'INACTIVE')"))
+        .withColumns({n: F.expr(f"if(outcome = 'UPDATED', {new}, {n})") for n, new in new_values.items()})
+        .select(*areas.columns, "outcome", "before")
+    )
+
+
+def restate(
+    measures: DataFrame, columns: Sequence[str], events: DataFrame, target: date
+) -> DataFrame:
+    """Share out rows of a ``municipality_code`` and ``geography_date`` among its successors.
+
+    The named ``columns`` are weighted, the code and date become those at ``target``, and the old
+    code is kept as ``source_code``. What deleted municipalities held is dropped.
+    """
+    renames = {"municipality_code": "start_code", "geography_date": "start_date"}
+    keys = list(renames.values())
+    measures = measures.withColumnsRenamed(renames)
+    crosswalk = follow_codes(measures.select(keys).distinct(), events, target).where("weight > 0")
+    return (
+        measures.join(crosswalk.select(*keys, "end_code", "weight"), keys)
+        .withColumns({name: F.col(name) * F.col("weight") for name in columns})
+        .withColumn("geography_date", F.lit(target))
+        .withColumnsRenamed({"start_code": "source_code", "end_code": "municipality_code"})
+        .drop("start_date", "weight")
+    )
+
+
+class _Timeline:
+    """Events indexed so that a path finds its next step by equi-joins, however busy its code is."""
+
+    def __init__(self, events: DataFrame, direction: Direction):
+        self._direction = direction
+        self._narrowed = ", ".join(map(str, direction.narrowed_kinds))
+        is_ending = f"event_kind = {direction.ending_kind}"
+        moves = materialize(
+            _meaningful(events)
+            .groupBy(
+                F.expr(f"{direction.origin} AS code"),
+                F.expr(f"struct({direction.day} AS day, event_kind AS kind) AS next"),
+                F.expr(f"if({is_ending}, {direction.origin}, {direction.successor}) AS successor"),
+            )
+            .agg(F.expr(f"min({direction.name}) AS new_name"))
+        )
+        narrowed = moves.where(f"next.kind IN ({self._narrowed})")
+        counts = moves.groupBy("code", "next").agg(F.expr("count(*) AS branches"))
+        choices = union_all(
+            [
+                moves.join(counts, ["code", "next"]).selectExpr("*", "'' AS only"),
+                narrowed.selectExpr("*", "1L AS branches", "successor AS only"),
+            ]
+        )
+        # These lists hold a code's distinct days and kinds, which the calendar bounds.
+        agenda = counts.groupBy("code").agg(F.expr("sort_array(collect_list(next)) AS agenda"))
+        returns = narrowed.groupBy("code", F.expr("successor AS remembered")).agg(
+            F.expr("collect_list(next) AS returns")
+        )
+        self._choices, self._agenda, self._returns = concurrently(
+            events.sparkSession,
+            lambda: materialize(choices),
+            lambda: materialize(agenda),
+            lambda: materialize(returns),
+        )
+
+    def plan_next(self, paths: DataFrame) -> DataFrame:
+        """Add the day and kind of each path's ``next`` event, null if the path has ended."""
+        applies = f"""NOT deleted
+            AND (e.day > day OR e.day = day AND NOT array_contains(used_kinds, e.kind))
+            AND (remembered IS NULL OR e.kind NOT IN ({self._narrowed}) OR array_contains(returns, e))"""
+        return (
+            paths.join(self._agenda, "code", "left")
+            .join(self._returns, ["code", "remembered"], "left")
+            .selectExpr(*paths.columns, f"get(filter(agenda, e -> {applies}), 0) AS next")
+        )
+
+    def step(self, paths: DataFrame) -> DataFrame:
+        """Take each path through its next event, if it has one, branching where the event does."""
+        ends = f"kind = {self._direction.ending_kind}"
+        new_values = {
+            "code": "successor",
+            "day": "next.day",
+            "used_kinds": "sort_array(array_append(filter(used_kinds, _ -> day = next.day), kind))",
+            "remembered": self._direction.remembered,
+            "deleted": ends,
+            "weight": f"if({ends}, 0, weight / branches)",
+            "steps": "steps + 1",
+            "name": "new_name",
+        }
+        only = f"coalesce(if(next.kind IN ({self._narrowed}), remembered, NULL), '')"
+        return (
+            paths.selectExpr("*", "next.kind AS kind", f"{only} AS only")
+            .join(self._choices, ["code", "next", "only"], "left")
+            .withColumns({n: F.expr(f"if(next IS NULL, {n}, {new})") for n, new in new_values.items()})
+        )
+
+
+def _path_totals() -> list[Column]:
+    totals = {"weight": "sum", "steps": "max", "paths": "sum", "name": "min"}
+    return [F.expr(f"{function}({name}) AS {name}") for name, function in totals.items()]
+
+
+def _meaningful(events: DataFrame) -> DataFrame:
+    """Leave out changes in the form of a merger that alter neither code nor name."""
+    return events.where("event_kind != 34 OR code_before != code_after OR NOT name_before <=> name_after")
+
+
+def _small_number(name: str) -> Column:
+    return F.regexp_extract(name, r"\A[0-9]{1,4}\z", 0).try_cast("int")

@@ -1,0 +1,229 @@
+"""Make rough outlines into a sound coverage: audit, snap, absorb fragments and fill gaps."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from waymark.execution import materialize
+from waymark.functions.outlines import clean_outline, clean_polygon, plane_area, polygon_area
+from waymark.functions.projection import LOCAL_SRIDS, to_web_mercator, to_world
+from waymark.functions.similarity import rounded
+from waymark.operators.graph import connected_components, follow_chains
+from waymark.operators.ranking import first_rows
+from waymark.operators.spatial.dissolving import dissolve
+from waymark.operators.spatial.edges import (
+    ENDS,
+    LENGTH,
+    clean_outlines,
+    collect_outlines,
+    edge_box,
+    reverse_edges,
+    ring_edges,
+    undirected,
+)
+from waymark.operators.spatial.joins import ShapeIndex, edges_cross, join_larger_boxes, near_pairs
+from waymark.operators.spatial.locating import OUTLINE_KEYS
+
+SNAP_DISTANCE_M = 1.0
+LARGEST_FILLED_GAP_M2 = 1_000_000
+
+
+def audit_outlines(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Clean each row's ``outline``, count its parts and give it an ``outline_status``.
+
+    The status is EMPTY if nothing is left, CROSSING if a ring crosses itself, and otherwise OK.
+    Only then does the row get a ``plane_area``.
+    """
+    cleaned = materialize(frame.withColumn("outline", clean_outline("outline")))
+    ring_keys = [*keys, "polygon_no", "ring_no"]
+    edges = ring_edges(cleaned, keys)
+    sides = (edges.select(*ring_keys, F.struct(*ENDS).alias(s), edge_box().alias(f"box_{s}")) for s in "ab")
+    crossing = join_larger_boxes(*sides, ring_keys, ("box_a", "box_b")).where(edges_cross("a", "b"))
+    crossing = crossing.selectExpr(*keys, "'CROSSING' AS fault").distinct()
+    return (
+        cleaned.join(crossing, list(keys), "left")
+        .selectExpr(
+            *cleaned.columns,
+            "coalesce(fault, if(size(outline) = 0, 'EMPTY', 'OK')) AS outline_status",
+            "size(outline) AS polygons",
+            "size(flatten(outline)) - size(outline) AS holes",
+            "size(flatten(flatten(outline))) AS vertices",
+        )
+        .withColumn("plane_area", F.when(F.expr("outline_status = 'OK'"), plane_area("outline")))
+    )
+
+
+def snap_borders(outlines: DataFrame, distance: float = SNAP_DISTANCE_M) -> DataFrame:
+    """The vertices that must move, and where to, for near borders of stored outlines to coincide.
+
+    Vertices of different municipalities within ``distance`` are linked. All that are connected by
+    links move to the one with the smallest municipality code, x and y.
+    """
+    vertices = outlines.selectExpr(*OUTLINE_KEYS, "inline(flatten(flatten(outline)))").distinct()
+    vertices = materialize(vertices.selectExpr("*", "concat_ws(' ', srid, x, y) AS node"))
+    positions = vertices.groupBy("srid", "x", "y", "node").agg(
+        F.expr("if(count(*) = 1, max(municipality_code), NULL) AS sole_owner")
+    )
+    links = near_pairs(positions, ["srid"], distance).where(
+        "a.node < b.node AND (a.sole_owner = b.sole_owner) IS NOT TRUE"
+    )
+    clustered = vertices.join(connected_components(links.select("a.node", "b.node")), "node")
+    targets = clustered.groupBy("component").agg(F.expr("min(struct(municipality_code, x, y)) AS target"))
+    return (
+        clustered.join(targets, "component")
+        .where("x != target.x OR y != target.y")
+        .selectExpr(
+            *("municipality_code", "x", "y", "target.x AS new_x", "target.y AS new_y"),
+            "target.municipality_code AS target_code",
+            "hypot(target.x - x, target.y - y) AS moved_m",
+        )
+    )
+
+
+def move_vertices(outlines: DataFrame, moves: DataFrame) -> DataFrame:
+    """The outlines after the ``moves`` of ``snap_borders``."""
+    vertices = ring_edges(outlines, OUTLINE_KEYS).withColumnsRenamed({"x1": "x", "y1": "y"})
+    moved = vertices.join(moves, ["municipality_code", "x", "y"], "left")
+    moved = moved.withColumns({axis: F.coalesce(f"new_{axis}", axis) for axis in "xy"})
+    return clean_outlines(collect_outlines(moved, OUTLINE_KEYS))
+
+
+def assign_pieces(outlines: DataFrame, code: str, within: Sequence[str] = ("srid",)) -> DataFrame:
+    """Each ``polygon`` of each outline, with the ``final_code`` of the outline that it should join.
+
+    A piece ``is_fragment`` if it is at most half as large as its outline's largest. A fragment is
+    absorbed by the largest piece that shares a vertex with it and is larger than itself, which may
+    be absorbed in turn, in so many ``hops``. Pieces touch only ``within`` equal values of some columns.
+    """
+    pieces = materialize(
+        outlines.selectExpr(code, *within, "posexplode(outline) AS (piece_no, polygon)")
+        .withColumn("polygon", F.explode(F.array(clean_polygon("polygon"))))
+        .where("polygon IS NOT NULL")
+        .withColumns({"piece_no": F.expr("piece_no + 1"), "piece_area": polygon_area("polygon")})
+        # Nodes sort from the largest piece down, with areas compared to 0.01 m².
+        .selectExpr("*", f"struct(-floor(piece_area * 100 + 0.5) AS lack, {code} AS code, piece_no) AS node")
+    )
+    largest = pieces.groupBy(code).agg(F.expr("min(node.lack) AS least_lack"))
+    pieces = pieces.join(largest, code).selectExpr("*", "2 * node.lack >= least_lack AS is_fragment")
+
+    vertex_keys = [*within, "x", "y"]
+    corners = pieces.selectExpr("node", "is_fragment", *within, "inline(flatten(polygon))")
+    strongest = (
+        corners.join(corners.where("is_fragment").select(vertex_keys), vertex_keys, "left_semi")
+        .groupBy(vertex_keys)
+        .agg(F.expr("min(struct(node, is_fragment)) AS host"))
+    )
+    hosts = materialize(
+        corners.where("is_fragment")
+        .join(strongest, vertex_keys)
+        .groupBy("node")
+        .agg(F.expr("min(if(host.node.lack < node.lack, host, NULL)) AS host"))
+    )
+    ends = hosts.where("NOT host.is_fragment").selectExpr("host.node", "NULL").distinct()
+    chains = follow_chains(hosts.selectExpr("node", "host.node AS next").union(ends))
+    return pieces.join(chains, "node", "left").selectExpr(
+        *(code, *within, "piece_no", "piece_area", "polygon", "is_fragment"),
+        f"coalesce(last.code, {code}) AS final_code",
+        "coalesce(hops, 0) AS hops",
+    )
+
+
+def merge_pieces(pieces: DataFrame, code: str, within: Sequence[str] = ("srid",)) -> DataFrame:
+    """The outlines that result when the pieces of ``assign_pieces`` join their final owners."""
+    owned = pieces.selectExpr(f"final_code AS {code}", *within, "array(polygon) AS outline")
+    keys = [code, *within]
+    return dissolve(ring_edges(owned, keys, oriented=True), keys).select(*keys, "outline")
+
+
+@dataclass(frozen=True)
+class Gaps:
+    """The bounded regions that no outline covers."""
+
+    shores: DataFrame
+    """The edges around each ``gap``, with the gap on their left."""
+    summary: DataFrame
+    """Per ``gap``: its place, area and neighbours, and the owner that receives it if ``filled``."""
+
+
+def find_gaps(outlines: DataFrame, owners: Sequence[str]) -> Gaps:
+    """Find the gaps of a coverage, and for each the neighbour with the longest border on it.
+
+    ``owners`` are the code columns of an outline from coarse to fine, such as municipality and
+    zone; the longest border is sought for each in turn. Edges that only one outline has are linked
+    into cycles. Anticlockwise ones surround gaps, and the others surround land, which is an island
+    of the smallest gap that contains it.
+    """
+    edges = ring_edges(outlines.where(F.col("srid").isin(*LOCAL_SRIDS)), ["srid", *owners], oriented=True)
+    unshared = (
+        undirected(edges)
+        .groupBy("srid", *ENDS)
+        .agg(F.expr("count(*) AS uses"), *(F.max(name).alias(name) for name in ("forward", *owners)))
+        .where("uses = 1")
+    )
+    shores = reverse_edges(unshared, "forward").selectExpr(
+        "srid", *ENDS, *owners, f"concat_ws(' ', srid, {', '.join(ENDS)}) AS node"
+    )
+    shores = materialize(shores)
+    shores = materialize(shores.join(connected_components(_turns(shores)), "node").drop("node"))
+
+    cycles = materialize(
+        shores.groupBy("srid", "component").agg(
+            F.expr("sum((x1 + x2) * (y2 - y1)) / 2 AS area"),
+            F.expr("min(struct((x1 + x2) / 2 AS x, (y1 + y2) / 2 AS y)) AS probe"),
+        )
+    )
+    rims = cycles.where("area > 0").select("component", "area")
+    index = ShapeIndex(shores.join(rims, "component", "left_semi"), ["srid", "component"])
+    around = index.containing(cycles.where("area <= 0").selectExpr("srid", "component AS island", "probe.*"))
+    islands = first_rows(around.join(rims, "component"), ["island"], ["area", "component"])
+    members = rims.selectExpr("component", "component AS gap").union(islands.select("island", "component"))
+    shores = materialize(shores.join(members, "component").drop("component"))
+    return Gaps(shores, materialize(_summarize_gaps(shores, owners)))
+
+
+def fill_gaps(outlines: DataFrame, gaps: Gaps, owners: Sequence[str]) -> DataFrame:
+    """The outlines, with each small gap merged into the one that receives it."""
+    keys = ["srid", *owners]
+    recipients = gaps.summary.where("filled").select("gap", *keys)
+    gained = gaps.shores.select("gap", *ENDS).join(recipients, "gap")
+    own = ring_edges(outlines.join(recipients, keys, "left_semi"), keys, oriented=True)
+    merged = dissolve(own.select(*keys, *ENDS).union(gained.select(*keys, *ENDS)), keys)
+    merged = merged.selectExpr(*keys, "outline AS merged")
+    filled = outlines.join(merged, keys, "left").withColumn("outline", F.coalesce("merged", "outline"))
+    return filled.select(outlines.columns)
+
+
+def _turns(shores: DataFrame) -> DataFrame:
+    """Link each shore edge to the next one along the same gap, which is the sharpest left turn."""
+    onward = shores.selectExpr(
+        "srid", "x1 AS x2", "y1 AS y2", "atan2(y2 - y1, x2 - x1) AS heading", "node AS next"
+    )
+    turn = F.expr("pmod(atan2(y1 - y2, x1 - x2) - heading, 2 * pi())")
+    return first_rows(shores.join(onward, ["srid", "x2", "y2"]), ["node"], [turn, "next"]).select("node", "next")
+
+
+def _summarize_gaps(shores: DataFrame, owners: Sequence[str]) -> DataFrame:
+    ends = F.expr("array(struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y))")
+    web = F.transform(ends, lambda end: F.array(*to_web_mercator(*to_world(end.x, end.y, "srid"))))
+    measures = (
+        shores.withColumn("web", web)
+        .groupBy("gap", "srid")
+        .agg(
+            F.expr("min(struct(x1, y1)) AS corner"),
+            F.expr("sum((x1 + x2) * (y2 - y1)) / 2 AS plane_area"),
+            F.expr("sum((web[0][0] + web[1][0]) * (web[1][1] - web[0][1])) / 2 AS web_area"),
+            F.expr(f"int(count(DISTINCT {owners[0]})) AS neighbours"),
+        )
+    )
+    borders = shores.groupBy("gap", *owners).agg(F.expr(f"sum({LENGTH}) AS border_m"))
+    order = []
+    for depth, owner in enumerate(owners, start=1):
+        length = F.sum("border_m").over(Window.partitionBy("gap", *owners[:depth]))
+        borders = borders.withColumn(f"length_{depth}", rounded(length, 3))
+        order += [F.desc(f"length_{depth}"), owner]
+    return measures.join(first_rows(borders, ["gap"], order), "gap").selectExpr(
+        *("gap", "srid", "corner.x1 AS gap_x", "corner.y1 AS gap_y", "plane_area", "neighbours"),
+        *(*owners, "border_m", f"web_area <= {LARGEST_FILLED_GAP_M2} AS filled"),
+    )
