@@ -1,0 +1,33 @@
+"""Fixtures. ``TEST_DATA_DIR`` names the folder of data sets, and ``TEST_DATA_SETS`` picks some."""
+
+import os
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tests.support import DataSet
+from waymark.session import CHECKPOINT_SETTING, build_session
+from waymark.sources.warehouse import Warehouse
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
+    }
+    return build_session("local[*]", settings)
+
+
+@pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01").split(","))
+def data(request: pytest.FixtureRequest, spark: SparkSession) -> DataSet:
+    return DataSet(spark, Path(os.environ["TEST_DATA_DIR"]) / request.param)
+
+
+@pytest.fixture
+def store(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
