@@ -1,21 +1,27 @@
 """Fixtures. ``TEST_DATA_DIR`` names the folder of data sets, and ``TEST_DATA_SETS`` picks some."""
 
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_country import write_country
 from tests.support import DataSet
-from waymark.session import CHECKPOINT_SETTING, build_session
+from waymark.session import CHECKPOINT_SETTING, SINGLE_MACHINE_SETTINGS, build_session
+from waymark.sources.tables import Tables
 from waymark.sources.warehouse import Warehouse
 
+ODD_COUNTRY = "odd_country"
+DATA_SETS = os.environ.get("TEST_DATA_SETS", f"{ODD_COUNTRY},sf0.01").split(",")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        **SINGLE_MACHINE_SETTINGS,
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
@@ -23,11 +29,40 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return build_session("local[*]", settings)
 
 
-@pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01").split(","))
+@pytest.fixture(scope="session")
+def odd_country(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Tables:
+    folder = tmp_path_factory.mktemp(ODD_COUNTRY, numbered=False)
+    write_country(folder)
+    return Tables(spark, str(folder))
+
+
+@pytest.fixture(scope="session", params=DATA_SETS)
 def data(request: pytest.FixtureRequest, spark: SparkSession) -> DataSet:
+    if request.param == ODD_COUNTRY:
+        return DataSet(spark, Path(request.getfixturevalue(ODD_COUNTRY).folder))
     return DataSet(spark, Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def stopped_at(store: Warehouse, monkeypatch: pytest.MonkeyPatch) -> Callable:
+    """A context in which a job is interrupted just as a table's new version would appear."""
+
+    @contextmanager
+    def stop(table: str) -> Iterator[None]:
+        create_json = store.files.create_json
+
+        def create_unless_table(folder: str, name: str, document: object) -> None:
+            if folder == f"{store.root}/{table}/manifests":
+                raise InterruptedError(table)
+            create_json(folder, name, document)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(store.files, "create_json", create_unless_table)
+            yield
+
+    return stop

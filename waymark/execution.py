@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from waymark.session import scratch_path
 
-ROWS_PER_BLOCK = 500_000
+ROWS_PER_BLOCK = 200_000
 ROWS_PER_OUTPUT_BATCH = 5_000
 
 
@@ -64,6 +64,14 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     return frame.repartition(partitions, *keys)
 
 
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Make the next join of ``frame`` a shuffled one.
+
+    Spark's size estimates ignore ``explode``, so it may take a greatly expanded table for small.
+    """
+    return frame.hint("merge")
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

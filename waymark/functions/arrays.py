@@ -17,6 +17,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def once(value: Column) -> Column:
+    """A column that a later filter reads as it is, where Spark would copy its costly expression."""
+    return F.explode(F.array(value))
+
+
 def code_set(codes: ColumnOrName) -> Column:
     """The distinct non-null items in sorted order; a null list is empty."""
     return F.sort_array(F.array_distinct(F.array_compact(F.coalesce(codes, F.array()))))

@@ -22,13 +22,15 @@ def trigrams(label: ColumnOrName) -> Column:
 
 def jaccard(set_a: ColumnOrName, set_b: ColumnOrName) -> Column:
     """Intersection size over union size of two lists without repeats; 0 if both are empty."""
-    shared = F.array_size(F.array_intersect(set_a, set_b))
-    return shared / F.greatest(F.array_size(set_a) + F.array_size(set_b) - shared, F.lit(1))
+    # This form mentions the costly set operation only once.
+    sizes = F.array_size(set_a) + F.array_size(set_b)
+    return F.coalesce(F.try_divide(sizes, F.array_size(F.array_union(set_a, set_b))) - 1, F.lit(0.0))
 
 
 def trigram_score(label_a: ColumnOrName, label_b: ColumnOrName) -> Column:
     """The share of trigrams that two labels have in common."""
-    return jaccard(trigrams(label_a), trigrams(label_b))
+    both = F.array(trigrams(label_a), trigrams(label_b))
+    return bind(both, lambda sets: jaccard(sets[0], sets[1]))
 
 
 def edit_score(label_a: ColumnOrName, label_b: ColumnOrName) -> Column:
@@ -60,11 +62,14 @@ def label_score(label_a: ColumnOrName, label_b: ColumnOrName) -> Column:
             content_words(label), lambda w: F.struct(w.alias("word"), trigrams(w).alias("grams"))
         )
 
-    def score_matrix(words_b: Column) -> Column:
-        def row(a: Column) -> Column:
-            return F.transform(words_b, lambda b: spelling(a.word, b.word, jaccard(a.grams, b.grams)))
+    def word_score(a: Column, b: Column) -> Column:
+        differing = spelling(a.word, b.word, jaccard(a.grams, b.grams))
+        return F.when(a.word == b.word, 1.0).otherwise(differing)
 
-        return F.transform(prepared(label_a), row)
+    def score_matrix(words_b: Column) -> Column:
+        return F.transform(
+            prepared(label_a), lambda a: F.transform(words_b, lambda b: word_score(a, b))
+        )
 
     def mutual_sum(matrix: Column) -> Column:
         def mutual(row: Column) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from waymark.functions import ColumnOrName, column
+from waymark.functions.arrays import bind
 
 # Accented capitals and the plain letters that replace them on a postal line.
 ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝŸ"
@@ -52,10 +53,15 @@ def has_bad_spacing(label: ColumnOrName) -> Column:
 
 def clean_label(label: ColumnOrName) -> Column:
     """Plain capitals and digits, with one space for each run of anything else."""
-    text = F.translate(F.upper(label), ACCENTED, UNACCENTED)
-    for ligature, letters in LIGATURES.items():
-        text = replace_text(text, ligature, letters)
-    return F.trim(F.regexp_replace(text, "[^A-Z0-9]+", " "))
+
+    def fold(capitals: Column) -> Column:
+        folded = F.translate(capitals, ACCENTED, UNACCENTED)
+        for ligature, letters in LIGATURES.items():
+            folded = replace_text(folded, ligature, letters)
+        is_ascii = F.octet_length(capitals) == F.length(capitals)
+        return F.when(is_ascii, capitals).otherwise(folded)
+
+    return F.trim(F.regexp_replace(bind(F.upper(label), fold), "[^A-Z0-9]+", " "))
 
 
 def label_code(label: ColumnOrName) -> Column:

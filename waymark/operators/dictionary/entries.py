@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from waymark.functions.text import number_label, words
 
 ENTRY_KEYS = ["element", "entry"]
+HAS_LABEL = "exists(building, g -> g.kind IS NOT NULL OR g.wording IS NOT NULL)"
 
 
 def complement_label() -> Column:
@@ -28,10 +29,7 @@ def street_labels(streets: DataFrame) -> DataFrame:
 
 def complement_labels(addresses: DataFrame) -> DataFrame:
     """One row per active complement that has a label, laid out as ``street_labels``."""
-    complements = addresses.where(
-        "active AND address_level = 'COMPLEMENT'"
-        " AND exists(building, g -> g.kind IS NOT NULL OR g.wording IS NOT NULL)"
-    )
+    complements = addresses.where(f"active AND address_level = 'COMPLEMENT' AND {HAS_LABEL}")
     return complements.withColumn("entry", complement_label()).selectExpr(
         "'COMPLEMENT' AS element",
         "address_code",

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import concurrently, materialize
+from waymark.execution import materialize_all
 from waymark.operators.dictionary import mining
 from waymark.operators.dictionary.entries import complement_labels, street_labels, tagged_labels
 from waymark.operators.dictionary.words import word_roles
@@ -31,10 +31,9 @@ def learn_street_grammar(
     if tagged is None:
         tagged = tagged_labels(street_labels(streets))
     firstnames = mining.firstnames(streets, lexicon)
-    usage, keywords = concurrently(
-        streets.sparkSession,
-        lambda: materialize(mining.word_usage(word_roles(tagged), firstnames)),
-        lambda: materialize(mining.street_keywords(mining.street_types(streets, lexicon), lexicon)),
+    usage, keywords = materialize_all(
+        mining.word_usage(word_roles(tagged), firstnames),
+        mining.street_keywords(mining.street_types(streets, lexicon), lexicon),
     )
     return Grammar(usage, keywords, mining.context_exceptions(tagged, usage, keywords))
 
@@ -57,10 +56,9 @@ def learn_complement_grammar(
         [F.desc("occurs"), F.asc_nulls_last("abbreviation")],
     )
     keywords = street_grammar.keywords.union(commonest.select(street_grammar.keywords.columns))
-    usage, keywords, exceptions = concurrently(
-        addresses.sparkSession,
-        lambda: materialize(usage),
-        lambda: materialize(keywords),
-        lambda: materialize(street_grammar.exceptions),
+    usage, keywords, exceptions = materialize_all(
+        usage,
+        keywords,
+        street_grammar.exceptions,
     )
     return Grammar(usage, keywords, exceptions)

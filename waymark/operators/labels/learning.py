@@ -8,6 +8,7 @@ often it was seen and the less its roles varied.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waymark.execution import spread
 from waymark.functions.lexical import is_article, is_reserved
 from waymark.functions.similarity import rounded
 from waymark.operators.dictionary.entries import tagged_words, word_positions
@@ -31,7 +32,7 @@ FEATURES = {
 
 def train_tagger(tagged: DataFrame) -> DataFrame:
     """The model: per ``feature``, ``value`` and ``role``, its ``uses`` and the ``vote`` it casts."""
-    features = _features(tagged_words(tagged))
+    features = _features(tagged_words(spread(tagged, "entry")))
     counts = features.groupBy("feature", "value", "role").agg(F.expr("count(*) AS uses"))
     context = Window.partitionBy("feature", "value")
     total = F.sum("uses").over(context)
@@ -44,7 +45,7 @@ def predict_roles(labels: DataFrame, model: DataFrame) -> DataFrame:
 
     ``baseline_role`` is the word's commonest role in training, against which to judge the model.
     """
-    features = _features(word_positions(labels.select("entry", "words")))
+    features = _features(word_positions(spread(labels.select("entry", "words"), "entry")))
     votes = (
         features.join(model, ["feature", "value"], "left")
         .groupBy(*_POSITION_KEYS, F.expr("coalesce(role, 'N') AS role"))

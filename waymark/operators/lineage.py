@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import concurrently, materialize, materialize_counted, union_all
+from waymark.execution import materialize, materialize_all, materialize_counted, union_all
 from waymark.functions.text import clean_label, iso_date, postal_form
 from waymark.operators.graph import follow_chains
 
@@ -369,11 +369,10 @@ class _Timeline:
         returns = narrowed.groupBy("code", F.expr("successor AS remembered")).agg(
             F.expr("collect_list(next) AS returns")
         )
-        self._choices, self._agenda, self._returns = concurrently(
-            events.sparkSession,
-            lambda: materialize(choices),
-            lambda: materialize(agenda),
-            lambda: materialize(returns),
+        self._choices, self._agenda, self._returns = materialize_all(
+            choices,
+            agenda,
+            returns,
         )
 
     def plan_next(self, paths: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 """Match client addresses against the register, level by level and exact before fuzzy.
 
 A result's status is OK_1 (one exact match), OK_2 (a near match), OK_3 (several matches), KO_10
-(nothing close enough) or KO_11 (nothing to compare with).
+(nothing close enough), KO_11 (nothing to compare with) or, on request, KO_12 (ambiguous).
 """

@@ -7,11 +7,12 @@ on the score (Sandes et al., 2020), so that only plausible pairs are shuffled an
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.execution import spread
+from waymark.execution import never_broadcast, spread
 from waymark.functions import ColumnOrName
+from waymark.functions.arrays import once
 from waymark.functions.similarity import rounded, spelling, trigram_score, trigrams
 
 # Two words that share no piece of this length, once padded, score below this floor: their trigram
@@ -32,44 +33,39 @@ _FEWEST_EDITS = f"""greatest(
 _EDIT_BOUND = f"pow(greatest(1 - {_FEWEST_EDITS} / ((a.length + b.length) DIV 2), 0), 2)"
 
 
-def with_rare_trigrams(labels: DataFrame, threshold: float) -> DataFrame:
-    """Add to each distinct row the ``profile`` of its ``label`` that ``similar_labels`` needs.
+def similar_labels(left: DataFrame, right: DataFrame, scope: str, threshold: float) -> DataFrame:
+    """The pairs ``label_a``, ``label_b`` of one scope whose ``trigram`` score reaches a threshold.
 
-    Two labels that reach the threshold must share one of their rarest trigrams (the prefix filter
-    of Chaudhuri et al., 2006). Both sides of a join must be profiled in the same call, so that
-    they agree on what is rare.
+    Both sides hold distinct pairs of scope and ``label``. A similar label can lack only so many of
+    a label's trigrams, so it is enough to look up one more than that, and the rarest are chosen
+    (the prefix filter of Chaudhuri et al., 2006).
     """
-    grams = labels.withColumn("gram", F.explode(trigrams("label")))
-    ordered = (
-        grams.join(grams.groupBy("gram").agg(F.expr("count(*) AS uses")), "gram")
-        .transform(spread, *labels.columns)
-        .groupBy(labels.columns)
-        .agg(F.expr("sort_array(collect_list(struct(uses, gram))).gram AS grams"))
-    )
-    rarest = f"slice(grams, 1, int(size(grams) - ceil(size(grams) * {threshold - _MARGIN}D) + 1))"
-    return ordered.withColumn("bits", _signature("grams")).selectExpr(
-        *labels.columns, f"struct(size(grams) AS grams, bits, {rarest} AS rarest) AS profile"
-    )
-
 
-def similar_labels(left: DataFrame, right: DataFrame, scope: str, threshold: float) -> DataFrame:
-    """The pairs ``label_a``, ``label_b`` of one ``scope`` whose ``trigram`` score reaches the threshold."""
-
-    def side(frame: DataFrame, name: str) -> DataFrame:
-        return frame.selectExpr(
-            scope,
-            f"label AS label_{name}",
-            f"struct(profile.grams, profile.bits) AS {name}",
-            "explode(profile.rarest) AS gram",
+    def by_trigram(labels: DataFrame, side: str) -> DataFrame:
+        profile = F.struct(F.expr("size(grams) AS grams"), _signature("grams").alias("bits"))
+        return (
+            spread(labels.select(scope, "label").where("label != ''"), scope, "label")
+            .withColumn("grams", trigrams("label"))
+            .withColumn(side, profile)
+            .selectExpr(scope, f"label AS label_{side}", side, "explode_outer(grams) AS gram")
+            .withColumn("gram", F.hash("gram"))
         )
 
+    postings = spread(by_trigram(right, "b"), scope, "gram")
+    rarity = Window.partitionBy(scope, "label_a").orderBy("count", "gram")
+    probes = (
+        by_trigram(left, "a")
+        .join(never_broadcast(postings.groupBy(scope, "gram").count()), [scope, "gram"], "left")
+        .withColumn("place", F.row_number().over(rarity))
+        .where(f"place <= a.grams - ceil(a.grams * {threshold - _MARGIN}D) + 1")
+    )
     return (
-        side(left, "a")
-        .join(side(right, "b"), [scope, "gram"])
+        probes.join(never_broadcast(postings), [scope, "gram"])
         .where(f"{_TRIGRAM_BOUND} >= {threshold - _MARGIN}D")
         .select(scope, "label_a", "label_b")
+        .transform(spread, scope, "label_a")
         .distinct()
-        .withColumn("trigram", trigram_score("label_a", "label_b"))
+        .transform(_with_score, "trigram", trigram_score, "label_a", "label_b")
         .where(rounded("trigram") >= threshold)
     )
 
@@ -96,14 +92,13 @@ def close_words(probes: DataFrame, vocabulary: DataFrame, scope: str, lowest: fl
         .withColumn("b", _word_profile("known_word"))
         .withColumn("piece", F.explode(_pieces("known_word", length)))
     )
-    score = F.when(F.expr("word = known_word"), 1.0).otherwise(spelling("word", "known_word"))
     return (
-        left.join(right, [scope, "piece"])
+        left.join(never_broadcast(spread(right, scope, "piece")), [scope, "piece"])
         .where(f"greatest({_TRIGRAM_BOUND}, {_EDIT_BOUND}) >= floor - {_MARGIN}")
         .select("word", "floor", *vocabulary.columns)
         .transform(spread, scope, "word")
         .distinct()
-        .withColumn("spelling", F.explode(F.array(score)))
+        .transform(_with_score, "spelling", spelling, "word", "known_word")
         .where(F.expr("spelling > 0") & (rounded("spelling") >= F.col("floor")))
         .drop("floor")
     )
@@ -121,7 +116,14 @@ def sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
         *left.columns, F.pmod(F.xxhash64(*left.columns), F.col("slices")).alias("slice")
     )
     copied = right.join(slices, keys).selectExpr(*right.columns, "explode(sequence(0, slices - 1)) AS slice")
-    return spread(dealt, *keys, "slice").join(copied, [*keys, "slice"]).drop("slice")
+    sliced_keys = [*keys, "slice"]
+    return spread(dealt, *sliced_keys).join(never_broadcast(copied), sliced_keys).drop("slice")
+
+
+def _with_score(
+    pairs: DataFrame, name: str, measure: Callable[[str, str], Column], a: str, b: str
+) -> DataFrame:
+    return pairs.withColumn(name, once(F.when(F.expr(f"{a} = {b}"), 1.0).otherwise(measure(a, b))))
 
 
 def _signature(items: ColumnOrName, bit_of: Callable[[Column], Column] = F.hash) -> Column:

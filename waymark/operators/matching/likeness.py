@@ -7,7 +7,7 @@ from waymark.execution import materialize, spread
 from waymark.functions.phonetics import sound_key
 from waymark.functions.similarity import blend, spelling, trigram_score
 from waymark.functions.text import clean_label, words
-from waymark.operators.matching.joins import close_words, similar_labels, with_rare_trigrams
+from waymark.operators.matching.joins import close_words, similar_labels
 
 
 def phonetic_keys(dictionary: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def phonetic_keys(dictionary: DataFrame) -> DataFrame:
         .groupBy(F.expr("'WORD' AS kind"), "text")
         .agg(F.expr("sum(occurs) AS occurs"))
     )
-    texts = vocabulary.union(dictionary.selectExpr("'LABEL'", "entry", "occurs"))
+    texts = spread(vocabulary.union(dictionary.selectExpr("'LABEL'", "entry", "occurs")), "text")
     return texts.select("kind", "text", sound_key(clean_label("text")).alias("sound_key"), "occurs")
 
 
@@ -81,7 +81,7 @@ def similar_street_names(streets: DataFrame, areas: DataFrame, likeness: float =
         .groupBy("municipality_code", clean_label("street_name").alias("label"))
         .count()
     )
-    labels = materialize(with_rare_trigrams(materialize(counted), likeness))
+    labels = materialize(counted)
     pairs = similar_labels(labels, labels, "municipality_code", likeness).where("label_a < label_b")
     for side in "ab":
         counts = labels.selectExpr("municipality_code", f"label AS label_{side}", f"count AS streets_{side}")

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
-from waymark.execution import materialize
+from waymark.execution import concurrently, materialize
 from waymark.operators.dictionary.entries import complement_labels, street_labels, tagged_labels
 from waymark.operators.dictionary.words import word_roles
 
@@ -33,9 +33,14 @@ class MatchSettings:
     similarity_weight: float = 6.0
     rarity_weight: float = 2.0
     role_weight: float = 3.0
+    """The three weights of a pivot word's rating."""
     candidates: int = 4
+    """How many candidates of a typed street are ranked."""
     ambiguity_ratio: float = 1.15
+    """A near match is ambiguous unless its score exceeds this many times the runner-up's."""
+    reject_ambiguous: bool = False
     rare_word_uses: int = 10
+    """A word is rare if at most this many distinct labels use it as a name."""
 
 
 @dataclass
@@ -46,6 +51,12 @@ class Register:
     streets: DataFrame | None = None
     addresses: DataFrame | None = None
 
+    def prepare(self, streets: bool, complements: bool) -> None:
+        """Compute the chosen statistics now, so that this can overlap with other work."""
+        wanted = {"street_roles": streets, "complement_roles": complements}
+        reads = (partial(getattr, self, name) for name in wanted if wanted[name])
+        concurrently(self.areas.sparkSession, *reads)
+
     @cached_property
     def street_roles(self) -> DataFrame:
         """The role counts of street words."""

@@ -17,15 +17,17 @@ def first_rows(
     order: Sequence[ColumnOrName],
     limit: int = 1,
     rank: str | None = None,
+    ties: bool = False,
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in column ``rank`` if it is given.
 
-    Spark applies the limit on the map side too, so a hot group sends only ``limit`` rows per task
-    through the shuffle.
+    With ``ties``, rows that are equal in the order count as one. Spark applies the limit on the map
+    side too, so a hot group sends only its few best rows per task through the shuffle.
     """
     name = rank or "_rank"
-    numbered = frame.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(f"{name} <= {limit}").drop("_rank")
+    window = Window.partitionBy(*keys).orderBy(*order)
+    number = (F.dense_rank() if ties else F.row_number()).over(window)
+    return frame.withColumn(name, number).where(f"{name} <= {limit}").drop("_rank")
 
 
 def most_frequent(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

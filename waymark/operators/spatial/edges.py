@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.arrays import rotate
+from waymark.functions.arrays import once, rotate
 from waymark.functions.outlines import clean_outline, signed_area
 
 ENDS = ["x1", "y1", "x2", "y2"]
@@ -14,8 +14,7 @@ LENGTH = "hypot(x2 - x1, y2 - y1)"
 
 def clean_outlines(frame: DataFrame) -> DataFrame:
     """The rows that have anything left of their ``outline`` once it is cleaned."""
-    outline = F.filter(F.array(clean_outline("outline")), lambda polygons: F.size(polygons) > 0)
-    return frame.withColumn("outline", F.explode(outline))
+    return frame.withColumn("outline", once(clean_outline("outline"))).where("size(outline) > 0")
 
 
 def ring_edges(outlines: DataFrame, keep: Sequence[str], oriented: bool = False) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import materialize
+from waymark.execution import materialize, never_broadcast
 from waymark.operators.spatial.edges import ENDS
 
 
@@ -30,8 +30,8 @@ def join_larger_boxes(
     sizes = large.selectExpr(f"collect_set({_cell_size(b)})").first()[0]
     grids = small.withColumn("cell_size", F.explode(F.lit(sizes).cast("array<double>")))
     grids = grids.where(f"cell_size {'>' if strictly else '>='} {_cell_size(a)}")
-    filed = large.withColumn("cell_size", F.expr(_cell_size(b)))
-    pairs = _in_cells(grids, a).join(_in_cells(filed, b), [*on, "cell_size", "cell_x", "cell_y"])
+    filed = never_broadcast(_in_cells(large.withColumn("cell_size", F.expr(_cell_size(b))), b))
+    pairs = _in_cells(grids, a).join(filed, [*on, "cell_size", "cell_x", "cell_y"])
     for axis in "xy":
         # Of the cells that two boxes share, only the one with their overlap's corner reports them.
         corner = f"greatest({a}.{axis}_min, {b}.{axis}_min)"

@@ -61,6 +61,12 @@ def parse_points(rows: DataFrame, key: str = "row_id") -> DataFrame:
     return points.withColumn("in_bounds", in_bounds("x", "y", "srid"))
 
 
+def with_lat_lon_text(points: DataFrame, decimals: int = 6) -> DataFrame:
+    """The points in degrees, with a ``lat_lon`` text such as a web map's search box takes."""
+    text = F.format_string(f"%.{decimals}f, %.{decimals}f", "y", "x")
+    return reproject(points, WORLD_SRID).withColumn("lat_lon", F.when(F.expr("x + y IS NOT NULL"), text))
+
+
 def reproject(points: DataFrame, to_srid: int | Column) -> DataFrame:
     """Convert ``x``, ``y`` and ``srid`` among the local systems, EPSG 4326 and EPSG 3857."""
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.execution import materialize
+from waymark.functions.arrays import once
 from waymark.functions.outlines import clean_outline, clean_polygon, plane_area, polygon_area
 from waymark.functions.projection import LOCAL_SRIDS, to_web_mercator, to_world
 from waymark.functions.similarity import rounded
@@ -99,7 +100,7 @@ def assign_pieces(outlines: DataFrame, code: str, within: Sequence[str] = ("srid
     """
     pieces = materialize(
         outlines.selectExpr(code, *within, "posexplode(outline) AS (piece_no, polygon)")
-        .withColumn("polygon", F.explode(F.array(clean_polygon("polygon"))))
+        .withColumn("polygon", once(clean_polygon("polygon")))
         .where("polygon IS NOT NULL")
         .withColumns({"piece_no": F.expr("piece_no + 1"), "piece_area": polygon_area("polygon")})
         # Nodes sort from the largest piece down, with areas compared to 0.01 m².

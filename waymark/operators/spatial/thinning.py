@@ -7,7 +7,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import ROWS_PER_BLOCK, map_blocks, materialize, materialize_counted, union_all
+from waymark.execution import (
+    ROWS_PER_BLOCK,
+    map_blocks,
+    materialize,
+    materialize_counted,
+    union_all,
+)
 from waymark.operators.spatial.joins import near_pairs
 from waymark.operators.spatial.locating import OUTLINE_KEYS
 

@@ -8,7 +8,7 @@ and rim pieces, each given to the zone of its nearest seed, then make up the zon
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import concurrently, materialize, union_all
+from waymark.execution import concurrently, materialize, materialize_all, union_all
 from waymark.operators.ranking import first_rows
 from waymark.operators.spatial.dissolving import dissolve
 from waymark.operators.spatial.edges import ENDS, edge_box, reverse_edges, ring_edges, undirected
@@ -32,15 +32,13 @@ def draw_zones(points: DataFrame, areas: DataFrame, outlines: DataFrame) -> Data
     """
     spark = points.sparkSession
     columns = ["point_id", *OUTLINE_KEYS, "area_code", "zone_active", "geo_class", "x", "y"]
-    points, outlines = concurrently(
-        spark,
-        lambda: materialize(points.select(columns)),
-        lambda: materialize(outlines.select(*OUTLINE_KEYS, "outline")),
+    points, outlines = materialize_all(
+        points.select(columns),
+        outlines.select(*OUTLINE_KEYS, "outline"),
     )
-    cells, rims = concurrently(
-        spark,
-        lambda: materialize(labelled_cells(points, outlines, _FRAME_MARGIN_M).drop("points")),
-        lambda: materialize(ring_edges(outlines, OUTLINE_KEYS, oriented=True).select(*OUTLINE_KEYS, *ENDS)),
+    cells, rims = materialize_all(
+        labelled_cells(points, outlines, _FRAME_MARGIN_M).drop("points"),
+        ring_edges(outlines, OUTLINE_KEYS, oriented=True).select(*OUTLINE_KEYS, *ENDS),
     )
     zones, borders, index = concurrently(
         spark,

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import concurrently, materialize, union_all
+from waymark.execution import concurrently, materialize, materialize_all, union_all
 from waymark.functions.outlines import ellipsoid_area, world_outline
 from waymark.functions.projection import LOCAL_SRIDS
 from waymark.operators.addresses import usable_points
@@ -84,10 +84,9 @@ def update_neighbours(
 
     With ``missing_only``, only the territories without a list, and their neighbours, are written.
     """
-    pairs, territories = concurrently(
-        store.spark,
-        lambda: materialize(coverage.neighbours(outlines, levels)),
-        lambda: materialize(at_every_level(outlines, levels).select(TERRITORY_KEYS).distinct()),
+    pairs, territories = materialize_all(
+        coverage.neighbours(outlines, levels),
+        at_every_level(outlines, levels).select(TERRITORY_KEYS).distinct(),
     )
     if missing_only and store.exists("territory_neighbours"):
         listed = store.read("territory_neighbours").where("neighbours IS NOT NULL")

@@ -8,6 +8,7 @@ from waymark.operators.dictionary.words import municipality_words
 from waymark.operators.matching import candidates, cascade, likeness
 from waymark.operators.matching.keys import (
     AREA,
+    COMPLEMENT,
     LEVELS,
     NUMBER,
     STREET,
@@ -42,12 +43,12 @@ def match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client row matched at all four levels, with the deepest register address found."""
-    return cascade.row_results(_matched(Tables(spark, data_dir), LEVELS, DEFAULTS))
+    return cascade.row_results(_matched(Tables(spark, data_dir), COMPLEMENT, DEFAULTS))
 
 
 def match_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client row's zones: exactly, then by similar name, then without the postcode."""
-    return _matched(Tables(spark, data_dir), (AREA,), DEFAULTS).selectExpr(
+    return _matched(Tables(spark, data_dir), AREA, DEFAULTS).selectExpr(
         "row_id",
         "area_status",
         "area_mode AS search_mode",
@@ -57,7 +58,7 @@ def match_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client street within its matched zones, by equal label or by word similarity."""
-    matched = _matched(Tables(spark, data_dir), (AREA, STREET), DEFAULTS)
+    matched = _matched(Tables(spark, data_dir), STREET, DEFAULTS)
     return matched.where(STREET.supplied).selectExpr(
         "row_id",
         "street_mode <=> 'STRICT' AS by_equal_label",
@@ -69,7 +70,7 @@ def match_streets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_housenumbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client house number under its exactly named street."""
-    matched = _matched(Tables(spark, data_dir), (AREA, STREET, NUMBER), EQUAL_STREETS_ONLY)
+    matched = _matched(Tables(spark, data_dir), NUMBER, EQUAL_STREETS_ONLY)
     return matched.where(f"street_mode = 'STRICT' AND {NUMBER.supplied}").selectExpr(
         "row_id", "number_status", "array_join(number_codes, ',') AS number_codes"
     )
@@ -77,8 +78,8 @@ def match_housenumbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_complements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client complement under its house number or exactly named street."""
-    matched = _matched(Tables(spark, data_dir), LEVELS, EQUAL_STREETS_ONLY)
-    return matched.where("street_mode = 'STRICT' AND complement IS NOT NULL").selectExpr(
+    matched = _matched(Tables(spark, data_dir), COMPLEMENT, EQUAL_STREETS_ONLY, COMPLEMENT.supplied)
+    return matched.where("street_mode = 'STRICT'").selectExpr(
         "row_id",
         "complement_status",
         "array_join(complement_codes, ',') AS complement_codes",
@@ -88,14 +89,14 @@ def match_complements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client file, how many rows and distinct addresses it has and how many match exactly."""
-    report = cascade.file_report(_matched(Tables(spark, data_dir), LEVELS, EQUAL_STREETS_ONLY))
+    report = cascade.file_report(_matched(Tables(spark, data_dir), COMPLEMENT, EQUAL_STREETS_ONLY))
     return export(Warehouse.scratch(spark), "match_report", report)
 
 
 def geocode_client_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register's best point for each client row, and how far the client's own point is."""
     tables = Tables(spark, data_dir)
-    matched = _matched(tables, (AREA, STREET, NUMBER), EQUAL_STREETS_ONLY)
+    matched = _matched(tables, NUMBER, EQUAL_STREETS_ONLY)
     return cascade.geocode(matched, parse_points(tables.client_addresses), _register(tables))
 
 
@@ -152,8 +153,8 @@ def _standardized(tables: Tables) -> DataFrame:
     return standardize(tables.client_addresses, tables.areas, tables.streets, keep=keep)
 
 
-def _matched(tables: Tables, levels: tuple[Level, ...], settings: MatchSettings) -> DataFrame:
-    rows = _standardized(tables).select("row_id", "file_name", "missing_ref", *levels[-1].fields)
-    keyed = materialize(with_match_keys(rows, levels))
-    results = cascade.match_levels(keyed, _register(tables), settings, levels)
-    return cascade.attach_results(keyed, results)
+def _matched(
+    tables: Tables, down_to: Level, settings: MatchSettings, wanted: str = "true"
+) -> DataFrame:
+    rows = _standardized(tables).select("row_id", "file_name", "missing_ref", *down_to.fields)
+    return cascade.match_rows(rows.where(wanted), _register(tables), settings, down_to)

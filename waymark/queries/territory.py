@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.execution import concurrently, materialize
+from waymark.execution import materialize, materialize_all
 from waymark.operators.territory import altitudes, building, measures, navigation, sources
 from waymark.operators.territory.rollup import TERRITORY_KEYS, at_every_level, infer_parents
 from waymark.operators.territory.sources import edition
@@ -141,10 +141,9 @@ def select_altitude_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def municipality_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population, area, altitude, neighbours and mailboxes per municipality, for search and maps."""
     tables = Tables(spark, data_dir)
-    municipalities, outlines = concurrently(
-        spark,
-        lambda: materialize(territories.current_municipalities(tables, VINTAGE)),
-        lambda: materialize(municipality_outlines(tables, VINTAGE)),
+    municipalities, outlines = materialize_all(
+        territories.current_municipalities(tables, VINTAGE),
+        municipality_outlines(tables, VINTAGE),
     )
     return measures.municipality_profiles(
         municipalities,

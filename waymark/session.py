@@ -13,13 +13,33 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A capital can hold a third of all rows: split its join partitions even at the cost of a shuffle.
     "spark.sql.adaptive.enabled": "true",
-    # A capital can hold a third of all rows: split its join partitions even if that costs a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Jobs reuse many small plans; keep their compiled code, and skip per-column call-site capture.
+    # Text and geometry cost much more per byte than Spark assumes when it merges small tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Judge whether a Parquet table may be broadcast by about the size it has in memory.
+    "spark.sql.sources.fileCompressionFactor": "4",
+    # The JVM only interprets longer methods, which is slower than not fusing the operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs run many short plans: keep their compiled code, and skip per-column call-site capture.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Inferred null checks would compute each costly join key a second time.
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+# For modest data on one machine, where the fixed cost of each stage outweighs its work.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 _scratch_roots: dict[str, str] = {}
@@ -39,7 +59,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     application = spark.sparkContext.applicationId
     with _scratch_lock:
         if application not in _scratch_roots:
-            _scratch_roots[application] = FileSystem(spark).make_scratch(_shared_folder(spark))
+            folder = _shared_folder(spark)
+            _scratch_roots[application] = FileSystem(spark).make_scratch(folder)
     return f"{_scratch_roots[application]}/{purpose}-{uuid.uuid4().hex}"
 
 

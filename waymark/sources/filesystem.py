@@ -50,6 +50,11 @@ class FileSystem:
         if system.exists(target) or not system.rename(draft, target):
             raise FileExistsError(f"{folder}/{name} was written by another job")
 
+    def make_folder(self, location: str) -> None:
+        """Make the folder, unless it exists."""
+        system, path = self._resolve(location)
+        system.mkdirs(path)
+
     def make_scratch(self, parent: str) -> str:
         """Make a new, uniquely named folder in ``parent`` that lasts until the application ends."""
         system, path = self._resolve(f"{parent}/waymark-{uuid.uuid4().hex}")
