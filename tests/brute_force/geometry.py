@@ -123,7 +123,9 @@ def crossings(edges):
     total = 0
     for a, b in zip(starts, ends):
         apart = side(a, b, starts) * side(a, b, ends) < 0
-        total += (side(starts[apart], ends[apart], a) * side(starts[apart], ends[apart], b) < 0).sum()
+        total += (
+            side(starts[apart], ends[apart], a) * side(starts[apart], ends[apart], b) < 0
+        ).sum()
     return total // 2
 
 
@@ -156,12 +158,14 @@ def thin(points):
         worst = counts.argmax()
         counts[near[worst]] -= 1
         counts[worst] = -1
-    return [seed | {"neighbours": len(near[i]) - 1} for i, seed in enumerate(seeds) if counts[i] == 0]
+    return [
+        seed | {"neighbours": len(near[i]) - 1} for i, seed in enumerate(seeds) if counts[i] == 0
+    ]
 
 
 @cache
 def labelled_seeds(data):
-    """Per municipality with cells, its frame and its seeds with their ``area_code`` and ``points``."""
+    """Per municipality with cells, its frame and its seeds with ``area_code`` and ``points``."""
     result = {}
     for code, points in grouped(usable_points(data), "municipality_code").items():
         if not (outline := outlines(data).get(code)):
@@ -212,7 +216,9 @@ def gaps(data):
         shores = {}
         for row in rows:
             for polygon in row["polygons"]:
-                turned = [r if (signed_area(r) > 0) == (i > 0) else r[::-1] for i, r in enumerate(polygon)]
+                turned = [
+                    r if (signed_area(r) > 0) == (i > 0) else r[::-1] for i, r in enumerate(polygon)
+                ]
                 shores.update(dict.fromkeys(edges_of(turned), row["municipality_code"]))
         shores = {edge: code for edge, code in shores.items() if edge[::-1] not in shores}
         cycles = sorted(_faces(shores), key=signed_area)
@@ -225,7 +231,9 @@ def gaps(data):
             for edge in edges_of(rings):
                 borders[shores[edge]] += math.dist(*edge)
             web = [[to_web(*to_degrees(*vertex, srid)) for vertex in ring] for ring in rings]
-            result.append({"srid": srid, "rings": rings, "borders": borders, "filled": area([web]) <= 1e6})
+            result.append(
+                {"srid": srid, "rings": rings, "borders": borders, "filled": area([web]) <= 1e6}
+            )
     return result
 
 

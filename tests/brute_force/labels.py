@@ -111,7 +111,9 @@ def items_of(segments):
     """The (text, role) items of a label, from its rows of ``split_by_role``."""
     ordered = sorted(segments, key=lambda segment: segment["segment_no"])
     pairs = [(segment["segment_text"], segment["word_role"]) for segment in ordered]
-    return [(item, role) for text, role in pairs for item in ([text] if role in "VT" else words(text))]
+    return [
+        (item, role) for text, role in pairs for item in ([text] if role in "VT" else words(text))
+    ]
 
 
 def possible_edits(items, abbreviations):
@@ -139,7 +141,9 @@ def best_plan(items, abbreviations, width=32):
             slack = width - len(" ".join(text for text, _ in items)) + saved
             if slack >= 0:
                 score = saved / (size * size * slack) if slack else saved / size
-                plans.append((plan, saved, score * (0.95 if any(items[i][1] == "N" for i in plan) else 1)))
+                plans.append(
+                    (plan, saved, score * (0.95 if any(items[i][1] == "N" for i in plan) else 1))
+                )
     everything = (tuple(edited), sum(saving.values()), None)
     return min(plans, key=lambda plan: (-round(plan[2], 9), plan[0]), default=everything)
 

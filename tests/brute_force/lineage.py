@@ -28,7 +28,10 @@ class History:
             if (event["event_kind"], event["code_before"], event["name_before"])
             != (34, event["code_after"], event["name_after"])
         ]
-        self.leaving, self.arriving = grouped(counted, "code_before"), grouped(counted, "code_after")
+        self.leaving, self.arriving = (
+            grouped(counted, "code_before"),
+            grouped(counted, "code_after"),
+        )
 
     def forward(self, code, start, remembered=None):
         return list(self._forward(Path(code, start + timedelta(1), remembered)))
@@ -57,7 +60,9 @@ class History:
                 name = min({row["name_after"] for row in rows} - {None}, default=None)
                 weight = path.weight / len(successors)
                 memory = None if step[1] == 21 else memory
-                yield from self._forward(Path(code, step[0], memory, path.used | {step}, weight, name))
+                yield from self._forward(
+                    Path(code, step[0], memory, path.used | {step}, weight, name)
+                )
 
     def _backward(self, path):
         events = [

@@ -100,7 +100,9 @@ def matched_rows(data):
         f"""FROM ({STANDARDIZE_ADDRESSES}) JOIN ({MATCH_AREAS}) USING (row_id)
             JOIN (SELECT row_id, file_name FROM client_addresses) USING (row_id)"""
     ):
-        area = Outcome(row["area_status"], tuple(filter(None, (row["area_codes"] or "").split(","))))
+        area = Outcome(
+            row["area_status"], tuple(filter(None, (row["area_codes"] or "").split(",")))
+        )
         street = number = complement = Outcome()
         if row["street"]:
             street = matcher.street(area.codes, row["street"])

@@ -22,6 +22,8 @@ DATA_SETS = os.environ.get("TEST_DATA_SETS", f"{ODD_COUNTRY},sf0.01").split(",")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         **SINGLE_MACHINE_SETTINGS,
+        # Any join without an equality to hash on is then an error.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),

@@ -1,4 +1,4 @@
-"""A small country, entirely made up for the tests, with as many awkward rows as could be thought of.
+"""A small country, entirely made up for the tests, that is full of awkward rows.
 
 Its land is a grid, so that edges are parallel and points lie in line or on one circle. Its labels
 come from a tiny vocabulary, so that scores and counts tie. Corrupted text and files are deliberate.
@@ -58,7 +58,16 @@ ODD_STREETS = {
     "AVENUE 1111111111111111 2222222222222222": "VCC",
 }
 NOTES = (
-    *(None, "", "[]", "7", '{"a":', '{"a": NaN}', "{}", '{"a": {}}', '{"a": null}', '{"a": 1.50}'),
+    None,
+    "",
+    "[]",
+    "7",
+    '{"a":',
+    '{"a": NaN}',
+    "{}",
+    '{"a": {}}',
+    '{"a": null}',
+    '{"a": 1.50}',
     '{"a": {"b": {"c": 1e3, "d": [1, [2]]}}, "a/b": "x", "~": true}',
     '{"a": {"b": -0, "": {"": ""}}, "k": 1, "k": {"z": "é"}}',
     '{"a": {"b": {"e": false}}}',
@@ -152,7 +161,9 @@ def _streets(rng, areas):
         labels.append((" ".join(filter(None, (kind, phrase, rng.choice(NAMES)))), roles))
     for number, (name, roles) in enumerate(labels):
         kind = next((kind for kind in TYPES if name.startswith(f"{kind} ")), None)
-        area = rng.choice(["02000Z0", rng.choice(areas)["area_code"], rng.choice(areas)["area_code"]])
+        area = rng.choice(
+            ["02000Z0", rng.choice(areas)["area_code"], rng.choice(areas)["area_code"]]
+        )
         yield _flags(rng) | {
             "street_code": f"S{number}",
             "street_id": number - 10,
@@ -171,7 +182,13 @@ def _building(rng):
         (2, "BATIMENT", rng.choice(("BAT", None)), rng.choice("AB"), "HN"),
         (3, "RESIDENCE", "RES", f"DU {rng.choice(NAMES)}", "GAN"),
     ]
-    odd = ([], None, [None], [(4, "", None, None, None)], [(3, None, None, " ST  JEAN JEAN", "TPN")])
+    odd = (
+        [],
+        None,
+        [None],
+        [(4, "", None, None, None)],
+        [(3, None, None, " ST  JEAN JEAN", "TPN")],
+    )
     return rng.choice(odd) if rng.random() < 0.1 else groups[rng.randrange(3) :]
 
 
@@ -195,13 +212,22 @@ def _addresses(rng, areas, streets):
         yield address(code, "STREET", place["area_code"], **place)
         for i in range(rng.randrange(6)):
             extension, short = rng.choice([(None, None), ("", None), ("BIS", "B"), ("B", "B")])
-            value = rng.choice((1, 1, 2, 2, 3, None, -(2**31), 2**31 - 1, rng.randrange(65500, 65600)))
+            value = rng.choice(
+                (1, 1, 2, 2, 3, None, -(2**31), 2**31 - 1, rng.randrange(65500, 65600))
+            )
             number = {"housenumber": value, "number_ext": extension, "ext_short": short}
-            yield address(f"{code}N{i}", "HOUSENUMBER", code, number_code=f"{code}N{i}", **place, **number)
+            yield address(
+                f"{code}N{i}", "HOUSENUMBER", code, number_code=f"{code}N{i}", **place, **number
+            )
         for i in range(rng.randrange(4)):
             number_code = _maybe(rng, f"{code}N{rng.randrange(2)}")
-            links = place | {"number_code": number_code, "street_code": rng.choice([code] * 9 + ["S1"])}
-            yield address(f"{code}C{i}", "COMPLEMENT", number_code or code, building=_building(rng), **links)
+            links = place | {
+                "number_code": number_code,
+                "street_code": rng.choice([code] * 9 + ["S1"]),
+            }
+            yield address(
+                f"{code}C{i}", "COMPLEMENT", number_code or code, building=_building(rng), **links
+            )
 
 
 def _movements(rng, addresses):
@@ -214,7 +240,9 @@ def _movements(rng, addresses):
             "element_name": rng.choice((None, "", "RUE NEUVE")),
         }
         for column in rng.choice([(), (), ("address_code",), ("parent_code",)]):
-            change[column] = rng.choice((f"NEW{change_id % 5}", rng.choice(addresses)["address_code"]))
+            change[column] = rng.choice(
+                (f"NEW{change_id % 5}", rng.choice(addresses)["address_code"])
+            )
         yield from [change] * rng.choice((1, 1, 3))
 
 
@@ -225,9 +253,15 @@ def _points(rng, areas, land):
         step = 1100 if area["municipality_code"] == "02000" else 100
         for _ in range(rng.choice((0, 1, 12, 12))):
             x, y = west + 13 + step * rng.randrange(11), south + 13 + step * rng.randrange(11)
-            crowd = [(x + rng.randrange(12), y + rng.randrange(6)) for _ in range(rng.choice((0, 0, 14)))]
+            crowd = [
+                (x + rng.randrange(12), y + rng.randrange(6)) for _ in range(rng.choice((0, 0, 14)))
+            ]
             spots += [(area["area_code"], *spot) for spot in [(x, y), *crowd]]
-        spots += [(area["area_code"], NAN, SOUTH), (None, 0.0, 0.0), (area["area_code"], SOUTH, WEST)]
+        spots += [
+            (area["area_code"], NAN, SOUTH),
+            (None, 0.0, 0.0),
+            (area["area_code"], SOUTH, WEST),
+        ]
     rng.shuffle(spots)
     for point_id, (code, x, y) in enumerate(spots):
         yield {
@@ -247,16 +281,30 @@ def _points(rng, areas, land):
 
 def _mistype(rng, text):
     place = rng.randrange(len(text) + 1)
-    slips = (text.lower().replace("e", "é"), text[:place] + text[place + 1 :], f"\t{text}-{text[-4:]}")
+    slips = (
+        text.lower().replace("e", "é"),
+        text[:place] + text[place + 1 :],
+        f"\t{text}-{text[-4:]}",
+    )
     return rng.choice((text, text, text, *slips))
 
 
 def _clients(rng, areas, streets):
     zones = {area["area_code"]: area for area in areas}
     numbers = ("1", "2", " 01 ", "2bis", "1 B", "0", "1-3", "2147483647", "2147483648", "1\n", "")
-    complements = ("BATIMENT A RESIDENCE DU PONT", "RES MOULIN", "de la", "Œuvre straße", "B " * 400)
+    complements = (
+        "BATIMENT A RESIDENCE DU PONT",
+        "RES MOULIN",
+        "de la",
+        "Œuvre straße",
+        "B " * 400,
+    )
     texts = (
-        *(f" point ( {WEST} {SOUTH} ) ", "POINT(1 2 3)", "45.5 , -1", "45,5,1", "[1, 2]"),
+        f" point ( {WEST} {SOUTH} ) ",
+        "POINT(1 2 3)",
+        "45.5 , -1",
+        "45,5,1",
+        "[1, 2]",
         '{"coordinates": [1e2, -2], "type": "Point"}',
         '{"type": "Point", "coordinates": ["1", 2]}',
         '{"type": "Point", "coordinates": [1, null]}',
@@ -275,10 +323,16 @@ def _clients(rng, areas, streets):
             "complement": _maybe(rng, _mistype(rng, rng.choice(complements)), 0.4),
             "housenumber": _maybe(rng, rng.choice(numbers)),
             "number_ext": _maybe(rng, rng.choice(("bis", "b.", "?")), 0.15),
-            "street": _maybe(rng, _mistype(rng, rng.choice([name] * 9 + ["QWXZ", "rue du y"])), 0.95),
+            "street": _maybe(
+                rng, _mistype(rng, rng.choice([name] * 9 + ["QWXZ", "rue du y"])), 0.95
+            ),
             "postcode": _maybe(rng, rng.choice([zone["postcode"]] * 6 + ["01000", "1000"]), 0.7),
-            "municipality_code": _maybe(rng, rng.choice([zone["municipality_code"]] * 8 + ["1"]), 0.6),
-            "municipality_name": _maybe(rng, _mistype(rng, zone["town_name"].replace("ST ", "Saint-")), 0.7),
+            "municipality_code": _maybe(
+                rng, rng.choice([zone["municipality_code"]] * 8 + ["1"]), 0.6
+            ),
+            "municipality_name": _maybe(
+                rng, _mistype(rng, zone["town_name"].replace("ST ", "Saint-")), 0.7
+            ),
             "municipality_old_name": _maybe(rng, _mistype(rng, zone["former_name"] or "?"), 0.3),
             "geo_x": _maybe(rng, rng.choice(("650003,0", " 650000 ", "1e3", ".5")), 0.5),
             "geo_y": _maybe(rng, "6500004", 0.5),
@@ -288,7 +342,15 @@ def _clients(rng, areas, streets):
 
 
 def _lists(rng, land):
-    names = ("Saint-Jean", "Port-Saint", "L'Haÿ ~*+ (1/2)", "--", "Sainte-Anne-Saint", "Moulins", None)
+    names = (
+        "Saint-Jean",
+        "Port-Saint",
+        "L'Haÿ ~*+ (1/2)",
+        "--",
+        "Sainte-Anne-Saint",
+        "Moulins",
+        None,
+    )
     codes = {
         "COM": [*list(land)[1:], "09000"],
         "ARR": ["011"],
@@ -328,7 +390,8 @@ def _boundaries(rng, land):
     bow_tie = [[[(0.0, 0.0), (90.0, 90.0), (90.0, 0.0), (0.0, 70.0)]]]
     for vintage, blur in ((2023, 0.6), (2024, 0.0)):
         shapes = {
-            code: [collapsed, None] + [[roughen(ring, blur) for ring in rings] + [[]] for rings in polygons]
+            code: [collapsed, None]
+            + [[roughen(ring, blur) for ring in rings] + [[]] for rings in polygons]
             for code, polygons in land.items()
         }
         shapes |= {"03000": bow_tie if blur else [collapsed], f"0{vintage}": None}
@@ -352,7 +415,9 @@ def _events(rng, codes):
     for _ in range(110):
         before = rng.randrange(len(codes))
         event = {
-            "event_kind": rng.choice("10 20 21 21 30 31 32 032 33 34 34 41 50".split() + ["3 ", None]),
+            "event_kind": rng.choice(
+                "10 20 21 21 30 31 32 032 33 34 34 41 50".split() + ["3 ", None]
+            ),
             "effective": rng.choice(days * 4 + ("2023-02-29", "2016-1-1", None)),
         }
         for side, code in (("before", codes[before]), ("after", codes[before - rng.randrange(3)])):
@@ -366,7 +431,9 @@ def _events(rng, codes):
 def _runs(rng):
     day = datetime(2024, 1, 1)
     runs = [(f"CHAIN-{i}", "SUCCESS", day, [(f"CHAIN-{i - 1}", day)]) for i in range(60)]
-    runs += [(f"LOOP-{i}", "SUCCESS", day, [(f"LOOP-{1 - i}", day), None, (None, day)]) for i in (0, 1)]
+    runs += [
+        (f"LOOP-{i}", "SUCCESS", day, [(f"LOOP-{1 - i}", day), None, (None, day)]) for i in (0, 1)
+    ]
     for _ in range(90):
         inputs = _maybe(rng, [(f"SET-{rng.randrange(22)}", _maybe(rng, _moment(rng)))])
         status = rng.choice(("SUCCESS", "ERROR", "RUNNING", "LOST"))
@@ -380,7 +447,8 @@ def _runs(rng):
 def _downloads(rng, codes):
     table = 'Libellé;"N°;1";Œuf\r\n"a;""b""\nc";; x \r\n\r\nragged\r\n"";é;€'
     files = [
-        {"payload": table.encode(encoding)} for encoding in ("utf-8", "utf-8-sig", "utf-16", "cp1252")
+        {"payload": table.encode(encoding)}
+        for encoding in ("utf-8", "utf-8-sig", "utf-16", "cp1252")
     ]
     files += [
         {"payload": gzip.compress(table.encode()), "url": "a.csv.gz"},
@@ -388,7 +456,10 @@ def _downloads(rng, codes):
         {"payload": bz2.compress(b"title\n\na|b,c\n1,2\n3,\ntotal,4"), "url": "a.bz2"}
         | {"header_line": 3, "last_line": 5},
         {"payload": b"a,b\n1,2", "header_line": 9},
-        *({"payload": payload} for payload in (None, b"", b"one column\n1", b"a\tb\n", b'a:b\n1:"2')),
+        *(
+            {"payload": payload}
+            for payload in (None, b"", b"one column\n1", b"a\tb\n", b'a:b\n1:"2')
+        ),
     ]
     rows = [file | {"origin": "SURVEY"} for file in files]
     figures = ("12", "-3", "1 200", "1&#160;300", "1-2", "", "12345678901")
@@ -397,8 +468,12 @@ def _downloads(rng, codes):
         low, high = rng.choices(figures, (4, 4, 4, 4, 1, 1, 1), k=2)
         cells = f"Altitude maximum</td>\n<td>{high} m</td>Altitude minimum<td>{low}"
         page = {"html": _maybe(rng, f"min. 5 Min. {low} m Max.{high} Min. 7 {cells}")}
-        rows.append(page | {"origin": rng.choice(("ATLAS", "ENCYCLOPEDIA")), "subject": rng.choice(codes)})
-        links = " 2020-01-01 ".join(f'<a data-release="{value}">' for value in rng.sample(releases, 3))
+        rows.append(
+            page | {"origin": rng.choice(("ATLAS", "ENCYCLOPEDIA")), "subject": rng.choice(codes)}
+        )
+        links = " 2020-01-01 ".join(
+            f'<a data-release="{value}">' for value in rng.sample(releases, 3)
+        )
         subject = _maybe(rng, f"SET-{rng.randrange(22)}")
         rows.append({"origin": "CATALOGUE", "subject": subject, "html": _maybe(rng, links)})
     for download_id, row in enumerate(rows, start=-1):
@@ -413,7 +488,7 @@ def _lexicon():
         "NOT_FIRSTNAME": "PONT",
         "TRUE_REPEAT": "PONT",
         "TRUE_DIGITS": "P0NT",
-        "FIX_STREET": "RUE DE LA DE LA GARE>RUE DE LA GARE,RUE DU P0NT G4RE M4RE,RUE DU PONT>UNUSED",
+        "FIX_STREET": "RUE DE LA DE LA GARE>RUE DE LA GARE,RUE DU P0NT G4RE M4RE,RUE DU PONT>X",
         "FIX_COMPLEMENT": "ST JEAN JEAN>ST  JEAN",
         "DEP_NAME": "01>Premier,02",
         "ALTITUDE_MIN": "01020>-4,01030>9,01100>x",

@@ -81,7 +81,9 @@ def test_projections_at_their_origins(evaluate):
 
 
 def test_wkt_has_no_exponents(spark):
-    ring = spark.createDataFrame([([(1e7, 1e-4), (0.0, 1.5), (-2.0, 3.0)],)], f"r {outlines.RING_TYPE}")
+    ring = spark.createDataFrame(
+        [([(1e7, 1e-4), (0.0, 1.5), (-2.0, 3.0)],)], f"r {outlines.RING_TYPE}"
+    )
     numbers = ring.select(outlines.ring_wkt("r")).first()[0].strip("POLYGON ()").replace(",", "")
     assert "E" not in numbers
     assert [float(number) for number in numbers.split()] == [1e7, 1e-4, 0, 1.5, -2, 3, 1e7, 1e-4]

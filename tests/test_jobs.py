@@ -52,7 +52,9 @@ def test_imports_set_bad_input_aside_and_are_not_repeated(store, steps, odd_coun
         loading.import_downloads(steps, files, "cells", LoadMode.APPEND)
     forced = Steps(store, DAY, force=True)
     assert loading.import_downloads(forced, files, "cells", LoadMode.APPEND).count() == 2 * count
-    assert loading.import_downloads(forced, files.limit(0), "cells", LoadMode.REPLACE_ROWS).isEmpty()
+    assert loading.import_downloads(
+        forced, files.limit(0), "cells", LoadMode.REPLACE_ROWS
+    ).isEmpty()
 
 
 def test_events_and_boundaries_are_loaded_from_files(store, steps, odd_country, tmp_path):
@@ -63,7 +65,9 @@ def test_events_and_boundaries_are_loaded_from_files(store, steps, odd_country,
     write_features(odd_country.boundaries, str(tmp_path / "layers"), ["vintage", "srid"])
     loaded = loading.load_boundaries(steps, str(tmp_path / "layers"))
     assert loaded.count() == odd_country.boundaries.count()
-    assert tuples_of(store.read("crossing_outlines"), "vintage", "municipality_code") == [(2023, "03000")]
+    assert tuples_of(
+        store.read("crossing_outlines"), "vintage", "municipality_code"
+    ) == [(2023, "03000")]
     with unchanged(store, "municipality_events", "boundaries"):
         loading.load_events(steps, str(tmp_path / "events"))
         loading.load_boundaries(steps, str(tmp_path / "layers"))
@@ -133,7 +137,10 @@ def test_territories_resume_update_and_keep_their_altitudes(store, odd_country,
     update = territories.BuildMode.UPDATE
     published = territories.release_territories(Steps(store, DAY), odd_country, update).table
     assert not store.read("base_territories").where(f"geo_date = '{DAY}'").isEmpty()
-    assert published.where("territory_code = '01020'").first().attributes == {"z_min": "-4", "z_max": "7"}
+    assert published.where("territory_code = '01020'").first().attributes == {
+        "z_min": "-4",
+        "z_max": "7",
+    }
     with unchanged(store, "base_territories", "published_territories"):
         territories.release_territories(Steps(store, DAY, force=True), odd_country, update)
     abroad = publishing.publish_territories(store, store.read("territories").limit(1), DAY, "BE")
@@ -144,20 +151,26 @@ def test_only_missing_altitudes_are_sought_again(store, odd_country):
     first = tuples_of(territories.update_altitudes(store, odd_country, 2024))
     no_pages = Tables(store.spark, odd_country.folder, downloads=odd_country.downloads.limit(0))
     assert tuples_of(territories.update_altitudes(store, no_pages, 2024)) == first
-    assert store.rows_written("municipality_altitudes") == store.read("missing_altitudes").count() > 0
+    assert (
+        store.rows_written("municipality_altitudes") == store.read("missing_altitudes").count() > 0
+    )
 
 
 def test_zones_are_updated_once(store, odd_country):
     updated = territories.update_zones(store, odd_country, LATER).where("outcome = 'UPDATED'")
     assert store.read("zones_history").count() == updated.count() > 0
     assert set(tuples_of(updated, "municipality_date")) == {(LATER,)}
-    assert store.read("moved_streets").count() == sum(row.streets_moved for row in updated.collect())
+    assert store.read("moved_streets").count() == sum(
+        row.streets_moved for row in updated.collect()
+    )
     with unchanged(store, "zones", "zones_history", "moved_streets", "moved_addresses"):
         territories.update_zones(store, odd_country, LATER)
 
 
 def test_a_rollup_is_refreshed_by_its_changes_alone(store, odd_country):
-    old, new = (population_totals(odd_country.boundaries.where(f"vintage = {y}")) for y in (2023, 2024))
+    old, new = (
+        population_totals(odd_country.boundaries.where(f"vintage = {y}")) for y in (2023, 2024)
+    )
     territories.refresh_rollup(store, "people", old)
     refreshed = territories.refresh_rollup(store, "people", new)
     assert tuples_of(refreshed.table) == tuples_of(new)
@@ -168,7 +181,14 @@ def test_a_rollup_is_refreshed_by_its_changes_alone(store, odd_country):
 
 def test_restated_rows_are_archived(spark, store):
     rows = [("COM", code, people, 1, DAY) for code, people in (("01001", 5.0), ("01002", 7.0))]
-    store.replace("people", spark.createDataFrame(rows, "territory_level string, territory_code string, n double, source_codes long, geography_date date"))
+    store.replace(
+        "people",
+        spark.createDataFrame(
+            rows,
+            "territory_level string, territory_code string, n double, source_codes long,"
+            " geography_date date",
+        ),
+    )
     merger = spark.createDataFrame(
         [(32, LATER, "01001", "01002", "A", "B")],
         ["event_kind", "effective", "code_before", "code_after", "name_before", "name_after"],
@@ -194,7 +214,11 @@ def test_geometry_resumes_after_its_last_finished_stage(store, steps, odd_countr
     land = geometry.municipality_outlines(odd_country, 2024)
     assert total_area(store.read("zone_outlines")) == pytest.approx(total_area(land))
     pairs = store.read("territory_neighbours").selectExpr("*", "explode(neighbours) AS other")
-    assert tuples_of(pairs, "territory_code", "other") == tuples_of(pairs, "other", "territory_code") != []
+    assert (
+        tuples_of(pairs, "territory_code", "other")
+        == tuples_of(pairs, "other", "territory_code")
+        != []
+    )
 
 
 def total_area(outlines):
@@ -206,13 +230,18 @@ def test_stored_outlines_are_snapped_and_filled(store, odd_country):
     assert snap_borders(store.read("snapped_outlines")).isEmpty()
 
     outlines = geometry.municipality_outlines(odd_country, 2024)
-    gained = sum(gap.plane_area for gap in geometry.fill_outlines(store, outlines).where("filled").collect())
+    gained = sum(
+        gap.plane_area for gap in geometry.fill_outlines(store, outlines).where("filled").collect()
+    )
     assert total_area(store.read("filled_outlines")) - total_area(outlines) == pytest.approx(gained)
     assert gained > 0
 
 
 def test_only_missing_neighbour_lists_are_filled(store, odd_country):
-    outlines, levels = geometry.municipality_outlines(odd_country, 2024), {"COM": "municipality_code"}
+    outlines, levels = (
+        geometry.municipality_outlines(odd_country, 2024),
+        {"COM": "municipality_code"},
+    )
     geometry.update_neighbours(store, outlines.where("municipality_code != '01430'"), levels)
     geometry.update_neighbours(store, outlines, levels, missing_only=True)
     lists = dict(tuples_of(store.read("territory_neighbours"), "territory_code", "neighbours"))
@@ -252,13 +281,17 @@ def test_repaired_links_need_no_repair(store, odd_country):
 
 def test_dictionaries_refer_to_every_row_once(store, steps, odd_country, tmp_path):
     corrections = tmp_path / "corrections.csv"
-    corrections.write_text("element;faulty_label;correction\nSTREET;RUE DE LA DE LA GARE;RUE NEUVE\n")
+    corrections.write_text(
+        "element;faulty_label;correction\nSTREET;RUE DE LA DE LA GARE;RUE NEUVE\n"
+    )
     entries = dictionaries.build_dictionaries(steps, odd_country, str(corrections))
     references = store.read("dictionary_references").groupBy("entry_id").count()
     assert tuples_of(references) == tuples_of(entries, "entry_id", "occurs")
     assert tuples_of(store.read("label_forms").where("entry = 'RUE NEUVE'"), "tags") == [("VN",)]
     assert not store.read("word_index").where("word = 'NEUVE'").isEmpty()
-    with unchanged(store, "labels", "word_counts", "firstnames", "label_forms", "street_dictionary"):
+    with unchanged(
+        store, "labels", "word_counts", "firstnames", "label_forms", "street_dictionary"
+    ):
         dictionaries.build_dictionaries(steps, odd_country, str(corrections))
 
 
@@ -268,13 +301,21 @@ def test_the_word_index_can_be_patched(spark, store):
         return label_dictionary(rows)
 
     dictionaries.index_words(store, dictionary("LE PONT", "LA GRAE"))
-    patched = dictionaries.index_words(store, dictionary("LA GARE"), only=dictionary("LA GRAE", "LA GARE"))
+    patched = dictionaries.index_words(
+        store, dictionary("LA GARE"), only=dictionary("LA GRAE", "LA GARE")
+    )
     assert tuples_of(patched, "word") == [("GARE",), ("PONT",)]
 
 
-def test_a_match_resumes_at_its_first_unfinished_step(store, steps, odd_country, tmp_path, stopped_at):
+def test_a_match_resumes_at_its_first_unfinished_step(
+    store, steps, odd_country, tmp_path, stopped_at
+):
     street = odd_country.streets.where("active AND publishable AND descriptors = 'VAN'")
-    street = street.join(odd_country.areas.where("active"), "area_code").orderBy(F.desc("street_id")).first()
+    street = (
+        street.join(odd_country.areas.where("active"), "area_code")
+        .orderBy(F.desc("street_id"))
+        .first()
+    )
     path = tmp_path / "clients.csv"
     path.write_text(f"voie|cp\n{street.street_name.lower()}|{street.postcode}\nnowhere|\n")
     register = Register(odd_country.areas, odd_country.streets, odd_country.addresses)
@@ -296,8 +337,27 @@ def test_a_match_resumes_at_its_first_unfinished_step(store, steps, odd_country,
 def test_the_command_line(spark, store, odd_country, tmp_path, capsys):
     main(["list"])
     assert "match_addresses: " in capsys.readouterr().out
-    main(["query", "mine_street_types", "--data", odd_country.folder, "--output", str(tmp_path / "out")])
+    main(
+        [
+            "query",
+            "mine_street_types",
+            "--data",
+            odd_country.folder,
+            "--output",
+            str(tmp_path / "out"),
+        ]
+    )
     assert spark.read.parquet(str(tmp_path / "out")).count() == 5
-    main(["load-lists", "--data", odd_country.folder, "--warehouse", store.root, "--edition", str(DAY)])
+    main(
+        [
+            "load-lists",
+            "--data",
+            odd_country.folder,
+            "--warehouse",
+            store.root,
+            "--edition",
+            str(DAY),
+        ]
+    )
     assert "territory_level" in capsys.readouterr().out
     assert not store.read("membership_conflicts").isEmpty()

@@ -53,7 +53,9 @@ def test_tag_audit_lists_every_difference(data):
         code, own = street["street_code"], street["descriptors"]
         tags = street_tags(data).get(street["street_name"], own)
         if len(own) != len(tags):
-            differences.append((code, 0, "LEN_GT" if len(own) > len(tags) else "LEN_LT", None, None))
+            differences.append(
+                (code, 0, "LEN_GT" if len(own) > len(tags) else "LEN_LT", None, None)
+            )
         for word_no, (a, b) in enumerate(zip(own, tags), start=1):
             if a != b:
                 differences.append((code, word_no, "WRONG" if a == "N" else "MISS", a, b))
@@ -92,7 +94,9 @@ def test_complement_groups_spell_the_label(data):
     assert_same_rows(rows, worded)
     for row in rows:
         groups = [name for name in ("entrance", "building", "estate") if row[name]]
-        assert " ".join(row[name] for name in groups).split(" ") == expected.words(row["complement"])
+        assert " ".join(
+            row[name] for name in groups
+        ).split(" ") == expected.words(row["complement"])
         assert "".join(row[f"{name}_tags"] for name in groups) == row["tags"]
         assert len(row["tags"]) == len(expected.words(row["complement"]))
         assert row["tags"][-1] in "CENV"

@@ -63,8 +63,12 @@ def grammar(spark):
     usage = [("PIERRE", "P", True), ("MC", "N", False), ("CM", "N", False), ("B", "N", False)]
     return Grammar(
         spark.createDataFrame(usage, "word string, default_role string, is_firstname boolean"),
-        spark.createDataFrame(keywords, "keyword_group string, keyword string, abbreviation string"),
-        spark.createDataFrame([("PIERRE", "A FEU", "N")], ["word", "followed_by", "exception_role"]),
+        spark.createDataFrame(
+            keywords, "keyword_group string, keyword string, abbreviation string"
+        ),
+        spark.createDataFrame(
+            [("PIERRE", "A FEU", "N")], ["word", "followed_by", "exception_role"]
+        ),
     )
 
 
@@ -74,7 +78,9 @@ def labels(spark, names):
 
 def test_street_tags(spark, grammar):
     expected = STREET_TAGS | {"RUE PIERRE A FEU": "VNAN", "RUE PIERRE A VENT": "VPAN"}
-    assert dict(tuples_of(tag_streets(labels(spark, expected), grammar), "entry", "tags")) == expected
+    assert (
+        dict(tuples_of(tag_streets(labels(spark, expected), grammar), "entry", "tags")) == expected
+    )
 
 
 def test_street_short_forms(spark, grammar):
@@ -103,6 +109,7 @@ def test_complement_groups(spark, grammar):
         "BATIMENT A ET B": ("HNAN", None, "BATIMENT A ET B", None),
         "RESIDENCE LE PARC BATIMENT 2": ("GANVC", None, None, "RESIDENCE LE PARC BATIMENT 2"),
         "ENTREE DE LA RESIDENCE SUD": ("IAAVN", "ENTREE DE LA RESIDENCE SUD", None, None),
+        "BATIMENT B LES TILLEULS": ("HNAN", None, "BATIMENT B", "LES TILLEULS"),
         "LE PETIT CHEMIN": ("ATV", None, None, "LE PETIT CHEMIN"),
     }
     tagged = tag_complements(labels(spark, expected), grammar)
@@ -111,6 +118,8 @@ def test_complement_groups(spark, grammar):
 
 
 def test_segments_of_one_role(spark):
-    tagged = spark.createDataFrame([("R DR P LAFLOTTE L ANCIEN HOPITAL", "VTPNATN")], ["entry", "descriptors"])
+    tagged = spark.createDataFrame(
+        [("R DR P LAFLOTTE L ANCIEN HOPITAL", "VTPNATN")], ["entry", "descriptors"]
+    )
     titles = split_by_role(tagged.withColumn("words", words("entry")), only_role="T")
     assert tuples_of(titles, "segment_no", "segment_text") == [(2, "DR"), (6, "ANCIEN")]

@@ -86,7 +86,14 @@ def test_zones(data):
         if path.remembered not in (None, path.code):
             former_code, former_name = former_code or code, name
         moved = [size[zone["area_code"]] * (path.code != code) for size in sizes]
-        return "UPDATED", path.code, former_code, postal_form(path.name) or name, former_name, *moved
+        return (
+            "UPDATED",
+            path.code,
+            former_code,
+            postal_form(path.name) or name,
+            former_name,
+            *moved,
+        )
 
     expected = [(zone["area_code"], *update(zone)) for zone in data.table("areas")]
     assert_same_rows(data.result(lineage.update_zones_to_date), expected)
@@ -94,12 +101,16 @@ def test_zones(data):
 
 def test_restated_population(data):
     history, shares = History(data), {}
-    for row in data.sql("SELECT municipality_code, population FROM boundaries WHERE vintage = 2023"):
+    for row in data.sql(
+        "SELECT municipality_code, population FROM boundaries WHERE vintage = 2023"
+    ):
         source, people = row.values()
         for code, weight, _ in ends(history.forward(source, date(2023, 1, 1))):
             department = code[: 3 if code[:2] in ("97", "98") else 2]
             for key in (("COM", code), ("DEP", department), ("PAYS", "FR")) if weight else ():
-                shares.setdefault(key, []).append((source, None if people is None else people * weight))
+                shares.setdefault(key, []).append(
+                    (source, None if people is None else people * weight)
+                )
     expected = []
     for key, parts in shares.items():
         known = [share for _, share in parts if share is not None]

@@ -71,7 +71,10 @@ def test_report(data):
                 name,
                 len(rows),
                 sum(row["missing_ref"] for row in rows),
-                *(len(distinct_keys(rows if key == "AREA" else on_streets, key)) for key in KEY_FIELDS),
+                *(
+                    len(distinct_keys(rows if key == "AREA" else on_streets, key))
+                    for key in KEY_FIELDS
+                ),
                 sum(bool(row["at_area"].codes) for row in rows),
                 len(exact),
                 sum(bool(row["at_number"].codes) for row in exact),
@@ -106,7 +109,8 @@ def test_geocoding(data):
 def test_candidates_are_the_best_four(data):
     roles = {row["word"]: row["default_role"] for row in data.sql(STREET_ROLES)}
     postings = data.sql(
-        """SELECT DISTINCT municipality_code, street_name, unnest(string_split(street_name, ' ')) AS word
+        """SELECT DISTINCT municipality_code, street_name,
+                  unnest(string_split(street_name, ' ')) AS word
            FROM streets s JOIN areas z USING (area_code)
            WHERE s.active AND publishable AND z.active"""
     )
@@ -120,7 +124,9 @@ def test_candidates_are_the_best_four(data):
             score = round(scores[name], 6)
             passes = score >= round(needed, 6)
             is_close = rank == 1 and len(names) > 1 and score <= round(1.15 * scores[names[1]], 6)
-            ranked.append((code, street, rank, name, scores[name], needed, passes, passes and is_close))
+            ranked.append(
+                (code, street, rank, name, scores[name], needed, passes, passes and is_close)
+            )
     assert_same_rows(data.result(matching.rank_street_candidates), ranked)
 
 
@@ -145,7 +151,9 @@ def test_place_name_scores(data):
 
 def test_a_label_sounds_like_its_words(data):
     rows = grouped(data.result(matching.phonetic_keys), "kind")
-    names = data.sql("SELECT street_name AS text, count(*) AS occurs FROM streets WHERE active GROUP BY 1")
+    names = data.sql(
+        "SELECT street_name AS text, count(*) AS occurs FROM streets WHERE active GROUP BY 1"
+    )
     assert_same_rows(rows["LABEL"], names)
     keys = {row["text"]: row["sound_key"] for row in rows["WORD"]}
     for row in rows["LABEL"]:

@@ -81,7 +81,10 @@ def test_earlier_runs_can_win_and_runs_are_found_by_date(spark):
     log = make_table(
         spark,
         "load_log",
-        [{"run_id": n, "run_notes": note, "data_end": datetime(2024, 1, n + 1)} for n, note in enumerate(notes)],
+        [
+            {"run_id": n, "run_notes": note, "data_end": datetime(2024, 1, n + 1)}
+            for n, note in enumerate(notes)
+        ],
         dataset="D",
         run_status="SUCCESS",
         started_at=datetime(2024, 1, 1),
@@ -92,15 +95,30 @@ def test_earlier_runs_can_win_and_runs_are_found_by_date(spark):
 
 
 def test_close_calls_can_be_rejected_and_fields_mapped(spark):
-    zone = {"area_code": "Z", "postcode": "01000", "municipality_code": "01001", "town_name": "BOURG"}
+    zone = {
+        "area_code": "Z",
+        "postcode": "01000",
+        "municipality_code": "01001",
+        "town_name": "BOURG",
+    }
     names = ["RUE DES TILLEULS", "RUE DES TILLEULX", "RUE DU MOULIN"]
     streets = [{"street_code": name[-1], "street_name": name} for name in names]
     register = Register(
         make_table(spark, "areas", [zone], active=True),
-        make_table(spark, "streets", streets, area_code="Z", descriptors="VAN", active=True, publishable=True),
+        make_table(
+            spark,
+            "streets",
+            streets,
+            area_code="Z",
+            descriptors="VAN",
+            active=True,
+            publishable=True,
+        ),
     )
     typed = spark.createDataFrame([(1, "rue tilleul"), (2, "rue moulins")], ["row_id", "voie"])
-    rows = standardize(typed, register.areas, register.streets, {"street": "voie", "postcode": F.lit("01000")})
+    rows = standardize(
+        typed, register.areas, register.streets, {"street": "voie", "postcode": F.lit("01000")}
+    )
     matched = match_rows(rows, register, MatchSettings(reject_ambiguous=True), STREET)
     assert sorted(tuples_of(matched, "row_id", "street_status")) == [(1, "KO_12"), (2, "OK_2")]
     with pytest.raises(ValueError, match="unknown address fields"):
@@ -135,13 +153,21 @@ def test_geometries_compare_within_a_tolerance(spark):
     def spots(*xs):
         return spark.createDataFrame([(key, x, 0.0) for key, x in enumerate(xs)], ["key", "x", "y"])
 
-    for old, new in ((outlines(10.0, 10.0), outlines(10.1, 12.0)), (spots(0.0, 0.0), spots(4.0, None))):
-        assert tuples_of(coverage.compare_geometries(old, new, ["key"], 5)) == [(0, True), (1, False)]
+    for old, new in (
+        (outlines(10.0, 10.0), outlines(10.1, 12.0)),
+        (spots(0.0, 0.0), spots(4.0, None)),
+    ):
+        assert tuples_of(
+            coverage.compare_geometries(old, new, ["key"], 5)
+        ) == [(0, True), (1, False)]
 
 
 def test_an_absorbed_exclave_closes_its_hole(spark):
     exclave = square(4.0, 4.0, 2.0)
-    rows = [("A", 1, [[square(0.0, 0.0, 10.0), exclave]]), ("B", 1, [[square(20.0, 0.0, 5.0)], [exclave]])]
+    rows = [
+        ("A", 1, [[square(0.0, 0.0, 10.0), exclave]]),
+        ("B", 1, [[square(20.0, 0.0, 5.0)], [exclave]]),
+    ]
     outlines = spark.createDataFrame(rows, f"code string, srid int, outline {OUTLINE_TYPE}")
     merged = repairing.merge_pieces(repairing.assign_pieces(outlines, "code"), "code")
     measured = merged.select("code", plane_area("outline"), F.size(F.flatten("outline")))

@@ -67,7 +67,10 @@ def test_neighbours_share_edges(data):
 
 
 def test_profiles_combine_their_sources(data):
-    people = {r["municipality_code"]: r["population"] for r in data.sql("FROM boundaries WHERE vintage = 2024")}
+    people = {
+        r["municipality_code"]: r["population"]
+        for r in data.sql("FROM boundaries WHERE vintage = 2024")
+    }
     neighbours = Counter(code for level, code, _ in shared_edges(data) if level == "COM")
     points = grouped(geometry.usable_points(data), "municipality_code")
     listed = data.sql(territory_sql.MUNICIPALITY_ALTITUDES)
@@ -81,7 +84,9 @@ def test_profiles_combine_their_sources(data):
     for department, rows in grouped(listed, "department_code").items():
         for row in rows:
             code = row["territory_code"]
-            ahead = sum(mailboxes(other["territory_code"])[2] > mailboxes(code)[2] for other in rows)
+            ahead = sum(
+                mailboxes(other["territory_code"])[2] > mailboxes(code)[2] for other in rows
+            )
             facts = people.get(code), true_areas(data).get(code), row["z_min"], row["z_max"]
             counts = neighbours[code], *mailboxes(code), department and ahead + 1
             expected.append((code, row["territory_name"], department, *facts, *counts))
@@ -121,7 +126,9 @@ def test_internal_borders_hold_each_shared_edge_once(data):
     assert len(rows) == len(borders)
     for group, a, b, *measures, wkt in (row.values() for row in rows):
         edges = borders[group, a, b]
-        assert measures == pytest.approx([len(edges), len(geometry.components(edges)), length_of(edges)])
+        assert measures == pytest.approx(
+            [len(edges), len(geometry.components(edges)), length_of(edges)]
+        )
         drawn = [sorted(edge) for line in geometry.parse_wkt(wkt) for edge in pairwise(line)]
         assert sorted(drawn) == sorted(edges)
 
@@ -203,7 +210,11 @@ def test_fragments_follow_their_chains(data):
         return 2 * piece["rank"][0] >= largest[piece["rank"][1]]
 
     def follow(piece, hops):
-        hosts = [p for p in pieces if p["rank"][0] < piece["rank"][0] and p["vertices"] & piece["vertices"]]
+        hosts = [
+            p
+            for p in pieces
+            if p["rank"][0] < piece["rank"][0] and p["vertices"] & piece["vertices"]
+        ]
         if hosts and is_fragment(piece):
             return follow(min(hosts, key=lambda host: host["rank"]), hops + 1)
         return piece["rank"][1], hops
@@ -214,7 +225,11 @@ def test_fragments_follow_their_chains(data):
 
 def test_outlines_pair_by_their_boxes(data):
     def boxes(vintage, srid):
-        rows = sorted((c, np.concatenate(r["rings"])) for c, r in outlines(data, vintage).items() if r["srid"] == srid)
+        rows = sorted(
+            (c, np.concatenate(r["rings"]))
+            for c, r in outlines(data, vintage).items()
+            if r["srid"] == srid
+        )
         return [code for code, _ in rows], np.array([(v.min(0), v.max(0)) for _, v in rows])
 
     choices = []
@@ -237,7 +252,9 @@ def test_world_outlines_are_unions_of_their_municipalities(data):
         for level in spatial.MAPPED_LEVELS:
             if zone["com"] in outlines(data) and zone[level.lower()] is not None:
                 members[level, zone[level.lower()]].append(zone["com"])
-    rows = grouped(data.result(spatial.build_territory_geometry), "territory_level", "territory_code")
+    rows = grouped(
+        data.result(spatial.build_territory_geometry), "territory_level", "territory_code"
+    )
     assert rows.keys() == members.keys()
     shapes = {key: geometry.parse_polygons(row["outline_wkt"]) for key, (row,) in rows.items()}
     for key, (row,) in rows.items():
@@ -258,12 +275,20 @@ def test_world_outlines_stay_near_their_sources(data):
         if source["srid"] not in geometry.KNOWN_SRIDS:
             assert row["outline_wkt"] is None
             continue
-        gained = [g["rings"] for g in filled if min(g["borders"], key=lambda c: (-round(g["borders"][c], 3), c)) == code]
+        gained = [
+            g["rings"]
+            for g in filled
+            if min(g["borders"], key=lambda c: (-round(g["borders"][c], 3), c)) == code
+        ]
         rings = source["rings"] + rings_of(gained)
         uses = Counter(tuple(sorted(edge)) for edge in edges_of(rings))
         vertices = np.concatenate(rings)
-        probes = np.random.default_rng(1).uniform(vertices.min(0) - 200, vertices.max(0) + 200, (150, 2))
-        probes = probes[distances([edge for edge, count in uses.items() if count % 2], probes) > 101]
+        probes = np.random.default_rng(1).uniform(
+            vertices.min(0) - 200, vertices.max(0) + 200, (150, 2)
+        )
+        probes = probes[
+            distances([edge for edge, count in uses.items() if count % 2], probes) > 101
+        ]
         world = [geometry.to_degrees(*probe, source["srid"]) for probe in probes]
         drawn = rings_of(geometry.parse_polygons(row["outline_wkt"]))
         assert (contains(drawn, world) == contains(rings, probes)).all()

@@ -32,7 +32,9 @@ def test_tiles_are_those_of_recursive_splitting(data):
                 corners = np.where(upper, middle, low), np.where(upper, high, middle)
                 yield from split(f"{key}{digit}", *corners, inside)
 
-    rows = data.sql("SELECT srid, x, y FROM delivery_points WHERE isfinite(x + y) AND srid IS NOT NULL")
+    rows = data.sql(
+        "SELECT srid, x, y FROM delivery_points WHERE isfinite(x + y) AND srid IS NOT NULL"
+    )
     clouds = {srid: positions(points) for srid, points in grouped(rows, "srid").items()}
     expected = [
         (srid, *tile)
@@ -85,9 +87,13 @@ def test_cells_are_nearest_to_their_seeds_and_tile_the_frame(data):
     cells = grouped(data.result(spatial.voronoi_cells), "municipality_code")
     assert cells.keys() == geometry.labelled_seeds(data).keys()
     for code, ((low, high), seeds) in geometry.labelled_seeds(data).items():
-        labels = [{name: seed[name] for name in ("seed_id", "area_code", "points")} for seed in seeds]
+        labels = [
+            {name: seed[name] for name in ("seed_id", "area_code", "points")} for seed in seeds
+        ]
         assert_same_rows(cells[code], labels)
-        assert sum(cell["cell_area"] for cell in cells[code]) == pytest.approx(np.prod(high - low), 1e-9)
+        assert sum(cell["cell_area"] for cell in cells[code]) == pytest.approx(
+            np.prod(high - low), 1e-9
+        )
         places = positions(seeds)
         for place, cell in zip(places, sorted(cells[code], key=lambda cell: cell["seed_id"])):
             (ring,) = geometry.parse_wkt(cell["cell_wkt"])
@@ -106,9 +112,13 @@ def test_zones_divide_their_municipality_by_nearest_seed(data):
         outline, codes = outlines(data)[code], [zone["area_code"] for zone in active[code]]
         main = min(codes, key=lambda zone: (-len(points[zone]), zone))
         _, seeds = geometry.labelled_seeds(data).get(code, (None, []))
-        sources = {zone: "CELLS" if seeds else "WHOLE" if zone == main else "NONE" for zone in codes}
+        sources = {
+            zone: "CELLS" if seeds else "WHOLE" if zone == main else "NONE" for zone in codes
+        }
         assert {row["area_code"]: row["drawn_from"] for row in rows} == sources
-        assert sum(row["plane_area"] for row in rows) == pytest.approx(geometry.area(outline["polygons"]))
+        assert sum(row["plane_area"] for row in rows) == pytest.approx(
+            geometry.area(outline["polygons"])
+        )
 
         vertices = np.concatenate(outline["rings"])
         probes = np.random.default_rng(1).uniform(vertices.min(0), vertices.max(0), (300, 2))

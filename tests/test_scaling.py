@@ -41,7 +41,9 @@ def test_components_that_span_many_blocks(spark, rng):
 
 def test_distances_across_blocks(spark):
     chain = [(f"{number:02}", f"{number + 1:02}") for number in range(60)]
-    edges = spark.createDataFrame([*chain, ("05", "50"), ("60", "00"), ("x", "y")], ["origin", "node"])
+    edges = spark.createDataFrame(
+        [*chain, ("05", "50"), ("60", "00"), ("x", "y")], ["origin", "node"]
+    )
     found = graph.shortest_distances(spark.createDataFrame([("00",)], ["node"]), edges, 25)
     assert tuples_of(found) == [(f"{n:02}", n if n < 50 else n - 44) for n in range(61)]
 
@@ -84,7 +86,10 @@ def test_similar_labels_misses_no_pair(spark, rng):
     names = sorted({" ".join(rng.choices(words, k=rng.randint(1, 3))) for _ in range(150)})
     frame = spark.createDataFrame([("here", name) for name in names], ["scope", "label"])
     expected = [pair for pair in product(names, names) if labels.trigram(*pair) >= 0.5]
-    assert tuples_of(joins.similar_labels(frame, frame, "scope", 0.5), "label_a", "label_b") == expected
+    assert (
+        tuples_of(joins.similar_labels(frame, frame, "scope", 0.5), "label_a", "label_b")
+        == expected
+    )
 
 
 def test_a_sliced_join_is_a_plain_join(spark):
@@ -113,16 +118,21 @@ def test_deferring_common_words_keeps_the_best_street(spark, rng):
 
 def test_thinning_across_blocks(spark, rng):
     points = [
-        {"point_id": number, "x": rng.uniform(0, 90), "y": rng.uniform(0, 20)} for number in range(200)
+        {"point_id": number, "x": rng.uniform(0, 90), "y": rng.uniform(0, 20)}
+        for number in range(200)
     ]
-    frame = spark.createDataFrame(points).selectExpr("*", "'A' AS municipality_code", "2154 AS srid")
+    frame = spark.createDataFrame(points).selectExpr(
+        "*", "'A' AS municipality_code", "2154 AS srid"
+    )
     assert_same_rows(rows_of(thin_points(frame, rows_per_block=400)), geometry.thin(points))
 
 
 def test_cells_that_reach_across_many_tiles(spark, rng):
     grid = [(10.0 * i, 10.0 * j) for i in range(8) for j in range(8)]
     places = np.array(grid + [(rng.randrange(4000), rng.randrange(90, 3000)) for _ in range(6)])
-    seeds = [("A", (0.0, 0.0, 4000.0, 3000.0), n, *place) for n, place in enumerate(places.tolist())]
+    seeds = [
+        ("A", (0.0, 0.0, 4000.0, 3000.0), n, *place) for n, place in enumerate(places.tolist())
+    ]
     schema = f"municipality_code string, frame {BOX}, seed_id long, x double, y double"
     cells = voronoi_cells(spark.createDataFrame(seeds, schema), tile=50.0).collect()
     assert len(cells) == len(seeds)
@@ -135,11 +145,18 @@ def test_cells_that_reach_across_many_tiles(spark, rng):
 def test_boxes_of_very_different_sizes_meet_once(spark, rng):
     def boxes():
         for number in range(80):
-            x, y, side = rng.randint(-99, 99) * 8.0, rng.randint(-99, 99) * 8.0, 4.0 ** rng.randrange(8)
+            x, y, side = (
+                rng.randint(-99, 99) * 8.0,
+                rng.randint(-99, 99) * 8.0,
+                4.0 ** rng.randrange(8),
+            )
             yield number, (x, y, x + side, y + side * rng.randrange(2))
 
     left, right = list(boxes()), list(boxes())
-    frames = (spark.createDataFrame(rows, f"{s}_no int, {s} {BOX}") for s, rows in zip("ab", (left, right)))
+    frames = (
+        spark.createDataFrame(rows, f"{s}_no int, {s} {BOX}")
+        for s, rows in zip("ab", (left, right))
+    )
     expected = [
         (i, j)
         for (i, a), (j, b) in product(left, right)
@@ -150,7 +167,9 @@ def test_boxes_of_very_different_sizes_meet_once(spark, rng):
 
 def test_pruned_distances_to_a_long_ring():
     generator, angles = np.random.default_rng(3), np.linspace(0, 2 * np.pi, 900, endpoint=False)
-    ring = np.column_stack([np.cos(angles), np.sin(angles)]) * generator.uniform(900, 1000, (900, 1))
+    ring = np.column_stack(
+        [np.cos(angles), np.sin(angles)]
+    ) * generator.uniform(900, 1000, (900, 1))
     points, vertices = generator.uniform(-1500, 1500, (2000, 2)), list(map(tuple, ring))
     nearest = plane.nearest_distances(points, ring, np.roll(ring, -1, axis=0))
     assert nearest == pytest.approx(geometry.distances(geometry.edges_of([vertices]), points))

@@ -28,7 +28,9 @@ def test_delimiters_are_recognized_through_compression(spark, tmp_path, delimite
 @pytest.mark.parametrize("encoding", ["UTF-16", "ISO-8859-1"])
 def test_encodings_and_given_names(spark, tmp_path, encoding):
     (tmp_path / "a.txt").write_text("é;2\n", encoding)
-    rows = read_file(spark, str(tmp_path / "a.txt"), encoding=encoding, header=False, names=["a", "b"])
+    rows = read_file(
+        spark, str(tmp_path / "a.txt"), encoding=encoding, header=False, names=["a", "b"]
+    )
     assert [row.asDict() for row in rows.collect()] == [{"a": "é", "b": "2"}]
 
 
@@ -44,7 +46,21 @@ def test_a_line_range_of_a_file_in_many_splits(spark, tmp_path, request):
 
 
 def test_an_export_keeps_nulls_empty_strings_and_odd_text(spark, tmp_path):
-    texts = [None, "", " ", ' a;"b" ', '""', "\\N", "a\\", "x\ny", "x\r\ny", "x\r", "#", "NULL", "é🙂"]
+    texts = [
+        None,
+        "",
+        " ",
+        ' a;"b" ',
+        '""',
+        "\\N",
+        "a\\",
+        "x\ny",
+        "x\r\ny",
+        "x\r",
+        "#",
+        "NULL",
+        "é🙂",
+    ]
     rows = spark.createDataFrame([(t, t, 0.1 + 0.2) for t in texts], "a string, b string, x double")
     delimited.write_delimited(rows, str(tmp_path / "out"), compression="gzip")
     back = delimited.read_export(spark, str(tmp_path / "out"), rows.schema)
@@ -68,8 +84,12 @@ def test_a_feature_collection_with_a_plain_polygon(spark, tmp_path):
 
 def test_load_modes(spark, store):
     store.load("t", spark.sql("SELECT 1 AS a, 'x' AS b"), LoadMode.REPLACE_ROWS)
-    assert tuples_of(store.load("t", spark.sql("SELECT '2' AS a"), LoadMode.APPEND)) == [(1, "x"), (2, None)]
-    assert tuples_of(store.load("t", spark.sql("SELECT '3' AS a"), LoadMode.REPLACE_ROWS)) == [(3, None)]
+    assert tuples_of(
+        store.load("t", spark.sql("SELECT '2' AS a"), LoadMode.APPEND)
+    ) == [(1, "x"), (2, None)]
+    assert tuples_of(
+        store.load("t", spark.sql("SELECT '3' AS a"), LoadMode.REPLACE_ROWS)
+    ) == [(3, None)]
     with pytest.raises(ValueError, match="no column"):
         store.load("t", spark.sql("SELECT 4 AS c"), LoadMode.REPLACE_ROWS)
     assert store.load("t", spark.sql("SELECT 4 AS c"), LoadMode.REPLACE_TABLE).columns == ["c"]
@@ -90,7 +110,9 @@ def test_a_repeated_batch_and_a_failed_write_change_nothing(spark, store):
     for batch in ("a", "a", "b", "b"):
         store.append("t", spark.range(2), batch)
     with pytest.raises(Exception, match="made to fail"):
-        store.replace("t", spark.range(9).selectExpr("if(id < 8, id, raise_error('made to fail')) id"))
+        store.replace(
+            "t", spark.range(9).selectExpr("if(id < 8, id, raise_error('made to fail')) id")
+        )
     assert (store.version("t"), store.read("t").count()) == (2, 4)
 
 

@@ -38,7 +38,12 @@ def deliver(spark, store, tmp_path):
 def test_address_states(store, odd_country, deliver):
     movements = odd_country.address_changes
     for part, replay in (("change_id > 100", False), ("change_id < 200", True)):
-        deliver("address_changes", movements.where(part), lambda rows: track_addresses(store, rows), replay)
+        deliver(
+            "address_changes",
+            movements.where(part),
+            lambda rows: track_addresses(store, rows),
+            replay,
+        )
     assert tuples_of(store.read(STATE_TABLE)) == tuples_of(latest_states(movements))
 
 
@@ -59,10 +64,14 @@ def test_stray_points(store, odd_country, deliver):
 def test_cached_matches_are_reused_unless_forced(store, odd_country, deliver):
     rows = odd_country.client_addresses.where("row_id < 50")
     register = Register(odd_country.areas, odd_country.streets)
-    closed = Register(odd_country.areas, odd_country.streets.withColumn("publishable", F.lit(False)))
+    closed = Register(
+        odd_country.areas, odd_country.streets.withColumn("publishable", F.lit(False))
+    )
 
     deliver("client_addresses", rows, MatchCache(store, register).follow)
-    doubled = tuples_of(store.read(CACHE_TABLE).withColumn("client_rows", F.expr("2 * client_rows")))
+    doubled = tuples_of(
+        store.read(CACHE_TABLE).withColumn("client_rows", F.expr("2 * client_rows"))
+    )
     deliver("client_addresses", rows, MatchCache(store, closed).follow, replay=True)
     assert tuples_of(store.read(CACHE_TABLE)) == doubled
 

@@ -22,6 +22,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def array_sum(numbers: ColumnOrName) -> Column:
+    """The sum of a list of numbers, as a double; 0 if it is empty."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def code_set(codes: ColumnOrName) -> Column:
     """The distinct non-null items in sorted order; a null list is empty."""
     return F.sort_array(F.array_distinct(F.array_compact(F.coalesce(codes, F.array()))))

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from waymark.functions import ColumnOrName
-from waymark.functions.arrays import bind, rotate
+from waymark.functions.arrays import array_sum, bind, rotate
 from waymark.functions.projection import to_equal_area, to_world
 
 RING_TYPE = "array<struct<x: double, y: double>>"
@@ -50,19 +50,21 @@ def signed_area(ring: ColumnOrName) -> Column:
     """A ring's plane area, positive if it runs anticlockwise."""
     origin = F.get(ring, 0).x
     strips = F.zip_with(ring, rotate(ring), lambda a, b: (b.y - a.y) * (a.x + b.x - 2 * origin))
-    return _total(strips) / 2
+    return array_sum(strips) / 2
 
 
-def polygon_area(polygon: ColumnOrName, measure: Callable[[Column], Column] = signed_area) -> Column:
+def polygon_area(
+    polygon: ColumnOrName, measure: Callable[[Column], Column] = signed_area
+) -> Column:
     """The outer ring's area minus the holes', whichever way they run."""
-    return _total(
+    return array_sum(
         F.transform(polygon, lambda ring, i: F.abs(measure(ring)) * F.when(i == 0, 1).otherwise(-1))
     )
 
 
 def plane_area(outline: ColumnOrName) -> Column:
     """A clean outline's area in the plane of its own coordinates."""
-    return _total(F.transform(outline, lambda polygon: polygon_area(polygon)))
+    return array_sum(F.transform(outline, lambda polygon: polygon_area(polygon)))
 
 
 def ellipsoid_area(outline: ColumnOrName, srid: ColumnOrName) -> Column:
@@ -83,7 +85,7 @@ def ellipsoid_area(outline: ColumnOrName, srid: ColumnOrName) -> Column:
         coarse = bind(F.filter(fine, lambda _, i: i % 2 == 0), signed_area)
         return (4 * signed_area(fine) - coarse) / 3
 
-    return _total(F.transform(outline, lambda polygon: polygon_area(polygon, measure)))
+    return array_sum(F.transform(outline, lambda polygon: polygon_area(polygon, measure)))
 
 
 def world_outline(outline: ColumnOrName, srid: ColumnOrName) -> Column:
@@ -103,7 +105,9 @@ def map_vertices(outline: ColumnOrName, function: Callable[[Column], Column]) ->
 
 def outline_wkt(outline: ColumnOrName) -> Column:
     """A clean outline as a WKT MULTIPOLYGON; null if it is empty."""
-    text = _bracketed(F.transform(outline, lambda rings: _bracketed(F.transform(rings, _ring_text))))
+    text = _bracketed(
+        F.transform(outline, lambda rings: _bracketed(F.transform(rings, _ring_text)))
+    )
     return F.when(F.array_size(outline) > 0, F.concat(F.lit("MULTIPOLYGON "), text))
 
 
@@ -117,10 +121,6 @@ def lines_wkt(lines: ColumnOrName) -> Column:
     return F.concat(F.lit("MULTILINESTRING "), _bracketed(F.transform(lines, _line_text)))
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
-
-
 def _bracketed(texts: Column) -> Column:
     return F.concat(F.lit("("), F.array_join(texts, ", "), F.lit(")"))
 

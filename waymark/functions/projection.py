@@ -49,7 +49,7 @@ _CONFORMAL_TO_GEODETIC = (
 
 
 def _lambert_constants(south: float, north: float, origin: float) -> tuple[float, float, float]:
-    """The cone constant, the equator's radius and the origin's radius, from latitudes in degrees."""
+    """The cone constant and the radii of the equator and the origin, from latitudes in degrees."""
 
     def isometric(degrees: float) -> float:
         sine = math.sin(math.radians(degrees))

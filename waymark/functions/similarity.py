@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from waymark.functions import ColumnOrName, column
-from waymark.functions.arrays import bind
+from waymark.functions.arrays import array_sum, bind
 from waymark.functions.lexical import content_words
 from waymark.functions.text import replace_text
 
@@ -24,7 +24,9 @@ def jaccard(set_a: ColumnOrName, set_b: ColumnOrName) -> Column:
     """Intersection size over union size of two lists without repeats; 0 if both are empty."""
     # This form mentions the costly set operation only once.
     sizes = F.array_size(set_a) + F.array_size(set_b)
-    return F.coalesce(F.try_divide(sizes, F.array_size(F.array_union(set_a, set_b))) - 1, F.lit(0.0))
+    return F.coalesce(
+        F.try_divide(sizes, F.array_size(F.array_union(set_a, set_b))) - 1, F.lit(0.0)
+    )
 
 
 def trigram_score(label_a: ColumnOrName, label_b: ColumnOrName) -> Column:
@@ -72,13 +74,20 @@ def label_score(label_a: ColumnOrName, label_b: ColumnOrName) -> Column:
         )
 
     def mutual_sum(matrix: Column) -> Column:
-        def mutual(row: Column) -> Column:
-            def is_mutual(score: Column, index: Column) -> Column:
-                best_rival = F.array_max(F.transform(matrix, lambda other: F.get(other, index)))
-                return (score >= F.array_max(row) - 1e-9) & (score >= best_rival - 1e-9)
+        def total(column_bests: Column) -> Column:
+            rows = F.transform(matrix, lambda row: _mutual_scores(row, column_bests))
+            return array_sum(F.flatten(rows))
 
-            return F.filter(row, is_mutual)
+        def larger(bests: Column, row: Column) -> Column:
+            return F.zip_with(bests, row, lambda a, b: F.greatest(a, b))
 
-        return F.aggregate(F.flatten(F.transform(matrix, mutual)), F.lit(0.0), lambda a, b: a + b)
+        return bind(F.aggregate(matrix, F.get(matrix, 0).cast("array<double>"), larger), total)
 
     return bind(bind(prepared(label_b), score_matrix), mutual_sum)
+
+
+def _mutual_scores(row: Column, column_bests: Column) -> Column:
+    def is_mutual(score: Column, index: Column) -> Column:
+        return score + 1e-9 >= F.greatest(F.array_max(row), F.get(column_bests, index))
+
+    return F.filter(row, is_mutual)

@@ -51,13 +51,28 @@ def address_view(
         rows.withColumn("complement", complement)
         .drop("housenumber", "number_ext")
         .join(_numbers(addresses), "number_code", "left")
-        .join(named_streets.select("street_code", "street_name", "short_name"), "street_code", "left")
+        .join(
+            named_streets.select("street_code", "street_name", "short_name"), "street_code", "left"
+        )
         .join(areas, "area_code", "left")
         .join(sites, "site_code", "left")
         .selectExpr(
-            *("address_code", "address_level", "complement", "housenumber", "number_ext"),
-            *("street_name", "short_name", "postcode", "municipality_code", "town_name"),
-            *("former_name", "x", "y", "int(geo_class) AS geo_class", "site_code", "site_name"),
+            "address_code",
+            "address_level",
+            "complement",
+            "housenumber",
+            "number_ext",
+            "street_name",
+            "short_name",
+            "postcode",
+            "municipality_code",
+            "town_name",
+            "former_name",
+            "x",
+            "y",
+            "int(geo_class) AS geo_class",
+            "site_code",
+            "site_name",
         )
     )
 
@@ -76,8 +91,16 @@ def delivery_point_view(
         .join(streets.select("street_code", "street_name"), "street_code", "left")
         .join(areas, "area_code", "left")
         .selectExpr(
-            *("point_id", "address_code", "housenumber", "number_ext", "street_name", "area_code"),
-            *("postcode", "municipality_code", "mailboxes", "no_ads"),
+            "point_id",
+            "address_code",
+            "housenumber",
+            "number_ext",
+            "street_name",
+            "area_code",
+            "postcode",
+            "municipality_code",
+            "mailboxes",
+            "no_ads",
             f"({_FIT_FOR_DRAWING} AND live AND municipality_code IS NOT NULL) IS TRUE AS usable",
         )
     )
@@ -113,7 +136,8 @@ def sample_addresses(addresses: DataFrame, areas: DataFrame, size: int, seed: in
     population = population.join(areas, "area_code").select("municipality_code", "address_code")
     order = [F.xxhash64(F.lit(seed), "address_code"), "address_code"]
     drawn = first_rows(population, ["municipality_code"], order, size, "draw_no")
-    return drawn.join(population.groupBy("municipality_code").count(), "municipality_code").selectExpr(
+    sizes = population.groupBy("municipality_code").count()
+    return drawn.join(sizes, "municipality_code").selectExpr(
         "municipality_code", "draw_no", "address_code", "count AS population_size"
     )
 
@@ -125,7 +149,9 @@ def register_snapshot(addresses: DataFrame, streets: DataFrame | None = None) ->
     active = addresses.where("active")
     if streets is None:
         return active.select(fields)
-    names = streets.selectExpr("street_code AS address_code", "'STREET' AS address_level", "street_name")
+    names = streets.selectExpr(
+        "street_code AS address_code", "'STREET' AS address_level", "street_name"
+    )
     name = F.when(F.expr("address_level = 'COMPLEMENT'"), complement_label())
     return (
         active.withColumn("label", name)
@@ -143,33 +169,46 @@ def apply_movements(snapshot: DataFrame, movements: DataFrame) -> DataFrame:
 
 def mark_orphans(snapshot: DataFrame) -> DataFrame:
     """Add ``is_orphan``: whether no chain of parents at ever higher levels leads to a zone."""
-    parents = snapshot.where("address_level = 'AREA'").selectExpr("address_code AS parent_code", "1 AS depth")
+    parents = snapshot.where("address_level = 'AREA'").selectExpr(
+        "address_code AS parent_code", "1 AS depth"
+    )
     for depth, level in enumerate(ADDRESS_LEVELS[1:-1], start=2):
-        rooted = snapshot.where(f"address_level = '{level}'").join(parents, "parent_code", "left_semi")
+        rooted = snapshot.where(f"address_level = '{level}'").join(
+            parents, "parent_code", "left_semi"
+        )
         parents = parents.union(rooted.selectExpr("address_code", f"{depth}"))
-    is_rooted = f"address_level = 'AREA' OR depth < array_position(array{ADDRESS_LEVELS}, address_level)"
+    is_rooted = (
+        f"address_level = 'AREA' OR depth < array_position(array{ADDRESS_LEVELS}, address_level)"
+    )
     return snapshot.join(parents, "parent_code", "left").selectExpr(
         *snapshot.columns, f"({is_rooted}) IS NOT TRUE AS is_orphan"
     )
 
 
 def snapshot_entries(snapshot: DataFrame) -> DataFrame:
-    """The distinct street, number and complement entries of a named snapshot, with their ``uses``."""
-    entry = F.when(F.expr("address_level = 'HOUSENUMBER'"), number_label("housenumber", "number_ext"))
+    """The distinct street, number and complement entries of a named snapshot, with ``uses``."""
+    entry = F.when(
+        F.expr("address_level = 'HOUSENUMBER'"), number_label("housenumber", "number_ext")
+    )
     entry = entry.when(F.expr("address_level IN ('STREET', 'COMPLEMENT')"), F.col("element_name"))
     entries = snapshot.select(F.expr("address_level AS element"), entry.alias("entry")).dropna()
     return entries.groupBy("element", "entry").agg(F.expr("count(*) AS uses"))
 
 
 def distinctive_points(snapshot: DataFrame) -> DataFrame:
-    """The points worth publishing: those of streets, and of numbers that differ from their parent's."""
+    """The points worth publishing: streets', and numbers' that differ from their parent's."""
     located = snapshot.where("x IS NOT NULL AND y IS NOT NULL")
     parents = located.selectExpr("address_code AS parent_code", "x AS parent_x", "y AS parent_y")
     return (
         located.where("address_level IN ('STREET', 'HOUSENUMBER')")
         .join(parents, "parent_code", "left")
         .where(f"address_level = 'STREET' OR hypot(x - parent_x, y - parent_y) > {SAME_POINT_M}")
-        .select("address_code", lookup("geo_class", POINT_KINDS, "UNKNOWN").alias("point_kind"), "x", "y")
+        .select(
+            "address_code",
+            lookup("geo_class", POINT_KINDS, "UNKNOWN").alias("point_kind"),
+            "x",
+            "y",
+        )
     )
 
 

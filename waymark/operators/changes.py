@@ -31,7 +31,8 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     paired = old.selectExpr(*keys, "struct(*) AS old").join(
         new.selectExpr(*keys, "struct(*) AS new"), list(keys), "full"
     )
-    sign = f"CASE WHEN old IS NULL THEN '+' WHEN new IS NULL THEN '-' WHEN {unchanged} THEN '=' ELSE '!' END"
+    sign = f"""CASE WHEN old IS NULL THEN '+' WHEN new IS NULL THEN '-'
+                    WHEN {unchanged} THEN '=' ELSE '!' END"""
     return paired.selectExpr(*keys, f"{sign} AS change_sign", "old", "new")
 
 
@@ -51,7 +52,9 @@ def source_drift(
 
     def probe(source: DataFrame, **conditions: str) -> DataFrame:
         old, new = (edition(source, vintage) for vintage in (old_vintage, new_vintage))
-        hits = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in conditions.items())
+        hits = ", ".join(
+            f"if({condition}, '{name}', NULL)" for name, condition in conditions.items()
+        )
         return snapshot_diff(old, new, ["municipality_code"]).selectExpr(
             f"explode(array_compact(array({hits}))) AS probe", "municipality_code", "change_sign"
         )

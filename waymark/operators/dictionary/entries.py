@@ -42,7 +42,9 @@ def complement_labels(addresses: DataFrame) -> DataFrame:
 
 def number_labels(addresses: DataFrame) -> DataFrame:
     """One row per active house number, laid out as ``street_labels``."""
-    numbers = addresses.where("active AND address_level = 'HOUSENUMBER' AND housenumber IS NOT NULL")
+    numbers = addresses.where(
+        "active AND address_level = 'HOUSENUMBER' AND housenumber IS NOT NULL"
+    )
     return numbers.withColumn("entry", number_label("housenumber", "number_ext")).selectExpr(
         "'HOUSENUMBER' AS element",
         "address_code",

@@ -14,7 +14,7 @@ from waymark.operators.ranking import first_rows
 
 @dataclass(frozen=True)
 class Grammar:
-    """The word knowledge for one kind of label. All three are tables that grow with the register."""
+    """The word knowledge for one kind of label, as tables that grow with the register."""
 
     usage: DataFrame
     """``word``, ``default_role``, ``is_firstname``."""

@@ -47,7 +47,9 @@ def street_types(streets: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def street_keywords(types: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Street types, titles and listed names: ``keyword_group``, ``keyword``, ``abbreviation``."""
-    listed = lexicon_lists(lexicon, "TITLE", "NAME").toDF("keyword_group", "keyword", "abbreviation")
+    listed = lexicon_lists(lexicon, "TITLE", "NAME").toDF(
+        "keyword_group", "keyword", "abbreviation"
+    )
     return listed.union(types.selectExpr("'TYPE'", "street_type", "abbreviation"))
 
 

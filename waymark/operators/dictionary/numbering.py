@@ -32,7 +32,9 @@ def greatest_gap(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
 def _join_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge a group's disjoint runs of values, counting the steps from each run to the next."""
-    gap = F.lead("lowest").over(Window.partitionBy(*keys).orderBy("lowest")) - F.expr("bigint(highest)")
+    gap = F.lead("lowest").over(
+        Window.partitionBy(*keys).orderBy("lowest")
+    ) - F.expr("bigint(highest)")
     onward = "if(gap IS NULL, NULL, struct(gap, -bigint(highest) AS negated_start))"
     return (
         runs.withColumn("gap", gap)

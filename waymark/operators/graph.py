@@ -18,7 +18,10 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
     about log2(n) passes.
     """
     pointers = nodes.selectExpr(
-        "node", "coalesce(next, node) AS last", "int(next IS NOT NULL) AS hops", "next IS NULL AS done"
+        "node",
+        "coalesce(next, node) AS last",
+        "int(next IS NOT NULL) AS hops",
+        "next IS NULL AS done",
     )
     unfinished = True
     while unfinished:
@@ -31,7 +34,7 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """Label each ``node`` of a two-column table of string pairs with its smallest ``component`` mate.
+    """Give each ``node`` in a table of string pairs the smallest node of its ``component``.
 
     Each block of edges is contracted on its own, and only the components that span blocks are left
     for the next pass. Those are few if nodes that are close in the graph have similar names.
@@ -39,7 +42,9 @@ def connected_components(edges: DataFrame, rows_per_block: int = ROWS_PER_BLOCK)
     ordered = edges.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     ordered, count = materialize_counted(ordered)
     schema = "node string, component string"
-    local = materialize(map_blocks(ordered, count, ["high", "low"], _contract, schema, rows_per_block))
+    local = materialize(
+        map_blocks(ordered, count, ["high", "low"], _contract, schema, rows_per_block)
+    )
     if count <= rows_per_block:
         return local
 
@@ -67,7 +72,9 @@ def shortest_distances(
         schema = "node string, found int"
         found = map_blocks(seeded, count, ["node", "origin"], _search, schema, rows_per_block)
         best = known.unionByName(found, allowMissingColumns=True).groupBy("node")
-        best = best.agg(F.expr("min(distance) AS before"), F.expr("min(least(distance, found)) AS now"))
+        best = best.agg(
+            F.expr("min(distance) AS before"), F.expr("min(least(distance, found)) AS now")
+        )
         best, improved = materialize_counted(best, "NOT before <=> now")
         known = best.selectExpr("node", "now AS distance")
     return known

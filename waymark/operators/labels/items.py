@@ -14,7 +14,11 @@ def role_runs(merged_roles: str | None = None) -> Column:
     The result is an ``array<struct<text, role, first_word, word_count>>``. If ``merged_roles`` is
     given, words of any other role stay single.
     """
-    merges = "true" if merged_roles is None else f"instr('{merged_roles}', substring(descriptors, i, 1)) > 0"
+    merges = (
+        "true"
+        if merged_roles is None
+        else f"instr('{merged_roles}', substring(descriptors, i, 1)) > 0"
+    )
     starts = F.expr(
         f"""filter(sequence(1, size(words)), i -> i = 1 OR NOT (
             substring(descriptors, i, 1) = substring(descriptors, i - 1, 1) AND {merges}))"""
@@ -50,7 +54,9 @@ def split_by_role(tagged: DataFrame, only_role: str | None = None) -> DataFrame:
     """One row per label and longest run of words with one role, or only those of ``only_role``."""
     kept = "array_join(filter(words, (word, i) -> substring(descriptors, i + 1, 1) != 'A'), ' ')"
     labels = tagged.withColumn("without_articles", F.expr(kept))
-    runs = labels.select("entry", "without_articles", F.posexplode(role_runs()).alias("place", "run"))
+    runs = labels.select(
+        "entry", "without_articles", F.posexplode(role_runs()).alias("place", "run")
+    )
     segments = runs.selectExpr(
         "entry",
         "place + 1 AS segment_no",

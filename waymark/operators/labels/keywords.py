@@ -30,7 +30,9 @@ def find_keywords(
         )
         forms = forms.unionByName(short_forms)
 
-    found = find_phrases(word_positions(labels.select("entry", words("entry").alias("words"))), forms)
+    found = find_phrases(
+        word_positions(labels.select("entry", words("entry").alias("words"))), forms
+    )
     priority = F.expr(
         f"""CASE WHEN startswith(keyword_group, 'GROUP') THEN 0
                  WHEN keyword_group = 'TYPE' THEN if(word_no = 1 OR {types_anywhere}, 1, 4)

@@ -31,7 +31,7 @@ FEATURES = {
 
 
 def train_tagger(tagged: DataFrame) -> DataFrame:
-    """The model: per ``feature``, ``value`` and ``role``, its ``uses`` and the ``vote`` it casts."""
+    """The model: per ``feature``, ``value`` and ``role``, its ``uses`` and its ``vote``."""
     features = _features(tagged_words(spread(tagged, "entry")))
     counts = features.groupBy("feature", "value", "role").agg(F.expr("count(*) AS uses"))
     context = Window.partitionBy("feature", "value")
@@ -80,7 +80,9 @@ def _shape(word: Column) -> Column:
 
 def _features(positions: DataFrame) -> DataFrame:
     offsets = {"_two_before": -2, "_before": -1, "": 0, "_after": 1, "_two_after": 2}
-    around = {name: F.expr(f"get(words, word_no - 1 + {offset})") for name, offset in offsets.items()}
+    around = {
+        name: F.expr(f"get(words, word_no - 1 + {offset})") for name, offset in offsets.items()
+    }
     described = positions.withColumns(
         {
             "before": around["_before"],
@@ -90,5 +92,7 @@ def _features(positions: DataFrame) -> DataFrame:
             **{f"shape{name}": _shape(word) for name, word in around.items()},
         }
     )
-    values = ", ".join(f"'{name}', concat_ws(' ', {', '.join(parts)})" for name, parts in FEATURES.items())
+    values = ", ".join(
+        f"'{name}', concat_ws(' ', {', '.join(parts)})" for name, parts in FEATURES.items()
+    )
     return described.selectExpr("*", f"stack({len(FEATURES)}, {values}) AS (feature, value)")

@@ -42,7 +42,8 @@ _EDITED_TEXT = """CASE
 # only the one with the earliest items is kept. That leaves far fewer than the 2^n subsets.
 _PLANS = """aggregate(
     possible,
-    array(struct(0 AS edits, 0 AS saved, false AS edits_name, CAST(array() AS array<int>) AS chosen)),
+    array(struct(
+        0 AS edits, 0 AS saved, false AS edits_name, CAST(array() AS array<int>) AS chosen)),
     (plans, item) -> transform(
         array(sort_array(concat(plans, transform(
             filter(plans, plan -> plan.saved < excess),
@@ -78,7 +79,9 @@ def plan_edits(
         too_long(labels, width)
         .selectExpr("entry", "items", "posexplode(items) AS (place, item)")
         .selectExpr(
-            "* EXCEPT (items)", "get(items, place - 1) AS previous", "get(items, place + 1) AS following"
+            "* EXCEPT (items)",
+            "get(items, place - 1) AS previous",
+            "get(items, place + 1) AS following",
         )
         .join(abbreviations, F.expr("item.role = role AND item.text = keyword"), "left")
         .withColumn("edited", F.expr(_EDITED_TEXT))
@@ -130,10 +133,14 @@ def shorten(plans: DataFrame, width: int) -> DataFrame:
     edited = until_it_fits("items.text", "array_contains(chosen, item.item_no)", "item.edited")
     initialled = until_it_fits(edited, "item.role = 'N' AND item.item_no > 1", "left(text, 1)")
     restored = "concat(array(items[0].text), slice(texts, 2, size(texts)))"
-    can_restore = f"instr('VTIHG', items[0].role) > 0 AND length(array_join({restored}, ' ')) <= {width}"
+    can_restore = (
+        f"instr('VTIHG', items[0].role) > 0 AND length(array_join({restored}, ' ')) <= {width}"
+    )
     short_items = f"""zip_with(if({can_restore}, {restored}, texts), items,
         (text, item) -> struct(text AS text, item.role AS role))"""
-    shortened = plans.withColumn("texts", F.expr(initialled)).withColumn("short", F.expr(short_items))
+    shortened = plans.withColumn("texts", F.expr(initialled)).withColumn(
+        "short", F.expr(short_items)
+    )
     label = F.expr("array_join(short.text, ' ')")
     return shortened.select(
         *plans.columns,
@@ -168,5 +175,7 @@ def item_fates(short_label: str) -> Column:
             .otherwise(advance("DROPPED", F.lit(0)))
         )
 
-    start = F.struct(words(short_label).alias("rest"), F.expr("CAST(array() AS array<string>) AS fates"))
+    start = F.struct(
+        words(short_label).alias("rest"), F.expr("CAST(array() AS array<string>) AS fates")
+    )
     return F.aggregate("items", start, step, lambda state: state.fates)

@@ -79,12 +79,22 @@ _COMPLEMENT_ITEMS = """aggregate(
             CASE WHEN token.is_last THEN if(instr('CEV', token.role) > 0, token.role, 'N')
                  WHEN token.opens > 0 THEN 'V'
                  WHEN token.role = 'A' AND instr('IHG', previous.role) > 0 AND (
-                     token.next_is_digits OR token.next_opens > previous.group_no OR token.is_paired)
+                     token.next_is_digits OR token.next_opens > previous.group_no
+                     OR token.is_paired)
                  THEN 'N'
                  ELSE token.role END AS role,
             greatest(previous.group_no, 1) AS group_no) END)),
     done -> slice(done, 2, size(done)))"""
 
+# An estate often goes without its keyword. It is then the whole label, or what follows the letter
+# or number (#) of the last group, as in BATIMENT B LES TILLEULS. This counts its items.
+_UNNAMED_ESTATE_ITEMS = """length(regexp_extract(
+    array_join(transform(items, item -> CASE
+        WHEN item.role = 'C' OR item.role = 'N' AND length(item.text) = 1 THEN '#'
+        WHEN item.text = 'ET' THEN '&'
+        ELSE item.role END), ''),
+    '(?:^|[IH]#(?:&?#)*+)([^IHG]+)$', 1))"""
+
 
 def tag_streets(labels: DataFrame, grammar: Grammar) -> DataFrame:
     """The ``tags`` (a role letter per word) and ``items`` of each distinct label that has words."""
@@ -100,18 +110,19 @@ def tag_streets(labels: DataFrame, grammar: Grammar) -> DataFrame:
 def tag_complements(labels: DataFrame, grammar: Grammar) -> DataFrame:
     """As ``tag_streets``, with each label also split into its entrance, building and estate.
 
-    Each group has a column for its words and one for their tags, null if the label lacks it. A
-    label without any group keyword is the name of an estate.
+    Each group has a column for its words and one for their tags, null if the label lacks it.
     """
     tokens = _tokens(labels, grammar, _COMPLEMENT_ROLE, types_anywhere=True)
-    tagged = tokens.selectExpr("entry", f"{_COMPLEMENT_ITEMS} AS items")
-    tagged = tagged.withColumn("tags", item_descriptors("items"))
+    tagged = tokens.selectExpr("entry", f"{_COMPLEMENT_ITEMS} AS items").withColumns(
+        {"tags": item_descriptors("items"), "estate_items": F.expr(_UNNAMED_ESTATE_ITEMS)}
+    )
     columns = {}
     for name, number in COMPLEMENT_GROUPS.items():
-        items = F.expr(f"filter(items, item -> if(tags RLIKE '[IHG]', item.group_no, 3) = {number})")
+        group_no = "if(i >= size(items) - estate_items, 3, item.group_no)"
+        items = F.expr(f"filter(items, (item, i) -> {group_no} = {number})")
         columns[name] = null_if_empty(F.array_join(items.text, " "))
         columns[f"{name}_tags"] = null_if_empty(item_descriptors(items))
-    return tagged.withColumns(columns)
+    return tagged.withColumns(columns).drop("estate_items")
 
 
 def _tokens(labels: DataFrame, grammar: Grammar, role_rule: str, types_anywhere: bool) -> DataFrame:
@@ -139,7 +150,9 @@ def _tokens(labels: DataFrame, grammar: Grammar, role_rule: str, types_anywhere:
         .join(grammar.exceptions, ["word", "followed_by"], "left")
         .join(keywords, ["entry", "word_no"], "left")
         .withColumns(features)
-        .selectExpr("*", "if(is_number, 1, coalesce(word_count, 1)) AS span", f"{role_rule} AS role")
+        .selectExpr(
+            "*", "if(is_number, 1, coalesce(word_count, 1)) AS span", f"{role_rule} AS role"
+        )
     )
     token = """struct(
         word_no, span, next_is_digits, default_role,

@@ -46,9 +46,10 @@ FORWARD = Direction(
     in_range="effective <= DATE '{target}'",
     ending_kind=30,
     narrowed_kinds=(21,),
-    remembered="""CASE WHEN kind = 21 THEN NULL
-                       WHEN remembered IS NOT NULL THEN remembered
-                       WHEN kind IN (31, 32, 33) OR branches = 1 AND successor != code THEN code END""",
+    remembered="""CASE
+        WHEN kind = 21 THEN NULL
+        WHEN remembered IS NOT NULL THEN remembered
+        WHEN kind IN (31, 32, 33) OR branches = 1 AND successor != code THEN code END""",
 )
 
 BACKWARD = Direction(
@@ -143,11 +144,15 @@ def follow_codes(
         paths = paths.where("next IS NOT NULL")
     ends = union_all(finished).groupBy(*keys, F.expr("code AS end_code"))
     return ends.agg(
-        *_path_totals(), F.expr("bool_or(deleted) AS deleted"), F.expr("min(remembered) AS remembered")
+        *_path_totals(),
+        F.expr("bool_or(deleted) AS deleted"),
+        F.expr("min(remembered) AS remembered"),
     )
 
 
-def resolve_codes(requests: DataFrame, events: DataFrame, current: DataFrame, target: date) -> DataFrame:
+def resolve_codes(
+    requests: DataFrame, events: DataFrame, current: DataFrame, target: date
+) -> DataFrame:
     """Bring each distinct ``municipality_code``, as used on its ``from_date``, up to date.
 
     The ``resolution`` is FOLLOWED if an event applies, or CURRENT if the code is among the
@@ -160,10 +165,15 @@ def resolve_codes(requests: DataFrame, events: DataFrame, current: DataFrame, ta
         .groupBy(F.expr("code_before AS municipality_code"))
         .agg(F.expr("max(effective) AS last_event"))
     )
-    months = f"get(filter(sequence(0, {MONTHS_TO_RETRY}), n -> add_months(from_date, -n) < last_event), 0)"
+    reaches_event = "n -> add_months(from_date, -n) < last_event"
+    months = f"get(filter(sequence(0, {MONTHS_TO_RETRY}), {reaches_event}), 0)"
     starts = (
         requests.join(last_events, "municipality_code", "left")
-        .join(current.selectExpr("municipality_code", "true AS is_current"), "municipality_code", "left")
+        .join(
+            current.selectExpr("municipality_code", "true AS is_current"),
+            "municipality_code",
+            "left",
+        )
         .selectExpr("*", f"{months} AS months")
         .selectExpr(
             "municipality_code AS start_code",
@@ -195,7 +205,10 @@ def merger_feed(events: DataFrame) -> DataFrame:
 def feed_events(feed: DataFrame) -> DataFrame:
     """The records of a merger feed as merger events, one per old code."""
     return feed.selectExpr(
-        "32 AS event_kind", "effective", "explode(old_codes) AS code_before", "new_code AS code_after"
+        "32 AS event_kind",
+        "effective",
+        "explode(old_codes) AS code_before",
+        "new_code AS code_after",
     )
 
 
@@ -231,7 +244,10 @@ def follow_mergers(mergers: DataFrame) -> DataFrame:
         .join(follow_chains(linked), "node")
         .join(moves.selectExpr("struct(code, effective) AS last", "end_code"), "last")
         .selectExpr(
-            "node.code AS start_code", "end_code", "hops + 1 AS mergers", "last.effective AS last_date"
+            "node.code AS start_code",
+            "end_code",
+            "hops + 1 AS mergers",
+            "last.effective AS last_date",
         )
     )
 
@@ -314,7 +330,9 @@ def update_zones(areas: DataFrame, events: DataFrame, target: date) -> DataFrame
     return (
         zones.join(verdicts, keys, "left")
         .withColumn("outcome", F.expr("if(active, verdict, 'INACTIVE')"))
-        .withColumns({n: F.expr(f"if(outcome = 'UPDATED', {new}, {n})") for n, new in new_values.items()})
+        .withColumns(
+            {n: F.expr(f"if(outcome = 'UPDATED', {new}, {n})") for n, new in new_values.items()}
+        )
         .select(*areas.columns, "outcome", "before")
     )
 
@@ -379,7 +397,8 @@ class _Timeline:
         """Add the day and kind of each path's ``next`` event, null if the path has ended."""
         applies = f"""NOT deleted
             AND (e.day > day OR e.day = day AND NOT array_contains(used_kinds, e.kind))
-            AND (remembered IS NULL OR e.kind NOT IN ({self._narrowed}) OR array_contains(returns, e))"""
+            AND (remembered IS NULL OR e.kind NOT IN ({self._narrowed})
+                 OR array_contains(returns, e))"""
         return (
             paths.join(self._agenda, "code", "left")
             .join(self._returns, ["code", "remembered"], "left")
@@ -403,7 +422,9 @@ class _Timeline:
         return (
             paths.selectExpr("*", "next.kind AS kind", f"{only} AS only")
             .join(self._choices, ["code", "next", "only"], "left")
-            .withColumns({n: F.expr(f"if(next IS NULL, {n}, {new})") for n, new in new_values.items()})
+            .withColumns(
+                {n: F.expr(f"if(next IS NULL, {n}, {new})") for n, new in new_values.items()}
+            )
         )
 
 
@@ -414,7 +435,9 @@ def _path_totals() -> list[Column]:
 
 def _meaningful(events: DataFrame) -> DataFrame:
     """Leave out changes in the form of a merger that alter neither code nor name."""
-    return events.where("event_kind != 34 OR code_before != code_after OR NOT name_before <=> name_after")
+    return events.where(
+        "event_kind != 34 OR code_before != code_after OR NOT name_before <=> name_after"
+    )
 
 
 def _small_number(name: str) -> Column:

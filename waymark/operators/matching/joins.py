@@ -115,7 +115,9 @@ def sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     dealt = left.join(slices, keys).select(
         *left.columns, F.pmod(F.xxhash64(*left.columns), F.col("slices")).alias("slice")
     )
-    copied = right.join(slices, keys).selectExpr(*right.columns, "explode(sequence(0, slices - 1)) AS slice")
+    copied = right.join(slices, keys).selectExpr(
+        *right.columns, "explode(sequence(0, slices - 1)) AS slice"
+    )
     sliced_keys = [*keys, "slice"]
     return spread(dealt, *sliced_keys).join(never_broadcast(copied), sliced_keys).drop("slice")
 

@@ -25,7 +25,7 @@ def phonetic_keys(dictionary: DataFrame) -> DataFrame:
 
 
 def score_pairs(pairs: DataFrame) -> DataFrame:
-    """Score distinct pairs of cleaned labels, ``label_a`` and ``label_b``, on spelling and sound."""
+    """Score pairs of cleaned labels, ``label_a`` and ``label_b``, on spelling and sound."""
     return (
         spread(pairs, "label_a", "label_b")
         .withColumns(
@@ -48,20 +48,24 @@ def score_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def place_name_pairs(clients: DataFrame, areas: DataFrame) -> DataFrame:
-    """The distinct pairs of a typed municipality name and a name of a zone with the same postcode."""
+    """The distinct pairs of a typed town and the name of a zone with the same postcode."""
 
     def names(frame: DataFrame, name: str, alias: str) -> DataFrame:
         cleaned = frame.select("postcode", clean_label(name).alias(alias))
         return cleaned.where(f"{alias} != ''").distinct()
 
     typed = clients.select("postcode", "municipality_name").distinct()
-    zones = areas.where("active").selectExpr("postcode", "explode(array(town_name, former_name)) AS name")
-    pairs = names(typed, "municipality_name", "label_a").join(names(zones, "name", "label_b"), "postcode")
+    zones = areas.where("active").selectExpr(
+        "postcode", "explode(array(town_name, former_name)) AS name"
+    )
+    pairs = names(typed, "municipality_name", "label_a").join(
+        names(zones, "name", "label_b"), "postcode"
+    )
     return pairs.drop("postcode").distinct()
 
 
 def soft_word_frequency(vocabulary: DataFrame, likeness: float = 0.5) -> DataFrame:
-    """How common each word of a municipality is when its ``close_words`` count by their likeness."""
+    """How common each word of a municipality is when its ``close_words`` count by likeness."""
     vocabulary = materialize(vocabulary)
     known = vocabulary.withColumnRenamed("word", "known_word")
     pairs = close_words(vocabulary, known, "municipality_code", likeness)
@@ -84,6 +88,10 @@ def similar_street_names(streets: DataFrame, areas: DataFrame, likeness: float =
     labels = materialize(counted)
     pairs = similar_labels(labels, labels, "municipality_code", likeness).where("label_a < label_b")
     for side in "ab":
-        counts = labels.selectExpr("municipality_code", f"label AS label_{side}", f"count AS streets_{side}")
+        counts = labels.selectExpr(
+            "municipality_code", f"label AS label_{side}", f"count AS streets_{side}"
+        )
         pairs = pairs.join(counts, ["municipality_code", f"label_{side}"])
-    return pairs.select("municipality_code", "label_a", "label_b", "trigram", "streets_a", "streets_b")
+    return pairs.select(
+        "municipality_code", "label_a", "label_b", "trigram", "streets_a", "streets_b"
+    )

@@ -11,15 +11,27 @@ from waymark.operators.ranking import most_frequent
 
 # The fields that a client file may supply.
 INPUT_FIELDS = (
-    *("client_ref", "complement", "housenumber", "number_ext", "street", "postcode"),
-    *("municipality_code", "municipality_name", "municipality_old_name"),
-    *("geo_x", "geo_y", "geo_srid", "geo_text"),
+    "client_ref",
+    "complement",
+    "housenumber",
+    "number_ext",
+    "street",
+    "postcode",
+    "municipality_code",
+    "municipality_name",
+    "municipality_old_name",
+    "geo_x",
+    "geo_y",
+    "geo_srid",
+    "geo_text",
 )
 AREA_FIELDS = ("postcode", "municipality_code", "municipality_name", "old_name")
 ADDRESS_FIELDS = ("complement", "housenumber", "number_ext", "street", *AREA_FIELDS)
 
 
-def map_fields(rows: DataFrame, mapping: Mapping[str, str | Column], keep: Sequence[str]) -> DataFrame:
+def map_fields(
+    rows: DataFrame, mapping: Mapping[str, str | Column], keep: Sequence[str]
+) -> DataFrame:
     """Select the ``INPUT_FIELDS`` as text, each from the column or expression ``mapping`` gives it.
 
     A field that is not mapped comes from the column of its own name, and is null if there is none.
@@ -58,7 +70,9 @@ def standardize_places(rows: DataFrame, areas: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "postcode": F.expr("if(postcode_known, postcode, NULL)"),
-                "municipality_code": F.expr("if(name_of_code IS NULL, code_of_name, municipality_code)"),
+                "municipality_code": F.expr(
+                    "if(name_of_code IS NULL, code_of_name, municipality_code)"
+                ),
                 "municipality_name": F.expr("coalesce(municipality_name, name_of_code)"),
             }
         )

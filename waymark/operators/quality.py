@@ -67,9 +67,8 @@ def fix_faults(faults: DataFrame, corrections: DataFrame, lexicon: DataFrame) ->
         F.expr("min(correction) AS correction")
     )
     titles = lexicon_lists(lexicon, "TITLE")
-    label = F.expr(
-        "if(faults RLIKE 'DUPLICATE_WORD|TYPO_ERROR', coalesce(correction, faulty_label), faulty_label)"
-    )
+    needs_a_hand = F.expr("faults RLIKE 'DUPLICATE_WORD|TYPO_ERROR'")
+    label = F.coalesce(F.when(needs_a_hand, F.col("correction")), "faulty_label")
     for short in SAINT_ABBREVIATIONS:
         expansion = titles.where(F.col("replacement") == short).selectExpr(
             rf"if(count(*) = 1, regexp_replace(min(term), r'[\\$]', r'\\$0'), '{short}')"
@@ -126,7 +125,8 @@ def audit_tags(labels: DataFrame, tagged: DataFrame) -> DataFrame:
         "if(word_no > 0, substring(descriptors, word_no, 1), NULL) AS register_role",
         "if(word_no > 0, substring(tags, word_no, 1), NULL) AS computed_role",
     )
-    return positions.where("if(word_no = 0, surplus != 0, register_role != computed_role)").selectExpr(
+    differing = positions.where("if(word_no = 0, surplus != 0, register_role != computed_role)")
+    return differing.selectExpr(
         "address_code",
         "word_no",
         """CASE WHEN word_no = 0 THEN if(surplus > 0, 'LEN_GT', 'LEN_LT')

@@ -46,7 +46,9 @@ def number_rows(
     """
     ordered = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     placed = materialize(
-        ordered.selectExpr("*", "spark_partition_id() _part", "monotonically_increasing_id() _place")
+        ordered.selectExpr(
+            "*", "spark_partition_id() _part", "monotonically_increasing_id() _place"
+        )
     )
     stretches = placed.groupBy(*keys, "_part").agg(
         F.expr("count(*) _rows"), F.expr("max(_place) _last")
@@ -65,12 +67,16 @@ def rank_by_value(
     Only the distinct values are sorted. Counts that sum to n have at most sqrt(2n) of those.
     """
     window = Window.partitionBy(*keys).orderBy(F.desc(value))
-    rank = F.row_number().over(window) if dense else F.sum("count").over(window) - F.col("count") + 1
+    rank = (
+        F.row_number().over(window) if dense else F.sum("count").over(window) - F.col("count") + 1
+    )
     ranks = frame.groupBy(*keys, value).count().select(*keys, value, rank.cast("int").alias(name))
     return frame.join(ranks, [*keys, value], "left").select(*frame.columns, name)
 
 
-def assign_ids(frame: DataFrame, keys: Sequence[str], name: str, rows: int, above: int = 0) -> DataFrame:
+def assign_ids(
+    frame: DataFrame, keys: Sequence[str], name: str, rows: int, above: int = 0
+) -> DataFrame:
     """Give each of about ``rows`` rows a unique id greater than ``above``, decided by its keys.
 
     Keys are hashed into lanes of bounded size, and the lanes take turns at the next id. Ids are

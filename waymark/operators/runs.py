@@ -40,7 +40,9 @@ def stale_datasets(log: DataFrame) -> DataFrame:
         "read_end IS NULL OR data_end > read_end"
     )
     causes = outdated.select("node").union(datasets.join(current, "dataset", "left_anti"))
-    distances = shortest_distances(materialize(causes.distinct()), reads).toDF("dataset", "distance")
+    distances = shortest_distances(
+        materialize(causes.distinct()), reads
+    ).toDF("dataset", "distance")
     return (
         datasets.join(current, "dataset", "left")
         .join(distances, "dataset", "left")
@@ -137,7 +139,12 @@ def _json_nodes(row: dict) -> Iterator[dict]:
             escaped = _encodable(key).replace("~", "~0").replace("/", "~1")
             path = "/".join([*ancestors[-1:], escaped])
             kind, text = _describe(value)
-            yield row | {"key_path": path, "ancestors": ancestors, "json_type": kind, "leaf_text": text}
+            yield row | {
+                "key_path": path,
+                "ancestors": ancestors,
+                "json_type": kind,
+                "leaf_text": text,
+            }
             if kind == "object":
                 pending.append(([*ancestors, path], value))
 

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import concurrently, expand_rows, materialize, spread
+from waymark.execution import expand_rows, materialize, materialize_all, spread
 from waymark.functions.aggregates import distinct_values
 from waymark.functions.outlines import RING_TYPE, ellipsoid_area, plane_area
 from waymark.functions.projection import LOCAL_SRIDS
@@ -29,12 +29,14 @@ def with_area(outlines: DataFrame) -> DataFrame:
 
 
 def dissolve_levels(outlines: DataFrame, levels: Mapping[str, str]) -> DataFrame:
-    """Per territory and srid, the union of its ``members``; ``levels`` maps levels to code columns."""
+    """Per territory and srid, the union of its ``members``; ``levels`` names code columns."""
     outlines = materialize(outlines.select("srid", *levels.values(), "outline"))
     keys = [*TERRITORY_KEYS, "srid"]
     edges = at_every_level(ring_edges(outlines, ["srid", *levels.values()], oriented=True), levels)
     totals = {"members": F.count("*"), "plane_area": F.sum("plane_area")}
-    measured = roll_up(outlines.withColumn("plane_area", plane_area("outline")), levels, totals, ["srid"])
+    measured = roll_up(
+        outlines.withColumn("plane_area", plane_area("outline")), levels, totals, ["srid"]
+    )
     return measured.join(dissolve(edges, keys), keys, "left").fillna(0, ["edges", "perimeter_m"])
 
 
@@ -46,7 +48,9 @@ def neighbours(outlines: DataFrame, levels: Mapping[str, str]) -> DataFrame:
     codes = list(levels.values())
     pairs = ", ".join(f"'{level}', a.{code}, b.{code}" for level, code in levels.items())
     sides = _shared_edges(outlines, codes).selectExpr(
-        f"stack({len(levels)}, {pairs}) AS (territory_level, territory_code, neighbour_code)", "srid", *ENDS
+        f"stack({len(levels)}, {pairs}) AS (territory_level, territory_code, neighbour_code)",
+        "srid",
+        *ENDS,
     )
     return (
         sides.where("territory_code != neighbour_code")
@@ -63,11 +67,13 @@ def neighbour_lists(territories: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def internal_borders(outlines: DataFrame) -> DataFrame:
-    """The border ``lines`` between each two members of a group, and their connected ``stretches``."""
+    """The border ``lines`` between each two members of a group, and their ``stretches``."""
     shared = (
         _shared_edges(outlines.where("group_code IS NOT NULL"), ["group_code", "municipality_code"])
         .where("a.group_code = b.group_code AND a.municipality_code < b.municipality_code")
-        .selectExpr("a.group_code", "a.municipality_code AS code_a", "b.municipality_code AS code_b", *ENDS)
+        .selectExpr(
+            "a.group_code", "a.municipality_code AS code_a", "b.municipality_code AS code_b", *ENDS
+        )
     )
     borders = spread(shared, "code_a", "code_b").groupBy("group_code", "code_a", "code_b")
     borders = borders.agg(
@@ -85,43 +91,55 @@ def pair_by_envelope(sources: DataFrame, targets: DataFrame, code: str) -> DataF
     """
 
     def boxes(outlines: DataFrame, name: str) -> DataFrame:
-        return materialize(outlines.select("srid", F.expr(f"{code} AS {name}_code"), outline_box().alias(name)))
+        # Of outlines with the same box, only the one with the smallest code can be paired.
+        alike = outlines.groupBy("srid", outline_box().alias(name))
+        return alike.agg(F.min(code).alias(f"{name}_code"))
 
-    width, height = (
-        f"(least(source.{a}_max, target.{a}_max) - greatest(source.{a}_min, target.{a}_min))" for a in "xy"
-    )
-    areas = " + ".join(f"({b}.x_max - {b}.x_min) * ({b}.y_max - {b}.y_min)" for b in ("source", "target"))
-    stored = concurrently(
-        sources.sparkSession, lambda: boxes(sources, "source"), lambda: boxes(targets, "target")
-    )
+    def overlap(axis: str) -> str:
+        low, high = f"{axis}_min", f"{axis}_max"
+        return f"(least(source.{high}, target.{high}) - greatest(source.{low}, target.{low}))"
+
+    def area(box: str) -> str:
+        return f"({box}.x_max - {box}.x_min) * ({box}.y_max - {box}.y_min)"
+
+    dice = f"2 * {overlap('x')} * {overlap('y')} / ({area('source')} + {area('target')})"
+    stored = materialize_all(boxes(sources, "source"), boxes(targets, "target"))
     overlaps = (
         join_boxes(*stored, ["srid"], ("source", "target"))
-        .where(f"{width} > 0 AND {height} > 0")
-        .selectExpr("source_code", "target_code", f"2 * {width} * {height} / ({areas}) AS dice")
+        .where(f"{overlap('x')} > 0 AND {overlap('y')} > 0")
+        .selectExpr("source_code", "target_code", f"{dice} AS dice")
     )
     best_first = rounded("dice", 9).desc()
     chosen = first_rows(overlaps, ["source_code"], [best_first, "target_code"])
     return first_rows(chosen, ["target_code"], [best_first, "source_code"])
 
 
-def compare_geometries(old: DataFrame, new: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame:
+def compare_geometries(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], tolerance: float
+) -> DataFrame:
     """Per key in both snapshots, whether its geometry ``is_same`` within the tolerance.
 
     Clean outlines are compared by area alone, and points ``x``, ``y`` by distance.
     """
     if "outline" in new.columns:
-        old, new = (frame.withColumn("area", plane_area("outline")).drop("outline") for frame in (old, new))
+        old, new = (
+            frame.withColumn("area", plane_area("outline")).drop("outline") for frame in (old, new)
+        )
         difference = "abs(old.area - new.area)"
     else:
         difference = "hypot(old.x - new.x, old.y - new.y)"
-    paired = old.selectExpr(*keys, "struct(*) AS old").join(new.selectExpr(*keys, "struct(*) AS new"), list(keys))
+    paired = old.selectExpr(*keys, "struct(*) AS old").join(
+        new.selectExpr(*keys, "struct(*) AS new"), list(keys)
+    )
     return paired.selectExpr(*keys, f"({difference} <= {tolerance}D) IS TRUE AS is_same")
 
 
 def _shared_edges(outlines: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Each edge with the ``codes`` of two different outlines that have it, as ``a`` and ``b``."""
     edges = undirected(ring_edges(outlines, ["srid", *codes]))
-    owned = materialize(edges.selectExpr("srid", *ENDS, f"struct({', '.join(codes)}) AS a").distinct())
+    owned = materialize(
+        edges.selectExpr("srid", *ENDS, f"struct({', '.join(codes)}) AS a").distinct()
+    )
     return owned.join(owned.withColumnRenamed("a", "b"), ["srid", *ENDS]).where("a != b")
 
 

@@ -38,7 +38,9 @@ def dissolve(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.expr(f"sort_array(collect_list(array({', '.join(ENDS)}))) AS border"),
         )
     )
-    schema = StructType([*gathered.drop("border").schema, *StructType.fromDDL(f"outline {OUTLINE_TYPE}")])
+    schema = StructType(
+        [*gathered.drop("border").schema, *StructType.fromDDL(f"outline {OUTLINE_TYPE}")]
+    )
     return expand_rows(gathered, _with_outline, schema)
 
 
@@ -77,7 +79,7 @@ def _rings(edges: list[tuple[Point, Point]]) -> Iterator[list[Point]]:
 
 
 def _nest(rings: list[list[Point]]) -> list[list[list[Point]]]:
-    """Make a polygon of each anticlockwise ring, and put each other ring in the smallest around it."""
+    """Make a polygon of each anticlockwise ring, and put each hole in the smallest around it."""
     arrays = [np.array(ring) for ring in rings]
     areas = [_twice_area(array - array[0]) for array in arrays]
     shells = sorted((i for i, area in enumerate(areas) if area > 0), key=areas.__getitem__)
@@ -88,7 +90,9 @@ def _nest(rings: list[list[Point]]) -> list[list[list[Point]]]:
     for i, area in enumerate(areas):
         if area <= 0:
             probe = arrays[i][:2].mean(axis=0, keepdims=True)
-            near = (shells[n] for n in np.flatnonzero(((lows <= probe) & (probe <= highs)).all(axis=1)))
+            near = (
+                shells[n] for n in np.flatnonzero(((lows <= probe) & (probe <= highs)).all(axis=1))
+            )
             around = next((shell for shell in near if ring_contains(arrays[shell], probe)[0]), i)
             polygons.setdefault(around, []).append(rings[i])
     return list(polygons.values())

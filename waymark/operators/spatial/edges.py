@@ -27,12 +27,18 @@ def ring_edges(outlines: DataFrame, keep: Sequence[str], oriented: bool = False)
     )
     if oriented:
         runs_backward = (signed_area("ring") > 0) != F.expr("ring_no = 0")
-        rings = rings.withColumn("ring", F.when(runs_backward, F.reverse("ring")).otherwise(F.col("ring")))
+        rings = rings.withColumn(
+            "ring", F.when(runs_backward, F.reverse("ring")).otherwise(F.col("ring"))
+        )
     pairs = rings.withColumn("next", rotate("ring")).selectExpr(
         *keep, "polygon_no", "ring_no", "posexplode(arrays_zip(ring, next)) AS (vertex_no, edge)"
     )
     return pairs.selectExpr(
-        "* EXCEPT (edge)", "edge.ring.x AS x1", "edge.ring.y AS y1", "edge.next.x AS x2", "edge.next.y AS y2"
+        "* EXCEPT (edge)",
+        "edge.ring.x AS x1",
+        "edge.ring.y AS y1",
+        "edge.next.x AS x2",
+        "edge.next.y AS y2",
     )
 
 
@@ -44,7 +50,9 @@ def reverse_edges(edges: DataFrame, where: str = "true") -> DataFrame:
 
 def undirected(edges: DataFrame) -> DataFrame:
     """Put each edge's smaller end first; ``forward`` tells whether it already ran that way."""
-    return reverse_edges(edges.selectExpr("*", "x1 < x2 OR x1 = x2 AND y1 < y2 AS forward"), "NOT forward")
+    return reverse_edges(
+        edges.selectExpr("*", "x1 < x2 OR x1 = x2 AND y1 < y2 AS forward"), "NOT forward"
+    )
 
 
 def collect_outlines(vertices: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,10 +71,9 @@ def collect_outlines(vertices: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def vertex_box(vertices: str, margin: float = 0.0) -> Column:
     """The bounding box of a SQL list of vertices, widened by ``margin``."""
-    return F.expr(
-        f"""struct(array_min({vertices}.x) - {margin}D AS x_min, array_min({vertices}.y) - {margin}D AS y_min,
-                   array_max({vertices}.x) + {margin}D AS x_max, array_max({vertices}.y) + {margin}D AS y_max)"""
-    )
+    lows = (f"array_min({vertices}.{axis}) - {margin}D AS {axis}_min" for axis in "xy")
+    highs = (f"array_max({vertices}.{axis}) + {margin}D AS {axis}_max" for axis in "xy")
+    return F.expr(f"struct({', '.join([*lows, *highs])})")
 
 
 def outline_box(margin: float = 0.0) -> Column:

@@ -1,4 +1,4 @@
-"""Spatial joins. A crowded place is spread over many grid cells, so no key gathers a whole region."""
+"""Spatial joins. A crowded place is spread over many grid cells, so no key gathers all of it."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,9 @@ from waymark.execution import materialize, never_broadcast
 from waymark.operators.spatial.edges import ENDS
 
 
-def join_boxes(left: DataFrame, right: DataFrame, on: Sequence[str], boxes: tuple[str, str]) -> DataFrame:
+def join_boxes(
+    left: DataFrame, right: DataFrame, on: Sequence[str], boxes: tuple[str, str]
+) -> DataFrame:
     """Each pair of rows that agree ``on`` some columns and whose two named ``boxes`` meet, once.
 
     Boxes may differ in size by any factor. Each is filed in a grid whose cells are about as large
@@ -22,7 +24,11 @@ def join_boxes(left: DataFrame, right: DataFrame, on: Sequence[str], boxes: tupl
 
 
 def join_larger_boxes(
-    small: DataFrame, large: DataFrame, on: Sequence[str], boxes: tuple[str, str], strictly: bool = False
+    small: DataFrame,
+    large: DataFrame,
+    on: Sequence[str],
+    boxes: tuple[str, str],
+    strictly: bool = False,
 ) -> DataFrame:
     """The half of ``join_boxes`` in which the second box is in the same grid or a coarser one."""
     a, b = boxes
@@ -35,20 +41,19 @@ def join_larger_boxes(
     for axis in "xy":
         # Of the cells that two boxes share, only the one with their overlap's corner reports them.
         corner = f"greatest({a}.{axis}_min, {b}.{axis}_min)"
-        pairs = pairs.where(
-            f"{corner} <= least({a}.{axis}_max, {b}.{axis}_max) AND floor({corner} / cell_size) = cell_{axis}"
-        )
+        pairs = pairs.where(f"{corner} <= least({a}.{axis}_max, {b}.{axis}_max)")
+        pairs = pairs.where(f"floor({corner} / cell_size) = cell_{axis}")
     return pairs.drop("cell_size", "cell_x", "cell_y")
 
 
 def join_points_to_boxes(points: DataFrame, boxed: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Each point ``x``, ``y`` with each row of the stored table ``boxed`` whose ``box`` holds it."""
+    """Each point ``x``, ``y`` with each row of a stored table whose ``box`` holds it."""
     spots = points.selectExpr("*", "struct(x AS x_min, y AS y_min, x AS x_max, y AS y_max) AS spot")
     return join_larger_boxes(spots, boxed, on, ("spot", "box")).drop("spot")
 
 
 def near_pairs(points: DataFrame, on: Sequence[str], radius: float) -> DataFrame:
-    """The ordered pairs of distinct positions, as structs ``a`` and ``b``, at most ``radius`` apart.
+    """The ordered pairs of distinct positions within ``radius``, as structs ``a`` and ``b``.
 
     Distances are rounded to the millimetre.
     """
@@ -70,22 +75,25 @@ def near_pairs(points: DataFrame, on: Sequence[str], radius: float) -> DataFrame
 
 def side_of(edge: str, x: str, y: str) -> str:
     """SQL that is positive if the point is left of the edge struct, and 0 if it is in line."""
-    return f"(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
+    x1, y1, x2, y2 = (f"{edge}.{end}" for end in ENDS)
+    return f"(({x2} - {x1}) * ({y} - {y1}) - ({y2} - {y1}) * ({x} - {x1}))"
 
 
 def edges_cross(a: str, b: str) -> str:
     """SQL for whether two edge structs cross at a single point that is interior to both."""
-    return " AND ".join(
-        f"{side_of(one, f'{other}.x1', f'{other}.y1')} * {side_of(one, f'{other}.x2', f'{other}.y2')} < 0"
-        for one, other in ((a, b), (b, a))
-    )
+
+    def separates(edge: str, other: str) -> str:
+        start, end = (side_of(edge, f"{other}.x{n}", f"{other}.y{n}") for n in (1, 2))
+        return f"{start} * {end} < 0"
+
+    return f"{separates(a, b)} AND {separates(b, a)}"
 
 
 class ShapeIndex:
     """Finds the shapes that contain points, by the parity of the edges to the east of each point.
 
-    A shape is all the stored ``edges`` with the same ``keys``. It is cut into horizontal bands about
-    two edges high, so a point meets only a few edges however long the rings are.
+    A shape is all the stored ``edges`` with the same ``keys``. It is cut into horizontal bands
+    about two edges high, so a point meets only a few edges however long the rings are.
     """
 
     def __init__(self, edges: DataFrame, keys: Sequence[str]):
@@ -115,7 +123,8 @@ class ShapeIndex:
         return (
             candidates.withColumn("band", F.expr("floor(y / band_height)"))
             .join(self._bands, [*self._keys, "band"])
-            .where(f"(edge.y1 > y) != (edge.y2 > y) AND ({side_of('edge', 'x', 'y')} > 0) = (edge.y2 > y)")
+            .where("(edge.y1 > y) != (edge.y2 > y)")
+            .where(f"({side_of('edge', 'x', 'y')} > 0) = (edge.y2 > y)")
             .groupBy(*points.columns, *(key for key in self._keys if key not in on))
             .agg(F.expr("count(*) % 2 = 1 AS is_inside"))
             .where("is_inside")
@@ -130,6 +139,8 @@ def _cell_size(box: str) -> str:
 
 def _in_cells(frame: DataFrame, box: str) -> DataFrame:
     for axis in "xy":
-        cells = f"sequence(floor({box}.{axis}_min / cell_size), floor({box}.{axis}_max / cell_size))"
+        cells = (
+            f"sequence(floor({box}.{axis}_min / cell_size), floor({box}.{axis}_max / cell_size))"
+        )
         frame = frame.withColumn(f"cell_{axis}", F.explode(F.expr(cells)))
     return frame

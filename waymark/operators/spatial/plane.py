@@ -38,7 +38,7 @@ def nearest_distances(points: np.ndarray, starts: np.ndarray, ends: np.ndarray)
 
 
 def ring_contains(ring: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Whether each point is inside the ring. An edge is tested only against points level with it."""
+    """Whether each point is inside the ring. An edge meets only the points level with it."""
     starts, ends = ring, np.roll(ring, -1, axis=0)
     by_height = points[:, 1].argsort()
     first, last = np.sort(np.searchsorted(points[by_height, 1], [starts[:, 1], ends[:, 1]]), axis=0)

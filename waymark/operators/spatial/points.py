@@ -1,15 +1,12 @@
-"""Parse, check, reproject and tile tables of points."""
+"""Parse, check and reproject tables of points, and lengthen lines."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import materialize, materialize_counted, union_all
 from waymark.functions import projection
 from waymark.functions.codes import MAINLAND_SRID, department_of, in_bounds, srid_of
 from waymark.functions.projection import WEB_MERCATOR_SRID, WORLD_SRID
 
-TILE_LEVELS_PER_PASS = 8
-
 _NUMBER = r"(-?[0-9]+(?:\.[0-9]+)?)"
 _WKT_POINT = rf"(?i)\A *POINT *\( *{_NUMBER} +{_NUMBER} *\) *\z"
 _LAT_LON = rf"\A *{_NUMBER} *, *{_NUMBER} *\z"
@@ -22,8 +19,8 @@ _GEOJSON_POINT = r"""from_json(
 def parse_points(rows: DataFrame, key: str = "row_id") -> DataFrame:
     """Read a point from ``geo_text`` or ``geo_x`` and ``geo_y``, for rows that have any of them.
 
-    ``point_format`` is the first of WKT, GEOJSON, LATLON and XY that fits, or INVALID. ``in_bounds``
-    tells whether the point is plausible in its ``srid``, and is null if that cannot be checked.
+    ``point_format`` is the first of WKT, GEOJSON, LATLON and XY that fits, or INVALID.
+    ``in_bounds`` tells whether the point is plausible in its ``srid``, if that can be checked.
     """
 
     def number(text: str, pattern: str, group: int) -> str:
@@ -33,7 +30,8 @@ def parse_points(rows: DataFrame, key: str = "row_id") -> DataFrame:
         return number(f"replace({name}, ',', '.')", rf"\A *{_NUMBER} *\z", 1)
 
     def json_number(index: int) -> str:
-        return f"if(json.type = 'Point' AND size(json.coordinates) = 2, json.coordinates[{index}], NULL)"
+        is_point = "json.type = 'Point' AND size(json.coordinates) = 2"
+        return f"if({is_point}, json.coordinates[{index}], NULL)"
 
     given = r"try_cast(regexp_extract(geo_srid, r'\A *([0-9]{1,5}) *\z', 1) AS int)"
     local, world = (f"coalesce({given}, {default})" for default in (MAINLAND_SRID, WORLD_SRID))
@@ -64,7 +62,9 @@ def parse_points(rows: DataFrame, key: str = "row_id") -> DataFrame:
 def with_lat_lon_text(points: DataFrame, decimals: int = 6) -> DataFrame:
     """The points in degrees, with a ``lat_lon`` text such as a web map's search box takes."""
     text = F.format_string(f"%.{decimals}f, %.{decimals}f", "y", "x")
-    return reproject(points, WORLD_SRID).withColumn("lat_lon", F.when(F.expr("x + y IS NOT NULL"), text))
+    return reproject(points, WORLD_SRID).withColumn(
+        "lat_lon", F.when(F.expr("x + y IS NOT NULL"), text)
+    )
 
 
 def reproject(points: DataFrame, to_srid: int | Column) -> DataFrame:
@@ -73,11 +73,15 @@ def reproject(points: DataFrame, to_srid: int | Column) -> DataFrame:
     def converted(web: tuple[Column, Column], local: tuple[Column, Column]) -> dict[str, Column]:
         srid = F.col("srid")
         return {
-            axis: F.when(srid == WORLD_SRID, F.col(axis)).when(srid == WEB_MERCATOR_SRID, a).otherwise(b)
+            axis: F.when(srid == WORLD_SRID, F.col(axis)).when(
+                srid == WEB_MERCATOR_SRID, a
+            ).otherwise(b)
             for axis, a, b in zip("xy", web, local)
         }
 
-    degrees = converted(projection.from_web_mercator("x", "y"), projection.to_world("x", "y", "srid"))
+    degrees = converted(
+        projection.from_web_mercator("x", "y"), projection.to_world("x", "y", "srid")
+    )
     target = converted(projection.to_web_mercator("x", "y"), projection.to_local("x", "y", "srid"))
     return points.withColumns(degrees | {"srid": F.lit(to_srid)}).withColumns(target)
 
@@ -96,7 +100,9 @@ def audit_coordinates(addresses: DataFrame, areas: DataFrame) -> DataFrame:
     return (
         addresses.where("active")
         .join(zones.withColumn("srid", srid_of("department_code")), "area_code")
-        .withColumns({"located": F.expr("x + y IS NOT NULL"), "inside": in_bounds("x", "y", "srid")})
+        .withColumns(
+            {"located": F.expr("x + y IS NOT NULL"), "inside": in_bounds("x", "y", "srid")}
+        )
         .groupBy("municipality_code", "department_code", "srid")
         .agg(
             F.expr("count_if(NOT located) AS no_point"),
@@ -111,7 +117,9 @@ def street_axes(addresses: DataFrame) -> DataFrame:
     """Per street, the line from its first well-placed house number to its last, as two vertices."""
     numbers = addresses.where("active AND address_level = 'HOUSENUMBER' AND geo_class >= 5")
     numbers = numbers.dropna(subset=["street_code", "housenumber", "x", "y"])
-    ends = ", ".join(f"{end}(struct(x, y), struct(housenumber, address_code))" for end in ("min_by", "max_by"))
+    ends = ", ".join(
+        f"{end}(struct(x, y), struct(housenumber, address_code))" for end in ("min_by", "max_by")
+    )
     return numbers.groupBy("street_code").agg(F.expr(f"array({ends}) AS line"))
 
 
@@ -130,66 +138,8 @@ def extend_lines(lines: DataFrame, before: float, after: float) -> DataFrame:
         lines.selectExpr("*", "get(line, 0) AS first", "try_element_at(line, -1) AS last")
         .selectExpr("*", "hypot(last.x - first.x, last.y - first.y) AS length_m")
         .where("length_m > 0")
-        .withColumn("line", F.expr(f"concat({beyond('first', -before)}, line, {beyond('last', after)})"))
-        .drop("first", "last")
-    )
-
-
-def quad_tiles(points: DataFrame, capacity: int = 1000, max_depth: int = 24) -> DataFrame:
-    """Split each srid's extent in four until no tile holds more than ``capacity`` points.
-
-    A ``tile_key`` has one digit per split: 0 south-west, 1 south-east, 2 north-west, 3 north-east.
-    Every point gets its deepest key at once. Prefixes of the keys are then counted several levels
-    at a time, and only the points of tiles that are still crowded go on.
-    """
-    points = points.select("srid", "x", "y").dropna()
-    roots = materialize(
-        points.groupBy("srid").agg(
-            *(F.expr(f"struct(min({a}) AS low, max({a}) AS high, 0L AS digits) AS {a}_range") for a in "xy")
-        )
-    )
-
-    def descend(axis: str, depth: str | int, goes_up: str) -> str:
-        middle = "(r.low + r.high) / 2"
-        return f"""aggregate(slice(sequence(1, {max_depth}), 1, {depth}), {axis}_range, (r, step) -> if(
-            {goes_up.format(middle=middle)},
-            struct({middle} AS low, r.high AS high, 4 * r.digits + 1 AS digits),
-            struct(r.low AS low, {middle} AS high, 4 * r.digits AS digits)))"""
-
-    east, north = (descend(axis, max_depth, f"{axis} >= {{middle}}") for axis in "xy")
-    path = f"lpad(conv({east}.digits + 2 * {north}.digits, 10, 4), {max_depth}, '0') AS path"
-    crowded = materialize(points.join(roots, "srid").selectExpr("srid", path))
-    whole = crowded.groupBy("srid", F.lit("").alias("tile_key")).agg(F.expr("count(*) AS points"))
-    leaves = [whole.where(f"points <= {capacity}")]
-    for top in range(0, max_depth, TILE_LEVELS_PER_PASS):
-        bottom = min(top + TILE_LEVELS_PER_PASS, max_depth)
-        keyed = crowded.selectExpr("srid", "path", f"left(path, {bottom}) AS tile_key")
-        tiles = (
-            keyed.groupBy("srid", "tile_key")
-            .count()
-            .selectExpr("*", f"explode(sequence({top + 1}, {bottom})) AS depth")
-            .groupBy("srid", F.expr("left(tile_key, depth) AS tile_key"), "depth")
-            .agg(F.expr("sum(count) AS points"))
-            .selectExpr("*", "sum(points) OVER (PARTITION BY srid, left(tile_key, depth - 1)) AS in_parent")
-            .where(f"in_parent > {capacity}")
-        )
-        splits = f"points > {capacity} AND depth < {max_depth}"
-        tiles, unfinished = materialize_counted(tiles, f"{splits} AND depth = {bottom}")
-        leaves.append(tiles.where(f"NOT ({splits})").select("srid", "tile_key", "points"))
-        if not unfinished:
-            break
-        crowded = keyed.join(tiles.where(splits), ["srid", "tile_key"], "left_semi")
-
-    ranges = {
-        axis: F.expr(descend(axis, "length(tile_key)", f"substring(tile_key, step, 1) IN ({digits})"))
-        for axis, digits in (("x", "'1', '3'"), ("y", "'2', '3'"))
-    }
-    return (
-        union_all(leaves)
-        .join(roots, "srid")
-        .withColumns(ranges)
-        .selectExpr(
-            *("srid", "tile_key", "length(tile_key) AS depth"),
-            *("x.low AS x_min", "y.low AS y_min", "x.high AS x_max", "y.high AS y_max", "points"),
+        .withColumn(
+            "line", F.expr(f"concat({beyond('first', -before)}, line, {beyond('last', after)})")
         )
+        .drop("first", "last")
     )

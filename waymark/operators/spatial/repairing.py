@@ -40,7 +40,10 @@ def audit_outlines(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     cleaned = materialize(frame.withColumn("outline", clean_outline("outline")))
     ring_keys = [*keys, "polygon_no", "ring_no"]
     edges = ring_edges(cleaned, keys)
-    sides = (edges.select(*ring_keys, F.struct(*ENDS).alias(s), edge_box().alias(f"box_{s}")) for s in "ab")
+    sides = (
+        edges.select(*ring_keys, F.struct(*ENDS).alias(s), edge_box().alias(f"box_{s}"))
+        for s in "ab"
+    )
     crossing = join_larger_boxes(*sides, ring_keys, ("box_a", "box_b")).where(edges_cross("a", "b"))
     crossing = crossing.selectExpr(*keys, "'CROSSING' AS fault").distinct()
     return (
@@ -71,12 +74,18 @@ def snap_borders(outlines: DataFrame, distance: float = SNAP_DISTANCE_M) -> Data
         "a.node < b.node AND (a.sole_owner = b.sole_owner) IS NOT TRUE"
     )
     clustered = vertices.join(connected_components(links.select("a.node", "b.node")), "node")
-    targets = clustered.groupBy("component").agg(F.expr("min(struct(municipality_code, x, y)) AS target"))
+    targets = clustered.groupBy("component").agg(
+        F.expr("min(struct(municipality_code, x, y)) AS target")
+    )
     return (
         clustered.join(targets, "component")
         .where("x != target.x OR y != target.y")
         .selectExpr(
-            *("municipality_code", "x", "y", "target.x AS new_x", "target.y AS new_y"),
+            "municipality_code",
+            "x",
+            "y",
+            "target.x AS new_x",
+            "target.y AS new_y",
             "target.municipality_code AS target_code",
             "hypot(target.x - x, target.y - y) AS moved_m",
         )
@@ -96,7 +105,7 @@ def assign_pieces(outlines: DataFrame, code: str, within: Sequence[str] = ("srid
 
     A piece ``is_fragment`` if it is at most half as large as its outline's largest. A fragment is
     absorbed by the largest piece that shares a vertex with it and is larger than itself, which may
-    be absorbed in turn, in so many ``hops``. Pieces touch only ``within`` equal values of some columns.
+    be absorbed in turn, in so many ``hops``. Pieces must agree in the ``within`` columns.
     """
     pieces = materialize(
         outlines.selectExpr(code, *within, "posexplode(outline) AS (piece_no, polygon)")
@@ -104,10 +113,14 @@ def assign_pieces(outlines: DataFrame, code: str, within: Sequence[str] = ("srid
         .where("polygon IS NOT NULL")
         .withColumns({"piece_no": F.expr("piece_no + 1"), "piece_area": polygon_area("polygon")})
         # Nodes sort from the largest piece down, with areas compared to 0.01 m².
-        .selectExpr("*", f"struct(-floor(piece_area * 100 + 0.5) AS lack, {code} AS code, piece_no) AS node")
+        .selectExpr(
+            "*", f"struct(-floor(piece_area * 100 + 0.5) AS lack, {code} AS code, piece_no) AS node"
+        )
     )
     largest = pieces.groupBy(code).agg(F.expr("min(node.lack) AS least_lack"))
-    pieces = pieces.join(largest, code).selectExpr("*", "2 * node.lack >= least_lack AS is_fragment")
+    pieces = pieces.join(largest, code).selectExpr(
+        "*", "2 * node.lack >= least_lack AS is_fragment"
+    )
 
     vertex_keys = [*within, "x", "y"]
     corners = pieces.selectExpr("node", "is_fragment", *within, "inline(flatten(polygon))")
@@ -125,7 +138,12 @@ def assign_pieces(outlines: DataFrame, code: str, within: Sequence[str] = ("srid
     ends = hosts.where("NOT host.is_fragment").selectExpr("host.node", "NULL").distinct()
     chains = follow_chains(hosts.selectExpr("node", "host.node AS next").union(ends))
     return pieces.join(chains, "node", "left").selectExpr(
-        *(code, *within, "piece_no", "piece_area", "polygon", "is_fragment"),
+        code,
+        *within,
+        "piece_no",
+        "piece_area",
+        "polygon",
+        "is_fragment",
         f"coalesce(last.code, {code}) AS final_code",
         "coalesce(hops, 0) AS hops",
     )
@@ -156,11 +174,15 @@ def find_gaps(outlines: DataFrame, owners: Sequence[str]) -> Gaps:
     into cycles. Anticlockwise ones surround gaps, and the others surround land, which is an island
     of the smallest gap that contains it.
     """
-    edges = ring_edges(outlines.where(F.col("srid").isin(*LOCAL_SRIDS)), ["srid", *owners], oriented=True)
+    edges = ring_edges(
+        outlines.where(F.col("srid").isin(*LOCAL_SRIDS)), ["srid", *owners], oriented=True
+    )
     unshared = (
         undirected(edges)
         .groupBy("srid", *ENDS)
-        .agg(F.expr("count(*) AS uses"), *(F.max(name).alias(name) for name in ("forward", *owners)))
+        .agg(
+            F.expr("count(*) AS uses"), *(F.max(name).alias(name) for name in ("forward", *owners))
+        )
         .where("uses = 1")
     )
     shores = reverse_edges(unshared, "forward").selectExpr(
@@ -177,9 +199,13 @@ def find_gaps(outlines: DataFrame, owners: Sequence[str]) -> Gaps:
     )
     rims = cycles.where("area > 0").select("component", "area")
     index = ShapeIndex(shores.join(rims, "component", "left_semi"), ["srid", "component"])
-    around = index.containing(cycles.where("area <= 0").selectExpr("srid", "component AS island", "probe.*"))
+    around = index.containing(
+        cycles.where("area <= 0").selectExpr("srid", "component AS island", "probe.*")
+    )
     islands = first_rows(around.join(rims, "component"), ["island"], ["area", "component"])
-    members = rims.selectExpr("component", "component AS gap").union(islands.select("island", "component"))
+    members = rims.selectExpr("component", "component AS gap").union(
+        islands.select("island", "component")
+    )
     shores = materialize(shores.join(members, "component").drop("component"))
     return Gaps(shores, materialize(_summarize_gaps(shores, owners)))
 
@@ -192,7 +218,9 @@ def fill_gaps(outlines: DataFrame, gaps: Gaps, owners: Sequence[str]) -> DataFra
     own = ring_edges(outlines.join(recipients, keys, "left_semi"), keys, oriented=True)
     merged = dissolve(own.select(*keys, *ENDS).union(gained.select(*keys, *ENDS)), keys)
     merged = merged.selectExpr(*keys, "outline AS merged")
-    filled = outlines.join(merged, keys, "left").withColumn("outline", F.coalesce("merged", "outline"))
+    filled = outlines.join(merged, keys, "left").withColumn(
+        "outline", F.coalesce("merged", "outline")
+    )
     return filled.select(outlines.columns)
 
 
@@ -202,7 +230,9 @@ def _turns(shores: DataFrame) -> DataFrame:
         "srid", "x1 AS x2", "y1 AS y2", "atan2(y2 - y1, x2 - x1) AS heading", "node AS next"
     )
     turn = F.expr("pmod(atan2(y1 - y2, x1 - x2) - heading, 2 * pi())")
-    return first_rows(shores.join(onward, ["srid", "x2", "y2"]), ["node"], [turn, "next"]).select("node", "next")
+    return first_rows(
+        shores.join(onward, ["srid", "x2", "y2"]), ["node"], [turn, "next"]
+    ).select("node", "next")
 
 
 def _summarize_gaps(shores: DataFrame, owners: Sequence[str]) -> DataFrame:
@@ -225,6 +255,13 @@ def _summarize_gaps(shores: DataFrame, owners: Sequence[str]) -> DataFrame:
         borders = borders.withColumn(f"length_{depth}", rounded(length, 3))
         order += [F.desc(f"length_{depth}"), owner]
     return measures.join(first_rows(borders, ["gap"], order), "gap").selectExpr(
-        *("gap", "srid", "corner.x1 AS gap_x", "corner.y1 AS gap_y", "plane_area", "neighbours"),
-        *(*owners, "border_m", f"web_area <= {LARGEST_FILLED_GAP_M2} AS filled"),
+        "gap",
+        "srid",
+        "corner.x1 AS gap_x",
+        "corner.y1 AS gap_y",
+        "plane_area",
+        "neighbours",
+        *owners,
+        "border_m",
+        f"web_area <= {LARGEST_FILLED_GAP_M2} AS filled",
     )

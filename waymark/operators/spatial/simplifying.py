@@ -34,7 +34,9 @@ _SPAN_SCHEMA = f"srid int, chain {RING_TYPE}, is_new boolean"
 _SPAN_ID = "slice(chain, 1, 2) AS span_id"
 
 
-def simplify_coverage(outlines: DataFrame, keys: Sequence[str], tolerance: float = TOLERANCE_M) -> DataFrame:
+def simplify_coverage(
+    outlines: DataFrame, keys: Sequence[str], tolerance: float = TOLERANCE_M
+) -> DataFrame:
     """The ``keys``, ``srid`` and simplified ``outline`` of each of the clean outlines."""
     keys = [*keys, "srid"]
     edges = materialize(ring_edges(outlines, keys))
@@ -50,12 +52,16 @@ def simplify_coverage(outlines: DataFrame, keys: Sequence[str], tolerance: float
         retried = expand_rows(crowded.where("obstacles IS NOT NULL"), split, _SPAN_SCHEMA)
         spans, changed = materialize_counted(clear.union(retried), "is_new")
     vertices = edges.withColumnsRenamed({"x1": "x", "y1": "y"})
-    return collect_outlines(vertices.join(_kept_vertices(spans), ["srid", "x", "y"], "left_semi"), keys)
+    return collect_outlines(
+        vertices.join(_kept_vertices(spans), ["srid", "x", "y"], "left_semi"), keys
+    )
 
 
 def count_vertices(outlines: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Per outline, the distinct vertices of each of its rings, summed."""
-    vertices = ring_edges(outlines, keys).select(*keys, "polygon_no", "ring_no", "x1", "y1").distinct()
+    vertices = (
+        ring_edges(outlines, keys).select(*keys, "polygon_no", "ring_no", "x1", "y1").distinct()
+    )
     return vertices.groupBy(*keys).agg(F.expr(f"int(count(*)) AS {name}"))
 
 
@@ -78,7 +84,9 @@ def _arcs(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         edges.join(junctions, ["srid", "x1", "y1"], "left")
         .groupBy(*keys, "polygon_no", "ring_no")
         .agg(
-            F.expr("sort_array(collect_list(struct(vertex_no, struct(x1 x, y1 y) AS at))).at AS ring"),
+            F.expr(
+                "sort_array(collect_list(struct(vertex_no, struct(x1 x, y1 y) AS at))).at AS ring"
+            ),
             F.expr("sort_array(collect_list(if(is_junction, vertex_no, NULL))) AS cuts"),
             F.expr("min_by(vertex_no, struct(x1, y1)) AS lowest"),
         )
@@ -105,13 +113,16 @@ def _kept_vertices(spans: DataFrame) -> DataFrame:
 
 def _obstacles(spans: DataFrame, tolerance: float) -> DataFrame:
     """Per shortcut, the other kept vertices within the narrow strip that its chain runs in."""
-    shortcut = "chain[0].x x1, chain[0].y y1, element_at(chain, -1).x x2, element_at(chain, -1).y y2"
+    shortcut = (
+        "chain[0].x x1, chain[0].y y1, element_at(chain, -1).x x2, element_at(chain, -1).y y2"
+    )
     shortcuts = spans.where("size(chain) > 2").withColumn("box", vertex_box("chain", CLEARANCE_M))
     shortcuts = shortcuts.selectExpr("srid", "box", _SPAN_ID, f"struct({shortcut}) AS cut")
+    length = "hypot(cut.x2 - cut.x1, cut.y2 - cut.y1)"
     return (
         join_points_to_boxes(_kept_vertices(spans), shortcuts, ["srid"])
         .where("(x != cut.x1 OR y != cut.y1) AND (x != cut.x2 OR y != cut.y2)")
-        .where(f"abs({side_of('cut', 'x', 'y')}) <= {tolerance}D * hypot(cut.x2 - cut.x1, cut.y2 - cut.y1)")
+        .where(f"abs({side_of('cut', 'x', 'y')}) <= {tolerance}D * {length}")
         .groupBy("srid", "span_id")
         .agg(F.expr("collect_list(struct(x, y)) AS obstacles"))
     )
@@ -130,7 +141,11 @@ def _split_chain(row: dict, tolerance: float) -> Iterator[dict]:
                 middle = first + 1 + int(distances.argmax())
                 pending += [(first, middle, forced - 1), (middle, last, forced - 1)]
                 continue
-        yield {"srid": row["srid"], "chain": row["chain"][first : last + 1], "is_new": len(part) < len(chain)}
+        yield {
+            "srid": row["srid"],
+            "chain": row["chain"][first : last + 1],
+            "is_new": len(part) < len(chain),
+        }
 
 
 def _sweeps_over(part: np.ndarray, obstacles: np.ndarray) -> bool:

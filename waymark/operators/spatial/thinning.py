@@ -1,8 +1,8 @@
 """Thin out points until no two are close, removing the most crowded first."""
 
 import heapq
-from collections import defaultdict
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from waymark.operators.spatial.joins import near_pairs
 from waymark.operators.spatial.locating import OUTLINE_KEYS
 
 SPACING_M = 5.0
+MOST_LINKS_PER_BLOCK = 10_000_000
 
 
 def thin_points(
@@ -44,36 +45,43 @@ def thin_points(
     kept = positions.join(crowding, "seed_id", "left").fillna(0, ["neighbours"])
     removals = []
     while remaining:
-        ranked = links.join(links.groupBy("other").agg(F.expr("count(*) AS other_degree")), "other")
-        order = ["municipality_code", "x", "seed_id"]
+        degrees = links.groupBy("other").agg(F.expr("count(*) AS other_degree"))
+        ranked, order = links.join(degrees, "other"), ["municipality_code", "x", "seed_id"]
         removed = materialize(
             map_blocks(ranked, remaining, order, _remove_crowded, "seed_id bigint", rows_per_block)
         )
         removals.append(removed)
-        links, remaining = materialize_counted(
-            links.join(removed, "seed_id", "left_anti").join(removed.toDF("other"), "other", "left_anti")
-        )
+        links = links.join(removed, "seed_id", "left_anti")
+        links, left = materialize_counted(links.join(removed.toDF("other"), "other", "left_anti"))
+        if 2 * left > remaining:
+            # A dense crowd that is cut into several blocks thins out slowly.
+            rows_per_block = min(4 * rows_per_block, MOST_LINKS_PER_BLOCK)
+        remaining = left
     return kept.join(union_all(removals), "seed_id", "left_anti") if removals else kept
 
 
 def _remove_crowded(links: pd.DataFrame) -> pd.DataFrame:
     """Remove what this block can decide; positions of other blocks keep their known degree."""
-    neighbours = defaultdict(set)
-    for seed, other in zip(links["seed_id"].tolist(), links["other"].tolist()):
-        neighbours[seed].add(other)
-    degrees = dict(zip(links["other"].tolist(), links["other_degree"].tolist()))
-    degrees.update((seed, len(others)) for seed, others in neighbours.items())
+    ids, ends = np.unique(links[["seed_id", "other"]].to_numpy(), return_inverse=True)
+    own, other = ends.reshape(-1, 2).T
+    counts = np.bincount(own, minlength=len(ids))
+    neighbours = np.split(other[own.argsort()], counts.cumsum()[:-1])
 
-    queue = sorted((-degrees[seed], -seed) for seed in neighbours)
-    removed = []
+    # A rank orders positions by degree, then by id. Losing a neighbour lowers it by one step.
+    step = len(ids)
+    rank = counts * step + np.arange(step)
+    rank[other] = links["other_degree"].to_numpy() * step + other
+    loss = np.where(counts > 0, step, 0)
+    queue = np.sort(-rank[counts > 0]).tolist()
     while queue:
-        degree, seed = (-value for value in heapq.heappop(queue))
-        if degree != degrees[seed]:
-            heapq.heappush(queue, (-degrees[seed], -seed))
-        elif degree and all((degrees[other], other) < (degree, seed) for other in neighbours[seed]):
-            removed.append(seed)
-            for other in neighbours.pop(seed):
-                if other in neighbours:
-                    neighbours[other].remove(seed)
-                    degrees[other] -= 1
-    return pd.DataFrame({"seed_id": removed}, dtype="int64")
+        queued = -heapq.heappop(queue)
+        position = queued % step
+        around = neighbours[position]
+        if rank[position] < step:
+            continue
+        if rank[position] < queued:
+            heapq.heappush(queue, -int(rank[position]))
+        elif rank[around].max() < queued:
+            rank[around] -= loss[around]
+            rank[position] = -1
+    return pd.DataFrame({"seed_id": ids[rank < 0]})

@@ -42,14 +42,18 @@ def labelled_cells(points: DataFrame, outlines: DataFrame, margin: float = 0.0)
     The cells tile the bounding box of the municipality's outline, widened by ``margin``. A cell
     goes to the zone whose points in it have the greatest summed precision.
     """
-    frames = outlines.select(*OUTLINE_KEYS, outline_box().alias("box"), outline_box(margin).alias("frame"))
+    frames = outlines.select(
+        *OUTLINE_KEYS, outline_box().alias("box"), outline_box(margin).alias("frame")
+    )
     framed = materialize(
         points.where("zone_active")
         .join(frames, OUTLINE_KEYS)
         .where("x BETWEEN box.x_min AND box.x_max AND y BETWEEN box.y_min AND box.y_max")
         .select("point_id", *OUTLINE_KEYS, "area_code", "geo_class", "x", "y")
     )
-    zones = framed.groupBy("municipality_code").agg(F.expr("min(area_code) != max(area_code) AS several"))
+    zones = framed.groupBy("municipality_code").agg(
+        F.expr("min(area_code) != max(area_code) AS several")
+    )
     members = materialize(framed.join(zones.where("several"), "municipality_code", "left_semi"))
     cells = voronoi_cells(thin_points(members).join(frames, OUTLINE_KEYS))
 
@@ -67,11 +71,15 @@ def labelled_cells(points: DataFrame, outlines: DataFrame, margin: float = 0.0)
     return cells.join(votes, "seed_id")
 
 
-def nearest_cells(points: DataFrame, cells: DataFrame, keys: list[str], distance: Column) -> DataFrame:
-    """Join each point, named by ``keys``, to the stored cell with the least ``distance`` to its seed."""
+def nearest_cells(
+    points: DataFrame, cells: DataFrame, keys: list[str], distance: Column
+) -> DataFrame:
+    """Join each point, named by ``keys``, to the stored cell whose seed is nearest."""
     boxed = cells.withColumn("box", vertex_box("ring", margin=1.0)).drop("ring")
     boxed = boxed.withColumnsRenamed({"x": "seed_x", "y": "seed_y"})
-    return first_rows(join_points_to_boxes(points, boxed, ["municipality_code"]), keys, [distance, "seed_id"])
+    return first_rows(
+        join_points_to_boxes(points, boxed, ["municipality_code"]), keys, [distance, "seed_id"]
+    )
 
 
 def voronoi_cells(seeds: DataFrame, tile: float = TILE_M) -> DataFrame:
@@ -88,7 +96,9 @@ def voronoi_cells(seeds: DataFrame, tile: float = TILE_M) -> DataFrame:
         return frame
 
     def circles_leave(low: str, high: str) -> str:
-        sides = (f"circles.{a}_min < {low.format(a)} OR circles.{a}_max > {high.format(a)}" for a in "xy")
+        sides = (
+            f"circles.{a}_min < {low.format(a)} OR circles.{a}_max > {high.format(a)}" for a in "xy"
+        )
         return f"({' OR '.join(sides)})"
 
     halo = tile / 8
@@ -98,21 +108,29 @@ def voronoi_cells(seeds: DataFrame, tile: float = TILE_M) -> DataFrame:
         .groupBy(_TILE_KEYS)
         .agg(F.expr(f"collect_list(struct(seed_id, x, y, {is_home} AS is_home)) AS seeds"))
     )
-    visits = spread(tiles, *_TILE_KEYS).selectExpr("*", "filter(seeds, seed -> seed.is_home) AS cells")
+    visits = spread(tiles, *_TILE_KEYS).selectExpr(
+        "*", "filter(seeds, seed -> seed.is_home) AS cells"
+    )
     corner = f"frame.{{0}}_min + {tile_of('{0}', '{0}')} * {tile}D"
     is_open = circles_leave(f"{corner} - {halo}", f"{corner} + {tile + halo}")
     settled = []
     reach = 4 * tile
     while True:
-        cells, still_open = materialize_counted(expand_rows(visits, _carve_cells, _CELL_SCHEMA), is_open)
+        cells, still_open = materialize_counted(
+            expand_rows(visits, _carve_cells, _CELL_SCHEMA), is_open
+        )
         settled.append(cells.where(f"NOT {is_open}"))
         if not still_open:
             return union_all(settled).select("municipality_code", "seed_id", "x", "y", "ring")
 
         low, high = f"{{0}} - {reach}D", f"{{0}} + {reach}D"
         abroad = (
-            in_tiles(cells.where(is_open), f"circles.{{0}}_min, {low}", f"circles.{{0}}_max, {high}")
-            .groupBy(*_TILE_KEYS, *(F.expr(f"{tile_of(axis, axis)} AS home_{axis}") for axis in "xy"))
+            in_tiles(
+                cells.where(is_open), f"circles.{{0}}_min, {low}", f"circles.{{0}}_max, {high}"
+            )
+            .groupBy(
+                *_TILE_KEYS, *(F.expr(f"{tile_of(axis, axis)} AS home_{axis}") for axis in "xy")
+            )
             .agg(F.expr(_VISITORS))
             .join(tiles, _TILE_KEYS)
         )
@@ -120,7 +138,9 @@ def voronoi_cells(seeds: DataFrame, tile: float = TILE_M) -> DataFrame:
             expand_rows(spread(abroad, *_TILE_KEYS, "home_x", "home_y"), _carve_cells, _CELL_SCHEMA)
             .groupBy("municipality_code", "frame", "seed_id", "x", "y")
             .agg(F.expr("flatten(collect_list(cutters)) AS cutters"))
-            .selectExpr("municipality_code", "frame", "array(struct(seed_id, x, y, cutters)) AS cells")
+            .selectExpr(
+                "municipality_code", "frame", "array(struct(seed_id, x, y, cutters)) AS cells"
+            )
         )
         is_open = circles_leave(low, high)
         reach *= 8
@@ -191,7 +211,9 @@ def _carve_cells(row: dict) -> Iterator[dict]:
 
         corners = cell.outline() / _UNITS_PER_M
         radii = np.hypot(*corners.T)[:, None]
-        circles = np.array([(corners - radii).min(axis=0), (corners + radii).max(axis=0)]) + position
+        circles = (
+            np.array([(corners - radii).min(axis=0), (corners + radii).max(axis=0)]) + position
+        )
         seed_x, seed_y = seed.tolist()
         yield row | visitor | {
             "ring": [

@@ -49,11 +49,15 @@ def draw_zones(points: DataFrame, areas: DataFrame, outlines: DataFrame) -> Data
     rims = undirected(rims)
     crossings = materialize(_crossings(borders, rims))
 
-    inner = _split(borders, crossings.select("municipality_code", "border.*", "cut"), "municipality_code")
+    inner = _split(
+        borders, crossings.select("municipality_code", "border.*", "cut"), "municipality_code"
+    )
     inner = index.containing(inner.selectExpr("*", *_MIDPOINT)).selectExpr(
         *ENDS, "stack(2, left_zone, true, right_zone, false) AS (area_code, forward)"
     )
-    outer = _split(rims, crossings.select("srid", "rim.*", "cut"), "srid").selectExpr("*", *_MIDPOINT)
+    outer = _split(
+        rims, crossings.select("srid", "rim.*", "cut"), "srid"
+    ).selectExpr("*", *_MIDPOINT)
     outer = outer.withColumns({axis: F.col(axis) - shift for axis, shift in _NUDGE_M.items()})
     distance = F.expr("hypot(x - seed_x, y - seed_y)")
     sides = union_all(
@@ -68,8 +72,12 @@ def draw_zones(points: DataFrame, areas: DataFrame, outlines: DataFrame) -> Data
     return zones.join(drawn.select("area_code", "outline"), "area_code", "left")
 
 
-def _zone_sources(points: DataFrame, areas: DataFrame, outlines: DataFrame, cells: DataFrame) -> DataFrame:
-    zones = areas.where("active").join(outlines, "municipality_code").select("area_code", *OUTLINE_KEYS)
+def _zone_sources(
+    points: DataFrame, areas: DataFrame, outlines: DataFrame, cells: DataFrame
+) -> DataFrame:
+    zones = (
+        areas.where("active").join(outlines, "municipality_code").select("area_code", *OUTLINE_KEYS)
+    )
     counted = zones.join(points.groupBy("area_code").count(), "area_code", "left")
     main = first_rows(counted, ["municipality_code"], [F.desc_nulls_last("count"), "area_code"])
     divided = cells.selectExpr("municipality_code", "true AS is_divided").distinct()
@@ -78,7 +86,7 @@ def _zone_sources(points: DataFrame, areas: DataFrame, outlines: DataFrame, cell
         .join(divided, "municipality_code", "left")
         .selectExpr(
             *zones.columns,
-            "CASE WHEN is_divided THEN 'CELLS' WHEN is_main THEN 'WHOLE' ELSE 'NONE' END AS drawn_from",
+            "if(is_divided, 'CELLS', if(is_main, 'WHOLE', 'NONE')) AS drawn_from",
         )
     )
 
@@ -99,9 +107,11 @@ def _zone_borders(cells: DataFrame) -> DataFrame:
 
 
 def _crossings(borders: DataFrame, rims: DataFrame) -> DataFrame:
-    """Each ``border`` and ``rim`` edge that cross, and the ``cut`` point, computed once for both."""
+    """Each ``border`` and ``rim`` edge that cross, and the one ``cut`` point that both get."""
     pairs = join_boxes(
-        borders.select("municipality_code", F.struct(*ENDS).alias("border"), edge_box().alias("border_box")),
+        borders.select(
+            "municipality_code", F.struct(*ENDS).alias("border"), edge_box().alias("border_box")
+        ),
         rims.select(*OUTLINE_KEYS, F.struct(*ENDS).alias("rim"), edge_box().alias("rim_box")),
         ["municipality_code"],
         ("border_box", "rim_box"),
@@ -115,7 +125,9 @@ def _crossings(borders: DataFrame, rims: DataFrame) -> DataFrame:
 def _split(edges: DataFrame, cuts: DataFrame, key: str) -> DataFrame:
     """Replace each edge by its pieces between the ``cut`` points that are listed for it."""
     along = "hypot(cut.x - x1, cut.y - y1)"
-    listed = cuts.groupBy(key, *ENDS).agg(F.expr(f"sort_array(collect_set(struct({along}, cut))).cut AS cuts"))
+    listed = cuts.groupBy(key, *ENDS).agg(
+        F.expr(f"sort_array(collect_set(struct({along}, cut))).cut AS cuts")
+    )
     stops = "concat(array(struct(x1 x, y1 y)), coalesce(cuts, array()), array(struct(x2 x, y2 y)))"
     pieces = """transform(slice(stops, 2, size(stops)), (stop, i) ->
         struct(stops[i].x AS x1, stops[i].y AS y1, stop.x AS x2, stop.y AS y2))"""

@@ -1 +1 @@
-"""The territory hierarchy: its sources, its construction, roll-ups along it and navigation in it."""
+"""The territory hierarchy: its sources, construction, roll-ups and navigation."""

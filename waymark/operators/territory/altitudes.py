@@ -50,7 +50,9 @@ def altitude_ranges(
         .agg(F.expr("min(z_min) AS z_min"), F.expr("max(z_max) AS z_max"))
         .where("z_min <= z_max")
     )
-    best = first_rows(ranges, ["municipality_code"], [F.expr(f"array_position(array{SOURCES}, z_source)")])
+    best = first_rows(
+        ranges, ["municipality_code"], [F.expr(f"array_position(array{SOURCES}, z_source)")]
+    )
     ranged = municipalities.join(best, "municipality_code", "left")
     return ranged.select("municipality_code", "z_min", "z_max", "z_source")
 
@@ -75,9 +77,13 @@ def page_keys(municipalities: DataFrame, lists: DataFrame) -> DataFrame:
     departments = lists.where("territory_level = 'DEP'").selectExpr(
         "territory_code AS department_code", "'_(' || territory_name || ')' AS qualifier"
     )
-    title = F.expr("replace(territory_name || coalesce(if(count > 1, qualifier, ''), ''), ' ', '_')")
+    title = F.expr(
+        "replace(territory_name || coalesce(if(count > 1, qualifier, ''), ''), ' ', '_')"
+    )
     return (
-        municipalities.join(municipalities.groupBy("territory_name").count(), "territory_name", "left")
+        municipalities.join(
+            municipalities.groupBy("territory_name").count(), "territory_name", "left"
+        )
         .join(departments, "department_code", "left")
         .select("municipality_code", percent_encode(title).alias("page_key"))
     )

@@ -27,7 +27,7 @@ POSTAL_COLUMNS = {"PDC_PPDC": "site_code", "PPDC_PDC": "hub_code", "DEX": "direc
 
 
 def dominant_sites(addresses: DataFrame, areas: DataFrame, lists: DataFrame) -> DataFrame:
-    """Per postcode, the site that serves most of its live ``addresses``, and that site's parents."""
+    """Per postcode, the site that serves most of its live ``addresses``, and its parents."""
     served = addresses.where("active AND publishable AND site_code IS NOT NULL")
     by_site = served.join(areas.select("area_code", "postcode"), "area_code")
     by_site = by_site.groupBy("postcode", "site_code").count()
@@ -76,7 +76,9 @@ def base_territories(
         "municipality_code", "department_code AS drawn_department", "region_code AS drawn_region"
     )
     zones = areas.where("active").join(drawn, "municipality_code", "left")
-    department = F.coalesce("drawn_department", "department_code", department_of("municipality_code"))
+    department = F.coalesce(
+        "drawn_department", "department_code", department_of("municipality_code")
+    )
     return (
         _with_sources(zones, lists, sites)
         .withColumn("dep", department)
@@ -115,7 +117,12 @@ def refresh_base(stored: DataFrame, lists: DataFrame, sites: DataFrame, as_of: d
 
     Rows that differ are marked ``changed`` and get ``as_of`` as their ``geo_date``.
     """
-    listed = {"arr": "district_code", "cv": "canton_code", "dep": "department_code", "reg": "region_code"}
+    listed = {
+        "arr": "district_code",
+        "cv": "canton_code",
+        "dep": "department_code",
+        "reg": "region_code",
+    }
     values = {name: f"if(vintage IS NULL, {name}, {source})" for name, source in listed.items()}
     values["epci"] = "if(vintage IS NULL, epci, coalesce(group_code, epci))"
     for level, source in POSTAL_COLUMNS.items():
@@ -201,7 +208,9 @@ def _territory_names(
         ),
         lexicon_lists(lexicon, "DEP_NAME").dropna().selectExpr("'DEP'", "term", "replacement", "0"),
     )
-    names = union_all([listed, *(own.toDF("level", "code", "name", "priority") for own in own_names)])
+    names = union_all(
+        [listed, *(own.toDF("level", "code", "name", "priority") for own in own_names)]
+    )
     best = names.groupBy("level", "code").agg(F.expr("min(struct(priority, name, legal_form))"))
     return best.toDF(*TERRITORY_KEYS, "named")
 

@@ -35,9 +35,9 @@ class LevelGraph:
         return max(shared, key=self.height)
 
 
-# France. From the address zone (ZA), an administrative branch rises through the municipality (COM),
-# city of boroughs, district (ARR), canton (CV), inter-municipal group (EPCI), department and region,
-# and a postal branch through the postcode (CP), delivery site, hub and directorate (DEX).
+# From the address zone (ZA), an administrative branch rises through the municipality (COM), city of
+# boroughs, district (ARR), canton (CV), inter-municipal group (EPCI), department and region to the
+# country, and a postal branch through the postcode (CP), delivery site, hub and directorate (DEX).
 FRANCE = LevelGraph(
     {
         "ZA": ("COM", "CP"),

@@ -44,7 +44,9 @@ def ancestry(links: DataFrame, graph: LevelGraph = FRANCE) -> DataFrame:
         steps = links.where(f"child_level IN ({levels})")
         chains = steps.selectExpr(*LINK_KEYS, "1 AS distance", "1L AS paths")
         if closure is not None:
-            onward = closure.toDF("parent_level", "parent_code", "level", "code", "distance", "paths")
+            onward = closure.toDF(
+                "parent_level", "parent_code", "level", "code", "distance", "paths"
+            )
             longer = steps.join(onward, ["parent_level", "parent_code"]).selectExpr(
                 "child_level", "child_code", "level", "code", "distance + 1", "paths"
             )
@@ -62,7 +64,9 @@ def convert_levels(
     Two territories connect through the ``shared`` territories of their common level. ``complete``
     tells whether those make up the whole target.
     """
-    routes = [(source, graph.common_level(source, target), target) for source, target in conversions]
+    routes = [
+        (source, graph.common_level(source, target), target) for source, target in conversions
+    ]
     ends = {(common, end) for source, common, target in routes for end in (source, target)}
     members = materialize(_members(links, sorted(ends), graph))
 
@@ -98,7 +102,9 @@ def extend_selections(
     zones = zones.select(key, *{"za", *map(str.lower, to_levels)}).distinct()
     selected = roll_up(zones, to_levels, {"selected_zones": F.count("*")}, [key])
     sizes = roll_up(base, to_levels, {"all_zones": F.count("*")})
-    return selected.join(sizes, TERRITORY_KEYS).select(key, *TERRITORY_KEYS, "selected_zones", "all_zones")
+    return selected.join(sizes, TERRITORY_KEYS).select(
+        key, *TERRITORY_KEYS, "selected_zones", "all_zones"
+    )
 
 
 def _members(links: DataFrame, ends: Sequence[tuple[str, str]], graph: LevelGraph) -> DataFrame:
@@ -111,7 +117,11 @@ def _members(links: DataFrame, ends: Sequence[tuple[str, str]], graph: LevelGrap
     def climb(common: str, level: str) -> DataFrame:
         if common == level:
             own = links.selectExpr("stack(2, child_level, child_code, parent_level, parent_code)")
-            return own.toDF("level", "code").where(f"level = '{level}'").selectExpr("code AS member", "code")
+            return (
+                own.toDF("level", "code")
+                .where(f"level = '{level}'")
+                .selectExpr("code AS member", "code")
+            )
         routes = [
             between(common, level)
             if step == level

@@ -27,7 +27,9 @@ def at_every_level(
     ``levels`` lists levels that have a column of their name, or maps levels to SQL expressions.
     """
     codes = levels if isinstance(levels, Mapping) else {level: level.lower() for level in levels}
-    pairs = ", ".join(f"struct('{level}' AS level, {code} AS code)" for level, code in codes.items())
+    pairs = ", ".join(
+        f"struct('{level}' AS level, {code} AS code)" for level, code in codes.items()
+    )
     stacked = frame.selectExpr("*", f"inline(array({pairs})) AS ({prefix}_level, {prefix}_code)")
     return stacked.where(f"{prefix}_code IS NOT NULL")
 
@@ -64,7 +66,9 @@ def infer_parents(
     """
     child_keys = ["child_level", "child_code"]
     children = at_every_level(base, child_levels, "child").groupBy(child_keys)
-    agreed = children.agg(*(common_value(name).alias(name) for name in map(str.lower, parent_levels)))
+    agreed = children.agg(
+        *(common_value(name).alias(name) for name in map(str.lower, parent_levels))
+    )
     unanimous = materialize(
         at_every_level(agreed, parent_levels, "parent")
         .where("child_level != parent_level")

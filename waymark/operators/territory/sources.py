@@ -38,7 +38,9 @@ def conform_hierarchy(lists: DataFrame) -> DataFrame:
     """
     keys = ["vintage", "territory_level", "territory_code"]
     displacing = (
-        lists.where("territory_level = 'CV' OR territory_level = 'COM' AND city_code != territory_code")
+        lists.where(
+            "territory_level = 'CV' OR territory_level = 'COM' AND city_code != territory_code"
+        )
         .selectExpr(
             "vintage",
             "if(territory_level = 'CV', 'CANOV', 'COM') AS territory_level",
@@ -79,7 +81,9 @@ def count_unknown_parents(hierarchy: DataFrame) -> DataFrame:
 
 def qualifying_groups(lists: DataFrame) -> DataFrame:
     """The inter-municipal groups of a qualifying legal form, with their ``member_codes``."""
-    groups = lists.where("territory_level = 'EPCI'").where(F.col("legal_form").isin(*QUALIFYING_FORMS))
+    groups = lists.where("territory_level = 'EPCI'").where(
+        F.col("legal_form").isin(*QUALIFYING_FORMS)
+    )
     return groups.selectExpr(
         "vintage",
         "territory_code AS group_code",
@@ -90,7 +94,7 @@ def qualifying_groups(lists: DataFrame) -> DataFrame:
 
 
 def group_of_members(lists: DataFrame) -> DataFrame:
-    """Per edition and member, its number of qualifying groups and the one with the smallest code."""
+    """Per edition and member, its number of qualifying groups and the first by code."""
     members = qualifying_groups(lists).selectExpr("*", "explode(member_codes) AS municipality_code")
     return (
         members.groupBy("vintage", "municipality_code")
@@ -127,7 +131,9 @@ def check_memberships(lists: DataFrame) -> DataFrame:
 
 def compare_member_lists(lists: DataFrame, old_vintage: int, new_vintage: int) -> DataFrame:
     """Per group, the sorted lists of all, new and lost members, and the number ``kept``."""
-    groups = lists.where(f"territory_level = 'EPCI' AND vintage IN ({old_vintage:d}, {new_vintage:d})")
+    groups = lists.where(
+        f"territory_level = 'EPCI' AND vintage IN ({old_vintage:d}, {new_vintage:d})"
+    )
     paired = groups.groupBy(F.expr("territory_code AS group_code")).agg(
         F.expr(f"max(if(vintage = {old_vintage:d}, member_codes, NULL)) AS old"),
         F.expr(f"max(if(vintage = {new_vintage:d}, member_codes, NULL)) AS new"),

@@ -134,7 +134,10 @@ def _merge_upward(measured: DataFrame, simplified: DataFrame) -> DataFrame:
     """Every territory's area and world outline, from zones that carry their level codes."""
     keys = [*TERRITORY_KEYS, "srid"]
     edges = ring_edges(simplified, ["srid", *_LEVEL_COLUMNS.values()], oriented=True)
-    parts = at_every_level(simplified, ["ZA"]), dissolve(at_every_level(edges, FRANCE.levels[1:]), keys)
+    parts = (
+        at_every_level(simplified, ["ZA"]),
+        dissolve(at_every_level(edges, FRANCE.levels[1:]), keys),
+    )
     world = (
         union_all(part.select(*keys, "outline") for part in parts)
         .where(F.col("srid").isin(*LOCAL_SRIDS))
@@ -142,7 +145,10 @@ def _merge_upward(measured: DataFrame, simplified: DataFrame) -> DataFrame:
         .groupBy(TERRITORY_KEYS)
         .agg(F.expr("flatten(sort_array(collect_list(struct(srid, outline))).outline) AS outline"))
     )
-    totals = {"municipalities": F.count_distinct("com"), "area_km2": F.expr("double(sum(area_km2))")}
+    totals = {
+        "municipalities": F.count_distinct("com"),
+        "area_km2": F.expr("double(sum(area_km2))"),
+    }
     return roll_up(measured, FRANCE.levels, totals).join(world, TERRITORY_KEYS, "left")
 
 

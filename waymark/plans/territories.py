@@ -38,7 +38,10 @@ class BuildMode(StrEnum):
 
 def base_table(tables: Tables, vintage: int) -> DataFrame:
     """The base table for one edition, straight from the input tables."""
-    lists, boundaries = edition(tables.territory_lists, vintage), edition(tables.boundaries, vintage)
+    lists, boundaries = (
+        edition(tables.territory_lists, vintage),
+        edition(tables.boundaries, vintage),
+    )
     sites = building.dominant_sites(tables.addresses, tables.areas, lists)
     return building.base_territories(tables.areas, lists, boundaries, sites)
 

@@ -1,4 +1,4 @@
-"""Publish two successive snapshots and show what the second changed; export and sample addresses."""
+"""Publish two snapshots in turn and show what changed; export and sample addresses."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -9,7 +9,8 @@ from waymark.queries.common_sql import (
 )
 
 DETECT_LABEL_FAULTS = f"""
-WITH entries AS (SELECT DISTINCT element, entry, {words("entry")} AS words FROM ({REGISTER_LABELS})),
+WITH entries AS (
+    SELECT DISTINCT element, entry, {words("entry")} AS words FROM ({REGISTER_LABELS})),
 tokens AS (SELECT *, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM entries),
 repeats AS (
     SELECT element, entry, first(phrase ORDER BY i, n DESC) AS phrase

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from waymark.execution import materialize
 from waymark.functions.outlines import lines_wkt, outline_wkt, plane_area, ring_wkt, signed_area
-from waymark.operators.spatial import coverage, locating, points, repairing, simplifying, thinning
+from waymark.operators.spatial import (
+    coverage,
+    locating,
+    points,
+    repairing,
+    simplifying,
+    thinning,
+    tiling,
+)
 from waymark.operators.spatial.voronoi import labelled_cells
 from waymark.operators.spatial.zoning import draw_zones
 from waymark.operators.territory.rollup import TERRITORY_KEYS, roll_up
@@ -41,7 +49,7 @@ def reproject_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quad_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tiles of at most a thousand delivery points each."""
-    return points.quad_tiles(Tables(spark, data_dir).delivery_points)
+    return tiling.quad_tiles(Tables(spark, data_dir).delivery_points)
 
 
 def extend_street_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,17 @@ def refresh_base_territories(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = edition(tables.territory_lists, VINTAGE)
     sites = building.dominant_sites(tables.addresses, tables.areas, lists)
     return territories.refresh_base(store, lists, sites, EDITION).select(
-        "za", "arr", "cv", "dep", "reg", "epci", "pdc_ppdc", "ppdc_pdc", "dex", "changed", "geo_date"
+        "za",
+        "arr",
+        "cv",
+        "dep",
+        "reg",
+        "epci",
+        "pdc_ppdc",
+        "ppdc_pdc",
+        "dex",
+        "changed",
+        "geo_date",
     )
 
 
@@ -139,7 +149,7 @@ def select_altitude_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def municipality_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Population, area, altitude, neighbours and mailboxes per municipality, for search and maps."""
+    """Population, area, altitude, neighbours and mailboxes per municipality, for maps."""
     tables = Tables(spark, data_dir)
     municipalities, outlines = materialize_all(
         territories.current_municipalities(tables, VINTAGE),

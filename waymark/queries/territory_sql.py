@@ -5,7 +5,9 @@ from waymark.queries.common_sql import LEXICON, department, unanimous
 from waymark.queries.lineage_sql import MERGER_MEMBERS, MUNICIPALITY_EVENTS
 from waymark.queries.loads_sql import EXTRACT_ALTITUDES, LOAD_ADMIN_HIERARCHY, LOAD_GROUPINGS
 
-BOUNDARY_NAME = "regexp_replace(regexp_replace(municipality_name, '^[¼½]', 'Oe'), '[¼½]', 'oe', 'g')"
+BOUNDARY_NAME = (
+    "regexp_replace(regexp_replace(municipality_name, '^[¼½]', 'Oe'), '[¼½]', 'oe', 'g')"
+)
 
 
 def listed(level: str, vintage: int) -> str:

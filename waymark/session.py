@@ -13,7 +13,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A capital can hold a third of all rows: split its join partitions even at the cost of a shuffle.
+    # A capital can hold a third of all rows: split its join partitions even if a shuffle follows.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -46,7 +46,9 @@ _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session with the recommended settings; ``settings`` override them."""
     builder = SparkSession.builder.appName("waymark")
     if master:

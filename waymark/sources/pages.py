@@ -66,7 +66,7 @@ def extract_releases(downloads: DataFrame) -> DataFrame:
 
 
 def _figure_after(markers: tuple[str, ...]) -> Column:
-    """The integer, possibly signed and spaced, after the first occurrence of each marker in turn."""
+    """The integer, possibly signed and spaced, after the first of each marker in turn."""
     lead_up = "".join(rf"(?>.*?\Q{marker}\E)" for marker in markers)
     figure = replace_text(F.regexp_extract("text", rf"(?s)\A{lead_up}([0-9 -]*)", 1), " ", "")
     return F.regexp_extract(figure, "^-?[0-9]{1,9}$", 0).try_cast("int")

@@ -89,7 +89,9 @@ class RunLog:
         return run
 
     def _end(self, run: Mapping, status: str, rows: int | None = None) -> None:
-        self._store({**run, "run_status": status, "ended_at": _now(), "rows_processed": rows}, step=1)
+        self._store(
+            {**run, "run_status": status, "ended_at": _now(), "rows_processed": rows}, step=1
+        )
 
     def _store(self, run: Mapping, step: int) -> None:
         name = f"{run['run_id']:019d}-{step}-{run['run_status']}.json"

@@ -86,7 +86,11 @@ class Warehouse:
         return self._frame(table, manifest) if manifest.version else like.limit(0)
 
     def replace(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), batch: str | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        batch: str | None = None,
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return the stored table."""
         empty = _Manifest(self.version(table), rows.schema.jsonValue(), partition_by=partition_by)
@@ -138,7 +142,9 @@ class Warehouse:
             return self.replace(table, merged, manifest.partition_by, batch)
         return self._write(table, replace(manifest, keys=keys), "change_sets", changes, batch)
 
-    def load(self, table: str, rows: DataFrame, mode: LoadMode, batch: str | None = None) -> DataFrame:
+    def load(
+        self, table: str, rows: DataFrame, mode: LoadMode, batch: str | None = None
+    ) -> DataFrame:
         """Write rows in the given mode. Only ``REPLACE_TABLE`` may change the stored columns."""
         if mode == LoadMode.APPEND:
             return self.append(table, rows, batch)

@@ -38,7 +38,7 @@ def latest_states(movements: DataFrame) -> DataFrame:
 def track_addresses(
     store: Warehouse, movements: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert the states that each batch of a stream of movements changes into ``address_states``."""
+    """Upsert the states that each batch of movements changes into ``address_states``."""
 
     def upsert(states: DataFrame, _: str) -> None:
         # Spark saves its state as the batch is read, so even a repeated batch is written in full.
