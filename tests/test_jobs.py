@@ -15,7 +15,7 @@ from waymark.operators import addresses, quality
 from waymark.operators.dictionary.entries import label_dictionary, register_labels
 from waymark.operators.matching.settings import MatchSettings, Register
 from waymark.operators.runs import stale_datasets
-from waymark.operators.spatial.repairing import snap_borders
+from waymark.operators.spatial.snapping import snap_borders
 from waymark.operators.territory.measures import population_totals
 from waymark.plans import dictionaries, geometry, loading, publishing, repairs, territories
 from waymark.plans.matching import STEPS, MatchJob

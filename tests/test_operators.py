@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, make_table, rows_of, tuples_of
 from waymark.functions.outlines import OUTLINE_TYPE, RING_TYPE, plane_area
-from waymark.operators import lineage, runs
+from waymark.operators import runs
 from waymark.operators.addresses import address_view
 from waymark.operators.changes import snapshot_diff
+from waymark.operators.lineage.events import conform_events
+from waymark.operators.lineage.feeds import chain_feeds, feed_events
+from waymark.operators.lineage.paths import follow_codes
 from waymark.operators.matching.cascade import match_rows
 from waymark.operators.matching.keys import STREET
 from waymark.operators.matching.settings import MatchSettings, Register
 from waymark.operators.matching.standardize import standardize
-from waymark.operators.spatial import coverage, points, repairing
+from waymark.operators.spatial import coverage, fragments, points
 from waymark.operators.territory.building import override_parents
 from waymark.operators.territory.levels import FRANCE
 from waymark.operators.territory.navigation import select_territories
@@ -65,14 +68,14 @@ def test_a_second_feed_continues_the_first_and_dates_can_be_corrected(spark):
     corrections = spark.createDataFrame(
         [("00002", date(2061, 1, 1), date(2016, 1, 1))], ["code_after", "effective", "corrected"]
     )
-    official = lineage.conform_events(make_table(spark, "code_events", [change]), corrections)
+    official = conform_events(make_table(spark, "code_events", [change]), corrections)
     feed = spark.createDataFrame(
         [(date(2015, 1, 1), "00009", ["00001"]), (date(2019, 1, 1), "00003", ["00002", "00004"])],
         ["effective", "new_code", "old_codes"],
     )
-    events = lineage.chain_feeds(official, lineage.feed_events(feed))
+    events = chain_feeds(official, feed_events(feed))
     starts = spark.createDataFrame([("00001", date(2010, 1, 1))], ["start_code", "start_date"])
-    followed = lineage.follow_codes(starts, events, date(2020, 1, 1))
+    followed = follow_codes(starts, events, date(2020, 1, 1))
     assert tuples_of(followed, "end_code", "steps") == [("00003", 2)]
 
 
@@ -169,6 +172,6 @@ def test_an_absorbed_exclave_closes_its_hole(spark):
         ("B", 1, [[square(20.0, 0.0, 5.0)], [exclave]]),
     ]
     outlines = spark.createDataFrame(rows, f"code string, srid int, outline {OUTLINE_TYPE}")
-    merged = repairing.merge_pieces(repairing.assign_pieces(outlines, "code"), "code")
+    merged = fragments.merge_pieces(fragments.assign_pieces(outlines, "code"), "code")
     measured = merged.select("code", plane_area("outline"), F.size(F.flatten("outline")))
     assert tuples_of(measured) == [("A", 100.0, 1), ("B", 25.0, 1)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import geometry, labels
 from tests.support import assert_same_rows, rows_of, tuples_of
+from waymark.functions.boxes import BOX_TYPE
 from waymark.operators import graph, ranking
 from waymark.operators.addresses import sample_addresses
 from waymark.operators.matching import joins
@@ -19,8 +20,6 @@ from waymark.operators.spatial.joins import join_boxes
 from waymark.operators.spatial.thinning import thin_points
 from waymark.operators.spatial.voronoi import voronoi_cells
 
-BOX = "struct<x_min double, y_min double, x_max double, y_max double>"
-
 
 @pytest.fixture
 def rng():
@@ -133,7 +132,7 @@ def test_cells_that_reach_across_many_tiles(spark, rng):
     seeds = [
         ("A", (0.0, 0.0, 4000.0, 3000.0), n, *place) for n, place in enumerate(places.tolist())
     ]
-    schema = f"municipality_code string, frame {BOX}, seed_id long, x double, y double"
+    schema = f"municipality_code string, frame {BOX_TYPE}, seed_id long, x double, y double"
     cells = voronoi_cells(spark.createDataFrame(seeds, schema), tile=50.0).collect()
     assert len(cells) == len(seeds)
     assert sum(geometry.signed_area(cell.ring) for cell in cells) == pytest.approx(4000 * 3000)
@@ -154,7 +153,7 @@ def test_boxes_of_very_different_sizes_meet_once(spark, rng):
 
     left, right = list(boxes()), list(boxes())
     frames = (
-        spark.createDataFrame(rows, f"{s}_no int, {s} {BOX}")
+        spark.createDataFrame(rows, f"{s}_no int, {s} {BOX_TYPE}")
         for s, rows in zip("ab", (left, right))
     )
     expected = [

@@ -42,6 +42,11 @@ class MatchSettings:
     rare_word_uses: int = 10
     """A word is rare if at most this many distinct labels use it as a name."""
 
+    @property
+    def total_weight(self) -> float:
+        """What a pivot word's weighted rating is divided by."""
+        return self.similarity_weight + self.rarity_weight + self.role_weight
+
 
 @dataclass
 class Register:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from waymark.execution import expand_rows, materialize, materialize_all, spread
 from waymark.functions.aggregates import distinct_values
+from waymark.functions.boxes import box_area, outline_box, overlap
 from waymark.functions.outlines import RING_TYPE, ellipsoid_area, plane_area
 from waymark.functions.projection import LOCAL_SRIDS
 from waymark.functions.similarity import rounded
 from waymark.operators.ranking import first_rows
 from waymark.operators.spatial.dissolving import dissolve
-from waymark.operators.spatial.edges import ENDS, LENGTH, outline_box, ring_edges, undirected
+from waymark.operators.spatial.edges import ENDS, LENGTH, ring_edges, undirected
 from waymark.operators.spatial.joins import join_boxes
 from waymark.operators.territory.rollup import TERRITORY_KEYS, at_every_level, roll_up
 
@@ -95,19 +96,13 @@ def pair_by_envelope(sources: DataFrame, targets: DataFrame, code: str) -> DataF
         alike = outlines.groupBy("srid", outline_box().alias(name))
         return alike.agg(F.min(code).alias(f"{name}_code"))
 
-    def overlap(axis: str) -> str:
-        low, high = f"{axis}_min", f"{axis}_max"
-        return f"(least(source.{high}, target.{high}) - greatest(source.{low}, target.{low}))"
-
-    def area(box: str) -> str:
-        return f"({box}.x_max - {box}.x_min) * ({box}.y_max - {box}.y_min)"
-
-    dice = f"2 * {overlap('x')} * {overlap('y')} / ({area('source')} + {area('target')})"
+    shared = box_area(overlap("source", "target"))
+    dice = 2 * shared / (box_area("source") + box_area("target"))
     stored = materialize_all(boxes(sources, "source"), boxes(targets, "target"))
     overlaps = (
         join_boxes(*stored, ["srid"], ("source", "target"))
-        .where(f"{overlap('x')} > 0 AND {overlap('y')} > 0")
-        .selectExpr("source_code", "target_code", f"{dice} AS dice")
+        .where(shared > 0)
+        .select("source_code", "target_code", dice.alias("dice"))
     )
     best_first = rounded("dice", 9).desc()
     chosen = first_rows(overlaps, ["source_code"], [best_first, "target_code"])

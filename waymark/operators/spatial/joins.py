@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.execution import materialize, never_broadcast
-from waymark.operators.spatial.edges import ENDS
+from waymark.functions.boxes import point_box
+from waymark.operators.spatial.edges import ENDS, side_of
+
+CELL_KEYS = ["cell_x", "cell_y"]
+
+
+def in_grid_cells(frame: DataFrame, box: str, size: str | float) -> DataFrame:
+    """Repeat each row for every ``cell_x``, ``cell_y`` of a square grid that its box touches."""
+    for axis in "xy":
+        cells = f"sequence(floor({box}.{axis}_min / {size}), floor({box}.{axis}_max / {size}))"
+        frame = frame.withColumn(f"cell_{axis}", F.expr(f"explode({cells})"))
+    return frame
 
 
 def join_boxes(
@@ -34,59 +45,36 @@ def join_larger_boxes(
     a, b = boxes
     # Cell sizes are powers of four, so there are only a few.
     sizes = large.selectExpr(f"collect_set({_cell_size(b)})").first()[0]
-    grids = small.withColumn("cell_size", F.explode(F.lit(sizes).cast("array<double>")))
-    grids = grids.where(f"cell_size {'>' if strictly else '>='} {_cell_size(a)}")
-    filed = never_broadcast(_in_cells(large.withColumn("cell_size", F.expr(_cell_size(b))), b))
-    pairs = _in_cells(grids, a).join(filed, [*on, "cell_size", "cell_x", "cell_y"])
+    looking = small.withColumn("cell_size", F.explode(F.lit(sizes).cast("array<double>")))
+    looking = looking.where(f"cell_size {'>' if strictly else '>='} {_cell_size(a)}")
+    filed = in_grid_cells(large.selectExpr("*", f"{_cell_size(b)} AS cell_size"), b, "cell_size")
+
+    cell = ["cell_size", *CELL_KEYS]
+    pairs = in_grid_cells(looking, a, "cell_size").join(never_broadcast(filed), [*on, *cell])
     for axis in "xy":
         # Of the cells that two boxes share, only the one with their overlap's corner reports them.
         corner = f"greatest({a}.{axis}_min, {b}.{axis}_min)"
         pairs = pairs.where(f"{corner} <= least({a}.{axis}_max, {b}.{axis}_max)")
         pairs = pairs.where(f"floor({corner} / cell_size) = cell_{axis}")
-    return pairs.drop("cell_size", "cell_x", "cell_y")
+    return pairs.drop(*cell)
 
 
 def join_points_to_boxes(points: DataFrame, boxed: DataFrame, on: Sequence[str]) -> DataFrame:
     """Each point ``x``, ``y`` with each row of a stored table whose ``box`` holds it."""
-    spots = points.selectExpr("*", "struct(x AS x_min, y AS y_min, x AS x_max, y AS y_max) AS spot")
+    spots = points.withColumn("spot", point_box())
     return join_larger_boxes(spots, boxed, on, ("spot", "box")).drop("spot")
 
 
-def near_pairs(points: DataFrame, on: Sequence[str], radius: float) -> DataFrame:
-    """The ordered pairs of distinct positions within ``radius``, as structs ``a`` and ``b``.
-
-    Distances are rounded to the millimetre.
-    """
-    reach = radius + 0.001
-    cells = {axis: f"floor(({axis} + {{}}) / {2 * reach}D)" for axis in "xy"}
-    filed = points.selectExpr(
-        *on, "struct(*) AS b", *(f"{cell.format(0)} AS cell_{axis}" for axis, cell in cells.items())
-    )
-    looking = points.selectExpr(*on, "x", "y", "struct(*) AS a")
-    for axis, cell in cells.items():
-        around = f"explode(sequence({cell.format(-reach)}, {cell.format(reach)}))"
-        looking = looking.withColumn(f"cell_{axis}", F.expr(around))
-    return (
-        looking.join(filed, [*on, "cell_x", "cell_y"])
-        .where(f"(a.x != b.x OR a.y != b.y) AND hypot(a.x - b.x, a.y - b.y) < {radius + 0.0005}D")
-        .select("a", "b")
-    )
+def join_near(left: DataFrame, right: DataFrame, on: Sequence[str], radius: float) -> DataFrame:
+    """The pairs of points within ``radius``, to the millimetre, as structs ``a`` and ``b``."""
+    reach = radius + 0.0005
 
+    def side(points: DataFrame, name: str, margin: float) -> DataFrame:
+        rows = points.select(*on, F.struct("*").alias(name), point_box(margin).alias("box"))
+        return in_grid_cells(rows, "box", 4 * reach).drop("box")
 
-def side_of(edge: str, x: str, y: str) -> str:
-    """SQL that is positive if the point is left of the edge struct, and 0 if it is in line."""
-    x1, y1, x2, y2 = (f"{edge}.{end}" for end in ENDS)
-    return f"(({x2} - {x1}) * ({y} - {y1}) - ({y2} - {y1}) * ({x} - {x1}))"
-
-
-def edges_cross(a: str, b: str) -> str:
-    """SQL for whether two edge structs cross at a single point that is interior to both."""
-
-    def separates(edge: str, other: str) -> str:
-        start, end = (side_of(edge, f"{other}.x{n}", f"{other}.y{n}") for n in (1, 2))
-        return f"{start} * {end} < 0"
-
-    return f"{separates(a, b)} AND {separates(b, a)}"
+    pairs = side(left, "a", reach).join(side(right, "b", 0.0), [*on, *CELL_KEYS])
+    return pairs.where(f"pow(a.x - b.x, 2) + pow(a.y - b.y, 2) < {reach**2}D").select("a", "b")
 
 
 class ShapeIndex:
@@ -135,12 +123,3 @@ class ShapeIndex:
 def _cell_size(box: str) -> str:
     extent = f"greatest({box}.x_max - {box}.x_min, {box}.y_max - {box}.y_min, 8)"
     return f"pow(4, ceil(log(4, {extent} / 2)))"
-
-
-def _in_cells(frame: DataFrame, box: str) -> DataFrame:
-    for axis in "xy":
-        cells = (
-            f"sequence(floor({box}.{axis}_min / cell_size), floor({box}.{axis}_max / cell_size))"
-        )
-        frame = frame.withColumn(f"cell_{axis}", F.explode(F.expr(cells)))
-    return frame

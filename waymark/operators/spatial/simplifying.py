@@ -14,15 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.execution import expand_rows, materialize, materialize_counted, spread
+from waymark.functions.boxes import vertex_box
 from waymark.functions.outlines import RING_TYPE
-from waymark.operators.spatial.edges import (
-    ENDS,
-    collect_outlines,
-    ring_edges,
-    undirected,
-    vertex_box,
-)
-from waymark.operators.spatial.joins import join_points_to_boxes, side_of
+from waymark.operators.spatial.edges import ENDS, collect_outlines, ring_edges, side_of, undirected
+from waymark.operators.spatial.joins import join_points_to_boxes
 from waymark.operators.spatial.plane import as_points, ring_contains, segment_distances
 
 TOLERANCE_M = 100.0

@@ -14,8 +14,8 @@ from waymark.execution import (
     materialize_counted,
     union_all,
 )
-from waymark.operators.spatial.joins import near_pairs
-from waymark.operators.spatial.locating import OUTLINE_KEYS
+from waymark.operators.spatial.edges import OUTLINE_KEYS
+from waymark.operators.spatial.joins import join_near
 
 SPACING_M = 5.0
 MOST_LINKS_PER_BLOCK = 10_000_000
@@ -36,10 +36,11 @@ def thin_points(
             F.expr("min(point_id) AS seed_id"), F.expr("count(*) AS points")
         )
     )
+    places = positions.drop("points")
     links, remaining = materialize_counted(
-        near_pairs(positions.drop("points"), OUTLINE_KEYS, spacing).selectExpr(
-            "a.municipality_code", "a.x", "a.seed_id", "b.seed_id AS other"
-        )
+        join_near(places, places, OUTLINE_KEYS, spacing)
+        .selectExpr("a.municipality_code", "a.x", "a.seed_id", "b.seed_id AS other")
+        .where("seed_id != other")
     )
     crowding = links.groupBy("seed_id").agg(F.expr("count(*) AS neighbours"))
     kept = positions.join(crowding, "seed_id", "left").fillna(0, ["neighbours"])

@@ -6,34 +6,29 @@ tile. Only a seed inside one of the circles drawn around the cell's corners thro
 can cut it further, so the few cells whose circles reach beyond that visit the tiles they reach.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.execution import expand_rows, materialize, materialize_counted, spread, union_all
-from waymark.functions.outlines import RING_TYPE
+from waymark.functions.boxes import box, covers, outline_box, overlap, point_box, vertex_box
+from waymark.functions.similarity import rounded
 from waymark.operators.ranking import first_rows
-from waymark.operators.spatial.edges import outline_box, vertex_box
-from waymark.operators.spatial.joins import join_points_to_boxes
-from waymark.operators.spatial.locating import OUTLINE_KEYS
-from waymark.operators.spatial.plane import as_points
-from waymark.operators.spatial.thinning import thin_points
+from waymark.operators.spatial.carving import CELL_SCHEMA, carve_cells
+from waymark.operators.spatial.edges import OUTLINE_KEYS
+from waymark.operators.spatial.joins import (
+    CELL_KEYS,
+    in_grid_cells,
+    join_near,
+    join_points_to_boxes,
+)
+from waymark.operators.spatial.thinning import SPACING_M, thin_points
 
 TILE_M = 2000.0
 
-# Cells are carved in exact integer arithmetic, so that adjacent cells get the very same corners.
-_UNITS_PER_M = 10**6
-_FIRST_LOOK = 100 * _UNITS_PER_M
-_CUTS_AT_ONCE = 6
-
-_BOX_TYPE = "struct<x_min: double, y_min: double, x_max: double, y_max: double>"
-_CELL_SCHEMA = f"""
-    municipality_code string, frame {_BOX_TYPE}, seed_id bigint, x double, y double,
-    ring {RING_TYPE}, cutters array<array<bigint>>, circles {_BOX_TYPE}"""
-_TILE_KEYS = ["municipality_code", "frame", "tile_x", "tile_y"]
-_VISITORS = "collect_list(struct(seed_id, x, y, cutters)) AS cells"
+_HALO_SHARE = 0.25
+_TILE_KEYS = ["municipality_code", "frame", *CELL_KEYS]
 
 
 def labelled_cells(points: DataFrame, outlines: DataFrame, margin: float = 0.0) -> DataFrame:
@@ -42,24 +37,11 @@ def labelled_cells(points: DataFrame, outlines: DataFrame, margin: float = 0.0)
     The cells tile the bounding box of the municipality's outline, widened by ``margin``. A cell
     goes to the zone whose points in it have the greatest summed precision.
     """
-    frames = outlines.select(
-        *OUTLINE_KEYS, outline_box().alias("box"), outline_box(margin).alias("frame")
-    )
-    framed = materialize(
-        points.where("zone_active")
-        .join(frames, OUTLINE_KEYS)
-        .where("x BETWEEN box.x_min AND box.x_max AND y BETWEEN box.y_min AND box.y_max")
-        .select("point_id", *OUTLINE_KEYS, "area_code", "geo_class", "x", "y")
-    )
-    zones = framed.groupBy("municipality_code").agg(
-        F.expr("min(area_code) != max(area_code) AS several")
-    )
-    members = materialize(framed.join(zones.where("several"), "municipality_code", "left_semi"))
+    members = _contested_points(points, outlines)
+    frames = outlines.select(*OUTLINE_KEYS, outline_box(margin).alias("frame"))
     cells = voronoi_cells(thin_points(members).join(frames, OUTLINE_KEYS))
-
-    distance = F.expr("floor(hypot(x - seed_x, y - seed_y) * 1000 + 0.5)")
     votes = (
-        nearest_cells(members, cells, ["point_id"], distance)
+        _with_nearest_seed(members, cells)
         .groupBy("seed_id", "area_code")
         .agg(F.expr("sum(geo_class) AS weight"), F.expr("count(*) AS points"))
         .groupBy("seed_id")
@@ -71,155 +53,106 @@ def labelled_cells(points: DataFrame, outlines: DataFrame, margin: float = 0.0)
     return cells.join(votes, "seed_id")
 
 
-def nearest_cells(
-    points: DataFrame, cells: DataFrame, keys: list[str], distance: Column
-) -> DataFrame:
-    """Join each point, named by ``keys``, to the stored cell whose seed is nearest."""
-    boxed = cells.withColumn("box", vertex_box("ring", margin=1.0)).drop("ring")
-    boxed = boxed.withColumnsRenamed({"x": "seed_x", "y": "seed_y"})
-    return first_rows(
-        join_points_to_boxes(points, boxed, ["municipality_code"]), keys, [distance, "seed_id"]
-    )
-
-
 def voronoi_cells(seeds: DataFrame, tile: float = TILE_M) -> DataFrame:
     """Per ``seed_id``, the ``ring`` around the part of its ``frame`` that is nearest to it."""
-
-    def tile_of(axis: str, position: str) -> str:
-        return f"floor(({position} - frame.{axis}_min) / {tile}D)"
-
-    def in_tiles(frame: DataFrame, low: str, high: str) -> DataFrame:
-        for axis in "xy":
-            first = tile_of(axis, f"greatest({low.format(axis)}, frame.{axis}_min)")
-            last = tile_of(axis, f"least({high.format(axis)}, frame.{axis}_max)")
-            frame = frame.withColumn(f"tile_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
-        return frame
-
-    def circles_leave(low: str, high: str) -> str:
-        sides = (
-            f"circles.{a}_min < {low.format(a)} OR circles.{a}_max > {high.format(a)}" for a in "xy"
-        )
-        return f"({' OR '.join(sides)})"
-
-    halo = tile / 8
-    is_home = " AND ".join(f"tile_{axis} = {tile_of(axis, axis)}" for axis in "xy")
+    home_x, home_y = _home_tile(tile)
+    is_home = ((home_x == F.col("cell_x")) & (home_y == F.col("cell_y"))).alias("is_home")
     tiles = materialize(
-        spread(in_tiles(seeds, f"{{0}} - {halo}", f"{{0}} + {halo}"), *_TILE_KEYS)
+        _in_tiles(seeds, overlap("frame", point_box(_HALO_SHARE * tile)), tile)
         .groupBy(_TILE_KEYS)
-        .agg(F.expr(f"collect_list(struct(seed_id, x, y, {is_home} AS is_home)) AS seeds"))
-    )
-    visits = spread(tiles, *_TILE_KEYS).selectExpr(
-        "*", "filter(seeds, seed -> seed.is_home) AS cells"
+        .agg(F.collect_list(F.struct("seed_id", "x", "y", is_home)).alias("seeds"))
     )
-    corner = f"frame.{{0}}_min + {tile_of('{0}', '{0}')} * {tile}D"
-    is_open = circles_leave(f"{corner} - {halo}", f"{corner} + {tile + halo}")
+    work = spread(tiles, *_TILE_KEYS).selectExpr("*", "filter(seeds, s -> s.is_home) AS cells")
+    searched, reach = _home_surroundings(tile), 4 * tile
     settled = []
-    reach = 4 * tile
     while True:
-        cells, still_open = materialize_counted(
-            expand_rows(visits, _carve_cells, _CELL_SCHEMA), is_open
-        )
-        settled.append(cells.where(f"NOT {is_open}"))
+        cells = expand_rows(work, carve_cells, CELL_SCHEMA)
+        cells = cells.withColumn("is_open", ~covers(searched, "circles"))
+        cells, still_open = materialize_counted(cells, "is_open")
+        settled.append(cells.where("NOT is_open"))
         if not still_open:
             return union_all(settled).select("municipality_code", "seed_id", "x", "y", "ring")
-
-        low, high = f"{{0}} - {reach}D", f"{{0}} + {reach}D"
-        abroad = (
-            in_tiles(
-                cells.where(is_open), f"circles.{{0}}_min, {low}", f"circles.{{0}}_max, {high}"
-            )
-            .groupBy(
-                *_TILE_KEYS, *(F.expr(f"{tile_of(axis, axis)} AS home_{axis}") for axis in "xy")
-            )
-            .agg(F.expr(_VISITORS))
-            .join(tiles, _TILE_KEYS)
-        )
-        visits = (
-            expand_rows(spread(abroad, *_TILE_KEYS, "home_x", "home_y"), _carve_cells, _CELL_SCHEMA)
-            .groupBy("municipality_code", "frame", "seed_id", "x", "y")
-            .agg(F.expr("flatten(collect_list(cutters)) AS cutters"))
-            .selectExpr(
-                "municipality_code", "frame", "array(struct(seed_id, x, y, cutters)) AS cells"
-            )
-        )
-        is_open = circles_leave(low, high)
-        reach *= 8
+        searched, reach = point_box(reach), 8 * reach
+        work = _visit_tiles(cells.where("is_open"), overlap("circles", searched), tiles, tile)
 
 
-class _Cell:
-    """A convex cell with its seed at the origin.
+def nearest_cells(
+    points: DataFrame, cells: DataFrame, keys: Sequence[str], decimals: int
+) -> DataFrame:
+    """Join each point, named by ``keys``, to the stored cell whose seed is nearest.
 
-    Each side is a line ``a·x + b·y = c``, stored with its first corner ``(x / w, y / w)``.
+    Distances are compared to so many ``decimals``, and ties go to the smallest ``seed_id``.
     """
+    boxed = cells.withColumn("box", vertex_box("ring", margin=1.0)).drop("ring")
+    boxed = boxed.withColumnsRenamed({"x": "seed_x", "y": "seed_y"})
+    return _nearest(join_points_to_boxes(points, boxed, ["municipality_code"]), keys, decimals)
 
-    def __init__(self, west: int, south: int, east: int, north: int):
-        self.lines = [(0, -1, -south), (1, 0, east), (0, 1, north), (-1, 0, -west)]
-        self.corners = [(west, south, 1), (east, south, 1), (east, north, 1), (west, north, 1)]
-
-    def cut(self, dx: int, dy: int) -> None:
-        """Keep the part that is no nearer to the seed at this offset than to the origin."""
-        line = a, b, c = 2 * dx, 2 * dy, dx * dx + dy * dy
-        excess = [a * x + b * y - c * w for x, y, w in self.corners]
-        if max(excess) <= 0:
-            return
-        start = next(i for i, over in enumerate(excess) if over < 0 <= excess[i - 1])
-        count = sum(over < 0 for over in excess)
-        lines = (self.lines * 2)[start : start + count]
-        corners = (self.corners * 2)[start : start + count]
-        returning = self.lines[start - 1]
-        self.lines = [*lines, line, returning]
-        self.corners = [*corners, _meet(lines[-1], line), _meet(line, returning)]
-
-    def carve(self, seed: np.ndarray, others: np.ndarray) -> None:
-        """Cut by all the ``others``, sorted by x, in widening circles until none can matter."""
-        searched, look = 0, _FIRST_LOOK
-        while len(others) and searched < 2 * np.hypot(*self.outline().T).max():
-            first, last = np.searchsorted(others[:, 0], (seed[0] - look, seed[0] + look + 1))
-            offsets = others[first:last] - seed
-            distances = np.hypot(*offsets.T)
-            queue = np.flatnonzero((distances > searched) & (distances <= look))
-            queue = queue[distances[queue].argsort()]
-            while len(queue):
-                for offset in offsets[queue[:_CUTS_AT_ONCE]].tolist():
-                    self.cut(*offset)
-                queue = queue[_CUTS_AT_ONCE:]
-                farthest = (offsets[queue] @ self.outline().T).max(axis=1)
-                queue = queue[2.000001 * farthest > distances[queue] ** 2]
-            searched, look = look, 4 * look
-
-    def outline(self) -> np.ndarray:
-        """The corners, in floating point."""
-        return np.array([(x / w, y / w) for x, y, w in self.corners])
-
-
-def _meet(first: tuple[int, int, int], second: tuple[int, int, int]) -> tuple[int, int, int]:
-    (a1, b1, c1), (a2, b2, c2) = first, second
-    return c1 * b2 - c2 * b1, a1 * c2 - a2 * c1, a1 * b2 - a2 * b1
-
-
-def _carve_cells(row: dict) -> Iterator[dict]:
-    """Carve each of the row's ``cells`` by its known ``cutters`` and by the row's ``seeds``."""
-    frame = np.array(list(row["frame"].values())).reshape(2, 2)
-    others = np.rint(as_points(row.get("seeds", [])) * _UNITS_PER_M).astype(np.int64)
-    others = np.asfortranarray(others[others[:, 0].argsort()])
-    for visitor, position in zip(row["cells"], as_points(row["cells"])):
-        seed = np.rint(position * _UNITS_PER_M).astype(np.int64)
-        cell = _Cell(*(np.rint(frame * _UNITS_PER_M).astype(np.int64) - seed).ravel().tolist())
-        for offset in visitor.get("cutters", []):
-            cell.cut(*offset)
-        cell.carve(seed, others)
-
-        corners = cell.outline() / _UNITS_PER_M
-        radii = np.hypot(*corners.T)[:, None]
-        circles = (
-            np.array([(corners - radii).min(axis=0), (corners + radii).max(axis=0)]) + position
-        )
-        seed_x, seed_y = seed.tolist()
-        yield row | visitor | {
-            "ring": [
-                ((x + seed_x * w) / (w * _UNITS_PER_M), (y + seed_y * w) / (w * _UNITS_PER_M))
-                for x, y, w in cell.corners
-            ],
-            "cutters": [(a // 2, b // 2) for a, b, _ in cell.lines if abs(a) + abs(b) > 1],
-            "circles": tuple(circles.clip(*frame).ravel().tolist()),
-        }
+
+def _nearest(pairs: DataFrame, keys: Sequence[str], decimals: int) -> DataFrame:
+    distance = rounded(F.expr("hypot(x - seed_x, y - seed_y)"), decimals)
+    return first_rows(pairs, keys, [distance, "seed_id"])
+
+
+def _contested_points(points: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The points of active zones within their outline's box, where they are of several zones."""
+    framed = materialize(
+        points.where("zone_active")
+        .join(outlines.select(*OUTLINE_KEYS, outline_box().alias("box")), OUTLINE_KEYS)
+        .where(covers("box", point_box()))
+        .select("point_id", *OUTLINE_KEYS, "area_code", "geo_class", "x", "y")
+    )
+    zones = framed.groupBy("municipality_code").agg(F.expr("count(DISTINCT area_code) AS zones"))
+    return materialize(framed.join(zones.where("zones > 1"), "municipality_code", "left_semi"))
+
+
+def _with_nearest_seed(points: DataFrame, cells: DataFrame) -> DataFrame:
+    """Nearly every point has a seed within a few metres; only the rest look for their cell."""
+    pairs = join_near(points, cells.drop("ring"), ["municipality_code"], 2 * SPACING_M)
+    pairs = pairs.selectExpr("a.*", "b.seed_id", "b.x AS seed_x", "b.y AS seed_y")
+    close = _nearest(pairs, ["point_id"], decimals=3).select("point_id", "seed_id")
+    placed, unplaced = materialize_counted(
+        points.join(close, "point_id", "left"), "seed_id IS NULL"
+    )
+    if not unplaced:
+        return placed
+    remote = placed.where("seed_id IS NULL").drop("seed_id")
+    remote = nearest_cells(remote, cells, ["point_id"], decimals=3).select(placed.columns)
+    return placed.where("seed_id IS NOT NULL").union(remote)
+
+
+def _home_tile(tile: float) -> tuple[Column, Column]:
+    """The tile of the row's own seed. Tiles count from the corner of the frame."""
+    return tuple(F.expr(f"floor(({axis} - frame.{axis}_min) / {tile}D)") for axis in "xy")
+
+
+def _home_surroundings(tile: float) -> Column:
+    """The box of the seed's own tile and its halo."""
+    home_x, home_y = _home_tile(tile)
+    west = F.col("frame.x_min") + (home_x - _HALO_SHARE) * tile
+    south = F.col("frame.y_min") + (home_y - _HALO_SHARE) * tile
+    side = (1 + 2 * _HALO_SHARE) * tile
+    return box(west, south, west + side, south + side)
+
+
+def _in_tiles(rows: DataFrame, region: Column, tile: float) -> DataFrame:
+    """Repeat each row for every tile that its region touches."""
+    sides = (f"region.{axis}_{end} - frame.{axis}_min" for end in ("min", "max") for axis in "xy")
+    shifted = rows.withColumn("region", region).withColumn("region", box(*map(F.expr, sides)))
+    return in_grid_cells(shifted, "region", tile)
+
+
+def _visit_tiles(cells: DataFrame, region: Column, tiles: DataFrame, tile: float) -> DataFrame:
+    """Let the tiles in each cell's region cut it, and gather all its cutters for a last carving."""
+    cell = "struct(seed_id, x, y, cutters)"
+    visits = (
+        _in_tiles(cells, region, tile)
+        .groupBy(*_TILE_KEYS, F.array(*_home_tile(tile)).alias("home"))
+        .agg(F.expr(f"collect_list({cell}) AS cells"))
+        .join(tiles, _TILE_KEYS)
+    )
+    return (
+        expand_rows(spread(visits, *_TILE_KEYS, "home"), carve_cells, CELL_SCHEMA)
+        .groupBy("municipality_code", "frame", "seed_id", "x", "y")
+        .agg(F.expr("flatten(collect_set(cutters)) AS cutters"))
+        .selectExpr("municipality_code", "frame", f"array({cell}) AS cells")
+    )

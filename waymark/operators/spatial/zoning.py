@@ -1,26 +1,36 @@
 """Divide municipality outlines among their zones, following where the zones' points lie.
 
-The overlay is a join of two edge tables: the borders between Voronoi cells of different zones, and
-the *rim* edges of the outlines. Both are split where they cross. Border pieces inside the outline
-and rim pieces, each given to the zone of its nearest seed, then make up the zones' rings.
+The overlay is a join of two edge tables: the *borders* between Voronoi cells of different zones,
+and the *rim* edges of the outlines. Both are split where they cross. Border pieces inside the
+outline and rim pieces, each given to the zone of its nearest seed, then make up the zones' rings.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import concurrently, materialize, materialize_all, union_all
+from waymark.execution import concurrently, materialize, materialize_all
+from waymark.functions.boxes import edge_box
 from waymark.operators.ranking import first_rows
 from waymark.operators.spatial.dissolving import dissolve
-from waymark.operators.spatial.edges import ENDS, edge_box, reverse_edges, ring_edges, undirected
-from waymark.operators.spatial.joins import ShapeIndex, edges_cross, join_boxes, side_of
-from waymark.operators.spatial.locating import OUTLINE_KEYS
+from waymark.operators.spatial.edges import (
+    ENDS,
+    OUTLINE_KEYS,
+    edges_cross,
+    reverse_edges,
+    ring_edges,
+    side_of,
+    undirected,
+)
+from waymark.operators.spatial.joins import ShapeIndex, join_boxes
 from waymark.operators.spatial.voronoi import labelled_cells, nearest_cells
 
-# Borders are shifted by this fraction of a millimetre, in a direction that no surveyed line has.
+# Borders are shifted by this fraction of a millimetre, in a direction that no mapped line has.
 # They then cross the rim properly, and never run along it or through one of its vertices.
 _NUDGE_M = {"x": 0.000_314_159, "y": 0.000_173_205}
 _FRAME_MARGIN_M = 1.0
-_MIDPOINT = ("(x1 + x2) / 2 AS x", "(y1 + y2) / 2 AS y")
+
+# A side is an undirected edge of a zone, which lies on its left if the side is ``forward``.
+_SIDE = ["area_code", "forward", *ENDS]
 
 
 def draw_zones(points: DataFrame, areas: DataFrame, outlines: DataFrame) -> DataFrame:
@@ -30,54 +40,33 @@ def draw_zones(points: DataFrame, areas: DataFrame, outlines: DataFrame) -> Data
     points takes the WHOLE outline and the others NONE. A vertex that a border adds to the rim is
     added to the neighbour's side too, so the zones form a coverage if the outlines did.
     """
-    spark = points.sparkSession
-    columns = ["point_id", *OUTLINE_KEYS, "area_code", "zone_active", "geo_class", "x", "y"]
     points, outlines = materialize_all(
-        points.select(columns),
+        points.select("point_id", *OUTLINE_KEYS, "area_code", "zone_active", "geo_class", "x", "y"),
         outlines.select(*OUTLINE_KEYS, "outline"),
     )
     cells, rims = materialize_all(
         labelled_cells(points, outlines, _FRAME_MARGIN_M).drop("points"),
         ring_edges(outlines, OUTLINE_KEYS, oriented=True).select(*OUTLINE_KEYS, *ENDS),
     )
-    zones, borders, index = concurrently(
-        spark,
+    zones, borders, interiors = concurrently(
+        points.sparkSession,
         lambda: materialize(_zone_sources(points, areas, outlines, cells)),
         lambda: materialize(_zone_borders(cells)),
         lambda: ShapeIndex(rims, ["municipality_code"]),
     )
-    rims = undirected(rims)
-    crossings = materialize(_crossings(borders, rims))
-
-    inner = _split(
-        borders, crossings.select("municipality_code", "border.*", "cut"), "municipality_code"
-    )
-    inner = index.containing(inner.selectExpr("*", *_MIDPOINT)).selectExpr(
-        *ENDS, "stack(2, left_zone, true, right_zone, false) AS (area_code, forward)"
-    )
-    outer = _split(
-        rims, crossings.select("srid", "rim.*", "cut"), "srid"
-    ).selectExpr("*", *_MIDPOINT)
-    outer = outer.withColumns({axis: F.col(axis) - shift for axis, shift in _NUDGE_M.items()})
-    distance = F.expr("hypot(x - seed_x, y - seed_y)")
-    sides = union_all(
-        frame.select("area_code", "forward", *ENDS)
-        for frame in (
-            inner,
-            nearest_cells(outer, cells, ["municipality_code", "forward", *ENDS], distance),
-            outer.join(zones.where("drawn_from = 'WHOLE'"), OUTLINE_KEYS),
-        )
-    )
-    drawn = dissolve(reverse_edges(sides, "NOT forward").drop("forward"), ["area_code"])
-    return zones.join(drawn.select("area_code", "outline"), "area_code", "left")
+    crossings = materialize(_crossings(borders, undirected(rims)))
+    inner = _inner_sides(borders, crossings, interiors)
+    outer = _outer_sides(undirected(rims), crossings, cells, zones)
+    edges = reverse_edges(inner.union(outer), "NOT forward").drop("forward")
+    drawn = dissolve(edges, ["area_code"]).select("area_code", "outline")
+    return zones.join(drawn, "area_code", "left")
 
 
 def _zone_sources(
     points: DataFrame, areas: DataFrame, outlines: DataFrame, cells: DataFrame
 ) -> DataFrame:
-    zones = (
-        areas.where("active").join(outlines, "municipality_code").select("area_code", *OUTLINE_KEYS)
-    )
+    """The active zones of outlined municipalities, with what they are ``drawn_from``."""
+    zones = areas.where("active").join(outlines, "municipality_code")
     counted = zones.join(points.groupBy("area_code").count(), "area_code", "left")
     main = first_rows(counted, ["municipality_code"], [F.desc_nulls_last("count"), "area_code"])
     divided = cells.selectExpr("municipality_code", "true AS is_divided").distinct()
@@ -85,7 +74,8 @@ def _zone_sources(
         zones.join(main.selectExpr("area_code", "true AS is_main"), "area_code", "left")
         .join(divided, "municipality_code", "left")
         .selectExpr(
-            *zones.columns,
+            "area_code",
+            *OUTLINE_KEYS,
             "if(is_divided, 'CELLS', if(is_main, 'WHOLE', 'NONE')) AS drawn_from",
         )
     )
@@ -108,33 +98,54 @@ def _zone_borders(cells: DataFrame) -> DataFrame:
 
 def _crossings(borders: DataFrame, rims: DataFrame) -> DataFrame:
     """Each ``border`` and ``rim`` edge that cross, and the one ``cut`` point that both get."""
-    pairs = join_boxes(
-        borders.select(
-            "municipality_code", F.struct(*ENDS).alias("border"), edge_box().alias("border_box")
-        ),
-        rims.select(*OUTLINE_KEYS, F.struct(*ENDS).alias("rim"), edge_box().alias("rim_box")),
-        ["municipality_code"],
-        ("border_box", "rim_box"),
-    )
+
+    def packed(edges: DataFrame, name: str) -> DataFrame:
+        return edges.withColumns({name: F.struct(*ENDS), f"{name}_box": edge_box()}).drop(*ENDS)
+
+    borders, rims = packed(borders, "border"), packed(rims, "rim")
     start, end = side_of("border", "rim.x1", "rim.y1"), side_of("border", "rim.x2", "rim.y2")
-    x, y = (f"rim.{a}1 + (rim.{a}2 - rim.{a}1) * {start} / ({start} - {end}) AS {a}" for a in "xy")
-    crossing = pairs.where(edges_cross("border", "rim"))
-    return crossing.selectExpr(*OUTLINE_KEYS, "border", "rim", f"struct({x}, {y}) AS cut")
+    cut = "rim.x1 + (rim.x2 - rim.x1) * share AS x, rim.y1 + (rim.y2 - rim.y1) * share AS y"
+    return (
+        join_boxes(borders, rims, ["municipality_code"], ("border_box", "rim_box"))
+        .where(edges_cross("border", "rim"))
+        .selectExpr("*", f"{start} / ({start} - {end}) AS share")
+        .selectExpr(*OUTLINE_KEYS, "border", "rim", f"struct({cut}) AS cut")
+    )
+
 
+def _inner_sides(borders: DataFrame, crossings: DataFrame, interiors: ShapeIndex) -> DataFrame:
+    """The border pieces within the outline, once for the zone on either hand."""
+    cuts = crossings.select("municipality_code", "border.*", "cut")
+    pieces = interiors.containing(_split(borders, cuts))
+    both = "stack(2, left_zone, true, right_zone, false) AS (area_code, forward)"
+    return pieces.selectExpr(both, *ENDS).select(_SIDE)
 
-def _split(edges: DataFrame, cuts: DataFrame, key: str) -> DataFrame:
-    """Replace each edge by its pieces between the ``cut`` points that are listed for it."""
-    along = "hypot(cut.x - x1, cut.y - y1)"
-    listed = cuts.groupBy(key, *ENDS).agg(
-        F.expr(f"sort_array(collect_set(struct({along}, cut))).cut AS cuts")
+
+def _outer_sides(
+    rims: DataFrame, crossings: DataFrame, cells: DataFrame, zones: DataFrame
+) -> DataFrame:
+    """The rim pieces, each for the zone of its nearest seed or for the zone that takes all."""
+    pieces = _split(rims, crossings.select("srid", "rim.*", "cut"))
+    undivided = pieces.join(zones.where("drawn_from = 'WHOLE'"), OUTLINE_KEYS)
+    shifted_back = pieces.withColumns({a: F.col(a) - shift for a, shift in _NUDGE_M.items()})
+    divided = nearest_cells(
+        shifted_back, cells, ["municipality_code", "forward", *ENDS], decimals=9
     )
+    return divided.select(_SIDE).union(undivided.select(_SIDE))
+
+
+def _split(edges: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Each edge's pieces between the ``cut`` points listed for it, with midpoints ``x``, ``y``."""
+    keys = cuts.drop("cut").columns
+    in_order = "sort_array(collect_set(struct(hypot(cut.x - x1, cut.y - y1), cut))).cut AS cuts"
     stops = "concat(array(struct(x1 x, y1 y)), coalesce(cuts, array()), array(struct(x2 x, y2 y)))"
     pieces = """transform(slice(stops, 2, size(stops)), (stop, i) ->
         struct(stops[i].x AS x1, stops[i].y AS y1, stop.x AS x2, stop.y AS y2))"""
-    others = [name for name in edges.columns if name not in ENDS]
+    others = edges.drop(*ENDS).columns
     return (
-        edges.join(listed, [key, *ENDS], "left")
+        edges.join(cuts.groupBy(keys).agg(F.expr(in_order)), keys, "left")
         .selectExpr(*others, f"{stops} AS stops")
         .selectExpr(*others, f"inline({pieces})")
         .where("x1 != x2 OR y1 != y2")
+        .selectExpr("*", "(x1 + x2) / 2 AS x", "(y1 + y2) / 2 AS y")
     )

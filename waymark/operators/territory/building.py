@@ -22,6 +22,7 @@ from waymark.operators.territory.sources import (
     listed_municipalities,
     repair_boundary_attributes,
 )
+from waymark.operators.updates import update_where
 
 POSTAL_COLUMNS = {"PDC_PPDC": "site_code", "PPDC_PDC": "hub_code", "DEX": "directorate_code"}
 
@@ -117,26 +118,24 @@ def refresh_base(stored: DataFrame, lists: DataFrame, sites: DataFrame, as_of: d
 
     Rows that differ are marked ``changed`` and get ``as_of`` as their ``geo_date``.
     """
-    listed = {
+    administrative = {
         "arr": "district_code",
         "cv": "canton_code",
         "dep": "department_code",
         "reg": "region_code",
+        "epci": "coalesce(group_code, epci)",
     }
-    values = {name: f"if(vintage IS NULL, {name}, {source})" for name, source in listed.items()}
-    values["epci"] = "if(vintage IS NULL, epci, coalesce(group_code, epci))"
-    for level, source in POSTAL_COLUMNS.items():
-        values[level.lower()] = f"if(site_code IS NULL, {level.lower()}, {source})"
-    changed = F.expr(" OR ".join(f"NOT {name} <=> {value}" for name, value in values.items()))
-    zones = stored.selectExpr("*", "com AS municipality_code", "cp AS postcode")
-    refreshed = _with_sources(zones, lists, sites).withColumns(
-        {
-            **{name: F.expr(value) for name, value in values.items()},
-            "changed": changed,
-            "geo_date": F.when(changed, F.lit(as_of)).otherwise(F.col("geo_date")),
-        }
+    postal = {level.lower(): source for level, source in POSTAL_COLUMNS.items()}
+    codes = f"array({', '.join([*administrative, *postal])})"
+    zones = stored.selectExpr("*", f"{codes} AS was", "com AS municipality_code", "cp AS postcode")
+    return (
+        _with_sources(zones, lists, sites)
+        .transform(update_where, "vintage IS NOT NULL", administrative)
+        .transform(update_where, "site_code IS NOT NULL", postal)
+        .withColumn("changed", F.expr(f"NOT {codes} <=> was"))
+        .transform(update_where, "changed", {"geo_date": f"DATE '{as_of}'"})
+        .select(*stored.columns, "changed")
     )
-    return refreshed.select(*stored.columns, "changed")
 
 
 def postcode_municipalities(areas: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import materialize, union_all
+from waymark.execution import materialize
 from waymark.operators.territory.levels import FRANCE, LevelGraph
 from waymark.operators.territory.rollup import TERRITORY_KEYS, at_every_level, roll_up
 
@@ -38,21 +38,21 @@ def ancestry(links: DataFrame, graph: LevelGraph = FRANCE) -> DataFrame:
     Read the other way round, it lists descendants. The graph is closed from the top down, so the
     many zones at its base take part in a single join, against the few territories above them.
     """
-    closure = None
-    for height in reversed(range(max(map(graph.height, graph.levels)))):
-        levels = ", ".join(f"'{level}'" for level in graph.levels if graph.height(level) >= height)
-        steps = links.where(f"child_level IN ({levels})")
-        chains = steps.selectExpr(*LINK_KEYS, "1 AS distance", "1L AS paths")
-        if closure is not None:
-            onward = closure.toDF(
-                "parent_level", "parent_code", "level", "code", "distance", "paths"
-            )
-            longer = steps.join(onward, ["parent_level", "parent_code"]).selectExpr(
-                "child_level", "child_code", "level", "code", "distance + 1", "paths"
-            )
-            grouped = chains.union(longer).groupBy(LINK_KEYS)
-            chains = grouped.agg(F.min("distance"), F.sum("paths"))
-        closure = chains
+
+    def links_from(height: int) -> DataFrame:
+        levels = [level for level in graph.levels if graph.height(level) >= height]
+        return links.where(F.col("child_level").isin(levels)).select(LINK_KEYS)
+
+    top = max(map(graph.height, graph.levels)) - 1
+    closure = links_from(top).selectExpr("*", "1 AS distance", "1L AS paths")
+    for height in reversed(range(top)):
+        steps = links_from(height)
+        onward = closure.toDF("parent_level", "parent_code", "level", "code", "distance", "paths")
+        longer = steps.join(onward, ["parent_level", "parent_code"]).selectExpr(
+            "child_level", "child_code", "level", "code", "distance + 1", "paths"
+        )
+        chains = steps.selectExpr("*", "1 AS distance", "1L AS paths").union(longer)
+        closure = chains.groupBy(LINK_KEYS).agg(F.min("distance"), F.sum("paths"))
     return closure.toDF(*TERRITORY_KEYS, "ancestor_level", "ancestor_code", "distance", "paths")
 
 
@@ -61,18 +61,22 @@ def convert_levels(
 ) -> DataFrame:
     """Convert all territories of one level to another, for each (from, to) pair of levels.
 
-    Two territories connect through the ``shared`` territories of their common level. ``complete``
-    tells whether those make up the whole target.
+    Two territories connect through the ``shared`` territories of their common level, their
+    *members*. ``complete`` tells whether those make up the whole target.
     """
-    routes = [
-        (source, graph.common_level(source, target), target) for source, target in conversions
-    ]
-    ends = {(common, end) for source, common, target in routes for end in (source, target)}
-    members = materialize(_members(links, sorted(ends), graph))
+    routes = [(source, graph.common_level(source, to), to) for source, to in conversions]
+    themselves = links.selectExpr(
+        "stack(2, child_level, child_code, parent_level, parent_code) AS (common_level, member)"
+    ).distinct()
+    members = materialize(
+        themselves.selectExpr("*", "common_level AS level", "member AS code")
+        .union(ancestry(links, graph).drop("distance", "paths"))
+        .where(F.col("common_level").isin([common for _, common, _ in routes]))
+    )
 
-    listed = ", ".join(f"('{source}', '{common}', '{target}')" for source, common, target in routes)
+    every_route = f"inline(array({', '.join(map(str, routes))})) AS (from_level, through, to_level)"
     sources = (
-        members.selectExpr("*", f"inline(array({listed})) AS (from_level, through, to_level)")
+        members.selectExpr("*", every_route)
         .where("level = from_level AND common_level = through")
         .selectExpr("from_level", "code AS from_code", "to_level", "common_level", "member")
     )
@@ -105,36 +109,3 @@ def extend_selections(
     return selected.join(sizes, TERRITORY_KEYS).select(
         key, *TERRITORY_KEYS, "selected_zones", "all_zones"
     )
-
-
-def _members(links: DataFrame, ends: Sequence[tuple[str, str]], graph: LevelGraph) -> DataFrame:
-    """For each (common level, level) of ``ends``, which ``member`` lies in which ``code``."""
-
-    def between(child: str, parent: str) -> DataFrame:
-        pairs = links.where(f"child_level = '{child}' AND parent_level = '{parent}'")
-        return pairs.selectExpr("child_code AS member", "parent_code AS code")
-
-    def climb(common: str, level: str) -> DataFrame:
-        if common == level:
-            own = links.selectExpr("stack(2, child_level, child_code, parent_level, parent_code)")
-            return (
-                own.toDF("level", "code")
-                .where(f"level = '{level}'")
-                .selectExpr("code AS member", "code")
-            )
-        routes = [
-            between(common, level)
-            if step == level
-            else between(common, step)
-            .withColumnRenamed("code", "via")
-            .join(climb(step, level).distinct().withColumnRenamed("member", "via"), "via")
-            .drop("via")
-            for step in graph.parents[common]
-            if level in {step, *graph.ancestors(step)}
-        ]
-        return union_all(routes)
-
-    return union_all(
-        climb(common, level).selectExpr(f"'{common}' AS common_level", f"'{level}' AS level", "*")
-        for common, level in ends
-    ).distinct()

@@ -9,11 +9,13 @@ from waymark.execution import concurrently, materialize, materialize_all, union_
 from waymark.functions.outlines import ellipsoid_area, world_outline
 from waymark.functions.projection import LOCAL_SRIDS
 from waymark.operators.addresses import usable_points
-from waymark.operators.spatial import coverage, repairing
+from waymark.operators.spatial import coverage
 from waymark.operators.spatial.dissolving import dissolve
-from waymark.operators.spatial.edges import clean_outlines, ring_edges
-from waymark.operators.spatial.locating import OUTLINE_KEYS
+from waymark.operators.spatial.edges import OUTLINE_KEYS, clean_outlines, ring_edges
+from waymark.operators.spatial.fragments import assign_pieces, merge_pieces
+from waymark.operators.spatial.gaps import fill_gaps, find_gaps
 from waymark.operators.spatial.simplifying import simplify_coverage
+from waymark.operators.spatial.snapping import move_vertices, snap_borders
 from waymark.operators.spatial.zoning import draw_zones
 from waymark.operators.territory.levels import FRANCE
 from waymark.operators.territory.rollup import TERRITORY_KEYS, at_every_level, roll_up
@@ -57,7 +59,7 @@ def build_geometry(steps: Steps, tables: Tables, absorb_fragments: bool = False)
     drawn = zones.where("outline IS NOT NULL").select(*_ZONE_OWNERS, "srid", "outline")
     filled = steps.table(
         "filled_zone_outlines",
-        lambda: repairing.fill_gaps(drawn, repairing.find_gaps(drawn, _ZONE_OWNERS), _ZONE_OWNERS),
+        lambda: fill_gaps(drawn, find_gaps(drawn, _ZONE_OWNERS), _ZONE_OWNERS),
         ["zone_outlines"],
     )
     simplified = steps.table(
@@ -102,16 +104,16 @@ def update_neighbours(
 def snap_outlines(store: Warehouse, outlines: DataFrame) -> DataFrame:
     """Store ``snapped_outlines`` whose near borders coincide; return the vertices that moved."""
     outlines = materialize(outlines.select(*OUTLINE_KEYS, "outline"))
-    moves = materialize(repairing.snap_borders(outlines))
-    store.replace("snapped_outlines", repairing.move_vertices(outlines, moves))
+    moves = materialize(snap_borders(outlines))
+    store.replace("snapped_outlines", move_vertices(outlines, moves))
     return moves
 
 
 def fill_outlines(store: Warehouse, outlines: DataFrame) -> DataFrame:
     """Store ``filled_outlines`` that have taken in the small gaps, and return all the gaps."""
     outlines = materialize(outlines.select(*OUTLINE_KEYS, "outline"))
-    gaps = repairing.find_gaps(outlines, ["municipality_code"])
-    store.replace("filled_outlines", repairing.fill_gaps(outlines, gaps, ["municipality_code"]))
+    gaps = find_gaps(outlines, ["municipality_code"])
+    store.replace("filled_outlines", fill_gaps(outlines, gaps, ["municipality_code"]))
     return gaps.summary.drop("gap")
 
 
@@ -123,8 +125,8 @@ def _measured_zones(tables: Tables, vintage: int, absorb_fragments: bool) -> Dat
     zones = draw_zones(drawing_points(tables), areas, municipality_outlines(tables, vintage))
     if absorb_fragments:
         zones = materialize(zones)
-        pieces = repairing.assign_pieces(zones, "area_code", OUTLINE_KEYS)
-        merged = repairing.merge_pieces(pieces, "area_code", OUTLINE_KEYS)
+        pieces = assign_pieces(zones, "area_code", OUTLINE_KEYS)
+        merged = merge_pieces(pieces, "area_code", OUTLINE_KEYS)
         zones = zones.drop("outline").join(merged, ["area_code", *OUTLINE_KEYS], "left")
     area = ellipsoid_area("outline", "srid") / 1e6
     return zones.withColumn("area_km2", area.cast("decimal(14, 2)"))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from waymark.execution import concurrently, materialize, materialize_counted, union_all
 from waymark.functions.codes import COUNTRY, department_of
-from waymark.operators import lineage
 from waymark.operators.changes import before_image, snapshot_diff
+from waymark.operators.lineage import updating
+from waymark.operators.lineage.events import conform_events, merger_members, municipality_events
 from waymark.operators.territory import altitudes, building
 from waymark.operators.territory.levels import FRANCE
 from waymark.operators.territory.rollup import TERRITORY_KEYS, infer_parents, roll_up
@@ -53,7 +54,7 @@ def current_municipalities(tables: Tables, vintage: int) -> DataFrame:
 
 def current_events(tables: Tables) -> DataFrame:
     """The typed municipality-to-municipality events."""
-    return lineage.municipality_events(lineage.conform_events(tables.code_events))
+    return municipality_events(conform_events(tables.code_events))
 
 
 def build_base(steps: Steps, tables: Tables, mode: BuildMode = BuildMode.CREATE) -> DataFrame:
@@ -130,7 +131,7 @@ def release_territories(
 
 def municipality_altitudes(tables: Tables, municipalities: DataFrame, vintage: int) -> DataFrame:
     """The altitude ranges that the manual values and fetched pages give these municipalities."""
-    members = lineage.merger_members(current_events(tables), ATLAS_DATE)
+    members = merger_members(current_events(tables), ATLAS_DATE)
     members = members.where(F.col("effective") <= date(vintage, 1, 1))
     pages = extract_altitudes(tables.downloads)
     return altitudes.altitude_ranges(municipalities, pages, members, tables.lexicon)
@@ -173,7 +174,7 @@ def update_zones(store: Warehouse, tables: Tables, target: date) -> DataFrame:
     version = store.version("zones")
     areas = store.read("zones") if version else tables.areas
     zones, updates = materialize_counted(
-        lineage.update_zones(areas, current_events(tables), target), "outcome = 'UPDATED'"
+        updating.update_zones(areas, current_events(tables), target), "outcome = 'UPDATED'"
     )
     updated = zones.where("outcome = 'UPDATED'")
     moves = updated.where("municipality_code != before.municipality_code")
@@ -223,7 +224,7 @@ def restate_measures(
     municipal = stored.where("territory_level = 'COM'").selectExpr(
         "territory_code AS municipality_code", "geography_date", *columns
     )
-    shares = lineage.restate(municipal, columns, events, target)
+    shares = updating.restate(municipal, columns, events, target)
     totals = {name: F.sum(name) for name in columns}
     restated = roll_up(
         shares.withColumn("dep", department_of("municipality_code")),

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.operators import lineage
+from waymark.operators.lineage import events, feeds, paths, updating
 from waymark.operators.territory.sources import edition, listed_municipalities
 from waymark.plans import territories
 from waymark.plans.territories import current_events
@@ -22,19 +22,19 @@ from waymark.sources.warehouse import Warehouse
 
 def codes_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that each changed municipality of 2009 has become, with weights."""
-    return _follow_all(Tables(spark, data_dir), HISTORY_START, GEOGRAPHY_DATE, lineage.FORWARD)
+    return _follow_all(Tables(spark, data_dir), HISTORY_START, GEOGRAPHY_DATE, paths.FORWARD)
 
 
 def codes_backward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes of 2009 that each changed municipality of today comes from, with weights."""
-    return _follow_all(Tables(spark, data_dir), GEOGRAPHY_DATE, HISTORY_START, lineage.BACKWARD)
+    return _follow_all(Tables(spark, data_dir), GEOGRAPHY_DATE, HISTORY_START, paths.BACKWARD)
 
 
 def codes_by_merger_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each merged code ends up according to a feed that knows only mergers."""
     in_period = (F.col("effective") > HISTORY_START) & (F.col("effective") <= GEOGRAPHY_DATE)
-    feed = lineage.merger_feed(current_events(Tables(spark, data_dir)).where(in_period))
-    return lineage.follow_mergers(lineage.feed_events(feed))
+    mergers = current_events(Tables(spark, data_dir)).where("event_kind IN (31, 32, 33)")
+    return feeds.follow_mergers(mergers.where(in_period))
 
 
 def resolve_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,19 +43,19 @@ def resolve_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = tables.client_addresses.where("municipality_code IS NOT NULL")
     requests = typed.selectExpr("municipality_code", "date(received_at) AS from_date").distinct()
     current = listed_municipalities(edition(tables.territory_lists, VINTAGE))
-    return lineage.resolve_codes(requests, current_events(tables), current, GEOGRAPHY_DATE)
+    return updating.resolve_codes(requests, current_events(tables), current, GEOGRAPHY_DATE)
 
 
 def codes_by_predecessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old municipality codes mapped to current ones by the zones' former codes alone."""
     tables = Tables(spark, data_dir)
     listed = listed_municipalities(edition(tables.territory_lists, PREVIOUS_VINTAGE))
-    return lineage.codes_by_predecessor(tables.areas, listed.select("municipality_code"))
+    return feeds.codes_by_predecessor(tables.areas, listed.select("municipality_code"))
 
 
 def merger_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipalities that each merged municipality has absorbed since 2009."""
-    return lineage.merger_members(current_events(Tables(spark, data_dir)), HISTORY_START)
+    return events.merger_members(current_events(Tables(spark, data_dir)), HISTORY_START)
 
 
 def update_zones_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,14 +84,16 @@ def restate_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         f"DATE '{PREVIOUS_EDITION}' AS geography_date",
     )
     store.replace("census", measures)
-    events = current_events(tables)
-    return territories.restate_measures(store, "census", ["population"], events, GEOGRAPHY_DATE)
+    changes = current_events(tables)
+    return territories.restate_measures(store, "census", ["population"], changes, GEOGRAPHY_DATE)
 
 
 def _follow_all(
-    tables: Tables, start: date, target: date, direction: lineage.Direction
+    tables: Tables, start: date, target: date, direction: paths.Direction
 ) -> DataFrame:
-    events = current_events(tables)
-    starts = events.selectExpr(f"{direction.origin} AS start_code", f"DATE '{start}' AS start_date")
-    followed = lineage.follow_codes(starts.distinct(), events, target, direction)
+    changes = current_events(tables)
+    starts = changes.selectExpr(
+        f"{direction.origin} AS start_code", f"DATE '{start}' AS start_date"
+    )
+    followed = paths.follow_codes(starts.distinct(), changes, target, direction)
     return followed.select("start_code", "end_code", "weight", "steps")

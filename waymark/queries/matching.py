@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waymark.execution import materialize, union_all
 from waymark.operators.dictionary.entries import label_dictionary, street_labels
 from waymark.operators.dictionary.words import municipality_words
-from waymark.operators.matching import candidates, cascade, likeness
+from waymark.operators.matching import candidates, cascade, likeness, pivots, rarity
 from waymark.operators.matching.keys import (
     AREA,
     COMPLEMENT,
@@ -103,21 +103,21 @@ def geocode_client_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_rare_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word or house number in each client row that nearly identifies its address."""
     tables = Tables(spark, data_dir)
-    return candidates.rare_tokens(_standardized(tables), _register(tables), DEFAULTS)
+    return rarity.rare_tokens(_standardized(tables), _register(tables), DEFAULTS)
 
 
 def pivot_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each client street, the word of its municipality that best identifies it."""
     tables = Tables(spark, data_dir)
-    return candidates.pivot_words(_standardized(tables), _register(tables), DEFAULTS)
+    return pivots.pivot_words(_standardized(tables), _register(tables), DEFAULTS)
 
 
 def rank_street_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four best register labels that contain each client street's pivot word."""
     tables = Tables(spark, data_dir)
     register = _register(tables)
-    pivots = candidates.pivot_words(_standardized(tables), register, DEFAULTS)
-    return candidates.rank_candidates(pivots, register, DEFAULTS)
+    chosen = pivots.pivot_words(_standardized(tables), register, DEFAULTS)
+    return candidates.rank_candidates(chosen, register, DEFAULTS)
 
 
 def phonetic_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,8 @@ from pyspark.sql import functions as F
 
 from waymark.execution import materialize
 from waymark.functions.outlines import lines_wkt, outline_wkt, plane_area, ring_wkt, signed_area
-from waymark.operators.spatial import (
-    coverage,
-    locating,
-    points,
-    repairing,
-    simplifying,
-    thinning,
-    tiling,
-)
+from waymark.operators.spatial import coverage, locating, points, simplifying, thinning, tiling
+from waymark.operators.spatial.fragments import assign_pieces
 from waymark.operators.spatial.voronoi import labelled_cells
 from waymark.operators.spatial.zoning import draw_zones
 from waymark.operators.territory.rollup import TERRITORY_KEYS, roll_up
@@ -172,7 +165,7 @@ def fill_holes(spark: SparkSession, data_dir: str) -> DataFrame:
 def absorb_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The small detached pieces of municipalities, and the municipality that absorbs each."""
     boundaries = edition(Tables(spark, data_dir).boundaries, VINTAGE)
-    fragments = repairing.assign_pieces(boundaries, "municipality_code").where("is_fragment")
+    fragments = assign_pieces(boundaries, "municipality_code").where("is_fragment")
     return fragments.select("municipality_code", "piece_no", "piece_area", "final_code", "hops")
 
 
