@@ -23,7 +23,6 @@ from waymark.plans.publishing import Publication, publish
 from waymark.plans.steps import Steps
 from waymark.sources.delimited import write_delimited
 from waymark.sources.features import write_features
-from waymark.sources.tables import Tables
 from waymark.sources.warehouse import LoadMode
 
 DAY = date(2024, 1, 1)
@@ -147,9 +146,15 @@ def test_territories_resume_update_and_keep_their_altitudes(store, odd_country,
     assert abroad.table.count() == published.count() + 1
 
 
+def test_territories_can_be_built_on_municipalities_by_postcode(odd_country):
+    fine = territories.base_table(odd_country, 2024).drop("za", "zone_name").distinct()
+    coarse = territories.base_table(territories.with_postcode_zones(odd_country), 2024)
+    assert tuples_of(coarse.where("za = com || '-' || cp"), *fine.columns) == tuples_of(fine)
+
+
 def test_only_missing_altitudes_are_sought_again(store, odd_country):
     first = tuples_of(territories.update_altitudes(store, odd_country, 2024))
-    no_pages = Tables(store.spark, odd_country.folder, downloads=odd_country.downloads.limit(0))
+    no_pages = odd_country.replace(downloads=odd_country.downloads.limit(0))
     assert tuples_of(territories.update_altitudes(store, no_pages, 2024)) == first
     assert (
         store.rows_written("municipality_altitudes") == store.read("missing_altitudes").count() > 0

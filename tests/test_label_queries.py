@@ -2,11 +2,12 @@
 
 from collections import Counter
 from functools import cache
+from itertools import groupby
 
 from tests.brute_force import labels as expected
 from tests.support import assert_same_rows, grouped
 from waymark.queries import dictionary, dictionary_sql, labels, labels_sql, quality
-from waymark.queries.common_sql import REGISTER_LABELS, TAGGED_WORDS
+from waymark.queries.common_sql import REGISTER_LABELS, TAGGED_WORDS, number_label
 
 
 @cache
@@ -76,6 +77,33 @@ def test_short_labels_carry_out_their_plans(data):
     assert_same_rows(data.result(labels.shorten_labels), short)
 
 
+def test_short_labels_split_into_runs_of_one_role(data):
+    known, segments = abbreviations(data), []
+    for name, items in long_streets(data).items():
+        label, roles, _ = expected.shorten(items, known)
+        runs = groupby(zip(roles, expected.words(label)), key=lambda pair: pair[0])
+        for number, (role, run) in enumerate(runs, start=1):
+            segments.append((name, number, role, " ".join(word for _, word in run)))
+    columns = ("street_name", "segment_no", "word_role", "segment_text")
+    rows = [dict(zip(columns, segment)) for segment in segments]
+    assert_same_rows(data.result(labels.split_short_labels), rows)
+
+
+def test_every_row_refers_to_the_one_entry_with_its_label(data):
+    labelled = data.sql(
+        f"""SELECT element, address_code, area_code, entry FROM ({REGISTER_LABELS})
+            UNION ALL
+            SELECT address_level, address_code, area_code,
+                   {number_label("housenumber", "number_ext")} AS entry
+            FROM addresses WHERE active AND address_level = 'HOUSENUMBER' AND entry IS NOT NULL"""
+    )
+    rows = data.result(dictionary.dictionary_references)
+    assert_same_rows(rows, labelled)
+    entries = grouped(rows, "entry_id", "element", "entry", "occurs")
+    assert len(entries) == len(grouped(rows, "entry_id")) == len(grouped(rows, "element", "entry"))
+    assert all(occurs == len(bearers) for (*_, occurs), bearers in entries.items())
+
+
 def test_short_forms_are_aligned_with_their_items(data):
     known, itemized, aligned = abbreviations(data), long_streets(data), []
     for street in data.sql("FROM streets WHERE active"):

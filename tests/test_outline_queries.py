@@ -246,6 +246,15 @@ def test_outlines_pair_by_their_boxes(data):
     assert_same_rows(data.result(spatial.pair_by_envelope), {c[1]: c for c in choices}.values())
 
 
+def test_outlines_are_compared_by_area(data):
+    old, new = (
+        {code: geometry.area(row["polygons"]) for code, row in outlines(data, year).items()}
+        for year in (2023, 2024)
+    )
+    expected = [(code, abs(old[code] - new[code]) <= 100) for code in old.keys() & new]
+    assert_same_rows(data.result(spatial.compare_outlines), expected)
+
+
 def test_world_outlines_are_unions_of_their_municipalities(data):
     members = defaultdict(list)
     for zone in data.sql(territory_sql.BUILD_BASE_TERRITORIES):

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, rows_of, tuples_of
 from waymark.functions.boxes import BOX_TYPE
 from waymark.operators import graph, ranking
 from waymark.operators.addresses import sample_addresses
-from waymark.operators.matching import joins
+from waymark.operators.matching import joins, scoring
 from waymark.operators.matching.near_streets import search_streets
 from waymark.operators.matching.settings import MatchSettings
 from waymark.operators.spatial import plane
@@ -91,10 +91,25 @@ def test_similar_labels_misses_no_pair(spark, rng):
     )
 
 
-def test_a_sliced_join_is_a_plain_join(spark):
-    left = spark.range(600).selectExpr("greatest(id, 500) AS key", "id AS a")
-    right = spark.range(490, 520).selectExpr("greatest(id, 500) AS key", "id AS b")
-    assert tuples_of(joins.sliced_join(left, right, ["key"])) == tuples_of(left.join(right, "key"))
+def test_a_busy_key_is_scored_exactly_in_tiles(spark, rng, monkeypatch):
+    monkeypatch.setattr(scoring, "LABELS_PER_TILE", 10)
+    monkeypatch.setattr(scoring, "CANDIDATES_PER_TILE", 25)
+    words = [*random_words(rng, 30), "DE", "LA", "é🙂"]
+    names = sorted({" ".join(rng.choices(words, k=rng.randint(0, 4))) for _ in range(120)})
+    known = {"busy": names, "quiet": names[:5]}
+    typed = list(product(known, names[::3]))
+    rows = [(scope, name, name) for scope in known for name in known[scope]]
+    found = scoring.best_candidates(
+        spark.createDataFrame(typed, ["scope", "label"]),
+        spark.createDataFrame(rows, ["scope", "candidate", "code"]),
+        ["scope"],
+        limit=3,
+    )
+    expected = []
+    for scope, label in typed:
+        scored = [(scope, label, name, labels.label_score(label, name)) for name in known[scope]]
+        expected += sorted(scored, key=lambda row: (-round(row[3], 6), row[2]))[:3]
+    assert_same_rows(rows_of(found), expected)
 
 
 def test_deferring_common_words_keeps_the_best_street(spark, rng):

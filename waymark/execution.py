@@ -58,10 +58,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     """Hash rows over all shuffle partitions, ahead of a step that costs far more than its bytes.
 
-    Adaptive execution sizes tasks by bytes, and would otherwise merge such work into few tasks.
+    Adaptive execution sizes tasks by bytes, and would otherwise merge such work into few tasks. If
+    the number of shuffle partitions has not been set, there is one task per core.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(partitions, *keys)
+    spark = frame.sparkSession
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return frame.repartition(int(chosen or spark.sparkContext.defaultParallelism), *keys)
 
 
 def never_broadcast(frame: DataFrame) -> DataFrame:

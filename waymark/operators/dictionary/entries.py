@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymark.execution import materialize_counted
 from waymark.functions.text import number_label, words
+from waymark.operators.ranking import assign_ids
 
 ENTRY_KEYS = ["element", "entry"]
 HAS_LABEL = "exists(building, g -> g.kind IS NOT NULL OR g.wording IS NOT NULL)"
@@ -65,6 +67,12 @@ def label_dictionary(labels: DataFrame) -> DataFrame:
     return labels.groupBy(ENTRY_KEYS).agg(F.expr("count(*) AS occurs"))
 
 
+def numbered(dictionary: DataFrame, name: str = "entry_id") -> DataFrame:
+    """The dictionary with a unique id for each entry."""
+    stored, count = materialize_counted(dictionary)
+    return assign_ids(stored, ENTRY_KEYS, name, count)
+
+
 def tagged_labels(labels: DataFrame) -> DataFrame:
     """The distinct labels with their ``words`` and the ``descriptors`` their rows most agree on.
 

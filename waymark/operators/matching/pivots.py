@@ -18,7 +18,7 @@ from waymark.operators.matching.settings import ROLE_FACTORS, MatchSettings, Reg
 from waymark.operators.ranking import first_rows, rank_by_value
 
 _PLACE = "municipality_code"
-STREET_KEYS = [_PLACE, "street"]
+_STREET_KEYS = [_PLACE, "street"]
 
 
 def pivot_words(rows: DataFrame, register: Register, settings: MatchSettings) -> DataFrame:
@@ -30,7 +30,7 @@ def pivot_words(rows: DataFrame, register: Register, settings: MatchSettings) ->
     vocabulary, streets = concurrently(
         rows.sparkSession,
         lambda: materialize(_vocabulary(register, settings)),
-        lambda: materialize(rows.select(STREET_KEYS).dropna().distinct()),
+        lambda: materialize(rows.select(_STREET_KEYS).dropna().distinct()),
     )
     pull = settings.similarity_weight / settings.total_weight
     rating = f"merit + {pull}D * spelling AS rating"
@@ -52,7 +52,7 @@ def pivot_words(rows: DataFrame, register: Register, settings: MatchSettings) ->
         best = improved.where(f"{needed} < {lowest}")
         if not still_open:
             break
-    return union_all(settled).selectExpr(*STREET_KEYS, "known_word AS pivot_word", "rating")
+    return union_all(settled).selectExpr(*_STREET_KEYS, "known_word AS pivot_word", "rating")
 
 
 def _vocabulary(register: Register, settings: MatchSettings) -> DataFrame:
@@ -77,7 +77,7 @@ def _vocabulary(register: Register, settings: MatchSettings) -> DataFrame:
 def _improve(streets: DataFrame, offers: DataFrame) -> DataFrame:
     """Each street's best word, of the one it has and the one on offer for each of its own words."""
     rivals = _by_word(streets.drop("known_word", "rating")).join(offers, [_PLACE, "word"])
-    return _best(streets.union(rivals.select(streets.columns)), STREET_KEYS)
+    return _best(streets.union(rivals.select(streets.columns)), _STREET_KEYS)
 
 
 def _by_word(streets: DataFrame) -> DataFrame:

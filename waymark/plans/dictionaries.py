@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import concurrently, materialize, materialize_counted, union_all
+from waymark.execution import concurrently, materialize, union_all
 from waymark.functions import text
 from waymark.operators.dictionary import entries, mining, words
 from waymark.operators.dictionary.entries import ENTRY_KEYS
@@ -17,7 +17,6 @@ from waymark.operators.dictionary.grammar import (
 from waymark.operators.labels import learning, shortening
 from waymark.operators.labels.items import with_items
 from waymark.operators.labels.tagging import tag_complements, tag_streets
-from waymark.operators.ranking import assign_ids
 from waymark.operators.territory.sources import edition, listed_municipalities
 from waymark.plans import repairs
 from waymark.plans.steps import Steps
@@ -109,14 +108,14 @@ def train_street_tagger(store: Warehouse, training: DataFrame, held_out: DataFra
 def _dictionaries(labels: DataFrame, tables: Tables) -> dict[str, DataFrame]:
     rows = union_all([labels, entries.number_labels(tables.addresses)])
     spellings = labels.groupBy(ENTRY_KEYS).agg(F.expr("count(DISTINCT label_id) AS spellings"))
-    distinct, count = materialize_counted(
+    distinct = (
         rows.groupBy(ENTRY_KEYS)
         .agg(F.expr("count(*) AS occurs"), F.expr("count(DISTINCT area_code) AS zones"))
         .join(spellings, ENTRY_KEYS, "left")
         .fillna(1, ["spellings"])
         .withColumn("word_count", F.array_size(text.words("entry")))
     )
-    numbered = materialize(assign_ids(distinct, ENTRY_KEYS, "entry_id", count))
+    numbered = materialize(entries.numbered(distinct))
     references = rows.join(numbered, ENTRY_KEYS).select(*repairs.ADDRESS_KEYS, "entry_id")
     stored = {table: numbered.where(f"element = '{name}'") for name, table in DICTIONARIES.items()}
     return {"dictionary_references": references, **stored}

@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 from waymark.execution import materialize, materialize_counted, materialize_measured
 from waymark.operators import quality
 from waymark.operators.changes import before_image
-from waymark.operators.dictionary.entries import ENTRY_KEYS, complement_label, label_dictionary
-from waymark.operators.ranking import assign_ids, first_rows
+from waymark.operators.dictionary.entries import (
+    ENTRY_KEYS,
+    complement_label,
+    label_dictionary,
+    numbered,
+)
+from waymark.operators.ranking import first_rows
 from waymark.sources.warehouse import DELETED, Warehouse
 
 ADDRESS_KEYS = ["element", "address_code"]
@@ -32,8 +37,7 @@ def store_labels(store: Warehouse, labels: DataFrame) -> DataFrame:
     """
     if store.exists("label_history"):
         store.replace("label_history", store.read("label_history").limit(0))
-    distinct, count = materialize_counted(label_dictionary(labels))
-    stored = store.replace("labels", assign_ids(distinct, ENTRY_KEYS, "label_id", count))
+    stored = store.replace("labels", numbered(label_dictionary(labels), "label_id"))
     store.replace("label_references", labels.join(stored.drop("occurs"), ENTRY_KEYS).drop("entry"))
     return stored
 

@@ -47,6 +47,29 @@ def base_table(tables: Tables, vintage: int) -> DataFrame:
     return building.base_territories(tables.areas, lists, boundaries, sites)
 
 
+def with_postcode_zones(tables: Tables) -> Tables:
+    """The tables with one zone per municipality and postcode, to build on that coarser base."""
+    zones = building.postcode_municipalities(tables.areas).selectExpr(
+        "territory_code AS area_code",
+        "postcode",
+        "municipality_code",
+        "common_former_code AS former_code",
+        "substring(territory_name, length(postcode) + 2) AS town_name",
+        "string(NULL) AS former_name",
+        "reference_date",
+        "any_active AS active",
+    )
+    codes = tables.areas.selectExpr("area_code", "municipality_code || '-' || postcode AS zone")
+
+    def recoded(rows: DataFrame) -> DataFrame:
+        placed = rows.join(codes, "area_code", "left")
+        return placed.withColumn("area_code", F.coalesce("zone", "area_code")).select(rows.columns)
+
+    return tables.replace(
+        areas=zones, streets=recoded(tables.streets), addresses=recoded(tables.addresses)
+    )
+
+
 def current_municipalities(tables: Tables, vintage: int) -> DataFrame:
     """One edition's municipalities, with boroughs standing for their cities."""
     return listed_municipalities(conform_hierarchy(edition(tables.territory_lists, vintage)))

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waymark.operators.dictionary import mining, words
 from waymark.operators.dictionary.entries import (
+    ENTRY_KEYS,
     label_dictionary,
+    number_labels,
+    numbered,
     register_labels,
     street_labels,
     tagged_labels,
@@ -18,6 +21,14 @@ from waymark.sources.tables import Tables
 from waymark.sources.warehouse import Warehouse
 
 
+def dictionary_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active street, number and complement with its dictionary entry, and its uses."""
+    tables = Tables(spark, data_dir)
+    rows = register_labels(tables.streets, tables.addresses).union(number_labels(tables.addresses))
+    linked = rows.join(numbered(label_dictionary(rows)), ENTRY_KEYS)
+    return linked.select("element", "address_code", "area_code", "entry_id", "entry", "occurs")
+
+
 def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inverted index from words to the street and complement labels that contain them."""
     tables = Tables(spark, data_dir)

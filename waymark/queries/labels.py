@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.execution import materialize
-from waymark.functions.text import clean_label
+from waymark.functions.text import clean_label, words
 from waymark.operators.dictionary.entries import complement_labels, street_labels, tagged_labels
 from waymark.operators.dictionary.grammar import (
     Grammar,
@@ -85,6 +85,14 @@ def shorten_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortened.selectExpr("entry AS street_name", "short_label", "short_descriptors", "fits")
 
 
+def split_short_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The short form of each long street name, in segments of one role."""
+    short = shorten_labels(spark, data_dir).where("short_label != ''")
+    tagged = short.selectExpr("*", "street_name AS entry", "short_descriptors AS descriptors")
+    segments = items.split_by_role(materialize(tagged.withColumn("words", words("short_label"))))
+    return segments.withColumnRenamed("entry", "street_name")
+
+
 def shorten_complements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 38-character form of each active complement that is longer."""
     tables = Tables(spark, data_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from waymark.execution import materialize
 from waymark.functions.outlines import lines_wkt, outline_wkt, plane_area, ring_wkt, signed_area
+from waymark.operators.changes import AREA_TOLERANCE_M2
 from waymark.operators.spatial import coverage, locating, points, simplifying, thinning, tiling
 from waymark.operators.spatial.fragments import assign_pieces
 from waymark.operators.spatial.voronoi import labelled_cells
@@ -177,6 +178,13 @@ def pair_by_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.selectExpr("*", "source_code = target_code AS same_code")
 
 
+def compare_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each municipality outlined in both years has kept its area, within 100 m²."""
+    tables = Tables(spark, data_dir)
+    old, new = (municipality_outlines(tables, year) for year in (PREVIOUS_VINTAGE, VINTAGE))
+    return coverage.compare_geometries(old, new, ["municipality_code"], AREA_TOLERANCE_M2)
+
+
 def build_territory_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area and simplified world outline of every administrative territory, built from zones."""
     steps = Steps(Warehouse.scratch(spark), EDITION)

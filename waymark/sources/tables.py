@@ -102,3 +102,8 @@ class Tables:
         self.spark = spark
         self.folder = folder
         vars(self).update(frames)
+
+    def replace(self, **frames: DataFrame) -> "Tables":
+        """The same tables, except for those given."""
+        known = {name: frame for name, frame in vars(self).items() if name in SCHEMAS}
+        return Tables(self.spark, self.folder, **known | frames)

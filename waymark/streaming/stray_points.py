@@ -3,7 +3,7 @@
 Many strays in one place are the sign that its outline or zones need rebuilding.
 """
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def watch_points(
     points: DataFrame,
     tables: Tables,
     outlines: DataFrame,
-    since: datetime,
+    since: date,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Check a stream's usable points that were modified after ``since``.
