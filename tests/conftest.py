@@ -2,7 +2,9 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_country import write_country
 from tests.support import DataSet
+from waymark.queries.catalogue import all_queries
 from waymark.session import CHECKPOINT_SETTING, SINGLE_MACHINE_SETTINGS, build_session
 from waymark.sources.tables import Tables
 from waymark.sources.warehouse import Warehouse
@@ -41,8 +44,15 @@ def odd_country(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 @pytest.fixture(scope="session", params=DATA_SETS)
 def data(request: pytest.FixtureRequest, spark: SparkSession) -> DataSet:
     if request.param == ODD_COUNTRY:
-        return DataSet(spark, Path(request.getfixturevalue(ODD_COUNTRY).folder))
-    return DataSet(spark, Path(os.environ["TEST_DATA_DIR"]) / request.param)
+        data_set = DataSet(spark, Path(request.getfixturevalue(ODD_COUNTRY).folder))
+    else:
+        data_set = DataSet(spark, Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    queries = all_queries().values()
+    if len(request.session.items) > len(queries):
+        # A full run needs every result. A query that fails here fails again in its own test.
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            pool.map(data_set.result, queries)
+    return data_set
 
 
 @pytest.fixture
@@ -68,3 +78,14 @@ def stopped_at(store: Warehouse, monkeypatch: pytest.MonkeyPatch) -> Callable:
             yield
 
     return stop
+
+
+@pytest.fixture
+def set_option(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[str, str], None]:
+    """Change a session setting for one test."""
+
+    def change(name: str, value: str) -> None:
+        request.addfinalizer(partial(spark.conf.set, name, spark.conf.get(name)))
+        spark.conf.set(name, value)
+
+    return change

@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tests.odd_country import write_country
 from tests.support import tuples_of
 from waymark.cli import main
 from waymark.functions.outlines import plane_area
@@ -23,6 +24,7 @@ from waymark.plans.publishing import Publication, publish
 from waymark.plans.steps import Steps
 from waymark.sources.delimited import write_delimited
 from waymark.sources.features import write_features
+from waymark.sources.tables import Tables
 from waymark.sources.warehouse import LoadMode
 
 DAY = date(2024, 1, 1)
@@ -43,17 +45,15 @@ def unchanged(store, *tables):
 
 
 def test_imports_set_bad_input_aside_and_are_not_repeated(store, steps, odd_country):
-    files = odd_country.downloads.where("origin = 'SURVEY'")
-    count = loading.import_downloads(steps, files, "cells", LoadMode.APPEND).count()
+    count = loading.import_downloads(steps, odd_country, "cells", LoadMode.APPEND).count()
     reasons = set(tuples_of(store.read("cells_rejects"), "rejection"))
     assert reasons == {("NO_DELIMITER",), ("RAGGED",), ("UNREADABLE",)}
     with unchanged(store, "cells"):
-        loading.import_downloads(steps, files, "cells", LoadMode.APPEND)
-    forced = Steps(store, DAY, force=True)
-    assert loading.import_downloads(forced, files, "cells", LoadMode.APPEND).count() == 2 * count
-    assert loading.import_downloads(
-        forced, files.limit(0), "cells", LoadMode.REPLACE_ROWS
-    ).isEmpty()
+        loading.import_downloads(steps, odd_country, "cells", LoadMode.APPEND)
+    loading.import_downloads(replace(steps, force=True), odd_country, "cells", LoadMode.APPEND)
+    assert store.read("cells").count() == 2 * count
+    no_files = odd_country.replace(downloads=odd_country.downloads.limit(0))
+    assert loading.import_downloads(steps, no_files, "cells", LoadMode.REPLACE_ROWS).isEmpty()
 
 
 def test_events_and_boundaries_are_loaded_from_files(store, steps, odd_country, tmp_path):
@@ -73,13 +73,22 @@ def test_events_and_boundaries_are_loaded_from_files(store, steps, odd_country,
 
 
 def test_loading_one_vintage_leaves_the_others(store, odd_country):
-    lists = odd_country.territory_lists
-    earlier = tuples_of(loading.load_hierarchy(Steps.of_vintage(store, 2023), lists))
-    assert loading.load_hierarchy(Steps.of_vintage(store, 2024), lists).count() > len(earlier)
-    emptied = loading.load_hierarchy(Steps.of_vintage(store, 2024, force=True), lists.limit(0))
+    earlier = tuples_of(loading.load_hierarchy(Steps.of_vintage(store, 2023), odd_country))
+    assert loading.load_hierarchy(Steps.of_vintage(store, 2024), odd_country).count() > len(earlier)
+    no_lists = odd_country.replace(territory_lists=odd_country.territory_lists.limit(0))
+    emptied = loading.load_hierarchy(Steps.of_vintage(store, 2024), no_lists)
     assert tuples_of(emptied) == earlier
 
 
+def test_a_load_is_redone_when_an_input_table_changes(spark, store, steps, tmp_path):
+    write_country(tmp_path, seed=1)
+    first = tuples_of(loading.load_postal_hierarchy(steps, Tables(spark, str(tmp_path))))
+    with unchanged(store, "postal_territories"):
+        loading.load_postal_hierarchy(steps, Tables(spark, str(tmp_path)))
+    write_country(tmp_path, seed=2)
+    assert tuples_of(loading.load_postal_hierarchy(steps, Tables(spark, str(tmp_path)))) != first
+
+
 def test_the_log_is_seeded_once(store, odd_country):
     for _ in range(2):
         loading.seed_run_log(store, odd_country)
@@ -116,10 +125,10 @@ def test_publishing_the_same_addresses_again_changes_nothing(store, odd_country)
         return publishing.publish_addresses(store, snapshot, DAY).table
 
     ids = tuples_of(release(), "address_code", "address_id")
-    assert tuples_of(store.read(publishing.CROSS_REFERENCE.table)) == ids
+    assert tuples_of(store.read(publishing.CROSS_REFERENCE)) == ids
     assert store.read("orphan_addresses").count() == snapshot.count() - len(ids)
-    kinds = [publishing.ADDRESSES, publishing.CROSS_REFERENCE, publishing.COORDINATES]
-    with unchanged(store, *(kind.table for kind in [*kinds, *publishing.DICTIONARIES.values()])):
+    kinds = [publishing.ADDRESSES, publishing.COORDINATES, *publishing.DICTIONARIES.values()]
+    with unchanged(store, publishing.CROSS_REFERENCE, *(kind.table for kind in kinds)):
         release()
 
 

@@ -97,7 +97,9 @@ def test_earlier_runs_can_win_and_runs_are_found_by_date(spark):
     assert tuples_of(runs.latest_runs(log, data_end=date(2024, 1, 2)), "run_id") == [(1,)]
 
 
-def test_close_calls_can_be_rejected_and_fields_mapped(spark):
+def test_close_calls_can_be_rejected_and_fields_mapped(spark, set_option):
+    # Spark turns the lookup of a constant postcode into a join with a single row, without a key.
+    set_option("spark.sql.crossJoin.enabled", "true")
     zone = {
         "area_code": "Z",
         "postcode": "01000",

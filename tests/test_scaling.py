@@ -52,10 +52,8 @@ def test_a_long_chain_is_followed_to_its_end(spark):
     assert tuples_of(graph.follow_chains(nodes)) == [(node, 99, 99 - node) for node in range(100)]
 
 
-def test_rows_are_numbered_across_tasks(spark, request):
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    request.addfinalizer(lambda: spark.conf.unset(setting))
+def test_rows_are_numbered_across_tasks(spark, set_option):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(1000).selectExpr("id", "id < 900 AS is_hot")
     numbered = ranking.number_rows(rows, ["is_hot"], [F.desc("id")], "place")
     assert numbered.where("place = if(is_hot, 900, 1000) - id").count() == 1000

@@ -34,10 +34,8 @@ def test_encodings_and_given_names(spark, tmp_path, encoding):
     assert [row.asDict() for row in rows.collect()] == [{"a": "é", "b": "2"}]
 
 
-def test_a_line_range_of_a_file_in_many_splits(spark, tmp_path, request):
-    setting = "spark.sql.files.maxPartitionBytes"
-    spark.conf.set(setting, "500")
-    request.addfinalizer(lambda: spark.conf.unset(setting))
+def test_a_line_range_of_a_file_in_many_splits(spark, tmp_path, set_option):
+    set_option("spark.sql.files.maxPartitionBytes", "500")
     lines = ["Title", "", 'n;"a;b"', *(f"{n};x" for n in range(1, 501)), "Total;500"]
     (tmp_path / "a.csv").write_text("\n".join(lines))
     rows = delimited.read_line_range(spark, str(tmp_path / "a.csv"), header_line=3, last_line=503)
@@ -106,14 +104,15 @@ def test_merges_survive_compaction_and_earlier_reads_stay_as_they_were(spark, st
     assert tuples_of(first) == [(n, 0) for n in range(20)]
 
 
-def test_a_repeated_batch_and_a_failed_write_change_nothing(spark, store):
-    for batch in ("a", "a", "b", "b"):
-        store.append("t", spark.range(2), batch)
+def test_a_repeated_batch_replaces_itself_and_a_failed_write_changes_nothing(spark, store):
+    for number, batch in enumerate("aabb"):
+        store.append("t", spark.range(number, number + 1), batch)
+    version = store.version("t")
     with pytest.raises(Exception, match="made to fail"):
         store.replace(
             "t", spark.range(9).selectExpr("if(id < 8, id, raise_error('made to fail')) id")
         )
-    assert (store.version("t"), store.read("t").count()) == (2, 4)
+    assert (store.version("t"), tuples_of(store.read("t"))) == (version, [(1,), (3,)])
 
 
 def test_runs_are_skipped_until_something_changes(store):

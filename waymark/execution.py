@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 from waymark.session import scratch_path
 
 ROWS_PER_BLOCK = 200_000
-ROWS_PER_OUTPUT_BATCH = 5_000
+ROWS_PER_OUTPUT_BATCH = 2_000
+BYTES_PER_CONVERSION = 1 << 20
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -107,13 +108,24 @@ def map_blocks(
 def expand_rows(
     frame: DataFrame, function: Callable[[dict], Iterable[dict]], schema: StructType | str
 ) -> DataFrame:
-    """Turn each row into any number of rows with a Python helper, moving them in Arrow batches."""
+    """Turn each row into any number of rows with a Python helper, moving them in Arrow batches.
+
+    Keys that the schema lacks are ignored, so a helper can simply yield ``row | additions``.
+    """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (out for batch in batches for row in batch.to_pylist() for out in function(row))
+        results = itertools.chain.from_iterable(map(function, _rows(batches)))
         for chunk in itertools.batched(results, ROWS_PER_OUTPUT_BATCH):
             yield pa.RecordBatch.from_pylist(chunk, schema=arrow_schema)
 
     return frame.mapInArrow(process, schema)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Python objects take many times the room of Arrow data, so convert a little at a time."""
+    for batch in batches:
+        step = batch.num_rows * BYTES_PER_CONVERSION // max(batch.nbytes, 1) + 1
+        for start in range(0, batch.num_rows, step):
+            yield from batch.slice(start, step).to_pylist()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from waymark.functions import ColumnOrName
 from waymark.functions.arrays import array_sum, bind, rotate
-from waymark.functions.projection import to_equal_area, to_world
+from waymark.functions.projection import from_sphere, to_equal_area, to_sphere
 
 RING_TYPE = "array<struct<x: double, y: double>>"
 OUTLINE_TYPE = f"array<array<{RING_TYPE}>>"
@@ -78,7 +78,7 @@ def ellipsoid_area(outline: ColumnOrName, srid: ColumnOrName) -> Column:
         halves = F.zip_with(
             ring, rotate(ring), lambda a, b: F.array(a, vertex((a.x + b.x) / 2, (a.y + b.y) / 2))
         )
-        degrees = F.transform(F.flatten(halves), lambda v: vertex(*to_world(v.x, v.y, srid)))
+        degrees = F.transform(F.flatten(halves), lambda v: world_vertex(v, srid))
         return bind(F.transform(degrees, lambda v: vertex(*to_equal_area(v.x, v.y))), extrapolate)
 
     def extrapolate(fine: Column) -> Column:
@@ -88,9 +88,15 @@ def ellipsoid_area(outline: ColumnOrName, srid: ColumnOrName) -> Column:
     return array_sum(F.transform(outline, lambda polygon: polygon_area(polygon, measure)))
 
 
+def world_vertex(local: Column, srid: ColumnOrName) -> Column:
+    """A vertex in longitude (x) and latitude (y), for use inside lambda functions."""
+    on_sphere = vertex(*to_sphere(local.x, local.y, srid))
+    return bind(on_sphere, lambda point: vertex(*from_sphere(point.x, point.y)))
+
+
 def world_outline(outline: ColumnOrName, srid: ColumnOrName) -> Column:
     """The outline in longitude (x) and latitude (y)."""
-    return map_vertices(outline, lambda v: vertex(*to_world(v.x, v.y, srid)))
+    return map_vertices(outline, lambda v: world_vertex(v, srid))
 
 
 def map_rings(outline: ColumnOrName, function: Callable[[Column], Column]) -> Column:

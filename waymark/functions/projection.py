@@ -73,6 +73,11 @@ _APEX_X, _APEX_Y = 700_000.0, 6_600_000.0 + _ORIGIN_RADIUS
 
 def to_world(x: ColumnOrName, y: ColumnOrName, srid: ColumnOrName) -> tuple[Column, Column]:
     """Longitude and latitude in degrees of a point in one of ``LOCAL_SRIDS``; otherwise nulls."""
+    return from_sphere(*to_sphere(x, y, srid))
+
+
+def to_sphere(x: ColumnOrName, y: ColumnOrName, srid: ColumnOrName) -> tuple[Column, Column]:
+    """The first half of ``to_world``: longitude and conformal latitude, in radians."""
     x, y, is_lambert = column(x), column(y), column(srid) == MAINLAND_SRID
     east, south = x - _APEX_X, _APEX_Y - y
     northing = (y - lookup(srid, _UTM_NORTHINGS)) / _UTM_SCALE
@@ -84,6 +89,11 @@ def to_world(x: ColumnOrName, y: ColumnOrName, srid: ColumnOrName) -> tuple[Colu
     conformal = F.when(
         is_lambert, F.atan(F.sinh(F.log(F.hypot(east, south) / _EQUATOR_RADIUS) / -_CONE))
     ).otherwise(F.asin(F.sin(along) / F.cosh(across)))
+    return longitude, conformal
+
+
+def from_sphere(longitude: Column, conformal: Column) -> tuple[Column, Column]:
+    """The second half of ``to_world``."""
     latitude = conformal
     for order, coefficient in enumerate(_CONFORMAL_TO_GEODETIC, start=1):
         latitude += coefficient * F.sin(2 * order * conformal)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.execution import spread
+from waymark.functions.arrays import once
 from waymark.functions.lexical import GROUP_ROLES, lookup
 from waymark.functions.similarity import rounded, trigram_score
 from waymark.functions.text import single_spaced, words
@@ -106,7 +107,7 @@ def plan_edits(
             "filter(items, item -> item.saving > 0) AS possible",
             "aggregate(items, 0, (total, item) -> total + item.saving) AS savings",
         )
-        .selectExpr("*", f"if(savings >= excess, {best}, NULL) AS best")
+        .withColumn("best", once(F.expr(f"if(savings >= excess, {best}, NULL)")))
         .selectExpr(
             "entry",
             "items",
@@ -138,9 +139,8 @@ def shorten(plans: DataFrame, width: int) -> DataFrame:
     )
     short_items = f"""zip_with(if({can_restore}, {restored}, texts), items,
         (text, item) -> struct(text AS text, item.role AS role))"""
-    shortened = plans.withColumn("texts", F.expr(initialled)).withColumn(
-        "short", F.expr(short_items)
-    )
+    shortened = plans.withColumn("texts", F.expr(initialled))
+    shortened = shortened.withColumn("short", once(F.expr(short_items)))
     label = F.expr("array_join(short.text, ' ')")
     return shortened.select(
         *plans.columns,

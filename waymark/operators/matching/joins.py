@@ -22,6 +22,8 @@ PIECE_FLOORS = {3: 0.45, 2: 0.25, 1: 0.0}
 # Scores are compared to six decimals, so bounds leave this much room.
 _MARGIN = 1e-6
 
+# Bounds from two profiles, which hold a text's number of trigrams and their signature, and for a
+# word its length and the signature of its letters.
 _MOST_SHARED = "least(a.grams - bit_count(a.bits & ~b.bits), b.grams - bit_count(b.bits & ~a.bits))"
 _TRIGRAM_BOUND = f"{_MOST_SHARED} / (a.grams + b.grams - {_MOST_SHARED})"
 _FEWEST_EDITS = f"""greatest(
@@ -76,14 +78,11 @@ def close_words(probes: DataFrame, vocabulary: DataFrame, scope: str, lowest: fl
     """
     length = next(length for length, floor in PIECE_FLOORS.items() if lowest >= floor)
     floor = f"greatest(floor, {lowest}D)" if "floor" in probes.columns else f"{lowest}D"
-    # A close word lacks only so many of the probe's pieces, so one more than that is sure to hit.
-    slack = f"(1 - sqrt(greatest(floor - {_MARGIN}, 0)))"
-    most_edits = f"int({slack} * a.length / (1 - {slack} / 2))"
-    most_lacking = f"greatest({length} * {most_edits}, int((1 - floor + {_MARGIN}) * a.grams))"
+    enough_pieces = f"explode(slice(pieces, 1, {_most_lacking(length)} + 1)) AS piece"
     left = (
         spread(probes.selectExpr(scope, "word", f"{floor} AS floor"), scope, "word")
         .withColumns({"a": _word_profile("word"), "pieces": _pieces("word", length)})
-        .selectExpr("* EXCEPT (pieces)", f"explode(slice(pieces, 1, {most_lacking} + 1)) AS piece")
+        .selectExpr("* EXCEPT (pieces)", enough_pieces)
     )
     right = (
         spread(vocabulary, scope, "known_word")
@@ -102,6 +101,13 @@ def close_words(probes: DataFrame, vocabulary: DataFrame, scope: str, lowest: fl
     )
 
 
+def _most_lacking(piece_length: int) -> str:
+    """SQL for how many of its pieces a probe can fail to find in a word that reaches its floor."""
+    edit_share = f"(1 - sqrt(greatest(floor - {_MARGIN}, 0)))"
+    most_edits = f"int({edit_share} * a.length / (1 - {edit_share} / 2))"
+    return f"greatest({piece_length} * {most_edits}, int((1 - floor + {_MARGIN}) * a.grams))"
+
+
 def _with_score(
     pairs: DataFrame, name: str, measure: Callable[[str, str], Column], a: str, b: str
 ) -> DataFrame:

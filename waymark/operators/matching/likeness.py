@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.execution import materialize, spread
+from waymark.functions.arrays import once
 from waymark.functions.phonetics import sound_key
 from waymark.functions.similarity import blend, spelling, trigram_score
 from waymark.functions.text import clean_label, words
@@ -24,46 +25,31 @@ def phonetic_keys(dictionary: DataFrame) -> DataFrame:
     return texts.select("kind", "text", sound_key(clean_label("text")).alias("sound_key"), "occurs")
 
 
-def score_pairs(pairs: DataFrame) -> DataFrame:
-    """Score pairs of cleaned labels, ``label_a`` and ``label_b``, on spelling and sound."""
+def score_place_names(clients: DataFrame, areas: DataFrame) -> DataFrame:
+    """Score each typed town (``label_a``) against its postcode's zone names (``label_b``)."""
+
+    def names(rows: DataFrame, side: str) -> DataFrame:
+        cleaned = spread(rows, "name").distinct().withColumn("name", once(clean_label("name")))
+        keyed = cleaned.where("name != ''").withColumn("key", sound_key("name")).distinct()
+        return keyed.toDF("postcode", f"label_{side}", f"key_{side}")
+
+    typed = clients.selectExpr("postcode", "municipality_name AS name")
+    zone_names = "explode(array(town_name, former_name)) AS name"
+    known = areas.where("active").selectExpr("postcode", zone_names)
+    pairs = names(typed, "a").join(names(known, "b"), "postcode").drop("postcode")
+    sound = F.when(F.expr("key_a = key_b"), 1.0).otherwise(spelling("key_a", "key_b"))
     return (
         spread(pairs, "label_a", "label_b")
-        .withColumns(
-            {
-                "key_a": sound_key("label_a"),
-                "key_b": sound_key("label_b"),
-                "trigram": trigram_score("label_a", "label_b"),
-                "edits": F.levenshtein("label_a", "label_b"),
-            }
-        )
-        .withColumns(
-            {
-                "spelling": spelling("label_a", "label_b", F.col("trigram")),
-                "sound": F.when(F.expr("key_a = key_b"), 1.0).otherwise(spelling("key_a", "key_b")),
-            }
-        )
+        .distinct()
+        .withColumn("trigram", trigram_score("label_a", "label_b"))
+        .withColumn("edits", F.levenshtein("label_a", "label_b"))
+        .withColumn("spelling", spelling("label_a", "label_b", F.col("trigram")))
+        .withColumn("sound", sound)
         .withColumn("similarity", blend("spelling", "sound"))
         .drop("key_a", "key_b")
     )
 
 
-def place_name_pairs(clients: DataFrame, areas: DataFrame) -> DataFrame:
-    """The distinct pairs of a typed town and the name of a zone with the same postcode."""
-
-    def names(frame: DataFrame, name: str, alias: str) -> DataFrame:
-        cleaned = frame.select("postcode", clean_label(name).alias(alias))
-        return cleaned.where(f"{alias} != ''").distinct()
-
-    typed = clients.select("postcode", "municipality_name").distinct()
-    zones = areas.where("active").selectExpr(
-        "postcode", "explode(array(town_name, former_name)) AS name"
-    )
-    pairs = names(typed, "municipality_name", "label_a").join(
-        names(zones, "name", "label_b"), "postcode"
-    )
-    return pairs.drop("postcode").distinct()
-
-
 def soft_word_frequency(vocabulary: DataFrame, likeness: float = 0.5) -> DataFrame:
     """How common each word of a municipality is when its ``close_words`` count by likeness."""
     vocabulary = materialize(vocabulary)

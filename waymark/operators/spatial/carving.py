@@ -1,9 +1,11 @@
 """Carve the Voronoi cells of one tile, inside a task.
 
 The arithmetic is exact, on whole micrometres, so that adjacent cells get the very same corners even
-when different tasks carve them.
+when different tasks carve them. Floating point, with points as complex numbers, serves only to pick
+the seeds that are worth trying.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +20,7 @@ CELL_SCHEMA = f"""
 
 _UNITS_PER_M = 10**6
 _FIRST_LOOK = 100 * _UNITS_PER_M
+_FEW_SEEDS = 500
 _CUTS_AT_ONCE = 6
 
 
@@ -27,26 +30,18 @@ def carve_cells(tile: dict) -> Iterator[dict]:
     A cell's ``cutters`` are the offsets of the seeds that bound it, from which it can be carved
     again. ``circles`` is the box in which any seed that could cut it further must lie.
     """
-    frame = np.array(list(tile["frame"].values())).reshape(2, 2)
-    others = _in_units(as_points(tile.get("seeds", [])))
-    others = np.asfortranarray(others[others[:, 0].argsort()])
-    for known, position in zip(tile["cells"], as_points(tile["cells"])):
-        seed = _in_units(position)
-        cell = _Cell(*(_in_units(frame) - seed).ravel().tolist())
+    frame = list(tile["frame"].values())
+    west, south, east, north = _in_units(np.array(frame)).tolist()
+    seeds = np.sort(_in_units(as_points(tile.get("seeds", []))) @ (1, 1j))
+    for known, (x, y) in zip(tile["cells"], _in_units(as_points(tile["cells"])).tolist()):
+        cell = _Cell(west - x, south - y, east - x, north - y)
         for offset in known.get("cutters", []):
             cell.cut(*offset)
-        cell.carve(seed, others)
-
-        corners = cell.outline() / _UNITS_PER_M
-        radii = np.hypot(*corners.T)[:, None]
-        circles = position + [(corners - radii).min(axis=0), (corners + radii).max(axis=0)]
-        yield {
-            **tile,
-            **known,
-            "ring": cell.ring(*seed.tolist()),
-            "cutters": [(a // 2, b // 2) for a, b, _ in cell.lines if abs(a) + abs(b) > 1],
-            "circles": tuple(circles.clip(*frame).ravel().tolist()),
-        }
+        if len(seeds):
+            cell.carve(complex(x, y), seeds)
+        ring = cell.ring(x, y)
+        circles = _circles_box(ring, (known["x"], known["y"]), frame)
+        yield tile | known | {"ring": ring, "cutters": cell.cutters(), "circles": circles}
 
 
 class _Cell:
@@ -73,26 +68,26 @@ class _Cell:
         self.lines = [*lines, line, returning]
         self.corners = [*corners, _meet(lines[-1], line), _meet(line, returning)]
 
-    def carve(self, seed: np.ndarray, others: np.ndarray) -> None:
-        """Cut by all the ``others``, sorted by x, in widening circles until none can matter."""
-        searched, look = 0, _FIRST_LOOK
-        while len(others) and searched < 2 * np.hypot(*self.outline().T).max():
-            first, last = np.searchsorted(others[:, 0], (seed[0] - look, seed[0] + look + 1))
-            offsets = others[first:last] - seed
-            distances = np.hypot(*offsets.T)
-            queue = np.flatnonzero((distances > searched) & (distances <= look))
-            queue = queue[distances[queue].argsort()]
-            while len(queue):
-                for offset in offsets[queue[:_CUTS_AT_ONCE]].tolist():
-                    self.cut(*offset)
-                queue = queue[_CUTS_AT_ONCE:]
-                farthest = (offsets[queue] @ self.outline().T).max(axis=1)
-                queue = queue[2.000001 * farthest > distances[queue] ** 2]
+    def carve(self, own: complex, seeds: np.ndarray) -> None:
+        """Cut by the sorted ``seeds``, nearest first, in widening circles until none can matter."""
+        searched, look = 0, _FIRST_LOOK if len(seeds) > _FEW_SEEDS else math.inf
+        corners = self._rough_corners()
+        while searched < 2 * max(map(abs, corners)):
+            first, last = seeds.searchsorted((own.real - look - 1, own.real + look + 1))
+            offsets = seeds[first:last] - own
+            offsets = offsets[(abs(offsets) > searched) & (abs(offsets) <= look)]
+            offsets = offsets[abs(offsets).argsort()]
+            while len(offsets):
+                for offset in offsets[:_CUTS_AT_ONCE].tolist():
+                    self.cut(int(offset.real), int(offset.imag))
+                corners, offsets = self._rough_corners(), offsets[_CUTS_AT_ONCE:]
+                # A seed cuts if some corner lies more than halfway towards it.
+                offsets = offsets[np.outer(corners, 1 / offsets).real.max(axis=0) > 0.4999999]
             searched, look = look, 4 * look
 
-    def outline(self) -> np.ndarray:
-        """The corners, in floating point."""
-        return np.array([(x / w, y / w) for x, y, w in self.corners])
+    def cutters(self) -> list[tuple[int, int]]:
+        """The offsets of the seeds behind those sides that are not the frame's."""
+        return [(a // 2, b // 2) for a, b, _ in self.lines if abs(a) + abs(b) > 1]
 
     def ring(self, seed_x: int, seed_y: int) -> list[tuple[float, float]]:
         """The corners in metres around the seed's true place, each rounded only once."""
@@ -101,6 +96,17 @@ class _Cell:
             for x, y, w in self.corners
         ]
 
+    def _rough_corners(self) -> list[complex]:
+        return [complex(x / w, y / w) for x, y, w in self.corners]
+
+
+def _circles_box(ring: list[tuple], seed: tuple, frame: list[float]) -> tuple:
+    """The box, within the frame, of the circles around a cell's corners through its seed."""
+    circles = [(x, y, math.dist((x, y), seed)) for x, y in ring]
+    wests, souths, easts, norths = zip(*((x - r, y - r, x + r, y + r) for x, y, r in circles))
+    lows, highs = (min(wests), min(souths)), (max(easts), max(norths))
+    return *map(max, lows, frame[:2]), *map(min, highs, frame[2:])
+
 
 def _meet(first: tuple[int, int, int], second: tuple[int, int, int]) -> tuple[int, int, int]:
     (a1, b1, c1), (a2, b2, c2) = first, second

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import expand_rows, materialize, materialize_all, spread
+from waymark.execution import expand_rows, materialize, materialize_all, never_broadcast, spread
 from waymark.functions.aggregates import distinct_values
 from waymark.functions.boxes import box_area, outline_box, overlap
 from waymark.functions.outlines import RING_TYPE, ellipsoid_area, plane_area
@@ -35,9 +35,8 @@ def dissolve_levels(outlines: DataFrame, levels: Mapping[str, str]) -> DataFrame
     keys = [*TERRITORY_KEYS, "srid"]
     edges = at_every_level(ring_edges(outlines, ["srid", *levels.values()], oriented=True), levels)
     totals = {"members": F.count("*"), "plane_area": F.sum("plane_area")}
-    measured = roll_up(
-        outlines.withColumn("plane_area", plane_area("outline")), levels, totals, ["srid"]
-    )
+    members = outlines.withColumn("plane_area", plane_area("outline"))
+    measured = roll_up(members, levels, totals, ["srid"])
     return measured.join(dissolve(edges, keys), keys, "left").fillna(0, ["edges", "perimeter_m"])
 
 
@@ -117,25 +116,20 @@ def compare_geometries(
     Clean outlines are compared by area alone, and points ``x``, ``y`` by distance.
     """
     if "outline" in new.columns:
-        old, new = (
-            frame.withColumn("area", plane_area("outline")).drop("outline") for frame in (old, new)
-        )
+        old, new = (frame.withColumn("area", plane_area("outline")) for frame in (old, new))
         difference = "abs(old.area - new.area)"
     else:
         difference = "hypot(old.x - new.x, old.y - new.y)"
-    paired = old.selectExpr(*keys, "struct(*) AS old").join(
-        new.selectExpr(*keys, "struct(*) AS new"), list(keys)
-    )
+    paired = old.alias("old").join(new.alias("new"), list(keys))
     return paired.selectExpr(*keys, f"({difference} <= {tolerance}D) IS TRUE AS is_same")
 
 
 def _shared_edges(outlines: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Each edge with the ``codes`` of two different outlines that have it, as ``a`` and ``b``."""
     edges = undirected(ring_edges(outlines, ["srid", *codes]))
-    owned = materialize(
-        edges.selectExpr("srid", *ENDS, f"struct({', '.join(codes)}) AS a").distinct()
-    )
-    return owned.join(owned.withColumnRenamed("a", "b"), ["srid", *ENDS]).where("a != b")
+    owned = edges.select("srid", *ENDS, F.struct(*codes).alias("a")).repartition("srid", *ENDS)
+    others = never_broadcast(owned.withColumnRenamed("a", "b"))
+    return owned.join(others, ["srid", *ENDS]).where("a != b").distinct()
 
 
 def _with_lines(row: dict) -> Iterator[dict]:

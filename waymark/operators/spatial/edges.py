@@ -70,6 +70,12 @@ def collect_outlines(vertices: DataFrame, keys: Sequence[str]) -> DataFrame:
     return parts
 
 
+def line_edges(line: str) -> str:
+    """SQL for the edge structs between the consecutive vertices of a list."""
+    return f"""transform(slice({line}, 2, size({line})), (head, i) ->
+        struct({line}[i].x AS x1, {line}[i].y AS y1, head.x AS x2, head.y AS y2))"""
+
+
 def side_of(edge: str, x: str, y: str) -> str:
     """SQL that is positive if the point is left of the edge struct, and 0 if it is in line."""
     x1, y1, x2, y2 = (f"{edge}.{end}" for end in ENDS)
@@ -83,4 +89,10 @@ def edges_cross(a: str, b: str) -> str:
         start, end = (side_of(edge, f"{other}.x{n}", f"{other}.y{n}") for n in (1, 2))
         return f"{start} * {end} < 0"
 
-    return f"{separates(a, b)} AND {separates(b, a)}"
+    # Without this, rounding could make distant edges on one straight line seem to cross.
+    boxes_meet = " AND ".join(
+        f"least({one}.{axis}1, {one}.{axis}2) <= greatest({other}.{axis}1, {other}.{axis}2)"
+        for one, other in ((a, b), (b, a))
+        for axis in "xy"
+    )
+    return f"{boxes_meet} AND {separates(a, b)} AND {separates(b, a)}"

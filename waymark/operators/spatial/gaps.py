@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.execution import materialize
-from waymark.functions.outlines import vertex
-from waymark.functions.projection import LOCAL_SRIDS, to_web_mercator, to_world
+from waymark.functions.arrays import bind
+from waymark.functions.outlines import vertex, world_vertex
+from waymark.functions.projection import LOCAL_SRIDS, to_web_mercator
 from waymark.functions.similarity import rounded
 from waymark.operators.graph import connected_components
 from waymark.operators.ranking import first_rows
@@ -107,7 +108,7 @@ def _gap_of_cycles(shores: DataFrame) -> DataFrame:
 
 def _measure(shores: DataFrame, owner: str) -> DataFrame:
     def on_web_map(end: Column) -> Column:
-        return vertex(*to_web_mercator(*to_world(end.x, end.y, "srid")))
+        return bind(world_vertex(end, "srid"), lambda v: vertex(*to_web_mercator(v.x, v.y)))
 
     ends = F.expr("array(struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y))")
     return (

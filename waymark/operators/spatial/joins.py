@@ -122,4 +122,4 @@ class ShapeIndex:
 
 def _cell_size(box: str) -> str:
     extent = f"greatest({box}.x_max - {box}.x_min, {box}.y_max - {box}.y_min, 8)"
-    return f"pow(4, ceil(log(4, {extent} / 2)))"
+    return f"pow(4, ceil(log(4, {extent})))"

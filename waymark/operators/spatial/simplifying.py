@@ -25,6 +25,7 @@ TOLERANCE_M = 100.0
 # A shortcut keeps this far from other vertices, so that it still clears them once reprojected.
 CLEARANCE_M = 0.05
 
+# A span is the chain of vertices that one shortcut replaces. Its first edge identifies it.
 _SPAN_SCHEMA = f"srid int, chain {RING_TYPE}, is_new boolean"
 _SPAN_ID = "slice(chain, 1, 2) AS span_id"
 
@@ -39,17 +40,14 @@ def simplify_coverage(
     spans = materialize(expand_rows(_arcs(edges, keys), split, _SPAN_SCHEMA))
     changed = True
     while changed:
-        crowded = spans.selectExpr("srid", "chain", _SPAN_ID).join(
-            _obstacles(spans, tolerance), ["srid", "span_id"], "left"
-        )
-        crowded = materialize(crowded.drop("span_id"))
+        named = spans.selectExpr("srid", "chain", _SPAN_ID)
+        crowded = materialize(named.join(_obstacles(spans, tolerance), ["srid", "span_id"], "left"))
         clear = crowded.where("obstacles IS NULL").selectExpr("srid", "chain", "false AS is_new")
         retried = expand_rows(crowded.where("obstacles IS NOT NULL"), split, _SPAN_SCHEMA)
         spans, changed = materialize_counted(clear.union(retried), "is_new")
     vertices = edges.withColumnsRenamed({"x1": "x", "y1": "y"})
-    return collect_outlines(
-        vertices.join(_kept_vertices(spans), ["srid", "x", "y"], "left_semi"), keys
-    )
+    kept = vertices.join(_kept_vertices(spans), ["srid", "x", "y"], "left_semi")
+    return collect_outlines(kept, keys)
 
 
 def count_vertices(outlines: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -77,13 +75,12 @@ def _arcs(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     rings = (
         edges.join(junctions, ["srid", "x1", "y1"], "left")
+        .selectExpr("*", "struct(x1 AS x, y1 AS y) AS vertex")
         .groupBy(*keys, "polygon_no", "ring_no")
         .agg(
-            F.expr(
-                "sort_array(collect_list(struct(vertex_no, struct(x1 x, y1 y) AS at))).at AS ring"
-            ),
+            F.expr("sort_array(collect_list(struct(vertex_no, vertex))).vertex AS ring"),
             F.expr("sort_array(collect_list(if(is_junction, vertex_no, NULL))) AS cuts"),
-            F.expr("min_by(vertex_no, struct(x1, y1)) AS lowest"),
+            F.expr("min_by(vertex_no, vertex) AS lowest"),
         )
         .selectExpr("srid", "ring", "if(size(cuts) = 0, array(lowest), cuts) AS cuts")
     )

@@ -16,6 +16,7 @@ from waymark.operators.spatial.edges import (
     ENDS,
     OUTLINE_KEYS,
     edges_cross,
+    line_edges,
     reverse_edges,
     ring_edges,
     side_of,
@@ -102,6 +103,7 @@ def _crossings(borders: DataFrame, rims: DataFrame) -> DataFrame:
     def packed(edges: DataFrame, name: str) -> DataFrame:
         return edges.withColumns({name: F.struct(*ENDS), f"{name}_box": edge_box()}).drop(*ENDS)
 
+    rims = rims.join(borders.select("municipality_code").distinct(), "municipality_code")
     borders, rims = packed(borders, "border"), packed(rims, "rim")
     start, end = side_of("border", "rim.x1", "rim.y1"), side_of("border", "rim.x2", "rim.y2")
     cut = "rim.x1 + (rim.x2 - rim.x1) * share AS x, rim.y1 + (rim.y2 - rim.y1) * share AS y"
@@ -127,10 +129,10 @@ def _outer_sides(
     """The rim pieces, each for the zone of its nearest seed or for the zone that takes all."""
     pieces = _split(rims, crossings.select("srid", "rim.*", "cut"))
     undivided = pieces.join(zones.where("drawn_from = 'WHOLE'"), OUTLINE_KEYS)
-    shifted_back = pieces.withColumns({a: F.col(a) - shift for a, shift in _NUDGE_M.items()})
-    divided = nearest_cells(
-        shifted_back, cells, ["municipality_code", "forward", *ENDS], decimals=9
-    )
+    contested = pieces.join(cells.select("municipality_code").distinct(), "municipality_code")
+    shifted_back = contested.withColumns({a: F.col(a) - shift for a, shift in _NUDGE_M.items()})
+    keys = ["municipality_code", "forward", *ENDS]
+    divided = nearest_cells(shifted_back, cells, keys, decimals=9)
     return divided.select(_SIDE).union(undivided.select(_SIDE))
 
 
@@ -139,13 +141,11 @@ def _split(edges: DataFrame, cuts: DataFrame) -> DataFrame:
     keys = cuts.drop("cut").columns
     in_order = "sort_array(collect_set(struct(hypot(cut.x - x1, cut.y - y1), cut))).cut AS cuts"
     stops = "concat(array(struct(x1 x, y1 y)), coalesce(cuts, array()), array(struct(x2 x, y2 y)))"
-    pieces = """transform(slice(stops, 2, size(stops)), (stop, i) ->
-        struct(stops[i].x AS x1, stops[i].y AS y1, stop.x AS x2, stop.y AS y2))"""
     others = edges.drop(*ENDS).columns
     return (
         edges.join(cuts.groupBy(keys).agg(F.expr(in_order)), keys, "left")
         .selectExpr(*others, f"{stops} AS stops")
-        .selectExpr(*others, f"inline({pieces})")
+        .selectExpr(*others, f"inline({line_edges('stops')})")
         .where("x1 != x2 OR y1 != y2")
         .selectExpr("*", "(x1 + x2) / 2 AS x", "(y1 + y2) / 2 AS y")
     )

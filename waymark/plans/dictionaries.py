@@ -50,11 +50,12 @@ def build_dictionaries(steps: Steps, tables: Tables, corrections_path: str) -> D
         store.replace("repaired_labels", repairs.current_labels(store))
         return store.rows_written("repaired_labels")
 
-    notes = {"corrections": store.files.fingerprint(corrections_path)}
+    sources = tables.versions("streets", "addresses", "areas", "lexicon", "territory_lists")
+    sources["corrections"] = store.files.fingerprint(corrections_path)
     concurrently(
         store.spark,
-        lambda: steps.run("repaired_addresses", repair_links),
-        lambda: steps.run("repaired_labels", repair_labels, notes=notes),
+        lambda: steps.run("repaired_addresses", repair_links, notes=tables.versions("addresses")),
+        lambda: steps.run("repaired_labels", repair_labels, notes=sources),
     )
     labels, inputs = store.read("repaired_labels"), ["repaired_labels"]
 

@@ -47,13 +47,18 @@ def build_geometry(steps: Steps, tables: Tables, absorb_fragments: bool = False)
     with them. With ``absorb_fragments``, a zone's small detached pieces go to the zone around them.
     """
     spark, vintage = steps.store.spark, steps.edition.year
+    sources = tables.versions("areas", "addresses", "boundaries", "delivery_points")
     base, zones = concurrently(
         spark,
-        lambda: steps.table("geometry_base", lambda: base_table(tables, vintage)),
+        lambda: steps.table(
+            "geometry_base",
+            lambda: base_table(tables, vintage),
+            notes=sources | tables.versions("territory_lists"),
+        ),
         lambda: steps.table(
             "zone_outlines",
             lambda: _measured_zones(tables, vintage, absorb_fragments),
-            notes={"absorb_fragments": absorb_fragments},
+            notes=sources | {"absorb_fragments": absorb_fragments},
         ),
     )
     drawn = zones.where("outline IS NOT NULL").select(*_ZONE_OWNERS, "srid", "outline")

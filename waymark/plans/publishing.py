@@ -46,7 +46,6 @@ class Published:
 TERRITORIES = Publication("published_territories", ("country", *TERRITORY_KEYS), "territory_id")
 LINKS = Publication("published_links", tuple(LINK_KEYS))
 ADDRESSES = Publication("published_addresses", ("address_code",), "address_id")
-CROSS_REFERENCE = Publication("address_cross_reference", ("address_code",), keeps_history=False)
 COORDINATES = Publication("published_coordinates", ("address_code",), keeps_history=False)
 DICTIONARIES = {
     element: Publication(
@@ -54,6 +53,7 @@ DICTIONARIES = {
     )
     for element in addresses.ADDRESS_LEVELS[1:]
 }
+CROSS_REFERENCE = "address_cross_reference"
 
 # What only some levels have, and is therefore published in a map.
 TERRITORY_ATTRIBUTES = ("legal_form", "z_min", "z_max")
@@ -145,7 +145,10 @@ def publish_addresses(store: Warehouse, snapshot: DataFrame, as_of: date) -> Pub
         lambda: publish(store, ADDRESSES, rooted, as_of, with_parent_ids),
         lambda: store.replace("orphan_addresses", marked.where("is_orphan").drop("is_orphan")),
     )
-    publish(store, CROSS_REFERENCE, published.table.select("address_code", "address_id"))
+    version = f"version {store.version(ADDRESSES.table)}"
+    if store.last_batch(CROSS_REFERENCE) != version:
+        ids = published.table.select("address_code", "address_id")
+        store.replace(CROSS_REFERENCE, ids, batch=version)
     return published
 
 

@@ -13,8 +13,9 @@ from waymark.sources.warehouse import Warehouse
 class Steps:
     """Runs each step for one ``edition`` of the data, unless it is up to date and not forced.
 
-    A step is redone when one of its ``inputs`` was, so a job that is started again after a stop
-    resumes at its first unfinished step.
+    A step is redone when one of its ``inputs`` was, or when its ``notes`` differ: its settings and
+    the versions of the files it reads. A job that is started again after a stop thus resumes at its
+    first unfinished step.
     """
 
     store: Warehouse

@@ -27,7 +27,7 @@ from waymark.sources.warehouse import DELETED, Warehouse
 ATLAS_DATE = date(2009, 1, 1)
 ARCHIVE_MARK = "_A_"
 
-_SOURCES = ("current_lists", "current_boundaries", "postal_territories")
+_SOURCES = ("current_territory_lists", "current_boundaries", "postal_territories")
 
 
 class BuildMode(StrEnum):
@@ -86,11 +86,15 @@ def build_base(steps: Steps, tables: Tables, mode: BuildMode = BuildMode.CREATE)
     Each row has the ``geo_date`` on which its codes last changed.
     """
     store, vintage = steps.store, steps.edition.year
-    attributes = tables.boundaries.drop("outline")
+
+    def load(name: str, rows: DataFrame) -> DataFrame:
+        notes = tables.versions(name)
+        return steps.table(f"current_{name}", lambda: edition(rows, vintage), notes=notes)
+
     lists, boundaries, postal = concurrently(
         store.spark,
-        lambda: steps.table("current_lists", lambda: edition(tables.territory_lists, vintage)),
-        lambda: steps.table("current_boundaries", lambda: edition(attributes, vintage)),
+        lambda: load("territory_lists", tables.territory_lists),
+        lambda: load("boundaries", tables.boundaries.drop("outline")),
         lambda: load_postal_hierarchy(steps, tables),
     )
     sites = postal.where("territory_level = 'CP'").withColumnRenamed("territory_code", "postcode")
@@ -130,7 +134,7 @@ def build_territories(
     base = build_base(steps, tables, mode)
 
     def build() -> int:
-        lists, boundaries = store.read("current_lists"), store.read("current_boundaries")
+        lists, boundaries = store.read("current_territory_lists"), store.read("current_boundaries")
         parents = (
             infer_parents(base, FRANCE.levels, FRANCE.levels[1:])
             .groupBy("child_level", "child_code")
@@ -141,7 +145,7 @@ def build_territories(
         _store_territories(store, territories.join(parents, TERRITORY_KEYS, "left"))
         return store.rows_written("territories")
 
-    steps.run("territories", build, [*_SOURCES, "base_territories"])
+    steps.run("territories", build, [*_SOURCES, "base_territories"], tables.versions("lexicon"))
     return store.read("territories")
 
 

@@ -128,7 +128,7 @@ def phonetic_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike each typed town name is to the names that its postcode has in the register."""
     tables = Tables(spark, data_dir)
-    return likeness.score_pairs(likeness.place_name_pairs(tables.client_addresses, tables.areas))
+    return likeness.score_place_names(tables.client_addresses, tables.areas)
 
 
 def soft_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.functions.outlines import OUTLINE_TYPE
+from waymark.sources.filesystem import FileSystem
 
 SCHEMAS = {
     "areas": """
@@ -72,7 +73,7 @@ def with_finite_coordinates(frame: DataFrame) -> DataFrame:
 
 def _table(name: str, description: str, has_points: bool = False) -> cached_property:
     def read(self: "Tables") -> DataFrame:
-        frame = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        frame = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return with_finite_coordinates(frame) if has_points else frame
 
     read.__doc__ = description
@@ -101,9 +102,19 @@ class Tables:
             raise ValueError(f"unknown tables: {sorted(unknown)}")
         self.spark = spark
         self.folder = folder
+        self._stand_ins = frames
         vars(self).update(frames)
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """The same tables, except for those given."""
-        known = {name: frame for name, frame in vars(self).items() if name in SCHEMAS}
-        return Tables(self.spark, self.folder, **known | frames)
+        return Tables(self.spark, self.folder, **self._stand_ins | frames)
+
+    def path(self, name: str) -> str:
+        """Where a table is stored."""
+        return f"{self.folder}/{name}.parquet"
+
+    def versions(self, *names: str) -> dict[str, object]:
+        """A value per table that changes when the table does, by which a job knows to run again."""
+        files = FileSystem(self.spark)
+        given = {name: frame.semanticHash() for name, frame in self._stand_ins.items()}
+        return {name: given.get(name) or files.fingerprint(self.path(name)) for name in names}

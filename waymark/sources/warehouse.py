@@ -108,16 +108,16 @@ class Warehouse:
         return self._write(table, manifest, "folders", rows, prefix=str(vintage))
 
     def append(self, table: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add rows, and return the stored table. Repeating the latest ``batch`` does nothing."""
+        """Add rows, and return the stored table. Repeating the latest ``batch`` replaces it."""
         manifest = self._manifest(table)
         if not manifest.version:
             return self.replace(table, rows, batch=batch)
+        if manifest.change_sets:
+            self.replace(table, self._frame(table, manifest), manifest.partition_by)
+            manifest = self._manifest(table)
         if batch is not None and batch == manifest.batch:
-            return self._frame(table, manifest)
+            manifest = replace(manifest, folders=manifest.folders[:-1])
         rows = _conform(rows, StructType.fromJson(manifest.schema))
-        if manifest.change_sets:
-            rows = self._frame(table, manifest).unionByName(rows)
-            return self.replace(table, rows, manifest.partition_by, batch)
         return self._write(table, manifest, "folders", rows, batch)
 
     def merge(
