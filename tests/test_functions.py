@@ -54,7 +54,7 @@ def test_sound_keys(spark):
         "XAVIER": "SFR",
         "SCHOOL": "SKL",
         "NATION": "NXN",
-        "JUDGE": "JJ",
+        "BADGE": "BJ",
         "WHICH": "WX",
         "CIEL": "SL",
         "QUAI": "K",

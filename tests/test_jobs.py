@@ -125,10 +125,10 @@ def test_publishing_the_same_addresses_again_changes_nothing(store, odd_country)
         return publishing.publish_addresses(store, snapshot, DAY).table
 
     ids = tuples_of(release(), "address_code", "address_id")
-    assert tuples_of(store.read(publishing.CROSS_REFERENCE)) == ids
+    assert tuples_of(store.read(publishing.CROSS_REFERENCE.table)) == ids
     assert store.read("orphan_addresses").count() == snapshot.count() - len(ids)
     kinds = [publishing.ADDRESSES, publishing.COORDINATES, *publishing.DICTIONARIES.values()]
-    with unchanged(store, publishing.CROSS_REFERENCE, *(kind.table for kind in kinds)):
+    with unchanged(store, publishing.CROSS_REFERENCE.table, *(kind.table for kind in kinds)):
         release()
 
 

@@ -1,74 +1,44 @@
 """Tagging and shortening of real French labels, with a hand-written grammar."""
 
+from dataclasses import replace
+
 import pytest
 
+from tests.street_examples import (
+    CONTEXT_EXCEPTIONS,
+    FIRSTNAMES,
+    KEYWORDS,
+    NAMES_THAT_LOOK_LIKE_NUMBERS,
+    SHORT_STREETS,
+    STREET_TAGS,
+)
 from tests.support import tuples_of
 from waymark.functions.text import words
 from waymark.operators.dictionary.grammar import Grammar
 from waymark.operators.labels.items import split_by_role
-from waymark.operators.labels.shortening import Preference, plan_edits, shorten
+from waymark.operators.labels.shortening import (
+    PLAIN_STREET,
+    POSTAL_STREET,
+    Preference,
+    plan_edits,
+    shorten,
+)
 from waymark.operators.labels.tagging import tag_complements, tag_streets
 
-KEYWORDS = {
-    "TYPE": "RUE>R,AVENUE>AV,CHEMIN>CHEM,PLACE>PL,ROUTE>RTE,IMPASSE,ALLEE,QUARTIER,CORNICHE,"
-    "IMMEUBLE,ROND POINT,GRANDE RUE,LIEU DIT>LD,ZONE ARTISANALE>ZA,PASSAGE A NIVEAU",
-    "TITLE": "LIEUTENANT DE VAISSEAU>LTDV,DOCTEUR>DR,NOTRE DAME>ND,DIVISION>DIV,INFANTERIE>INFANT,"
-    "CENTRE COMMERCIAL,SAINT>ST,ADJUDANT>ADJ,ANCIEN>ANCI,SOUS PREFET,EGLISE,PETIT,HAUT,GRAND,TOUR",
-    "GROUP1": "ENTREE>ENT",
-    "GROUP2": "BATIMENT>BAT",
-    "GROUP3": "RESIDENCE>RES",
-}
-
-# Street names and the roles that the postal register gives their words.
-STREET_TAGS = {
-    "RUE DU LIEUTENANT DE VAISSEAU D ESTIENNE D ORVES": "VATTTANAN",
-    "RUE DU DOCTEUR PIERRE LAFLOTTE ET DE L ANCIEN HOPITAL": "VATPNAAATN",
-    "RUE DU 19 FEVRIER 1416 CHEMIN DE LA DIGUE": "VACNCTAAN",
-    "ZONE ARTISANALE CENTRE COMMERCIAL BEAUGE": "VVTTN",
-    "AVENUE DE LA 9E DIVISION INFANTERIE DE CAVALERIE": "VAACTTAN",
-    "PLACE DE L EGLISE NOTRE DAME": "VAATNN",
-    "IMMEUBLE MC DO": "VNN",
-    "RUE DU CM": "VAN",
-    "ROUTE DEPARTEMENTALE 151E1": "VNC",
-    "ROND POINT DE SIAILLES G6": "VVANC",
-    "RUE DU SOUS PREFET BARRE": "VATTN",
-    "PASSAGE A NIVEAU PASSAGE A NIVEAU 67": "VVVNNNC",
-    "IMPASSE DU PASSAGE A NIVEAU 7": "VANNNC",
-    "GRAND ANSE 2": "TNC",
-    "QUARTIER LA TOUR ET LES COMBES": "VATAAN",
-    "GRANDE RUE PROLONGEE": "NNE",
-    "CORNICHE SUPERIEURE": "NE",
-    "RUE 1954 1962": "NCC",
-}
-
-# Street names and their short forms in the postal register.
-SHORT_STREETS = {
-    "RUE DU LIEUTENANT DE VAISSEAU D ESTIENNE D ORVES": "RUE DU LTDV D ESTIENNE D ORVES",
-    "RUE DU 19 FEVRIER 1416 CHEMIN DE LA DIGUE": "RUE 19 FEVRIER 1416 CHEMIN DIGUE",
-    "PLACE NOTRE DAME DE LA LEGION D HONNEUR": "PLACE ND DE LA LEGION D HONNEUR",
-    "ZONE ARTISANALE CENTRE COMMERCIAL BEAUGE": "ZA CENTRE COMMERCIAL BEAUGE",
-    "ZONE ARTISANALE ET COMMERCIALE DU HAUT DES TAPPES": "ZA ET COMMERCIALE DU HAUT TAPPES",
-    "AVENUE DE LA 9E DIVISION INFANTERIE DE CAVALERIE": "AV LA 9E DIV INFANT DE CAVALERIE",
-    "RUE DE L ADJUDANT BESNAULT ET DU GENDARME LEFORT": "R L ADJ BESNAULT GENDARME LEFORT",
-}
-
 
 @pytest.fixture(scope="module")
 def grammar(spark):
     keywords = [
         (group, keyword, short or None)
         for group, entries in KEYWORDS.items()
-        for keyword, _, short in (entry.partition(">") for entry in entries.split(","))
+        for keyword, _, short in (entry.strip().partition(">") for entry in entries.split(","))
     ]
-    usage = [("PIERRE", "P", True), ("MC", "N", False), ("CM", "N", False), ("B", "N", False)]
+    usage = [(name, "P", True) for name in FIRSTNAMES]
+    usage += [(name, "N", False) for name in ("B", *NAMES_THAT_LOOK_LIKE_NUMBERS)]
     return Grammar(
-        spark.createDataFrame(usage, "word string, default_role string, is_firstname boolean"),
-        spark.createDataFrame(
-            keywords, "keyword_group string, keyword string, abbreviation string"
-        ),
-        spark.createDataFrame(
-            [("PIERRE", "A FEU", "N")], ["word", "followed_by", "exception_role"]
-        ),
+        spark.createDataFrame(usage, ["word", "default_role", "is_firstname"]),
+        spark.createDataFrame(keywords, ["keyword_group", "keyword", "abbreviation"]),
+        spark.createDataFrame(CONTEXT_EXCEPTIONS, ["word", "followed_by", "exception_role"]),
     )
 
 
@@ -84,8 +54,10 @@ def test_street_tags(spark, grammar):
 
 
 def test_street_short_forms(spark, grammar):
-    plans = plan_edits(tag_streets(labels(spark, SHORT_STREETS), grammar), grammar.keywords, 32)
-    assert dict(tuples_of(shorten(plans, 32), "entry", "short_label")) == SHORT_STREETS
+    plans = plan_edits(
+        tag_streets(labels(spark, SHORT_STREETS), grammar), grammar.keywords, POSTAL_STREET
+    )
+    assert dict(tuples_of(shorten(plans, POSTAL_STREET), "entry", "short_label")) == SHORT_STREETS
 
 
 @pytest.mark.parametrize(
@@ -93,12 +65,13 @@ def test_street_short_forms(spark, grammar):
 )
 def test_other_preferences(spark, grammar, preference, chosen):
     tagged = tag_streets(labels(spark, ["RUE DU LIEUTENANT DE VAISSEAU ARMAND"]), grammar)
-    assert plan_edits(tagged, grammar.keywords, 31, preference).first().chosen == chosen
+    style = replace(PLAIN_STREET, width=31, preference=preference)
+    assert plan_edits(tagged, grammar.keywords, style).first().chosen == chosen
 
 
 def test_a_label_with_forty_possible_edits_is_planned_exactly(spark, grammar):
     tagged = tag_streets(labels(spark, ["DE " * 39 + "SOUS BOIS"]), grammar)
-    plan = plan_edits(tagged, grammar.keywords, 32).first()
+    plan = plan_edits(tagged, grammar.keywords, PLAIN_STREET).first()
     assert (plan.chosen, plan.saved) == ([*range(1, 31), 40], 30 * len("DE ") + len("SOUS "))
 
 

@@ -83,13 +83,14 @@ def to_sphere(x: ColumnOrName, y: ColumnOrName, srid: ColumnOrName) -> tuple[Col
     northing = (y - lookup(srid, _UTM_NORTHINGS)) / _UTM_SCALE
     along, across = _kruger(northing, (x - _UTM_EASTING) / _UTM_SCALE, _PLANE_TO_SPHERE)
 
-    longitude = F.when(is_lambert, _LAMBERT_MERIDIAN + F.atan2(east, south) / _CONE).otherwise(
-        lookup(srid, _UTM_MERIDIANS) + F.atan2(F.sinh(across), F.cos(along))
+    conic_longitude = _LAMBERT_MERIDIAN + F.atan2(east, south) / _CONE
+    conic_latitude = F.atan(F.sinh(F.log(F.hypot(east, south) / _EQUATOR_RADIUS) / -_CONE))
+    utm_longitude = lookup(srid, _UTM_MERIDIANS) + F.atan2(F.sinh(across), F.cos(along))
+    utm_latitude = F.asin(F.sin(along) / F.cosh(across))
+    return (
+        F.when(is_lambert, conic_longitude).otherwise(utm_longitude),
+        F.when(is_lambert, conic_latitude).otherwise(utm_latitude),
     )
-    conformal = F.when(
-        is_lambert, F.atan(F.sinh(F.log(F.hypot(east, south) / _EQUATOR_RADIUS) / -_CONE))
-    ).otherwise(F.asin(F.sin(along) / F.cosh(across)))
-    return longitude, conformal
 
 
 def from_sphere(longitude: Column, conformal: Column) -> tuple[Column, Column]:

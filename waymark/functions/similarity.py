@@ -24,9 +24,8 @@ def jaccard(set_a: ColumnOrName, set_b: ColumnOrName) -> Column:
     """Intersection size over union size of two lists without repeats; 0 if both are empty."""
     # This form mentions the costly set operation only once.
     sizes = F.array_size(set_a) + F.array_size(set_b)
-    return F.coalesce(
-        F.try_divide(sizes, F.array_size(F.array_union(set_a, set_b))) - 1, F.lit(0.0)
-    )
+    union = F.array_size(F.array_union(set_a, set_b))
+    return F.coalesce(F.try_divide(sizes, union) - 1, F.lit(0.0))
 
 
 def trigram_score(label_a: ColumnOrName, label_b: ColumnOrName) -> Column:

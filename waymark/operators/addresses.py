@@ -42,7 +42,7 @@ def address_view(
     rows = addresses.where("active AND publishable") if live_only else addresses
     if level is not None:
         rows = rows.where(F.col("address_level") == level)
-    named_streets = streets.where("active") if live_only else streets
+    streets = streets.where("active") if live_only else streets
     sites = lists.where("territory_level = 'SITE'").selectExpr(
         "territory_code AS site_code", "territory_name AS site_name"
     )
@@ -51,9 +51,7 @@ def address_view(
         rows.withColumn("complement", complement)
         .drop("housenumber", "number_ext")
         .join(_numbers(addresses), "number_code", "left")
-        .join(
-            named_streets.select("street_code", "street_name", "short_name"), "street_code", "left"
-        )
+        .join(streets.select("street_code", "street_name", "short_name"), "street_code", "left")
         .join(areas, "area_code", "left")
         .join(sites, "site_code", "left")
         .selectExpr(
@@ -173,13 +171,11 @@ def mark_orphans(snapshot: DataFrame) -> DataFrame:
         "address_code AS parent_code", "1 AS depth"
     )
     for depth, level in enumerate(ADDRESS_LEVELS[1:-1], start=2):
-        rooted = snapshot.where(f"address_level = '{level}'").join(
-            parents, "parent_code", "left_semi"
-        )
+        at_level = snapshot.where(f"address_level = '{level}'")
+        rooted = at_level.join(parents, "parent_code", "left_semi")
         parents = parents.union(rooted.selectExpr("address_code", f"{depth}"))
-    is_rooted = (
-        f"address_level = 'AREA' OR depth < array_position(array{ADDRESS_LEVELS}, address_level)"
-    )
+    own_depth = f"array_position(array{ADDRESS_LEVELS}, address_level)"
+    is_rooted = f"address_level = 'AREA' OR depth < {own_depth}"
     return snapshot.join(parents, "parent_code", "left").selectExpr(
         *snapshot.columns, f"({is_rooted}) IS NOT TRUE AS is_orphan"
     )

@@ -43,7 +43,7 @@ def train_tagger(tagged: DataFrame) -> DataFrame:
 def predict_roles(labels: DataFrame, model: DataFrame) -> DataFrame:
     """The ``predicted_role`` of every word of distinct labels, which need only their ``words``.
 
-    ``baseline_role`` is the word's commonest role in training, against which to judge the model.
+    ``baseline_role`` is the word's commonest role in training, which the model should beat.
     """
     features = _features(word_positions(spread(labels.select("entry", "words"), "entry")))
     votes = (

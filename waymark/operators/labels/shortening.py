@@ -1,24 +1,22 @@
 """Fit labels into a postal line by dropping articles, abbreviating and using initials."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.execution import spread
+from waymark.functions.aggregates import first_value_by
 from waymark.functions.arrays import once
 from waymark.functions.lexical import GROUP_ROLES, lookup
 from waymark.functions.similarity import rounded, trigram_score
 from waymark.functions.text import single_spaced, words
 from waymark.operators.labels.items import item_descriptors
 
-STREET_WIDTH = 32
-COMPLEMENT_WIDTH = 38
 ABBREVIATION_LIKENESS = 0.3
 
-# The role an item must have to be abbreviated as a keyword of each group.
-KEYWORD_ROLES = {"TYPE": "V", "TITLE": "T", "NAME": "N", **GROUP_ROLES}
-
 
 class Preference(Enum):
     """How to score a plan of ``edits`` that saves ``saved`` characters where ``excess`` must go."""
@@ -29,6 +27,37 @@ class Preference(Enum):
     TIGHTEST_FIT = "1 / (1 + plan.saved - excess)"
 
 
+@dataclass(frozen=True)
+class Style:
+    """The rules for one kind of postal line. Conditions are SQL on an ``item``."""
+
+    width: int
+    abbreviates: Mapping[str, str]
+    """The roles in which a keyword of each group may be abbreviated."""
+    cuttable: str
+    """The items that are cut to their initial, from the left, when no plan fits."""
+    cut_first: str = "false"
+    """The items that are cut before all others, if cutting one of them is enough."""
+    preference: Preference = Preference.BALANCED
+
+
+PLAIN_STREET = Style(
+    width=32,
+    abbreviates={"TYPE": "V", "TITLE": "T", "NAME": "N"},
+    cuttable="item.role = 'N' AND item.item_no > 1",
+)
+
+# This goes further before it touches a name: it abbreviates keywords wherever they stand, and gives
+# up a saint's first name or the class of a road first.
+POSTAL_STREET = Style(
+    width=32,
+    abbreviates={"TYPE": "VT", "TITLE": "T", "NAME": "NE", **GROUP_ROLES},
+    cuttable="item.role IN ('N', 'P') OR item.item_no = 1 AND item.role = 'T' AND item.saving > 0",
+    cut_first="""item.role = 'P'
+        OR item.text IN ('NATIONALE', 'DEPARTEMENTALE', 'COMMUNALE', 'RURALE')""",
+)
+POSTAL_COMPLEMENT = replace(POSTAL_STREET, width=38)
+
 _EDITED_TEXT = """CASE
     WHEN item.role = 'A' THEN NULL
     WHEN item.role = 'P' AND (
@@ -64,46 +93,25 @@ def too_long(labels: DataFrame, width: int) -> DataFrame:
     return labels.where(F.length(single_spaced("entry")) > width)
 
 
-def plan_edits(
-    labels: DataFrame, keywords: DataFrame, width: int, preference: Preference = Preference.BALANCED
-) -> DataFrame:
-    """Choose which of their ``items`` to edit, for the distinct labels that exceed ``width``.
+def plan_edits(labels: DataFrame, keywords: DataFrame, style: Style) -> DataFrame:
+    """Choose which of their ``items`` to edit, for the distinct labels that are too long.
 
     An article can be dropped, a first name cut to its initial and a keyword abbreviated. The result
     lists the ``chosen`` item numbers with the characters ``saved`` and the plan's ``score``. If no
     plan fits, all edits are chosen and the score is null.
     """
-    abbreviations = keywords.select(
-        lookup("keyword_group", KEYWORD_ROLES).alias("role"), "keyword", "abbreviation"
-    )
-    items = (
-        too_long(labels, width)
-        .selectExpr("entry", "items", "posexplode(items) AS (place, item)")
-        .selectExpr(
-            "* EXCEPT (items)",
-            "get(items, place - 1) AS previous",
-            "get(items, place + 1) AS following",
-        )
-        .join(abbreviations, F.expr("item.role = role AND item.text = keyword"), "left")
-        .withColumn("edited", F.expr(_EDITED_TEXT))
-        .selectExpr(
-            "entry",
-            """struct(place + 1 AS item_no, item.text, item.role, abbreviation, edited,
-                      length(item.text) - coalesce(length(edited), -1) AS saving) AS item""",
-        )
-    )
     best = f"""array_min(transform(
         filter({_PLANS}, plan -> plan.saved >= excess),
         plan -> struct(
-            -round({preference.value}, 9) AS rank, plan.chosen, plan.saved,
-            {preference.value} AS score)))"""
+            -round({style.preference.value}, 9) AS rank, plan.chosen, plan.saved,
+            {style.preference.value} AS score)))"""
     return (
-        spread(items, "entry")
+        spread(_editable_items(too_long(labels, style.width), keywords, style), "entry")
         .groupBy("entry")
         .agg(F.expr("sort_array(collect_list(item)) AS items"))
         .selectExpr(
             "*",
-            f"length(array_join(items.text, ' ')) - {width} AS excess",
+            f"length(array_join(items.text, ' ')) - {style.width} AS excess",
             "filter(items, item -> item.saving > 0) AS possible",
             "aggregate(items, 0, (total, item) -> total + item.saving) AS savings",
         )
@@ -118,35 +126,36 @@ def plan_edits(
     )
 
 
-def shorten(plans: DataFrame, width: int) -> DataFrame:
+def shorten(plans: DataFrame, style: Style) -> DataFrame:
     """Carry out the ``plan_edits``, adding ``short_label``, ``short_descriptors`` and ``fits``.
 
-    Edits are applied from the left until the label fits. If it still does not, names are cut to
+    Edits are applied from the left until the label fits. If it still does not, items are cut to
     their initials. A leading keyword is then written in full again if there is room.
     """
-
-    def until_it_fits(texts: str, applies: str, replacement: str) -> str:
-        return f"""aggregate(filter(items, item -> {applies}), {texts}, (texts, item) -> if(
-            length(array_join(texts, ' ')) <= {width},
-            texts,
-            transform(texts, (text, i) -> if(i + 1 = item.item_no, {replacement}, text))))"""
-
-    edited = until_it_fits("items.text", "array_contains(chosen, item.item_no)", "item.edited")
-    initialled = until_it_fits(edited, "item.role = 'N' AND item.item_no > 1", "left(text, 1)")
-    restored = "concat(array(items[0].text), slice(texts, 2, size(texts)))"
-    can_restore = (
-        f"instr('VTIHG', items[0].role) > 0 AND length(array_join({restored}, ' ')) <= {width}"
+    excess = f"length(array_join(texts, ' ')) - {style.width}"
+    own_length = "length(element_at(texts, item.item_no))"
+    is_leading_keyword = "item.item_no = 1 AND instr('VTIHG', item.role) > 0"
+    # Each pass takes some items in turn, and gives them a new text while its condition holds.
+    passes = (
+        ("array_contains(chosen, item.item_no)", f"{excess} > 0", "item.edited"),
+        (style.cut_first, f"{excess} > 0 AND {excess} < {own_length}", "left(text, 1)"),
+        (style.cuttable, f"{excess} > 0", "left(text, 1)"),
+        (is_leading_keyword, f"{excess} + length(item.text) <= {own_length}", "item.text"),
     )
-    short_items = f"""zip_with(if({can_restore}, {restored}, texts), items,
-        (text, item) -> struct(text AS text, item.role AS role))"""
-    shortened = plans.withColumn("texts", F.expr(initialled))
-    shortened = shortened.withColumn("short", once(F.expr(short_items)))
+    texts = "items.text"
+    for taken, condition, new_text in passes:
+        rewritten = f"transform(texts, (text, i) -> if(i + 1 = item.item_no, {new_text}, text))"
+        step = f"(texts, item) -> if({condition}, {rewritten}, texts)"
+        texts = f"aggregate(filter(items, item -> {taken}), {texts}, {step})"
+
+    short_items = f"zip_with({texts}, items, (text, item) -> struct(text AS text, item.role))"
+    shortened = plans.withColumn("short", once(F.expr(short_items)))
     label = F.expr("array_join(short.text, ' ')")
     return shortened.select(
         *plans.columns,
         label.alias("short_label"),
         item_descriptors("short").alias("short_descriptors"),
-        (F.length(label) <= width).alias("fits"),
+        (F.length(label) <= style.width).alias("fits"),
     )
 
 
@@ -179,3 +188,23 @@ def item_fates(short_label: str) -> Column:
         words(short_label).alias("rest"), F.expr("CAST(array() AS array<string>) AS fates")
     )
     return F.aggregate("items", start, step, lambda state: state.fates)
+
+
+def _editable_items(labels: DataFrame, keywords: DataFrame, style: Style) -> DataFrame:
+    """One row per ``item``, with its ``edited`` text (null if dropped) and the ``saving``."""
+    abbreviations = (
+        keywords.withColumn(
+            "role", F.explode(F.split(lookup("keyword_group", style.abbreviates), ""))
+        )
+        .groupBy("role", "keyword")
+        .agg(first_value_by("abbreviation", "keyword_group").alias("abbreviation"))
+    )
+    item = """struct(place + 1 AS item_no, item.text, item.role, abbreviation, edited,
+                     length(item.text) - coalesce(length(edited), -1) AS saving)"""
+    return (
+        labels.selectExpr("entry", "items", "posexplode(items) AS (place, item)")
+        .selectExpr("*", "get(items, place - 1) AS previous", "get(items, place + 1) AS following")
+        .join(abbreviations, F.expr("item.role = role AND item.text = keyword"), "left")
+        .withColumn("edited", F.expr(_EDITED_TEXT))
+        .selectExpr("entry", f"{item} AS item")
+    )

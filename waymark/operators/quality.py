@@ -116,9 +116,8 @@ def audit_tags(labels: DataFrame, tagged: DataFrame) -> DataFrame:
     plain name, and a MISS where it has any other role.
     """
     pairs = labels.join(tagged.select("entry", "tags"), "entry").where("descriptors != tags")
-    positions = pairs.selectExpr(
-        "*", "explode(sequence(0, least(length(descriptors), length(tags)))) AS word_no"
-    ).selectExpr(
+    word_no = F.expr("explode(sequence(0, least(length(descriptors), length(tags))))")
+    positions = pairs.withColumn("word_no", word_no).selectExpr(
         "address_code",
         "word_no",
         "length(descriptors) - length(tags) AS surplus",

@@ -67,9 +67,8 @@ def rank_by_value(
     Only the distinct values are sorted. Counts that sum to n have at most sqrt(2n) of those.
     """
     window = Window.partitionBy(*keys).orderBy(F.desc(value))
-    rank = (
-        F.row_number().over(window) if dense else F.sum("count").over(window) - F.col("count") + 1
-    )
+    rows_ahead = F.sum("count").over(window) - F.col("count")
+    rank = F.row_number().over(window) if dense else rows_ahead + 1
     ranks = frame.groupBy(*keys, value).count().select(*keys, value, rank.cast("int").alias(name))
     return frame.join(ranks, [*keys, value], "left").select(*frame.columns, name)
 

@@ -36,13 +36,10 @@ def stale_datasets(log: DataFrame) -> DataFrame:
     reads = reads.selectExpr("node", "input.dataset AS origin", "input.data_end AS read_end")
     reads = reads.where("origin IS NOT NULL")
     datasets = log.select("dataset").union(reads.select("origin")).distinct()
-    outdated = reads.join(current, F.expr("origin = dataset")).where(
-        "read_end IS NULL OR data_end > read_end"
-    )
-    causes = outdated.select("node").union(datasets.join(current, "dataset", "left_anti"))
-    distances = shortest_distances(
-        materialize(causes.distinct()), reads
-    ).toDF("dataset", "distance")
+    compared = reads.join(current, F.expr("origin = dataset"))
+    outdated = compared.where("read_end IS NULL OR data_end > read_end").select("node")
+    causes = materialize(outdated.union(datasets.join(current, "dataset", "left_anti")).distinct())
+    distances = shortest_distances(causes, reads).toDF("dataset", "distance")
     return (
         datasets.join(current, "dataset", "left")
         .join(distances, "dataset", "left")

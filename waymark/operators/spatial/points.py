@@ -3,9 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions import projection
 from waymark.functions.codes import MAINLAND_SRID, department_of, in_bounds, srid_of
-from waymark.functions.projection import WEB_MERCATOR_SRID, WORLD_SRID
+from waymark.functions.projection import (
+    WEB_MERCATOR_SRID,
+    WORLD_SRID,
+    from_web_mercator,
+    to_local,
+    to_web_mercator,
+    to_world,
+)
 
 _NUMBER = r"(-?[0-9]+(?:\.[0-9]+)?)"
 _WKT_POINT = rf"(?i)\A *POINT *\( *{_NUMBER} +{_NUMBER} *\) *\z"
@@ -71,25 +77,21 @@ def reproject(points: DataFrame, to_srid: int | Column) -> DataFrame:
     """Convert ``x``, ``y`` and ``srid`` among the local systems, EPSG 4326 and EPSG 3857."""
 
     def converted(web: tuple[Column, Column], local: tuple[Column, Column]) -> dict[str, Column]:
-        srid = F.col("srid")
+        is_world, is_web = F.col("srid") == WORLD_SRID, F.col("srid") == WEB_MERCATOR_SRID
         return {
-            axis: F.when(srid == WORLD_SRID, F.col(axis)).when(
-                srid == WEB_MERCATOR_SRID, a
-            ).otherwise(b)
-            for axis, a, b in zip("xy", web, local)
+            axis: F.when(is_world, F.col(axis)).when(is_web, if_web).otherwise(if_local)
+            for axis, if_web, if_local in zip("xy", web, local)
         }
 
-    degrees = converted(
-        projection.from_web_mercator("x", "y"), projection.to_world("x", "y", "srid")
-    )
-    target = converted(projection.to_web_mercator("x", "y"), projection.to_local("x", "y", "srid"))
+    degrees = converted(from_web_mercator("x", "y"), to_world("x", "y", "srid"))
+    target = converted(to_web_mercator("x", "y"), to_local("x", "y", "srid"))
     return points.withColumns(degrees | {"srid": F.lit(to_srid)}).withColumns(target)
 
 
 def with_world_coordinates(points: DataFrame) -> DataFrame:
     """The plausible points, with their ``longitude``, ``latitude``, ``web_x`` and ``web_y``."""
-    degrees = dict(zip(("longitude", "latitude"), projection.to_world("x", "y", "srid")))
-    web = dict(zip(("web_x", "web_y"), projection.to_web_mercator("longitude", "latitude")))
+    degrees = dict(zip(("longitude", "latitude"), to_world("x", "y", "srid")))
+    web = dict(zip(("web_x", "web_y"), to_web_mercator("longitude", "latitude")))
     return points.where(in_bounds("x", "y", "srid")).withColumns(degrees).withColumns(web)
 
 
@@ -117,10 +119,9 @@ def street_axes(addresses: DataFrame) -> DataFrame:
     """Per street, the line from its first well-placed house number to its last, as two vertices."""
     numbers = addresses.where("active AND address_level = 'HOUSENUMBER' AND geo_class >= 5")
     numbers = numbers.dropna(subset=["street_code", "housenumber", "x", "y"])
-    ends = ", ".join(
-        f"{end}(struct(x, y), struct(housenumber, address_code))" for end in ("min_by", "max_by")
-    )
-    return numbers.groupBy("street_code").agg(F.expr(f"array({ends}) AS line"))
+    point, order = F.struct("x", "y"), F.struct("housenumber", "address_code")
+    line = F.array(F.min_by(point, order), F.max_by(point, order))
+    return numbers.groupBy("street_code").agg(line.alias("line"))
 
 
 def extend_lines(lines: DataFrame, before: float, after: float) -> DataFrame:

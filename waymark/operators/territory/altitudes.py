@@ -50,9 +50,8 @@ def altitude_ranges(
         .agg(F.expr("min(z_min) AS z_min"), F.expr("max(z_max) AS z_max"))
         .where("z_min <= z_max")
     )
-    best = first_rows(
-        ranges, ["municipality_code"], [F.expr(f"array_position(array{SOURCES}, z_source)")]
-    )
+    trust = F.array_position(F.lit(list(SOURCES)), F.col("z_source"))
+    best = first_rows(ranges, ["municipality_code"], [trust])
     ranged = municipalities.join(best, "municipality_code", "left")
     return ranged.select("municipality_code", "z_min", "z_max", "z_source")
 
@@ -80,10 +79,9 @@ def page_keys(municipalities: DataFrame, lists: DataFrame) -> DataFrame:
     title = F.expr(
         "replace(territory_name || coalesce(if(count > 1, qualifier, ''), ''), ' ', '_')"
     )
+    namesakes = municipalities.groupBy("territory_name").count()
     return (
-        municipalities.join(
-            municipalities.groupBy("territory_name").count(), "territory_name", "left"
-        )
+        municipalities.join(namesakes, "territory_name", "left")
         .join(departments, "department_code", "left")
         .select("municipality_code", percent_encode(title).alias("page_key"))
     )

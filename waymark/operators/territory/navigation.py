@@ -35,7 +35,7 @@ def territory_links(base: DataFrame, graph: LevelGraph = FRANCE) -> DataFrame:
 def ancestry(links: DataFrame, graph: LevelGraph = FRANCE) -> DataFrame:
     """Every territory with each of its ancestors, the shortest ``distance`` and the ``paths``.
 
-    Read the other way round, it lists descendants. The graph is closed from the top down, so the
+    Read from right to left, it lists descendants. The graph is closed from the top down, so the
     many zones at its base take part in a single join, against the few territories above them.
     """
 

@@ -88,7 +88,7 @@ def street_plans(tables: Tables) -> DataFrame:
     types = mining.street_types(tables.streets, tables.lexicon)
     keywords = mining.street_keywords(types, tables.lexicon)
     labels = with_items(entries.tagged_labels(entries.street_labels(tables.streets)))
-    return shortening.plan_edits(labels, keywords, shortening.STREET_WIDTH)
+    return shortening.plan_edits(labels, keywords, shortening.PLAIN_STREET)
 
 
 def train_street_tagger(store: Warehouse, training: DataFrame, held_out: DataFrame) -> DataFrame:
@@ -97,13 +97,13 @@ def train_street_tagger(store: Warehouse, training: DataFrame, held_out: DataFra
     Its accuracy per role on those labels goes to ``street_tagger_accuracy``.
     """
     model = store.replace("street_tagger", learning.train_tagger(training))
-    judged = materialize(
+    predictions = materialize(
         learning.predict_roles(held_out, model)
         .join(held_out.select("entry", "descriptors"), "entry")
         .selectExpr("* EXCEPT (descriptors)", "substring(descriptors, word_no, 1) AS true_role")
     )
-    store.replace("street_tagger_accuracy", learning.accuracy_by_role(judged))
-    return judged
+    store.replace("street_tagger_accuracy", learning.accuracy_by_role(predictions))
+    return predictions
 
 
 def _dictionaries(labels: DataFrame, tables: Tables) -> dict[str, DataFrame]:
@@ -152,7 +152,7 @@ def _mined_lexicon(labels: DataFrame, tables: Tables) -> dict[str, DataFrame]:
 def _label_forms(store: Warehouse, labels: DataFrame) -> DataFrame:
     """Each label's computed ``tags``, and its short form if it needs one."""
 
-    def describe(element: str, tag: Callable[..., DataFrame], width: int) -> DataFrame:
+    def describe(element: str, tag: Callable[..., DataFrame], style: shortening.Style) -> DataFrame:
         grammar = Grammar(
             store.read(f"{element.lower()}_word_usage"),
             store.read(f"{element.lower()}_keywords"),
@@ -160,7 +160,7 @@ def _label_forms(store: Warehouse, labels: DataFrame) -> DataFrame:
         )
         tagged = tag(labels.where(f"element = '{element}'"), grammar)
         tagged = materialize(tagged.select("entry", "tags", "items"))
-        short = shortening.shorten(shortening.plan_edits(tagged, grammar.keywords, width), width)
+        short = shortening.shorten(shortening.plan_edits(tagged, grammar.keywords, style), style)
         return tagged.join(short, "entry", "left").selectExpr(
             f"'{element}' AS element", "entry", "tags", "short_label", "short_descriptors"
         )
@@ -168,7 +168,7 @@ def _label_forms(store: Warehouse, labels: DataFrame) -> DataFrame:
     return union_all(
         concurrently(
             store.spark,
-            lambda: describe("STREET", tag_streets, shortening.STREET_WIDTH),
-            lambda: describe("COMPLEMENT", tag_complements, shortening.COMPLEMENT_WIDTH),
+            lambda: describe("STREET", tag_streets, shortening.POSTAL_STREET),
+            lambda: describe("COMPLEMENT", tag_complements, shortening.POSTAL_COMPLEMENT),
         )
     )

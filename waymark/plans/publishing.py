@@ -1,6 +1,5 @@
 """Publish snapshots as inserts, updates and deletes, with stable ids and history."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -29,6 +28,11 @@ class Publication:
     keeps_history: bool = True
     deletes: bool = True
 
+    @property
+    def id_columns(self) -> tuple[str, ...]:
+        """The id column, if there is one."""
+        return (self.id_column,) if self.id_column else ()
+
     @property
     def history(self) -> str:
         """The table of dated before-images of changed and removed rows."""
@@ -45,7 +49,10 @@ class Published:
 
 TERRITORIES = Publication("published_territories", ("country", *TERRITORY_KEYS), "territory_id")
 LINKS = Publication("published_links", tuple(LINK_KEYS))
-ADDRESSES = Publication("published_addresses", ("address_code",), "address_id")
+ADDRESSES = Publication("published_addresses", ("address_code",))
+CROSS_REFERENCE = Publication(
+    "address_cross_reference", ("address_code",), "address_id", keeps_history=False, deletes=False
+)
 COORDINATES = Publication("published_coordinates", ("address_code",), keeps_history=False)
 DICTIONARIES = {
     element: Publication(
@@ -53,7 +60,6 @@ DICTIONARIES = {
     )
     for element in addresses.ADDRESS_LEVELS[1:]
 }
-CROSS_REFERENCE = "address_cross_reference"
 
 # What only some levels have, and is therefore published in a map.
 TERRITORY_ATTRIBUTES = ("legal_form", "z_min", "z_max")
@@ -61,21 +67,15 @@ ADDRESS_FIELDS = ("address_level", "parent_code", "element_name", "housenumber",
 
 
 def publish(
-    store: Warehouse,
-    publication: Publication,
-    snapshot: DataFrame,
-    as_of: date | None = None,
-    complete: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    store: Warehouse, publication: Publication, snapshot: DataFrame, as_of: date | None = None
 ) -> Published:
     """Write only what differs between the snapshot and the stored table.
 
     History is written first, under the version of the table that it describes, and the table then
-    changes in one step. A stopped run can thus be repeated without doubling anything. ``complete``
-    may add derived columns to the new and changed rows, given those rows and the stored table.
+    changes in one step. A stopped run can thus be repeated without doubling anything.
     """
-    keys, id_column = list(publication.keys), publication.id_column
-    ids = [id_column] if id_column else []
-    layout = snapshot.selectExpr("*", *(f"0L AS {name}" for name in ids))
+    keys, ids = publication.keys, publication.id_columns
+    layout = snapshot.withColumns(dict.fromkeys(ids, F.expr("0L")))
     stored = store.read_or_empty(publication.table, layout)
     signs = "'+', '!', '-'" if publication.deletes else "'+', '!'"
     changes, counts = materialize_measured(
@@ -87,13 +87,6 @@ def publish(
     if version and not any(counts.values()):
         return Published(stored, changes)
 
-    added = changes.where("change_sign = '+'").select("new.*")
-    if id_column:
-        added = assign_ids(added, keys, id_column, counts["added"], _last_id(store, publication))
-    updated = changes.where("change_sign = '!'").select("new.*", *(f"old.{name}" for name in ids))
-    upserts = added.union(updated)
-    if complete:
-        upserts = complete(materialize(upserts), stored)
     if publication.keeps_history and counts["replaced"]:
         images = changes.where("change_sign != '+'").select(
             *(f"old.{name}" for name in keys + ids),
@@ -102,8 +95,13 @@ def publish(
             before_image("old"),
         )
         store.append(publication.history, images, batch=f"version {version}")
-    removals = changes.where("change_sign = '-'").selectExpr(*keys, f"true AS {DELETED}")
-    return Published(store.merge(publication.table, union_all([upserts, removals]), keys), changes)
+    added = changes.where("change_sign = '+'").select("new.*")
+    for name in ids:
+        added = assign_ids(added, keys, name, counts["added"], _last_id(store, publication))
+    updated = changes.where("change_sign = '!'").select("new.*", *(f"old.{name}" for name in ids))
+    removed = changes.where("change_sign = '-'").selectExpr(*keys, f"true AS {DELETED}")
+    table = store.merge(publication.table, union_all([added, updated, removed]), keys)
+    return Published(table, changes)
 
 
 def publish_territories(
@@ -129,27 +127,20 @@ def publish_links(store: Warehouse, base: DataFrame, as_of: date) -> Published:
 def publish_addresses(store: Warehouse, snapshot: DataFrame, as_of: date) -> Published:
     """Publish the address tree with each row's ``parent_id``, and the code-to-id cross-reference.
 
-    Rows whose parent is not published go to ``orphan_addresses``. Parents and children appear in
-    the same step, so no reader ever sees a child without its parent.
+    Ids come from the cross-reference, which forgets no code, so an address that returns has its old
+    id. Rows whose parent is not published go to ``orphan_addresses``. Parents and children appear
+    in the same step, so no reader ever sees a child without its parent.
     """
-
-    def with_parent_ids(upserts: DataFrame, stored: DataFrame) -> DataFrame:
-        ids = union_all([upserts, stored.join(upserts, "address_code", "left_anti")])
-        parents = ids.selectExpr("address_code AS parent_code", "address_id AS parent_id")
-        return upserts.join(parents, "parent_code", "left")
-
     marked = materialize(addresses.mark_orphans(snapshot.select("address_code", *ADDRESS_FIELDS)))
     rooted = marked.where("NOT is_orphan").drop("is_orphan")
-    published, _ = concurrently(
+    ids, _ = concurrently(
         store.spark,
-        lambda: publish(store, ADDRESSES, rooted, as_of, with_parent_ids),
+        lambda: publish(store, CROSS_REFERENCE, rooted.select("address_code")).table,
         lambda: store.replace("orphan_addresses", marked.where("is_orphan").drop("is_orphan")),
     )
-    version = f"version {store.version(ADDRESSES.table)}"
-    if store.last_batch(CROSS_REFERENCE) != version:
-        ids = published.table.select("address_code", "address_id")
-        store.replace(CROSS_REFERENCE, ids, batch=version)
-    return published
+    parent_ids = ids.toDF("parent_code", "parent_id")
+    identified = rooted.join(parent_ids, "parent_code", "left").join(ids, "address_code")
+    return publish(store, ADDRESSES, identified, as_of)
 
 
 def publish_dictionaries(store: Warehouse, entries: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from waymark.operators.dictionary.grammar import (
     learn_street_grammar,
 )
 from waymark.operators.labels import cleaning, items, keywords, shortening, tagging
-from waymark.operators.labels.shortening import COMPLEMENT_WIDTH, STREET_WIDTH
+from waymark.operators.labels.shortening import PLAIN_STREET, POSTAL_COMPLEMENT
 from waymark.operators.territory.sources import edition, listed_municipalities
 from waymark.plans.dictionaries import street_plans, train_street_tagger
 from waymark.queries import VINTAGE
@@ -81,7 +81,7 @@ def rank_abbreviation_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shorten_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32-character form of each street name that is longer."""
-    shortened = shortening.shorten(street_plans(Tables(spark, data_dir)), STREET_WIDTH)
+    shortened = shortening.shorten(street_plans(Tables(spark, data_dir)), PLAIN_STREET)
     return shortened.selectExpr("entry AS street_name", "short_label", "short_descriptors", "fits")
 
 
@@ -97,10 +97,10 @@ def shorten_complements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 38-character form of each active complement that is longer."""
     tables = Tables(spark, data_dir)
     grammar = _complement_grammar(tables)
-    labels = shortening.too_long(complement_labels(tables.addresses), COMPLEMENT_WIDTH)
+    labels = shortening.too_long(complement_labels(tables.addresses), POSTAL_COMPLEMENT.width)
     tagged = materialize(tagging.tag_complements(labels, grammar).select("entry", "items"))
-    plans = shortening.plan_edits(tagged, grammar.keywords, COMPLEMENT_WIDTH)
-    return shortening.shorten(plans, COMPLEMENT_WIDTH).selectExpr(
+    plans = shortening.plan_edits(tagged, grammar.keywords, POSTAL_COMPLEMENT)
+    return shortening.shorten(plans, POSTAL_COMPLEMENT).selectExpr(
         "entry AS complement", "short_label", "short_descriptors", "fits"
     )
 

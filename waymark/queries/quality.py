@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waymark.operators import quality
 from waymark.operators.dictionary.entries import label_dictionary, register_labels, street_labels
 from waymark.operators.dictionary.grammar import learn_street_grammar
-from waymark.operators.labels.shortening import STREET_WIDTH, shorten
+from waymark.operators.labels.shortening import PLAIN_STREET, shorten
 from waymark.operators.labels.tagging import tag_streets
 from waymark.plans import repairs
 from waymark.plans.dictionaries import street_plans
@@ -79,7 +79,7 @@ def audit_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_short_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each item of a long street name in the register's short form and in ours."""
     tables = Tables(spark, data_dir)
-    return quality.audit_short_labels(tables.streets, shorten(street_plans(tables), STREET_WIDTH))
+    return quality.audit_short_labels(tables.streets, shorten(street_plans(tables), PLAIN_STREET))
 
 
 def _repair_labels(store: Warehouse, tables: Tables) -> DataFrame:

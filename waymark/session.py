@@ -19,13 +19,17 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Text and geometry cost much more per byte than Spark assumes when it merges small tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Judge whether a Parquet table may be broadcast by about the size it has in memory.
+    # Decide whether a Parquet table may be broadcast by about the size it has in memory.
     "spark.sql.sources.fileCompressionFactor": "4",
     # The JVM only interprets longer methods, which is slower than not fusing the operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs run many short plans: keep their compiled code, and skip per-column call-site capture.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The stream of movements remembers every address, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Inferred null checks would compute each costly join key a second time.
     "spark.sql.constraintPropagation.enabled": "false",
 }
