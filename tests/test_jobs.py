@@ -71,6 +71,11 @@ def test_events_and_boundaries_are_loaded_from_files(store, steps, odd_country,
         loading.load_events(steps, str(tmp_path / "events"))
         loading.load_boundaries(steps, str(tmp_path / "layers"))
 
+    stored = loading.with_loaded_sources(store, Tables(store.spark))
+    assert stored.boundaries.count() == loaded.count()
+    events = [tuples_of(territories.current_events(tables)) for tables in (stored, odd_country)]
+    assert events[0] == events[1]
+
 
 def test_loading_one_vintage_leaves_the_others(store, odd_country):
     earlier = tuples_of(loading.load_hierarchy(Steps.of_vintage(store, 2023), odd_country))
@@ -132,6 +137,17 @@ def test_publishing_the_same_addresses_again_changes_nothing(store, odd_country)
         release()
 
 
+def test_a_zone_loses_the_id_of_a_removed_parent(spark, store):
+    def release(*rows):
+        tree = spark.createDataFrame(rows, ["address_code", "address_level", "parent_code"])
+        blanks = dict.fromkeys(publishing.ADDRESS_FIELDS[2:], F.lit(""))
+        table = publishing.publish_addresses(store, tree.withColumns(blanks), DAY).table
+        return tuples_of(table, "address_code", "address_id", "parent_id")
+
+    assert release(("A", "AREA", "S"), ("S", "STREET", "A")) == [("A", 1, 2), ("S", 2, 1)]
+    assert release(("A", "AREA", "S")) == [("A", 1, None)]
+
+
 def test_territories_resume_update_and_keep_their_altitudes(store, odd_country, stopped_at):
     last_year = Steps.of_vintage(store, 2023)
     with stopped_at("territories"):

@@ -80,7 +80,7 @@ def test_complement_groups(spark, grammar):
         "ENTREE A BATIMENT BLEU": ("INHN", "ENTREE A", "BATIMENT BLEU", None),
         "BATIMENT A 02": ("HNC", None, "BATIMENT A 02", None),
         "BATIMENT A ET B": ("HNAN", None, "BATIMENT A ET B", None),
-        "RESIDENCE LE PARC BATIMENT 2": ("GANVC", None, None, "RESIDENCE LE PARC BATIMENT 2"),
+        "RESIDENCE LE LYS BATIMENT 2": ("GANVC", None, None, "RESIDENCE LE LYS BATIMENT 2"),
         "ENTREE DE LA RESIDENCE SUD": ("IAAVN", "ENTREE DE LA RESIDENCE SUD", None, None),
         "BATIMENT B LES TILLEULS": ("HNAN", None, "BATIMENT B", "LES TILLEULS"),
         "LE PETIT CHEMIN": ("ATV", None, None, "LE PETIT CHEMIN"),

@@ -78,7 +78,7 @@ def close_words(probes: DataFrame, vocabulary: DataFrame, scope: str, lowest: fl
     """
     length = next(length for length, floor in PIECE_FLOORS.items() if lowest >= floor)
     floor = f"greatest(floor, {lowest}D)" if "floor" in probes.columns else f"{lowest}D"
-    enough_pieces = f"explode(slice(pieces, 1, {_most_lacking(length)} + 1)) AS piece"
+    enough_pieces = f"posexplode(slice(pieces, 1, {_most_lacking(length)} + 1)) AS (place, piece)"
     left = (
         spread(probes.selectExpr(scope, "word", f"{floor} AS floor"), scope, "word")
         .withColumns({"a": _word_profile("word"), "pieces": _pieces("word", length)})
@@ -91,6 +91,7 @@ def close_words(probes: DataFrame, vocabulary: DataFrame, scope: str, lowest: fl
     )
     return (
         left.join(never_broadcast(spread(right, scope, "piece")), [scope, "piece"])
+        .where("place = 0 OR word != known_word")
         .where(f"greatest({_TRIGRAM_BOUND}, {_EDIT_BOUND}) >= floor - {_MARGIN}")
         .select("word", "floor", *vocabulary.columns)
         .transform(spread, scope, "word")

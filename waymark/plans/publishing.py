@@ -138,9 +138,9 @@ def publish_addresses(store: Warehouse, snapshot: DataFrame, as_of: date) -> Pub
         lambda: publish(store, CROSS_REFERENCE, rooted.select("address_code")).table,
         lambda: store.replace("orphan_addresses", marked.where("is_orphan").drop("is_orphan")),
     )
-    parent_ids = ids.toDF("parent_code", "parent_id")
-    identified = rooted.join(parent_ids, "parent_code", "left").join(ids, "address_code")
-    return publish(store, ADDRESSES, identified, as_of)
+    identified = rooted.join(ids, "address_code")
+    parents = identified.selectExpr("address_code AS parent_code", "address_id AS parent_id")
+    return publish(store, ADDRESSES, identified.join(parents, "parent_code", "left"), as_of)
 
 
 def publish_dictionaries(store: Warehouse, entries: DataFrame) -> DataFrame:

@@ -23,9 +23,11 @@ class FileSystem:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def fingerprint(self, location: str) -> str:
-        """A text that changes when the file or folder at ``location`` is rewritten."""
+    def fingerprint(self, location: str) -> str | None:
+        """A text that changes when the file or folder is rewritten; None if there is none."""
         system, path = self._resolve(location)
+        if not system.exists(path):
+            return None
         size = system.getContentSummary(path).getLength()
         return f"{size}-{system.getFileStatus(path).getModificationTime()}"
 

@@ -116,5 +116,7 @@ class Tables:
     def versions(self, *names: str) -> dict[str, object]:
         """A value per table that changes when the table does, by which a job knows to run again."""
         files = FileSystem(self.spark)
-        given = {name: frame.semanticHash() for name, frame in self._stand_ins.items()}
-        return {name: given.get(name) or files.fingerprint(self.path(name)) for name in names}
+        versions = {name: self.folder and files.fingerprint(self.path(name)) for name in names}
+        for name in versions.keys() & self._stand_ins:
+            versions[name] = [versions[name], self._stand_ins[name].semanticHash()]
+        return versions
