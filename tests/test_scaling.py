@@ -1,7 +1,9 @@
 """The paths that only large or skewed data takes, forced here with small blocks and tiles."""
 
 import random
+from datetime import date
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -12,6 +14,7 @@ from tests.support import assert_same_rows, rows_of, tuples_of
 from waymark.functions.boxes import BOX_TYPE
 from waymark.operators import graph, ranking
 from waymark.operators.addresses import sample_addresses
+from waymark.operators.lineage import paths
 from waymark.operators.matching import joins, scoring
 from waymark.operators.matching.near_streets import search_streets
 from waymark.operators.matching.settings import MatchSettings
@@ -52,6 +55,22 @@ def test_a_long_chain_is_followed_to_its_end(spark):
     assert tuples_of(graph.follow_chains(nodes)) == [(node, 99, 99 - node) for node in range(100)]
 
 
+def test_a_hub_of_many_mergers_takes_few_passes(spark, monkeypatch):
+    passes = Mock(wraps=paths.materialize_counted)
+    monkeypatch.setattr(paths, "materialize_counted", passes)
+    events = spark.range(60).selectExpr(
+        "31 AS event_kind",
+        "date_add(DATE '2010-01-01', int(id)) AS effective",
+        "explode(array(string(id), 'HUB')) AS code_before",
+        *(f"'HUB' AS {name}" for name in ("code_after", "name_before", "name_after")),
+    )
+    starts = spark.range(60).selectExpr("string(id) AS start_code", "DATE '2009-01-01' start_date")
+    followed = paths.follow_codes(starts, events, date(2025, 1, 1))
+    expected = sorted((str(number), "HUB", 60 - number) for number in range(60))
+    assert tuples_of(followed, "start_code", "end_code", "steps") == expected
+    assert passes.call_count == 1
+
+
 def test_rows_are_numbered_across_tasks(spark, set_option):
     set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(1000).selectExpr("id", "id < 900 AS is_hot")

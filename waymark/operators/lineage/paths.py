@@ -34,7 +34,7 @@ class Direction:
     narrowed_kinds: tuple[int, ...]
     """The kinds that take a path which remembers a code only to that code."""
     remembered: str
-    """What a path remembers after a step."""
+    """What a path remembers after a step of a ``{kind}``, given what it did ``{before}``."""
 
 
 FORWARD = Direction(
@@ -47,9 +47,9 @@ FORWARD = Direction(
     ending_kind=30,
     narrowed_kinds=(21,),
     remembered="""CASE
-        WHEN kind = 21 THEN NULL
-        WHEN remembered IS NOT NULL THEN remembered
-        WHEN kind IN (31, 32, 33) OR branches = 1 AND successor != code THEN code END""",
+        WHEN {kind} = 21 THEN NULL
+        WHEN {before} IS NOT NULL THEN {before}
+        WHEN {kind} IN (31, 32, 33) OR {moves_whole} THEN code END""",
 )
 
 BACKWARD = Direction(
@@ -61,7 +61,7 @@ BACKWARD = Direction(
     in_range="effective > DATE '{target}'",
     ending_kind=20,
     narrowed_kinds=(31, 32, 33),
-    remembered="coalesce(remembered, if(kind = 21, code, NULL))",
+    remembered="coalesce({before}, if({kind} = 21, code, NULL))",
 )
 
 
@@ -75,7 +75,7 @@ def follow_codes(
     ``steps`` is the longest of the ``paths``, and ``name`` and ``remembered`` are as they end. An
     optional ``start_memory`` column gives a code to remember from the start.
 
-    All paths advance together, one event per pass, and paths in the same state are merged.
+    All paths advance together, one change of code per pass, and paths in the same state are merged.
     """
     keys = starts.columns
     memory = "start_memory" if "start_memory" in keys else "string(NULL)"
@@ -132,52 +132,85 @@ class _Timeline:
             .agg(F.expr(f"min({direction.name}) AS new_name"))
         )
         narrowed = moves.where(f"next.kind IN ({self._narrowed})")
-        counts = moves.groupBy("code", "next").agg(F.expr("count(*) AS branches"))
-        choices = union_all(
-            [
-                moves.join(counts, ["code", "next"]).selectExpr("*", "'' AS only"),
-                narrowed.selectExpr("*", "1L AS branches", "successor AS only"),
-            ]
+        stays = f"bool_and(successor = code) AND next.kind != {direction.ending_kind} AS stays"
+        outcomes = moves.groupBy("code", "next").agg(
+            F.expr("count(*) AS branches"),
+            F.expr(stays),
+            F.expr("bool_or(successor = code) AS may_stay"),
+            F.expr("min(new_name) AS name"),
         )
-        # These lists hold a code's distinct days and kinds, which the calendar bounds.
-        agenda = counts.groupBy("code").agg(F.expr("sort_array(collect_list(next)) AS agenda"))
-        returns = narrowed.groupBy("code", F.expr("successor AS remembered")).agg(
-            F.expr("collect_list(next) AS returns")
+        every_way = moves.join(outcomes.select("code", "next", "branches"), ["code", "next"])
+        self._choices, self._agenda, self._returns = materialize_all(
+            every_way.selectExpr("*", "'' AS only").union(
+                narrowed.selectExpr("*", "1", "successor")
+            ),
+            # These lists hold a code's distinct days and kinds, which the calendar bounds.
+            outcomes.groupBy("code").agg(
+                F.expr("sort_array(collect_list(struct(next, stays, may_stay, name))) AS agenda")
+            ),
+            narrowed.groupBy("code", F.expr("successor AS remembered")).agg(
+                F.expr("collect_list(next) AS returns")
+            ),
         )
-        self._choices, self._agenda, self._returns = materialize_all(choices, agenda, returns)
 
     def plan_next(self, paths: DataFrame) -> DataFrame:
-        """Add the day and kind of each path's ``next`` event, null if the path has ended."""
-        applies = f"""NOT deleted
-            AND (e.day > day OR e.day = day AND NOT array_contains(used_kinds, e.kind))
-            AND (remembered IS NULL OR e.kind NOT IN ({self._narrowed})
-                 OR array_contains(returns, e))"""
+        """Add the day and kind of the ``next`` event that takes each path off its code, if any.
+
+        Events that leave it where it is are taken on the way, so that a municipality which absorbs
+        one neighbour after another costs no extra passes.
+        """
+        applies = f"""NOT deleted AND path.next IS NULL
+            AND (e.next.day > path.day
+                 OR e.next.day = path.day AND NOT array_contains(path.used_kinds, e.next.kind))
+            AND (path.remembered IS NULL OR e.next.kind NOT IN ({self._narrowed})
+                 OR if(path.remembered = code, e.may_stay, array_contains(returns, e.next)))"""
+        taken = self._after("path.", "e.next", moves_whole="false") | {"name": "e.name"}
+        start = f"struct({', '.join(taken)}, CAST(NULL AS struct<day int, kind int>) AS next)"
+        walk = f"""aggregate(coalesce(agenda, array()), {start}, (path, e) -> CASE
+            WHEN ({applies}) IS NOT TRUE THEN path
+            WHEN e.stays THEN {_struct(taken | {"next": "NULL"})}
+            ELSE {_struct({name: f"path.{name}" for name in taken} | {"next": "e.next"})} END)"""
         return (
             paths.join(self._agenda, "code", "left")
             .join(self._returns, ["code", "remembered"], "left")
-            .selectExpr(*paths.columns, f"get(filter(agenda, e -> {applies}), 0) AS next")
+            .selectExpr(*paths.drop(*taken).columns, f"{walk} AS path")
+            .selectExpr("* EXCEPT (path)", "path.*")
         )
 
     def step(self, paths: DataFrame) -> DataFrame:
         """Take each path through its next event, if it has one, branching where the event does."""
-        ends = f"kind = {self._direction.ending_kind}"
+        ends = f"next.kind = {self._direction.ending_kind}"
         new_values = {
+            **self._after("", "next", moves_whole="branches = 1 AND successor != code"),
             "code": "successor",
-            "day": "next.day",
-            "used_kinds": "sort_array(array_append(filter(used_kinds, _ -> day = next.day), kind))",
-            "remembered": self._direction.remembered,
+            "name": "new_name",
             "deleted": ends,
             "weight": f"if({ends}, 0, weight / branches)",
-            "steps": "steps + 1",
-            "name": "new_name",
         }
         only = f"coalesce(if(next.kind IN ({self._narrowed}), remembered, NULL), '')"
         return (
-            paths.selectExpr("*", "next.kind AS kind", f"{only} AS only")
+            paths.selectExpr("*", f"{only} AS only")
             .join(self._choices, ["code", "next", "only"], "left")
             .transform(update_where, "next IS NOT NULL", new_values)
         )
 
+    def _after(self, path: str, event: str, moves_whole: str) -> dict[str, str]:
+        """SQL for the state after an event. ``path`` prefixes the names of the state before it."""
+        same_day_kinds = f"filter({path}used_kinds, _ -> {path}day = {event}.day)"
+        remembered = self._direction.remembered.format(
+            kind=f"{event}.kind", before=f"{path}remembered", moves_whole=moves_whole
+        )
+        return {
+            "day": f"{event}.day",
+            "used_kinds": f"sort_array(array_append({same_day_kinds}, {event}.kind))",
+            "remembered": remembered,
+            "steps": f"{path}steps + 1",
+        }
+
+
+def _struct(fields: dict[str, str]) -> str:
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+
 
 def _path_totals() -> list[Column]:
     totals = {"weight": "sum", "steps": "max", "paths": "sum", "name": "min"}

@@ -7,22 +7,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import (
-    ROWS_PER_BLOCK,
-    map_blocks,
-    materialize,
-    materialize_counted,
-    union_all,
-)
+from waymark.execution import map_blocks, materialize, materialize_counted, union_all
 from waymark.operators.spatial.edges import OUTLINE_KEYS
 from waymark.operators.spatial.joins import join_near
 
 SPACING_M = 5.0
+LINKS_PER_BLOCK = 50_000
 MOST_LINKS_PER_BLOCK = 10_000_000
 
 
 def thin_points(
-    points: DataFrame, spacing: float = SPACING_M, rows_per_block: int = ROWS_PER_BLOCK
+    points: DataFrame, spacing: float = SPACING_M, rows_per_block: int = LINKS_PER_BLOCK
 ) -> DataFrame:
     """The positions that remain per municipality, with their ``points`` and former ``neighbours``.
 
