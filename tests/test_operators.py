@@ -18,10 +18,10 @@ from waymark.operators.matching.keys import STREET
 from waymark.operators.matching.settings import MatchSettings, Register
 from waymark.operators.matching.standardize import standardize
 from waymark.operators.spatial import coverage, fragments, points
-from waymark.operators.territory.building import override_parents
 from waymark.operators.territory.levels import FRANCE
 from waymark.operators.territory.navigation import select_territories
 from waymark.operators.territory.rollup import roll_up
+from waymark.operators.updates import apply_overrides
 
 
 def square(x, y, side):
@@ -45,7 +45,16 @@ def test_default_aggregates_follow_the_column_types(spark):
 def test_parents_can_be_imposed(spark):
     base = spark.createDataFrame([("a", "1", "R"), ("b", "1", "R")], ["com", "dep", "reg"])
     overrides = spark.createDataFrame([("b", None, "S")], base.schema)
-    assert tuples_of(override_parents(base, overrides)) == [("a", "1", "R"), ("b", "1", "S")]
+    imposed = apply_overrides(base, overrides, ["com"])
+    assert tuples_of(imposed) == [("a", "1", "R"), ("b", "1", "S")]
+
+
+def test_repeated_overrides_add_no_rows(spark):
+    columns = ["level", "code", "name"]
+    names = spark.createDataFrame([("DEP", "1", None), ("REG", "1", "R")], columns)
+    rows = [("DEP", "1", "B"), ("DEP", "1", "A"), ("DEP", "1", None), ("DEP", "2", "C")]
+    imposed = apply_overrides(names, spark.createDataFrame(rows, names.schema), ["level", "code"])
+    assert tuples_of(imposed) == [("DEP", "1", "A"), ("REG", "1", "R")]
 
 
 def test_maps_compare_by_content(spark):

@@ -1,4 +1,4 @@
-"""Column expressions. Everything here is built from Spark's own functions and runs in the JVM."""
+"""Column expressions. All but the JSON merge are Spark's own functions, and run in the JVM."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

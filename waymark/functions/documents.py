@@ -1,0 +1,83 @@
+"""Column functions for attributes that are kept as JSON objects."""
+
+import json
+from collections.abc import Callable
+from decimal import Decimal
+from typing import Any
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from waymark.functions import ColumnOrName
+
+_RESOLUTIONS: dict[str, Callable[[Any, Any], Any]] = {
+    "first": lambda first, second: first,
+    "second": lambda first, second: second,
+    "both": lambda first, second: [*_as_list(first), *_as_list(second)],
+}
+
+
+def merge_json(first: ColumnOrName, second: ColumnOrName, keep: str = "second") -> Column:
+    """Merge two JSON objects key by key, to any depth.
+
+    Where both have a key and its values are not two objects, ``keep`` chooses the ``first``, the
+    ``second`` or ``both`` in one array. A side that is null or no JSON object adds nothing, and
+    the result is null if neither is one. Numbers keep all their digits.
+    """
+    if keep not in _RESOLUTIONS:
+        raise ValueError(f"keep must be one of {', '.join(_RESOLUTIONS)}, not {keep!r}")
+
+    def merge_texts(*texts: str | None) -> str | None:
+        left, right = map(parse_object, texts)
+        if left is None and right is None:
+            return None
+        return _write(_merge(left or {}, right or {}, _RESOLUTIONS[keep]))
+
+    @F.pandas_udf(StringType())
+    def merge_batch(firsts: pd.Series, seconds: pd.Series) -> pd.Series:
+        return pd.Series(map(merge_texts, firsts, seconds), dtype=object)
+
+    return merge_batch(first, second)
+
+
+def parse_object(text: str | None, number: Callable[[str], Any] = Decimal) -> dict | None:
+    """The object that ``text`` holds, or None if it is no valid JSON object.
+
+    ``number`` is given each number as it is written.
+    """
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        value = json.loads(text or "", parse_int=number, parse_float=number, parse_constant=refuse)
+    except (ValueError, ArithmeticError):
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def _merge(first: Any, second: Any, resolve: Callable[[Any, Any], Any]) -> Any:
+    if not (isinstance(first, dict) and isinstance(second, dict)):
+        return resolve(first, second)
+    shared = {key: _merge(first[key], second[key], resolve) for key in first.keys() & second.keys()}
+    return first | second | shared
+
+
+def _as_list(value: Any) -> list:
+    return value if isinstance(value, list) else [value]
+
+
+def _write(value: Any) -> str:
+    """Compact JSON with sorted keys, so that equal objects give equal text."""
+    match value:
+        case dict():
+            members = (f"{_write(key)}:{_write(value[key])}" for key in sorted(value))
+            return "{" + ",".join(members) + "}"
+        case list():
+            return "[" + ",".join(map(_write, value)) + "]"
+        case Decimal():
+            return str(value)
+        case _:
+            return json.dumps(value)

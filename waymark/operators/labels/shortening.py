@@ -23,6 +23,7 @@ class Preference(Enum):
 
     BALANCED = """if(plan.edits_name, 0.95D, 1D) * plan.saved / plan.edits
         / if(plan.saved = excess, 1, plan.edits * (plan.saved - excess))"""
+    # This comes to taking the edits that save most first, until the label fits.
     FEWEST_EDITS = "plan.saved / plan.edits"
     TIGHTEST_FIT = "1 / (1 + plan.saved - excess)"
 

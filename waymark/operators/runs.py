@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from waymark.execution import expand_rows, materialize, union_all
+from waymark.functions.documents import parse_object
 from waymark.operators.graph import shortest_distances
 from waymark.operators.ranking import first_rows
 
@@ -116,20 +117,8 @@ def merge_run_notes(log: DataFrame, later_wins: bool = True) -> DataFrame:
 
 def _json_nodes(row: dict) -> Iterator[dict]:
     """Every value in a note, with its path. A note that is no valid JSON object has none."""
-
-    def as_written(text: str) -> tuple[str, str]:
-        return "number", text
-
-    def refuse(text: str) -> None:
-        raise ValueError(f"{text} is not JSON")
-
-    try:
-        note = json.loads(
-            row["run_notes"], parse_int=as_written, parse_float=as_written, parse_constant=refuse
-        )
-    except ValueError:
-        return
-    pending = [([], note)] if isinstance(note, dict) else []
+    note = parse_object(row["run_notes"], number=lambda text: ("number", text))
+    pending = [([], note or {})]
     while pending:
         ancestors, members = pending.pop()
         for key, value in members.items():

@@ -102,17 +102,6 @@ def base_territories(
     )
 
 
-def override_parents(base: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Impose hand-kept parents on a base table.
-
-    ``overrides`` has one row per ``com`` and any of the level columns; a null overrides nothing.
-    """
-    levels = [name for name in overrides.columns if name != "com"]
-    imposed = base.join(overrides.selectExpr("com", "struct(*) AS imposed"), "com", "left")
-    codes = {name: F.coalesce(f"imposed.{name}", name) for name in levels}
-    return imposed.withColumns(codes).select(base.columns)
-
-
 def refresh_base(stored: DataFrame, lists: DataFrame, sites: DataFrame, as_of: date) -> DataFrame:
     """Update a stored base table from new sources, where they know the municipality or postcode.
 

@@ -1,6 +1,6 @@
 """The counterpart of SQL's UPDATE for an immutable table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +11,16 @@ def update_where(frame: DataFrame, condition: str, values: Mapping[str, str]) ->
     return frame.withColumns(
         {name: F.expr(f"if({condition}, {value}, {name})") for name, value in values.items()}
     )
+
+
+def apply_overrides(frame: DataFrame, overrides: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Impose hand-kept values, such as the name or a parent of a territory.
+
+    ``overrides`` has the ``keys`` and any other columns of ``frame``. A null overrides nothing, and
+    of several values for one cell the least counts.
+    """
+    names = overrides.drop(*keys).columns
+    least = F.struct(*(F.min(name).alias(name) for name in names))
+    imposed = overrides.groupBy(*keys).agg(least.alias("imposed"))
+    values = {name: F.coalesce(F.col("imposed")[name], name) for name in names}
+    return frame.join(imposed, list(keys), "left").withColumns(values).select(frame.columns)
