@@ -1,4 +1,4 @@
-"""DuckDB expressions and subqueries that the reference SQL of several queries shares."""
+"""DuckDB expressions and subqueries shared by the SQL versions of several queries."""
 
 from waymark.functions import lexical
 from waymark.functions.codes import SRID_BOXES
