@@ -8,7 +8,8 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import tuples_of
-from waymark.session import CHECKPOINT_SETTING, scratch_path
+from waymark.scratch import scratch_path
+from waymark.session import CHECKPOINT_SETTING
 from waymark.sources import delimited
 from waymark.sources.files import read_file
 from waymark.sources.warehouse import DELETED, MAX_CHANGE_SETS, LoadMode

@@ -4,8 +4,10 @@ import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from contextvars import copy_context
+from functools import partial, reduce, wraps
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pandas as pd
 import pyarrow as pa
@@ -15,22 +17,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from waymark.session import scratch_path
+from waymark.scratch import (
+    adopt_scratch,
+    free_scratch,
+    scratch_path,
+    scratch_scope,
+    shuffles_dropped,
+)
 
 ROWS_PER_BLOCK = 200_000
 ROWS_PER_OUTPUT_BATCH = 2_000
 BYTES_PER_CONVERSION = 1 << 20
+BROADCAST_ROWS = 500_000
+HOT_KEYS = 10_000
+
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared checkpoint folder and read it back.
 
     The copy survives the loss of any executor. It is Parquet, so later steps read only the columns
-    they need, and Spark chooses their join strategies from its measured size.
+    they need, and Spark chooses their join strategies from its measured size. The shuffle files
+    that led to it are dropped, since nothing can need them again.
     """
-    path = scratch_path(frame.sparkSession, "step")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = scratch_path(spark, "step")
+    with shuffles_dropped(spark):
+        frame.write.parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the tables that ``materialize`` returned as these frames; other frames are ignored."""
+    for frame in frames:
+        free_scratch(frame.sparkSession, _stored_at.pop(frame, None))
+
+
+def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Materialize a step's result, and free every table that it materialized on the way."""
+
+    @wraps(step)
+    def run(frame: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        with scratch_scope(frame.sparkSession) as paths:
+            result = step(frame, *arguments, **options)
+            if _stored_at.get(result) not in paths:
+                result = materialize(result)
+            paths.remove(_stored_at[result])
+        adopt_scratch(_stored_at[result])
+        return result
+
+    return run
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -75,10 +114,30 @@ def never_broadcast(frame: DataFrame) -> DataFrame:
     return frame.hint("merge")
 
 
+def broadcast_if_small(frame: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Broadcast a narrow table that was counted at no more than ``limit`` rows, else shuffle it."""
+    return F.broadcast(frame) if rows <= limit else never_broadcast(frame)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """Join each of ``total`` rows to its group, where ``groups`` counts their rows in ``size``.
+
+    No more than ``HOT_KEYS`` groups can each hold over that share of the rows. They are broadcast,
+    so their rows stay where they are, and only the others are shuffled. Both tables are read twice.
+    """
+    is_hot = F.col(size) > max(total // HOT_KEYS, 1)
+    hot = F.broadcast(groups.where(is_hot))
+    shuffled = rows.join(hot, key, "left_anti").join(groups.where(~is_hot), key)
+    return rows.join(hot, key).unionByName(shuffled)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]
 
 
@@ -101,8 +160,9 @@ def map_blocks(
         if block:
             yield function(pd.concat(block, ignore_index=True))
 
-    blocks = max(math.ceil(rows / rows_per_block), 1)
-    return frame.repartitionByRange(blocks, *order).mapInPandas(process, schema)
+    blocks = math.ceil(rows / rows_per_block)
+    ranges = frame.repartitionByRange(blocks, *order) if blocks > 1 else frame.repartition(1)
+    return ranges.mapInPandas(process, schema)
 
 
 def expand_rows(

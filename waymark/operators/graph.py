@@ -8,7 +8,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import ROWS_PER_BLOCK, map_blocks, materialize, materialize_counted
+from waymark.execution import (
+    ROWS_PER_BLOCK,
+    map_blocks,
+    materialize,
+    materialize_counted,
+    release,
+    stored_step,
+)
 
 
 def follow_chains(nodes: DataFrame) -> DataFrame:
@@ -29,19 +36,23 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
         doubled = pointers.join(onward, "last").selectExpr(
             "node", "further AS last", "hops + more_hops AS hops", "then_done AS done"
         )
-        pointers, unfinished = materialize_counted(doubled, "NOT done")
+        doubled, unfinished = materialize_counted(doubled, "NOT done")
+        release(pointers)
+        pointers = doubled
     return pointers.drop("done")
 
 
+@stored_step
 def connected_components(edges: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """Give each ``node`` in a table of string pairs the smallest node of its ``component``.
+    """Give each ``node`` in a table of pairs the smallest node of its ``component``.
 
     Each block of edges is contracted on its own, and only the components that span blocks are left
     for the next pass. Those are few if nodes that are close in the graph have similar names.
     """
     ordered = edges.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     ordered, count = materialize_counted(ordered)
-    schema = "node string, component string"
+    kind = ordered.schema["low"].dataType.simpleString()
+    schema = f"node {kind}, component {kind}"
     local = materialize(
         map_blocks(ordered, count, ["high", "low"], _contract, schema, rows_per_block)
     )
@@ -56,6 +67,7 @@ def connected_components(edges: DataFrame, rows_per_block: int = ROWS_PER_BLOCK)
     )
 
 
+@stored_step
 def shortest_distances(
     sources: DataFrame, edges: DataFrame, rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:

@@ -1,13 +1,7 @@
-"""Spark session settings and the shared folder that holds intermediate tables."""
-
-import tempfile
-import threading
-import uuid
+"""Spark session settings."""
 
 from pyspark.sql import SparkSession
 
-from waymark.sources.filesystem import FileSystem
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 RECOMMENDED_SETTINGS = {
@@ -46,9 +40,6 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
-_scratch_roots: dict[str, str] = {}
-_scratch_lock = threading.Lock()
-
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -58,24 +49,3 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path that every executor can reach and that lasts for this application."""
-    application = spark.sparkContext.applicationId
-    with _scratch_lock:
-        if application not in _scratch_roots:
-            folder = _shared_folder(spark)
-            _scratch_roots[application] = FileSystem(spark).make_scratch(folder)
-    return f"{_scratch_roots[application]}/{purpose}-{uuid.uuid4().hex}"
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; only a single-machine session may do without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master == "local" or context.master.startswith("local["):
-        return f"file://{tempfile.gettempdir()}"
-    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")

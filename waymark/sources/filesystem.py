@@ -64,6 +64,11 @@ class FileSystem:
         system.deleteOnExit(path)
         return system.makeQualified(path).toString()
 
+    def remove_scratch(self, location: str) -> None:
+        """Remove a table inside a folder from ``make_scratch``."""
+        system, path = self._resolve(location)
+        system.delete(path, True)
+
     def _resolve(self, location: str) -> tuple[Any, Any]:
         path = self._path(location)
         return path.getFileSystem(self._configuration), path

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waymark.execution import concurrently, union_all
-from waymark.session import scratch_path
+from waymark.scratch import scratch_path
 from waymark.sources.filesystem import FileSystem
 from waymark.sources.run_log import RunLog
 
