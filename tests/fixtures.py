@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_country import write_country
-from tests.support import DataSet
+from tests.support import DataSet, shared_data_set
 from waymark.queries.catalogue import all_queries
 from waymark.session import CHECKPOINT_SETTING, SINGLE_MACHINE_SETTINGS, build_session
 from waymark.sources.tables import Tables
@@ -46,7 +46,7 @@ def data(request: pytest.FixtureRequest, spark: SparkSession) -> DataSet:
     if request.param == ODD_COUNTRY:
         data_set = DataSet(spark, Path(request.getfixturevalue(ODD_COUNTRY).folder))
     else:
-        data_set = DataSet(spark, Path(os.environ["TEST_DATA_DIR"]) / request.param)
+        data_set = DataSet(spark, shared_data_set(request.param))
     queries = all_queries().values()
     if len(request.session.items) > len(queries):
         # A full run needs every result. A query that fails here fails again in its own test.

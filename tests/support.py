@@ -1,6 +1,7 @@
 """Helpers for building small tables, reading the shared ones and comparing results."""
 
 import math
+import os
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from functools import cache
@@ -8,9 +9,11 @@ from operator import itemgetter
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from waymark.session import CHECKPOINT_SETTING
 from waymark.sources.tables import SCHEMAS
 
 
@@ -39,6 +42,38 @@ class DataSet:
         return [dict(zip(names, row)) for row in cursor.fetchall()]
 
 
+def shared_data_set(name: str) -> Path:
+    """The folder of a data set. Tests that need one are skipped where none is available."""
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.skip("TEST_DATA_DIR does not name a folder of data sets")
+    return Path(folder) / name
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark would start to run for a frame."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def executed_plans(job: Callable[..., DataFrame], *arguments: object) -> list[str]:
+    """The plan of every table that a job writes, and last that of its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *path: str, **options: object) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *path, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        result = job(*arguments)
+    return [*plans, physical_plan(result)]
+
+
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The intermediate tables that exist just now."""
+    return set(Path(spark.conf.get(CHECKPOINT_SETTING)).glob("*/*"))
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     """A frame's rows as dictionaries."""
     return frame.toArrow().to_pylist()

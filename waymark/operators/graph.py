@@ -92,16 +92,20 @@ def shortest_distances(
     return known
 
 
+def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: each numbered node's smallest connected node, after more links."""
+    while not np.array_equal(roots[left], roots[right]):
+        a, b = roots[left], roots[right]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(roots[roots], roots):
+            roots = roots[roots]
+    return roots
+
+
 def _contract(edges: pd.DataFrame) -> pd.DataFrame:
     numbers, names = pd.factorize(pd.concat([edges["high"], edges["low"]]), sort=True)
-    high, low = np.split(numbers, 2)
-    root = np.arange(len(names))
-    while not np.array_equal(root[high], root[low]):
-        a, b = root[high], root[low]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root[root], root):
-            root = root[root]
-    return pd.DataFrame({"node": names, "component": names[root]})
+    roots = merge_roots(np.arange(len(names)), *np.split(numbers, 2))
+    return pd.DataFrame({"node": names, "component": names[roots]})
 
 
 def _search(edges: pd.DataFrame) -> pd.DataFrame:
