@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Working arrays take up to a few hundred times the room of their text.
@@ -41,6 +41,13 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
+def sliced(
+    rows: Iterator[pa.RecordBatch], text: str, slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches with about ``slice_bytes`` in the column ``text``."""
+    return (batch[part] for batch in rows for part in slices(batch[text], slice_bytes))
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts, and the bounds of each text in them. The bytes are not copied."""
     _, offsets, data = texts.buffers()
@@ -105,3 +112,21 @@ def lists(owners: np.ndarray, rows: int, values: pa.Array) -> pa.Array:
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """An array of structs from one array per field."""
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
+
+
+def nonzero_cells(table: np.ndarray) -> pa.RecordBatch:
+    """A task's counts, in the form that ``summed_cells`` adds up."""
+    cells = np.flatnonzero(table)
+    return pa.record_batch({"cell": cells, "amount": table.ravel()[cells].astype(np.float64)})
+
+
+def summed_cells(frame: DataFrame, count: Callable, shape: tuple[int, ...]) -> np.ndarray:
+    """Add up the ``nonzero_cells`` that ``count`` yields for each partition's batches.
+
+    Spark does the adding, so only one table of this shape is collected, however large the input.
+    """
+    partial_sums = frame.mapInArrow(count, "cell bigint, amount double")
+    sums = partial_sums.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
+    table = np.zeros(shape)
+    table.ravel()[sums["cell"].to_numpy()] = sums["amount"].to_numpy()
+    return table

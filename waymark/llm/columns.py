@@ -41,11 +41,10 @@ def packed(documents: DataFrame, **columns: Column) -> DataFrame:
 
 
 def unpacked(frame: DataFrame, **columns: Column) -> DataFrame:
-    """The columns of ``row`` again, followed by the given ones, which replace their namesakes."""
-    row = F.col("row")
-    own = [name for name in frame.schema["row"].dataType.names if name.lower() not in columns]
-    added = [column.alias(name) for name, column in columns.items()]
-    return frame.select(*(row[name].alias(name) for name in own), *added)
+    """The columns of ``row`` again, and the given ones, each in the place of its namesake if any."""
+    names = frame.schema["row"].dataType.names
+    own = {name.lower(): F.col("row")[name].alias(name) for name in names}
+    return frame.select(*(own | {name: new.alias(name) for name, new in columns.items()}).values())
 
 
 def with_fields(frame: DataFrame, result: Column, *names: str) -> DataFrame:

@@ -1,10 +1,21 @@
 """Ready-made corpus queries of ``(spark, data_dir)``, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymark.llm import html_extraction, language_id, lm_scoring, secret_scan
+from waymark.llm.chat import rotate_perspectives
+from waymark.llm.decontamination import find_contamination
 from waymark.llm.exact_dedup import find_exact_duplicates
+from waymark.llm.lattice import PieceModel
+from waymark.llm.mixing import mix_sources
+from waymark.llm.recipes import TRAINING_MIX, with_domain
+from waymark.llm.simhash import find_near_duplicates
 from waymark.llm.substring_dedup import remove_repeated_passages
+from waymark.llm.tokenizer_files import tokenizer_file
+
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+CHAT_TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,8 +28,100 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as kind:start:end, with counts and a digest of the patterns' finds."""
+    documents = read_table(spark, data_dir, "documents")
+    model = secret_scan.train_randomness_model(secret_scan.bootstrap_samples(documents))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spans, ",")
+
+    return secret_scan.find_secrets(documents, model).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, by a model fitted on six sevenths of the documents."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = _in_fold(2, of=7)
+    vocabulary = PieceModel.from_sentencepiece(tokenizer_file(PIECE_VOCABULARY))
+    model = lm_scoring.fit_corpus_model(documents, vocabulary, is_training=~held_out)
+    return lm_scoring.score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents drawn for the production mix, once for each epoch that they are drawn in."""
+    return mix_sources(with_domain(read_table(spark, data_dir, "documents")), TRAINING_MIX)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by weights learned from pages that mark their article."""
+    pages = read_table(spark, data_dir, "pages")
+    weights = html_extraction.train_token_weights(html_extraction.label_by_landmarks(pages))
+    extracted = html_extraction.extract_main_text(pages, weights)
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "content_start", "content_end")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash, and the smallest id that steps of three bits or fewer lead to."""
+    documents = read_table(spark, data_dir, "documents")
+    found = find_near_duplicates(documents, shingle_words=3, max_distance=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's languages, by a model trained on the labels of two thirds of them."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = _in_fold(1, of=3)
+    model = language_id.train_language_model(documents.where(~held_out))
+    identified = language_id.identify_languages(documents, model)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "mixture")
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten consecutive words of a benchmark item, and where."""
+    documents = read_table(spark, data_dir, "documents")
+    found = find_contamination(documents, read_table(spark, data_dir, "benchmark"), window=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "spans",
+    )
+
+
+def chat_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a masked chat sample for each of its participants, named by role."""
+    turns = read_table(spark, data_dir, "conversations")
+    return rotate_perspectives(turns, tokenizer_file(CHAT_TOKENIZER), speaker="role")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats an earlier 20 words, and a digest of what is left."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=20)
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest, "removed")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
