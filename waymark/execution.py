@@ -1,6 +1,5 @@
 """Helpers that decide where a job cuts its lineage and how its work is spread over tasks."""
 
-import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -10,12 +9,9 @@ from typing import Any
 from weakref import WeakKeyDictionary
 
 import pandas as pd
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from waymark.scratch import (
     adopt_scratch,
@@ -26,10 +22,9 @@ from waymark.scratch import (
 )
 
 ROWS_PER_BLOCK = 200_000
-ROWS_PER_OUTPUT_BATCH = 2_000
-BYTES_PER_CONVERSION = 1 << 20
 BROADCAST_ROWS = 500_000
 HOT_KEYS = 10_000
+ROWS_PER_TILE = 500
 
 _stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -131,6 +126,38 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     return rows.join(hot, key).unionByName(shuffled)
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that have many rows on both sides. Both tables are read twice.
+
+    Spark splits a join by the bytes that go in, not by the pairs that come out. Here each key's
+    pairs are cut into tiles of about ``ROWS_PER_TILE`` rows a side, which are spread over all tasks.
+    """
+    sides = left.selectExpr(*keys, "1 AS a", "0 AS b").union(right.selectExpr(*keys, "0", "1"))
+    lanes = (F.expr(f"ceil(sum({side}) / {ROWS_PER_TILE}) AS _{side}_lanes") for side in "ab")
+    shapes = sides.groupBy(*keys).agg(*lanes).where("_a_lanes * _b_lanes > 1")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        lane = F.pmod(F.hash(*rows.columns), F.expr(f"coalesce(_{own}_lanes, 1)"))
+        every_lane = F.expr(f"explode(sequence(0, coalesce(_{other}_lanes, 1) - 1))")
+        shaped = rows.join(shapes, list(keys), "left")
+        shaped = shaped.select(*rows.columns, lane.alias(f"_{own}"), every_lane.alias(f"_{other}"))
+        return spread(shaped, *keys, "_a", "_b")
+
+    pairs = dealt(left, "a", "b").join(never_broadcast(dealt(right, "b", "a")), [*keys, "_a", "_b"])
+    return pairs.drop("_a", "_b")
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join on a text ``key`` that many rows lack.
+
+    Nulls would all be sent to one task, so each stands in for a key that no table has, made from the
+    row's ``spread_by``.
+    """
+    stand_in = F.concat(F.lit("\0"), F.coalesce(F.col(spread_by).cast("string"), F.lit("")))
+    matches = F.coalesce(key, stand_in) == F.col("_key")
+    return rows.join(table.withColumnRenamed(key, "_key"), matches, "left").drop("_key")
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
@@ -163,29 +190,3 @@ def map_blocks(
     blocks = math.ceil(rows / rows_per_block)
     ranges = frame.repartitionByRange(blocks, *order) if blocks > 1 else frame.repartition(1)
     return ranges.mapInPandas(process, schema)
-
-
-def expand_rows(
-    frame: DataFrame, function: Callable[[dict], Iterable[dict]], schema: StructType | str
-) -> DataFrame:
-    """Turn each row into any number of rows with a Python helper, moving them in Arrow batches.
-
-    Keys that the schema lacks are ignored, so a helper can simply yield ``row | additions``.
-    """
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema = to_arrow_schema(schema)
-
-    def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = itertools.chain.from_iterable(map(function, _rows(batches)))
-        for chunk in itertools.batched(results, ROWS_PER_OUTPUT_BATCH):
-            yield pa.RecordBatch.from_pylist(chunk, schema=arrow_schema)
-
-    return frame.mapInArrow(process, schema)
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Python objects take many times the room of Arrow data, so convert a little at a time."""
-    for batch in batches:
-        step = batch.num_rows * BYTES_PER_CONVERSION // max(batch.nbytes, 1) + 1
-        for start in range(0, batch.num_rows, step):
-            yield from batch.slice(start, step).to_pylist()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymark.execution import look_up
 from waymark.functions.lexical import lookup
 from waymark.functions.text import number_label
 from waymark.operators.dictionary.entries import complement_label
@@ -43,6 +44,7 @@ def address_view(
     if level is not None:
         rows = rows.where(F.col("address_level") == level)
     streets = streets.where("active") if live_only else streets
+    names = streets.select("street_code", "street_name", "short_name")
     sites = lists.where("territory_level = 'SITE'").selectExpr(
         "territory_code AS site_code", "territory_name AS site_name"
     )
@@ -50,10 +52,10 @@ def address_view(
     return (
         rows.withColumn("complement", complement)
         .drop("housenumber", "number_ext")
-        .join(_numbers(addresses), "number_code", "left")
-        .join(streets.select("street_code", "street_name", "short_name"), "street_code", "left")
+        .transform(look_up, _numbers(addresses), "number_code", spread_by="address_code")
+        .transform(look_up, names, "street_code", spread_by="address_code")
         .join(areas, "area_code", "left")
-        .join(sites, "site_code", "left")
+        .transform(look_up, sites, "site_code", spread_by="address_code")
         .selectExpr(
             "address_code",
             "address_level",
@@ -82,12 +84,13 @@ def delivery_point_view(
     links = addresses.selectExpr(
         "address_code", "area_code", "street_code", "number_code", "active AND publishable AS live"
     )
+    names = streets.select("street_code", "street_name")
     return (
         with_mailbox_totals(points)
-        .join(links, "address_code", "left")
-        .join(_numbers(addresses), "number_code", "left")
-        .join(streets.select("street_code", "street_name"), "street_code", "left")
-        .join(areas, "area_code", "left")
+        .transform(look_up, links, "address_code", spread_by="point_id")
+        .transform(look_up, _numbers(addresses), "number_code", spread_by="point_id")
+        .transform(look_up, names, "street_code", spread_by="point_id")
+        .transform(look_up, areas, "area_code", spread_by="point_id")
         .selectExpr(
             "point_id",
             "address_code",

@@ -2,6 +2,7 @@
 
 import heapq
 from collections import defaultdict
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -42,6 +43,49 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
     return pointers.drop("done")
 
 
+def order_cycles(
+    nodes: DataFrame, locality: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """Add each numbered ``node``'s ``cycle``, and a ``place`` that sorts after its ``previous`` one's.
+
+    Nodes are cut into blocks in the order of ``locality``. A block finishes the cycles inside it and
+    reduces the others to arcs, which pointer doubling then orders in about log2(arcs) passes.
+    """
+    nodes, count = materialize_counted(nodes)
+    schema = f"{nodes.schema.toDDL()}, arc bigint, step bigint, opens_arc boolean"
+    local = map_blocks(nodes, count, locality, _trace_arcs, schema, rows_per_block)
+    arcs = nodes.selectExpr("node AS arc", "node AS least", "0L AS behind").limit(0)
+    if count > rows_per_block:
+        local = materialize(local)
+        arcs = _order_arcs(local.where("opens_arc").select("arc", "previous"))
+    return local.join(arcs, "arc", "left").selectExpr(
+        *nodes.columns, "coalesce(least, arc) AS cycle", "struct(behind, step) AS place"
+    )
+
+
+@stored_step
+def _order_arcs(arcs: DataFrame) -> DataFrame:
+    """Each arc's ``least`` arc on the same cycle, and how many arcs it lies ``behind`` that one.
+
+    An arc knows the least of those within its ``reach``. Once the next stretch of the same length
+    has the same least, the two have gone all the way round.
+    """
+    known = arcs.selectExpr("arc", "previous", "arc AS least", "0L AS behind")
+    reach, unfinished = 1, True
+    while unfinished:
+        onward = known.selectExpr("arc AS previous", "struct(previous, least, behind) AS next")
+        doubled = known.join(onward, "previous").selectExpr(
+            "arc",
+            "next.previous",
+            "least(least, next.least) AS least",
+            f"if(next.least < least, {reach} + next.behind, behind) AS behind",
+            "least = next.least AS done",
+        )
+        known, unfinished = materialize_counted(doubled, "NOT done")
+        reach *= 2
+    return known.select("arc", "least", "behind")
+
+
 @stored_step
 def connected_components(edges: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Give each ``node`` in a table of pairs the smallest node of its ``component``.
@@ -108,6 +152,22 @@ def _contract(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": names, "component": names[roots]})
 
 
+def _trace_arcs(nodes: pd.DataFrame) -> pd.DataFrame:
+    """Number each stretch of a cycle within the block, and name that arc after its last node."""
+    nodes = nodes.sort_values("node", ignore_index=True)
+    own = np.arange(len(nodes))
+    back = pd.Index(nodes["node"]).get_indexer(nodes["previous"])
+    opens = back < 0
+    # Arcs are counted from where they enter the block, and whole cycles from their least node.
+    first, back = np.where(opens, own - len(own), own), np.where(opens, own, back)
+    steps, reach = np.zeros(len(own), np.int64), 1
+    while (is_better := first[back] < first).any():
+        steps, first = np.where(is_better, reach + steps[back], steps), np.minimum(first, first[back])
+        back, reach = back[back], 2 * reach
+    last = pd.Series(steps).groupby(first).transform("idxmax")
+    return nodes.assign(arc=nodes["node"].to_numpy()[last], step=steps, opens_arc=opens)
+
+
 def _search(edges: pd.DataFrame) -> pd.DataFrame:
     followers = defaultdict(list)
     for origin, node in zip(edges["origin"], edges["node"]):

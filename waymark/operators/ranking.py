@@ -56,7 +56,8 @@ def number_rows(
     through = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_part"))
     shifts = stretches.select(*keys, "_part", (through - F.col("_last")).alias("_shift"))
     numbered = placed.join(shifts, [*keys, "_part"])
-    return numbered.select(*frame.columns, F.expr(f"_place + _shift AS {name}"))
+    own = (f"`{column}`" for column in frame.columns)
+    return numbered.selectExpr(*own, f"_place + _shift AS {name}")
 
 
 def rank_by_value(

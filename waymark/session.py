@@ -24,8 +24,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Inferred null checks would compute each costly join key a second time.
-    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 # For modest data on one machine, where the fixed cost of each stage outweighs its work.
