@@ -60,6 +60,8 @@ SCHEMAS = {
     "downloads": """
         download_id bigint, origin string, subject string, url string, fetched_at timestamp_ntz,
         html string, payload binary, header_line int, last_line int""",
+    "territory_overrides": """
+        override_id bigint, override_kind string, territory_code string, imposed string""",
     "lexicon": "list_name string, term string, replacement string",
 }
 
@@ -94,6 +96,7 @@ class Tables:
     code_events = _table("code_events", "The raw file of municipality changes.")
     load_log = _table("load_log", "Runs that loaded or built a dataset.")
     downloads = _table("downloads", "Fetched pages and files.")
+    territory_overrides = _table("territory_overrides", "Hand-kept parents and names.")
     lexicon = _table("lexicon", "Hand-kept word lists and corrections.")
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
