@@ -1,116 +1,157 @@
-"""Carve the Voronoi cells of one tile, inside a task.
+"""Cut the Voronoi cells of a batch of tiles, all cells at once.
 
-The arithmetic is exact, on whole micrometres, so that adjacent cells get the very same corners even
-when different tasks carve them. Floating point, with points as complex numbers, serves only to pick
-the seeds that are worth trying.
+Coordinates are whole micrometres. Floating point decides whatever it safely can, and exact integers
+decide the rest and give the corners, so adjacent cells get the very same corners even when
+different tasks carve them.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 from waymark.functions.boxes import BOX_TYPE
 from waymark.functions.outlines import RING_TYPE
-from waymark.operators.spatial.plane import as_points
+from waymark.operators.spatial.plane import firsts, list_points, point_lists, ranges
 
 CELL_SCHEMA = f"""
-    municipality_code string, frame {BOX_TYPE}, seed_id bigint, x double, y double,
-    ring {RING_TYPE}, cutters array<array<bigint>>, circles {BOX_TYPE}"""
+    municipality_code string, frame {BOX_TYPE}, tile double, seed_id bigint, x double, y double,
+    ring {RING_TYPE}, cutters {RING_TYPE}"""
 
 _UNITS_PER_M = 10**6
-_FIRST_LOOK = 100 * _UNITS_PER_M
-_FEW_SEEDS = 500
-_CUTS_AT_ONCE = 6
+_CELLS_AT_ONCE = 2_000
+_FIRST_LOOK = 16 * _UNITS_PER_M
 
 
-def carve_cells(tile: dict) -> Iterator[dict]:
-    """Cut the ``frame`` down to each of the tile's ``cells``, by its ``seeds`` if it has any.
+def carve_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each row's ``frame`` down to each of its ``cells``, by its ``seeds``.
 
-    A cell's ``cutters`` are the offsets of the seeds that bound it, from which it can be carved
-    again. ``circles`` is the box in which any seed that could cut it further must lie.
+    A cell's ``cutters`` are the seeds that bound it, from which it can be carved again.
     """
-    frame = list(tile["frame"].values())
-    west, south, east, north = _in_units(np.array(frame)).tolist()
-    seeds = np.sort(_in_units(as_points(tile.get("seeds", []))) @ (1, 1j))
-    for known, (x, y) in zip(tile["cells"], _in_units(as_points(tile["cells"])).tolist()):
-        cell = _Cell(west - x, south - y, east - x, north - y)
-        for offset in known.get("cutters", []):
-            cell.cut(*offset)
-        if len(seeds):
-            cell.carve(complex(x, y), seeds)
-        ring = cell.ring(x, y)
-        circles = _circles_box(ring, (known["x"], known["y"]), frame)
-        yield tile | known | {"ring": ring, "cutters": cell.cutters(), "circles": circles}
-
-
-class _Cell:
-    """A convex cell with its seed at the origin.
-
-    Each side is a line ``a·x + b·y = c``, stored with its first corner ``(x / w, y / w)``.
+    for batch in batches:
+        centres, cell_bounds = list_points(batch["cells"])
+        seeds, seed_bounds = list_points(batch["seeds"])
+        frames = np.column_stack([side.to_numpy() for side in batch["frame"].flatten()])
+        rows, _ = ranges(cell_bounds[:-1], cell_bounds[1:])
+        index = _SeedIndex(ranges(seed_bounds[:-1], seed_bounds[1:])[0], _in_units(seeds))
+        for start in range(0, len(rows), _CELLS_AT_ONCE):
+            part = slice(start, start + _CELLS_AT_ONCE)
+            cells = _Cells(_in_units(centres[part]), _in_units(frames[rows[part]]))
+            cells.carve(index, rows[part])
+            shared = batch.select(["municipality_code", "frame", "tile"]).take(rows[part])
+            own = pa.RecordBatch.from_struct_array(batch["cells"].flatten()[part])
+            columns = [*shared.columns, own["seed_id"], own["x"], own["y"], *cells.shapes()]
+            yield pa.record_batch(columns, [*shared.column_names, "seed_id", *"xy", "ring", "cutters"])
+
+
+class _SeedIndex:
+    """The seeds of all rows, sorted by row and from west to east."""
+
+    def __init__(self, rows: np.ndarray, seeds: np.ndarray):
+        order = np.lexsort((seeds[:, 0], rows))
+        self.seeds, self.keys = seeds[order], (rows + 1j * seeds[:, 0])[order]
+
+    def around(self, rows: np.ndarray, centres: np.ndarray, least: float, most: float):
+        """The offsets of the seeds between two distances of each centre, nearest first."""
+        west, east = (rows + 1j * (centres[:, 0] + reach) for reach in (-most, most + 1))
+        owners, places = ranges(self.keys.searchsorted(west), self.keys.searchsorted(east))
+        offsets = self.seeds[places] - centres[owners]
+        distances = np.hypot(*offsets.T)
+        chosen = np.flatnonzero((distances > least) & (distances <= most))
+        chosen = chosen[np.lexsort((distances[chosen], owners[chosen]))]
+        return owners[chosen], offsets[chosen]
+
+
+class _Cells:
+    """Convex cells, each with its seed at the origin, as one table of all their sides in order.
+
+    A side ``(a, b, e)`` is the line ``a·x + b·y = (a² + b²) / 2 + e`` and begins at its corner. For
+    the bisector with the seed at offset ``(a, b)``, ``e`` is zero.
     """
 
-    def __init__(self, west: int, south: int, east: int, north: int):
-        self.lines = [(0, -1, -south), (1, 0, east), (0, 1, north), (-1, 0, -west)]
-        self.corners = [(west, south, 1), (east, south, 1), (east, north, 1), (west, north, 1)]
-
-    def cut(self, dx: int, dy: int) -> None:
-        """Keep the part that is no nearer to the seed at this offset than to the origin."""
-        line = a, b, c = 2 * dx, 2 * dy, dx * dx + dy * dy
-        excess = [a * x + b * y - c * w for x, y, w in self.corners]
-        if max(excess) <= 0:
-            return
-        start = next(i for i, over in enumerate(excess) if over < 0 <= excess[i - 1])
-        count = sum(over < 0 for over in excess)
-        lines = (self.lines * 2)[start : start + count]
-        corners = (self.corners * 2)[start : start + count]
-        returning = self.lines[start - 1]
-        self.lines = [*lines, line, returning]
-        self.corners = [*corners, _meet(lines[-1], line), _meet(line, returning)]
-
-    def carve(self, own: complex, seeds: np.ndarray) -> None:
-        """Cut by the sorted ``seeds``, nearest first, in widening circles until none can matter."""
-        searched, look = 0, _FIRST_LOOK if len(seeds) > _FEW_SEEDS else math.inf
-        corners = self._rough_corners()
-        while searched < 2 * max(map(abs, corners)):
-            first, last = seeds.searchsorted((own.real - look - 1, own.real + look + 1))
-            offsets = seeds[first:last] - own
-            offsets = offsets[(abs(offsets) > searched) & (abs(offsets) <= look)]
-            offsets = offsets[abs(offsets).argsort()]
-            while len(offsets):
-                for offset in offsets[:_CUTS_AT_ONCE].tolist():
-                    self.cut(int(offset.real), int(offset.imag))
-                corners, offsets = self._rough_corners(), offsets[_CUTS_AT_ONCE:]
-                # A seed cuts if some corner lies more than halfway towards it.
-                offsets = offsets[np.outer(corners, 1 / offsets).real.max(axis=0) > 0.4999999]
-            searched, look = look, 4 * look
-
-    def cutters(self) -> list[tuple[int, int]]:
-        """The offsets of the seeds behind those sides that are not the frame's."""
-        return [(a // 2, b // 2) for a, b, _ in self.lines if abs(a) + abs(b) > 1]
-
-    def ring(self, seed_x: int, seed_y: int) -> list[tuple[float, float]]:
-        """The corners in metres around the seed's true place, each rounded only once."""
-        return [
-            ((x + seed_x * w) / (w * _UNITS_PER_M), (y + seed_y * w) / (w * _UNITS_PER_M))
-            for x, y, w in self.corners
-        ]
-
-    def _rough_corners(self) -> list[complex]:
-        return [complex(x / w, y / w) for x, y, w in self.corners]
-
-
-def _circles_box(ring: list[tuple], seed: tuple, frame: list[float]) -> tuple:
-    """The box, within the frame, of the circles around a cell's corners through its seed."""
-    circles = [(x, y, math.dist((x, y), seed)) for x, y in ring]
-    wests, souths, easts, norths = zip(*((x - r, y - r, x + r, y + r) for x, y, r in circles))
-    lows, highs = (min(wests), min(souths)), (max(easts), max(norths))
-    return *map(max, lows, frame[:2]), *map(min, highs, frame[2:])
-
-
-def _meet(first: tuple[int, int, int], second: tuple[int, int, int]) -> tuple[int, int, int]:
-    (a1, b1, c1), (a2, b2, c2) = first, second
-    return c1 * b2 - c2 * b1, a1 * c2 - a2 * c1, a1 * b2 - a2 * b1
+    def __init__(self, centres: np.ndarray, frames: np.ndarray):
+        self.centres = centres
+        west, south, east, north = (frames - np.tile(centres, 2)).T
+        normals = np.tile([(0, -2), (2, 0), (0, 2), (-2, 0)], (len(centres), 1))
+        extras = 2 * np.column_stack((-south, east, north, -west)).ravel() - 2
+        self.sides = np.column_stack((normals, extras))
+        self.is_frame = np.ones(len(extras), bool)
+        self.owners = np.repeat(np.arange(len(centres)), 4)
+        corners = np.column_stack((west, south, east, south, east, north, west, north))
+        self.corners = corners.reshape(-1, 2).astype(float)
+        self.bounds = 4 * np.arange(len(centres) + 1)
+
+    def carve(self, index: _SeedIndex, rows: np.ndarray) -> None:
+        """Cut by the seeds in widening circles, until those beyond are too far to matter."""
+        searched, look = 0, _FIRST_LOOK
+        while len(open_ones := np.flatnonzero(2 * self._radii() > searched)):
+            owners, offsets = index.around(rows[open_ones], self.centres[open_ones], searched, look)
+            owners = open_ones[owners]
+            while len(owners):
+                nearest = firsts(owners)
+                self._cut(owners[nearest], offsets[nearest])
+                owners, offsets = np.delete(owners, nearest), np.delete(offsets, nearest, axis=0)
+                pairs, _, excess, doubt = self._excess(owners, offsets)
+                may_cut = np.bincount(pairs[excess > -doubt], minlength=len(owners)) > 0
+                owners, offsets = owners[may_cut], offsets[may_cut]
+            searched, look = look, 3 * look
+
+    def shapes(self) -> tuple[pa.Array, pa.Array]:
+        """The rings and the cutters in metres. Each corner is rounded only once."""
+        x, y, w = self._exact_corners(np.arange(len(self.sides)))
+        centres = self.centres[self.owners]
+        exact = (np.column_stack((x, y)) + centres * w[:, None]) / (w[:, None] * _UNITS_PER_M)
+        cutters = (centres + self.sides[:, :2])[~self.is_frame] / _UNITS_PER_M
+        counts = np.bincount(self.owners[~self.is_frame], minlength=len(self.centres))
+        return point_lists(exact.astype(float), np.diff(self.bounds)), point_lists(cutters, counts)
+
+    def _cut(self, cells: np.ndarray, offsets: np.ndarray) -> None:
+        """Keep the part of each of these cells that is no nearer to its offset than to the origin."""
+        pairs, sides, excess, doubt = self._excess(cells, offsets)
+        unsure = np.flatnonzero(abs(excess) <= doubt)
+        (x, y, w), (a, b) = self._exact_corners(sides[unsure]), offsets[pairs[unsure]].astype(object).T
+        excess[unsure] = np.sign(2 * (a * x + b * y) - (a * a + b * b) * w)
+
+        is_cut = np.bincount(pairs[excess > 0], minlength=len(cells)) > 0
+        stays = np.ones(len(self.sides), bool)
+        stays[sides] = (excess < 0) | ~is_cut[pairs]
+        # The side that leads back in gets a new corner, and the new side goes in front of it.
+        before = self._previous(np.arange(len(stays)))
+        returning = before[stays & ~stays[before]]
+        copies = stays.astype(int)
+        copies[returning] = 2
+        new = copies.cumsum()[returning] - 2
+        self.sides, self.is_frame, self.owners, self.corners = (
+            np.repeat(column, copies, axis=0)
+            for column in (self.sides, self.is_frame, self.owners, self.corners)
+        )
+        self.bounds = np.append(firsts(self.owners), len(self.owners))
+        self.sides[new, :2], self.sides[new, 2], self.is_frame[new] = offsets[is_cut], 0, False
+        moved = np.concatenate((new, new + 1))
+        x, y, w = self._exact_corners(moved)
+        self.corners[moved] = np.column_stack((x / w, y / w))
+
+    def _excess(self, cells: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """How far each corner of each cell lies beyond the bisector, and a bound on the error."""
+        pairs, sides = ranges(self.bounds[cells], self.bounds[cells + 1])
+        (a, b), (x, y) = offsets.astype(float)[pairs].T, self.corners[sides].T
+        half = (a * a + b * b) / 2
+        return pairs, sides, a * x + b * y - half, 1e-14 * (abs(a * x) + abs(b * y) + half)
+
+    def _exact_corners(self, sides: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where each side meets the one before it, as ``(x / w, y / w)`` in unbounded integers."""
+        (a1, b1, e1), (a2, b2, e2) = (
+            self.sides[places].astype(object).T for places in (self._previous(sides), sides)
+        )
+        c1, c2 = a1 * a1 + b1 * b1 + 2 * e1, a2 * a2 + b2 * b2 + 2 * e2
+        return c1 * b2 - c2 * b1, a1 * c2 - a2 * c1, 2 * (a1 * b2 - a2 * b1)
+
+    def _previous(self, sides: np.ndarray) -> np.ndarray:
+        owners = self.owners[sides]
+        return np.where(sides == self.bounds[owners], self.bounds[owners + 1], sides) - 1
+
+    def _radii(self) -> np.ndarray:
+        return np.maximum.reduceat(np.hypot(*self.corners.T), self.bounds[:-1])
 
 
 def _in_units(metres: np.ndarray) -> np.ndarray:

@@ -1,26 +1,25 @@
 """Measure a coverage of outlines and find how its members border on each other."""
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.execution import expand_rows, materialize, materialize_all, never_broadcast, spread
+from waymark.execution import materialize, materialize_all, never_broadcast
 from waymark.functions.aggregates import distinct_values
 from waymark.functions.boxes import box_area, outline_box, overlap
-from waymark.functions.outlines import RING_TYPE, ellipsoid_area, plane_area
+from waymark.functions.outlines import ellipsoid_area, plane_area
 from waymark.functions.projection import LOCAL_SRIDS
 from waymark.functions.similarity import rounded
+from waymark.operators.graph import connected_components
 from waymark.operators.ranking import first_rows
+from waymark.operators.spatial.auditing import audit_outlines
 from waymark.operators.spatial.dissolving import dissolve
-from waymark.operators.spatial.edges import ENDS, LENGTH, ring_edges, undirected
+from waymark.operators.spatial.edges import ENDS, LENGTH, reverse_edges, ring_edges, undirected
 from waymark.operators.spatial.joins import join_boxes
-from waymark.operators.territory.rollup import TERRITORY_KEYS, at_every_level, roll_up
+from waymark.operators.territory.rollup import TERRITORY_KEYS, roll_up
 
-_BORDER_SCHEMA = f"""
-    group_code string, code_a string, code_b string, shared_edges bigint, stretches int,
-    border_m double, lines array<{RING_TYPE}>"""
+_PAIR = ["group_code", "code_a", "code_b"]
 
 
 def with_area(outlines: DataFrame) -> DataFrame:
@@ -33,13 +32,31 @@ def dissolve_levels(outlines: DataFrame, levels: Mapping[str, str]) -> DataFrame
     """Per territory and srid, the union of its ``members``; ``levels`` names code columns."""
     outlines = materialize(outlines.select("srid", *levels.values(), "outline"))
     keys = [*TERRITORY_KEYS, "srid"]
-    edges = at_every_level(ring_edges(outlines, ["srid", *levels.values()], oriented=True), levels)
+    edges = level_borders(outlines, levels)
     totals = {"members": F.count("*"), "plane_area": F.sum("plane_area")}
     members = outlines.withColumn("plane_area", plane_area("outline"))
     measured = roll_up(members, levels, totals, ["srid"])
     return measured.join(dissolve(edges, keys), keys, "left").fillna(0, ["edges", "perimeter_m"])
 
 
+def level_borders(outlines: DataFrame, levels: Mapping[str, str]) -> DataFrame:
+    """The oriented edges of each territory, less those that two of its own members share.
+
+    An edge's owners are brought together once, and it is repeated only for levels where they differ.
+    """
+    edges = undirected(ring_edges(outlines, ["srid", *levels.values()], oriented=True))
+    owners = F.collect_list(F.struct("forward", *levels.values())).alias("owners")
+    sides = ", ".join(
+        f"""transform(
+            if(size(owners) = 2 AND owners[0].{code} = owners[1].{code}, array(), owners),
+            owner -> struct('{level}' territory_level, owner.{code} territory_code, owner.forward))"""
+        for level, code in levels.items()
+    )
+    borders = edges.groupBy("srid", *ENDS).agg(owners)
+    borders = borders.selectExpr("srid", *ENDS, f"inline(concat({sides}))").dropna()
+    return reverse_edges(borders, "NOT forward").drop("forward")
+
+
 def neighbours(outlines: DataFrame, levels: Mapping[str, str]) -> DataFrame:
     """The ordered pairs of territories of one level that share edges, with their count and length.
 
@@ -67,21 +84,40 @@ def neighbour_lists(territories: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def internal_borders(outlines: DataFrame) -> DataFrame:
-    """The border ``lines`` between each two members of a group, and their ``stretches``."""
-    shared = (
-        _shared_edges(outlines.where("group_code IS NOT NULL"), ["group_code", "municipality_code"])
-        .where("a.group_code = b.group_code AND a.municipality_code < b.municipality_code")
-        .selectExpr(
-            "a.group_code", "a.municipality_code AS code_a", "b.municipality_code AS code_b", *ENDS
-        )
+    """The border ``lines`` between each two members of a group, and their connected ``stretches``.
+
+    A line is a run of consecutive edges on a ring of the first member, so nothing needs chaining.
+    """
+    members = outlines.where("group_code IS NOT NULL")
+    edges = undirected(ring_edges(members, ["group_code", "srid", "municipality_code"]))
+    edge, ring = ["group_code", "srid", *ENDS], ["polygon_no", "ring_no"]
+    edges = edges.repartition(*edge).withColumnRenamed("municipality_code", "code_a")
+    others = never_broadcast(edges.selectExpr(*edge, "code_a AS code_b"))
+    shared = edges.join(others, edge).where("code_a < code_b")
+    shared = first_rows(shared, [*edge, "code_a", "code_b"], [*ring, "vertex_no"])
+    along = F.row_number().over(Window.partitionBy(*_PAIR, *ring).orderBy("vertex_no"))
+    line = F.xxhash64(*_PAIR, *ring, F.col("vertex_no") - along)
+    shared = materialize(reverse_edges(shared, "NOT forward").withColumn("line", line))
+
+    ends = shared.selectExpr(*_PAIR, "line", "stack(2, x1, y1, x2, y2) AS (x, y)")
+    meeting = F.min("line").over(Window.partitionBy(*_PAIR, "x", "y")).alias("meets")
+    stretches = connected_components(ends.select("line", meeting).where("line != meets"))
+    lines = shared.groupBy(*_PAIR, "line").agg(
+        F.expr("count(*) AS edges"),
+        F.expr(f"sum({LENGTH}) AS length"),
+        F.expr("sort_array(collect_list(struct(vertex_no, struct(x1 x, y1 y) v))).v AS starts"),
+        F.expr("max_by(struct(x2 x, y2 y), vertex_no) AS last"),
     )
-    borders = spread(shared, "code_a", "code_b").groupBy("group_code", "code_a", "code_b")
-    borders = borders.agg(
-        F.expr("count(*) AS shared_edges"),
-        F.expr(f"sum({LENGTH}) AS border_m"),
-        F.expr(f"sort_array(collect_list(array({', '.join(ENDS)}))) AS border"),
+    return (
+        lines.join(stretches.toDF("line", "stretch"), "line", "left")
+        .groupBy(_PAIR)
+        .agg(
+            F.expr("sum(edges) AS shared_edges"),
+            F.expr("int(count_if(coalesce(stretch, line) = line)) AS stretches"),
+            F.expr("sum(length) AS border_m"),
+            F.expr("sort_array(collect_list(array_append(starts, last))) AS lines"),
+        )
     )
-    return expand_rows(borders, _with_lines, _BORDER_SCHEMA)
 
 
 def pair_by_envelope(sources: DataFrame, targets: DataFrame, code: str) -> DataFrame:
@@ -111,17 +147,23 @@ def pair_by_envelope(sources: DataFrame, targets: DataFrame, code: str) -> DataF
 def compare_geometries(
     old: DataFrame, new: DataFrame, keys: Sequence[str], tolerance: float
 ) -> DataFrame:
-    """Per key in both snapshots, whether its geometry ``is_same`` within the tolerance.
+    """Per key in both snapshots, whether its geometry ``is_same``, and otherwise the ``reason``.
 
-    Clean outlines are compared by area alone, and points ``x``, ``y`` by distance.
+    Outlines are compared by their audited areas, which are returned, and points ``x``, ``y`` by
+    distance. A geometry that is missing, empty or crosses itself is UNMEASURED. Others may be in
+    ANOTHER_SRID, or have CHANGED by more than the tolerance.
     """
+    measures = []
+    difference = "hypot(old.x - new.x, old.y - new.y)"
     if "outline" in new.columns:
-        old, new = (frame.withColumn("area", plane_area("outline")) for frame in (old, new))
-        difference = "abs(old.area - new.area)"
-    else:
-        difference = "hypot(old.x - new.x, old.y - new.y)"
+        old, new = (audit_outlines(side.select(*keys, "srid", "outline"), keys) for side in (old, new))
+        measures = [f"{side}.plane_area AS {side}_area" for side in ("old", "new")]
+        difference = "abs(old.plane_area - new.plane_area)"
+    reason = f"""CASE WHEN {difference} IS NULL THEN 'UNMEASURED'
+                      WHEN NOT old.srid <=> new.srid THEN 'ANOTHER_SRID'
+                      WHEN {difference} > {tolerance}D THEN 'CHANGED' END"""
     paired = old.alias("old").join(new.alias("new"), list(keys))
-    return paired.selectExpr(*keys, f"({difference} <= {tolerance}D) IS TRUE AS is_same")
+    return paired.selectExpr(*keys, f"{reason} IS NULL AS is_same", f"{reason} AS reason", *measures)
 
 
 def _shared_edges(outlines: DataFrame, codes: Sequence[str]) -> DataFrame:
@@ -130,25 +172,3 @@ def _shared_edges(outlines: DataFrame, codes: Sequence[str]) -> DataFrame:
     owned = edges.select("srid", *ENDS, F.struct(*codes).alias("a")).repartition("srid", *ENDS)
     others = never_broadcast(owned.withColumnRenamed("a", "b"))
     return owned.join(others, ["srid", *ENDS]).where("a != b").distinct()
-
-
-def _with_lines(row: dict) -> Iterator[dict]:
-    """Chain a border's edges into lines, one connected stretch at a time, from its loose ends."""
-    around = defaultdict(list)
-    for x1, y1, x2, y2 in row["border"]:
-        around[x1, y1].append((x2, y2))
-        around[x2, y2].append((x1, y1))
-    lines, stretches = [], 0
-    for first in sorted(around, key=lambda vertex: len(around[vertex])):
-        stretches += bool(around[first])
-        reached = [first]
-        while reached:
-            line = [reached.pop()]
-            while around[line[-1]]:
-                following = around[line[-1]].pop()
-                around[following].remove(line[-1])
-                line.append(following)
-            if len(line) > 1:
-                lines.append(line)
-                reached += line
-    yield row | {"stretches": stretches, "lines": lines}

@@ -1,103 +1,117 @@
-"""Merge outlines by cancelling the edges they share and chaining the rest into rings."""
+"""Merge outlines by cancelling the edges they share and chaining the rest into rings.
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+No step holds a whole border until its finished rings are listed as the result. Edges find their
+predecessor at their first vertex, and are ordered along their cycles in blocks of bounded size.
+"""
+
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from waymark.execution import expand_rows, spread
-from waymark.functions.outlines import OUTLINE_TYPE
-from waymark.operators.spatial.edges import ENDS, LENGTH, reverse_edges, undirected
-from waymark.operators.spatial.plane import ring_contains
-
-Point = tuple[float, float]
-
-
-def dissolve(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of oriented edges, the merged ``outline`` with its ``edges`` and ``perimeter_m``.
 
-    Inner borders, which are nearly all the edges, cancel out in a distributed aggregation. Only the
-    edges that make up one result row are brought together.
-    """
+from waymark.execution import ROWS_PER_BLOCK, materialize_counted
+from waymark.functions.outlines import RING_TYPE, signed_area
+from waymark.operators.graph import order_cycles
+from waymark.operators.ranking import first_rows
+from waymark.operators.spatial.edges import ENDS, LENGTH, reverse_edges, ring_edges, undirected
+from waymark.operators.spatial.joins import ShapeIndex
+
+# Edges are dealt into blocks tile by tile, so that a ring changes blocks only now and then.
+TILE_M = 20_000
+
+# A cycle that comes back to a vertex has gone round a ring of its own, such as a touching hole.
+_RETURN = "int(array_position(transform(seen.trail, earlier -> earlier[0]), piece[0]))"
+_SIMPLE_RINGS = f"""aggregate(
+    transform(cuts, (cut, i) -> slice(ring, cut + 1, coalesce(get(cuts, i + 1), size(ring)) - cut)),
+    struct(cast(array() AS array<{RING_TYPE}>) trail, cast(array() AS array<{RING_TYPE}>) rings),
+    (seen, piece) -> if(
+        {_RETURN} = 0,
+        struct(array_append(seen.trail, piece) trail, seen.rings rings),
+        struct(
+            array_append(slice(seen.trail, 1, {_RETURN} - 1), piece) trail,
+            array_append(seen.rings, flatten(slice(seen.trail, {_RETURN}, size(cuts)))) rings)),
+    seen -> array_append(seen.rings, flatten(seen.trail)))"""
+
+
+def dissolve(
+    edges: DataFrame, keys: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """Per group of oriented edges, the merged ``outline`` with its ``edges`` and ``perimeter_m``."""
+    keys = list(keys)
     border = (
         undirected(edges)
         .groupBy(*keys, *ENDS)
         .agg(F.expr("sum(if(forward, 1, -1)) AS winding"))
         .where("winding % 2 != 0")
     )
-    gathered = (
-        spread(reverse_edges(border, "winding < 0"), *keys)
-        .groupBy(*keys)
-        .agg(
-            F.expr("count(*) AS edges"),
-            F.expr(f"sum({LENGTH}) AS perimeter_m"),
-            F.expr(f"sort_array(collect_list(array({', '.join(ENDS)}))) AS border"),
-        )
+    halves = _linked_halves(reverse_edges(border, "winding < 0"), keys)
+    ordered = order_cycles(halves, [*keys, "tile_x", "tile_y", "x"], rows_per_block)
+    rings, holes = materialize_counted(_rings(ordered, keys), "area <= 0")
+
+    rings = _with_shells(rings, keys) if holes else rings.withColumn("shell", F.col("ring_id"))
+    measures = F.expr("sum(edges) AS edges"), F.expr("sum(perimeter_m) AS perimeter_m")
+    polygons = rings.groupBy(*keys, "shell").agg(
+        *measures,
+        F.expr("max(area) AS area"),
+        F.expr("sort_array(collect_list(struct(-area, ring))).ring AS polygon"),
+    )
+    outline = F.expr("sort_array(collect_list(struct(-area, polygon))).polygon AS outline")
+    return polygons.groupBy(keys).agg(*measures, outline)
+
+
+def _linked_halves(border: DataFrame, keys: list[str]) -> DataFrame:
+    """Each edge in both directions, as a ``node`` that leaves ``x``, ``y`` after a ``previous`` one.
+
+    The even node of an edge has the land on its left. Where several rings touch, each continues
+    along the other side of the same wedge of land. Going both ways closes every cycle, even where
+    overlapping outlines have left edges that disagree about their direction.
+    """
+    named = border.withColumn("edge", F.shiftleft(F.xxhash64(*keys, *ENDS), 1))
+    both = named.selectExpr("*", "explode(array(edge, edge + 1)) AS node")
+    leaving = F.expr(f"struct(atan2(y2 - y1, x2 - x1) AS heading, node, {LENGTH} AS length)")
+    around = reverse_edges(both, "node != edge").groupBy(*keys, F.expr("x1 x"), F.expr("y1 y"))
+    turned = "int(ends[0].node & 1)"
+    other_side = f"ends[pmod(((i - {turned}) ^ 1) + {turned}, size(ends))]"
+    return around.agg(F.sort_array(F.collect_list(leaving)).alias("ends")).selectExpr(
+        *keys,
+        "x",
+        "y",
+        *(f"floor({axis} / {TILE_M}) AS tile_{axis}" for axis in "xy"),
+        "size(ends) > 2 AS is_junction",
+        f"inline(transform(ends, (e, i) -> struct(e.node, e.length, {other_side}.node ^ 1 previous)))",
     )
-    schema = StructType(
-        [*gathered.drop("border").schema, *StructType.fromDDL(f"outline {OUTLINE_TYPE}")]
+
+
+def _rings(ordered: DataFrame, keys: list[str]) -> DataFrame:
+    """The cycles that have the land on their left, cut into rings that pass no vertex twice."""
+    cycles = ordered.groupBy(*keys, "cycle").agg(
+        F.expr("sort_array(collect_list(struct(place, is_junction, struct(x, y) vertex))) AS stops"),
+        F.expr("sum(length) AS length"),
+        F.expr("min(node) AS least"),
     )
-    return expand_rows(gathered, _with_outline, schema)
-
-
-def _with_outline(row: dict) -> Iterator[dict]:
-    edges = [((x1, y1), (x2, y2)) for x1, y1, x2, y2 in row["border"]]
-    yield row | {"outline": _nest(list(_rings(edges)))}
-
-
-def _rings(edges: list[tuple[Point, Point]]) -> Iterator[list[Point]]:
-    """Chain edges into rings that pass through no vertex twice."""
-    around = defaultdict(list)
-    for start, end in edges:
-        around[start].append((end, True))
-        around[end].append((start, False))
-
-    # Where several rings touch, each edge continues along the other side of the same wedge of land.
-    onward = {}
-    for (x, y), ends in around.items():
-        if len(ends) > 2:
-            ends.sort(key=lambda end: math.atan2(end[0][1] - y, end[0][0] - x))
-            ends = ends if ends[0][1] else ends[1:] + ends[:1]
-        for (one, _), (other, _) in zip(ends[::2], ends[1::2]):
-            onward[one, (x, y)], onward[other, (x, y)] = other, one
-
-    for previous, current in edges:
-        trail = {previous: None}
-        while (previous, current) in onward:
-            if current in trail:
-                ring = [trail.popitem()[0]]
-                while ring[-1] != current:
-                    ring.append(trail.popitem()[0])
-                yield ring[::-1]
-            trail[current] = None
-            del onward[current, previous]
-            previous, current = current, onward.pop((previous, current))
-
-
-def _nest(rings: list[list[Point]]) -> list[list[list[Point]]]:
-    """Make a polygon of each anticlockwise ring, and put each hole in the smallest around it."""
-    arrays = [np.array(ring) for ring in rings]
-    areas = [_twice_area(array - array[0]) for array in arrays]
-    shells = sorted((i for i, area in enumerate(areas) if area > 0), key=areas.__getitem__)
-    lows = np.array([arrays[i].min(axis=0) for i in shells]).reshape(-1, 2)
-    highs = np.array([arrays[i].max(axis=0) for i in shells]).reshape(-1, 2)
-
-    polygons = {i: [rings[i]] for i in reversed(shells)}
-    for i, area in enumerate(areas):
-        if area <= 0:
-            probe = arrays[i][:2].mean(axis=0, keepdims=True)
-            near = (
-                shells[n] for n in np.flatnonzero(((lows <= probe) & (probe <= highs)).all(axis=1))
-            )
-            around = next((shell for shell in near if ring_contains(arrays[shell], probe)[0]), i)
-            polygons.setdefault(around, []).append(rings[i])
-    return list(polygons.values())
-
-
-def _twice_area(ring: np.ndarray) -> float:
-    """For a ring that starts at the origin."""
-    return float(ring[:-1, 0] @ ring[1:, 1] - ring[1:, 0] @ ring[:-1, 1])
+    junctions = "array_compact(transform(stops, (stop, i) -> if(i = 0 OR stop.is_junction, i, NULL)))"
+    return (
+        cycles.where("least & 1 = 0")
+        .selectExpr(*keys, "least", "length", "stops.vertex AS ring", f"{junctions} AS cuts")
+        .selectExpr(*keys, "least", "length", f"posexplode({_SIMPLE_RINGS}) AS (number, ring)")
+        .select(
+            *keys,
+            "ring",
+            F.xxhash64("least", "number").alias("ring_id"),
+            signed_area("ring").alias("area"),
+            F.size("ring").alias("edges"),
+            F.expr("if(number = 0, length, 0) AS perimeter_m"),
+        )
+    )
+
+
+def _with_shells(rings: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each ring's ``shell``: itself, or for a hole the smallest anticlockwise ring around it."""
+    middle = (f"(ring[0].{axis} + ring[1].{axis}) / 2 AS {axis}" for axis in "xy")
+    holes = rings.where("area <= 0").selectExpr(*keys, "ring_id", *middle)
+    shells = rings.where("area > 0").join(holes, keys, "left_semi")
+    shells = shells.selectExpr(*keys, "ring_id AS shell", "area", "array(array(ring)) AS outline")
+    shape = [*keys, "shell", "area"]
+    around = ShapeIndex(ring_edges(shells, shape), shape).containing(holes)
+    innermost = first_rows(around, ["ring_id"], ["area", "shell"]).select("ring_id", "shell")
+    return rings.join(innermost, "ring_id", "left").withColumn("shell", F.coalesce("shell", "ring_id"))

@@ -76,7 +76,7 @@ def _shores(outlines: DataFrame, owners: Sequence[str]) -> DataFrame:
         .where("uses = 1")
         .select("srid", *ENDS, "only.*")
     )
-    node = F.concat_ws(" ", "srid", *ENDS)
+    node = F.xxhash64("srid", *ENDS)
     return reverse_edges(unshared, "forward").drop("forward").withColumn("node", node)
 
 

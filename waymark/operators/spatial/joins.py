@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import materialize, never_broadcast
+from waymark.execution import join_in_tiles, materialize, never_broadcast
 from waymark.functions.boxes import point_box
 from waymark.operators.spatial.edges import ENDS, side_of
 
@@ -65,15 +65,21 @@ def join_points_to_boxes(points: DataFrame, boxed: DataFrame, on: Sequence[str])
     return join_larger_boxes(spots, boxed, on, ("spot", "box")).drop("spot")
 
 
-def join_near(left: DataFrame, right: DataFrame, on: Sequence[str], radius: float) -> DataFrame:
-    """The pairs of points within ``radius``, to the millimetre, as structs ``a`` and ``b``."""
+def join_near(
+    left: DataFrame, right: DataFrame, on: Sequence[str], radius: float, crowded: bool = False
+) -> DataFrame:
+    """The pairs of points within ``radius``, to the millimetre, as structs ``a`` and ``b``.
+
+    If both sides may be ``crowded`` into one spot, its pairs are shared among tasks.
+    """
     reach = radius + 0.0005
 
     def side(points: DataFrame, name: str, margin: float) -> DataFrame:
         rows = points.select(*on, F.struct("*").alias(name), point_box(margin).alias("box"))
         return in_grid_cells(rows, "box", 4 * reach).drop("box")
 
-    pairs = side(left, "a", reach).join(side(right, "b", 0.0), [*on, *CELL_KEYS])
+    a, b, keys = side(left, "a", reach), side(right, "b", 0.0), [*on, *CELL_KEYS]
+    pairs = join_in_tiles(a, b, keys) if crowded else a.join(b, keys)
     return pairs.where(f"pow(a.x - b.x, 2) + pow(a.y - b.y, 2) < {reach**2}D").select("a", "b")
 
 

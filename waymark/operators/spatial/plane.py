@@ -1,50 +1,46 @@
-"""Small NumPy helpers for use inside tasks. Points and rings are arrays of shape (n, 2)."""
-
-from collections.abc import Sequence
+"""NumPy helpers for whole Arrow batches. Points are arrays of shape (n, 2)."""
 
 import numpy as np
+import pyarrow as pa
+
+
+def list_points(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The points of all lists of ``x``, ``y`` structs in one array, and each list's bounds in it."""
+    flat = lists.flatten()
+    sizes = lists.value_lengths().fill_null(0).to_numpy()
+    points = np.column_stack([flat.field(axis).to_numpy() for axis in "xy"])
+    return points, np.concatenate(([0], sizes.cumsum(dtype=np.int64)))
+
 
-_PAIRS_AT_ONCE = 50_000
+def point_lists(points: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive points as lists of these sizes."""
+    structs = pa.StructArray.from_arrays([points[:, 0].copy(), points[:, 1].copy()], names=["x", "y"])
+    bounds = pa.array(np.concatenate(([0], sizes.cumsum())), pa.int32())
+    return pa.ListArray.from_arrays(bounds, structs)
 
 
-def as_points(vertices: Sequence[dict]) -> np.ndarray:
-    """The array for a list of ``x``, ``y`` structs."""
-    return np.array([(vertex["x"], vertex["y"]) for vertex in vertices], dtype=float).reshape(-1, 2)
+def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number of every range, in order, after the place of the range that it is in."""
+    sizes = ends - starts
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    return owners, np.arange(len(owners)) + (ends - sizes.cumsum())[owners]
+
+
+def firsts(owners: np.ndarray) -> np.ndarray:
+    """The place of each owner's first element, where equal owners are adjacent."""
+    return np.flatnonzero(np.diff(owners, prepend=-1))
 
 
 def segment_distances(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The distances from points to segments; the three arrays broadcast against each other."""
+    """The distance from each point to its own segment."""
     along, offset = ends - starts, points - starts
     share = (offset * along).sum(-1) / np.maximum((along * along).sum(-1), 1e-300)
     miss = offset - share.clip(0, 1)[..., None] * along
     return np.hypot(miss[..., 0], miss[..., 1])
 
 
-def nearest_distances(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Each point's distance to the nearest segment.
-
-    The points are halved again and again, and each half forgets the segments that are too far from
-    its centre to be nearest to any of its points.
-    """
-    if len(points) < 2 or len(points) * len(starts) <= _PAIRS_AT_ONCE:
-        return segment_distances(points[:, None], starts, ends).min(axis=1)
-    distances = np.empty(len(points))
-    for half in np.array_split(points[:, np.ptp(points, axis=0).argmax()].argsort(), 2):
-        low, high = points[half].min(axis=0), points[half].max(axis=0)
-        from_centre = segment_distances((low + high) / 2, starts, ends)
-        near = from_centre <= from_centre.min() + np.hypot(*(high - low))
-        distances[half] = nearest_distances(points[half], starts[near], ends[near])
-    return distances
-
-
-def ring_contains(ring: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Whether each point is inside the ring. An edge meets only the points level with it."""
-    starts, ends = ring, np.roll(ring, -1, axis=0)
-    by_height = points[:, 1].argsort()
-    first, last = np.sort(np.searchsorted(points[by_height, 1], [starts[:, 1], ends[:, 1]]), axis=0)
-    counts = last - first
-    edge = np.repeat(np.arange(len(ring)), counts)
-    point = by_height[np.arange(counts.sum()) + np.repeat(last - counts.cumsum(), counts)]
-    along, offset = ends[edge] - starts[edge], points[point] - starts[edge]
-    is_east = (along[:, 0] * offset[:, 1] > along[:, 1] * offset[:, 0]) == (along[:, 1] > 0)
-    return np.bincount(point[is_east], minlength=len(points)) % 2 == 1
+def passes_east(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each segment crosses the ray that runs east from its own point."""
+    along, offset = ends - starts, points - starts
+    is_level = (starts[:, 1] > points[:, 1]) != (ends[:, 1] > points[:, 1])
+    return is_level & ((along[:, 0] * offset[:, 1] > along[:, 1] * offset[:, 0]) == (along[:, 1] > 0))

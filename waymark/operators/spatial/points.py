@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymark.functions.arrays import once
 from waymark.functions.codes import MAINLAND_SRID, department_of, in_bounds, srid_of
 from waymark.functions.projection import (
+    LOCAL_SRIDS,
     WEB_MERCATOR_SRID,
     WORLD_SRID,
     from_web_mercator,
@@ -28,6 +30,14 @@ def parse_points(rows: DataFrame, key: str = "row_id") -> DataFrame:
     ``point_format`` is the first of WKT, GEOJSON, LATLON and XY that fits, or INVALID.
     ``in_bounds`` tells whether the point is plausible in its ``srid``, if that can be checked.
     """
+    points = with_parsed_point(rows.where("coalesce(geo_x, geo_y, geo_text) IS NOT NULL")).selectExpr(
+        key, "coalesce(point.format, 'INVALID') AS point_format", "point.x", "point.y", "point.srid"
+    )
+    return points.withColumn("in_bounds", in_bounds("x", "y", "srid"))
+
+
+def with_parsed_point(rows: DataFrame) -> DataFrame:
+    """Add the ``point`` in a row's geo fields: its format, x, y and srid, or null if none fits."""
 
     def number(text: str, pattern: str, group: int) -> str:
         return f"try_cast(regexp_extract({text}, r'{pattern}', {group}) AS double)"
@@ -47,30 +57,39 @@ def parse_points(rows: DataFrame, key: str = "row_id") -> DataFrame:
         "LATLON": (number("geo_text", _LAT_LON, 2), number("geo_text", _LAT_LON, 1), world),
         "XY": (field("geo_x"), field("geo_y"), local),
     }
-    readings = (
-        rows.where("coalesce(geo_x, geo_y, geo_text) IS NOT NULL")
-        .withColumn("json", F.expr(_GEOJSON_POINT))
-        .selectExpr(
-            key,
-            *(
-                f"struct('{name}' AS format, {x} AS x, {y} AS y, {srid} AS srid) AS {name}"
-                for name, (x, y, srid) in formats.items()
-            ),
-        )
+    readings = rows.withColumn("json", F.expr(_GEOJSON_POINT)).selectExpr(
+        "*",
+        *(
+            f"struct('{name}' AS format, {x} AS x, {y} AS y, {srid} AS srid) AS {name}"
+            for name, (x, y, srid) in formats.items()
+        ),
     )
     fitting = ", ".join(f"if({name}.x + {name}.y IS NULL, NULL, {name})" for name in formats)
-    points = readings.selectExpr(key, f"coalesce({fitting}) AS point").selectExpr(
-        key, "coalesce(point.format, 'INVALID') AS point_format", "point.x", "point.y", "point.srid"
-    )
-    return points.withColumn("in_bounds", in_bounds("x", "y", "srid"))
+    return readings.selectExpr(*rows.columns, f"coalesce({fitting}) AS point")
+
 
+def on_web_map(points: DataFrame) -> DataFrame:
+    """Convert ``x`` and ``y`` to web Mercator. They become null where the point is implausible."""
+    is_web = F.col("srid") == WEB_MERCATOR_SRID
+    converts = in_bounds("x", "y", "srid") | _is_on_globe()
+    prepared = points.withColumn("given", F.when(is_web, F.struct("x", "y")))
+    prepared = prepared.withColumns({axis: F.when(converts, F.col(axis)) for axis in "xy"})
+    web = reproject(prepared, WEB_MERCATOR_SRID)
+    return web.withColumns({axis: F.coalesce(f"given.{axis}", axis) for axis in "xy"}).drop("given")
 
-def with_lat_lon_text(points: DataFrame, decimals: int = 6) -> DataFrame:
-    """The points in degrees, with a ``lat_lon`` text such as a web map's search box takes."""
-    text = F.format_string(f"%.{decimals}f, %.{decimals}f", "y", "x")
-    return reproject(points, WORLD_SRID).withColumn(
-        "lat_lon", F.when(F.expr("x + y IS NOT NULL"), text)
+
+def in_local_system(points: DataFrame) -> DataFrame:
+    """The points that lie in a local system's bounds, those in degrees converted to that system."""
+    trials = points.where(_is_on_globe()).select(
+        "*", F.struct("x", "y").alias("degrees"), F.explode(F.lit(list(LOCAL_SRIDS))).alias("trial")
     )
+    trials = reproject(trials, F.col("trial")).withColumn("local", once(F.struct("x", "y")))
+    # A projection can also fold a place on the far side of the globe into its bounds.
+    longitude, latitude = to_world("local.x", "local.y", "srid")
+    miss = F.hypot(longitude - F.col("degrees.x"), latitude - F.col("degrees.y"))
+    trials = trials.where(in_bounds("local.x", "local.y", "srid")).withColumn("miss", once(miss))
+    converted = trials.where("miss < 1e-4").select(points.columns)
+    return points.where(in_bounds("x", "y", "srid")).union(converted)
 
 
 def reproject(points: DataFrame, to_srid: int | Column) -> DataFrame:
@@ -144,3 +163,7 @@ def extend_lines(lines: DataFrame, before: float, after: float) -> DataFrame:
         )
         .drop("first", "last")
     )
+
+
+def _is_on_globe() -> Column:
+    return F.expr(f"srid = {WORLD_SRID} AND abs(x) <= 180 AND abs(y) < 90")

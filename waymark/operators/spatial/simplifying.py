@@ -10,15 +10,16 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import expand_rows, materialize, materialize_counted, spread
+from waymark.execution import broadcast_if_small, materialize, materialize_counted, spread
 from waymark.functions.boxes import vertex_box
 from waymark.functions.outlines import RING_TYPE
+from waymark.operators.spatial import plane
 from waymark.operators.spatial.edges import ENDS, collect_outlines, ring_edges, side_of, undirected
-from waymark.operators.spatial.joins import join_points_to_boxes
-from waymark.operators.spatial.plane import as_points, ring_contains, segment_distances
+from waymark.operators.spatial.joins import CELL_KEYS, in_grid_cells, join_points_to_boxes
 
 TOLERANCE_M = 100.0
 
@@ -26,8 +27,9 @@ TOLERANCE_M = 100.0
 CLEARANCE_M = 0.05
 
 # A span is the chain of vertices that one shortcut replaces. Its first edge identifies it.
-_SPAN_SCHEMA = f"srid int, chain {RING_TYPE}, is_new boolean"
+_SPAN_SCHEMA = f"srid int, chain {RING_TYPE}"
 _SPAN_ID = "slice(chain, 1, 2) AS span_id"
+_NEIGHBOURHOOD_M = 4_000
 
 
 def simplify_coverage(
@@ -36,15 +38,20 @@ def simplify_coverage(
     """The ``keys``, ``srid`` and simplified ``outline`` of each of the clean outlines."""
     keys = [*keys, "srid"]
     edges = materialize(ring_edges(outlines, keys))
-    split = partial(_split_chain, tolerance=tolerance)
-    spans = materialize(expand_rows(_arcs(edges, keys), split, _SPAN_SCHEMA))
-    changed = True
-    while changed:
-        named = spans.selectExpr("srid", "chain", _SPAN_ID)
-        crowded = materialize(named.join(_obstacles(spans, tolerance), ["srid", "span_id"], "left"))
-        clear = crowded.where("obstacles IS NULL").selectExpr("srid", "chain", "false AS is_new")
-        retried = expand_rows(crowded.where("obstacles IS NOT NULL"), split, _SPAN_SCHEMA)
-        spans, changed = materialize_counted(clear.union(retried), "is_new")
+    arcs = _arcs(edges, keys).withColumn("obstacles", F.expr("slice(chain, 1, 0)"))
+    spans = unchecked = materialize(arcs.mapInArrow(partial(_split, tolerance), _SPAN_SCHEMA))
+    while True:
+        named = unchecked.selectExpr("*", _SPAN_ID, "0 AS forced_splits")
+        crowded = named.join(_obstacles(unchecked, tolerance), ["srid", "span_id"])
+        pieces = crowded.mapInArrow(partial(_split, tolerance, only_new=True), _SPAN_SCHEMA)
+        pieces, count = materialize_counted(pieces)
+        if not count:
+            break
+        # A split span's first piece inherits its id, and so takes its place.
+        replaced = broadcast_if_small(pieces.selectExpr("srid", _SPAN_ID), count)
+        spans = spans.selectExpr("*", _SPAN_ID).join(replaced, ["srid", "span_id"], "left_anti")
+        spans = spans.select(pieces.columns).union(pieces)
+        unchecked = materialize(_near(spans, pieces))
     vertices = edges.withColumnsRenamed({"x1": "x", "y1": "y"})
     kept = vertices.join(_kept_vertices(spans), ["srid", "x", "y"], "left_semi")
     return collect_outlines(kept, keys)
@@ -120,28 +127,59 @@ def _obstacles(spans: DataFrame, tolerance: float) -> DataFrame:
     )
 
 
-def _split_chain(row: dict, tolerance: float) -> Iterator[dict]:
-    """Split a chain at its farthest vertex until every part may be replaced by its shortcut."""
-    chain, obstacles = as_points(row["chain"]), as_points(row.get("obstacles", []))
-    pending = [(0, len(chain) - 1, row.get("forced_splits", 0))]
-    while pending:
-        first, last, forced = pending.pop()
-        part = chain[first : last + 1]
-        if len(part) > 2:
-            distances = segment_distances(part[1:-1], part[0], part[-1])
-            if forced > 0 or distances.max() > tolerance or _sweeps_over(part, obstacles):
-                middle = first + 1 + int(distances.argmax())
-                pending += [(first, middle, forced - 1), (middle, last, forced - 1)]
-                continue
-        yield {
-            "srid": row["srid"],
-            "chain": row["chain"][first : last + 1],
-            "is_new": len(part) < len(chain),
-        }
-
-
-def _sweeps_over(part: np.ndarray, obstacles: np.ndarray) -> bool:
-    if not len(obstacles):
-        return False
-    grazed = segment_distances(obstacles, part[0], part[-1]) < CLEARANCE_M
-    return bool((grazed | ring_contains(part, obstacles)).any())
+def _near(spans: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The spans that share a grid cell with a new piece. No other has anything new to avoid."""
+
+    def in_cells(rows: DataFrame) -> DataFrame:
+        boxed = rows.withColumn("box", vertex_box("chain", CLEARANCE_M))
+        return in_grid_cells(boxed, "box", _NEIGHBOURHOOD_M)
+
+    touched = in_cells(pieces).select("srid", *CELL_KEYS).distinct()
+    return in_cells(spans).join(touched, touched.columns, "left_semi").select(spans.columns).distinct()
+
+
+def _split(
+    tolerance: float, batches: Iterator[pa.RecordBatch], only_new: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """Split all chains at their farthest vertex, until every part may become its shortcut."""
+    for batch in batches:
+        points, bounds = plane.list_points(batch["chain"])
+        obstacles = plane.list_points(batch["obstacles"])
+        rows, first, last = np.arange(len(batch)), bounds[:-1], bounds[1:] - 1
+        forced = batch["forced_splits"].to_numpy()
+        is_whole = True
+        while len(rows):
+            parts, places = plane.ranges(first, last + 1)
+            distances = plane.segment_distances(points[places], points[first][parts], points[last][parts])
+            distances[(places == first[parts]) | (places == last[parts])] = -1
+            greatest = np.maximum.reduceat(distances, plane.firsts(parts))
+            peaks = np.flatnonzero(distances == greatest[parts])
+            middle = places[peaks[plane.firsts(parts[peaks])]]
+            sweeps = _sweeps_over(points, first, last, rows, *obstacles)
+            splits = (greatest > tolerance) | (greatest >= 0) & ((forced > 0) | sweeps)
+
+            if not (only_new and is_whole):
+                chains = plane.point_lists(points[places[~splits[parts]]], (last - first + 1)[~splits])
+                yield pa.record_batch({"srid": batch["srid"].take(rows[~splits]), "chain": chains})
+            first, middle, last = first[splits], middle[splits], last[splits]
+            first, last = np.concatenate((first, middle)), np.concatenate((middle, last))
+            rows, forced, is_whole = np.tile(rows[splits], 2), np.tile(forced[splits] - 1, 2), False
+
+
+def _sweeps_over(
+    points: np.ndarray,
+    first: np.ndarray,
+    last: np.ndarray,
+    rows: np.ndarray,
+    obstacles: np.ndarray,
+    bounds: np.ndarray,
+) -> np.ndarray:
+    """Whether each part's shortcut grazes an obstacle of its row, or passes on its other side."""
+    parts, places = plane.ranges(bounds[rows], bounds[rows + 1])
+    probes, first, last = obstacles[places], first[parts], last[parts]
+    grazes = plane.segment_distances(probes, points[first], points[last]) < CLEARANCE_M
+    pairs, tails = plane.ranges(first, last + 1)
+    heads = np.where(tails == last[pairs], first[pairs], tails + 1)
+    crossings = pairs[plane.passes_east(probes[pairs], points[tails], points[heads])]
+    encloses = np.bincount(crossings, minlength=len(parts)) % 2 == 1
+    return np.bincount(parts[grazes | encloses], minlength=len(rows)) > 0

@@ -1,23 +1,28 @@
 """Thin out points until no two are close, removing the most crowded first."""
 
-import heapq
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import map_blocks, materialize, materialize_counted, union_all
+from waymark.execution import (
+    ROWS_PER_BLOCK,
+    map_blocks,
+    materialize,
+    materialize_counted,
+    stored_step,
+    union_all,
+)
 from waymark.operators.spatial.edges import OUTLINE_KEYS
 from waymark.operators.spatial.joins import join_near
+from waymark.operators.spatial.plane import firsts
 
 SPACING_M = 5.0
-LINKS_PER_BLOCK = 50_000
-MOST_LINKS_PER_BLOCK = 10_000_000
+DISTRICT_M = 200.0
 
 
 def thin_points(
-    points: DataFrame, spacing: float = SPACING_M, rows_per_block: int = LINKS_PER_BLOCK
+    points: DataFrame, spacing: float = SPACING_M, rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
     """The positions that remain per municipality, with their ``points`` and former ``neighbours``.
 
@@ -32,52 +37,59 @@ def thin_points(
         )
     )
     places = positions.drop("points")
-    links, remaining = materialize_counted(
-        join_near(places, places, OUTLINE_KEYS, spacing)
-        .selectExpr("a.municipality_code", "a.x", "a.seed_id", "b.seed_id AS other")
+    links, count = materialize_counted(
+        join_near(places, places, OUTLINE_KEYS, spacing, crowded=True)
+        .selectExpr("a.x", "a.y", "a.seed_id", "b.seed_id AS other")
         .where("seed_id != other")
     )
     crowding = links.groupBy("seed_id").agg(F.expr("count(*) AS neighbours"))
-    kept = positions.join(crowding, "seed_id", "left").fillna(0, ["neighbours"])
+    kept = positions.join(_removals(links, count, rows_per_block), "seed_id", "left_anti")
+    return kept.join(crowding, "seed_id", "left").fillna(0, ["neighbours"])
+
+
+@stored_step
+def _removals(links: DataFrame, count: int, rows_per_block: int) -> DataFrame:
+    """The positions that go, found in passes over blocks of a fixed size.
+
+    Blocks follow districts of a grid, and rank within a district, so that the highest positions of
+    a crowd that fills many blocks are together. The grid moves between passes, lest a crowd stay cut.
+    """
     removals = []
-    while remaining:
-        degrees = links.groupBy("other").agg(F.expr("count(*) AS other_degree"))
-        ranked, order = links.join(degrees, "other"), ["municipality_code", "x", "seed_id"]
-        removed = materialize(
-            map_blocks(ranked, remaining, order, _remove_crowded, "seed_id bigint", rows_per_block)
+    while count or not removals:
+        degrees = links.groupBy("seed_id").count()
+        ranked = links.join(degrees.toDF("seed_id", "degree"), "seed_id")
+        ranked = ranked.join(degrees.toDF("other", "other_degree"), "other")
+        shift = len(removals) / 3
+        districts = {axis: F.floor(F.col(axis) / DISTRICT_M + shift) for axis in "xy"}
+        order = ["x", "y", "degree", "seed_id"]
+        removed = map_blocks(
+            ranked.withColumns(districts), count, order, _peaks, "seed_id bigint", rows_per_block
         )
-        removals.append(removed)
-        links = links.join(removed, "seed_id", "left_anti")
-        links, left = materialize_counted(links.join(removed.toDF("other"), "other", "left_anti"))
-        if 2 * left > remaining:
-            # A dense crowd that is cut into several blocks thins out slowly.
-            rows_per_block = min(4 * rows_per_block, MOST_LINKS_PER_BLOCK)
-        remaining = left
-    return kept.join(union_all(removals), "seed_id", "left_anti") if removals else kept
+        if count <= rows_per_block:
+            return union_all([*removals, removed])
+        removals.append(materialize(removed))
+        links = links.join(removals[-1], "seed_id", "left_anti")
+        links, count = materialize_counted(links.join(removals[-1].toDF("other"), "other", "left_anti"))
+    return union_all(removals)
 
 
-def _remove_crowded(links: pd.DataFrame) -> pd.DataFrame:
-    """Remove what this block can decide; positions of other blocks keep their known degree."""
+def _peaks(links: pd.DataFrame) -> pd.DataFrame:
+    """Remove, round by round, the block's positions that outrank all their neighbours."""
+    links = links.sort_values("seed_id")
     ids, ends = np.unique(links[["seed_id", "other"]].to_numpy(), return_inverse=True)
     own, other = ends.reshape(-1, 2).T
-    counts = np.bincount(own, minlength=len(ids))
-    neighbours = np.split(other[own.argsort()], counts.cumsum()[:-1])
 
     # A rank orders positions by degree, then by id. Losing a neighbour lowers it by one step.
-    step = len(ids)
-    rank = counts * step + np.arange(step)
-    rank[other] = links["other_degree"].to_numpy() * step + other
-    loss = np.where(counts > 0, step, 0)
-    queue = np.sort(-rank[counts > 0]).tolist()
-    while queue:
-        queued = -heapq.heappop(queue)
-        position = queued % step
-        around = neighbours[position]
-        if rank[position] < step:
-            continue
-        if rank[position] < queued:
-            heapq.heappush(queue, -int(rank[position]))
-        elif rank[around].max() < queued:
-            rank[around] -= loss[around]
-            rank[position] = -1
-    return pd.DataFrame({"seed_id": ids[rank < 0]})
+    step, rank = len(ids), np.empty(len(ids), np.int64)
+    rank[own], rank[other] = links["degree"] * step + own, links["other_degree"] * step + other
+    is_removed = np.zeros(len(ids), bool)
+    while len(own):
+        heads = firsts(own)
+        peaks = own[heads][rank[own[heads]] > np.maximum.reduceat(rank[other], heads)]
+        if not len(peaks):
+            break
+        is_removed[peaks] = True
+        np.subtract.at(rank, other[is_removed[own]], step)
+        stands = ~(is_removed[own] | is_removed[other])
+        own, other = own[stands], other[stands]
+    return pd.DataFrame({"seed_id": ids[is_removed]})

@@ -1,9 +1,9 @@
 """Voronoi cells around the thinned delivery points of municipalities that have several zones.
 
-Seeds are grouped into square tiles. They are at least 5 m apart, which bounds the size of a tile
-however large the municipality is. A cell is first carved by the seeds in and just around its own
-tile. Only a seed inside one of the circles drawn around the cell's corners through its own seed
-can cut it further, so the few cells whose circles reach beyond that visit the tiles they reach.
+Seeds are grouped into square tiles, which are smaller in a denser municipality, so that none holds
+too many. A cell is first carved by the seeds in and just around its own tile. Only a seed inside
+one of the circles drawn around the cell's corners through its own seed can cut it further, so the
+few cells whose circles reach beyond that visit the tiles they reach.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import expand_rows, materialize, materialize_counted, spread, union_all
+from waymark.execution import materialize, materialize_counted, spread, union_all
 from waymark.functions.boxes import box, covers, outline_box, overlap, point_box, vertex_box
 from waymark.functions.similarity import rounded
 from waymark.operators.ranking import first_rows
@@ -25,10 +25,12 @@ from waymark.operators.spatial.joins import (
 )
 from waymark.operators.spatial.thinning import SPACING_M, thin_points
 
-TILE_M = 2000.0
+# Seeds are 5 m apart, so even the fullest of the smallest tiles has fewer than this many.
+SEEDS_PER_TILE = 3_200
+TILE_SIZES_M = (2000.0, 1000.0, 500.0, 250.0)
 
 _HALO_SHARE = 0.25
-_TILE_KEYS = ["municipality_code", "frame", *CELL_KEYS]
+_TILE_KEYS = ["municipality_code", "frame", "tile", *CELL_KEYS]
 
 
 def labelled_cells(points: DataFrame, outlines: DataFrame, margin: float = 0.0) -> DataFrame:
@@ -53,27 +55,28 @@ def labelled_cells(points: DataFrame, outlines: DataFrame, margin: float = 0.0)
     return cells.join(votes, "seed_id")
 
 
-def voronoi_cells(seeds: DataFrame, tile: float = TILE_M) -> DataFrame:
+def voronoi_cells(seeds: DataFrame, tile_sizes: Sequence[float] = TILE_SIZES_M) -> DataFrame:
     """Per ``seed_id``, the ``ring`` around the part of its ``frame`` that is nearest to it."""
-    home_x, home_y = _home_tile(tile)
+    home_x, home_y = _home_tile()
     is_home = ((home_x == F.col("cell_x")) & (home_y == F.col("cell_y"))).alias("is_home")
+    seeds = materialize(seeds.select("municipality_code", "frame", "seed_id", "x", "y"))
     tiles = materialize(
-        _in_tiles(seeds, overlap("frame", point_box(_HALO_SHARE * tile)), tile)
+        _in_tiles(_with_tile_size(seeds, tile_sizes), overlap("frame", _within_tiles(_HALO_SHARE)))
         .groupBy(_TILE_KEYS)
         .agg(F.collect_list(F.struct("seed_id", "x", "y", is_home)).alias("seeds"))
     )
     work = spread(tiles, *_TILE_KEYS).selectExpr("*", "filter(seeds, s -> s.is_home) AS cells")
-    searched, reach = _home_surroundings(tile), 4 * tile
+    searched, reach = _home_surroundings(), 4
     settled = []
     while True:
-        cells = expand_rows(work, carve_cells, CELL_SCHEMA)
+        cells = work.mapInArrow(carve_cells, CELL_SCHEMA).withColumn("circles", _circles_box())
         cells = cells.withColumn("is_open", ~covers(searched, "circles"))
         cells, still_open = materialize_counted(cells, "is_open")
         settled.append(cells.where("NOT is_open"))
         if not still_open:
             return union_all(settled).select("municipality_code", "seed_id", "x", "y", "ring")
-        searched, reach = point_box(reach), 8 * reach
-        work = _visit_tiles(cells.where("is_open"), overlap("circles", searched), tiles, tile)
+        searched, reach = _within_tiles(reach), 8 * reach
+        work = _visit_tiles(cells.where("is_open"), overlap("circles", searched), tiles)
 
 
 def nearest_cells(
@@ -120,39 +123,70 @@ def _with_nearest_seed(points: DataFrame, cells: DataFrame) -> DataFrame:
     return placed.where("seed_id IS NOT NULL").union(remote)
 
 
-def _home_tile(tile: float) -> tuple[Column, Column]:
+def _with_tile_size(seeds: DataFrame, sizes: Sequence[float]) -> DataFrame:
+    """Add the municipality's ``tile``: the largest size at which none of its tiles is too full."""
+    trials = seeds.withColumn("tile", F.explode(F.lit(list(sizes))))
+    counts = trials.groupBy("municipality_code", "tile", *_home_tile()).count()
+    too_large = f"min(if(count > {SEEDS_PER_TILE}, tile, double('inf')))"
+    chosen = F.array_max(F.filter(F.lit(list(sizes)), lambda size: size < F.col("too_large")))
+    limits = counts.groupBy("municipality_code").agg(F.expr(too_large).alias("too_large"))
+    tiles = limits.select("municipality_code", F.coalesce(chosen, F.lit(min(sizes))).alias("tile"))
+    return seeds.join(tiles, "municipality_code")
+
+
+def _home_tile() -> tuple[Column, Column]:
     """The tile of the row's own seed. Tiles count from the corner of the frame."""
-    return tuple(F.expr(f"floor(({axis} - frame.{axis}_min) / {tile}D)") for axis in "xy")
+    return tuple(F.expr(f"floor(({axis} - frame.{axis}_min) / tile)") for axis in "xy")
+
 
+def _within_tiles(reach: float) -> Column:
+    """The square that reaches so many tiles from the row's own seed."""
+    return box(*(F.expr(f"{axis} {sign} {reach}D * tile") for sign in "-+" for axis in "xy"))
 
-def _home_surroundings(tile: float) -> Column:
+
+def _home_surroundings() -> Column:
     """The box of the seed's own tile and its halo."""
-    home_x, home_y = _home_tile(tile)
+    (home_x, home_y), tile = _home_tile(), F.col("tile")
     west = F.col("frame.x_min") + (home_x - _HALO_SHARE) * tile
     south = F.col("frame.y_min") + (home_y - _HALO_SHARE) * tile
     side = (1 + 2 * _HALO_SHARE) * tile
     return box(west, south, west + side, south + side)
 
 
-def _in_tiles(rows: DataFrame, region: Column, tile: float) -> DataFrame:
+def _circles_box() -> Column:
+    """The box, within the frame, of the circles around a cell's corners through its seed."""
+    sides = (
+        f"array_{end}(transform(ring, v -> v.{axis} {sign} sqrt(pow(v.x - x, 2) + pow(v.y - y, 2))))"
+        for end, sign in (("min", "-"), ("max", "+"))
+        for axis in "xy"
+    )
+    return overlap("frame", box(*map(F.expr, sides)))
+
+
+def _in_tiles(rows: DataFrame, region: Column) -> DataFrame:
     """Repeat each row for every tile that its region touches."""
     sides = (f"region.{axis}_{end} - frame.{axis}_min" for end in ("min", "max") for axis in "xy")
     shifted = rows.withColumn("region", region).withColumn("region", box(*map(F.expr, sides)))
-    return in_grid_cells(shifted, "region", tile)
+    return in_grid_cells(shifted, "region", "tile")
 
 
-def _visit_tiles(cells: DataFrame, region: Column, tiles: DataFrame, tile: float) -> DataFrame:
-    """Let the tiles in each cell's region cut it, and gather all its cutters for a last carving."""
-    cell = "struct(seed_id, x, y, cutters)"
+def _visit_tiles(cells: DataFrame, region: Column, tiles: DataFrame) -> DataFrame:
+    """Let the tiles in each cell's region cut it, and gather all its cutters for a last carving.
+
+    Visitors bring their known cutters along, so that only what can cut them further is tried.
+    """
+    cell = "struct(seed_id, x, y)"
     visits = (
-        _in_tiles(cells, region, tile)
-        .groupBy(*_TILE_KEYS, F.array(*_home_tile(tile)).alias("home"))
-        .agg(F.expr(f"collect_list({cell}) AS cells"))
+        _in_tiles(cells, region)
+        .groupBy(*_TILE_KEYS, F.array(*_home_tile()).alias("home"))
+        .agg(F.expr(f"collect_list({cell}) AS cells"), F.expr("flatten(collect_list(cutters)) known"))
         .join(tiles, _TILE_KEYS)
+        .withColumn("seeds", F.expr("concat(known, transform(seeds, s -> struct(s.x, s.y)))"))
     )
     return (
-        expand_rows(spread(visits, *_TILE_KEYS, "home"), carve_cells, CELL_SCHEMA)
-        .groupBy("municipality_code", "frame", "seed_id", "x", "y")
-        .agg(F.expr("flatten(collect_set(cutters)) AS cutters"))
-        .selectExpr("municipality_code", "frame", f"array({cell}) AS cells")
+        spread(visits.drop("known"), *_TILE_KEYS, "home")
+        .mapInArrow(carve_cells, CELL_SCHEMA)
+        .groupBy("municipality_code", "frame", "tile", "seed_id", "x", "y")
+        .agg(F.expr("flatten(collect_set(cutters)) AS seeds"))
+        .selectExpr("municipality_code", "frame", "tile", "seeds", f"array({cell}) AS cells")
     )

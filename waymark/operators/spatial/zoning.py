@@ -8,7 +8,7 @@ outline and rim pieces, each given to the zone of its nearest seed, then make up
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import concurrently, materialize, materialize_all
+from waymark.execution import concurrently, materialize, materialize_all, union_all
 from waymark.functions.boxes import edge_box
 from waymark.operators.ranking import first_rows
 from waymark.operators.spatial.dissolving import dissolve
@@ -39,7 +39,8 @@ def draw_zones(points: DataFrame, areas: DataFrame, outlines: DataFrame) -> Data
 
     ``drawn_from`` is CELLS where several zones have usable ``points``. Otherwise the zone with most
     points takes the WHOLE outline and the others NONE. A vertex that a border adds to the rim is
-    added to the neighbour's side too, so the zones form a coverage if the outlines did.
+    added to the neighbour's side too, so the zones form a coverage if the outlines did. Outlines
+    that no border touches are passed on as they are.
     """
     points, outlines = materialize_all(
         points.select("point_id", *OUTLINE_KEYS, "area_code", "zone_active", "geo_class", "x", "y"),
@@ -57,10 +58,14 @@ def draw_zones(points: DataFrame, areas: DataFrame, outlines: DataFrame) -> Data
     )
     crossings = materialize(_crossings(borders, undirected(rims)))
     inner = _inner_sides(borders, crossings, interiors)
-    outer = _outer_sides(undirected(rims), crossings, cells, zones)
+    cut = undirected(rims).join(crossings.select("srid", "rim.*"), ["srid", *ENDS], "left_semi")
+    redrawn = materialize(union_all(rows.select("municipality_code") for rows in (cut, cells)).distinct())
+    outer = _outer_sides(undirected(rims.join(redrawn, "municipality_code")), crossings, cells, zones)
     edges = reverse_edges(inner.union(outer), "NOT forward").drop("forward")
     drawn = dissolve(edges, ["area_code"]).select("area_code", "outline")
-    return zones.join(drawn, "area_code", "left")
+    whole = outlines.join(redrawn, "municipality_code", "left_anti")
+    whole = whole.join(zones.where("drawn_from = 'WHOLE'"), OUTLINE_KEYS).select(drawn.columns)
+    return zones.join(drawn.union(whole), "area_code", "left")
 
 
 def _zone_sources(

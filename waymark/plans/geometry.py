@@ -10,8 +10,9 @@ from waymark.functions.outlines import ellipsoid_area, world_outline
 from waymark.functions.projection import LOCAL_SRIDS
 from waymark.operators.addresses import usable_points
 from waymark.operators.spatial import coverage
+from waymark.operators.spatial.auditing import audit_outlines
 from waymark.operators.spatial.dissolving import dissolve
-from waymark.operators.spatial.edges import OUTLINE_KEYS, clean_outlines, ring_edges
+from waymark.operators.spatial.edges import OUTLINE_KEYS, clean_outlines
 from waymark.operators.spatial.fragments import assign_pieces, merge_pieces
 from waymark.operators.spatial.gaps import fill_gaps, find_gaps
 from waymark.operators.spatial.simplifying import simplify_coverage
@@ -25,6 +26,7 @@ from waymark.plans.territories import base_table
 from waymark.sources.tables import Tables
 from waymark.sources.warehouse import Warehouse
 
+_IS_SOUND = "outline_status = 'OK'"
 _ZONE_OWNERS = ["municipality_code", "area_code"]
 _LEVEL_COLUMNS = {level: level.lower() for level in FRANCE.levels}
 
@@ -39,14 +41,18 @@ def drawing_points(tables: Tables) -> DataFrame:
     return usable_points(tables.delivery_points, tables.addresses, tables.areas)
 
 
-def build_geometry(steps: Steps, tables: Tables, absorb_fragments: bool = False) -> DataFrame:
+def build_geometry(
+    steps: Steps, tables: Tables, absorb_fragments: bool = False, snap: bool = False
+) -> DataFrame:
     """Draw the zones, close small gaps, simplify, and merge upward, storing each stage.
 
     ``zone_outlines`` are exact and in local coordinates. The returned ``territory_outlines`` are
     simplified and in degrees, for every level from the zones up, and ``territory_neighbours`` goes
     with them. With ``absorb_fragments``, a zone's small detached pieces go to the zone around them.
+    With ``snap``, a roughly drawn edition first goes through ``snap_edition``.
     """
     spark, vintage = steps.store.spark, steps.edition.year
+    land = snap_edition(steps, tables).where(_IS_SOUND) if snap else municipality_outlines(tables, vintage)
     sources = tables.versions("areas", "addresses", "boundaries", "delivery_points")
     base, zones = concurrently(
         spark,
@@ -57,8 +63,8 @@ def build_geometry(steps: Steps, tables: Tables, absorb_fragments: bool = False)
         ),
         lambda: steps.table(
             "zone_outlines",
-            lambda: _measured_zones(tables, vintage, absorb_fragments),
-            notes=sources | {"absorb_fragments": absorb_fragments},
+            lambda: _measured_zones(tables, land, absorb_fragments),
+            notes=sources | {"absorb_fragments": absorb_fragments, "snap": snap},
         ),
     )
     drawn = zones.where("outline IS NOT NULL").select(*_ZONE_OWNERS, "srid", "outline")
@@ -84,6 +90,64 @@ def build_geometry(steps: Steps, tables: Tables, absorb_fragments: bool = False)
     return outlines
 
 
+def snap_edition(steps: Steps, tables: Tables) -> DataFrame:
+    """Store ``snapped_boundaries``: every row of the edition with its ``moved_vertices``.
+
+    An outline that is empty or crosses itself, before snapping or after, is set aside: its row has
+    that ``outline_status`` and no outline, and the source goes to ``broken_outlines``.
+    """
+
+    def snap() -> dict[str, DataFrame]:
+        sources = edition(tables.boundaries, steps.edition.year).select(*OUTLINE_KEYS, "outline")
+        sources = materialize(audit_outlines(sources, OUTLINE_KEYS))
+        moves = materialize(snap_borders(sources))
+        snapped = audit_outlines(move_vertices(sources, moves), OUTLINE_KEYS)
+        snapped = snapped.selectExpr(*OUTLINE_KEYS, "outline AS snapped", "outline_status AS after")
+        status = f"if({_IS_SOUND}, coalesce(after, 'EMPTY'), outline_status)"
+        rows = materialize(
+            sources.join(snapped, OUTLINE_KEYS, "left")
+            .join(moves.groupBy("municipality_code").count(), "municipality_code", "left")
+            .withColumn("outline_status", F.expr(status))
+        )
+        return {
+            "snapped_boundaries": rows.selectExpr(
+                *OUTLINE_KEYS,
+                "int(coalesce(count, 0)) AS moved_vertices",
+                "outline_status",
+                f"if({_IS_SOUND}, snapped, NULL) AS outline",
+            ),
+            "broken_outlines": rows.where(f"NOT {_IS_SOUND}").select(sources.columns),
+        }
+
+    steps.tables("snapped_boundaries", snap, notes=tables.versions("boundaries"))
+    return steps.store.read("snapped_boundaries")
+
+
+def repair_coverage(steps: Steps, tables: Tables) -> DataFrame:
+    """Turn a roughly drawn edition into a map whose neighbours fit, storing each stage.
+
+    Returns ``snapped_boundaries`` with the ``simplified`` outlines of ``simplified_boundaries`` and
+    the neighbour lists ``before`` and ``after`` snapping of ``municipality_neighbours``.
+    """
+    snapped, code, inputs = snap_edition(steps, tables), "municipality_code", ["snapped_boundaries"]
+    sound = snapped.where(_IS_SOUND)
+
+    def neighbours(outlines: DataFrame, name: str) -> DataFrame:
+        pairs = coverage.neighbours(outlines, {"COM": code})
+        lists = coverage.neighbour_lists(at_every_level(sound, {"COM": code}), pairs)
+        return lists.selectExpr(f"territory_code AS {code}", f"neighbours AS {name}")
+
+    rough = municipality_outlines(tables, steps.edition.year).join(sound, code, "left_semi")
+    lists = neighbours(rough, "before").join(neighbours(sound, "after"), code)
+    lists, simplified = concurrently(
+        steps.store.spark,
+        lambda: steps.table("municipality_neighbours", lambda: lists, inputs),
+        lambda: steps.table("simplified_boundaries", lambda: simplify_coverage(sound, [code]), inputs),
+    )
+    simplified = simplified.selectExpr(code, "outline AS simplified")
+    return snapped.join(lists, code, "left").join(simplified, code, "left")
+
+
 def update_neighbours(
     store: Warehouse, outlines: DataFrame, levels: Mapping[str, str], missing_only: bool = False
 ) -> DataFrame:
@@ -122,12 +186,12 @@ def fill_outlines(store: Warehouse, outlines: DataFrame) -> DataFrame:
     return gaps.summary.drop("gap")
 
 
-def _measured_zones(tables: Tables, vintage: int, absorb_fragments: bool) -> DataFrame:
+def _measured_zones(tables: Tables, land: DataFrame, absorb_fragments: bool) -> DataFrame:
     areas = tables.areas.where("active").select("area_code", "municipality_code", "active")
     # A municipality without zones gets a stand-in, so that its land is not mistaken for a gap.
-    unzoned = edition(tables.boundaries, vintage).join(areas, "municipality_code", "left_anti")
+    unzoned = land.join(areas, "municipality_code", "left_anti")
     areas = areas.union(unzoned.selectExpr("'-' || municipality_code", "municipality_code", "true"))
-    zones = draw_zones(drawing_points(tables), areas, municipality_outlines(tables, vintage))
+    zones = draw_zones(drawing_points(tables), areas, land)
     if absorb_fragments:
         zones = materialize(zones)
         pieces = assign_pieces(zones, "area_code", OUTLINE_KEYS)
@@ -140,11 +204,8 @@ def _measured_zones(tables: Tables, vintage: int, absorb_fragments: bool) -> Dat
 def _merge_upward(measured: DataFrame, simplified: DataFrame) -> DataFrame:
     """Every territory's area and world outline, from zones that carry their level codes."""
     keys = [*TERRITORY_KEYS, "srid"]
-    edges = ring_edges(simplified, ["srid", *_LEVEL_COLUMNS.values()], oriented=True)
-    parts = (
-        at_every_level(simplified, ["ZA"]),
-        dissolve(at_every_level(edges, FRANCE.levels[1:]), keys),
-    )
+    higher = {level: _LEVEL_COLUMNS[level] for level in FRANCE.levels[1:]}
+    parts = at_every_level(simplified, ["ZA"]), dissolve(coverage.level_borders(simplified, higher), keys)
     world = (
         union_all(part.select(*keys, "outline") for part in parts)
         .where(F.col("srid").isin(*LOCAL_SRIDS))

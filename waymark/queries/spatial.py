@@ -145,6 +145,20 @@ def snap_borders(spark: SparkSession, data_dir: str) -> DataFrame:
     return geometry.snap_outlines(Warehouse.scratch(spark), outlines)
 
 
+def repair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last year's rough outlines audited, snapped and simplified, with the neighbours they gain."""
+    steps = Steps.of_vintage(Warehouse.scratch(spark), PREVIOUS_VINTAGE)
+    return geometry.repair_coverage(steps, Tables(spark, data_dir)).select(
+        "municipality_code",
+        "moved_vertices",
+        "outline_status",
+        F.array_size("before").alias("neighbours_before"),
+        F.array_size("after").alias("neighbours_after"),
+        plane_area("outline").alias("plane_area"),
+        outline_wkt("simplified").alias("outline_wkt"),
+    )
+
+
 def simplify_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """All municipality outlines simplified at 100 metres, so that neighbours still fit."""
     keys = ["municipality_code"]
@@ -179,9 +193,9 @@ def pair_by_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each municipality outlined in both years has kept its area, within 100 m²."""
-    tables = Tables(spark, data_dir)
-    old, new = (municipality_outlines(tables, year) for year in (PREVIOUS_VINTAGE, VINTAGE))
+    """Whether each municipality of both years has kept its area within 100 m², and if not, why."""
+    boundaries = Tables(spark, data_dir).boundaries
+    old, new = (edition(boundaries, year) for year in (PREVIOUS_VINTAGE, VINTAGE))
     return coverage.compare_geometries(old, new, ["municipality_code"], AREA_TOLERANCE_M2)
 
 
