@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.execution import never_broadcast, spread
+from waymark.execution import ROWS_PER_TILE, never_broadcast, spread
 from waymark.functions import ColumnOrName
 from waymark.functions.arrays import once
 from waymark.functions.similarity import rounded, spelling, trigram_score, trigrams
@@ -75,23 +75,35 @@ def close_words(probes: DataFrame, vocabulary: DataFrame, scope: str, lowest: fl
 
     The ``spelling`` score must be above 0 and reach ``lowest``, and the probe's own ``floor`` if it
     has that column. Both sides hold distinct words, and the vocabulary's other columns are kept.
+
+    A close word can lack only so many of a probe's pieces, so one more than that are looked up,
+    the rarest first. The words with a very common piece are dealt into lanes, which all get the probe.
     """
     length = next(length for length, floor in PIECE_FLOORS.items() if lowest >= floor)
     floor = f"greatest(floor, {lowest}D)" if "floor" in probes.columns else f"{lowest}D"
-    enough_pieces = f"posexplode(slice(pieces, 1, {_most_lacking(length)} + 1)) AS (place, piece)"
-    left = (
-        spread(probes.selectExpr(scope, "word", f"{floor} AS floor"), scope, "word")
-        .withColumns({"a": _word_profile("word"), "pieces": _pieces("word", length)})
-        .selectExpr("* EXCEPT (pieces)", enough_pieces)
-    )
-    right = (
+    postings = (
         spread(vocabulary, scope, "known_word")
         .withColumn("b", _word_profile("known_word"))
         .withColumn("piece", F.explode(_pieces("known_word", length)))
     )
+    holders = postings.groupBy(scope, "piece").agg(F.expr("count(*) AS holders"))
+    lanes = f"ceil(holders / {ROWS_PER_TILE})"
+    rarity = Window.partitionBy(scope, "word").orderBy("holders", "piece")
+    left = (
+        spread(probes.selectExpr(scope, "word", f"{floor} AS floor"), scope, "word")
+        .withColumn("a", _word_profile("word"))
+        .withColumn("piece", F.explode(_pieces("word", length)))
+        .join(never_broadcast(holders), [scope, "piece"], "left")
+        .withColumn("place", F.row_number().over(rarity))
+        .where(f"place <= {_most_lacking(length)} + 1")
+        .withColumn("lane", F.expr(f"explode(sequence(0, {lanes} - 1))"))
+    )
+    right = postings.join(never_broadcast(holders), [scope, "piece"])
+    right = right.withColumn("lane", F.expr(f"pmod(hash(known_word), {lanes})")).drop("holders")
+    keys = [scope, "piece", "lane"]
     return (
-        left.join(never_broadcast(spread(right, scope, "piece")), [scope, "piece"])
-        .where("place = 0 OR word != known_word")
+        left.join(never_broadcast(spread(right, *keys)), keys)
+        .where("place = 1 OR word != known_word")
         .where(f"greatest({_TRIGRAM_BOUND}, {_EDIT_BOUND}) >= floor - {_MARGIN}")
         .select("word", "floor", *vocabulary.columns)
         .transform(spread, scope, "word")

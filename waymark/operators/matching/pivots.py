@@ -52,6 +52,10 @@ def pivot_words(rows: DataFrame, register: Register, settings: MatchSettings) ->
         best = improved.where(f"{needed} < {lowest}")
         if not still_open:
             break
+        # Every word that is spelt better has been rated, so only merit can make up for the rest.
+        weakest = best.groupBy(_PLACE).agg(F.expr("min(rating) AS to_beat"))
+        vocabulary = vocabulary.join(weakest, _PLACE)
+        vocabulary = vocabulary.where(f"merit + {pull * lowest}D >= to_beat - 1e-5").drop("to_beat")
     return union_all(settled).selectExpr(*_STREET_KEYS, "known_word AS pivot_word", "rating")
 
 

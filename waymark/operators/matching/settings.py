@@ -1,5 +1,6 @@
 """The register that addresses are matched against, and the thresholds of matching."""
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial
@@ -7,8 +8,15 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from waymark.execution import concurrently, materialize
-from waymark.operators.dictionary.entries import complement_labels, street_labels, tagged_labels
+from waymark.operators.dictionary.entries import (
+    HAS_LABEL,
+    complement_label,
+    complement_labels,
+    street_labels,
+    tagged_labels,
+)
 from waymark.operators.dictionary.words import word_roles
+from waymark.sources.filesystem import FileSystem
 
 # The score that a word of each usual role must contribute to a near match.
 ROLE_THRESHOLDS = {"A": 0.0, "E": 0.3, "V": 0.3, "G": 0.3, "H": 0.3, "I": 0.3, "P": 0.5, "T": 0.6}
@@ -50,11 +58,16 @@ class MatchSettings:
 
 @dataclass
 class Register:
-    """The register's tables, and word statistics that are computed once, on first use."""
+    """The register's tables, and word statistics that are given or else mined on first use."""
 
     areas: DataFrame
     streets: DataFrame | None = None
     addresses: DataFrame | None = None
+    """A column ``label``, if there is one, stands for the labels of the complements' buildings."""
+    roles: DataFrame | None = None
+    """The stored ``word_roles`` of streets and complements."""
+    version: object = None
+    """A JSON value that changes when the tables do. By default, it follows their plans and files."""
 
     def prepare(self, streets: bool, complements: bool) -> None:
         """Compute the chosen statistics now, so that this can overlap with other work."""
@@ -62,12 +75,35 @@ class Register:
         reads = (partial(getattr, self, name) for name in wanted if wanted[name])
         concurrently(self.areas.sparkSession, *reads)
 
+    def fingerprint(self) -> object:
+        """What a stored match records of the register, to tell later whether it is stale."""
+        if self.version is not None:
+            return self.version
+        files = FileSystem(self.areas.sparkSession)
+        frames = [frame for frame in (self.areas, self.streets, self.addresses) if frame is not None]
+        sources = sorted({path for frame in frames for path in frame.inputFiles()})
+        state = [*(frame.semanticHash() for frame in frames), *map(files.fingerprint, sources)]
+        return hashlib.sha256(repr(state).encode()).hexdigest()
+
+    @property
+    def complements(self) -> DataFrame:
+        """The complements that have a ``label``."""
+        complements = self.addresses.where(f"address_level = 'COMPLEMENT' AND {HAS_LABEL}")
+        if "label" in complements.columns:
+            return complements
+        return complements.withColumn("label", complement_label())
+
     @cached_property
     def street_roles(self) -> DataFrame:
         """The role counts of street words."""
-        return materialize(word_roles(tagged_labels(street_labels(self.streets))))
+        return self._roles("STREET", street_labels(self.streets))
 
     @cached_property
     def complement_roles(self) -> DataFrame:
         """The role counts of complement words."""
-        return materialize(word_roles(tagged_labels(complement_labels(self.addresses))))
+        return self._roles("COMPLEMENT", complement_labels(self.addresses))
+
+    def _roles(self, element: str, labels: DataFrame) -> DataFrame:
+        if self.roles is not None:
+            return self.roles.where(f"element = '{element}'")
+        return materialize(word_roles(tagged_labels(labels)))

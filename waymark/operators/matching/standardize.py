@@ -1,13 +1,16 @@
 """Bring client rows of any layout to the standard address."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymark.execution import look_up
 from waymark.functions.text import clean_label, null_if_empty, postal_form
 from waymark.operators.labels.cleaning import split_housenumbers
 from waymark.operators.ranking import most_frequent
+from waymark.operators.spatial.points import with_parsed_point
 
 # The fields that a client file may supply.
 INPUT_FIELDS = (
@@ -29,6 +32,30 @@ AREA_FIELDS = ("postcode", "municipality_code", "municipality_name", "old_name")
 ADDRESS_FIELDS = ("complement", "housenumber", "number_ext", "street", *AREA_FIELDS)
 
 
+class Lookups(NamedTuple):
+    """What standardizing needs to know of the register, each table keyed by its first column."""
+
+    postcodes: DataFrame
+    codes: DataFrame
+    names: DataFrame
+    types: DataFrame
+
+    @classmethod
+    def of(cls, areas: DataFrame, streets: DataFrame) -> "Lookups":
+        """The active postcodes and codes, the names that only one code has, and the street types."""
+        zones = areas.where("active")
+        names = zones.groupBy(F.expr("town_name AS municipality_name")).agg(
+            F.expr("min(municipality_code) AS code_of_name"), F.expr("max(municipality_code) rival")
+        )
+        typed = streets.where("active AND street_type IS NOT NULL AND type_short IS NOT NULL")
+        return cls(
+            zones.selectExpr("postcode", "true AS postcode_known").distinct(),
+            zones.groupBy("municipality_code").agg(F.expr("min(town_name) AS name_of_code")),
+            names.where("code_of_name = rival").drop("rival"),
+            most_frequent(typed, ["type_short"], "street_type"),
+        )
+
+
 def map_fields(
     rows: DataFrame, mapping: Mapping[str, str | Column], keep: Sequence[str]
 ) -> DataFrame:
@@ -49,66 +76,42 @@ def map_fields(
     )
 
 
-def standardize_places(rows: DataFrame, areas: DataFrame) -> DataFrame:
-    """Standardize the ``AREA_FIELDS``: drop unknown codes, and fill code from name and back."""
-    zones = areas.where("active")
-    postcodes = zones.selectExpr("postcode", "true AS postcode_known").distinct()
-    codes = zones.groupBy("municipality_code").agg(F.expr("min(town_name) AS name_of_code"))
-    names = zones.groupBy(F.expr("town_name AS municipality_name")).agg(
-        F.expr("min(municipality_code) AS code_of_name"), F.expr("max(municipality_code) AS rival")
-    )
-    return (
-        rows.withColumns(
-            {
-                "municipality_name": postal_form("municipality_name"),
-                "old_name": postal_form("municipality_old_name"),
-            }
-        )
-        .join(postcodes, "postcode", "left")
-        .join(codes, "municipality_code", "left")
-        .join(names.where("code_of_name = rival"), "municipality_name", "left")
-        .withColumns(
-            {
-                "postcode": F.expr("if(postcode_known, postcode, NULL)"),
-                "municipality_code": F.expr(
-                    "if(name_of_code IS NULL, code_of_name, municipality_code)"
-                ),
-                "municipality_name": F.expr("coalesce(municipality_name, name_of_code)"),
-            }
-        )
-        .select(*rows.columns, "old_name")
-    )
-
-
 def standardize(
     rows: DataFrame,
-    areas: DataFrame,
-    streets: DataFrame,
+    lookups: Lookups,
     mapping: Mapping[str, str | Column] | None = None,
     keep: Sequence[str] = ("row_id",),
 ) -> DataFrame:
-    """The ``keep`` columns and the ``ADDRESS_FIELDS`` of every row, cleaned and completed.
+    """The ``keep`` columns, the first of which names a row, and the cleaned ``ADDRESS_FIELDS``.
 
-    An abbreviated street type is written in full. ``deepest_level`` is the finest level that the
-    row supplies, and ``missing_ref`` flags a row that its sender will not be able to recognize.
+    Unknown codes are dropped, a municipality's code and name complete each other, and an
+    abbreviated street type is written in full. ``deepest_level`` is the finest level that the row
+    supplies, ``missing_ref`` flags a row that its sender will not be able to recognize, and
+    ``point`` is the client's own, if any.
     """
-    typed = streets.where("active AND street_type IS NOT NULL AND type_short IS NOT NULL")
-    types = most_frequent(typed, ["type_short"], "street_type")
-    labels = {name: null_if_empty(clean_label(name)) for name in ("complement", "street")}
-    in_full = "coalesce(street_type || substring(street, length(type_short) + 1), street)"
-    return (
-        split_housenumbers(map_fields(rows, mapping or {}, keep))
-        .withColumns(labels)
-        .transform(standardize_places, areas)
-        .join(types, F.expr("type_short = substring_index(street, ' ', 1)"), "left")
-        .withColumn("street", F.expr(in_full))
-        .selectExpr(
-            *keep,
-            *ADDRESS_FIELDS,
-            """CASE WHEN complement IS NOT NULL THEN 'COMPLEMENT'
-                    WHEN housenumber IS NOT NULL THEN 'HOUSENUMBER'
-                    WHEN street IS NOT NULL THEN 'STREET'
-                    WHEN municipality_code IS NOT NULL THEN 'AREA' END AS deepest_level""",
-            "coalesce(trim(client_ref), '') = '' AS missing_ref",
-        )
+    cleaned = {
+        "complement": null_if_empty(clean_label("complement")),
+        "street": null_if_empty(clean_label("street")),
+        "municipality_name": postal_form("municipality_name"),
+        "old_name": postal_form("municipality_old_name"),
+    }
+    rows = split_housenumbers(with_parsed_point(map_fields(rows, mapping or {}, keep)))
+    rows = rows.withColumns(cleaned).withColumn("type_short", F.substring_index("street", " ", 1))
+    for table in lookups:
+        rows = look_up(rows, table, table.columns[0], spread_by=keep[0])
+    completed = {
+        "postcode": "if(postcode_known, postcode, NULL)",
+        "municipality_code": "if(name_of_code IS NULL, code_of_name, municipality_code)",
+        "municipality_name": "coalesce(municipality_name, name_of_code)",
+        "street": "coalesce(street_type || substring(street, length(type_short) + 1), street)",
+    }
+    return rows.withColumns({name: F.expr(value) for name, value in completed.items()}).selectExpr(
+        *keep,
+        *ADDRESS_FIELDS,
+        """CASE WHEN complement IS NOT NULL THEN 'COMPLEMENT'
+                WHEN housenumber IS NOT NULL THEN 'HOUSENUMBER'
+                WHEN street IS NOT NULL THEN 'STREET'
+                WHEN municipality_code IS NOT NULL THEN 'AREA' END AS deepest_level""",
+        "coalesce(trim(client_ref), '') = '' AS missing_ref",
+        "point",
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waymark.execution import materialize, union_all
 from waymark.operators.dictionary.entries import label_dictionary, street_labels
 from waymark.operators.dictionary.words import municipality_words
-from waymark.operators.matching import candidates, cascade, likeness, pivots, rarity
+from waymark.operators.matching import candidates, cascade, geocoding, likeness, pivots, rarity
 from waymark.operators.matching.keys import (
     AREA,
     COMPLEMENT,
@@ -17,7 +17,7 @@ from waymark.operators.matching.keys import (
     with_match_keys,
 )
 from waymark.operators.matching.settings import MatchSettings, Register
-from waymark.operators.matching.standardize import standardize
+from waymark.operators.matching.standardize import Lookups, standardize
 from waymark.operators.spatial.points import parse_points
 from waymark.plans.reports import export
 from waymark.sources.tables import Tables
@@ -29,7 +29,7 @@ EQUAL_STREETS_ONLY = MatchSettings(near_streets=False)
 
 def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client row as a standard address: cleaned, checked against the zones and completed."""
-    return _standardized(Tables(spark, data_dir)).drop("file_name")
+    return _standardized(Tables(spark, data_dir)).drop("file_name", "point")
 
 
 def match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +68,19 @@ def match_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def match_ambiguous_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every near street match tested against its runner-up; one too close to call is KO_12."""
+    matched = _matched(Tables(spark, data_dir), STREET, MatchSettings(reject_ambiguous=True))
+    return matched.where("street_status IN ('OK_2', 'KO_12')").selectExpr(
+        "row_id",
+        "street_status",
+        "coalesce(street_contenders[0].code, street_codes[0]) AS best_code",
+        "street_score AS best_score",
+        "street_contenders[1].code AS rival_code",
+        "street_contenders[1].score AS rival_score",
+    )
+
+
 def match_housenumbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client house number under its exactly named street."""
     matched = _matched(Tables(spark, data_dir), NUMBER, EQUAL_STREETS_ONLY)
@@ -97,7 +110,13 @@ def geocode_client_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register's best point for each client row, and how far the client's own point is."""
     tables = Tables(spark, data_dir)
     matched = _matched(tables, NUMBER, EQUAL_STREETS_ONLY)
-    return cascade.geocode(matched, parse_points(tables.client_addresses), _register(tables))
+    return geocoding.geocode(matched, parse_points(tables.client_addresses), _register(tables))
+
+
+def reverse_geocode_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register's nearest house number to each client's coordinates, whatever they typed."""
+    tables = Tables(spark, data_dir)
+    return geocoding.reverse_geocode(parse_points(tables.client_addresses), _register(tables))
 
 
 def find_rare_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +168,8 @@ def _register(tables: Tables) -> Register:
 
 
 def _standardized(tables: Tables) -> DataFrame:
-    keep = ["row_id", "file_name"]
-    return standardize(tables.client_addresses, tables.areas, tables.streets, keep=keep)
+    lookups = Lookups.of(tables.areas, tables.streets)
+    return standardize(tables.client_addresses, lookups, keep=["row_id", "file_name"])
 
 
 def _matched(

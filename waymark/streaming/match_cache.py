@@ -1,16 +1,18 @@
 """Match client rows as they arrive, so that each distinct address is matched only once."""
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waymark.execution import materialize, materialize_counted, union_all
+from waymark.execution import materialize, materialize_all, materialize_counted, union_all
 from waymark.operators.matching.cascade import match_level
-from waymark.operators.matching.keys import AREA, STREET, Level, with_match_keys
+from waymark.operators.matching.keys import AREA, COMPLEMENT, STREET, Level, with_match_keys
 from waymark.operators.matching.settings import MatchSettings, Register
-from waymark.operators.matching.standardize import standardize
+from waymark.operators.matching.standardize import Lookups, standardize
+from waymark.scratch import scratch_scope
 from waymark.sources.warehouse import Warehouse
 from waymark.streaming.files import start
 
@@ -43,8 +45,17 @@ class MatchCache:
         """Count client rows, and match those of their keys that the cache lacks."""
         if batch is not None and self.store.last_batch(CACHE_TABLE) == batch:
             return
-        standard = standardize(rows, self.register.areas, self.register.streets, keep=())
-        standard = standard.select(*self.levels[-1].fields)
+        lookups = self._lookups
+        with scratch_scope(self.store.spark):
+            self._add(standardize(rows, lookups).select(*self.levels[-1].fields), batch)
+
+    @cached_property
+    def _lookups(self) -> Lookups:
+        """Everything that is aggregated from the register, stored once for all batches."""
+        self.register.prepare(STREET in self.levels, COMPLEMENT in self.levels)
+        return Lookups(*materialize_all(*Lookups.of(self.register.areas, self.register.streets)))
+
+    def _add(self, standard: DataFrame, batch: str | None) -> None:
         keyed = materialize(with_match_keys(standard, self.levels)).where(AREA.supplied)
         counts = union_all(_count_keys(keyed, level) for level in self.levels)
         layout = self.store.spark.createDataFrame([], _CACHED_SCHEMA)
@@ -59,7 +70,7 @@ class MatchCache:
             if due:
                 keys = at_level.where(is_due).select("match_key", "parent_key", *level.fields)
                 fresh = match_level(level, keys, results, self.register, self.settings)
-                results[level] = results[level].union(materialize(fresh))
+                results[level] = results[level].union(materialize(fresh.select(_RESULT_COLUMNS)))
         entries = (
             seen.drop(*_RESULT_COLUMNS[1:])
             .join(union_all(results.values()), "match_key")

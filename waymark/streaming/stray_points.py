@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from waymark.execution import concurrently, materialize
 from waymark.operators.addresses import usable_points
 from waymark.operators.spatial.locating import OUTLINE_KEYS, flag_strays, index_outlines
+from waymark.scratch import scratch_scope
 from waymark.sources.tables import Tables
 from waymark.sources.warehouse import Warehouse
 from waymark.streaming.files import start
@@ -34,6 +35,7 @@ def watch_points(
     """
     index = index_outlines(outlines)
 
+    @scratch_scope(store.spark)
     def check(batch: DataFrame, name: str) -> None:
         recent = batch.where(f"modified_at > TIMESTAMP_NTZ '{since}'")
         usable = usable_points(recent, tables.addresses, tables.areas)
