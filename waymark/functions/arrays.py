@@ -42,12 +42,6 @@ def subtract_lists(left: ColumnOrName, right: ColumnOrName) -> Column:
     return F.array_except(code_set(left), code_set(right))
 
 
-def shift_list(items: ColumnOrName, places: int = 1) -> Column:
-    """The list without its first ``places`` items; null if none is left."""
-    size = F.array_size(items)
-    return F.when(size > places, F.slice(items, places + 1, size))
-
-
 def rotate(items: ColumnOrName) -> Column:
     """The list with its first item moved to the end, which pairs each item with its successor."""
     return F.concat(F.slice(items, 2, F.array_size(items)), F.slice(items, 1, 1))

@@ -35,7 +35,7 @@ def single_spaced(label: ColumnOrName) -> Column:
     return F.array_join(words(label), " ")
 
 
-def word_range(label: ColumnOrName, first: int, count: int) -> Column:
+def word_range(label: ColumnOrName, first: int, count: int | Column) -> Column:
     """``count`` words from position ``first`` (from 1); null for an empty or overrunning range."""
     taken = F.slice(words(label), first, count)
     return F.when(F.array_size(taken) == count, null_if_empty(F.array_join(taken, " ")))

@@ -1,22 +1,17 @@
 """Reports on a load log: what is current, what is stale, and what to load next."""
 
-import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-from waymark.execution import expand_rows, materialize, union_all
-from waymark.functions.documents import parse_object
+from waymark.execution import materialize, union_all
 from waymark.operators.graph import shortest_distances
+from waymark.operators.json_nodes import json_nodes
 from waymark.operators.ranking import first_rows
 
-_NODE_SCHEMA = """
-    dataset string, run struct<started_at: timestamp_ntz, run_id: bigint>, key_path string,
-    ancestors array<string>, json_type string, leaf_text string"""
-
 
 def latest_runs(log: DataFrame, status: str = "SUCCESS", data_end: date | None = None) -> DataFrame:
     """Each dataset's run of that status with the newest data, or its last run for one date."""
@@ -96,7 +91,7 @@ def merge_run_notes(log: DataFrame, later_wins: bool = True) -> DataFrame:
         "dataset", "struct(started_at, run_id) AS run", "run_notes"
     )
     paths = materialize(
-        expand_rows(notes, _json_nodes, _NODE_SCHEMA)
+        json_nodes(notes, "run_notes")
         .groupBy("dataset", "key_path", "ancestors")
         .agg(
             F.expr(f"{pick}(struct(run, json_type, leaf_text)) AS node"),
@@ -113,43 +108,3 @@ def merge_run_notes(log: DataFrame, later_wins: bool = True) -> DataFrame:
     parents = standing.selectExpr("dataset", "try_element_at(ancestors, -1) AS key_path")
     leaves = standing.join(parents, ["dataset", "key_path"], "left_anti")
     return leaves.select("dataset", "key_path", "node.json_type", "node.leaf_text")
-
-
-def _json_nodes(row: dict) -> Iterator[dict]:
-    """Every value in a note, with its path. A note that is no valid JSON object has none."""
-    note = parse_object(row["run_notes"], number=lambda text: ("number", text))
-    pending = [([], note or {})]
-    while pending:
-        ancestors, members = pending.pop()
-        for key, value in members.items():
-            escaped = _encodable(key).replace("~", "~0").replace("/", "~1")
-            path = "/".join([*ancestors[-1:], escaped])
-            kind, text = _describe(value)
-            yield row | {
-                "key_path": path,
-                "ancestors": ancestors,
-                "json_type": kind,
-                "leaf_text": text,
-            }
-            if kind == "object":
-                pending.append(([*ancestors, path], value))
-
-
-def _describe(value: object) -> tuple[str, str | None]:
-    match value:
-        case dict():
-            return "object", None
-        case list():
-            return "array", str(len(value))
-        case bool():
-            return "boolean", json.dumps(value)
-        case str():
-            return "string", _encodable(value)
-        case tuple():
-            return value
-    return "null", None
-
-
-def _encodable(text: str) -> str:
-    """JSON can escape half a surrogate pair, which UTF-8 cannot hold."""
-    return text.encode(errors="replace").decode()
