@@ -17,14 +17,22 @@ from waymark.operators.labels.items import item_descriptors
 
 ABBREVIATION_LIKENESS = 0.3
 
+# The abbreviation of a rare title is hard to read. A plan that edits a title earns no credit for
+# what it saves if the ranks by use of the words that it edits add up to more than this.
+RARE_RANK = 1001
+_EDITS_RARE_TITLE = f"plan.edits_title AND plan.rarity > {RARE_RANK}"
+
+# How little a reader misses when an item of each role is edited.
+EASE_OF_EDITS = {"V": 1, "T": 1, "P": 2, "A": 3}
+
 
 class Preference(Enum):
     """How to score a plan of ``edits`` that saves ``saved`` characters where ``excess`` must go."""
 
-    BALANCED = """if(plan.edits_name, 0.95D, 1D) * plan.saved / plan.edits
-        / if(plan.saved = excess, 1, plan.edits * (plan.saved - excess))"""
+    BALANCED = f"""if(plan.edits_name, 0.95D, 1D) * if({_EDITS_RARE_TITLE}, 1,
+        plan.saved / plan.edits / if(plan.saved = excess, 1, plan.edits * (plan.saved - excess)))"""
     # This comes to taking the edits that save most first, until the label fits.
-    FEWEST_EDITS = "plan.saved / plan.edits"
+    FEWEST_EDITS = f"if({_EDITS_RARE_TITLE}, 1, plan.saved / plan.edits)"
     TIGHTEST_FIT = "1 / (1 + plan.saved - excess)"
 
 
@@ -40,6 +48,8 @@ class Style:
     cut_first: str = "false"
     """The items that are cut before all others, if cutting one of them is enough."""
     preference: Preference = Preference.BALANCED
+    ease: Mapping[str, int] | None = None
+    """If given, of plans that score alike the one whose edits are easiest in sum wins."""
 
 
 PLAIN_STREET = Style(
@@ -58,6 +68,7 @@ POSTAL_STREET = Style(
         OR item.text IN ('NATIONALE', 'DEPARTEMENTALE', 'COMMUNALE', 'RURALE')""",
 )
 POSTAL_COMPLEMENT = replace(POSTAL_STREET, width=38)
+READABLE_STREET = replace(POSTAL_STREET, ease=EASE_OF_EDITS)
 
 _EDITED_TEXT = """CASE
     WHEN item.role = 'A' THEN NULL
@@ -71,22 +82,24 @@ _EDITED_TEXT = """CASE
 # The plans worth scoring, grown one edit at a time. A plan that fits is not extended, as a needless
 # edit never improves it. Plans that agree in all that a score depends on are interchangeable, so
 # only the one with the earliest items is kept. That leaves far fewer than the 2^n subsets.
-_PLANS = """aggregate(
+_PLANS = f"""aggregate(
     possible,
     array(struct(
-        0 AS edits, 0 AS saved, false AS edits_name, CAST(array() AS array<int>) AS chosen)),
+        struct(0 edits, 0 saved, false edits_name, false edits_title, 0 rarity, 0 ease) AS sums,
+        CAST(array() AS array<int>) AS chosen)),
     (plans, item) -> transform(
         array(sort_array(concat(plans, transform(
-            filter(plans, plan -> plan.saved < excess),
+            filter(plans, plan -> plan.sums.saved < excess),
             plan -> struct(
-                plan.edits + 1 AS edits,
-                plan.saved + item.saving AS saved,
-                plan.edits_name OR item.role = 'N' AS edits_name,
+                struct(
+                    plan.sums.edits + 1 AS edits,
+                    plan.sums.saved + item.saving AS saved,
+                    plan.sums.edits_name OR item.role = 'N' AS edits_name,
+                    plan.sums.edits_title OR item.role = 'T' AS edits_title,
+                    least(plan.sums.rarity + item.rarity, {RARE_RANK + 1}) AS rarity,
+                    plan.sums.ease + item.ease AS ease) AS sums,
                 array_append(plan.chosen, item.item_no) AS chosen))))),
-        grown -> filter(grown, (plan, i) -> i = 0
-            OR plan.edits != grown[i - 1].edits
-            OR plan.saved != grown[i - 1].saved
-            OR plan.edits_name != grown[i - 1].edits_name))[0])"""
+        grown -> filter(grown, (plan, i) -> i = 0 OR plan.sums != grown[i - 1].sums))[0])"""
 
 
 def too_long(labels: DataFrame, width: int) -> DataFrame:
@@ -94,20 +107,24 @@ def too_long(labels: DataFrame, width: int) -> DataFrame:
     return labels.where(F.length(single_spaced("entry")) > width)
 
 
-def plan_edits(labels: DataFrame, keywords: DataFrame, style: Style) -> DataFrame:
+def plan_edits(
+    labels: DataFrame, keywords: DataFrame, style: Style, ranks: DataFrame | None = None
+) -> DataFrame:
     """Choose which of their ``items`` to edit, for the distinct labels that are too long.
 
     An article can be dropped, a first name cut to its initial and a keyword abbreviated. The result
     lists the ``chosen`` item numbers with the characters ``saved`` and the plan's ``score``. If no
-    plan fits, all edits are chosen and the score is null.
+    plan fits, all edits are chosen and the score is null. Given the ``overall_rank`` of each
+    ``word`` in ``ranks``, rare titles are spared where another plan will do.
     """
-    best = f"""array_min(transform(
-        filter({_PLANS}, plan -> plan.saved >= excess),
-        plan -> struct(
-            -round({style.preference.value}, 9) AS rank, plan.chosen, plan.saved,
-            {style.preference.value} AS score)))"""
+    tie_break = "-plan.ease, plan.edits, " if style.ease else ""
+    best = f"""array_min(flatten(transform(
+        filter({_PLANS}, fitting -> fitting.sums.saved >= excess),
+        fitting -> transform(array(fitting.sums), plan -> struct(
+            -round({style.preference.value}, 9) AS rank, {tie_break}fitting.chosen, plan.saved,
+            {style.preference.value} AS score)))))"""
     return (
-        spread(_editable_items(too_long(labels, style.width), keywords, style), "entry")
+        spread(_editable_items(too_long(labels, style.width), keywords, style, ranks), "entry")
         .groupBy("entry")
         .agg(F.expr("sort_array(collect_list(item)) AS items"))
         .selectExpr(
@@ -191,7 +208,9 @@ def item_fates(short_label: str) -> Column:
     return F.aggregate("items", start, step, lambda state: state.fates)
 
 
-def _editable_items(labels: DataFrame, keywords: DataFrame, style: Style) -> DataFrame:
+def _editable_items(
+    labels: DataFrame, keywords: DataFrame, style: Style, ranks: DataFrame | None
+) -> DataFrame:
     """One row per ``item``, with its ``edited`` text (null if dropped) and the ``saving``."""
     abbreviations = (
         keywords.withColumn(
@@ -200,12 +219,17 @@ def _editable_items(labels: DataFrame, keywords: DataFrame, style: Style) -> Dat
         .groupBy("role", "keyword")
         .agg(first_value_by("abbreviation", "keyword_group").alias("abbreviation"))
     )
-    item = """struct(place + 1 AS item_no, item.text, item.role, abbreviation, edited,
-                     length(item.text) - coalesce(length(edited), -1) AS saving)"""
-    return (
+    items = (
         labels.selectExpr("entry", "items", "posexplode(items) AS (place, item)")
         .selectExpr("*", "get(items, place - 1) AS previous", "get(items, place + 1) AS following")
         .join(abbreviations, F.expr("item.role = role AND item.text = keyword"), "left")
         .withColumn("edited", F.expr(_EDITED_TEXT))
-        .selectExpr("entry", f"{item} AS item")
+        .withColumn("ease", lookup("item.role", style.ease, 0) if style.ease else F.lit(0))
     )
+    rarity = "0"
+    if ranks is not None:
+        items = items.join(ranks.select("word", "overall_rank"), F.expr("item.text = word"), "left")
+        rarity = "int(coalesce(overall_rank, 0))"
+    item = f"""struct(place + 1 AS item_no, item.text, item.role, abbreviation, edited, ease,
+        {rarity} AS rarity, length(item.text) - coalesce(length(edited), -1) AS saving)"""
+    return items.selectExpr("entry", f"{item} AS item")

@@ -83,17 +83,25 @@ _COMPLEMENT_ITEMS = """aggregate(
                      OR token.is_paired)
                  THEN 'N'
                  ELSE token.role END AS role,
-            greatest(previous.group_no, 1) AS group_no) END)),
+            previous.group_no AS group_no) END)),
     done -> slice(done, 2, size(done)))"""
 
-# An estate often goes without its keyword. It is then the whole label, or what follows the letter
-# or number (#) of the last group, as in BATIMENT B LES TILLEULS. This counts its items.
-_UNNAMED_ESTATE_ITEMS = """length(regexp_extract(
-    array_join(transform(items, item -> CASE
-        WHEN item.role = 'C' OR item.role = 'N' AND length(item.text) = 1 THEN '#'
-        WHEN item.text = 'ET' THEN '&'
-        ELSE item.role END), ''),
-    '(?:^|[IH]#(?:&?#)*+)([^IHG]+)$', 1))"""
+# A label's items as one letter each, with # for the letter or number that designates a group.
+_ITEM_SHAPE = """array_join(transform(items, item -> CASE
+    WHEN item.role = 'C' OR item.role = 'N' AND length(item.text) = 1 THEN '#'
+    WHEN item.text = 'ET' THEN '&'
+    ELSE item.role END), '')"""
+
+# Only an estate goes without its keyword. It is then the whole label, or what follows the
+# designation of the last group, as in BATIMENT B LES TILLEULS. This counts its items.
+_UNNAMED_ESTATE_ITEMS = "length(regexp_extract(shape, '(?:^|[IH]#(?:&?#)*+)([^IHG]+)$', 1))"
+
+# Words before the first keyword are therefore the estate, as in LES LILAS BATIMENT B. But if they
+# end in a designation, or an estate follows, they are the group below with a misspelt keyword.
+_LEADING_GROUP = """if(
+    estate_items = 0 AND shape RLIKE '^[^IHG]*[^IHG#][IH][^G]*$',
+    3,
+    greatest(array_min(array_remove(items.group_no, 0)) - 1, 1))"""
 
 
 def tag_streets(labels: DataFrame, grammar: Grammar) -> DataFrame:
@@ -111,18 +119,23 @@ def tag_complements(labels: DataFrame, grammar: Grammar) -> DataFrame:
     """As ``tag_streets``, with each label also split into its entrance, building and estate.
 
     Each group has a column for its words and one for their tags, null if the label lacks it.
+    ``word_groups`` has the number of each word's group.
     """
     tokens = _tokens(labels, grammar, _COMPLEMENT_ROLE, types_anywhere=True)
-    tagged = tokens.selectExpr("entry", f"{_COMPLEMENT_ITEMS} AS items").withColumns(
-        {"tags": item_descriptors("items"), "estate_items": F.expr(_UNNAMED_ESTATE_ITEMS)}
+    tagged = (
+        tokens.selectExpr("entry", f"{_COMPLEMENT_ITEMS} AS items")
+        .withColumns({"tags": item_descriptors("items"), "shape": F.expr(_ITEM_SHAPE)})
+        .withColumn("estate_items", F.expr(_UNNAMED_ESTATE_ITEMS))
+        .withColumn("leading", F.expr(_LEADING_GROUP))
     )
-    columns = {}
+    group_no = "if(i >= size(items) - estate_items, 3, if(item.group_no = 0, leading, item.group_no))"
+    per_word = f"(item, i) -> array_repeat({group_no}, size(split(item.text, ' ')))"
+    columns = {"word_groups": F.expr(f"flatten(transform(items, {per_word}))")}
     for name, number in COMPLEMENT_GROUPS.items():
-        group_no = "if(i >= size(items) - estate_items, 3, item.group_no)"
         items = F.expr(f"filter(items, (item, i) -> {group_no} = {number})")
         columns[name] = null_if_empty(F.array_join(items.text, " "))
         columns[f"{name}_tags"] = null_if_empty(item_descriptors(items))
-    return tagged.withColumns(columns).drop("estate_items")
+    return tagged.withColumns(columns).drop("shape", "estate_items", "leading")
 
 
 def _tokens(labels: DataFrame, grammar: Grammar, role_rule: str, types_anywhere: bool) -> DataFrame:

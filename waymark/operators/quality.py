@@ -1,12 +1,12 @@
 """Find and repair faults in the register's labels and links, and audit computed tags."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.execution import materialize
 from waymark.functions.lexical import is_number
-from waymark.functions.text import has_bad_spacing, single_spaced, words
-from waymark.operators.dictionary.entries import ENTRY_KEYS
+from waymark.functions.text import has_bad_spacing, single_spaced, word_range, words
+from waymark.operators.dictionary.entries import ENTRY_KEYS, complement_label, complement_labels
 from waymark.operators.dictionary.mining import lexicon_lists
 from waymark.operators.labels.shortening import item_fates
 from waymark.operators.ranking import first_rows
@@ -136,6 +136,46 @@ def audit_tags(labels: DataFrame, tagged: DataFrame) -> DataFrame:
     )
 
 
+def audit_complement_tags(addresses: DataFrame, tagged: DataFrame) -> DataFrame:
+    """As ``audit_tags`` for active complements, with a GROUP row per word in another group."""
+    roles = audit_tags(complement_labels(addresses), tagged)
+
+    def per_word(group: Column) -> Column:
+        label = F.concat_ws(" ", group.kind, group.wording)
+        return F.array_repeat(group.group_no, F.array_size(words(label)))
+
+    own = F.transform("building", per_word)
+    groups = (
+        addresses.where("active AND address_level = 'COMPLEMENT'")
+        .select("address_code", complement_label().alias("entry"), F.flatten(own).alias("own"))
+        .join(tagged.selectExpr("entry", "word_groups AS computed"), "entry")
+        .selectExpr("address_code", "posexplode(arrays_zip(own, computed)) AS (place, word)")
+        .where("word.own != word.computed")
+        .selectExpr("address_code", "place + 1", "'GROUP'", "string(word.own)", "string(word.computed)")
+    )
+    names = "address_code", "word_no", "difference", "register_value", "computed_value"
+    return roles.union(groups).toDF(*names)
+
+
+def descriptor_faults(labels: DataFrame, tagged: DataFrame, streets: DataFrame) -> DataFrame:
+    """Each row's ``old_value`` and ``new_value`` where its DESCRIPTORS or its TYPE are not the tags'.
+
+    A street's type is the words of its leading run of V.
+    """
+    types = streets.selectExpr("'STREET' AS element", "street_code AS address_code", "street_type")
+    type_words = F.length(F.regexp_extract("tags", "^V*", 0))
+    computed = F.when(F.expr("element = 'STREET'"), word_range("entry", 1, type_words))
+    compared = "stack(2, 'DESCRIPTORS', descriptors, tags, 'TYPE', street_type, computed_type)"
+    return (
+        labels.join(tagged, ENTRY_KEYS)
+        .join(types, ["element", "address_code"], "left")
+        .withColumn("computed_type", computed)
+        .selectExpr("*", f"{compared} AS (fault, old_value, new_value)")
+        .where("NOT old_value <=> new_value")
+        .select("element", "address_code", "fault", "entry", "old_value", "new_value")
+    )
+
+
 def audit_short_labels(streets: DataFrame, shortened: DataFrame) -> DataFrame:
     """Per item of each long active street, its fate in the register's short form and in ours."""
     computed = shortened.select(

@@ -1,12 +1,13 @@
 """Build the address dictionaries, their word tables and the mined lexicon."""
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.execution import concurrently, materialize, union_all
 from waymark.functions import text
+from waymark.operators import quality
 from waymark.operators.dictionary import entries, mining, words
 from waymark.operators.dictionary.entries import ENTRY_KEYS
 from waymark.operators.dictionary.grammar import (
@@ -17,6 +18,7 @@ from waymark.operators.dictionary.grammar import (
 from waymark.operators.labels import learning, shortening
 from waymark.operators.labels.items import with_items
 from waymark.operators.labels.tagging import tag_complements, tag_streets
+from waymark.operators.matching.settings import Register
 from waymark.operators.territory.sources import edition, listed_municipalities
 from waymark.plans import repairs
 from waymark.plans.steps import Steps
@@ -30,46 +32,194 @@ DICTIONARIES = {
     "HOUSENUMBER": "housenumber_dictionary",
 }
 
+_LABELS = "repaired_labels"
 
-def build_dictionaries(steps: Steps, tables: Tables, corrections_path: str) -> DataFrame:
-    """Build everything that is derived from the register's labels; return the three dictionaries.
 
-    The corrections file is delimited text with ``element``, ``faulty_label`` and ``correction``.
+@dataclass(frozen=True)
+class DictionaryBuild:
+    """Everything that is derived from the register's labels, in steps that can also run alone.
+
     Faults are repaired first, so that all later tables describe the repaired labels.
     """
-    store, vintage = steps.store, steps.edition.year
-
-    def repair_links() -> int:
-        repairs.repair_links(store, tables.addresses, steps.edition)
-        return store.rows_written("repaired_addresses")
-
-    def repair_labels() -> int:
-        repairs.store_labels(store, entries.register_labels(tables.streets, tables.addresses))
-        corrections = read_delimited(store.spark, corrections_path)
-        repairs.fix_labels(store, corrections, tables.lexicon, steps.edition)
-        store.replace("repaired_labels", repairs.current_labels(store))
-        return store.rows_written("repaired_labels")
-
-    sources = tables.versions("streets", "addresses", "areas", "lexicon", "territory_lists")
-    sources["corrections"] = store.files.fingerprint(corrections_path)
-    concurrently(
-        store.spark,
-        lambda: steps.run("repaired_addresses", repair_links, notes=tables.versions("addresses")),
-        lambda: steps.run("repaired_labels", repair_labels, notes=sources),
+
+    steps: Steps
+    tables: Tables
+    corrections_path: str | None = None
+    """Delimited text with element, faulty_label and correction. By default, the lexicon's are used."""
+
+    def run(self) -> DataFrame:
+        """Bring every table up to date, and return the three dictionaries."""
+        spark = self.steps.store.spark
+        self.repair()
+        concurrently(spark, self.list_entries, self.count_roles, self.index_words)
+        return union_all(map(self.steps.store.read, DICTIONARIES.values()))
+
+    def repair(self) -> None:
+        """Repair both the links and the labels."""
+        concurrently(self.steps.store.spark, self.repair_links, self.repair_labels)
+
+    def repair_links(self) -> None:
+        """Store ``repaired_addresses``."""
+
+        def repair() -> int:
+            repairs.repair_links(self.steps.store, self.tables.addresses, self.steps.edition)
+            return self.steps.store.rows_written("repaired_addresses")
+
+        self.steps.run("repaired_addresses", repair, notes=self.tables.versions("addresses"))
+
+    def repair_labels(self) -> None:
+        """Store ``repaired_labels``. A repair that has been undone is not made again."""
+        store, tables = self.steps.store, self.tables
+
+        def repair() -> int:
+            repairs.store_labels(store, entries.register_labels(tables.streets, tables.addresses))
+            repairs.fix_labels(store, self._corrections(), tables.lexicon, self.steps.edition)
+            store.replace(_LABELS, repairs.current_labels(store))
+            return store.rows_written(_LABELS)
+
+        notes = tables.versions("streets", "addresses", "lexicon")
+        notes["corrections"] = self.corrections_path and store.files.fingerprint(self.corrections_path)
+        self.steps.run(_LABELS, repair, notes=notes | {"undone": store.version(repairs.UNDONE)})
+
+    def describe_labels(self) -> None:
+        """Mine the lexicon, and store each repaired label's tags and short form in ``label_forms``."""
+        self.steps.tables("mined_lexicon", self._mined_lexicon, [_LABELS])
+        self.steps.table("label_forms", self._label_forms, ["mined_lexicon"])
+
+    def list_entries(self) -> None:
+        """Describe the labels, and store the dictionaries and each address's reference to them."""
+        self.describe_labels()
+        self.steps.tables("dictionaries", self._dictionaries, ["label_forms"])
+
+    def count_roles(self) -> None:
+        """Store the ranked ``word_roles``."""
+        roles = words.word_roles(entries.tagged_labels(self._labels))
+        self.steps.table("word_roles", lambda: words.rank_words(roles), [_LABELS])
+
+    def index_words(self) -> None:
+        """Store the ``word_index`` and the ``word_counts`` by territory."""
+        lists = edition(self.tables.territory_lists, self.steps.edition.year)
+        zones = words.zone_territories(self.tables.areas, listed_municipalities(lists))
+
+        def tables() -> dict[str, DataFrame]:
+            return {
+                "word_index": words.word_index(entries.label_dictionary(self._labels)),
+                "word_counts": words.word_counts_by_level(self._labels, zones),
+            }
+
+        notes = self.tables.versions("areas", "territory_lists")
+        self.steps.tables("word_tables", tables, [_LABELS], notes)
+
+    @property
+    def _labels(self) -> DataFrame:
+        return self.steps.store.read(_LABELS)
+
+    def _corrections(self) -> DataFrame:
+        if self.corrections_path is None:
+            return quality.manual_corrections(self.tables.lexicon)
+        parsed = read_delimited(self.steps.store.spark, self.corrections_path)
+        self.steps.store.replace("rejected_corrections", parsed.rejects)
+        return parsed.rows
+
+    def _mined_lexicon(self) -> dict[str, DataFrame]:
+        tagged, lexicon = materialize(entries.tagged_labels(self._labels)), self.tables.lexicon
+        streets = repairs.relabelled_streets(self.tables.streets, self._labels)
+        is_street = F.expr("element = 'STREET'")
+        street = learn_street_grammar(streets, lexicon, tagged.where(is_street))
+        complement = learn_complement_grammar(self.tables.addresses, street, tagged.where(~is_street))
+        return {
+            "street_keywords": street.keywords,
+            "street_word_usage": street.usage,
+            "complement_keywords": complement.keywords,
+            "complement_word_usage": complement.usage,
+            "context_exceptions": complement.exceptions,
+            "firstnames": mining.firstnames(streets, lexicon),
+        }
+
+    def _label_forms(self) -> DataFrame:
+        store = self.steps.store
+
+        def describe(element: str) -> DataFrame:
+            grammar = Grammar(
+                store.read(f"{element.lower()}_word_usage"),
+                store.read(f"{element.lower()}_keywords"),
+                store.read("context_exceptions"),
+            )
+            labels = self._labels.where(f"element = '{element}'")
+            if element == "STREET":
+                tagged = tag_streets(labels, grammar).selectExpr("*", "tags AS descriptors")
+                tagged = with_items(tagged.withColumn("words", text.words("entry")))
+                style = shortening.PLAIN_STREET
+            else:
+                tagged, style = tag_complements(labels, grammar), shortening.POSTAL_COMPLEMENT
+            tagged = materialize(tagged.select("entry", "tags", "items"))
+            short = shortening.shorten(shortening.plan_edits(tagged, grammar.keywords, style), style)
+            return tagged.join(short, "entry", "left").selectExpr(
+                f"'{element}' AS element", "entry", "tags", "short_label", "short_descriptors"
+            )
+
+        return union_all(
+            concurrently(store.spark, lambda: describe("STREET"), lambda: describe("COMPLEMENT"))
+        )
+
+    def _dictionaries(self) -> dict[str, DataFrame]:
+        rows = union_all([self._labels, entries.number_labels(self.tables.addresses)])
+        spellings = self._labels.groupBy(ENTRY_KEYS).agg(F.expr("count(DISTINCT label_id) spellings"))
+        distinct = (
+            rows.groupBy(ENTRY_KEYS)
+            .agg(F.expr("count(*) AS occurs"), F.expr("count(DISTINCT area_code) AS zones"))
+            .join(spellings, ENTRY_KEYS, "left")
+            .join(self.steps.store.read("label_forms"), ENTRY_KEYS, "left")
+            .fillna(1, ["spellings"])
+            .withColumn("word_count", F.array_size(text.words("entry")))
+        )
+        numbered = materialize(entries.numbered(distinct))
+        references = rows.join(numbered, ENTRY_KEYS)
+        references = references.select(*repairs.ADDRESS_KEYS, "entry_id", "publishable")
+        stored = {table: numbered.where(f"element = '{name}'") for name, table in DICTIONARIES.items()}
+        return {"dictionary_references": references, **stored}
+
+
+def element_view(
+    store: Warehouse, areas: DataFrame, element: str, live_only: bool = False
+) -> DataFrame:
+    """Each active street, house number or complement with its stored dictionary entry and its zone.
+
+    An unknown zone gives nulls. With ``live_only``, rows that are not publishable are left out.
+    """
+    references = store.read("dictionary_references").where(F.col("element") == element)
+    links = store.read("repaired_addresses")
+    links = links.select("address_code", "area_code", "street_code", "number_code")
+    zones = areas.select("area_code", "postcode", "municipality_code", "town_name", "former_name")
+    return (
+        (references.where("publishable") if live_only else references)
+        .join(store.read(DICTIONARIES[element]).drop("element"), "entry_id")
+        .join(links, "address_code")
+        .join(zones, "area_code", "left")
+        .select(
+            *repairs.ADDRESS_KEYS,
+            "entry",
+            "occurs",
+            "publishable",
+            "tags",
+            "short_label",
+            *links.columns[1:],
+            *zones.columns[1:],
+        )
     )
-    labels, inputs = store.read("repaired_labels"), ["repaired_labels"]
 
-    def describe_labels() -> None:
-        steps.tables("mined_lexicon", lambda: _mined_lexicon(labels, tables), inputs)
-        steps.table("label_forms", lambda: _label_forms(store, labels), ["mined_lexicon"])
 
-    concurrently(
-        store.spark,
-        describe_labels,
-        lambda: steps.tables("dictionaries", lambda: _dictionaries(labels, tables), inputs),
-        lambda: steps.tables("word_tables", lambda: _word_tables(labels, tables, vintage), inputs),
+def stored_register(store: Warehouse, tables: Tables) -> Register:
+    """The register as the last build repaired it, with its stored word statistics."""
+    labels = store.read(_LABELS)
+    version = {name: store.version(name) for name in (_LABELS, "repaired_addresses", "word_roles")}
+    return Register(
+        tables.areas,
+        repairs.relabelled_streets(tables.streets, labels),
+        repairs.with_complement_labels(store.read("repaired_addresses"), labels),
+        store.read("word_roles"),
+        version | tables.versions("areas", "streets"),
     )
-    return union_all(map(store.read, DICTIONARIES.values()))
 
 
 def index_words(
@@ -104,71 +254,3 @@ def train_street_tagger(store: Warehouse, training: DataFrame, held_out: DataFra
     )
     store.replace("street_tagger_accuracy", learning.accuracy_by_role(predictions))
     return predictions
-
-
-def _dictionaries(labels: DataFrame, tables: Tables) -> dict[str, DataFrame]:
-    rows = union_all([labels, entries.number_labels(tables.addresses)])
-    spellings = labels.groupBy(ENTRY_KEYS).agg(F.expr("count(DISTINCT label_id) AS spellings"))
-    distinct = (
-        rows.groupBy(ENTRY_KEYS)
-        .agg(F.expr("count(*) AS occurs"), F.expr("count(DISTINCT area_code) AS zones"))
-        .join(spellings, ENTRY_KEYS, "left")
-        .fillna(1, ["spellings"])
-        .withColumn("word_count", F.array_size(text.words("entry")))
-    )
-    numbered = materialize(entries.numbered(distinct))
-    references = rows.join(numbered, ENTRY_KEYS).select(*repairs.ADDRESS_KEYS, "entry_id")
-    stored = {table: numbered.where(f"element = '{name}'") for name, table in DICTIONARIES.items()}
-    return {"dictionary_references": references, **stored}
-
-
-def _word_tables(labels: DataFrame, tables: Tables, vintage: int) -> dict[str, DataFrame]:
-    municipalities = listed_municipalities(edition(tables.territory_lists, vintage))
-    zones = words.zone_territories(tables.areas, municipalities)
-    roles, counts = concurrently(
-        tables.spark,
-        lambda: words.rank_words(words.word_roles(entries.tagged_labels(labels))),
-        lambda: words.word_counts_by_level(labels, zones),
-    )
-    index = words.word_index(entries.label_dictionary(labels))
-    return {"word_index": index, "word_roles": roles, "word_counts": counts}
-
-
-def _mined_lexicon(labels: DataFrame, tables: Tables) -> dict[str, DataFrame]:
-    tagged = materialize(entries.tagged_labels(labels))
-    is_street = F.expr("element = 'STREET'")
-    street = learn_street_grammar(tables.streets, tables.lexicon, tagged.where(is_street))
-    complement = learn_complement_grammar(tables.addresses, street, tagged.where(~is_street))
-    return {
-        "street_keywords": street.keywords,
-        "street_word_usage": street.usage,
-        "complement_keywords": complement.keywords,
-        "complement_word_usage": complement.usage,
-        "context_exceptions": complement.exceptions,
-        "firstnames": mining.firstnames(tables.streets, tables.lexicon),
-    }
-
-
-def _label_forms(store: Warehouse, labels: DataFrame) -> DataFrame:
-    """Each label's computed ``tags``, and its short form if it needs one."""
-
-    def describe(element: str, tag: Callable[..., DataFrame], style: shortening.Style) -> DataFrame:
-        grammar = Grammar(
-            store.read(f"{element.lower()}_word_usage"),
-            store.read(f"{element.lower()}_keywords"),
-            store.read("context_exceptions"),
-        )
-        tagged = tag(labels.where(f"element = '{element}'"), grammar)
-        tagged = materialize(tagged.select("entry", "tags", "items"))
-        short = shortening.shorten(shortening.plan_edits(tagged, grammar.keywords, style), style)
-        return tagged.join(short, "entry", "left").selectExpr(
-            f"'{element}' AS element", "entry", "tags", "short_label", "short_descriptors"
-        )
-
-    return union_all(
-        concurrently(
-            store.spark,
-            lambda: describe("STREET", tag_streets, shortening.POSTAL_STREET),
-            lambda: describe("COMPLEMENT", tag_complements, shortening.POSTAL_COMPLEMENT),
-        )
-    )

@@ -1,8 +1,8 @@
 """Repair the register's labels and links, with a history from which label repairs can be undone.
 
-``labels`` holds each distinct label of the register under an id, and ``label_references`` the id of
-each address's label. A repair changes a label's text and keeps its id, so labels that become equal
-can still be told apart.
+``labels`` holds each distinct label of the register under an id, with its ``source_entry`` and its
+present ``entry``, and ``label_references`` the id of each address's label. A repair changes the
+entry and keeps the id, so labels that become equal can still be told apart. Ids outlast rebuilds.
 """
 
 from datetime import date
@@ -20,9 +20,15 @@ from waymark.operators.dictionary.entries import (
     numbered,
 )
 from waymark.operators.ranking import first_rows
+from waymark.operators.updates import update_where
+from waymark.plans.publishing import Publication, publish
 from waymark.sources.warehouse import DELETED, Warehouse
 
 ADDRESS_KEYS = ["element", "address_code"]
+UNDONE = "undone_fixes"
+
+_SOURCE_KEYS = ["element", "source_entry"]
+_LABELS = Publication("labels", tuple(_SOURCE_KEYS), "label_id", keeps_history=False, deletes=False)
 _HISTORY_KEYS = [*ADDRESS_KEYS, "labels_version"]
 
 
@@ -31,14 +37,21 @@ class RepairMismatch(RuntimeError):
 
 
 def store_labels(store: Warehouse, labels: DataFrame) -> DataFrame:
-    """Replace ``labels`` and ``label_references`` by the register's own, and return the former.
+    """Bring ``labels`` and ``label_references`` up to date with the register; return the former.
 
-    The labels get new ids, so the history of repairs to the previous ones starts afresh.
+    A known label keeps its id and its repairs, even while no address bears it.
     """
-    if store.exists("label_history"):
-        store.replace("label_history", store.read("label_history").limit(0))
-    stored = store.replace("labels", numbered(label_dictionary(labels), "label_id"))
-    store.replace("label_references", labels.join(stored.drop("occurs"), ENTRY_KEYS).drop("entry"))
+    counts = label_dictionary(labels).selectExpr("element", "entry AS source_entry", "entry", "occurs")
+    if store.exists("labels"):
+        known = store.read("labels").selectExpr(*_SOURCE_KEYS, "entry AS present")
+        snapshot = counts.join(known, _SOURCE_KEYS, "full").selectExpr(
+            *_SOURCE_KEYS, "coalesce(present, entry) AS entry", "coalesce(occurs, 0) AS occurs"
+        )
+        stored = publish(store, _LABELS, snapshot).table
+    else:
+        stored = store.replace("labels", numbered(counts, "label_id"))
+    ids = stored.selectExpr("element", "source_entry AS entry", "label_id")
+    store.replace("label_references", labels.join(ids, ENTRY_KEYS).drop("entry"))
     return stored
 
 
@@ -54,25 +67,32 @@ def detect_faults(store: Warehouse, dictionary: DataFrame, lexicon: DataFrame) -
 
 
 def fix_labels(
-    store: Warehouse, corrections: DataFrame, lexicon: DataFrame, as_of: date
+    store: Warehouse, corrections: DataFrame, lexicon: DataFrame, as_of: date, redo: bool = False
 ) -> DataFrame:
     """Repair the stored ``labels``, with a before-image per affected address in ``label_history``.
 
-    Returns every faulty label with its repair.
+    Returns every faulty source label with its repair. Repairs start from the source, so repeating
+    them changes nothing. Those that were undone are made again only with ``redo``.
     """
     labels, version = store.read("labels"), store.version("labels")
+    sources = labels.where("occurs > 0").selectExpr(
+        "element", "source_entry AS entry", "occurs", "label_id", "struct(*) AS stored"
+    )
+    fixes = quality.fix_faults(detect_faults(store, sources, lexicon), corrections, lexicon)
+    is_due = F.expr("fixed_label != stored.entry")
+    if store.exists(UNDONE) and not redo:
+        fixes, is_due = fixes.join(store.read(UNDONE), "label_id", "left"), is_due & F.isnull("undone")
     fixes, found = materialize_measured(
-        quality.fix_faults(detect_faults(store, labels, lexicon), corrections, lexicon),
-        rows=F.expr("coalesce(sum(if(changed, occurs, 0)), 0)"),
+        fixes.withColumn("is_due", is_due), rows=F.expr("coalesce(sum(if(is_due, occurs, 0)), 0)")
     )
     if not found["rows"]:
         return fixes
 
-    changed = fixes.where("changed")
+    changed = fixes.where("is_due")
     images = changed.select(
         "label_id",
         "faults",
-        before_image(F.struct(*labels.columns)),
+        before_image("stored"),
         F.lit(version).alias("labels_version"),
         F.lit(as_of).alias("changed_on"),
     )
@@ -89,7 +109,10 @@ def fix_labels(
 
 
 def undo_label_fixes(store: Warehouse, fault: str) -> None:
-    """Restore each label that had this fault from its latest before-image, and remove that."""
+    """Restore each label that had this fault from its latest before-image, and remove that.
+
+    The labels are listed in ``undone_fixes``, so that a rebuild leaves them as they are.
+    """
     if fault not in quality.FAULTS:
         raise ValueError(f"{fault} is not one of {quality.FAULTS}")
     if not store.exists("label_history"):
@@ -97,54 +120,119 @@ def undo_label_fixes(store: Warehouse, fault: str) -> None:
     history = store.read("label_history").where(f"find_in_set('{fault}', faults) > 0")
     latest = materialize(first_rows(history, ["label_id"], [F.desc("labels_version")]))
     image = F.from_json("before_image", store.read("labels").schema)
+    store.merge(UNDONE, latest.select("label_id", F.lit(fault).alias("undone")), ["label_id"])
     store.merge("labels", latest.select(image.alias("image")).select("image.*"), ["label_id"])
     used = history.join(latest, ["label_id", "labels_version"], "left_semi")
     removals = used.selectExpr(*_HISTORY_KEYS, f"true AS {DELETED}")
     store.merge("label_history", removals, _HISTORY_KEYS)
 
 
+def relabelled_streets(streets: DataFrame, labels: DataFrame) -> DataFrame:
+    """The streets with the names that ``labels`` gives them, and all else unchanged."""
+    names = labels.where("element = 'STREET'").selectExpr("address_code AS street_code", "entry")
+    named = streets.join(names, "street_code", "left")
+    return named.withColumn("street_name", F.coalesce("entry", "street_name")).drop("entry")
+
+
+def with_complement_labels(addresses: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add each complement's ``label`` as one column, since a repair can span its building groups."""
+    texts = labels.where("element = 'COMPLEMENT'").select("address_code", "entry")
+    labelled = addresses.join(texts, "address_code", "left")
+    return labelled.withColumn("label", F.coalesce("entry", complement_label())).drop("entry")
+
+
 def propagate_fixes(store: Warehouse, streets: DataFrame, addresses: DataFrame) -> None:
     """Write ``repaired_streets`` and ``repaired_complements``, which bear the stored labels.
 
-    A repair can span a complement's building groups, so complements get it as one ``label`` column.
+    A row whose label changes also gets that label's roles and short form from ``label_forms``.
     """
-    labels = current_labels(store)
-    names = labels.where("element = 'STREET'").selectExpr("address_code AS street_code", "entry")
-    named = streets.join(names, "street_code", "left")
-    named = named.withColumn("street_name", F.coalesce("entry", "street_name")).drop("entry")
+    labels, forms = current_labels(store), store.read("label_forms")
+    street_forms = forms.where("element = 'STREET'").withColumnRenamed("entry", "street_name")
+    named = relabelled_streets(streets.selectExpr("*", "street_name AS was"), labels)
+    fresh = {"descriptors": "coalesce(tags, '')", "short_name": "coalesce(short_label, street_name)"}
+    named = update_where(named.join(street_forms, "street_name", "left"), "street_name != was", fresh)
+
+    complements = addresses.where("address_level = 'COMPLEMENT'")
+    complement_forms = forms.where("element = 'COMPLEMENT'").withColumnRenamed("entry", "label")
+    labelled = with_complement_labels(complements, labels).join(complement_forms, "label", "left")
+    roles = F.when(F.col("label") != complement_label(), F.expr(fresh["descriptors"]))
+    roles = roles.otherwise(F.array_join("building.descriptors", "")).alias("descriptors")
+    store.replace_all(
+        {
+            "repaired_streets": named.select(streets.columns),
+            "repaired_complements": labelled.select(*addresses.columns, "label", roles, "short_label"),
+        }
+    )
 
-    texts = labels.where("element = 'COMPLEMENT'").select("address_code", "entry")
-    labelled = addresses.where("address_level = 'COMPLEMENT'").join(texts, "address_code", "left")
-    labelled = labelled.withColumn("label", F.coalesce("entry", complement_label())).drop("entry")
-    store.replace_all({"repaired_streets": named, "repaired_complements": labelled})
+
+def repair_descriptors(
+    store: Warehouse, streets: DataFrame, as_of: date, copy: bool = False
+) -> DataFrame:
+    """Return where the register's descriptors and street types disagree with ``label_forms``.
+
+    Before-images that ``descriptor_history`` does not hold yet are added to it. With ``copy``,
+    ``repaired_streets`` gets the repaired names with the computed descriptors and types.
+    """
+    labels, keys = current_labels(store), [*ADDRESS_KEYS, "fault", "before_image"]
+    faults = materialize(quality.descriptor_faults(labels, store.read("label_forms"), streets))
+    image = before_image(F.struct("entry", F.col("old_value").alias("value")))
+    images = faults.select(*keys[:-1], image, F.lit(as_of).alias("changed_on"))
+    known = store.read_or_empty("descriptor_history", images)
+    fresh = materialize(images.join(known, keys, "left_anti"))
+    if copy:
+        changes = faults.where("element = 'STREET'").groupBy(F.expr("address_code AS street_code"))
+        changes = changes.agg(F.expr("map_from_entries(collect_list(struct(fault, new_value))) new"))
+        fixed, counts = materialize_measured(
+            relabelled_streets(streets, labels)
+            .selectExpr("*", "struct(descriptors, street_type) AS was")
+            .join(changes, "street_code", "left")
+            .transform(_take_new, "DESCRIPTORS", "descriptors")
+            .transform(_take_new, "TYPE", "street_type"),
+            descriptors=F.expr("count_if(descriptors != was.descriptors)"),
+            types=F.expr("count_if(NOT street_type <=> was.street_type)"),
+        )
+        recorded = images.where("element = 'STREET'").join(known.unionByName(fresh), keys, "left_semi")
+        _require_agreement(fixed=sum(counts.values()), recorded=recorded.count())
+    store.append("descriptor_history", fresh)
+    if copy:
+        store.replace("repaired_streets", fixed.select(streets.columns))
+    return faults
 
 
 def repair_links(store: Warehouse, addresses: DataFrame, as_of: date) -> DataFrame:
     """Write ``repaired_addresses``, with complements on their number's street; return the moves.
 
-    Before-images that ``link_history`` does not hold yet are added to it.
+    Before-images that ``link_history`` does not hold yet are added to it. Nothing is kept unless
+    each complement found has exactly one changed row, and that row's image will be in the history.
     """
     moves, found = materialize_counted(quality.misplaced_complements(addresses))
     moving = addresses.join(moves.select("address_code", "new_street_code"), "address_code")
     changes = {
         "before_image": before_image(F.struct(*addresses.columns)),
+        "is_changed": F.expr("street_code != new_street_code"),
         "street_code": F.col("new_street_code"),
         "parent_code": F.expr("if(parent_code = street_code, new_street_code, parent_code)"),
         "changed_on": F.lit(as_of),
     }
-    moved, counts = materialize_measured(
-        moving.withColumns(changes), fixed=F.count("street_code"), recorded=F.count("before_image")
-    )
-    _require_agreement(found=found, **counts)
+    moved, fixed = materialize_counted(moving.withColumns(changes), "is_changed")
 
-    images = moved.select("address_code", "before_image", "changed_on")
+    keys = ["address_code", "before_image"]
+    images = moved.select(*keys, "changed_on").distinct()
     known = store.read_or_empty("link_history", images)
-    store.append("link_history", images.join(known, ["address_code", "before_image"], "left_anti"))
+    fresh = materialize(images.join(known, keys, "left_anti"))
+    recorded = known.unionByName(fresh).join(moved, keys, "left_semi").count()
+    _require_agreement(found=found, fixed=fixed, recorded=recorded)
+
+    store.append("link_history", fresh)
     untouched = addresses.join(moves, "address_code", "left_anti")
     store.replace("repaired_addresses", untouched.union(moved.select(untouched.columns)))
     return moves
 
 
+def _take_new(streets: DataFrame, fault: str, column: str) -> DataFrame:
+    return update_where(streets, f"map_contains_key(new, '{fault}')", {column: f"new['{fault}']"})
+
+
 def _require_agreement(**counts: int) -> None:
     if len(set(counts.values())) > 1:
         raise RepairMismatch(", ".join(f"{count} rows {what}" for what, count in counts.items()))

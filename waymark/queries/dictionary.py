@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waymark.execution import union_all
 from waymark.operators.dictionary import mining, words
 from waymark.operators.dictionary.entries import (
     ENTRY_KEYS,
@@ -15,8 +16,9 @@ from waymark.operators.dictionary.entries import (
 from waymark.operators.dictionary.grammar import learn_street_grammar
 from waymark.operators.dictionary.numbering import greatest_gap
 from waymark.operators.territory.sources import edition, listed_municipalities
-from waymark.plans.dictionaries import index_words
-from waymark.queries import VINTAGE
+from waymark.plans.dictionaries import DICTIONARIES, DictionaryBuild, element_view, index_words
+from waymark.plans.steps import Steps
+from waymark.queries import REGISTER_DATE, VINTAGE
 from waymark.sources.tables import Tables
 from waymark.sources.warehouse import Warehouse
 
@@ -102,3 +104,12 @@ def greatest_number_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         "active AND address_level = 'HOUSENUMBER' AND street_code IS NOT NULL"
     )
     return greatest_gap(numbers, ["street_code"], "housenumber")
+
+
+def element_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active street, house number and complement with its repaired entry, roles and zone."""
+    store, tables = Warehouse.scratch(spark), Tables(spark, data_dir)
+    build = DictionaryBuild(Steps(store, REGISTER_DATE), tables)
+    build.repair()
+    build.list_entries()
+    return union_all(element_view(store, tables.areas, element) for element in DICTIONARIES)

@@ -11,8 +11,9 @@ from waymark.operators.dictionary.grammar import (
     learn_complement_grammar,
     learn_street_grammar,
 )
+from waymark.operators.dictionary.words import rank_words, word_roles
 from waymark.operators.labels import cleaning, items, keywords, shortening, tagging
-from waymark.operators.labels.shortening import PLAIN_STREET, POSTAL_COMPLEMENT
+from waymark.operators.labels.shortening import PLAIN_STREET, POSTAL_COMPLEMENT, READABLE_STREET
 from waymark.operators.territory.sources import edition, listed_municipalities
 from waymark.plans.dictionaries import street_plans, train_street_tagger
 from waymark.queries import VINTAGE
@@ -63,7 +64,7 @@ def tag_complements(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     labels = complement_labels(tables.addresses)
     tagged = tagging.tag_complements(labels, _complement_grammar(tables))
-    return tagged.drop("items").withColumnRenamed("entry", "complement")
+    return tagged.drop("items", "word_groups").withColumnRenamed("entry", "complement")
 
 
 def split_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +86,17 @@ def shorten_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortened.selectExpr("entry AS street_name", "short_label", "short_descriptors", "fits")
 
 
+def shorten_readably(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long street names in 32 characters from their computed roles, sparing rare titles."""
+    tables = Tables(spark, data_dir)
+    labels, style = street_labels(tables.streets), READABLE_STREET
+    grammar = learn_street_grammar(tables.streets, tables.lexicon)
+    tagged = materialize(tagging.tag_streets(shortening.too_long(labels, style.width), grammar))
+    ranks = rank_words(word_roles(tagged_labels(labels)))
+    shortened = shortening.shorten(shortening.plan_edits(tagged, grammar.keywords, style, ranks), style)
+    return shortened.selectExpr("entry AS street_name", "short_label", "short_descriptors", "fits")
+
+
 def split_short_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short form of each long street name, in segments of one role."""
     short = shorten_labels(spark, data_dir).where("short_label != ''")

@@ -2,14 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waymark.execution import materialize
 from waymark.operators import quality
-from waymark.operators.dictionary.entries import label_dictionary, register_labels, street_labels
-from waymark.operators.dictionary.grammar import learn_street_grammar
+from waymark.operators.dictionary.entries import (
+    complement_labels,
+    label_dictionary,
+    register_labels,
+    street_labels,
+)
+from waymark.operators.dictionary.grammar import learn_complement_grammar, learn_street_grammar
 from waymark.operators.labels.shortening import PLAIN_STREET, shorten
-from waymark.operators.labels.tagging import tag_streets
+from waymark.operators.labels.tagging import tag_complements, tag_streets
 from waymark.plans import repairs
-from waymark.plans.dictionaries import street_plans
+from waymark.plans.dictionaries import DictionaryBuild, street_plans
 from waymark.plans.reports import export
+from waymark.plans.steps import Steps
 from waymark.queries import REGISTER_DATE
 from waymark.sources.tables import Tables
 from waymark.sources.warehouse import Warehouse
@@ -52,7 +59,7 @@ def undo_label_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def propagate_label_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every street and complement with its label once the repairs have been passed on to them."""
     store, tables = Warehouse.scratch(spark), Tables(spark, data_dir)
-    _repair_labels(store, tables)
+    _describe_labels(store, tables)
     repairs.propagate_fixes(store, tables.streets, tables.addresses)
     streets = store.read("repaired_streets").selectExpr(
         "'STREET' AS element", "street_code AS address_code", "street_name AS label"
@@ -61,6 +68,13 @@ def propagate_label_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return streets.union(complements.selectExpr("'COMPLEMENT'", "address_code", "label"))
 
 
+def repair_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The descriptors and street types that disagree with a new tagging of the repaired labels."""
+    store, tables = Warehouse.scratch(spark), Tables(spark, data_dir)
+    _describe_labels(store, tables)
+    return repairs.repair_descriptors(store, tables.streets, REGISTER_DATE)
+
+
 def repair_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complements that were moved to their house number's own street."""
     addresses = Tables(spark, data_dir).addresses
@@ -76,6 +90,16 @@ def audit_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return export(Warehouse.scratch(spark), "tag_audit", report)
 
 
+def audit_complement_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the computed roles and groups of complement words differ from the register's own."""
+    tables = Tables(spark, data_dir)
+    street_grammar = learn_street_grammar(tables.streets, tables.lexicon)
+    grammar = learn_complement_grammar(tables.addresses, street_grammar)
+    tagged = materialize(tag_complements(complement_labels(tables.addresses), grammar))
+    report = quality.audit_complement_tags(tables.addresses, tagged)
+    return export(Warehouse.scratch(spark), "complement_tag_audit", report)
+
+
 def align_short_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each item of a long street name in the register's short form and in ours."""
     tables = Tables(spark, data_dir)
@@ -86,3 +110,9 @@ def _repair_labels(store: Warehouse, tables: Tables) -> DataFrame:
     repairs.store_labels(store, register_labels(tables.streets, tables.addresses))
     corrections = quality.manual_corrections(tables.lexicon)
     return repairs.fix_labels(store, corrections, tables.lexicon, REGISTER_DATE)
+
+
+def _describe_labels(store: Warehouse, tables: Tables) -> None:
+    build = DictionaryBuild(Steps(store, REGISTER_DATE), tables)
+    build.repair_labels()
+    build.describe_labels()
