@@ -1,27 +1,61 @@
 """Lineage from other sources: lists of mergers, and the zones' former codes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import materialize, union_all
+from waymark.execution import materialize
+from waymark.functions.lexical import lookup
 from waymark.operators.graph import follow_chains
+from waymark.operators.lineage.paths import follow_paths
+
+# The two islands that left Guadeloupe and got new codes, and the code for places abroad.
+RECODED = {"97123": "97701", "97127": "97801"}
+ABROAD = "99999"
+
 
+def chain_feeds(
+    starts: DataFrame, overrides: DataFrame, official: DataFrame, mergers: DataFrame
+) -> DataFrame:
+    """Follow each distinct ``start_code`` from its ``start_date`` through three sources in turn.
 
-def feed_events(feed: DataFrame) -> DataFrame:
-    """Records of ``effective``, ``new_code`` and ``old_codes`` as one event per old code."""
-    return feed.selectExpr(
-        "32 AS event_kind",
-        "effective",
-        "explode(old_codes) AS code_before",
-        "new_code AS code_after",
+    ``overrides`` give some start codes an ``end_code`` and a ``weight`` outright. The others follow
+    the ``official`` events, and unless these delete them, then the ``mergers`` that are more recent
+    than any official event. Each end has the most steps that its paths take in either feed.
+    """
+    official = materialize(official)
+    covered = official.agg(F.max("effective")).first()[0]
+    paths = follow_paths(starts.join(overrides, "start_code", "left_anti"), official, date.max)
+    later = follow_mergers(mergers.where(F.col("effective") > covered) if covered else mergers)
+    later = later.selectExpr("start_code end_code", "false deleted", "end_code onward", "mergers")
+    followed = (
+        paths.join(later, ["end_code", "deleted"], "left")
+        .groupBy("start_code", F.expr("coalesce(onward, end_code) AS end_code"))
+        .agg(
+            F.expr("sum(weight) AS weight"),
+            F.expr("max(steps) AS official_steps"),
+            F.expr("coalesce(max(mergers), 0) AS list_steps"),
+            F.lit(False).alias("overridden"),
+        )
     )
+    imposed = overrides.join(starts, "start_code", "left_semi")
+    return followed.union(imposed.selectExpr("start_code", "end_code", "weight", "0", "0", "true"))
 
 
-def chain_feeds(official: DataFrame, supplement: DataFrame) -> DataFrame:
-    """The official events, and those of another feed for the dates that they do not yet cover."""
-    covered = official.select(F.max("effective")).scalar()
-    later = supplement.where(F.coalesce(F.col("effective") > covered, F.lit(True)))
-    return union_all([official, later])
+def fixed_successors(codes: DataFrame, cities: DataFrame) -> DataFrame:
+    """The overrides of the start codes that no feed describes: ``RECODED`` ones, which move whole,
+    and ``ABROAD`` and the ``cities`` made of boroughs, which are no municipalities and weigh 0.
+    """
+    whole_cities = cities.toDF("start_code").distinct().withColumn("is_city", F.lit(True))
+    return (
+        codes.join(whole_cities, "start_code", "left")
+        .withColumn("recoded", lookup("start_code", RECODED))
+        .where(f"recoded IS NOT NULL OR is_city OR start_code = '{ABROAD}'")
+        .selectExpr(
+            "start_code", "coalesce(recoded, start_code) end_code", "double(recoded IS NOT NULL) weight"
+        )
+    )
 
 
 def follow_mergers(mergers: DataFrame) -> DataFrame:

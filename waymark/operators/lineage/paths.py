@@ -74,6 +74,19 @@ def follow_codes(
     share of the start that arrives, split equally at each branching and 0 if a path is ``deleted``.
     ``steps`` is the longest of the ``paths``, and ``name`` and ``remembered`` are as they end. An
     optional ``start_memory`` column gives a code to remember from the start.
+    """
+    ends = follow_paths(starts, events, target, direction).groupBy(*starts.columns, "end_code")
+    return ends.agg(
+        *_path_totals(),
+        F.expr("bool_or(deleted) AS deleted"),
+        F.expr("min(remembered) AS remembered"),
+    )
+
+
+def follow_paths(
+    starts: DataFrame, events: DataFrame, target: date, direction: Direction = FORWARD
+) -> DataFrame:
+    """As ``follow_codes``, but paths that reach one code in different states stay apart.
 
     All paths advance together, one change of code per pass, and paths in the same state are merged.
     """
@@ -102,12 +115,7 @@ def follow_codes(
         paths, unfinished = materialize_counted(timeline.plan_next(merged), "next IS NOT NULL")
         finished.append(paths.where("next IS NULL"))
         paths = paths.where("next IS NOT NULL")
-    ends = union_all(finished).groupBy(*keys, F.expr("code AS end_code"))
-    return ends.agg(
-        *_path_totals(),
-        F.expr("bool_or(deleted) AS deleted"),
-        F.expr("min(remembered) AS remembered"),
-    )
+    return union_all(finished).withColumnRenamed("code", "end_code")
 
 
 class _Timeline:

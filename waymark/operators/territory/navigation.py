@@ -5,21 +5,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import materialize
+from waymark.execution import materialize, union_all
 from waymark.operators.territory.levels import FRANCE, LevelGraph
 from waymark.operators.territory.rollup import TERRITORY_KEYS, at_every_level, roll_up
 
 LINK_KEYS = ["child_level", "child_code", "parent_level", "parent_code"]
+DIRECTIONS = ("SELF", "UP", "DOWN")
 
 
-def select_territories(
-    territories: DataFrame, level: str, codes: Sequence[str] | DataFrame | None = None
+def navigate(
+    selections: DataFrame,
+    territories: DataFrame,
+    links: DataFrame,
+    directions: Sequence[str] = DIRECTIONS,
+    levels: Sequence[str] = tuple(FRANCE.levels),
 ) -> DataFrame:
-    """The territories of a level, or those among a list or one-column table of ``codes``."""
-    selected = territories.where(F.col("territory_level") == level)
-    if isinstance(codes, DataFrame):
-        return selected.join(codes.toDF("territory_code"), "territory_code", "left_semi")
-    return selected if codes is None else selected.where(F.col("territory_code").isin(*codes))
+    """The ``territories`` of some ``levels`` that are chosen, or lie above or below chosen ones.
+
+    ``selections`` lists chosen levels and codes, and its other columns tell one selection from
+    another. Unknown and repeated choices add nothing. Each row has its ``direction``, and the number
+    of chosen territories that it is ``reached_from``.
+    """
+    if not directions or set(directions) - set(DIRECTIONS):
+        raise ValueError(f"directions must be among {DIRECTIONS}")
+    chosen = selections.distinct().join(territories, TERRITORY_KEYS, "left_semi")
+    closure, ancestor = materialize(ancestry(links)), ["ancestor_level", "ancestor_code"]
+    ways = {
+        "SELF": territories.select(*TERRITORY_KEYS, *TERRITORY_KEYS),
+        "UP": closure.select(*TERRITORY_KEYS, *ancestor),
+        "DOWN": closure.select(*ancestor, *TERRITORY_KEYS),
+    }
+    moves = union_all(
+        ways[way].toDF(*TERRITORY_KEYS, "level", "code").withColumn("direction", F.lit(way))
+        for way in dict.fromkeys(directions)
+    )
+    keys = selections.drop(*TERRITORY_KEYS).columns
+    reached = chosen.join(moves.where(F.col("level").isin(*levels)), TERRITORY_KEYS)
+    reached = reached.groupBy(*keys, "level", "code", "direction").count()
+    reached = reached.toDF(*keys, *TERRITORY_KEYS, "direction", "reached_from")
+    details = territories.drop(*TERRITORY_KEYS).columns
+    return reached.join(territories, TERRITORY_KEYS).select(*reached.columns, *details)
 
 
 def territory_links(base: DataFrame, graph: LevelGraph = FRANCE) -> DataFrame:

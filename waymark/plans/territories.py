@@ -14,10 +14,17 @@ from waymark.operators.lineage import updating
 from waymark.operators.lineage.events import conform_events, merger_members, municipality_events
 from waymark.operators.territory import altitudes, building
 from waymark.operators.territory.levels import FRANCE
+from waymark.operators.territory.overrides import impose_names, impose_parents
 from waymark.operators.territory.rollup import TERRITORY_KEYS, infer_parents, roll_up
 from waymark.operators.territory.sources import conform_hierarchy, edition, listed_municipalities
 from waymark.plans.loading import load_postal_hierarchy
-from waymark.plans.publishing import Publication, Published, publish, publish_territories
+from waymark.plans.publishing import (
+    Publication,
+    Published,
+    publish,
+    publish_links,
+    publish_territories,
+)
 from waymark.plans.steps import Steps
 from waymark.sources.pages import extract_altitudes
 from waymark.sources.tables import Tables
@@ -26,6 +33,7 @@ from waymark.sources.warehouse import DELETED, Warehouse
 # The atlas describes the municipalities as they were on this date.
 ATLAS_DATE = date(2009, 1, 1)
 ARCHIVE_MARK = "_A_"
+IMPOSED_BASE = "imposed_base_territories"
 
 _SOURCES = ("current_territory_lists", "current_boundaries", "postal_territories")
 
@@ -127,11 +135,20 @@ def refresh_base(store: Warehouse, lists: DataFrame, sites: DataFrame, as_of: da
 
 
 def build_territories(
-    steps: Steps, tables: Tables, mode: BuildMode = BuildMode.CREATE
+    steps: Steps, tables: Tables, mode: BuildMode = BuildMode.CREATE, overrides: bool = False
 ) -> DataFrame:
-    """Build ``territories``, stored by level, with each one's ``parents`` and known altitudes."""
+    """Build ``territories``, stored by level, with each one's ``parents`` and known altitudes.
+
+    With ``overrides``, they are built from ``imposed_base_territories``, which has the hand-kept
+    parents, and get the hand-kept names. The official base table stays as it is.
+    """
     store = steps.store
-    base = build_base(steps, tables, mode)
+    base, inputs = build_base(steps, tables, mode), [*_SOURCES, "base_territories"]
+    if overrides:
+        imposed = impose_parents(base, tables.territory_overrides)
+        notes = tables.versions("territory_overrides")
+        base = steps.table(IMPOSED_BASE, lambda: imposed, ["base_territories"], notes)
+        inputs.append(IMPOSED_BASE)
 
     def build() -> int:
         lists, boundaries = store.read("current_territory_lists"), store.read("current_boundaries")
@@ -142,25 +159,35 @@ def build_territories(
             .toDF(*TERRITORY_KEYS, "parents")
         )
         territories = building.all_territories(base, lists, boundaries, tables.lexicon)
+        if overrides:
+            territories = impose_names(territories, tables.territory_overrides)
         _store_territories(store, territories.join(parents, TERRITORY_KEYS, "left"))
         return store.rows_written("territories")
 
-    steps.run("territories", build, [*_SOURCES, "base_territories"], tables.versions("lexicon"))
+    steps.run("territories", build, inputs, tables.versions("lexicon") | {"overrides": overrides})
     return store.read("territories")
 
 
 def release_territories(
-    steps: Steps, tables: Tables, mode: BuildMode = BuildMode.CREATE
+    steps: Steps, tables: Tables, mode: BuildMode = BuildMode.CREATE, overrides: bool = False
 ) -> Published:
-    """Build the country's territories, then publish them."""
-    return publish_territories(steps.store, build_territories(steps, tables, mode), steps.edition)
+    """Build the country's territories, then publish them and their links."""
+    territories = build_territories(steps, tables, mode, overrides)
+    base = steps.store.read(IMPOSED_BASE if overrides else "base_territories")
+    publish_links(steps.store, base, steps.edition)
+    return publish_territories(steps.store, territories, steps.edition)
 
 
 def municipality_altitudes(tables: Tables, municipalities: DataFrame, vintage: int) -> DataFrame:
-    """The altitude ranges that the manual values and fetched pages give these municipalities."""
+    """The altitude ranges that the manual values and fetched pages give these municipalities.
+
+    Only their own pages, and those of the municipalities they have absorbed, are parsed.
+    """
     members = merger_members(current_events(tables), ATLAS_DATE)
     members = members.where(F.col("effective") <= date(vintage, 1, 1))
-    pages = extract_altitudes(tables.downloads)
+    codes = municipalities.select("municipality_code")
+    subjects = codes.union(members.join(codes, "municipality_code").select("member_code"))
+    pages = extract_altitudes(tables.downloads.join(subjects.toDF("subject"), "subject", "left_semi"))
     return altitudes.altitude_ranges(municipalities, pages, members, tables.lexicon)
 
 

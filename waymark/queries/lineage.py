@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymark.execution import materialize
 from waymark.operators.lineage import events, feeds, paths, updating
 from waymark.operators.territory.sources import edition, listed_municipalities
 from waymark.plans import territories
@@ -19,6 +20,9 @@ from waymark.queries import (
 from waymark.sources.tables import Tables
 from waymark.sources.warehouse import Warehouse
 
+CHAIN_START = date(2000, 1, 1)
+OFFICIAL_FEED_END = date(2020, 1, 1)
+
 
 def codes_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that each changed municipality of 2009 has become, with weights."""
@@ -32,9 +36,21 @@ def codes_backward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def codes_by_merger_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each merged code ends up according to a feed that knows only mergers."""
-    in_period = (F.col("effective") > HISTORY_START) & (F.col("effective") <= GEOGRAPHY_DATE)
-    mergers = current_events(Tables(spark, data_dir)).where("event_kind IN (31, 32, 33)")
-    return feeds.follow_mergers(mergers.where(in_period))
+    return feeds.follow_mergers(_merger_list(current_events(Tables(spark, data_dir))))
+
+
+def chain_code_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every code of 2000 through fixed overrides, the official feed and then the merger list."""
+    tables = Tables(spark, data_dir)
+    changes, lists = materialize(current_events(tables)), tables.territory_lists
+    listed = lists.where("territory_level = 'COM'").select("territory_code")
+    codes = changes.selectExpr("code_before AS start_code").union(listed).distinct()
+    return feeds.chain_feeds(
+        codes.withColumn("start_date", F.lit(CHAIN_START)),
+        feeds.fixed_successors(codes, lists.select("city_code")),
+        changes.where(F.col("effective") <= OFFICIAL_FEED_END),
+        _merger_list(changes),
+    )
 
 
 def resolve_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +104,11 @@ def restate_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return territories.restate_measures(store, "census", ["population"], changes, GEOGRAPHY_DATE)
 
 
+def _merger_list(changes: DataFrame) -> DataFrame:
+    in_period = (F.col("effective") > HISTORY_START) & (F.col("effective") <= GEOGRAPHY_DATE)
+    return changes.where("event_kind IN (31, 32, 33)").where(in_period)
+
+
 def _follow_all(
     tables: Tables, start: date, target: date, direction: paths.Direction
 ) -> DataFrame:

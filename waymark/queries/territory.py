@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from waymark.execution import materialize, materialize_all
 from waymark.operators.territory import altitudes, building, measures, navigation, sources
+from waymark.operators.territory.overrides import NAMED_LEVELS
 from waymark.operators.territory.rollup import TERRITORY_KEYS, at_every_level, infer_parents
 from waymark.operators.territory.sources import edition
 from waymark.plans import loading, territories
@@ -15,6 +16,8 @@ from waymark.queries import EDITION, PREVIOUS_EDITION, PREVIOUS_VINTAGE, VINTAGE
 from waymark.sources.tables import Tables
 from waymark.sources.warehouse import Warehouse
 
+TYPED_LEVELS = {"CP": "postcode", "COM": "municipality_code"}
+
 # Conversions upward, downward and across the branches of the hierarchy.
 CONVERSIONS = (
     ("COM", "REG"),
@@ -49,6 +52,19 @@ def build_territories(spark: SparkSession, data_dir: str) -> DataFrame:
     return built.select(*TERRITORY_KEYS, "territory_name", "legal_form", "population", "zones")
 
 
+def override_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone's parents and their names once the hand-kept ones have been imposed."""
+    store = Warehouse.scratch(spark)
+    built = territories.build_territories(Steps(store, EDITION), Tables(spark, data_dir), overrides=True)
+    official = store.read("base_territories").selectExpr("za", "com", "arr old_arr", "cv old_cv")
+    imposed = store.read(territories.IMPOSED_BASE)
+    names = at_every_level(imposed, NAMED_LEVELS).join(built, TERRITORY_KEYS).groupBy("za")
+    names = names.pivot("territory_level", list(NAMED_LEVELS)).agg(F.max("territory_name"))
+    zones = official.join(imposed.select("za", "arr", "cv", "dep", "reg"), "za")
+    zones = zones.selectExpr("*", "arr != old_arr OR cv != old_cv AS changed")
+    return zones.join(names.toDF("za", *(f"{level.lower()}_name" for level in NAMED_LEVELS)), "za")
+
+
 def refresh_base_territories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last year's stored zones after an update from this year's sources."""
     store, tables = Warehouse.scratch(spark), Tables(spark, data_dir)
@@ -109,15 +125,22 @@ def extend_to_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.convert_levels(_links(spark, data_dir), CONVERSIONS)
 
 
+def navigate_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The municipalities and postcodes of each client file, with all territories above and below."""
+    store, tables = Warehouse.scratch(spark), Tables(spark, data_dir)
+    built = territories.build_territories(Steps(store, EDITION), tables)
+    links = materialize(navigation.territory_links(store.read("base_territories")))
+    named = built.select(*TERRITORY_KEYS, "territory_name", "population")
+    return navigation.navigate(_typed_codes(tables), named, links)
+
+
 def extend_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups, departments and postal sites that each client file's codes touch."""
-    typed = {"CP": "postcode", "COM": "municipality_code"}
-    selections = at_every_level(Tables(spark, data_dir).client_addresses, typed)
     return navigation.extend_selections(
-        selections.select("file_name", *TERRITORY_KEYS),
+        _typed_codes(Tables(spark, data_dir)),
         materialize(build_base_territories(spark, data_dir)),
         key="file_name",
-        from_levels=list(typed),
+        from_levels=list(TYPED_LEVELS),
         to_levels=["EPCI", "DEP", "PDC_PPDC"],
     )
 
@@ -164,5 +187,9 @@ def municipality_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _typed_codes(tables: Tables) -> DataFrame:
+    return at_every_level(tables.client_addresses, TYPED_LEVELS).select("file_name", *TERRITORY_KEYS)
+
+
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(navigation.territory_links(build_base_territories(spark, data_dir)))

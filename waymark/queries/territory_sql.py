@@ -57,11 +57,11 @@ def base_table(vintage: int) -> str:
         AND g.municipality_code = coalesce(city_code, z.municipality_code)"""
 
 
-def territories(vintage: int) -> str:
-    """Every territory with its name, legal form, population and number of zones."""
+def territories(vintage: int, base: str | None = None) -> str:
+    """Every territory of a base table, with its name, legal form, population and number of zones."""
     return f"""
     WITH placed AS (
-        SELECT com, zone_name, {each_level(FRANCE.levels)} FROM ({base_table(vintage)})),
+        SELECT com, zone_name, {each_level(FRANCE.levels)} FROM ({base or base_table(vintage)})),
     drawn AS (FROM boundaries WHERE vintage = {vintage}),
     lists AS (FROM territory_lists WHERE vintage = {vintage}),
     counted AS (
@@ -312,3 +312,53 @@ WHERE z_min IS NULL OR code IN (
     WHERE event_kind IN (20, 21, 30, 31, 32, 33, 34) AND effective > DATE '2023-01-01')
 QUALIFY row_number() OVER (PARTITION BY code ORDER BY effective DESC, event_kind DESC) = 1
 """
+
+
+def _imposed(kind: str, code: str, width: int = 0) -> str:
+    """The latest hand-kept value for a code, the entries' own codes being padded to ``width``."""
+    return f"""(
+        SELECT max_by(o.imposed, o.override_id) FROM territory_overrides o
+        WHERE o.override_kind = '{kind}' AND o.territory_code != '' AND o.imposed != ''
+        AND o.territory_code || repeat('Z', {width} - length(o.territory_code)) = {code})"""
+
+
+def _name_of(level: str, width: int = 0) -> str:
+    listed_name = f"""(
+        SELECT territory_name FROM named WHERE territory_level = '{level}' AND territory_code = {level})"""
+    return f"coalesce({_imposed('NAME', level, width)}, {listed_name}) AS {level.lower()}_name"
+
+
+_IMPOSED_BASE = f"""
+SELECT * REPLACE (coalesce(parent || repeat('Z', 4 - length(parent)), arr) AS arr,
+                  coalesce(parent || repeat('Z', 5 - length(parent)), cv) AS cv)
+FROM (SELECT *, arr AS old_arr, cv AS old_cv, {_imposed("PARENT", "com")} AS parent
+      FROM ({BUILD_BASE_TERRITORIES}))
+"""
+
+OVERRIDE_PARENTS = f"""
+WITH named AS MATERIALIZED ({territories(2024, _IMPOSED_BASE)})
+SELECT za, com, old_arr, old_cv, arr, cv, dep, reg, arr != old_arr OR cv != old_cv AS changed,
+       {_name_of("COM")}, {_name_of("ARR", 4)}, {_name_of("CV", 5)}, {_name_of("DEP")},
+       {_name_of("REG")}
+FROM ({_IMPOSED_BASE})
+"""
+
+NAVIGATE_SELECTIONS = f"""
+WITH known AS MATERIALIZED ({BUILD_TERRITORIES}),
+closure AS MATERIALIZED ({LINKED_TERRITORIES}),
+chosen AS (
+    FROM (SELECT file_name, 'COM' AS territory_level, municipality_code AS territory_code
+          FROM client_addresses
+          UNION SELECT file_name, 'CP', postcode FROM client_addresses)
+    SEMI JOIN known USING (territory_level, territory_code)),
+reached AS (
+    SELECT *, 'SELF' AS direction FROM chosen
+    UNION ALL
+    SELECT file_name, ancestor_level, ancestor_code, 'UP'
+    FROM chosen JOIN closure USING (territory_level, territory_code)
+    UNION ALL
+    SELECT file_name, closure.territory_level, closure.territory_code, 'DOWN' FROM chosen
+    JOIN closure ON ancestor_level = chosen.territory_level AND ancestor_code = chosen.territory_code)
+SELECT reached.*, count(*) AS reached_from, territory_name, population
+FROM reached JOIN known USING (territory_level, territory_code) GROUP BY ALL
+"""
