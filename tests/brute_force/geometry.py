@@ -9,6 +9,7 @@ from functools import cache
 import numpy as np
 
 from tests.support import grouped
+from waymark.functions.codes import SRID_BOXES
 from waymark.queries.publishing_sql import DELIVERY_POINT_VIEW
 
 RADIUS, E2 = 6378137.0, 0.00669438002290
@@ -296,3 +297,25 @@ def _from_utm(x, y, meridian, false_northing):
     turn += (5 - 2 * c + 28 * t - 3 * c**2 + 8 * ep2 + 24 * t**2) * d**5 / 120
     latitude = foot - math.tan(foot) * w / (1 - E2) * drop
     return meridian + math.degrees(turn / math.cos(foot)), math.degrees(latitude)
+
+
+def is_plausible(point):
+    boxes = SRID_BOXES.get(point["srid"], ()) if None not in (point["x"], point["y"]) else ()
+    return any(w <= point["x"] <= e and s <= point["y"] <= n for w, e, s, n in boxes)
+
+
+def in_local_system(point):
+    """The point itself if it is plausible, or the place that Newton's method finds for its degrees."""
+    if point["srid"] != 4326:
+        return point if is_plausible(point) else None
+    wanted = np.array((point["x"], point["y"]))
+    for srid, (box, *_) in SRID_BOXES.items():
+        place = np.reshape(box, (2, 2)).mean(axis=1)
+        if abs(wanted - to_degrees(*place, srid)).max() < 10:
+            for _ in range(6):
+                here = np.array(to_degrees(*place, srid))
+                slopes = [to_degrees(*place + step, srid) - here for step in np.eye(2)]
+                place += np.linalg.solve(np.transpose(slopes), wanted - here)
+            if is_plausible(local := point | {"x": place[0], "y": place[1], "srid": srid}):
+                return local
+    return None

@@ -20,8 +20,8 @@ class Path(NamedTuple):
 
 
 class History:
-    def __init__(self, data):
-        self.events = data.sql(MUNICIPALITY_EVENTS)
+    def __init__(self, data, until=date.max):
+        self.events = [e for e in data.sql(MUNICIPALITY_EVENTS) if e["effective"] <= until]
         counted = [
             event
             for event in self.events

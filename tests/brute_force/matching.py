@@ -48,23 +48,26 @@ class Matcher:
         self.clean = cache(clean)
 
     def street(self, zones, label):
-        rows = [row for zone in zones for row in self.streets[zone]]
-        names = {row["street_code"]: self.clean(row["street_name"]) for row in rows}
+        names = self._street_names(zones)
         if label in names.values():
             return found([code for code, name in names.items() if name == label])
-        roles = self.roles["STREET"]
+        best = self._best(self.near_scores(zones, label), threshold(label, self.roles["STREET"]))
+        return best if best.codes else Outcome("KO_10" if names else "KO_11")
 
+    def near_scores(self, zones, label):
         def telling(name):
-            return [word for word in content(name) if roles.get(word) != "V"]
+            return [word for word in content(name) if self.roles["STREET"].get(word) != "V"]
 
         typed = telling(label)
-        scores = {
+        return {
             code: label_score(label, name)
-            for code, name in names.items()
+            for code, name in self._street_names(zones).items()
             if any(round(spelling(a, b), 6) >= 0.5 for b in telling(name) for a in typed)
         }
-        best = self._best(scores, threshold(label, roles))
-        return best if best.codes else Outcome("KO_10" if names else "KO_11")
+
+    def _street_names(self, zones):
+        rows = [row for zone in zones for row in self.streets[zone]]
+        return {row["street_code"]: self.clean(row["street_name"]) for row in rows}
 
     def number(self, streets, number, extension):
         rows = [row for street in streets for row in self.numbers[street, number]]

@@ -8,13 +8,14 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.odd_country import write_country
-from tests.support import DataSet, shared_data_set
+from tests.support import DataSet, recording, shared_data_set
 from waymark.queries.catalogue import all_queries
+from waymark.queries.quality_sql import PROPAGATE_LABEL_FIXES, REPAIR_LINKS
 from waymark.session import CHECKPOINT_SETTING, SINGLE_MACHINE_SETTINGS, build_session
-from waymark.sources.tables import Tables
+from waymark.sources.tables import SCHEMAS, Tables
 from waymark.sources.warehouse import Warehouse
 
 ODD_COUNTRY = "odd_country"
@@ -22,16 +23,19 @@ DATA_SETS = os.environ.get("TEST_DATA_SETS", f"{ODD_COUNTRY},sf0.01").split(",")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         **SINGLE_MACHINE_SETTINGS,
         # Any join without an equality to hash on is then an error.
         "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.log.level": "ERROR",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
     }
-    return build_session("local[*]", settings)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet))
+        yield build_session("local[*]", settings)
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +59,26 @@ def data(request: pytest.FixtureRequest, spark: SparkSession) -> DataSet:
     return data_set
 
 
+@pytest.fixture(scope="session")
+def repaired(data: DataSet, tmp_path_factory: pytest.TempPathFactory) -> DataSet:
+    """A copy of the data set in which SQL has fixed the labels and moved the complements."""
+    labels = f"({PROPAGATE_LABEL_FIXES}) fixed"
+    one_group = """[{'group_no': 1, 'kind': NULL::VARCHAR, 'kind_short': NULL::VARCHAR,
+        'wording': label, 'descriptors': array_to_string([g.descriptors FOR g IN building], '')}]"""
+    tables = {name: f"FROM {name}" for name in SCHEMAS} | {
+        "streets": f"""SELECT streets.* REPLACE (label AS street_name)
+            FROM streets JOIN {labels} ON element = 'STREET' AND address_code = street_code""",
+        "addresses": f"""SELECT a.* REPLACE (
+                coalesce(new_street_code, street_code) AS street_code, {one_group} AS building)
+            FROM addresses a LEFT JOIN ({REPAIR_LINKS}) moves USING (address_code)
+            LEFT JOIN {labels} ON element = 'COMPLEMENT' AND fixed.address_code = a.address_code""",
+    }
+    folder = tmp_path_factory.mktemp("repaired")
+    for name, rows in tables.items():
+        data.sql(f"COPY ({rows}) TO '{folder / name}.parquet'")
+    return DataSet(data.spark, folder)
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

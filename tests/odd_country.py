@@ -94,6 +94,7 @@ def write_country(folder: Path, seed: int = 1) -> None:
         "load_log": _runs(rng),
         "downloads": _downloads(rng, list(land)),
         "lexicon": _lexicon(),
+        "territory_overrides": _overrides(rng, list(land)),
     }
     for name, rows in tables.items():
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
@@ -497,3 +498,17 @@ def _lexicon():
     for name, entries in lists.items():
         for term, _, replacement in (entry.partition(">") for entry in entries.split(",")):
             yield {"list_name": name, "term": term, "replacement": replacement or None}
+
+
+def _overrides(rng, codes):
+    subdivisions = ["7", "71", "711Z", "7111111", "01", "", None]
+    for override_id in rng.sample(range(500), 70):
+        kind = rng.choice(("PARENT", "NAME"))
+        named = subdivisions if kind == "NAME" else ["1020", "", None]
+        values = subdivisions if kind == "PARENT" else [f"Île {override_id}", " ", "", None]
+        yield {
+            "override_id": override_id,
+            "override_kind": kind,
+            "territory_code": rng.choice(codes[:8] + named),
+            "imposed": rng.choice(values),
+        }

@@ -3,7 +3,9 @@
 import math
 import os
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from operator import itemgetter
 from pathlib import Path
@@ -13,9 +15,12 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from waymark.queries.catalogue import Query
 from waymark.session import CHECKPOINT_SETTING
 from waymark.sources.tables import SCHEMAS
 
+_listener: ContextVar[list[str]] = ContextVar("plans")
+
 
 class DataSet:
     """One folder of input tables, with the results of queries and SQL over it, computed once."""
@@ -23,7 +28,7 @@ class DataSet:
     def __init__(self, spark: SparkSession, folder: Path):
         self.spark = spark
         self.folder = folder
-        self.result = cache(self._result)
+        self._run = cache(self._execute)
         self.sql = cache(self._sql)
         self._database = duckdb.connect()
         for name in SCHEMAS:
@@ -33,8 +38,19 @@ class DataSet:
         """The rows of an input table."""
         return self.sql(f"FROM {name}")
 
-    def _result(self, query: Callable[[SparkSession, str], DataFrame]) -> list[dict]:
-        return rows_of(query(self.spark, str(self.folder)))
+    def result(self, query: Query) -> list[dict]:
+        """The rows that a query returns."""
+        return self._run(query)[0]
+
+    def plans(self, query: Query) -> list[str]:
+        """The ``executed_plans`` of a query."""
+        return self._run(query)[1]
+
+    def _execute(self, query: Query) -> tuple[list[dict], list[str]]:
+        with _plans_recorded() as plans:
+            result = query(self.spark, str(self.folder))
+        plans.append(physical_plan(result))
+        return rows_of(result), plans
 
     def _sql(self, text: str) -> list[dict]:
         cursor = self._database.execute(text)
@@ -57,16 +73,29 @@ def physical_plan(frame: DataFrame) -> str:
 
 def executed_plans(job: Callable[..., DataFrame], *arguments: object) -> list[str]:
     """The plan of every table that a job writes, and last that of its result."""
-    plans, write = [], DataFrameWriter.parquet
+    with _plans_recorded() as plans:
+        result = job(*arguments)
+    return [*plans, physical_plan(result)]
+
+
+def recording(write: Callable) -> Callable:
+    """A method of ``DataFrameWriter`` that also reports its plan to whoever is listening."""
 
     def record(writer: DataFrameWriter, *path: str, **options: object) -> None:
-        plans.append(physical_plan(writer._df))
+        if (plans := _listener.get(None)) is not None:
+            plans.append(physical_plan(writer._df))
         write(writer, *path, **options)
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", record)
-        result = job(*arguments)
-    return [*plans, physical_plan(result)]
+    return record
+
+
+@contextmanager
+def _plans_recorded() -> Iterator[list[str]]:
+    token = _listener.set([])
+    try:
+        yield _listener.get()
+    finally:
+        _listener.reset(token)
 
 
 def scratch_tables(spark: SparkSession) -> set[Path]:

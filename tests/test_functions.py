@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from waymark.functions import arrays, lexical, outlines, phonetics, projection, similarity, text
-from waymark.functions.documents import merge_json
 
 
 @pytest.fixture
@@ -37,8 +36,6 @@ def evaluate(spark):
         (lexical.number_family, "XIV", "ROMAN"),
         (lexical.number_family, "12\n", None),
         (lexical.content_words, " LA DESSUS D  A1 LA", ["DESSUS", "A1"]),
-        (lambda items: arrays.shift_list(items, 3), [1, 2, 3, 4], [4]),
-        (lambda items: arrays.shift_list(items, 5), [1, 2, 3, 4], None),
         (lambda items: arrays.merge_lists(F.lit(None), items), [8, 2, 4, 2], [2, 4, 8]),
     ],
 )
@@ -70,9 +67,6 @@ def test_sound_keys(spark):
 def test_scores(evaluate):
     assert evaluate(similarity.trigram_score, "WORD", "TWO WORDS") == pytest.approx(4 / 11)
     assert evaluate(similarity.spelling, "MOULIN", "MOLIN") == pytest.approx(0.64)
-    assert evaluate(similarity.label_score, "RUE DU PONT", "PONT DE LA RUE") == 2
-    assert evaluate(similarity.label_score, "PONT PONT", "PONT PONT") == 4
-    assert evaluate(similarity.label_score, "DE LA", "RUE") == 0
 
 
 def test_projections_at_their_origins(evaluate):
@@ -88,30 +82,3 @@ def test_wkt_has_no_exponents(spark):
     numbers = ring.select(outlines.ring_wkt("r")).first()[0].strip("POLYGON ()").replace(",", "")
     assert "E" not in numbers
     assert [float(number) for number in numbers.split()] == [1e7, 1e-4, 0, 1.5, -2, 3, 1e7, 1e-4]
-
-
-@pytest.mark.parametrize(
-    ("keep", "expected"),
-    [
-        ("first", '{"a":{"x":1,"y":2,"z":4},"b":[1,2],"c":{"d":true}}'),
-        ("second", '{"a":{"x":3,"y":2,"z":4},"b":"s","c":null}'),
-        ("both", '{"a":{"x":[1,3],"y":2,"z":4},"b":[1,2,"s"],"c":[{"d":true},null]}'),
-    ],
-)
-def test_json_conflicts(evaluate, keep, expected):
-    first = '{"b": [1, 2], "a": {"x": 1, "y": 2}, "c": {"d": true}}'
-    second = '{"a": {"x": 3, "z": 4}, "b": "s", "c": null}'
-    assert evaluate(lambda a, b: merge_json(a, b, keep), first, second) == expected
-
-
-def test_json_merge_skips_what_is_no_object(spark):
-    long_number = '{"n":0.12345678901234567890123456789012345}'
-    rows = [
-        (long_number, None, long_number),
-        ("[1]", "{}", "{}"),
-        ('{"a": NaN}', "{", None),
-        (None, None, None),
-    ]
-    cases = spark.createDataFrame(rows, ["first", "second", "expected"])
-    for row in cases.withColumn("merged", merge_json("first", "second")).collect():
-        assert row.merged == row.expected

@@ -4,6 +4,7 @@ import json
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tests.support import tuples_of
 from waymark.cli import main
 from waymark.functions.outlines import plane_area
 from waymark.operators import addresses, quality
-from waymark.operators.dictionary.entries import label_dictionary, register_labels
+from waymark.operators.dictionary.entries import label_dictionary, register_labels, street_labels
 from waymark.operators.matching.settings import MatchSettings, Register
 from waymark.operators.runs import stale_datasets
 from waymark.operators.spatial.snapping import snap_borders
@@ -186,6 +187,16 @@ def test_only_missing_altitudes_are_sought_again(store, odd_country):
     )
 
 
+def test_only_the_wanted_pages_are_parsed(odd_country, monkeypatch):
+    parser = Mock(wraps=territories.extract_altitudes)
+    monkeypatch.setattr(territories, "extract_altitudes", parser)
+    code = odd_country.downloads.where("origin = 'ATLAS'").first().subject
+    wanted = odd_country.spark.createDataFrame([(code,)], ["municipality_code"])
+    no_mergers = odd_country.replace(code_events=odd_country.code_events.limit(0))
+    territories.municipality_altitudes(no_mergers, wanted, 2024)
+    assert set(tuples_of(parser.call_args.args[0], "subject")) == {(code,)}
+
+
 def test_zones_are_updated_once(store, odd_country):
     updated = territories.update_zones(store, odd_country, LATER).where("outcome = 'UPDATED'")
     assert store.read("zones_history").count() == updated.count() > 0
@@ -251,6 +262,15 @@ def test_geometry_resumes_after_its_last_finished_stage(store, steps, odd_countr
     )
 
 
+def test_zones_can_be_drawn_on_snapped_outlines(store, odd_country, stopped_at):
+    with stopped_at("filled_zone_outlines"):
+        geometry.build_geometry(Steps.of_vintage(store, 2023), odd_country, snap=True)
+    snapped = store.read("snapped_boundaries")
+    assert not snapped.where("moved_vertices > 0").isEmpty()
+    assert total_area(store.read("zone_outlines")) == pytest.approx(total_area(snapped), abs=0.01)
+    assert ("03000",) in tuples_of(store.read("broken_outlines"), "municipality_code")
+
+
 def total_area(outlines):
     return outlines.select(F.sum(plane_area("outline"))).first()[0]
 
@@ -282,7 +302,7 @@ def test_only_missing_neighbour_lists_are_filled(store, odd_country):
 def test_label_history_is_never_doubled(store, odd_country, stopped_at):
     def fix():
         corrections = quality.manual_corrections(odd_country.lexicon)
-        return repairs.fix_labels(store, corrections, odd_country.lexicon, DAY)
+        return repairs.fix_labels(store, corrections, odd_country.lexicon, DAY, redo=True)
 
     labels = register_labels(odd_country.streets, odd_country.addresses)
     original = tuples_of(repairs.store_labels(store, labels))
@@ -309,20 +329,66 @@ def test_repaired_links_need_no_repair(store, odd_country):
     assert store.read("repaired_addresses").count() == odd_country.addresses.count()
 
 
+def test_a_link_mismatch_keeps_nothing(store, odd_country):
+    with pytest.raises(repairs.RepairMismatch):
+        repairs.repair_links(store, odd_country.addresses.union(odd_country.addresses), DAY)
+    assert not store.exists("link_history") and not store.exists("repaired_addresses")
+
+    repairs.repair_links(store, odd_country.addresses, DAY)
+    store.append("link_history", store.read("link_history"))
+    with unchanged(store, "link_history", "repaired_addresses"), pytest.raises(repairs.RepairMismatch):
+        repairs.repair_links(store, odd_country.addresses, DAY)
+
+
+def test_a_rebuild_keeps_ids_history_and_undone_repairs(store, steps, odd_country):
+    dictionaries.DictionaryBuild(steps, odd_country).repair_labels()
+    repairs.undo_label_fixes(store, "WITH_ABBREVIATION")
+    labels, history = (tuples_of(store.read(table)) for table in ("labels", "label_history"))
+
+    added = odd_country.streets.where("active").limit(1)
+    added = added.withColumns({"street_code": F.lit("NEW"), "street_name": F.lit("RUE  NEUVE")})
+    grown = odd_country.replace(streets=odd_country.streets.union(added))
+    dictionaries.DictionaryBuild(steps, grown).repair_labels()
+    assert tuples_of(store.read("labels").where("entry != 'RUE NEUVE'")) == labels
+    assert tuples_of(store.read("label_history").where("address_code != 'NEW'")) == history != []
+    assert not store.read(repairs.UNDONE).isEmpty()
+
+
+def test_repaired_streets_get_fresh_roles_types_and_short_names(store, steps, odd_country):
+    build, streets = dictionaries.DictionaryBuild(steps, odd_country), odd_country.streets
+    build.repair_labels()
+    build.describe_labels()
+    repairs.propagate_fixes(store, streets, odd_country.addresses)
+    renamed = store.read("repaired_streets").join(streets, ["street_code", "street_name"], "anti")
+    assert not renamed.isEmpty()
+    for street in renamed.collect():
+        assert len(street.descriptors) == len(street.street_name.split())
+        assert street.short_name == street.street_name
+
+    for _ in range(2):
+        faults = repairs.repair_descriptors(store, streets, DAY, copy=True)
+    assert store.read("descriptor_history").count() == faults.count() > 0
+    corrected = store.read("repaired_streets")
+    left = quality.descriptor_faults(street_labels(corrected), store.read("label_forms"), corrected)
+    assert left.isEmpty()
+
+
 def test_dictionaries_refer_to_every_row_once(store, steps, odd_country, tmp_path):
     corrections = tmp_path / "corrections.csv"
     corrections.write_text(
         "element;faulty_label;correction\nSTREET;RUE DE LA DE LA GARE;RUE NEUVE\n"
     )
-    entries = dictionaries.build_dictionaries(steps, odd_country, str(corrections))
+    entries = dictionaries.DictionaryBuild(steps, odd_country, str(corrections)).run()
     references = store.read("dictionary_references").groupBy("entry_id").count()
     assert tuples_of(references) == tuples_of(entries, "entry_id", "occurs")
     assert tuples_of(store.read("label_forms").where("entry = 'RUE NEUVE'"), "tags") == [("VN",)]
     assert not store.read("word_index").where("word = 'NEUVE'").isEmpty()
+    live = dictionaries.element_view(store, odd_country.areas, "STREET", live_only=True)
+    assert live.count() == odd_country.streets.where("active AND publishable").count()
     with unchanged(
         store, "labels", "word_counts", "firstnames", "label_forms", "street_dictionary"
     ):
-        dictionaries.build_dictionaries(steps, odd_country, str(corrections))
+        dictionaries.DictionaryBuild(steps, odd_country, str(corrections)).run()
 
 
 def test_the_word_index_can_be_patched(spark, store):
@@ -347,7 +413,7 @@ def test_a_match_resumes_at_its_first_unfinished_step(
         .first()
     )
     path = tmp_path / "clients.csv"
-    path.write_text(f"voie|cp\n{street.street_name.lower()}|{street.postcode}\nnowhere|\n")
+    path.write_text(f"voie|cp\n{street.street_name.lower()}|{street.postcode}\nnowhere|\na|b|c\n")
     register = Register(odd_country.areas, odd_country.streets, odd_country.addresses)
     job = MatchJob(steps, register, str(path), {"street": "voie", "postcode": "cp"})
 
@@ -362,32 +428,27 @@ def test_a_match_resumes_at_its_first_unfinished_step(
     assert street.street_code in found.street_codes.split(",")
     assert (lost.row_id, lost.file_name, lost.street_status) == (2, "clients.csv", "KO_11")
     assert tuples_of(store.read("match_requests"), "file_name", "row_count") == [("clients.csv", 2)]
+    assert tuples_of(job.read("rejects"), "record", "rejection") == [("a|b|c", "RAGGED")]
+
+    emptied = replace(job, register=replace(register, streets=odd_country.streets.where("false")))
+    assert emptied.run(STEPS[:5]) == list(STEPS[1:5])
+    assert set(tuples_of(job.read("street_results"), "status")) == {("KO_11",)}
 
 
 def test_the_command_line(spark, store, odd_country, tmp_path, capsys):
     main(["list"])
     assert "match_addresses: " in capsys.readouterr().out
-    main(
-        [
-            "query",
-            "mine_street_types",
-            "--data",
-            odd_country.folder,
-            "--output",
-            str(tmp_path / "out"),
-        ]
-    )
+    data = ["--data", odd_country.folder]
+    main(["query", "mine_street_types", *data, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 5
-    main(
-        [
-            "load-lists",
-            "--data",
-            odd_country.folder,
-            "--warehouse",
-            store.root,
-            "--edition",
-            str(DAY),
-        ]
-    )
+
+    job = [*data, "--warehouse", store.root, "--edition", str(DAY)]
+    main(["load-lists", *job])
     assert "territory_level" in capsys.readouterr().out
     assert not store.read("membership_conflicts").isEmpty()
+
+    (tmp_path / "a.csv").write_text("Title\nLibellé;N\nœuf;1\nragged\n", "cp1252")
+    reader = ["--reader", "encoding=null", "header_line=2", "code_headers=true"]
+    main(["load-file", str(tmp_path / "a.csv"), "things", *job, *reader])
+    assert tuples_of(store.read("things"), "libelle", "n") == [("œuf", "1")]
+    assert tuples_of(store.read("things_rejects"), "record") == [("ragged",)]

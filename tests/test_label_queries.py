@@ -122,10 +122,11 @@ def test_complement_groups_spell_the_label(data):
     assert_same_rows(rows, worded)
     for row in rows:
         groups = [name for name in ("entrance", "building", "estate") if row[name]]
-        assert " ".join(
-            row[name] for name in groups
-        ).split(" ") == expected.words(row["complement"])
-        assert "".join(row[f"{name}_tags"] for name in groups) == row["tags"]
+        spelled = (
+            (" ".join(row[name] for name in order), "".join(row[f"{name}_tags"] for name in order))
+            for order in (groups, groups[-1:] + groups[:-1])
+        )
+        assert (" ".join(expected.words(row["complement"])), row["tags"]) in spelled
         assert len(row["tags"]) == len(expected.words(row["complement"]))
         assert row["tags"][-1] in "CENV"
 
@@ -137,6 +138,44 @@ def test_complement_tags_mostly_agree_with_the_register(data):
     assert agreeing >= 0.9 * len(known)
 
 
+def test_complement_audit_lists_every_difference(data):
+    tagged, differences = grouped(data.result(labels.tag_complements), "complement"), []
+    for address in data.sql("FROM addresses WHERE active AND address_level = 'COMPLEMENT'"):
+        groups = [group for group in address["building"] or [] if group]
+        parts = [(g["group_no"], g[k]) for g in groups for k in ("kind", "wording") if g[k] is not None]
+        for row in tagged[" ".join(text for _, text in parts)]:
+            own, tags, found = "".join(g["descriptors"] or "" for g in groups), row["tags"], []
+            if len(own) != len(tags):
+                found.append((0, "LEN_GT" if len(own) > len(tags) else "LEN_LT", None, None))
+            roles = enumerate(zip(own, tags), start=1)
+            found += [(n, "WRONG" if a == "N" else "MISS", a, b) for n, (a, b) in roles if a != b]
+            numbers = (number for number, text in parts for _ in expected.words(text))
+            pairs = enumerate(zip(numbers, computed_groups(row)), start=1)
+            found += [(n, "GROUP", str(a), str(b)) for n, (a, b) in pairs if a not in (None, b)]
+            differences += [(address["address_code"], *difference) for difference in found]
+    assert_same_rows(data.result(quality.audit_complement_tags), differences)
+
+
+def computed_groups(row):
+    """The group number of each word. The estate comes last, or else first."""
+    texts = {1: row["entrance"], 2: row["building"], 3: row["estate"]}
+    for order in ((1, 2, 3), (3, 1, 2)):
+        numbered = [(n, word) for n in order for word in expected.words(texts[n] or "")]
+        if [word for _, word in numbered] == expected.words(row["complement"]):
+            return [n for n, _ in numbered]
+    raise AssertionError(f"the groups do not spell {row['complement']}")
+
+
+def test_readable_short_forms_fit_and_keep_a_role_per_word(data):
+    rows = data.result(labels.shorten_readably)
+    long = [name for name in street_tags(data) if len(" ".join(expected.words(name))) > 32]
+    assert sorted(row["street_name"] for row in rows) == sorted(long)
+    for row in rows:
+        assert row["fits"] == (len(row["short_label"]) <= 32)
+        assert len(row["short_descriptors"]) == len(expected.words(row["short_label"]))
+    assert sum(row["fits"] for row in rows) >= 0.9 * len(rows)
+
+
 def test_long_complements_are_shortened(data):
     rows = data.result(labels.shorten_complements)
     names = [row["complement"] for row in data.result(labels.tag_complements)]

@@ -17,8 +17,10 @@ from waymark.functions.text import words
 from waymark.operators.dictionary.grammar import Grammar
 from waymark.operators.labels.items import split_by_role
 from waymark.operators.labels.shortening import (
+    EASE_OF_EDITS,
     PLAIN_STREET,
     POSTAL_STREET,
+    RARE_RANK,
     Preference,
     plan_edits,
     shorten,
@@ -69,6 +71,24 @@ def test_other_preferences(spark, grammar, preference, chosen):
     assert plan_edits(tagged, grammar.keywords, style).first().chosen == chosen
 
 
+def test_a_rare_title_is_spared(spark, grammar):
+    tagged = tag_streets(labels(spark, ["RUE DU LIEUTENANT DE VAISSEAU ARMAND"]), grammar)
+    style = replace(PLAIN_STREET, width=31, preference=Preference.FEWEST_EDITS)
+
+    def chosen(rank):
+        title = tagged.first()["items"][2].text
+        ranks = spark.createDataFrame([(title, rank)], "word string, overall_rank int")
+        return plan_edits(tagged, grammar.keywords, style, ranks).first().chosen
+
+    assert (chosen(RARE_RANK), chosen(RARE_RANK + 1)) == ([3], [1, 2])
+
+
+def test_of_equal_plans_the_one_that_drops_an_article_can_be_preferred(spark, grammar):
+    tagged = tag_streets(labels(spark, ["RUE D ARMAND"]), grammar)
+    styles = (replace(PLAIN_STREET, width=10, ease=ease) for ease in (None, EASE_OF_EDITS))
+    assert [plan_edits(tagged, grammar.keywords, s).first().chosen for s in styles] == [[1], [2]]
+
+
 def test_a_label_with_forty_possible_edits_is_planned_exactly(spark, grammar):
     tagged = tag_streets(labels(spark, ["DE " * 39 + "SOUS BOIS"]), grammar)
     plan = plan_edits(tagged, grammar.keywords, PLAIN_STREET).first()
@@ -83,6 +103,9 @@ def test_complement_groups(spark, grammar):
         "RESIDENCE LE LYS BATIMENT 2": ("GANVC", None, None, "RESIDENCE LE LYS BATIMENT 2"),
         "ENTREE DE LA RESIDENCE SUD": ("IAAVN", "ENTREE DE LA RESIDENCE SUD", None, None),
         "BATIMENT B LES TILLEULS": ("HNAN", None, "BATIMENT B", "LES TILLEULS"),
+        "LES LILAS BATIMENT B": ("ANHN", None, "BATIMENT B", "LES LILAS"),
+        "ENTRE 2 BATIMENT B": ("NCHN", "ENTRE 2", "BATIMENT B", None),
+        "BATIMANT B RESIDENCE SUD": ("NNGN", None, "BATIMANT B", "RESIDENCE SUD"),
         "LE PETIT CHEMIN": ("ATV", None, None, "LE PETIT CHEMIN"),
     }
     tagged = tag_complements(labels(spark, expected), grammar)

@@ -32,21 +32,45 @@ def test_backward(data):
     assert_same_rows(data.result(lineage.codes_backward), expected)
 
 
-def test_merger_feed(data):
-    mergers = [
+def merger_list(data):
+    return [
         (event["effective"], event["code_after"], event["code_before"])
         for event in History(data).events
         if event["event_kind"] in (31, 32, 33) and FIRST_DAY < event["effective"] <= LAST_DAY
     ]
 
-    def follow(code, day, steps):
-        later = [merger for merger in mergers if merger[2] == code and merger[0] > day]
-        return follow(min(later)[1], min(later)[0], steps + 1) if later else (code, steps, day)
 
-    expected = [(code, *follow(code, FIRST_DAY, 0)) for code in {merger[2] for merger in mergers}]
+def follow(mergers, code, day, steps=0):
+    later = [merger for merger in mergers if merger[2] == code and merger[0] > day]
+    return follow(mergers, min(later)[1], min(later)[0], steps + 1) if later else (code, steps, day)
+
+
+def test_merger_feed(data):
+    mergers = merger_list(data)
+    expected = [(code, *follow(mergers, code, FIRST_DAY)) for code in {old for *_, old in mergers}]
     assert_same_rows(data.result(lineage.codes_by_merger_list), expected)
 
 
+def test_chained_feeds(data):
+    official, mergers = History(data, until=date(2020, 1, 1)), merger_list(data)
+    covered, lists = max(grouped(official.events, "effective")), data.table("territory_lists")
+    fixed = {code: (code, 0.0) for code in ("99999", *grouped(lists, "city_code"))}
+    fixed |= {"97123": ("97701", 1.0), "97127": ("97801", 1.0)}
+    codes = {row["territory_code"] for row in lists if row["territory_level"] == "COM"}
+    codes |= grouped(History(data).events, "code_before").keys()
+
+    expected = [(code, *fixed[code], 0, 0, True) for code in codes & fixed.keys()]
+    for code in codes - fixed.keys():
+        paths = []
+        for path in official.forward(code, date(2000, 1, 1)):
+            end, steps, _ = follow(mergers if path.weight else [], path.code, covered)
+            paths.append((end, path.weight, len(path.used), steps))
+        for end, arrivals in grouped(paths, 0).items():
+            _, weights, *steps = zip(*arrivals)
+            expected.append((code, end, sum(weights), *map(max, steps), False))
+    assert_same_rows(data.result(lineage.chain_code_feeds), expected)
+
+
 def test_client_codes(data):
     history, current = History(data), grouped(data.sql(listed("COM", 2024)), "territory_code")
 

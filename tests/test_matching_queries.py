@@ -2,8 +2,10 @@
 
 import math
 
-from tests.brute_force import labels
-from tests.brute_force.matching import matched_rows, row_results
+import numpy as np
+
+from tests.brute_force import geometry, labels
+from tests.brute_force.matching import Matcher, matched_rows, row_results
 from tests.support import assert_same_rows, grouped
 from waymark.operators.matching.standardize import AREA_FIELDS
 from waymark.queries import matching
@@ -36,6 +38,40 @@ def test_streets(data):
     assert_same_rows(data.result(matching.match_streets), expected)
 
 
+def test_near_matches_are_tested_against_the_best_other_street(data):
+    matcher, expected = Matcher(data), []
+    ids = {row["street_code"]: row["street_id"] for row in data.table("streets")}
+    for row in matched_rows(data):
+        if row["at_street"].status == "OK_2":
+            (best,), score = row["at_street"][1:]
+            scores = matcher.near_scores(row["at_area"].codes, row["street"])
+            rivals = [item for item in scores.items() if ids[item[0]] != ids[best]]
+            rival = min(rivals, key=lambda item: (-round(item[1], 6), item[0]), default=None)
+            is_close = rival and round(score, 6) <= round(1.15 * rival[1], 6)
+            outcome = ("KO_12", best, score, *rival) if is_close else ("OK_2", best, score, None, None)
+            expected.append((row["row_id"], *outcome))
+    assert_same_rows(data.result(matching.match_ambiguous_streets), expected)
+
+
+def test_points_get_the_nearest_house_number(data):
+    numbers = data.sql(
+        f"""SELECT address_code, municipality_code, x, y, {local_srid("municipality_code")} AS srid
+            FROM addresses a JOIN areas USING (area_code)
+            WHERE a.active AND publishable AND address_level = 'HOUSENUMBER' ORDER BY address_code"""
+    )
+    numbers = grouped((row for row in numbers if geometry.is_plausible(row)), "srid")
+    places = {srid: geometry.positions(rows) for srid, rows in numbers.items()}
+    expected = []
+    for point in filter(None, map(geometry.in_local_system, data.sql(PARSE_CLIENT_POINTS))):
+        found = None, None, None
+        if point["srid"] in places:
+            distances = np.hypot(*(places[point["srid"]] - (point["x"], point["y"])).T)
+            nearest = distances.round(3).argmin()
+            found = *list(numbers[point["srid"]][nearest].values())[:2], float(distances[nearest])
+        expected.append((point["row_id"], point["srid"], *found))
+    assert_same_rows(data.result(matching.reverse_geocode_points), expected, tolerance=0.05)
+
+
 def test_housenumbers(data):
     rows = under_exact_streets(matched_rows(data), "housenumber")
     expected = [(row["row_id"], *row["at_number"].columns) for row in rows]

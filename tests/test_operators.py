@@ -10,18 +10,18 @@ from waymark.functions.outlines import OUTLINE_TYPE, RING_TYPE, plane_area
 from waymark.operators import runs
 from waymark.operators.addresses import address_view
 from waymark.operators.changes import snapshot_diff
+from waymark.operators.json_nodes import json_nodes
 from waymark.operators.lineage.events import conform_events
-from waymark.operators.lineage.feeds import chain_feeds, feed_events
-from waymark.operators.lineage.paths import follow_codes
+from waymark.operators.lineage.feeds import chain_feeds, fixed_successors
 from waymark.operators.matching.cascade import match_rows
 from waymark.operators.matching.keys import STREET
 from waymark.operators.matching.settings import MatchSettings, Register
-from waymark.operators.matching.standardize import standardize
+from waymark.operators.matching.standardize import Lookups, standardize
 from waymark.operators.spatial import coverage, fragments, points
 from waymark.operators.territory.levels import FRANCE
-from waymark.operators.territory.navigation import select_territories
+from waymark.operators.territory.navigation import navigate
+from waymark.operators.territory.overrides import impose_parents
 from waymark.operators.territory.rollup import roll_up
-from waymark.operators.updates import apply_overrides
 
 
 def square(x, y, side):
@@ -38,23 +38,31 @@ def test_default_aggregates_follow_the_column_types(spark):
     measures = spark.createDataFrame(rows, ["com", "dep", "people", "colour", "tags"])
     rolled_up = roll_up(measures, ["COM", "DEP"], ["people", "colour", "tags"])
     assert tuples_of(rolled_up) == [("COM", "a", 3, "red", None), ("DEP", "X", 7, None, None)]
-    for codes in (None, ["X", "a"], spark.createDataFrame([("X",), ("X",)])):
-        assert tuples_of(select_territories(rolled_up, "DEP", codes), "people") == [(7,)]
 
 
-def test_parents_can_be_imposed(spark):
-    base = spark.createDataFrame([("a", "1", "R"), ("b", "1", "R")], ["com", "dep", "reg"])
-    overrides = spark.createDataFrame([("b", None, "S")], base.schema)
-    imposed = apply_overrides(base, overrides, ["com"])
-    assert tuples_of(imposed) == [("a", "1", "R"), ("b", "1", "S")]
+def test_navigation_keeps_to_the_asked_direction_and_levels(spark):
+    links = [("ZA", "z", "COM", "a"), ("COM", "a", "ARR", "r"), ("COM", "a", "CV", "v")]
+    links += [("COM", "b", "ARR", "r"), ("ARR", "r", "DEP", "d"), ("CV", "v", "DEP", "d")]
+    keys = ["territory_level", "territory_code"]
+    arguments = (
+        spark.createDataFrame([("COM", "a"), ("COM", "a"), ("COM", "b"), ("COM", "d")], keys),
+        spark.createDataFrame(sorted({end for link in links for end in (link[:2], link[2:])}), keys),
+        spark.createDataFrame(links, ["child_level", "child_code", "parent_level", "parent_code"]),
+    )
+    assert tuples_of(navigate(*arguments, ["UP"], ["DEP", "ZA"])) == [("DEP", "d", "UP", 2)]
+    with pytest.raises(ValueError, match="directions"):
+        navigate(*arguments, ["ACROSS"])
 
 
-def test_repeated_overrides_add_no_rows(spark):
-    columns = ["level", "code", "name"]
-    names = spark.createDataFrame([("DEP", "1", None), ("REG", "1", "R")], columns)
-    rows = [("DEP", "1", "B"), ("DEP", "1", "A"), ("DEP", "1", None), ("DEP", "2", "C")]
-    imposed = apply_overrides(names, spark.createDataFrame(rows, names.schema), ["level", "code"])
-    assert tuples_of(imposed) == [("DEP", "1", "A"), ("REG", "1", "R")]
+def test_the_latest_imposed_parent_wins_and_imposing_again_changes_nothing(spark):
+    base = spark.createDataFrame([("a", "1", "2"), ("b", "1", "2")], ["com", "arr", "cv"])
+    entries = [{"override_id": n, "imposed": code} for n, code in ((1, "9"), (3, ""), (2, "987"))]
+    overrides = make_table(
+        spark, "territory_overrides", entries, override_kind="PARENT", territory_code="b"
+    )
+    imposed = impose_parents(base, overrides)
+    assert tuples_of(imposed) == [("a", "1", "2"), ("b", "987Z", "987ZZ")]
+    assert tuples_of(impose_parents(imposed, overrides)) == tuples_of(imposed)
 
 
 def test_maps_compare_by_content(spark):
@@ -78,14 +86,33 @@ def test_a_second_feed_continues_the_first_and_dates_can_be_corrected(spark):
         [("00002", date(2061, 1, 1), date(2016, 1, 1))], ["code_after", "effective", "corrected"]
     )
     official = conform_events(make_table(spark, "code_events", [change]), corrections)
-    feed = spark.createDataFrame(
-        [(date(2015, 1, 1), "00009", ["00001"]), (date(2019, 1, 1), "00003", ["00002", "00004"])],
-        ["effective", "new_code", "old_codes"],
+    mergers = spark.createDataFrame(
+        [(date(2015, 1, 1), "00002", "00009"), (date(2019, 1, 1), "00002", "00003")],
+        ["effective", "code_before", "code_after"],
     )
-    events = chain_feeds(official, feed_events(feed))
-    starts = spark.createDataFrame([("00001", date(2010, 1, 1))], ["start_code", "start_date"])
-    followed = follow_codes(starts, events, date(2020, 1, 1))
-    assert tuples_of(followed, "end_code", "steps") == [("00003", 2)]
+    codes = spark.createDataFrame(zip(["00001", "75056", "97123", "99999"]), ["start_code"])
+    overrides = fixed_successors(codes, spark.createDataFrame([("75056",), ("75056",), ("13055",)]))
+    starts = codes.withColumn("start_date", F.lit(date(2010, 1, 1)))
+    assert tuples_of(chain_feeds(starts, overrides, official, mergers)) == [
+        ("00001", "00003", 1.0, 1, 1, False),
+        ("75056", "75056", 0.0, 0, 0, True),
+        ("97123", "97701", 1.0, 0, 0, True),
+        ("99999", "99999", 0.0, 0, 0, True),
+    ]
+
+
+def test_json_values_keep_their_type_and_spelling(spark):
+    note = r' {"a/~": {"": 1.50, "s": "1:", "e": {}}, "d": 1, "d": [[1, 2], "]"], "q": "\"{\u00e9"}'
+    broken = ["[1]", '{"a": NaN}', "{'a': 1}", '{"a": 01}', '{"a": 1}] x', '{"a": 1},{}', "{", None]
+    nodes = json_nodes(spark.createDataFrame(zip([note, *broken]), "note string"), "note")
+    assert sorted(tuples_of(nodes, "key_path", "json_type", "leaf_text")) == [
+        ("a~1~0", "object", None),
+        ("a~1~0/", "number", "1.50"),
+        ("a~1~0/e", "object", None),
+        ("a~1~0/s", "string", "1:"),
+        ("d", "array", "2"),
+        ("q", "string", '"{é'),
+    ]
 
 
 def test_earlier_runs_can_win_and_runs_are_found_by_date(spark):
@@ -116,7 +143,7 @@ def test_close_calls_can_be_rejected_and_fields_mapped(spark, set_option):
         "town_name": "BOURG",
     }
     names = ["RUE DES TILLEULS", "RUE DES TILLEULX", "RUE DU MOULIN"]
-    streets = [{"street_code": name[-1], "street_name": name} for name in names]
+    streets = [{"street_code": name[-1], "street_id": n, "street_name": name} for n, name in enumerate(names)]
     register = Register(
         make_table(spark, "areas", [zone], active=True),
         make_table(
@@ -130,13 +157,12 @@ def test_close_calls_can_be_rejected_and_fields_mapped(spark, set_option):
         ),
     )
     typed = spark.createDataFrame([(1, "rue tilleul"), (2, "rue moulins")], ["row_id", "voie"])
-    rows = standardize(
-        typed, register.areas, register.streets, {"street": "voie", "postcode": F.lit("01000")}
-    )
+    lookups = Lookups.of(register.areas, register.streets)
+    rows = standardize(typed, lookups, {"street": "voie", "postcode": F.lit("01000")})
     matched = match_rows(rows, register, MatchSettings(reject_ambiguous=True), STREET)
     assert sorted(tuples_of(matched, "row_id", "street_status")) == [(1, "KO_12"), (2, "OK_2")]
     with pytest.raises(ValueError, match="unknown address fields"):
-        standardize(typed, register.areas, register.streets, {"road": "voie"})
+        standardize(typed, lookups, {"road": "voie"})
 
 
 @pytest.mark.parametrize("through", [4326, 3857])
@@ -148,32 +174,28 @@ def test_reprojection_returns_to_the_same_point(spark, through):
     assert_same_rows(rows_of(back.drop("own")), rows, tolerance=0.001)
 
 
-def test_points_as_text(spark):
-    local = spark.createDataFrame([(700e3, 6600e3, 2154), (None, 0.0, 2154)], ["x", "y", "srid"])
-    assert tuples_of(points.with_lat_lon_text(local, 2), "lat_lon") == [("46.50, 3.00",), (None,)]
-
-
 def test_a_line_can_be_lengthened_at_one_end(spark):
     line = [(0.0, 0.0), (9.0, 9.0), (3.0, 4.0)]
     lines = spark.createDataFrame([(line,), (line[:1],), ([],)], f"line {RING_TYPE}")
     assert tuples_of(points.extend_lines(lines, 0, 10)) == [([*line, (9.0, 12.0)], 5.0)]
 
 
-def test_geometries_compare_within_a_tolerance(spark):
-    def outlines(*sides):
-        rows = [(key, [[square(side, 0.0, side)]]) for key, side in enumerate(sides)]
-        return spark.createDataFrame(rows, f"key int, outline {OUTLINE_TYPE}")
+def test_geometries_compare_within_a_tolerance_and_a_system(spark):
+    def outlines(*rings, last_srid=1):
+        rows = [(key, last_srid if key == 3 else 1, [[ring]]) for key, ring in enumerate(rings)]
+        return spark.createDataFrame(rows, f"key int, srid int, outline {OUTLINE_TYPE}")
 
-    def spots(*xs):
-        return spark.createDataFrame([(key, x, 0.0) for key, x in enumerate(xs)], ["key", "x", "y"])
+    def spots(*xs, last_srid=1):
+        rows = [(key, last_srid if key == 3 else 1, x, 0.0) for key, x in enumerate(xs)]
+        return spark.createDataFrame(rows, ["key", "srid", "x", "y"])
 
-    for old, new in (
-        (outlines(10.0, 10.0), outlines(10.1, 12.0)),
-        (spots(0.0, 0.0), spots(4.0, None)),
-    ):
-        assert tuples_of(
-            coverage.compare_geometries(old, new, ["key"], 5)
-        ) == [(0, True), (1, False)]
+    ten, bow_tie = square(0.0, 0.0, 10.0), [(0.0, 0.0), (9.0, 9.0), (9.0, 0.0), (0.0, 9.0)]
+    redrawn = outlines(square(5.0, 0.0, 10.1), square(0.0, 0.0, 12.0), bow_tie, ten, last_srid=2)
+    moved = spots(4.0, 6.0, None, 0.0, last_srid=2)
+    for old, new in ((outlines(*[ten] * 4), redrawn), (spots(*[0.0] * 4), moved)):
+        compared = coverage.compare_geometries(old, new, ["key"], 5).orderBy("key").collect()
+        assert [row.reason for row in compared] == [None, "CHANGED", "UNMEASURED", "ANOTHER_SRID"]
+        assert [row.is_same for row in compared] == [True, False, False, False]
 
 
 def test_an_absorbed_exclave_closes_its_hole(spark):

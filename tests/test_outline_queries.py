@@ -246,13 +246,50 @@ def test_outlines_pair_by_their_boxes(data):
     assert_same_rows(data.result(spatial.pair_by_envelope), {c[1]: c for c in choices}.values())
 
 
-def test_outlines_are_compared_by_area(data):
-    old, new = (
-        {code: geometry.area(row["polygons"]) for code, row in outlines(data, year).items()}
-        for year in (2023, 2024)
-    )
-    expected = [(code, abs(old[code] - new[code]) <= 100) for code in old.keys() & new]
-    assert_same_rows(data.result(spatial.compare_outlines), expected)
+def test_outlines_are_compared_by_audited_area(data):
+    def measured(row):
+        polygons = geometry.clean_outline(row["outline"])
+        return geometry.area(polygons) if geometry.outline_status(polygons) == "OK" else None
+
+    expected = []
+    for code, rows in grouped(data.sql("FROM boundaries ORDER BY vintage"), "municipality_code").items():
+        if len(rows) == 2:
+            old, new = map(measured, rows)
+            is_comparable = None not in (old, new) and rows[0]["srid"] == rows[1]["srid"]
+            is_same = is_comparable and abs(old - new) <= 100
+            expected.append({"municipality_code": code, "is_same": is_same, "new_area": new})
+    assert_same_rows(data.result(spatial.compare_outlines), expected, tolerance=1e-4)
+
+
+def test_a_repaired_coverage_is_the_snapped_one_simplified(data):
+    moves = grouped(data.result(spatial.snap_borders), "municipality_code")
+    rows = grouped(data.result(spatial.repair_coverage), "municipality_code")
+    assert len(rows) == len(data.sql("FROM boundaries WHERE vintage = 2023"))
+    rough, snapped = [], []
+    for code, (row,) in rows.items():
+        source = outlines(data, 2023).get(code, {"polygons": []})
+        targets = {(move["x"], move["y"]): (move["new_x"], move["new_y"]) for move in moves[code]}
+        polygons = geometry.clean_outline(
+            [[[dict(zip("xy", targets.get(v, v))) for v in r] for r in p] for p in source["polygons"]]
+        )
+        status = geometry.outline_status(source["polygons"])
+        status = geometry.outline_status(polygons) if status == "OK" else status
+        assert (row["moved_vertices"], row["outline_status"]) == (len(targets), status)
+        if status == "OK":
+            assert row["plane_area"] == pytest.approx(geometry.area(polygons))
+            rough.append(source)
+            snapped.append(source | row | {"rings": rings_of(polygons)})
+        else:
+            assert list(row.values())[3:] == [None] * 4
+
+    for column, coverage in (("neighbours_before", rough), ("neighbours_after", snapped)):
+        sharers = ({o["municipality_code"] for o in own} for own in geometry.edge_owners(coverage).values())
+        counts = Counter(a for a, _ in {pair for codes in sharers for pair in permutations(codes, 2)})
+        assert all(row[column] == counts[row["municipality_code"]] for row in snapped)
+    drawn = [rings_of(geometry.parse_polygons(row["outline_wkt"])) for row in snapped]
+    kept = {(row["srid"], v) for row, rings in zip(snapped, drawn) for v in rings_of(rings)}
+    for row, rings in zip(snapped, drawn):
+        assert rings == [[v for v in ring if (row["srid"], v) in kept] for ring in row["rings"]]
 
 
 def test_world_outlines_are_unions_of_their_municipalities(data):

@@ -1,4 +1,4 @@
-"""Properties of physical plans that scaling depends on."""
+"""Properties of physical plans that scaling depends on, for every table that a query writes."""
 
 import re
 
@@ -6,34 +6,40 @@ import pytest
 
 from waymark.queries.catalogue import all_queries
 
+QUERIES = all_queries()
+
+# Only graph blocks, cell carving, chain splitting and file transcoding run NumPy or Python.
+USE_PYTHON = {
+    "build_territory_geometry",
+    "dissolve_territories",
+    "fill_holes",
+    "import_delimited_files",
+    "internal_borders",
+    "repair_coverage",
+    "simplify_coverage",
+    "snap_borders",
+    "stale_datasets",
+    "thin_points",
+    "voronoi_cells",
+    "zones_from_points",
+}
+
 
 @pytest.fixture
-def plan_of(spark, odd_country, capsys):
-    def explain(name):
-        all_queries()[name](spark, odd_country.folder).explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "standardize_addresses",
-        "rollup_measures",
-        "word_counts_by_level",
-        "word_roles",
-        "greatest_number_gap",
-        "shorten_labels",
-        "soft_word_frequency",
-        "similar_street_names",
-        "locate_points",
-        "territory_areas",
-    ],
-)
-def test_work_stays_distributed_and_in_the_jvm(plan_of, name):
-    unwanted = "SinglePartition|CartesianProduct|NestedLoop|EvalPython|MapIn|InPandas"
-    assert not re.findall(unwanted, plan_of(name))
+def plan_of(data):
+    return lambda name: "\n".join(data.plans(QUERIES[name]))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_stage_pairs_all_rows_or_runs_needless_python(plan_of, name):
+    assert not re.findall("CartesianProduct|NestedLoop|EvalPython", plan_of(name))
+    assert ("MapIn" in plan_of(name)) == (name in USE_PYTHON)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_only_partial_aggregates_are_gathered_in_one_task(plan_of, name):
+    gathered = re.findall(r"SinglePartition, ENSURE_REQUIREMENTS.*\n(.*)", plan_of(name))
+    assert all("partial_" in child for child in gathered)
 
 
 def test_filters_and_column_choice_reach_the_scan(plan_of):

@@ -1,6 +1,8 @@
 """The paths that only large or skewed data takes, forced here with small blocks and tiles."""
 
+import math
 import random
+from collections import Counter
 from datetime import date
 from itertools import product
 from unittest.mock import Mock
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import geometry, labels
 from tests.support import assert_same_rows, rows_of, tuples_of
+from waymark import execution
 from waymark.functions.boxes import BOX_TYPE
 from waymark.operators import graph, ranking
 from waymark.operators.addresses import sample_addresses
@@ -18,10 +21,12 @@ from waymark.operators.lineage import paths
 from waymark.operators.matching import joins, scoring
 from waymark.operators.matching.near_streets import search_streets
 from waymark.operators.matching.settings import MatchSettings
-from waymark.operators.spatial import plane
+from waymark.operators.spatial import voronoi
+from waymark.operators.spatial.dissolving import dissolve
+from waymark.operators.spatial.edges import ENDS
 from waymark.operators.spatial.joins import join_boxes
+from waymark.operators.spatial.nearest import join_nearest
 from waymark.operators.spatial.thinning import thin_points
-from waymark.operators.spatial.voronoi import voronoi_cells
 
 
 @pytest.fixture
@@ -88,7 +93,8 @@ def test_ids_are_unique_across_lanes_and_repeatable(spark):
 
 
 @pytest.mark.parametrize("lowest", [0.8, 0.5, 0.45, 0.25, 0.0])
-def test_close_words_misses_no_pair(spark, rng, lowest):
+def test_close_words_misses_no_pair(spark, rng, monkeypatch, lowest):
+    monkeypatch.setattr(joins, "ROWS_PER_TILE", 8)
     words = random_words(rng, 150)
     probes = spark.createDataFrame([("here", word) for word in words], ["scope", "word"])
     found = joins.close_words(probes, probes.toDF("scope", "known_word"), "scope", lowest)
@@ -109,16 +115,15 @@ def test_similar_labels_misses_no_pair(spark, rng):
 
 
 def test_a_busy_key_is_scored_exactly_in_tiles(spark, rng, monkeypatch):
-    monkeypatch.setattr(scoring, "LABELS_PER_TILE", 10)
-    monkeypatch.setattr(scoring, "CANDIDATES_PER_TILE", 25)
+    monkeypatch.setattr(execution, "ROWS_PER_TILE", 10)
     words = [*random_words(rng, 30), "DE", "LA", "é🙂"]
     names = sorted({" ".join(rng.choices(words, k=rng.randint(0, 4))) for _ in range(120)})
     known = {"busy": names, "quiet": names[:5]}
     typed = list(product(known, names[::3]))
-    rows = [(scope, name, name) for scope in known for name in known[scope]]
+    rows = [(scope, name, name, name) for scope in known for name in known[scope]]
     found = scoring.best_candidates(
         spark.createDataFrame(typed, ["scope", "label"]),
-        spark.createDataFrame(rows, ["scope", "candidate", "code"]),
+        spark.createDataFrame(rows, ["scope", "candidate", "code", "owner"]),
         ["scope"],
         limit=3,
     )
@@ -126,25 +131,54 @@ def test_a_busy_key_is_scored_exactly_in_tiles(spark, rng, monkeypatch):
     for scope, label in typed:
         scored = [(scope, label, name, labels.label_score(label, name)) for name in known[scope]]
         expected += sorted(scored, key=lambda row: (-round(row[3], 6), row[2]))[:3]
-    assert_same_rows(rows_of(found), expected)
-
-
-def test_deferring_common_words_keeps_the_best_street(spark, rng):
-    titles, names = ["GENERAL", "DOCTEUR", "SAINT"], random_words(rng, 40)
-    known = [("z", f"RUE {rng.choice(titles)} {name}", name) for name in names]
-    typed = [("z", f"RUE {title} {name}X") for title in titles for name in [*names[::3], "QQ"]]
-    arguments = (
-        spark.createDataFrame(typed, ["scope", "label"]),
-        spark.createDataFrame(known, ["scope", "candidate", "code"]),
+    assert_same_rows(rows_of(found.drop("owner", "place")), expected)
+
+
+def test_the_best_street_does_not_depend_on_how_common_its_words_are(spark):
+    known = []
+    for size in (63, 64, 6_400):
+        names = ["RUE MOULIN MOULIN", "RUE ALPHAS MOULIN"]
+        names += [f"CHEMIN MOULIN X{number}" for number in range(size - 2)]
+        known += [(str(size), name, name, name) for name in names]
+    found = search_streets(
+        spark.createDataFrame({(row[0], "RUE ALPHA MOULIN") for row in known}, ["scope", "label"]),
+        spark.createDataFrame(known, ["scope", "candidate", "code", "owner"]),
         spark.createDataFrame([("RUE", "V")], ["word", "default_role"]),
         MatchSettings(),
     )
+    assert tuples_of(found.where("place = 1"), "code", "score") == [("RUE MOULIN MOULIN", 3.0)] * 3
 
-    def winners(limit):
-        found = search_streets(*arguments, common_word_streets=limit)
-        return tuples_of(ranking.first_rows(found, ["label"], [F.desc("score"), "code"]))
 
-    assert winners(2) == winners(10**6)
+def test_hot_and_missing_keys_are_shared_among_tasks(spark, set_option, monkeypatch):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(execution, "ROWS_PER_TILE", 50)
+    rows = spark.range(0, 800, 1, 8).selectExpr("id", "if(id % 10 = 0, string(id), 'hot') AS key")
+    groups = rows.groupBy("key").count()
+    keyless = rows.withColumn("key", F.expr("nullif(key, 'hot')"))
+    for joined, total in (
+        (execution.join_groups(rows, groups, "key", "count", 800), 800),
+        (execution.look_up(keyless, groups, "key", spread_by="id"), 800),
+        (execution.join_in_tiles(rows, rows.toDF("count", "key"), ["key"]), 720**2 + 80),
+    ):
+        tasks = Counter(task for task, _ in joined.select(F.spark_partition_id(), "count").collect())
+        assert tasks.total() == total and max(tasks.values()) < total / 3
+
+
+def test_a_border_that_spans_many_blocks(spark, rng):
+    side = 7_000.0
+    land = {(i, j) for i, j in product(range(24), repeat=2) if rng.random() < 0.7}
+    corners = [[(i, j), (i + 1, j), (i + 1, j + 1), (i, j + 1)] for i, j in land]
+    edges = [("A", *(side * n for n in (*a, *b))) for a, b in geometry.edges_of(corners)]
+    frame = spark.createDataFrame(edges, ["code", *ENDS])
+    (merged,) = dissolve(frame, ["code"], rows_per_block=60).collect()
+
+    polygons = [[list(map(tuple, ring)) for ring in polygon] for polygon in merged.outline]
+    touching = [(cell, other) for cell in land for other in land if math.dist(cell, other) <= 1]
+    sizes = sorted(len(piece) * side**2 for piece in geometry.components(touching))
+    assert sorted(geometry.area([polygon]) for polygon in polygons) == sizes
+    assert all(len(set(ring)) == len(ring) for ring in geometry.rings_of(polygons))
+    assert merged.perimeter_m == merged.edges * side == (5 * len(land) - len(touching)) * side
 
 
 def test_thinning_across_blocks(spark, rng):
@@ -158,14 +192,15 @@ def test_thinning_across_blocks(spark, rng):
     assert_same_rows(rows_of(thin_points(frame, rows_per_block=400)), geometry.thin(points))
 
 
-def test_cells_that_reach_across_many_tiles(spark, rng):
+def test_cells_that_reach_across_many_tiles(spark, rng, monkeypatch):
+    monkeypatch.setattr(voronoi, "SEEDS_PER_TILE", 30)
     grid = [(10.0 * i, 10.0 * j) for i in range(8) for j in range(8)]
     places = np.array(grid + [(rng.randrange(4000), rng.randrange(90, 3000)) for _ in range(6)])
     seeds = [
         ("A", (0.0, 0.0, 4000.0, 3000.0), n, *place) for n, place in enumerate(places.tolist())
     ]
     schema = f"municipality_code string, frame {BOX_TYPE}, seed_id long, x double, y double"
-    cells = voronoi_cells(spark.createDataFrame(seeds, schema), tile=50.0).collect()
+    cells = voronoi.voronoi_cells(spark.createDataFrame(seeds, schema), (900.0, 50.0)).collect()
     assert len(cells) == len(seeds)
     assert sum(geometry.signed_area(cell.ring) for cell in cells) == pytest.approx(4000 * 3000)
     for cell in cells:
@@ -196,15 +231,18 @@ def test_boxes_of_very_different_sizes_meet_once(spark, rng):
     assert tuples_of(join_boxes(*frames, [], ("a", "b")), "a_no", "b_no") == expected
 
 
-def test_pruned_distances_to_a_long_ring():
-    generator, angles = np.random.default_rng(3), np.linspace(0, 2 * np.pi, 900, endpoint=False)
-    ring = np.column_stack(
-        [np.cos(angles), np.sin(angles)]
-    ) * generator.uniform(900, 1000, (900, 1))
-    points, vertices = generator.uniform(-1500, 1500, (2000, 2)), list(map(tuple, ring))
-    nearest = plane.nearest_distances(points, ring, np.roll(ring, -1, axis=0))
-    assert nearest == pytest.approx(geometry.distances(geometry.edges_of([vertices]), points))
-    assert (plane.ring_contains(ring, points) == geometry.contains([vertices], points)).all()
+def test_the_nearest_segments_of_a_long_ring(spark):
+    generator, angles = np.random.default_rng(3), np.linspace(0, 2 * np.pi, 3_000, endpoint=False)
+    radii = generator.uniform(900, 1000, (len(angles), 1))
+    edges = geometry.edges_of([(np.column_stack([np.cos(angles), np.sin(angles)]) * radii).tolist()])
+    points = generator.uniform(-1500, 1500, (500, 2))
+    found = join_nearest(
+        spark.createDataFrame([(1, n, *p) for n, p in enumerate(points.tolist())], ["key", "n", *"xy"]),
+        spark.createDataFrame([(1, *a, *b) for a, b in edges], ["key", *ENDS]),
+        ["key"],
+    )
+    nearest = dict(tuples_of(found, "n", "distance"))
+    assert list(nearest.values()) == pytest.approx(geometry.distances(edges, points))
 
 
 def test_a_sample_depends_on_its_seed_and_not_on_partitioning(odd_country):

@@ -1,27 +1,31 @@
 """Files, the warehouse and the run log."""
 
+import csv
 import gzip
 import json
+import random
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import tuples_of
-from waymark.scratch import scratch_path
+from tests.support import scratch_tables, tuples_of
+from waymark.execution import materialize, materialize_all, release, stored_step, union_all
+from waymark.scratch import SHUFFLE_CLEANUP_SETTING, free_scratch, scratch_path
 from waymark.session import CHECKPOINT_SETTING
 from waymark.sources import delimited
 from waymark.sources.files import read_file
+from waymark.sources.records import DELIMITERS, read_lines
 from waymark.sources.warehouse import DELETED, MAX_CHANGE_SETS, LoadMode
 
 DAY = date(2024, 1, 1)
 
 
-@pytest.mark.parametrize("delimiter", delimited.DELIMITERS)
+@pytest.mark.parametrize("delimiter", DELIMITERS)
 def test_delimiters_are_recognized_through_compression(spark, tmp_path, delimiter):
     text = '\ufeffCode postal/Libellé/N\n01000/"a/""b""\nc"/1\n'.replace("/", delimiter)
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(text.encode()))
-    rows = delimited.with_code_headers(read_file(spark, str(tmp_path / "a.csv.gz")))
+    rows, _ = read_file(spark, str(tmp_path / "a.csv.gz"), code_headers=True)
     assert rows.columns == ["code_postal", "libelle", "n"]
     assert tuples_of(rows) == [("01000", f'a{delimiter}"b"\nc', "1")]
 
@@ -29,7 +33,7 @@ def test_delimiters_are_recognized_through_compression(spark, tmp_path, delimite
 @pytest.mark.parametrize("encoding", ["UTF-16", "ISO-8859-1"])
 def test_encodings_and_given_names(spark, tmp_path, encoding):
     (tmp_path / "a.txt").write_text("é;2\n", encoding)
-    rows = read_file(
+    rows, _ = read_file(
         spark, str(tmp_path / "a.txt"), encoding=encoding, header=False, names=["a", "b"]
     )
     assert [row.asDict() for row in rows.collect()] == [{"a": "é", "b": "2"}]
@@ -39,9 +43,39 @@ def test_a_line_range_of_a_file_in_many_splits(spark, tmp_path, set_option):
     set_option("spark.sql.files.maxPartitionBytes", "500")
     lines = ["Title", "", 'n;"a;b"', *(f"{n};x" for n in range(1, 501)), "Total;500"]
     (tmp_path / "a.csv").write_text("\n".join(lines))
-    rows = delimited.read_line_range(spark, str(tmp_path / "a.csv"), header_line=3, last_line=503)
-    assert rows.columns == ["row_no", "n", "a;b"]
-    assert tuples_of(rows) == [(n, str(n), "x") for n in range(1, 501)]
+    parsed = delimited.read_delimited(spark, str(tmp_path / "a.csv"), header_line=3, last_line=503)
+    assert parsed.rows.columns == ["n", "a;b"]
+    found = tuples_of(parsed.traced_rows, f"{delimited.SOURCE}.row_no", "n", "a;b")
+    assert found == [(n, str(n), "x") for n in range(1, 501)]
+
+
+def test_tasks_share_a_file_with_quoted_line_breaks(spark, tmp_path, set_option):
+    set_option("spark.sql.files.maxPartitionBytes", "400")
+    draw = random.Random(1)
+    pieces = ["a", " ", "é", ";", '"', '""', "\n", "\n\n", "\r\n", '";"', "line\n" * 100]
+    texts = ["".join(draw.choices(pieces, [9] * 10 + [1], k=draw.randrange(5))) for _ in range(300)]
+    records = [(str(n), text, texts[-n]) for n, text in enumerate(texts)]
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file, delimiter=";", quoting=csv.QUOTE_ALL).writerows([("n", "a", "b"), *records])
+        file.write('300;5" pipe;\n')
+
+    assert read_lines(spark, str(tmp_path)).select("split").distinct().count() > 20
+    parsed = delimited.read_delimited(spark, str(tmp_path / "a.csv"))
+    in_order = parsed.traced_rows.orderBy(delimited.SOURCE).drop(delimited.SOURCE)
+    assert list(map(tuple, in_order.collect())) == [*records, ("300", '5" pipe', None)]
+    assert parsed.rejects.isEmpty()
+
+
+def test_records_that_do_not_fit_are_set_aside_whole(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text("a;b;c\n1;2;3\n\n4;5;6;MORE\n7;8\n")
+    (tmp_path / "c.csv").write_text("c;b;a\n3;2;1\n")
+    parsed = delimited.read_delimited(spark, str(tmp_path))
+    assert tuples_of(parsed.rows) == [("1", "2", "3")]
+    assert tuples_of(parsed.rejects) == [
+        ("a b.csv", 2, "4;5;6;MORE", "RAGGED"),
+        ("a b.csv", 3, "7;8", "RAGGED"),
+        ("c.csv", 1, "3;2;1", "OTHER_HEADER"),
+    ]
 
 
 def test_an_export_keeps_nulls_empty_strings_and_odd_text(spark, tmp_path):
@@ -74,7 +108,8 @@ def test_a_feature_collection_with_a_plain_polygon(spark, tmp_path):
     ]
     path = tmp_path / "a.geojson"
     path.write_text(json.dumps({"type": "FeatureCollection", "features": features}, indent=1))
-    outlines = dict(read_file(spark, str(path), properties="code string", from_srid=2154).collect())
+    rows, _ = read_file(spark, str(path), properties="code string", from_srid=2154)
+    outlines = dict(rows.collect())
     assert outlines["A"][0][0][0] == pytest.approx((3, 46.5))
     assert outlines["B"] is None
     with pytest.raises(ValueError, match="no reader"):
@@ -144,3 +179,18 @@ def test_scratch_lies_in_the_shared_folder_which_a_cluster_must_name(spark):
     context = SimpleNamespace(applicationId="other", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
+def test_a_step_leaves_only_its_result_and_nothing_foreign_is_freed(spark, tmp_path):
+    @stored_step
+    def doubled(rows):
+        return union_all(materialize_all(rows, rows))
+
+    source = materialize(spark.range(3))
+    before = scratch_tables(spark)
+    result = doubled(source)
+    assert result.count() == 6 and len(scratch_tables(spark) - before) == 1
+    release(result, spark.range(1))
+    free_scratch(spark, str(tmp_path))
+    assert scratch_tables(spark) == before and tmp_path.exists()
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None

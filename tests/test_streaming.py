@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import tuples_of
+from tests.support import scratch_tables, tuples_of
 from waymark.operators.matching.settings import Register
 from waymark.operators.spatial.locating import flag_strays, index_outlines
 from waymark.plans.geometry import drawing_points, municipality_outlines
@@ -78,3 +78,12 @@ def test_cached_matches_are_reused_unless_forced(store, odd_country, deliver):
     MatchCache(store, closed, force=True).add(rows)
     streets = store.read(CACHE_TABLE).where("match_level = 'STREET'")
     assert set(tuples_of(streets, "status")) == {("KO_11",)}
+
+
+def test_scratch_does_not_grow_over_ten_batches(spark, store, odd_country):
+    cache = MatchCache(store, Register(odd_country.areas, odd_country.streets))
+    tables = []
+    for _ in range(10):
+        cache.add(odd_country.client_addresses.where("row_id < 5"))
+        tables.append(scratch_tables(spark))
+    assert tables == tables[:1] * 10
