@@ -25,7 +25,7 @@ def test_a_summary_holds_every_frequent_value_within_its_error(spark):
 
 
 def test_the_longest_text_stays_and_then_the_smallest_id(documents):
-    texts = ["ab", "a b", "a\tb", " a\n\v\f\rb", "Ab", "a b", "é ", " é", None, "", " \n"]
+    texts = ["ab", "a b", "a\tb", " a\n\v\f\rb", "Ab", "a\u00a0b", "é ", " é", None, "", " \n"]
     found = tuples_of(find_exact_duplicates(documents(texts)))
     assert [row[1] for row in found] == [3, 3, 3, 3, 4, 5, 6, 6, 10, 10, 10]
     assert [row[2] for row in found] == [4, 4, 4, 4, 1, 1, 2, 2, 3, 3, 3]

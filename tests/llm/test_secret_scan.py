@@ -33,7 +33,7 @@ def test_patterns(spark, scan):
         "é😀 API_KEY' :  \"made.up\"": [("assign", "API_KEY' :  \"made.up")],
         "passwd=short": [],
         "token=token =madeup": [],
-        "toKen=madeup paſſword=madeup secret\t=madeup": [],
+        "to\u212aen=madeup paſſword=madeup secret\t=madeup": [],
         f"{access} {access[:-1]}": [("access", access)],
         f"x{digest}g {digest[1:]}": [("hex", digest)],
         f"secret={digest}": [("assign", f"secret={digest}"), ("hex", digest)],

@@ -28,7 +28,7 @@ def clustered_points(seed, count):
 
 @pytest.mark.parametrize("length", [1, 3, 5])
 def test_fingerprints_follow_their_definition(documents, length):
-    texts = [None, "", " \n", "One", "ÉTÉ Two", "a b a b a b a", "x\vy\fz w v", "a b c d"]
+    texts = [None, "", " \n", "One", "ÉTÉ Two", "a b a b a b a", "x\vy\fz\u00a0w v", "a b c d"]
     texts.append(" ".join(map(str, range(70_000))))
     found = tuples_of(documents(texts).select("doc_id", simhash("text", length)))
     assert [bits % 2**64 for _, bits in found] == [brute_force.simhash(t, length) for t in texts]
