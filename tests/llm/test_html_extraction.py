@@ -58,6 +58,8 @@ def test_layouts_with_and_without_landmarks(weights, extract):
         {story.format(advert)}</div><div class="sidebar"><p>{CHATTER * 9}</p></div>
         <form><label>{CHATTER}</label><textarea>{CHATTER}</textarea></form>""",
         f"<div>{MENU}</div><div><h1>Open</h1>{story.format('')}</div><div>All rights reserved</div>",
+        f"""<div>{CHATTER}</div><div><h1>Open</h1><div>{FIRST}</div><div>{SECOND}</div></div>
+        <div>{f"<div><b>Sam</b><p>{CHATTER}</p></div>" * 9}</div>""",
         f"<table><tr><td>{MENU}<td><h1>Open</h1><p>{FIRST}<p>{SECOND}<tr><td>{MENU}</table>",
     ]
     assert extract(layouts, weights) == [f"Open {FIRST} {SECOND}"] * len(layouts)
@@ -75,7 +77,7 @@ def test_markup_references_and_white_space(weights, extract):
 
 
 def test_labelled_pages_change_the_region(spark, extract):
-    page = "<div>one two</div><div>three four five</div>"
+    page = "<div><p>one two</p></div><div><p>three four five</p></div>"
     untrained = train_token_weights(spark.createDataFrame([(page, None, None)], LABELLED))
     trained = train_token_weights(spark.createDataFrame([(page, 0, len(page))] * 50, LABELLED))
     assert extract([page], untrained) == ["three four five"]

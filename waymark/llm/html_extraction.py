@@ -21,6 +21,7 @@ from waymark.llm.columns import with_fields
 from waymark.llm.html_tokens import (
     ARTICLE,
     BOX,
+    CONTAINER,
     FURNITURE,
     KINDS,
     LINK_WORDS,
@@ -33,11 +34,14 @@ from waymark.llm.html_tokens import (
 )
 from waymark.llm.sampling import bounded_sample
 
-# What a tag that never lies in content costs, in words.
+# What a tag of a kind that never lies in content costs, in words.
 TAG_COST = 3.25
+CONTAINER_COST = 25.0
 # The assumed share of content among tokens of a zone, and how many tokens that assumption is worth.
-PRIOR_SHARES = {FURNITURE: 0.01, ARTICLE: 0.99, OUTSIDE: 0.01, PLAIN: 0.5}
+PRIOR_SHARES = {FURNITURE: 0.01, ARTICLE: 0.999, OUTSIDE: 0.01, PLAIN: 0.5}
 PRIOR_TOKENS = 10
+# Without landmarks, a box of text is taken for a paragraph, and a container for a boundary.
+PRIOR_EXCEPTIONS = {(PLAIN, BOX): 0.8, (PLAIN, CONTAINER): 0.0}
 
 _FEATURES = {feature: cell for cell, feature in enumerate(product(ZONES, KINDS))}
 _REGION = pa.struct({"content_start": pa.int64(), "content_end": pa.int64()})
@@ -76,9 +80,10 @@ def train_token_weights(labelled: DataFrame) -> TokenWeights:
     counts = batches.summed_cells(labelled, _count_tokens, (len(_FEATURES), 2))
     scores = {}
     for (zone, kind), (outside, inside) in zip(_FEATURES, counts.tolist()):
-        prior = 0.0 if (zone, kind) == (PLAIN, BOX) else PRIOR_SHARES[zone]
+        prior = PRIOR_EXCEPTIONS.get((zone, kind), PRIOR_SHARES[zone])
         share = (inside + PRIOR_TOKENS * prior) / (outside + inside + PRIOR_TOKENS)
-        scores[zone, kind] = share if kind in (WORDS, LINK_WORDS) else TAG_COST * (share - 1)
+        cost = CONTAINER_COST if kind == CONTAINER else TAG_COST
+        scores[zone, kind] = share if kind in (WORDS, LINK_WORDS) else cost * (share - 1)
     return TokenWeights(scores)
 
 

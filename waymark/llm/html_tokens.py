@@ -14,8 +14,10 @@ FURNITURE, ARTICLE, OUTSIDE, PLAIN = "furniture", "article", "outside", "plain"
 # Kinds of token: two of text, and the classes of tags.
 WORDS, LINK_WORDS = "words", "link words"
 INLINE, LINK, PROSE, LIST, BOX = "inline", "link", "prose", "list", "box"
+# A box or table cell that holds other blocks. Content seldom runs on from one of these into another.
+CONTAINER = "container"
 ZONES = (FURNITURE, ARTICLE, OUTSIDE, PLAIN)
-KINDS = (WORDS, LINK_WORDS, INLINE, LINK, PROSE, LIST, BOX)
+KINDS = (WORDS, LINK_WORDS, INLINE, LINK, PROSE, LIST, BOX, CONTAINER)
 
 # HTML elements by class. Any other is a box.
 TAG_KINDS = {
@@ -28,7 +30,8 @@ TAG_KINDS = {
     **dict.fromkeys("blockquote br figcaption figure h1 h2 h3 h4 h5 h6 hr p pre".split(), PROSE),
     **dict.fromkeys("caption dd dl dt li ol table tbody td tfoot th thead tr ul".split(), LIST),
 }
-VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
+METADATA_TAGS = {"base", "head", "link", "meta"}
+VOID_TAGS = set("area br col embed hr img input param source track wbr".split())
 SELF_ENDING_TAGS = set("a dd dt li option p td th tr".split())
 FURNITURE_TAGS = set(
     "aside audio button canvas dialog footer form menu nav object select svg video".split()
@@ -90,13 +93,14 @@ class _Element(NamedTuple):
     landmark_rank: int = 0
     start: int = 0
     words_before: int = 0
+    token_no: int = 0
 
 
 def read_page(source: str) -> Page:
     """Tokenize a page. Comments, scripts, styles and other text that is never shown give nothing."""
     tokens, landmarks = [], []
     stack, open_names = [_Element("")], Counter()
-    position = words = 0
+    position = words = last_block = 0
 
     def add_text(end: int) -> None:
         nonlocal words
@@ -110,6 +114,9 @@ def read_page(source: str) -> Page:
         open_names[element.name] -= 1
         if merit := element.landmark_rank * (words - element.words_before):
             landmarks.append((merit, -element.start, at))
+        is_box = element.name == "td" or element.name not in TAG_KINDS
+        if is_box and last_block > element.token_no and not element.is_furniture:
+            tokens[element.token_no] = tokens[element.token_no]._replace(kind=CONTAINER)
         return element
 
     for match in _MARKUP.finditer(source):
@@ -117,20 +124,22 @@ def read_page(source: str) -> Page:
             add_text(match.start())
         position = match.end()
         _, closing, name, attributes = match.groups()
-        if not name:
+        name = (name or "").lower()
+        if not name or name in METADATA_TAGS:
             continue
-        name = name.lower()
         kind = TAG_KINDS.get(name, BOX)
         element = stack[-1]
         if closing:
             while open_names[name] and (element := close(match.start())).name != name:
                 pass
+            kind = tokens[element.token_no].kind if element.name == name else kind
         elif name not in VOID_TAGS and not (kind == BOX and attributes.endswith("/")):
             if _ends_at(element.name, name, kind):
                 close(match.start())
-            element = _opened(name, attributes, stack[-1], position, words)
-            stack.append(element)
+            element = _opened(name, attributes, stack[-1])
+            stack.append(element._replace(start=position, words_before=words, token_no=len(tokens)))
             open_names[name] += 1
+            last_block = last_block if kind in (INLINE, LINK) else len(tokens)
         spacing = "" if kind in (INLINE, LINK) else " "
         tokens.append(Token(match.start(), kind, element.is_furniture, spacing, 0))
 
@@ -147,7 +156,7 @@ def _ends_at(current: str, name: str, kind: str) -> bool:
     return current == name and name in SELF_ENDING_TAGS or current == "p" and kind not in (INLINE, LINK)
 
 
-def _opened(name: str, attributes: str, parent: _Element, start: int, words: int) -> _Element:
+def _opened(name: str, attributes: str, parent: _Element) -> _Element:
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     names = set()
     for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
@@ -165,4 +174,4 @@ def _opened(name: str, attributes: str, parent: _Element, start: int, words: int
     # An article element is the better landmark unless it is a small part of the main one.
     rank = 0 if is_furniture else 4 if name == "article" else int(is_main)
     in_link = name == "a" and "href" in values or parent.in_link
-    return _Element(name, is_furniture, in_link, parent.in_landmark or rank > 0, rank, start, words)
+    return _Element(name, is_furniture, in_link, parent.in_landmark or rank > 0, rank)
