@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymark.functions import column
+
 # Working arrays take up to a few hundred times the room of their text.
 SLICE_BYTES = 1 << 19
 
@@ -29,7 +31,8 @@ def text_function(
         return pa.concat_arrays(parts)
 
     apply.__name__ = getattr(function, "func", function).__name__
-    return F.arrow_udf(apply, returns)
+    udf = F.arrow_udf(apply, returns)
+    return lambda text, *others: udf(column(text).cast("string"), *others)
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:

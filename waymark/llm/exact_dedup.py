@@ -76,7 +76,8 @@ def _groups(digests: DataFrame) -> DataFrame:
 def _frequent_groups(digests: DataFrame, rows: int, counters: int) -> DataFrame:
     """The groups with over ``1 / (counters + 1)`` of the rows, so at most ``counters`` of them.
 
-    The summary only proposes digests, by a short hash; sizes and winners come from an exact pass.
+    The summary only proposes digests, by a short hash; sizes and winners come from an exact pass. So
+    it is harmless if a retried task deals its rows into other blocks.
     """
     short = F.xxhash64("digest")
     summary = misra_gries(digests, short, F.monotonically_increasing_id(), rows, counters)
