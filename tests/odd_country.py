@@ -10,12 +10,7 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from waymark.sources.tables import SCHEMAS
+from tests.support import write_tables
 
 WEST, SOUTH = 650_000.0, 6_500_000.0
 NAN, INF = float("nan"), float("inf")
@@ -96,9 +91,7 @@ def write_country(folder: Path, seed: int = 1) -> None:
         "lexicon": _lexicon(),
         "territory_overrides": _overrides(rng, list(land)),
     }
-    for name, rows in tables.items():
-        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{name}.parquet")
+    write_tables(folder, tables)
 
 
 def square(x: float, y: float, side: float) -> list[tuple[float, float]]:

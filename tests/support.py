@@ -11,8 +11,11 @@ from operator import itemgetter
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from waymark.queries.catalogue import Query
@@ -120,6 +123,13 @@ def make_table(spark: SparkSession, name: str, rows: Iterable[dict], **defaults)
     return spark.createDataFrame(values, schema).coalesce(2)
 
 
+def write_tables(folder: Path, tables: dict[str, Iterable[dict]]) -> None:
+    """Write input tables from partial rows, whose other columns are null."""
+    for name, rows in tables.items():
+        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{name}.parquet")
+
+
 def grouped(rows: Iterable[dict], *keys: str) -> dict:
     """The rows by their value of one key, or their tuple of several; empty for any other."""
     groups = defaultdict(list)
