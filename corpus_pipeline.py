@@ -6,6 +6,9 @@ the last return the columns that they were given. Each accepts nulls, repeated r
 table, as its operator describes.
 """
 
+import argparse
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waymark.execution import release, stored_step
@@ -16,6 +19,7 @@ from waymark.llm.mixing import mix_sources
 from waymark.llm.queries import read_table
 from waymark.llm.recipes import TRAINING_MIX, with_domain
 from waymark.llm.simhash import drop_near_duplicates
+from waymark.session import build_session
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,5 +70,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 @stored_step
-def _apply(docs: DataFrame, stage, sf_dir: str) -> DataFrame:
+def _apply(docs: DataFrame, stage: Callable[..., DataFrame], sf_dir: str) -> DataFrame:
     return stage(docs.sparkSession, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
