@@ -54,10 +54,10 @@ def order_cycles(
     nodes, count = materialize_counted(nodes)
     schema = f"{nodes.schema.toDDL()}, arc bigint, step bigint, opens_arc boolean"
     local = map_blocks(nodes, count, locality, _trace_arcs, schema, rows_per_block)
-    arcs = nodes.selectExpr("node AS arc", "node AS least", "0L AS behind").limit(0)
-    if count > rows_per_block:
-        local = materialize(local)
-        arcs = _order_arcs(local.where("opens_arc").select("arc", "previous"))
+    if count <= rows_per_block:
+        return local.selectExpr(*nodes.columns, "arc AS cycle", "step AS place")
+    local = materialize(local)
+    arcs = _order_arcs(local.where("opens_arc").select("arc", "previous"))
     return local.join(arcs, "arc", "left").selectExpr(
         *nodes.columns, "coalesce(least, arc) AS cycle", "struct(behind, step) AS place"
     )
