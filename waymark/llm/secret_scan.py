@@ -15,11 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymark.functions.arrays import once
 from waymark.llm import batches
 from waymark.llm.columns import with_fields
 from waymark.llm.sampling import bounded_sample
 
 KEY_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+SEEDS_PER_TEXT = 16
 ORDER = 2
 # The weights of the uniform model and of contexts of zero, one and two characters.
 INTERPOLATION = (0.02, 0.18, 0.3, 0.5)
@@ -82,14 +84,16 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
 
     def count(rows):
         counts = np.zeros((2, _SYMBOLS ** (ORDER + 1)), np.int64)
-        for batch in rows:
+        # A filter in Spark would be pushed into the samples' expressions and compute them twice.
+        for batch in map(pa.RecordBatch.drop_null, rows):
             for label in (0, 1):
                 texts = batch["sample"].filter(pc.equal(batch["is_random"], bool(label)))
-                cells = _transitions(batches.utf8(batches.surrounded(texts, "", " "))[0], 1)[-1]
-                np.add.at(counts[label], cells, 1)
+                for part in batches.slices(texts):
+                    data, _ = batches.utf8(batches.surrounded(texts[part], "", " "))
+                    np.add.at(counts[label], _transitions(data, 1)[-1], 1)
         yield batches.nonzero_cells(counts)
 
-    labelled = samples.select("sample", "is_random").dropna()
+    labelled = samples.select("sample", "is_random")
     counts = batches.summed_cells(labelled, count, (2, *[_SYMBOLS] * (ORDER + 1)))
     if not (counts[0].any() and counts[1].any()):
         return RandomnessModel(np.zeros(counts[0].size, np.float32))
@@ -107,8 +111,8 @@ def bootstrap_samples(documents: DataFrame, max_documents: int = 20_000) -> Data
     prose = F.col("text")
     for pattern, _, _ in PATTERNS.values():
         prose = F.regexp_replace(prose, pattern, " ")
-    seeds = texts.selectExpr("sha2(text, 256) digest", "explode(sequence(1, 16)) variant")
-    seeds = seeds.selectExpr("sha2(concat(digest, variant), 256) seed")
+    variants = f"transform(sequence(1, {SEEDS_PER_TEXT}), n -> sha2(concat(digest, n), 256))"
+    seeds = texts.select(once(F.sha2("text", 256)).alias("digest")).selectExpr(f"explode({variants}) seed")
 
     def labelled(frame: DataFrame, is_random: bool, *parts: Column) -> DataFrame:
         return frame.select(F.concat_ws(" ", *parts), F.lit(is_random)).toDF("sample", "is_random")
