@@ -36,7 +36,8 @@ def corpus(spark):
 
 
 def budgets_of(frame, recipe):
-    return {tuple(r["path"]): r["budget"] for r in rows_of(plan_budgets(frame, recipe, F.col("size")))}
+    rows = frame.selectExpr("array(domain, lang, source) AS path", "size AS tokens")
+    return {tuple(row["path"]): row["budget"] for row in rows_of(plan_budgets(rows, recipe))}
 
 
 @pytest.mark.parametrize(("sibling", "expected"), [(900, [10, 190, 200]), (50, [10, 50, 340])])
@@ -69,7 +70,7 @@ def test_budgets_equal_redistributing_step_by_step(corpus, total):
 
 
 def test_each_leaf_gets_the_prefix_of_its_seeded_epochs(corpus, monkeypatch):
-    monkeypatch.setattr(mixing, "DOCUMENTS_PER_RANGE", 20)
+    monkeypatch.setattr(mixing, "RANGE_BITS", 4)
     recipe = Recipe(LEVELS, corpus_share=1.2, max_epochs=3, seed=5)
     stream = corpus.withColumn("epoch", F.explode(F.expr("sequence(0L, 2L)")))
     stream = rows_of(stream.orderBy("epoch", F.xxhash64(F.lit(5), "epoch", "doc_id")))

@@ -7,25 +7,22 @@ the parent's siblings take over.
 
 A leaf's documents are laid out epoch after epoch, each in its own seeded order, and the leaf takes
 the prefix that fills its budget. No leaf is sorted as a whole, since one may hold much of the
-corpus: token sums over hash ranges locate the end of the prefix, and only that range is sorted. The
-documents are then filtered against their leaf's cut-off, where they are read.
+corpus: token sums over ever narrower hash ranges locate the end of the prefix, as in a radix
+selection. The documents are then filtered against their leaf's cut-off, where they are read.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.execution import (
-    broadcast_if_small,
-    materialize,
-    materialize_counted,
-    stored_step,
-)
+from waymark.execution import broadcast_if_small, materialize, materialize_measured, stored_step
 from waymark.llm.columns import packed, text_or_empty, unpacked, word_count
 
-DOCUMENTS_PER_RANGE = 10_000
+# Each pass splits a leaf's remaining range into 2 ** RANGE_BITS, so it sorts no more rows than that.
+RANGE_BITS = 7
 
 
 @dataclass(frozen=True)
@@ -80,18 +77,8 @@ def mix_sources(documents: DataFrame, recipe: Recipe, tokens: Column | None = No
     return unpacked(drawn, n_tokens=F.col("tokens"), epoch=F.col("epoch"))
 
 
-def plan_budgets(documents: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
-    """The leaves that can be drawn from: their ``path``, ``documents``, ``supply`` and ``budget``."""
-    return _budgets(_placed(documents, recipe, tokens), recipe)
-
-
-def _placed(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
-    tokens = word_count(text_or_empty()) if tokens is None else tokens.cast("long")
-    path = F.array(*(F.col(level.column).cast("string") for level in recipe.levels))
-    return packed(documents, path=path, doc_id=F.col("doc_id"), tokens=F.greatest(tokens, F.lit(0)))
-
-
-def _budgets(rows: DataFrame, recipe: Recipe) -> DataFrame:
+def plan_budgets(rows: DataFrame, recipe: Recipe) -> DataFrame:
+    """From rows of (path, tokens), each usable leaf's ``documents``, ``supply`` and ``budget``."""
     leaves = rows.groupBy("path").agg(F.expr("count(*) documents"), F.expr("sum(tokens) supply"))
     leaves = materialize(leaves)
     total = recipe.total_tokens
@@ -114,6 +101,12 @@ def _budgets(rows: DataFrame, recipe: Recipe) -> DataFrame:
     return leaves.join(budgets, "path")
 
 
+def _placed(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
+    tokens = word_count(text_or_empty()) if tokens is None else tokens.cast("long")
+    path = F.array(*(F.col(level.column).cast("string") for level in recipe.levels))
+    return packed(documents, path=path, doc_id=F.col("doc_id"), tokens=F.greatest(tokens, F.lit(0)))
+
+
 def _weight(recipe: Recipe, depth: int) -> Column:
     """The weight of the node at this depth of ``path``."""
     level, path = recipe.levels[depth - 1], F.slice("path", 1, depth)
@@ -163,19 +156,19 @@ def _turn(recipe: Recipe) -> Column:
 def _cutoffs(rows: DataFrame, recipe: Recipe) -> DataFrame:
     """Each leaf's whole ``epochs``, and the ``last_turn`` taken from the next, if there is one."""
     rows = materialize(rows)
-    plan, leaves = materialize_counted(
-        _budgets(rows, recipe).selectExpr(
-            "path",
-            "budget div supply AS epochs",
-            "budget % supply AS wanted",
-            f"63 - int(ceil(log2(1 + documents / {DOCUMENTS_PER_RANGE}))) AS shift",
-        )
+    plan, size = materialize_measured(
+        plan_budgets(rows, recipe).selectExpr("*", "budget div supply epochs", "budget % supply wanted"),
+        leaves=F.count("*"),
+        largest=F.max("documents"),
     )
-    turns = rows.join(broadcast_if_small(plan, leaves), "path").withColumn("turn", _turn(recipe))
-    turns = turns.withColumn("range", F.expr("shiftright(turn, shift)"))
-
-    last_ranges = broadcast_if_small(materialize(_last_needed(turns, "range")), leaves)
-    last_turns = _last_needed(turns.drop("wanted").join(last_ranges, ["path", "range"]), "turn")
+    per_leaf = partial(broadcast_if_small, rows=size["leaves"])
+    turns = rows.join(per_leaf(plan), "path").withColumn("turn", _turn(recipe))
+    narrowed = turns
+    for bits in range(RANGE_BITS, (size["largest"] or 0).bit_length(), RANGE_BITS):
+        ranged = {"range": F.shiftright("turn", 64 - bits)}
+        last_ranges = materialize(_last_needed(narrowed.withColumns(ranged), "range"))
+        narrowed = turns.drop("wanted").withColumns(ranged).join(per_leaf(last_ranges), ["path", "range"])
+    last_turns = _last_needed(narrowed, "turn")
     return plan.join(last_turns, "path", "left").selectExpr("path", "epochs", "turn last_turn")
 
 
