@@ -134,12 +134,14 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     """
     sides = left.selectExpr(*keys, "1 AS a", "0 AS b").union(right.selectExpr(*keys, "0", "1"))
     lanes = (F.expr(f"ceil(sum({side}) / {ROWS_PER_TILE}) AS _{side}_lanes") for side in "ab")
-    shapes = sides.groupBy(*keys).agg(*lanes).where("_a_lanes * _b_lanes > 1")
+    shapes, busy = materialize_counted(sides.groupBy(*keys).agg(*lanes).where("_a_lanes * _b_lanes > 1"))
+    if not busy:
+        return left.join(right, list(keys))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         lane = F.pmod(F.hash(*rows.columns), F.expr(f"coalesce(_{own}_lanes, 1)"))
         every_lane = F.expr(f"explode(sequence(0, coalesce(_{other}_lanes, 1) - 1))")
-        shaped = rows.join(shapes, list(keys), "left")
+        shaped = rows.join(broadcast_if_small(shapes, busy), list(keys), "left")
         shaped = shaped.select(*rows.columns, lane.alias(f"_{own}"), every_lane.alias(f"_{other}"))
         return spread(shaped, *keys, "_a", "_b")
 

@@ -20,6 +20,7 @@ CELL_SCHEMA = f"""
 
 _UNITS_PER_M = 10**6
 _CELLS_AT_ONCE = 2_000
+_CUTS_PER_SIFTING = 3
 _FIRST_LOOK = 16 * _UNITS_PER_M
 
 
@@ -88,9 +89,12 @@ class _Cells:
             owners, offsets = index.around(rows[open_ones], self.centres[open_ones], searched, look)
             owners = open_ones[owners]
             while len(owners):
-                nearest = firsts(owners)
-                self._cut(owners[nearest], offsets[nearest])
-                owners, offsets = np.delete(owners, nearest), np.delete(offsets, nearest, axis=0)
+                for _ in range(_CUTS_PER_SIFTING):
+                    nearest = firsts(owners)
+                    self._cut(owners[nearest], offsets[nearest])
+                    owners, offsets = np.delete(owners, nearest), np.delete(offsets, nearest, axis=0)
+                in_reach = np.hypot(*offsets.T) < 2.000001 * self._radii()[owners]
+                owners, offsets = owners[in_reach], offsets[in_reach]
                 pairs, _, excess, doubt = self._excess(owners, offsets)
                 may_cut = np.bincount(pairs[excess > -doubt], minlength=len(owners)) > 0
                 owners, offsets = owners[may_cut], offsets[may_cut]
