@@ -3,12 +3,11 @@
 from itertools import compress
 
 import pytest
-from tokenizers import Tokenizer
 
 from tests.support import rows_of
 from waymark.llm.chat import TURN_END, TURN_START, rotate_perspectives
 from waymark.llm.queries import CHAT_TOKENIZER
-from waymark.llm.tokenizer_files import tokenizer_file
+from waymark.llm.tokenizer_files import read_encoding, tokenizer_file
 
 MEETING = [
     (1, 3, "cy o", "Later, ça va? 😀"),
@@ -21,9 +20,8 @@ MEETING = [
 
 @pytest.fixture(scope="module")
 def decode():
-    tokenizer = Tokenizer.from_file(tokenizer_file(CHAT_TOKENIZER))
-    tokenizer.add_special_tokens([TURN_START, TURN_END])
-    return lambda ids: tokenizer.decode(list(ids), skip_special_tokens=False)
+    tokenizer = read_encoding(tokenizer_file(CHAT_TOKENIZER), (TURN_START, TURN_END))
+    return lambda ids: tokenizer.decode(list(ids))
 
 
 @pytest.fixture
@@ -77,7 +75,7 @@ def test_a_long_conversation_is_cut_without_losing_a_turn(rotate):
 
 
 def test_odd_rows(rotate):
-    long = "word " * 100_000
+    long = "word " * 100_000 + " " * 1_200_000 + "a" * 1_200_000
     rows = [(None, 0, "a", long), (1, None, "a", "last"), (1, 5, None, "who"), (2, 0, "system", "x")]
     nameless, odd, silent = rotate([*rows, (1, 1, "a", None), (1, 1, "a", None)])
     assert (nameless["conv_id"], learned(nameless)) == (None, [long + TURN_END])

@@ -11,16 +11,19 @@ The loss falls on the assistant's words and on the marker that ends each of thei
 is tokenized once, and the views are assembled from those tokens with DataFrame operations.
 """
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from waymark.execution import spread
 from waymark.llm import batches
 from waymark.llm.columns import text_or_empty
+from waymark.llm.tokenizer_files import read_encoding
 from waymark.operators.ranking import number_rows
 
 TURN_START = "<|im_start|>"
@@ -29,6 +32,9 @@ ASSISTANT_HEADER = "assistant\n"
 UNKNOWN_SPEAKER = "unknown"
 TURNS_PER_SAMPLE = 512
 
+# The tokenizer's pattern runs out of stack on a huge run of white space, so those are fed in parts.
+_LONG_BLANK = re.compile(r"(\s{1000})")
+
 
 def rotate_perspectives(
     turns: DataFrame,
@@ -41,7 +47,7 @@ def rotate_perspectives(
 
     Returns conv_id, part, perspective (the speaker who is the assistant), n_turns, text, loss_spans
     (in code points of the text, ends exclusive), input_ids and loss_mask. The two turn markers get
-    the two ids after the vocabulary of the ``tokenizers`` file; written in a turn, they are plain
+    the two ids after the vocabulary of the file of BPE ranks; written in a turn, they are plain
     text, so a turn cannot forge another.
 
     A conversation of over ``turns_per_sample`` turns is cut into parts, numbered from 0, so that no
@@ -54,10 +60,8 @@ def rotate_perspectives(
     """
     if turns_per_sample < 1:
         raise ValueError("a sample needs at least one turn")
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encode = _list_encoder(tokenizer.to_str())
+    tokenizer = read_encoding(tokenizer_path, (TURN_START, TURN_END))
+    encode = _list_encoder(tokenizer)
 
     parts = _parts(turns, speaker, system_speakers, turns_per_sample)
     parts = parts.withColumns({"headers": encode("turns.header"), "bodies": encode("turns.text")})
@@ -99,13 +103,11 @@ def _parts(
     return grouped.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
 
-def _renderer(tokenizer: Tokenizer):
+def _renderer(tokenizer: Encoding) -> Callable[[Column, Column], Column]:
     """A function of a turn and its index that gives its text, ids and mask in ``perspective``."""
-    size = tokenizer.get_vocab_size()
-    start, end = F.lit([size]), F.lit([size + 1])
-    assistant, line_break = (
-        F.lit(tokenizer.encode(text, add_special_tokens=False).ids).cast("array<int>")
-        for text in (ASSISTANT_HEADER, "\n")
+    start, end, assistant, line_break = (
+        F.lit(tokenizer.encode(text, allowed_special="all"))
+        for text in (TURN_START, TURN_END, ASSISTANT_HEADER, "\n")
     )
 
     def render(turn: Column, index: Column) -> Column:
@@ -137,19 +139,17 @@ def _loss_spans() -> Column:
         seen -> seen.spans)""")
 
 
-def _list_encoder(definition: str):
+def _list_encoder(tokenizer: Encoding) -> Callable[[str], Column]:
     """A column function from lists of texts to lists of their token ids."""
 
-    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        for lists in columns:
-            texts, ids = lists.flatten(), []
-            for rows in batches.slices(texts):
-                own = list(texts[rows].to_numpy(zero_copy_only=False))
-                encoded = tokenizer.encode_batch_fast(own, add_special_tokens=False)
-                ids.append(pa.array([text.ids for text in encoded], pa.list_(pa.int32())))
-            bounds = batches.bounds_of(lists.value_lengths().to_numpy())
-            yield pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.concat_arrays(ids))
+    def token_ids(text: pa.Scalar) -> np.ndarray:
+        parts = _LONG_BLANK.split(text.as_py())
+        ids = [tokenizer.encode_to_numpy(part, disallowed_special=()) for part in parts]
+        return np.concatenate(ids).view(np.int32)
+
+    def encode(lists: pa.Array) -> pa.Array:
+        ids = pa.array(map(token_ids, lists.flatten()), pa.list_(pa.int32()))
+        bounds = batches.bounds_of(lists.value_lengths().to_numpy())
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
 
     return F.arrow_udf(encode, "array<array<int>>")

@@ -15,7 +15,7 @@ from waymark.llm.substring_dedup import remove_repeated_passages
 from waymark.llm.tokenizer_files import tokenizer_file
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-CHAT_TOKENIZER = "byte_bpe_50k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

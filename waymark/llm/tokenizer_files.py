@@ -1,10 +1,17 @@
-"""Locating the vocabulary files of public tokenizers."""
+"""Locating and reading the vocabulary files of public tokenizers."""
 
+import base64
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
+import tiktoken
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+# How byte-level BPE vocabularies in the style of GPT-2 split text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names.
@@ -15,3 +22,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     if not folder:
         raise ValueError(f"give the folder of {name}, or set {FOLDER_VARIABLE}")
     return str(Path(folder) / name)
+
+
+def read_encoding(path: str, markers: Sequence[str] = ()) -> tiktoken.Encoding:
+    """The tokenizer of a file of BPE ranks. Special ``markers`` get the ids after the last rank."""
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    special = {marker: number for number, marker in enumerate(markers, max(ranks.values()) + 1)}
+    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
