@@ -79,7 +79,7 @@ def test_markup_references_and_white_space(weights, extract):
 def test_labelled_pages_change_the_region(spark, extract):
     page = "<div><p>one two</p></div><div><p>three four five</p></div>"
     untrained = train_token_weights(spark.createDataFrame([(page, None, None)], LABELLED))
-    trained = train_token_weights(spark.createDataFrame([(page, 0, len(page))] * 50, LABELLED))
+    trained = train_token_weights(spark.createDataFrame([(page, 0, len(page))] * 500, LABELLED))
     assert extract([page], untrained) == ["three four five"]
     assert extract([page], trained) == ["one two three four five"]
 
