@@ -1,30 +1,34 @@
 """Find benchmark passages in documents with one Aho-Corasick automaton.
 
-Benchmark and documents are normalized alike: A-Z are lower-cased, and each run of ASCII characters
-other than letters and digits becomes one space. The automaton holds every window of consecutive
-words of every question and answer, so a text is scanned once whatever their number, and no
-document is shuffled. Matches are mapped back to offsets in the original text.
+Benchmark and documents are normalized alike: A-Z are lower-cased, and ASCII characters other than
+letters and digits separate words. The automaton reads whole words and holds every window of
+consecutive words of every question and answer. It is built once and broadcast, so a text is scanned
+once whatever their number, and no document is shuffled. Matches are mapped back to offsets in the
+original text.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
-from itertools import chain
+from functools import partial
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.execution import materialize, release
 from waymark.llm import batches
+from waymark.llm.automaton import Automaton
 from waymark.llm.columns import packed, unpacked
 
 WINDOW = 10
-# An automaton takes about 400 bytes in each Python worker for a byte of benchmark text.
-MAX_BENCHMARK_BYTES = 1 << 20
+# With windows of ten words, a Python worker holds about 30 bytes for a byte of benchmark prose.
+MAX_BENCHMARK_BYTES = 16 << 20
 
+# Looking words up pays for the benchmark's whole vocabulary in each slice, so slices are large.
+_SLICE_BYTES = 2 << 20
 _SPANS_TYPE = "array<struct<start: bigint, end: bigint, first_word: bigint, end_word: bigint>>"
 _FINDS_TYPE = f"struct<n_words: bigint, item_ids: array<string>, spans: {_SPANS_TYPE}>"
 _SPACE = ord(" ")
@@ -62,7 +66,8 @@ def find_contamination(
 
     def scan(part: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        return batches.text_function(_Scanner(own, window).scan, _FINDS_TYPE)("row.text")
+        scanner = documents.sparkSession.sparkContext.broadcast(_Scanner(own, window))
+        return batches.text_function(partial(_scan, scanner=scanner), _FINDS_TYPE, _SLICE_BYTES)("row.text")
 
     rows, stored = packed(documents).withColumn("finds", scan(0)), []
     for part in range(1, parts):
@@ -102,78 +107,74 @@ def _combined() -> Column:
     return F.struct("finds.n_words", item_ids.alias("item_ids"), F.expr(spans).alias("spans"))
 
 
-def _normalize(texts: pa.Array) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
-    """All texts as one string of a character per byte, and the way back to the original bytes.
+class _Words:
+    """The ``normalized`` words of some texts, and their ``starts`` and ``ends`` in the original.
 
-    Each word has one space on either side, and each text a space of its own in front, so no window
-    can span two texts. Also returns the original bytes, the bounds of each text in them, and the
-    place there of each character of the string.
+    Offsets are into the bytes of all texts, ``data``. Each text has its ``origins`` there, and its
+    ``bounds`` among the words.
     """
-    data, bounds = batches.utf8(batches.surrounded(texts, " ", " "))
-    mapped = _NORMALIZED[data]
-    kept = mapped != _SPACE
-    kept[1:] |= kept[:-1].copy()
-    kept[bounds[:-1]] = True
-    origins = np.flatnonzero(kept)
-    return mapped[origins].tobytes().decode("latin-1"), data, bounds, origins
+
+    def __init__(self, texts: pa.Array):
+        self.data, self.origins = batches.utf8(batches.surrounded(texts, "", " "))
+        mapped = _NORMALIZED[self.data]
+        in_word = mapped != _SPACE
+        self.starts, self.ends = batches.runs_of(in_word)
+        self.bounds = np.searchsorted(self.starts, self.origins)
+        buffers = map(pa.py_buffer, (batches.bounds_of(self.ends - self.starts), mapped[in_word]))
+        self.normalized = pa.Array.from_buffers(pa.large_binary(), len(self.starts), [None, *buffers])
 
 
 class _Scanner:
-    """The benchmark's texts travel with the task, which builds their automaton on first use."""
+    """The automaton of a benchmark's windows, and the items that each window comes from."""
 
     def __init__(self, items: pa.Table, window: int):
-        self.items, self.window = items.sort_by("item_id"), window
-        self.automaton = None
-
-    def _build(self) -> None:
-        ids = self.items["item_id"].combine_chunks().cast(pa.string()).dictionary_encode()
-        text, _, bounds, origins = _normalize(self.items["text"].combine_chunks())
-        bounds = np.searchsorted(origins, bounds)
-        owners = defaultdict(set)
-        for item, start, end in zip(ids.indices.fill_null(-1).to_numpy(), bounds, bounds[1:]):
-            words = text[start:end].split(" ")[1:-1]
-            for first in range(max(len(words) - self.window + 1, min(len(words), 1))):
-                owners[f" {' '.join(words[first : first + self.window])} "].add(item)
+        items = items.sort_by("item_id")
+        words = _Words(items["text"].combine_chunks())
+        numbered = words.normalized.dictionary_encode()
+        self.vocabulary = numbered.dictionary
+
+        rows = batches.owners_of(words.bounds)
+        lengths = np.minimum(np.diff(words.bounds), window)[rows]
+        starts = np.flatnonzero(np.arange(len(rows)) + lengths <= words.bounds[rows + 1])
+        self.automaton, finals = Automaton.build(numbered.indices.to_numpy(), starts, lengths[starts])
 
+        ids = items["item_id"].combine_chunks().cast(pa.string()).dictionary_encode()
         self.item_ids = ids.dictionary
-        self.lengths = np.array(list(map(len, owners)), np.int64)
-        self.owners = pa.array([list(own - {-1}) for own in owners.values()], pa.list_(pa.int64()))
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(owners):
-            self.automaton.add_word(pattern, number)
-        self.automaton.make_automaton()
+        self.finals, patterns = np.unique(finals, return_inverse=True)
+        owners = ids.indices.fill_null(-1).to_numpy()[rows[starts]]
+        owned = np.unique((patterns << 32 | owners)[owners >= 0])
+        self.owners = batches.lists(owned >> 32, len(self.finals), pa.array(owned & 0xFFFFFFFF))
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """Each text's number of words, the items it meets and the merged spans of their windows."""
-        if self.automaton is None:
-            self._build()
-        text, data, bounds, origins = _normalize(texts)
-        matches = chain.from_iterable(self.automaton.iter(text) if len(self.lengths) else ())
-        closing, patterns = np.fromiter(matches, np.int64).reshape(-1, 2).T
-        openings = np.searchsorted(origins, bounds)
-
-        # Words are counted by the spaces that follow them.
-        spaces = np.flatnonzero(np.frombuffer(text.encode("latin-1"), np.uint8) == _SPACE)
-        spaces_before = np.searchsorted(spaces, openings)
-        starts, ends = batches.merged_ranges(closing - self.lengths[patterns] + 2, closing)
-        rows = np.searchsorted(openings, starts, "right") - 1
-        offsets = batches.code_points(data, bounds[rows] + 1, origins[np.stack((starts, ends))])
+        words = _Words(texts)
+        symbols = pc.index_in(words.normalized, self.vocabulary).fill_null(-1).to_numpy()
+        first, end, finals = self.automaton.find(symbols)
+        met_in = np.searchsorted(words.bounds, first, "right") - 1
+        in_one_text = end <= words.bounds[met_in + 1]
+        item_ids = self._items_met(met_in[in_one_text], finals[in_one_text], len(texts))
+
+        first, end = batches.merged_ranges(first[in_one_text], end[in_one_text])
+        rows = np.searchsorted(words.bounds, first, "right") - 1
+        in_bytes = np.stack((words.starts[first], words.ends[end - 1]))
+        offsets = batches.code_points(words.data, words.origins[rows], in_bytes)
         spans = batches.structs(
             start=offsets[0],
             end=offsets[1],
-            first_word=np.searchsorted(spaces, starts) - spaces_before[rows] - 1,
-            end_word=np.searchsorted(spaces, ends) - spaces_before[rows],
+            first_word=first - words.bounds[rows],
+            end_word=end - words.bounds[rows],
         )
-        met_in = np.searchsorted(openings, closing, "right") - 1
         return batches.structs(
-            n_words=np.diff(spaces_before) - 1,
-            item_ids=self._items_met(met_in, patterns, len(texts)),
-            spans=batches.lists(rows, len(texts), spans),
+            n_words=np.diff(words.bounds), item_ids=item_ids, spans=batches.lists(rows, len(texts), spans)
         )
 
-    def _items_met(self, rows: np.ndarray, patterns: np.ndarray, count: int) -> pa.Array:
-        distinct = np.unique(rows << 32 | patterns)
-        owners = self.owners.take(distinct & 0xFFFFFFFF)
+    def _items_met(self, rows: np.ndarray, finals: np.ndarray, count: int) -> pa.Array:
+        distinct = np.unique(rows << 32 | finals)
+        owners = self.owners.take(np.searchsorted(self.finals, distinct & 0xFFFFFFFF))
         rows = np.repeat(distinct >> 32, owners.value_lengths().to_numpy())
         met = np.unique(rows << 32 | owners.flatten().to_numpy())
         return batches.lists(met >> 32, count, self.item_ids.take(met & 0xFFFFFFFF))
+
+
+def _scan(texts: pa.Array, scanner: Broadcast) -> pa.Array:
+    return scanner.value.scan(texts)
