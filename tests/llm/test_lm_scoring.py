@@ -59,9 +59,10 @@ def test_scores_of_seen_new_and_odd_documents(documents, frequent_tokens):
     total = counts.total() + len(counts) + 1
 
     rows = [(None, "ba"), *enumerate([*corpus, "", "new new ab", "ab bb " * 200_000])]
-    frame = documents([*rows, rows[6], rows[6]]).selectExpr("*", "1 token", "2 score", "3 document")
+    rows[6:7] *= 3
+    frame = documents(rows).selectExpr("*", "1 token", "2 score", "3 document")
     found = rows_of(score_documents(frame, model, frequent_tokens).orderBy("doc_id"))
-    assert [row["copies"] for row in found] == [1, 1, 1, 1, 1, 1, 3, 1]
+    assert [row["doc_id"] for row in found] == [None, 0, 1, 2, 3, 4, 5, 5, 5, 6]
     for row, (_, text) in zip(found, rows, strict=True):
         own = Counter(tokens_of(text))
         assert row["n_tokens"] == own.total()

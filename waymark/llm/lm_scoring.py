@@ -31,6 +31,7 @@ FREQUENT_TOKEN_BYTES = 64
 # Counting and looking up pay per distinct word of a slice, so their slices are large.
 _WORD_SLICE_BYTES = 8 << 20
 _LATTICE_SLICE_BYTES = 1 << 19
+_COPIES_PER_RUN = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -81,13 +82,13 @@ def fit_corpus_model(
 def score_documents(
     documents: DataFrame, model: CorpusModel, frequent_tokens: int = FREQUENT_TOKENS
 ) -> DataFrame:
-    """One row per document: doc_id, copies, n_tokens, n_known, base_score and score.
+    """One row per input row: doc_id, n_tokens, n_known, base_score and score.
 
     ``score`` is the log10 of the text's marginal probability. ``base_score`` is the same under an
     add-one model of whole tokens, and ``n_known`` counts the tokens seen in training. A null or
-    empty text is just its end token. Rows equal in id and text are returned once, with their number
-    in ``copies``; other null or repeated ids are scored apart. The documents may be new ones, and
-    the result does not depend on ``frequent_tokens``.
+    empty text is just its end token. Repeated rows each get the score of one, and different texts
+    under a null or repeated id are scored apart. The documents may be new ones, and the result does
+    not depend on ``frequent_tokens``.
     """
     texts = documents.select(document_key().alias("document"), text_or_empty().alias("text"))
     schema = f"""document {texts.schema["document"].dataType.simpleString()}, token string,
@@ -110,7 +111,7 @@ def score_documents(
     score_new = batches.text_function(partial(_score_words, model=model.pieces), "double")
     log_total = float(np.log10(model.train_tokens + model.train_types + 1))
     copies = F.col("copies")
-    return sums.select(
+    scored = sums.select(
         "document.doc_id",
         "copies",
         "n_tokens",
@@ -118,6 +119,14 @@ def score_documents(
         (F.col("log_counts") / copies - F.col("n_tokens") * log_total).alias("base_score"),
         ((F.col("score") + score_new("new_words")) / copies).alias("score"),
     )
+    return _once_per_copy(scored)
+
+
+def _once_per_copy(rows: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times, in two steps so that no list is as long as that."""
+    runs = rows.selectExpr("*", f"explode(sequence(0, copies - 1, {_COPIES_PER_RUN})) AS made")
+    repeated = runs.selectExpr("*", f"explode(sequence(1, least(copies - made, {_COPIES_PER_RUN}))) AS copy")
+    return repeated.drop("copies", "made", "copy")
 
 
 def _count_tokens(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
