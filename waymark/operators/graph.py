@@ -81,8 +81,9 @@ def _order_arcs(arcs: DataFrame) -> DataFrame:
             f"if(next.least < least, {reach} + next.behind, behind) AS behind",
             "least = next.least AS done",
         )
-        known, unfinished = materialize_counted(doubled, "NOT done")
-        reach *= 2
+        doubled, unfinished = materialize_counted(doubled, "NOT done")
+        release(known)
+        known, reach = doubled, 2 * reach
     return known.select("arc", "least", "behind")
 
 
@@ -121,7 +122,7 @@ def shortest_distances(
     so the number of passes depends on how often a path changes blocks, not on its length.
     """
     edges, count = materialize_counted(edges.select("origin", "node"))
-    known = sources.selectExpr("node", "0 AS distance")
+    known = stored = sources.selectExpr("node", "0 AS distance")
     improved = True
     while improved:
         seeded = edges.join(known.toDF("origin", "distance"), "origin", "left")
@@ -132,7 +133,8 @@ def shortest_distances(
             F.expr("min(distance) AS before"), F.expr("min(least(distance, found)) AS now")
         )
         best, improved = materialize_counted(best, "NOT before <=> now")
-        known = best.selectExpr("node", "now AS distance")
+        release(stored)
+        known, stored = best.selectExpr("node", "now AS distance"), best
     return known
 
 
