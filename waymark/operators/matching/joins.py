@@ -10,7 +10,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.execution import ROWS_PER_TILE, never_broadcast, spread
+from waymark.execution import (
+    ROWS_PER_TILE,
+    broadcast_if_small,
+    materialize_counted,
+    never_broadcast,
+    spread,
+)
 from waymark.functions import ColumnOrName
 from waymark.functions.arrays import once
 from waymark.functions.similarity import rounded, spelling, trigram_score, trigrams
@@ -78,6 +84,7 @@ def close_words(probes: DataFrame, vocabulary: DataFrame, scope: str, lowest: fl
 
     A close word can lack only so many of a probe's pieces, so one more than that are looked up,
     the rarest first. The words with a very common piece are dealt into lanes, which all get the probe.
+    Only such pieces are told their number of lanes, so the vocabulary's postings are shuffled once.
     """
     length = next(length for length, floor in PIECE_FLOORS.items() if lowest >= floor)
     floor = f"greatest(floor, {lowest}D)" if "floor" in probes.columns else f"{lowest}D"
@@ -87,19 +94,22 @@ def close_words(probes: DataFrame, vocabulary: DataFrame, scope: str, lowest: fl
         .withColumn("piece", F.explode(_pieces("known_word", length)))
     )
     holders = postings.groupBy(scope, "piece").agg(F.expr("count(*) AS holders"))
-    lanes = f"ceil(holders / {ROWS_PER_TILE})"
     rarity = Window.partitionBy(scope, "word").orderBy("holders", "piece")
-    left = (
+    lookups = (
         spread(probes.selectExpr(scope, "word", f"{floor} AS floor"), scope, "word")
         .withColumn("a", _word_profile("word"))
         .withColumn("piece", F.explode(_pieces("word", length)))
         .join(never_broadcast(holders), [scope, "piece"], "left")
         .withColumn("place", F.row_number().over(rarity))
-        .where(f"place <= {_most_lacking(length)} + 1")
-        .withColumn("lane", F.expr(f"explode(sequence(0, {lanes} - 1))"))
+        .where(f"place <= {_most_lacking(length)} + 1 AND holders > 0")
+        .selectExpr("* EXCEPT (holders)", f"ceil(holders / {ROWS_PER_TILE}) AS lanes")
+    )
+    lookups, busy = materialize_counted(lookups, "lanes > 1")
+    common = lookups.where("lanes > 1").select(scope, "piece", "lanes").distinct()
+    left = lookups.selectExpr("* EXCEPT (lanes)", "explode(sequence(0, lanes - 1)) AS lane")
+    right = postings.join(broadcast_if_small(common, busy), [scope, "piece"], "left").selectExpr(
+        "* EXCEPT (lanes)", "pmod(hash(known_word), coalesce(lanes, 1)) AS lane"
     )
-    right = postings.join(never_broadcast(holders), [scope, "piece"])
-    right = right.withColumn("lane", F.expr(f"pmod(hash(known_word), {lanes})")).drop("holders")
     keys = [scope, "piece", "lane"]
     return (
         left.join(never_broadcast(spread(right, *keys)), keys)
