@@ -114,8 +114,10 @@ def test_similar_labels_misses_no_pair(spark, rng):
     )
 
 
-def test_a_busy_key_is_scored_exactly_in_tiles(spark, rng, monkeypatch):
+@pytest.mark.parametrize("broadcast_rows", [0, execution.BROADCAST_ROWS])
+def test_a_busy_key_is_scored_exactly_in_tiles(spark, rng, monkeypatch, broadcast_rows):
     monkeypatch.setattr(execution, "ROWS_PER_TILE", 10)
+    monkeypatch.setattr(scoring, "BROADCAST_ROWS", broadcast_rows)
     words = [*random_words(rng, 30), "DE", "LA", "é🙂"]
     names = sorted({" ".join(rng.choices(words, k=rng.randint(0, 4))) for _ in range(120)})
     known = {"busy": names, "quiet": names[:5]}
