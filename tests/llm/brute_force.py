@@ -1,6 +1,7 @@
 """Slow, plain versions of the corpus operators."""
 
 import math
+import os
 import re
 import string
 from collections import Counter
@@ -103,3 +104,54 @@ def share_out(budget, children):
         shares |= full
         open_ones = {name: child for name, child in open_ones.items() if name not in full}
     return shares
+
+
+def one_edit_apart(a, b):
+    a, b = sorted((a, b), key=len)
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    same = len(os.path.commonprefix([a, b]))
+    return len(b) == len(a) + 1 and a[same:] == b[same + 1 :]
+
+
+def spelling_variants(occurrences, min_length=5, min_count=3):
+    """The word, form, root, n, n_near and form_n of each word, from comparing all pairs."""
+    counts = Counter(word for word in occurrences if word and len(word) >= min_length)
+    counts = {word: n for word, n in counts.items() if n >= min_count}
+    near = {word: [other for other in counts if one_edit_apart(word, other)] for word in counts}
+    best = {word: min(near[word], key=lambda w: (-counts[w], w), default=None) for word in counts}
+    forms = {word: form for word, form in best.items() if form and counts[form] >= 2 * counts[word]}
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
+
+
+def phrase_counts(rows, max_words):
+    """How often each (lang, words) occurs in rows of (lang, text). The empty phrase counts all words."""
+    counts = Counter()
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lowered(text)):
+            own = tuple(re.findall(r"[^\x20\x09]+", piece))
+            for start in range(len(own)):
+                sizes = range(min(max_words, len(own) - start) + 1)
+                counts.update(("und" if lang is None else lang, own[start : start + size]) for size in sizes)
+    return counts
+
+
+def collocations(rows, min_count, limit, max_words=4):
+    f = phrase_counts(rows, max_words)
+    result = []
+    for lang in {lang for lang, _ in f}:
+        candidates = {own: a for (other, own), a in f.items() if other == lang and len(own) > 1 and a >= min_count}
+        scored = []
+        for own, a in candidates.items():
+            cuts = [(f[lang, own[:k]], f[lang, own[k:]]) for k in range(1, len(own))]
+            left, right = min(cuts, key=lambda cut: 2_000_000 * a // sum(cut))
+            phrase, score = " ".join(own), 2_000_000 * a // (left + right)
+            rivals = (n for other, n in candidates.items() if other != own and f" {phrase} " in f" {' '.join(other)} ")
+            if 100 * max(rivals, default=0) < 80 * a:
+                scored.append((-score, -a, phrase.encode(), (phrase, a, left, right, f[lang, ()], score)))
+        result += [(lang, rank, *row[-1]) for rank, row in enumerate(sorted(scored)[:limit], 1)]
+    return result

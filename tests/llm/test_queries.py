@@ -7,10 +7,12 @@ import zlib
 
 import duckdb
 import pytest
+from tokenizers import Tokenizer
 
 from tests.llm import brute_force
 from tests.support import assert_same_rows, rows_of
 from waymark.llm import queries, queries_sql
+from waymark.llm.tokenizer_files import tokenizer_file
 
 
 @pytest.fixture(scope="module")
@@ -118,3 +120,17 @@ def test_every_spoken_turn_is_learned_exactly_once(result, sql):
     samples = [row | {"n": len(row["loss_spans"])} for row in result(queries.chat_samples)]
     spoken = "SELECT conv_id, role perspective, count(*) n FROM conversations WHERE role != 'system'"
     assert_same_rows(samples, sql(f"{spoken} GROUP BY ALL"))
+
+
+def test_token_round_trips(result, corpus):
+    library = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
+    for row, document in zip(result(queries.token_round_trips), corpus, strict=True):
+        ids = library.encode(document["text"] or "", add_special_tokens=False).ids
+        digests = digest(" ".join(map(str, ids))), digest(library.decode(ids, skip_special_tokens=False))
+        assert tuple(row.values()) == (document["doc_id"], len(ids), *digests)
+
+
+def test_collocations(result, sql):
+    expected = sql(queries_sql.COLLOCATIONS)
+    assert len(expected) > 20
+    assert_same_rows(result(queries.collocations), expected)

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.llm import html_extraction, language_id, lm_scoring, secret_scan
+from waymark.llm.bpe import BpeVocabulary, decode_ids, encode_texts
 from waymark.llm.chat import rotate_perspectives
+from waymark.llm.collocations import mine_collocations
 from waymark.llm.decontamination import find_contamination
 from waymark.llm.exact_dedup import find_exact_duplicates
 from waymark.llm.lattice import PieceModel
@@ -16,6 +18,7 @@ from waymark.llm.tokenizer_files import tokenizer_file
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -123,5 +126,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest, "removed")
 
 
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of BPE tokens, with digests of their ids and of the decoded text."""
+    vocabulary = BpeVocabulary(tokenizer_file(WORD_TOKENIZER))
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
+    return decode_ids(encoded, vocabulary).select(
+        "doc_id",
+        F.size("input_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("input_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words and 30 or more uses."""
+    documents = read_table(spark, data_dir, "documents")
+    return mine_collocations(documents, min_count=30, max_words=4, absorbed_percent=80, limit=2000)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

@@ -60,3 +60,33 @@ SELECT doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(met)
        hits.n_hit IS NOT NULL AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id)
 """
+
+COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(string_split_regex({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS w
+    FROM documents
+), counts AS MATERIALIZED (
+    SELECT lang, size, phrase, count(*) AS f
+    FROM (SELECT lang, size,
+                 unnest([array_to_string(w[i:i + size - 1], ' ') FOR i IN range(1, len(w) - size + 2)]) AS phrase
+          FROM pieces, range(1, 5) sizes(size))
+    GROUP BY ALL
+), candidates AS (
+    SELECT lang, size, phrase, f AS a, string_split(phrase, ' ') AS w FROM counts WHERE size > 1 AND f >= 30
+), weakest AS (
+    SELECT cut.lang, cut.phrase, a, head.f AS l, tail.f AS r, (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, size)) AS k FROM candidates) cut
+    JOIN counts head ON head.lang = cut.lang AND head.phrase = array_to_string(w[:k], ' ')
+    JOIN counts tail ON tail.lang = cut.lang AND tail.phrase = array_to_string(w[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY cut.lang, cut.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest JOIN (SELECT lang, sum(len(w))::BIGINT AS n FROM pieces GROUP BY ALL) USING (lang)
+WHERE NOT EXISTS (
+    FROM candidates longer
+    WHERE longer.lang = weakest.lang AND longer.phrase != weakest.phrase AND 100 * longer.a >= 80 * weakest.a
+      AND contains(' ' || longer.phrase || ' ', ' ' || weakest.phrase || ' '))
+QUALIFY rank <= 2000
+"""
