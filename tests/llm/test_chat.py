@@ -74,6 +74,26 @@ def test_a_long_conversation_is_cut_without_losing_a_turn(rotate):
     assert spoken == [f"t{n}{TURN_END}" for n in range(1, 1_000, 3)]
 
 
+def test_the_parts_join_into_the_uncut_sample_of_every_participant(rotate, decode):
+    speakers = ["system", "early", *(f"p{n % 2}" for n in range(1_022)), "late"]
+    turns = [(1, n, speaker, f"turn {n}") for n, speaker in enumerate(speakers)]
+    samples = rotate(turns)
+    assert len(samples) == 3 * 4
+    for own in ("early", "late", "p0", "p1"):
+        headers = {own: "assistant", "system": "system"}
+        whole = "".join(f"{TURN_START}{headers.get(who, f'user name={who}')}\n{text}{TURN_END}\n" for *_, who, text in turns)
+        parts = [sample for sample in samples if sample["perspective"] == own]
+        ids, mask = (sum((part[name] for part in parts), []) for name in ("input_ids", "loss_mask"))
+        assert "".join(part["text"] for part in parts) == whole == decode(ids)
+        assert decode(compress(ids, mask)) == "".join(text + TURN_END for *_, who, text in turns if who == own)
+
+
+def test_turns_of_one_number_are_ordered_by_speaker_whatever_the_order_of_rows(rotate):
+    rows = [(1, 0, "ben", "x"), (1, 0, "ana", "y"), (1, 0, "ana", "z")]
+    samples = rotate(rows)
+    assert samples == rotate(rows[::-1]) and samples[0]["text"].endswith(f"ben\nx{TURN_END}\n")
+
+
 def test_odd_rows(rotate):
     long = "word " * 100_000 + " " * 1_200_000 + "a" * 1_200_000
     rows = [(None, 0, "a", long), (1, None, "a", "last"), (1, 5, None, "who"), (2, 0, "system", "x")]

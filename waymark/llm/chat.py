@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 
-from waymark.execution import spread
+from waymark.execution import broadcast_if_small, materialize_counted, spread
 from waymark.llm import batches
 from waymark.llm.columns import text_or_empty
 from waymark.llm.tokenizer_files import read_encoding
@@ -50,10 +50,10 @@ def rotate_perspectives(
     the two ids after the vocabulary of the file of BPE ranks; written in a turn, they are plain
     text, so a turn cannot forge another.
 
-    A conversation of over ``turns_per_sample`` turns is cut into parts, numbered from 0, so that no
-    task holds all of it. No turn is dropped, and each part is rendered for everyone who speaks in
-    it. System speakers keep the role ``system``, and a null speaker is the user ``unknown``. Neither
-    takes a view, and a part with nobody else is rendered once, with a null perspective and no loss.
+    Every participant gets every turn. So that no task holds all of a huge conversation, a sample comes in
+    parts of ``turns_per_sample`` turns, numbered from 0, whose texts, ids and masks join into exactly the
+    uncut sample. System speakers keep the role ``system``, and a null speaker is the user ``unknown``.
+    Neither takes a view, and a conversation of nobody else is rendered once, with a null perspective.
 
     Turns are ordered by number, null last, then by speaker and by a hash of the text. Repeated rows
     are repeated turns, a null text is an empty turn, and null ids form one conversation.
@@ -65,7 +65,7 @@ def rotate_perspectives(
 
     parts = _parts(turns, speaker, system_speakers, turns_per_sample)
     parts = parts.withColumns({"headers": encode("turns.header"), "bodies": encode("turns.text")})
-    participants = F.array_distinct(F.array_compact("turns.participant"))
+    participants = F.coalesce("cast", F.array_distinct(F.array_compact("turns.participant")))
     views = parts.withColumn("perspective", F.explode_outer(participants))
     views = views.withColumn("rendered", F.transform("turns", _renderer(tokenizer)))
     return views.select(
@@ -83,7 +83,10 @@ def rotate_perspectives(
 def _parts(
     turns: DataFrame, speaker: str, system_speakers: Sequence[str], turns_per_sample: int
 ) -> DataFrame:
-    """The ordered ``turns`` of each part of a conversation, with the header that others see."""
+    """The ordered ``turns`` of each part of a conversation, with the header that others see.
+
+    A conversation of several parts has each once per participant, who is then its whole ``cast``.
+    """
     turns = turns.select(
         F.struct("conv_id").alias("conversation"),
         "turn",
@@ -100,7 +103,12 @@ def _parts(
     turn = F.struct("place", participant.alias("participant"), header.alias("header"), "text")
     numbered = numbered.withColumn("part", F.expr(f"(place - 1) div {turns_per_sample}"))
     grouped = spread(numbered, "conversation", "part").groupBy("conversation", "part")
-    return grouped.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    parts = grouped.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+
+    long = numbered.where(f"place = {turns_per_sample + 1}").select("conversation")
+    speakers = numbered.where(participant.isNotNull()).select("conversation", F.array("speaker").alias("cast"))
+    casts, count = materialize_counted(speakers.distinct().join(long, "conversation"))
+    return parts.join(broadcast_if_small(casts, count), "conversation", "left")
 
 
 def _renderer(tokenizer: Encoding) -> Callable[[Column, Column], Column]:
