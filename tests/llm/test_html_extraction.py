@@ -1,5 +1,7 @@
 """Extracting the main text of pages. All pages here are made up for the test."""
 
+import html
+import re
 from itertools import combinations
 
 import pytest
@@ -8,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.support import rows_of
 from waymark.llm.html_extraction import (
+    PRIOR_WEIGHTS,
     best_region,
     extract_main_text,
     label_by_landmarks,
@@ -65,6 +68,37 @@ def test_layouts_with_and_without_landmarks(weights, extract):
     assert extract(layouts, weights) == [f"Open {FIRST} {SECOND}"] * len(layouts)
 
 
+def test_misleading_names_do_not_cost_the_story(weights, extract):
+    story = f"<p>{FIRST}</p><p>{SECOND}</p>"
+    around = f"<nav>{MENU}</nav>{{}}<footer>{CHATTER}</footer>"
+    frames = [
+        f'<article class="post comments-open">{story}</article>',
+        f'<div class="content-sidebar-wrap"><article>{story}</article><div id="sidebar">{CHATTER * 9}</div></div>',
+        f'<div class="page sidebar-right">{story}</div>',
+        f'<form><div class="sidebar-right">{story}</div></form>',
+        f"<form>{around.format(f'<article>{story}</article>')}</form>",
+        f"<div>{story}</div><article>Read this next</article>",
+        f'<article><p>{FIRST}</p><section id="discussion">{SECOND}</section><section id="comments">{CHATTER}',
+        f'<article><h2 id="social-history">{FIRST}</h2><p>{SECOND}</p></article>',
+    ]
+    assert extract(map(around.format, frames), weights) == [f"{FIRST} {SECOND}"] * len(frames)
+
+
+def test_unseen_pages_without_landmarks_or_known_names_need_the_learned_weights(spark, corpus_dir, extract):
+    pages = spark.read.parquet(f"{corpus_dir}/pages.parquet")
+    pages = pages.selectExpr("page_id", """replace(replace(html, '"ad"', '"werbung"'), 'footer>', 'fuss>') AS html""")
+    learned = train_token_weights(label_by_landmarks(pages.where("page_id % 2 = 0")))
+    sources = [row["html"] for row in rows_of(pages.where("page_id % 2 = 1"))]
+    articles = (re.search("<article>(.*)</article>", source, re.DOTALL)[1] for source in sources)
+    expected = [" ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split()) for article in articles]
+    unmarked = [source.replace("article>", "div>") for source in sources]
+    assert extract(unmarked, learned) == expected != extract(unmarked, PRIOR_WEIGHTS)
+
+
+def test_of_equal_regions_the_first_wins(weights, extract):
+    assert extract(["<div><p>one two</p></div><div><p>three four</p></div>"], weights) == ["one two"]
+
+
 def test_markup_references_and_white_space(weights, extract):
     cases = {
         "<p>a<b>b</b>c<br>d</p><p>e\n\t f</p>": "abc d e f",

@@ -2,98 +2,133 @@
 
 See Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence
 Segmentation" (2009). Words score above zero and tags below, so the best contiguous region is one
-that is rich in text and poor in markup. How much each scores is learned from labelled pages: the
-more often a kind of token lies in the content, the more a word earns and the less a tag costs.
+that is rich in text and poor in markup. The weights are learned from labelled pages. The more often a
+kind of token lies in the content, the more a word earns and the less a tag costs. And the less often
+the words under a *cue*, such as an element name or class, are content, the less *trust* its tokens
+have, by which their score is multiplied. Each weight starts from a prior that labels can overturn.
 """
 
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import accumulate, product
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.llm import batches
 from waymark.llm.columns import with_fields
-from waymark.llm.html_tokens import (
-    ARTICLE,
-    BOX,
-    CONTAINER,
-    FURNITURE,
-    KINDS,
-    LINK_WORDS,
-    OUTSIDE,
-    PLAIN,
-    WORDS,
-    ZONES,
-    Token,
-    read_page,
-)
+from waymark.llm.html_tokens import BOX, CONTAINER, KINDS, LINK_WORDS, LIST, WORDS, Page, Token, read_page
 from waymark.llm.sampling import bounded_sample
 
+# Zones: inside or outside the element that a page marks as its article, or in a page that marks none.
+ARTICLE, OUTSIDE, PLAIN = ZONES = "article", "outside", "plain"
+
 # What a tag of a kind that never lies in content costs, in words.
 TAG_COST = 3.25
 CONTAINER_COST = 25.0
-# The assumed share of content among tokens of a zone, and how many tokens that assumption is worth.
-PRIOR_SHARES = {FURNITURE: 0.01, ARTICLE: 0.999, OUTSIDE: 0.01, PLAIN: 0.5}
+# The assumed shares of content, which are otherwise a half, and how many tokens an assumption is worth.
+PRIOR_SHARES = {
+    (PLAIN, BOX): 0.8,
+    (PLAIN, CONTAINER): 0.0,
+    **dict.fromkeys(product([ARTICLE], [LIST, BOX, CONTAINER]), 0.999),
+    **dict.fromkeys(product([OUTSIDE], [WORDS, LINK_WORDS]), 0.1),
+}
 PRIOR_TOKENS = 10
-# Without landmarks, a box of text is taken for a paragraph, and a container for a boundary.
-PRIOR_EXCEPTIONS = {(PLAIN, BOX): 0.8, (PLAIN, CONTAINER): 0.0}
+# Cues that are assumed to mark page furniture: elements, words of a class or id, and words of a section's id.
+FURNITURE_CUES = """
+    <aside> <audio> <button> <canvas> <dialog> <footer> <form> <header> <hidden> <menu> <nav> <object> <select>
+    <svg> <video>
+    ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer
+    gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    recommended related replies reply respond share sharing side sidebar signup social sponsor sponsored
+    subscribe toolbar topbar widget
+    #ads #comment #comments #disqus #footer #nav #newsletter #respond #sidebar""".split()
+FURNITURE_SHARE = 0.01
+# A cue with this share of content has full trust. Text with less trust than the least is not returned.
+TRUSTED_SHARE = 0.25
+LEAST_TRUST = 0.05
+# Of the features that labelled pages have, the model keeps this many of the commonest.
+MAX_FEATURES = 50_000
 
-_FEATURES = {feature: cell for cell, feature in enumerate(product(ZONES, KINDS))}
 _REGION = pa.struct({"content_start": pa.int64(), "content_end": pa.int64()})
 _CONTENT = pa.struct([pa.field("text", pa.string()), *_REGION])
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """The score of one word or one tag, by its zone and kind."""
+    """The score of one word or one tag by its zone and kind, and the trust of each doubtful cue."""
 
     scores: dict[tuple[str, str], float]
+    trusts: dict[str, float]
+
+    @classmethod
+    def from_counts(cls, counts: Mapping[str, tuple[int, int]]) -> "TokenWeights":
+        """The weights for how many tokens of each feature were content, out of how many."""
+
+        def share(feature: str, prior: float) -> float:
+            inside, total = counts.get(feature, (0, 0))
+            return (inside + PRIOR_TOKENS * prior) / (total + PRIOR_TOKENS)
+
+        scores = {}
+        for zone, kind in product(ZONES, KINDS):
+            learned = share(f"{PLAIN} {kind}", PRIOR_SHARES.get((PLAIN, kind), 0.5))
+            if zone != PLAIN:
+                learned = share(f"{zone} {kind}", PRIOR_SHARES.get((zone, kind), learned))
+            cost = CONTAINER_COST if kind == CONTAINER else TAG_COST
+            scores[zone, kind] = learned if kind in (WORDS, LINK_WORDS) else cost * (learned - 1)
+        priors = {cue: 0.5 for cue in counts if " " not in cue} | dict.fromkeys(FURNITURE_CUES, FURNITURE_SHARE)
+        trusts = {cue: (share(cue, prior) / TRUSTED_SHARE) ** 3 for cue, prior in priors.items()}
+        return cls(scores, {cue: trust for cue, trust in trusts.items() if trust < 1})
+
+
+PRIOR_WEIGHTS = TokenWeights.from_counts({})
 
 
 def label_by_landmarks(pages: DataFrame, max_pages: int = 5_000) -> DataFrame:
     """Labelled pages for a crawl that has none: those that mark their own article.
 
     Of at most ``max_pages`` different pages, returns the ``html``, ``content_start`` and
-    ``content_end`` of the ones with an ``article`` or ``main`` element that holds text.
+    ``content_end`` of the ones with an ``article`` or ``main`` element that holds much of their text.
     """
 
+    def offsets(source: str) -> tuple[int, int] | None:
+        page = read_page(source)
+        article = _article(page, _trusts(page, PRIOR_WEIGHTS))
+        return _offsets(source, page, article.start, article.stop) if article else None
+
     def article_offsets(sources: pa.Array) -> pa.Array:
-        return pa.array([read_page(source.as_py()).article for source in sources], _REGION)
+        return pa.array(map(offsets, sources.to_pylist()), _REGION)
 
     sample = bounded_sample(pages.select("html"), max_pages, F.col("html"))
     locate = batches.text_function(article_offsets, "content_start bigint, content_end bigint")
     return sample.select("html", F.inline(F.array_compact(F.array(locate("html")))))
 
 
-def train_token_weights(labelled: DataFrame) -> TokenWeights:
+def train_token_weights(labelled: DataFrame, hide_landmarks: bool = True) -> TokenWeights:
     """Learn from all rows of (html, content_start, content_end); offsets count code points.
 
-    Each page also counts once with its landmarks hidden, which teaches the weights for pages that
-    have none. Rows with a null are skipped, and without any rows the weights are the prior ones.
+    Unless the labels were made by hand, ``hide_landmarks`` keeps the marked article from giving them
+    away. Rows with a null are skipped, and without any rows the weights are the prior ones.
     """
     labelled = labelled.select("html", "content_start", "content_end").dropna()
-    counts = batches.summed_cells(labelled, _count_tokens, (len(_FEATURES), 2))
-    scores = {}
-    for (zone, kind), (outside, inside) in zip(_FEATURES, counts.tolist()):
-        prior = PRIOR_EXCEPTIONS.get((zone, kind), PRIOR_SHARES[zone])
-        share = (inside + PRIOR_TOKENS * prior) / (outside + inside + PRIOR_TOKENS)
-        cost = CONTAINER_COST if kind == CONTAINER else TAG_COST
-        scores[zone, kind] = share if kind in (WORDS, LINK_WORDS) else cost * (share - 1)
-    return TokenWeights(scores)
+    count = partial(_count_features, hide_landmarks=hide_landmarks)
+    counts = labelled.mapInArrow(count, "feature string, inside bigint, total bigint").groupBy("feature")
+    counts = counts.agg(F.sum("inside").alias("inside"), F.sum("total").alias("total"))
+    commonest = counts.orderBy(F.desc("total"), "feature").take(MAX_FEATURES)
+    return TokenWeights.from_counts({feature: (inside, total) for feature, inside, total in commonest})
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """Add the main ``text`` of each ``html``, and the ``content_start`` and ``content_end`` there.
 
-    Character references are decoded, and white space and block boundaries become single spaces.
-    Furniture that the region bridges, such as an advert between two paragraphs, is left out. Of
-    regions that score alike, the first wins. A null page, or one without content, has an empty text
-    and null offsets. Rows are read independently.
+    Character references are decoded, and white space and block boundaries become single spaces. Words
+    that the region bridges although the weights give them next to nothing, such as an advert between two
+    paragraphs, are left out. Of regions that score alike, the first wins. A null page, or one without
+    content, has an empty text and null offsets. Rows are read independently.
     """
     returns = "text string, content_start bigint, content_end bigint"
     content = batches.text_function(partial(_extract, weights=weights), returns)("html")
@@ -119,30 +154,102 @@ def _extract(sources: pa.Array, weights: TokenWeights) -> pa.Array:
 
 def _content(source: str, weights: TokenWeights) -> tuple[str, int | None, int | None]:
     page = read_page(source)
+    trusts = _trusts(page, weights)
+    article = _article(page, trusts)
     first, last = best_region(
-        weights.scores.get((page.zone(token), token.kind), 0.0) * _amount(token)
-        for token in page.tokens
+        weights.scores[_zone(place, article), token.kind] * _amount(token) * trusts[token.scope]
+        for place, token in enumerate(page.tokens)
     )
-    region = page.tokens[first:last]
-    shown = (" " if token.is_furniture and token.words else token.text for token in region)
+    shown = (" " if token.words and trusts[token.scope] < LEAST_TRUST else token.text for token in page.tokens[first:last])
     text = " ".join("".join(shown).split())
-    if not text:
-        return "", None, None
-    return text, region[0].at, page.tokens[last].at if last < len(page.tokens) else len(source)
+    return (text, *_offsets(source, page, first, last)) if text else ("", None, None)
+
+
+def _trusts(page: Page, weights: TokenWeights) -> list[float]:
+    """Each scope's trust: that of its least trusted cue, times that of the scope around it."""
+    own = [min((weights.trusts.get(cue, 1.0) for cue in scope.cues), default=1.0) for scope in page.scopes]
+    frame = _frame(page, own)
+    while frame:
+        own[frame], frame = 1.0, page.scopes[frame].parent
+    for number, scope in enumerate(page.scopes):
+        own[number] *= own[scope.parent]
+    return own
+
+
+def _frame(page: Page, own_trusts: list[float]) -> int:
+    """The doubted scope, if any, that holds the story itself, so that its cues only describe the layout.
+
+    It has more words than the trusted part of the page, and either better landmarks or next to all words.
+    """
+    holders, may_frame = [0], [True]
+    for number, scope in enumerate(page.scopes[1:], start=1):
+        is_doubted = own_trusts[number] < LEAST_TRUST
+        holders.append(number if is_doubted else holders[scope.parent])
+        is_declared = is_doubted and any(cue[0] == "<" and cue != "<form>" for cue in scope.cues)
+        may_frame.append(may_frame[scope.parent] and not is_declared)
+    words, ranks = Counter(), Counter()
+    for token in page.tokens:
+        words[holders[token.scope]] += token.words * (token.kind == WORDS)
+    for landmark in page.landmarks:
+        ranks[holders[landmark.scope]] |= 2 if landmark.name == "h1" else 1
+    is_bare = not ranks[0] & 1 and words[0] < PRIOR_TOKENS
+    frames = (
+        (ranks[holder], count, holder)
+        for holder, count in words.items()
+        if may_frame[holder] and (count > words[0] if ranks[holder] > ranks[0] else is_bare and count > 10 * words[0] + 10)
+    )
+    return max(frames, default=[0])[-1]
+
+
+def _article(page: Page, trusts: list[float]) -> range:
+    """The tokens in the page's best landmark, or none if that holds under a fifth of the trusted words."""
+    before = [0, *accumulate(token.words * (trusts[token.scope] >= LEAST_TRUST) for token in page.tokens)]
+    # An article element is the better landmark unless it is a small part of the main one.
+    merits = (
+        ((4 if name == "article" else 1) * (before[last] - before[first]), -first, last)
+        for name, _, first, last in page.landmarks
+        if name != "h1" and 5 * (before[last] - before[first]) >= max(before[-1], 1)
+    )
+    _, first, last = max(merits, default=(0, 0, 0))
+    return range(-first, last)
+
+
+def _zone(place: int, article: range) -> str:
+    return PLAIN if not article else ARTICLE if place in article else OUTSIDE
+
+
+def _offsets(source: str, page: Page, first: int, last: int) -> tuple[int, int]:
+    return page.tokens[first].at, page.tokens[last].at if last < len(page.tokens) else len(source)
 
 
 def _amount(token: Token) -> int:
     return token.words if token.kind in (WORDS, LINK_WORDS) else 1
 
 
-def _count_tokens(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((len(_FEATURES), 2))
+def _count_features(rows: Iterator[pa.RecordBatch], hide_landmarks: bool) -> Iterator[pa.RecordBatch]:
+    """Count each cue's words, and each zone and kind's tokens outside of what the priors take for furniture.
+
+    A region cannot tell what it merely bridges, so such furniture inside it teaches nothing.
+    """
     for batch in rows:
+        inside, total = Counter(), Counter()
         for source, start, end in zip(*batch.to_pydict().values()):
-            marked = read_page(source)
-            views = [marked, marked._replace(article=None)] if marked.article else [marked]
-            for page, token in product(views, marked.tokens):
-                if zone := page.zone(token):
-                    is_content = start <= token.at < end and not (token.is_furniture and token.words)
-                    counts[_FEATURES[zone, token.kind], int(is_content)] += _amount(token)
-    yield batches.nonzero_cells(counts)
+            page = read_page(source)
+            trusts = _trusts(page, PRIOR_WEIGHTS)
+            article = range(0) if hide_landmarks else _article(page, trusts)
+            content, words = [0] * len(trusts), [0] * len(trusts)
+            for place, token in enumerate(page.tokens):
+                is_content, is_trusted = start <= token.at < end, trusts[token.scope] >= LEAST_TRUST
+                if is_trusted:
+                    feature = f"{_zone(place, article)} {token.kind}"
+                    inside[feature] += is_content * _amount(token)
+                    total[feature] += _amount(token)
+                content[token.scope] += token.words * (is_trusted and is_content)
+                words[token.scope] += token.words * (is_trusted or not is_content)
+            for number, (parent, cues) in reversed(list(enumerate(page.scopes))):
+                content[parent] += content[number]
+                words[parent] += words[number]
+                inside.update(dict.fromkeys(cues, content[number]))
+                total.update(dict.fromkeys(cues, words[number]))
+        if total:
+            yield pa.record_batch({"feature": list(total), "inside": [inside[f] for f in total], "total": list(total.values())})

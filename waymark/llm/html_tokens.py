@@ -1,22 +1,20 @@
-"""Read a page as a flat list of tags and runs of text, each with the zone that it lies in.
+"""Read a page as a flat list of tags and runs of text, with the named elements that they lie in.
 
-No tree is built and nothing is rejected: a closing tag closes the nearest element of its name, and
-is ignored if none is open.
+Nothing is judged here, and nothing is rejected: a closing tag closes the nearest element of its name,
+and is ignored if none is open.
 """
 
 import html
 import re
 from collections import Counter
+from functools import lru_cache
 from typing import NamedTuple
 
-# Zones: marked as page furniture, inside or outside the page's article, or in a page that marks none.
-FURNITURE, ARTICLE, OUTSIDE, PLAIN = "furniture", "article", "outside", "plain"
 # Kinds of token: two of text, and the classes of tags.
 WORDS, LINK_WORDS = "words", "link words"
 INLINE, LINK, PROSE, LIST, BOX = "inline", "link", "prose", "list", "box"
 # A box or table cell that holds other blocks. Content seldom runs on from one of these into another.
 CONTAINER = "container"
-ZONES = (FURNITURE, ARTICLE, OUTSIDE, PLAIN)
 KINDS = (WORDS, LINK_WORDS, INLINE, LINK, PROSE, LIST, BOX, CONTAINER)
 
 # HTML elements by class. Any other is a box.
@@ -33,20 +31,13 @@ TAG_KINDS = {
 METADATA_TAGS = {"base", "head", "link", "meta"}
 VOID_TAGS = set("area br col embed hr img input param source track wbr".split())
 SELF_ENDING_TAGS = set("a dd dt li option p td th tr".split())
-FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer form menu nav object select svg video".split()
-)
-
-# The words of a class, id or role that mark furniture.
-FURNITURE_NAMES = set(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion
-    disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related replies reply respond share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-# A class such as "has-sidebar" describes the layout around the furniture.
+HEADINGS = {f"h{level}" for level in range(1, 7)}
+# Boxes whose name says nothing of their content, or marks it as a landmark.
+PLAIN_BOXES = {"article", "center", "div", "main", "section"}
+# A class such as "has-sidebar" describes the layout around a thing, and not the thing.
 LAYOUT_NAMES = {"has", "no", "with", "without", "tag", "category"}
+# So do the other classes of an element that has one of these.
+FRAME_CLASSES = {"article", "content", "entry", "hentry", "page", "post", "site", "story", "wrapper"}
 
 # Each alternative ends at the end of the page at the latest, so broken markup takes linear time.
 _MARKUP = re.compile(
@@ -67,58 +58,74 @@ class Token(NamedTuple):
 
     at: int
     kind: str
-    is_furniture: bool
+    scope: int
     text: str
     words: int
 
 
+class Scope(NamedTuple):
+    """An element with ``cues`` to what it holds, and the number of the scope around it. 0 is the page."""
+
+    parent: int
+    cues: frozenset[str]
+
+
+class Landmark(NamedTuple):
+    """An ``article``, ``main`` or ``h1`` element: its scope, and the range of tokens inside it."""
+
+    name: str
+    scope: int
+    first: int
+    last: int
+
+
 class Page(NamedTuple):
-    """A page's tokens, and the offsets between which it marks its article, if it does."""
+    """A page's tokens in order, its scopes in the order in which they open, and its landmarks."""
 
     tokens: list[Token]
-    article: tuple[int, int] | None
-
-    def zone(self, token: Token) -> str | None:
-        """A token's zone. Furniture inside the article is in none: it neither counts nor divides."""
-        if self.article and self.article[0] <= token.at < self.article[1]:
-            return None if token.is_furniture else ARTICLE
-        return FURNITURE if token.is_furniture else OUTSIDE if self.article else PLAIN
+    scopes: list[Scope]
+    landmarks: list[Landmark]
 
 
 class _Element(NamedTuple):
     name: str
-    is_furniture: bool = False
+    scope: int = 0
     in_link: bool = False
     in_landmark: bool = False
-    landmark_rank: int = 0
-    start: int = 0
-    words_before: int = 0
+    landmark: str | None = None
     token_no: int = 0
 
 
 def read_page(source: str) -> Page:
     """Tokenize a page. Comments, scripts, styles and other text that is never shown give nothing."""
-    tokens, landmarks = [], []
+    tokens, scopes, landmarks = page = Page([], [Scope(0, frozenset())], [])
     stack, open_names = [_Element("")], Counter()
-    position = words = last_block = 0
+    position = last_block = 0
 
     def add_text(end: int) -> None:
-        nonlocal words
         text, inner = html.unescape(source[position:end]), stack[-1]
-        kind = LINK_WORDS if inner.in_link else WORDS
-        tokens.append(Token(position, kind, inner.is_furniture, text, len(text.split())))
-        words += 0 if inner.is_furniture else tokens[-1].words
+        tokens.append(Token(position, LINK_WORDS if inner.in_link else WORDS, inner.scope, text, len(text.split())))
 
-    def close(at: int) -> _Element:
+    def close() -> _Element:
         element = stack.pop()
         open_names[element.name] -= 1
-        if merit := element.landmark_rank * (words - element.words_before):
-            landmarks.append((merit, -element.start, at))
+        if element.landmark:
+            landmarks.append(Landmark(element.landmark, element.scope, element.token_no + 1, len(tokens)))
         is_box = element.name == "td" or element.name not in TAG_KINDS
-        if is_box and last_block > element.token_no and not element.is_furniture:
+        if is_box and (last_block > element.token_no or element.landmark):
             tokens[element.token_no] = tokens[element.token_no]._replace(kind=CONTAINER)
         return element
 
+    def enter(name: str, attributes: str) -> _Element:
+        parent = stack[-1]
+        cues, landmark, is_link = _described(name, attributes, parent.in_landmark)
+        if cues:
+            scopes.append(Scope(parent.scope, cues))
+        scope, in_landmark = len(scopes) - 1 if cues else parent.scope, parent.in_landmark or bool(landmark)
+        stack.append(_Element(name, scope, is_link or parent.in_link, in_landmark, landmark, len(tokens)))
+        open_names[name] += 1
+        return stack[-1]
+
     for match in _MARKUP.finditer(source):
         if match.start() > position:
             add_text(match.start())
@@ -130,25 +137,21 @@ def read_page(source: str) -> Page:
         kind = TAG_KINDS.get(name, BOX)
         element = stack[-1]
         if closing:
-            while open_names[name] and (element := close(match.start())).name != name:
+            while open_names[name] and (element := close()).name != name:
                 pass
             kind = tokens[element.token_no].kind if element.name == name else kind
         elif name not in VOID_TAGS and not (kind == BOX and attributes.endswith("/")):
             if _ends_at(element.name, name, kind):
-                close(match.start())
-            element = _opened(name, attributes, stack[-1])
-            stack.append(element._replace(start=position, words_before=words, token_no=len(tokens)))
-            open_names[name] += 1
+                close()
+            element = enter(name, attributes)
             last_block = last_block if kind in (INLINE, LINK) else len(tokens)
-        spacing = "" if kind in (INLINE, LINK) else " "
-        tokens.append(Token(match.start(), kind, element.is_furniture, spacing, 0))
+        tokens.append(Token(match.start(), kind, element.scope, "" if kind in (INLINE, LINK) else " ", 0))
 
     if position < len(source):
         add_text(len(source))
     while len(stack) > 1:
-        close(len(source))
-    _, start, end = max(landmarks, default=(0, 0, 0))
-    return Page(tokens, (-start, end) if landmarks else None)
+        close()
+    return page
 
 
 def _ends_at(current: str, name: str, kind: str) -> bool:
@@ -156,22 +159,25 @@ def _ends_at(current: str, name: str, kind: str) -> bool:
     return current == name and name in SELF_ENDING_TAGS or current == "p" and kind not in (INLINE, LINK)
 
 
-def _opened(name: str, attributes: str, parent: _Element) -> _Element:
-    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    names = set()
-    for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-        parts = {part.lower() for part in _NAME_WORD.findall(label)}
-        names |= set() if parts & LAYOUT_NAMES else parts
+@lru_cache(maxsize=256)
+def _described(name: str, attributes: str, in_landmark: bool) -> tuple[frozenset[str], str | None, bool]:
+    """An element's cues, the kind of landmark that it is, and whether it is a link.
 
-    is_main = name == "main" or values.get("role") == "main"
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    A cue is ``<name>`` for the element itself, or a word of its class, id or role. The id of a heading or
+    section may name its topic, so those words are told apart by a ``#``.
+    """
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    landmark = "main" if values.get("role") == "main" else name if name in ("article", "main", "h1") else None
+    if landmark == "main" or name in ("html", "body"):
+        return frozenset(), landmark, False
+    cues = set() if name in TAG_KINDS or name in PLAIN_BOXES else {f"<{name}>"}
+    for key in ("class", "id", "role"):
+        labels = values.get(key, "").split()
+        mark = "#" if key == "id" and (name == "section" or name in HEADINGS) else ""
+        for label in FRAME_CLASSES.intersection(labels) or labels:
+            parts = {part.lower() for part in _NAME_WORD.findall(label)}
+            cues.update(() if parts & LAYOUT_NAMES else (mark + part for part in parts))
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+        cues.add("<hidden>")
     # An article's own header holds its title; any other header is the site's.
-    is_site_header = (name == "header" or "header" in names) and not parent.in_landmark
-    is_marked = name in FURNITURE_TAGS or bool(names & FURNITURE_NAMES) or is_site_header
-    is_furniture = (parent.is_furniture or is_marked or is_hidden) and not (
-        is_main or name in ("html", "body")
-    )
-    # An article element is the better landmark unless it is a small part of the main one.
-    rank = 0 if is_furniture else 4 if name == "article" else int(is_main)
-    in_link = name == "a" and "href" in values or parent.in_link
-    return _Element(name, is_furniture, in_link, parent.in_landmark or rank > 0, rank)
+    return frozenset(cues - {"<header>", "header"} if in_landmark else cues), landmark, name == "a" and "href" in values
