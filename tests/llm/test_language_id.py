@@ -1,8 +1,15 @@
 """Language mixtures. The model learns from even ids, and texts are taken from odd ones."""
 
+import random
+import string
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import executed_plans, rows_of, tuples_of
+from waymark.llm import language_id
 from waymark.llm.language_id import identify_languages, keep_identified, train_language_model
 
 
@@ -33,6 +40,7 @@ def identify(documents, model):
 
 def test_proportions_and_the_set_of_languages_are_recovered(identify, prose):
     recipes = [{"de": 1.0}, {"en": 0.7, "fr": 0.3}, {"es": 0.5, "de": 0.3, "en": 0.2}]
+    recipes.append({"fr": 0.4, "en": 0.3, "es": 0.2, "de": 0.1})
     texts = [" ".join(prose[lang][: int(4_000 * n)] for lang, n in r.items()) for r in recipes]
     for row, recipe in zip(identify(texts), recipes):
         mixture = {part["lang"]: part["proportion"] for part in row["mixture"]}
@@ -40,6 +48,36 @@ def test_proportions_and_the_set_of_languages_are_recovered(identify, prose):
         assert row["score"] == pytest.approx(recipe[row["lang_pred"]], abs=0.04)
 
 
+def test_the_chosen_set_is_the_best_of_all_sets_under_plain_em(identify, model, prose):
+    draw = random.Random(1)
+    texts = [" ".join(prose[lang][: draw.choice([0, 0, 15, 300, 900])] for lang in prose) + " the" for _ in range(25)]
+    for row, text in zip(identify(texts), texts):
+        segments, fits = language_id._Segments(pa.array([text]), model).likelihoods.T, []
+        for chosen in (list(own) for size in range(1, 5) for own in combinations(range(4), size)):
+            shares = np.full(len(chosen), 1 / len(chosen))
+            for _ in range(50):
+                shares = np.mean([shares * one[chosen] / (shares @ one[chosen]) for one in segments], axis=0)
+            merit = np.log(segments[:, chosen] @ shares).sum() - len(chosen) * (20 + np.log(len(segments)) / 2)
+            fits.append((merit, dict(zip(np.take(model.languages, chosen), shares))))
+        best = max(fits, key=lambda fit: fit[0])[1]
+        assert {part["lang"]: part["proportion"] for part in row["mixture"]} == pytest.approx(best, abs=0.01)
+
+
+def test_unlearned_languages_and_gibberish_score_low(identify):
+    draw = random.Random(1)
+    gibberish = " ".join("".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(40))
+    texts = ["Сегодня хорошая погода, и мы идём гулять в парк", "今天天气很好我们一起去公园散步吧", gibberish]
+    assert all(row["score"] < 0.2 and row["lang_pred"] != "und" for row in identify(texts))
+
+
+def test_three_hundred_languages_and_a_tie_between_two(documents):
+    draw = random.Random(2)
+    texts = ["".join(draw.choices(string.ascii_lowercase, k=40)) for _ in range(300)]
+    labelled = documents([*texts, texts[7]]).selectExpr("*", "format_string('%03d', doc_id) AS lang")
+    found = identify_languages(labelled, train_language_model(labelled))
+    assert tuples_of(found.where("lang != lang_pred"), "lang", "lang_pred") == [("300", "007")]
+
+
 def test_the_penalty_decides_whether_a_short_quotation_counts(identify, prose):
     text = f"{prose['en'][:2_000]} {prose['de'][:100]}"
     assert [len(identify([text], penalty=cost)[0]["mixture"]) for cost in (20, 2_000)] == [2, 1]

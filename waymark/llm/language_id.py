@@ -9,7 +9,7 @@ Identification of Multilingual Documents" (2014).
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +23,14 @@ from waymark.llm.columns import packed, unpacked, with_fields
 UNDETERMINED = "und"
 NGRAM_BYTES = (2, 3, 4)
 BUCKET_BITS = 17
-MAX_LABELS = 256
+# Tasks count and score this many languages at a time, so their memory does not grow with the labels.
+LANGUAGES_PER_GROUP = 16
 SEGMENT_BYTES = 32
 ITERATIONS = 6
 # The weights of a language's own n-gram frequencies, of all languages' mean, and of a uniform one.
 SMOOTHING = (0.98, 0.01, 0.01)
+# A segment is foreign if it is likelier to be random letters of an alphabet of this size.
+FOREIGN_ALPHABET = 32
 
 GUESS_TYPE = """struct<lang_pred: string, score: double,
     mixture: array<struct<lang: string, proportion: double>>>"""
@@ -40,50 +43,72 @@ _LETTERS_ONLY = np.array(
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, their log priors, and a column of n-gram log-likelihoods for each."""
+    """The languages, their log priors, and for each the n-grams that it has been seen to use."""
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
-    log_likelihoods: np.ndarray
+    cells: np.ndarray
+    """In order, each language's number and n-gram bucket, packed into one number."""
+    gains: np.ndarray
+    """How far each cell's log-likelihood lies above that of a language which never used the bucket."""
+    foreign_gains: np.ndarray
+    """The same for random letters, by n-gram length and bucket."""
+
+    def tables(self) -> Iterator[np.ndarray]:
+        """The gains of one group of languages after another, as buckets by languages."""
+        yield self._first_table
+        yield from map(self._table, range(LANGUAGES_PER_GROUP, len(self.languages), LANGUAGES_PER_GROUP))
+
+    @cached_property
+    def _first_table(self) -> np.ndarray:
+        return self._table(0)
+
+    def _table(self, first: int) -> np.ndarray:
+        table = np.zeros((1 << BUCKET_BITS, min(LANGUAGES_PER_GROUP, len(self.languages) - first)), np.float32)
+        own = slice(*np.searchsorted(self.cells, np.array([first, first + table.shape[1]]) << BUCKET_BITS))
+        languages, buckets = np.divmod(self.cells[own], len(table))
+        table[buckets, languages - first] = self.gains[own]
+        return table
 
 
 def train_language_model(documents: DataFrame, label: str = "lang") -> LanguageModel:
     """Count the n-grams of all rows that have both a text and a label.
 
-    The model's size depends only on the number of labels, which may not exceed ``MAX_LABELS``.
+    There may be any number of labels. Each adds to the model the buckets that it uses, at most 1.5 MB.
     """
     labelled = documents.select("text", F.col(label).cast("string").alias("label")).dropna()
-    sizes = dict(sorted(labelled.groupBy("label").count().limit(MAX_LABELS + 1).collect()))
-    if len(sizes) > MAX_LABELS:
-        raise ValueError(f"{label} has more than {MAX_LABELS} values")
-    if not sizes:
-        return LanguageModel((), np.zeros(0), np.zeros((1 << BUCKET_BITS, 0), np.float32))
-
-    count = partial(_count_ngrams, languages=tuple(sizes))
-    counts = batches.summed_cells(labelled, count, (len(sizes), 1 << BUCKET_BITS))
-    frequencies = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    sizes = dict(sorted(labelled.groupBy("label").count().collect()))
+    counts = labelled.mapInArrow(partial(_count_ngrams, languages=tuple(sizes)), "cell bigint, amount double")
+    counts = counts.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow().sort_by("cell")
+    return model_from_counts(sizes, counts["cell"].to_numpy(), counts["amount"].to_numpy())
+
+
+def model_from_counts(sizes: dict[str, int], cells: np.ndarray, amounts: np.ndarray) -> LanguageModel:
+    """The model for each language's number of documents, and the count in each of its sorted cells."""
+    languages, buckets = np.divmod(cells, 1 << BUCKET_BITS)
+    frequencies = amounts / np.bincount(languages, amounts)[languages]
     own, pooled, uniform = SMOOTHING
-    smoothed = own * frequencies + pooled * frequencies.mean(axis=0) + uniform / counts.shape[1]
+    unseen = pooled * np.bincount(buckets, frequencies, 1 << BUCKET_BITS) / max(len(sizes), 1) + uniform / 2**BUCKET_BITS
+    by_chance = [1 / min(FOREIGN_ALPHABET**length, 2**BUCKET_BITS) / len(NGRAM_BYTES) for length in NGRAM_BYTES]
+    ratios = 1 + own * frequencies / unseen[buckets], np.divide.outer(by_chance, unseen)
     # Each byte lies in several n-grams, which would otherwise count as independent evidence.
-    tempered = np.log(smoothed) / len(NGRAM_BYTES)
-    priors = np.array(list(sizes.values())) / sum(sizes.values())
-    return LanguageModel(tuple(sizes), np.log(priors), tempered.T.astype(np.float32, order="C"))
+    gains = ((np.log(ratio) / len(NGRAM_BYTES)).astype(np.float32) for ratio in ratios)
+    priors = np.array(list(sizes.values())) / max(sum(sizes.values()), 1)
+    return LanguageModel(tuple(sizes), np.log(priors), cells, *gains)
 
 
-def guess_languages(
-    text: Column | str, model: LanguageModel, max_languages: int = 3, penalty: float = 20.0
-) -> Column:
+def guess_languages(text: Column | str, model: LanguageModel, penalty: float = 20.0) -> Column:
     """A struct of ``lang_pred``, ``score`` and ``mixture``, from the text alone.
 
-    ``mixture`` has up to ``max_languages`` languages with their proportions, the largest first. Each
-    must raise the log-likelihood by ``penalty``, plus half the log of the number of segments.
-    ``lang_pred`` is the first, and ``score`` is its proportion times the probability that its part
-    of the text is in that language rather than another. Ties go to the first language by name. A
-    text that is null or has no letter, or any text if the model knows no language, is ``und`` with
-    score 0 and an empty mixture.
+    ``mixture`` has any number of languages with their proportions, the largest first. Each must raise
+    the log-likelihood by ``penalty``, plus half the log of the number of segments. ``lang_pred`` is the
+    first. ``score`` is its proportion, times the probability that its part of the text is in that
+    language rather than another, times the share of the text that is in any learned language at all.
+    Ties go to the first language by name. A text that is null or has no letter, or any text if the model
+    knows no language, is ``und`` with score 0 and an empty mixture.
     """
-    guess = partial(_guess, model=model, max_languages=max_languages, penalty=penalty)
-    slice_bytes = batches.SLICE_BYTES // (len(model.languages) // 16 + 1)
+    guess = partial(_guess, model=model, penalty=penalty)
+    slice_bytes = batches.SLICE_BYTES // (len(model.languages) // 64 + 1)
     return batches.text_function(guess, GUESS_TYPE, slice_bytes)(text)
 
 
@@ -128,15 +153,26 @@ def _ngram_buckets(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     return buckets, bounds
 
 
-def _count_ngrams(rows: Iterator[pa.RecordBatch], languages: tuple[str, ...]):
-    counts = np.zeros(len(languages) << BUCKET_BITS, np.int64)
+def _count_ngrams(rows: Iterator[pa.RecordBatch], languages: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+    """Keep running counts for the first few languages met, and pass on the others' batch by batch."""
+
+    def cells(number: int, counts: np.ndarray) -> pa.RecordBatch:
+        buckets = np.flatnonzero(counts)
+        return pa.record_batch({"cell": buckets + (number << BUCKET_BITS), "amount": counts[buckets].astype(float)})
+
+    running: dict[int, np.ndarray] = {}
     for batch in batches.sliced(rows, "text"):
         buckets, bounds = _ngram_buckets(batch["text"])
         labels = pc.index_in(batch["label"].cast(pa.string()), pa.array(languages)).to_numpy()
-        tables = np.repeat(labels.astype(np.int64) << BUCKET_BITS, np.diff(bounds))
-        for bucket in buckets:
-            np.add.at(counts, tables + bucket, 1)
-    yield batches.nonzero_cells(counts)
+        by_byte = np.repeat(labels, np.diff(bounds))
+        for number in np.unique(labels).tolist():
+            is_own = by_byte == number
+            counts = np.bincount(np.concatenate([bucket[is_own] for bucket in buckets]), minlength=1 << BUCKET_BITS)
+            if number in running or len(running) < LANGUAGES_PER_GROUP:
+                running[number] = counts + running.get(number, 0)
+            else:
+                yield cells(number, counts)
+    yield from (cells(*item) for item in running.items())
 
 
 class _Segments:
@@ -151,9 +187,10 @@ class _Segments:
         numbers = np.arange(len(owners)) - self.firsts[owners]
         starts = bounds[owners] + numbers * lengths[owners] // self.sizes[owners]
 
-        by_byte = sum(model.log_likelihoods.take(bucket, axis=0) for bucket in buckets)
-        logs = np.add.reduceat(by_byte, starts).T.astype(float, order="C")
+        by_byte = (sum(table.take(bucket, axis=0) for bucket in buckets) for table in model.tables())
+        logs = np.hstack([np.add.reduceat(group, starts) for group in by_byte]).T.astype(float, order="C")
         self.logs = logs - logs.max(axis=0)
+        self.is_foreign = np.add.reduceat(sum(map(np.take, model.foreign_gains, buckets)), starts) > logs.max(axis=0)
         self.likelihoods = np.exp(self.logs)
 
     def total(self, values: np.ndarray) -> np.ndarray:
@@ -174,9 +211,7 @@ class _Segments:
         return proportions, self.total(np.log(self.responsibilities(proportions)[1]))
 
 
-def _best_mixtures(
-    segments: _Segments, log_priors: np.ndarray, max_languages: int, penalty: float
-) -> np.ndarray:
+def _best_mixtures(segments: _Segments, log_priors: np.ndarray, penalty: float) -> np.ndarray:
     """Each text's proportions under the set of languages with the best penalized likelihood."""
     alone = segments.total(segments.logs)
     is_main = np.arange(len(alone))[:, None] == (alone + log_priors).argmax(axis=0)
@@ -184,20 +219,24 @@ def _best_mixtures(
 
     unrestricted, _ = segments.fit(np.ones_like(alone))
     ranks = np.argsort(np.argsort(-unrestricted, axis=0, kind="stable"), axis=0)
-    for size in range(2, min(max_languages, len(alone)) + 1):
+    for size in range(2, len(alone) + 1):
+        cost = (size - 1) * (penalty + np.log(segments.sizes) / 2)
+        # No log-likelihood exceeds 0, so from here on no larger set can be worth its cost.
+        if (-cost <= merit).all():
+            break
         proportions, likelihood = segments.fit(ranks < size)
-        penalized = likelihood - (size - 1) * (penalty + np.log(segments.sizes) / 2)
+        penalized = likelihood - cost
         best, merit = np.where(penalized > merit, proportions, best), np.maximum(penalized, merit)
     return best
 
 
-def _guess(texts: pa.Array, model: LanguageModel, max_languages: int, penalty: float) -> pa.Array:
+def _guess(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
     rows, names = np.arange(len(texts)), pa.array([*model.languages, UNDETERMINED])
     main, scores = np.zeros(len(texts), int), np.zeros(len(texts))
     proportions = np.zeros((0, len(texts)))
     if model.languages:
         segments, log_priors = _Segments(texts, model), model.log_priors[:, None]
-        proportions = _best_mixtures(segments, log_priors, max_languages, penalty)
+        proportions = _best_mixtures(segments, log_priors, penalty)
         main = proportions.argmax(axis=0)
 
         shares = segments.responsibilities(proportions)[0]
@@ -207,7 +246,8 @@ def _guess(texts: pa.Array, model: LanguageModel, max_languages: int, penalty: f
 
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))
         proportions = proportions * has_letter
-        scores = np.minimum(proportions[main, rows] * certainty, 1.0)
+        familiar = 1 - segments.total(segments.is_foreign.astype(float)) / segments.sizes
+        scores = np.minimum(proportions[main, rows] * certainty * familiar, 1.0)
         main = np.where(has_letter, main, len(model.languages))
 
     owners, languages = np.nonzero(proportions.T)
