@@ -2,11 +2,13 @@
 
 A stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept. Its
 result is stored as Parquet, so losing an executor never costs more than the current stage. All but
-the last return the columns that they were given. Each accepts nulls, repeated rows and an empty
-table, as its operator describes.
+the last return the columns that they were given. Each reads texts of any length whole, treats a
+null text as an empty one, passes other columns on untouched whatever their names, and gives an empty
+table for an empty table. Only the two deduplications merge repeated rows.
 """
 
 import argparse
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +27,14 @@ from waymark.session import build_session
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled rows, set ``lang`` from the text, and drop what has no clear language.
 
-    Null texts and those without a letter go. If no row is labelled, none can be identified.
+    Null texts, those without a letter and those mostly in no learned language go. If no row is labelled,
+    nothing can be learned: the stage warns, and keeps every text that has a letter.
     """
-    return keep_identified(docs, train_language_model(docs), min_score=0.5)
+    model = train_language_model(docs)
+    if model.languages or docs.isEmpty():
+        return keep_identified(docs, model, min_score=0.5)
+    warnings.warn("no document is labelled, so no language is identified", stacklevel=2)
+    return docs.where(docs["text"].rlike(r"\pL"))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +53,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the production mix, adding ``domain``, ``n_tokens`` and ``epoch``."""
+    """Draw the production mix, setting ``domain``, ``n_tokens`` and ``epoch`` over any such columns."""
     return mix_sources(with_domain(docs), TRAINING_MIX)
 
 
