@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage, with cases planted among real documents."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import brute_force
@@ -50,3 +51,24 @@ def test_a_run_draws_a_mix_and_leaves_only_its_result(spark, corpus, corpus_dir)
 def test_every_stage_accepts_an_empty_table(spark, corpus, corpus_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, corpus.limit(0), str(corpus_dir)).isEmpty()
+
+
+def test_every_stage_takes_awkward_rows_directly(spark, corpus, corpus_dir):
+    line = corpus.where("lang = 'en' AND NOT contains(text, '\\n') AND n_chars > 300").first().text[:60]
+    long, twice = " ".join([line] * 30_000), (4, line[::-1], "xx", None, None)
+    rows = [(1, None, None, None, None), (2, "", "en", "src0", 0), (3, long, "en", "src0", 1), twice, twice]
+    clashing = ["1 row", "2 digest", "3 guess", "4 fingerprint", "5 n_hit", "6 domain", "7 epoch"]
+    docs = materialize(spark.createDataFrame(rows, corpus.schema).selectExpr("*", *clashing))
+    expected = [[3, 4, 4], [1, 3, 4], [1, 3, 4], [1, 2, 3, 4, 4]]
+    for (_, stage), ids in zip(corpus_pipeline.STAGES, expected):
+        kept = stage(spark, docs, str(corpus_dir))
+        assert kept.dtypes == docs.dtypes and tuples_of(kept, "doc_id", "row", "epoch") == [(n, 1, 7) for n in ids]
+    mix = corpus_pipeline.mix(spark, docs, str(corpus_dir))
+    assert sorted(mix.columns) == sorted([*docs.columns, "n_tokens"])
+    assert tuples_of(mix.where("doc_id = 4"), "domain", "epoch") == [("other", 0)] * 2 + [("other", 1)] * 2
+
+
+def test_without_labels_no_language_is_rejected(spark, corpus, corpus_dir):
+    unlabelled = corpus.withColumn("lang", F.lit(None).cast("string"))
+    with pytest.warns(UserWarning, match="labelled"):
+        assert corpus_pipeline.language_id(spark, unlabelled, str(corpus_dir)).count() == corpus.count()

@@ -26,7 +26,7 @@ TRAINING_MIX = Recipe(
 
 
 def with_domain(documents: DataFrame) -> DataFrame:
-    """Add the ``domain`` of each row's ``source``."""
+    """Set the ``domain`` of each row from its ``source``, replacing any column of that name."""
     entries = [
         F.lit(name)
         for domain, sources in DOMAIN_SOURCES.items()
