@@ -95,7 +95,8 @@ def test_ids_are_unique_across_lanes_and_repeatable(spark):
 @pytest.mark.parametrize("lowest", [0.8, 0.5, 0.45, 0.25, 0.0])
 def test_close_words_misses_no_pair(spark, rng, monkeypatch, lowest):
     monkeypatch.setattr(joins, "ROWS_PER_TILE", 8)
-    words = random_words(rng, 150)
+    monkeypatch.setattr(joins, "MOST_LOOKUPS", 0)
+    words = sorted([*random_words(rng, 150), *("ABCDEFG" * 3 + "é🙂AB"[:n] * 2 for n in range(5))])
     probes = spark.createDataFrame([("here", word) for word in words], ["scope", "word"])
     found = joins.close_words(probes, probes.toDF("scope", "known_word"), "scope", lowest)
     scores = {pair: labels.spelling(*pair) for pair in product(words, words)}
@@ -114,10 +115,10 @@ def test_similar_labels_misses_no_pair(spark, rng):
     )
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, execution.BROADCAST_ROWS])
-def test_a_busy_key_is_scored_exactly_in_tiles(spark, rng, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(execution, "ROWS_PER_TILE", 10)
-    monkeypatch.setattr(scoring, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("block", [7, scoring.CANDIDATES_PER_BLOCK])
+def test_a_busy_key_is_scored_exactly_in_blocks(spark, rng, monkeypatch, block):
+    monkeypatch.setattr(scoring, "LABELS_PER_COPY", 10)
+    monkeypatch.setattr(scoring, "CANDIDATES_PER_BLOCK", block)
     words = [*random_words(rng, 30), "DE", "LA", "é🙂"]
     names = sorted({" ".join(rng.choices(words, k=rng.randint(0, 4))) for _ in range(120)})
     known = {"busy": names, "quiet": names[:5]}

@@ -39,7 +39,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, "step")
     with shuffles_dropped(spark):
-        frame.write.parquet(path)
+        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     _stored_at[stored] = path
     return stored

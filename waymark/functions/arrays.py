@@ -17,6 +17,13 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def let(body: str, **values: str) -> str:
+    """``bind`` for SQL text: the body sees each value by its name, as do the values after it."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
 def once(value: Column) -> Column:
     """A column that a later filter reads as it is, where Spark would copy its costly expression."""
     return F.explode(F.array(value))

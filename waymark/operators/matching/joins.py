@@ -20,10 +20,11 @@ from waymark.execution import (
 from waymark.functions import ColumnOrName
 from waymark.functions.arrays import once
 from waymark.functions.similarity import rounded, spelling, trigram_score, trigrams
+from waymark.operators.matching.segments import filing_keys, probing_keys
 
-# Two words that share no piece of this length, once padded, score below this floor: their trigram
-# score is at most 1/4, and as an edit spoils at most n pieces, the edit score is under (1 - 1/n)².
-PIECE_FLOORS = {3: 0.45, 2: 0.25, 1: 0.0}
+# A word is compared with all of a vocabulary that is smaller than the lookups it would need. The
+# lower the score that is sought, the more lookups that is: this many times (1 - score) cubed.
+MOST_LOOKUPS = 400
 
 # Scores are compared to six decimals, so bounds leave this much room.
 _MARGIN = 1e-6
@@ -81,54 +82,72 @@ def close_words(probes: DataFrame, vocabulary: DataFrame, scope: str, lowest: fl
 
     The ``spelling`` score must be above 0 and reach ``lowest``, and the probe's own ``floor`` if it
     has that column. Both sides hold distinct words, and the vocabulary's other columns are kept.
+    """
+    return (
+        word_candidates(probes, vocabulary, scope, lowest)
+        .where(f"greatest({_TRIGRAM_BOUND}, {_EDIT_BOUND}) >= floor - {_MARGIN}")
+        .select("word", "floor", *vocabulary.columns)
+        .transform(spread, scope, "word")
+        .distinct()
+        .transform(_with_score, "spelling", spelling, "word", "known_word")
+        .where(F.expr("spelling > 0") & (rounded("spelling") >= F.col("floor")))
+        .drop("floor")
+    )
+
 
-    A close word can lack only so many of a probe's pieces, so one more than that are looked up,
-    the rarest first. The words with a very common piece are dealt into lanes, which all get the probe.
-    Only such pieces are told their number of lanes, so the vocabulary's postings are shuffled once.
+def word_candidates(probes: DataFrame, vocabulary: DataFrame, scope: str, lowest: float) -> DataFrame:
+    """The pairs that ``close_words`` examines, once for each key that they share.
+
+    Words that are close by their edit score meet in a segment index. One that is close by its trigrams
+    can lack only so many of the probe's, so one more than that are looked up, the rarest first. The
+    words with a very common key are dealt into lanes, which all get the probe.
     """
-    length = next(length for length, floor in PIECE_FLOORS.items() if lowest >= floor)
     floor = f"greatest(floor, {lowest}D)" if "floor" in probes.columns else f"{lowest}D"
+    shapes = vocabulary.groupBy(scope).agg(
+        F.expr(f"count(*) > {MOST_LOOKUPS * (1 - lowest) ** 3}D AS is_indexed"),
+        F.expr("collect_set(length(known_word)) AS sizes"),
+    )
+    index_share = _edit_share(f"{lowest}D")
+    filed = F.concat(_trigram_keys("known_word"), F.expr(filing_keys("known_word", index_share)))
     postings = (
-        spread(vocabulary, scope, "known_word")
+        spread(vocabulary.join(shapes.drop("sizes"), scope), scope, "known_word")
         .withColumn("b", _word_profile("known_word"))
-        .withColumn("piece", F.explode(_pieces("known_word", length)))
+        .withColumn("key", F.explode_outer(F.when(F.col("is_indexed"), filed).otherwise(F.lit([0]))))
+        .drop("is_indexed")
     )
-    holders = postings.groupBy(scope, "piece").agg(F.expr("count(*) AS holders"))
-    rarity = Window.partitionBy(scope, "word").orderBy("holders", "piece")
+    by_size = probing_keys("word", "known_size", _edit_share("floor"), index_share)
+    sought = F.array(F.expr(f"flatten(transform(sizes, known_size -> {by_size}))"), _trigram_keys("word"))
+    sought = F.when(F.col("is_indexed"), sought).otherwise(F.array(F.lit([0])))
+    holders = postings.groupBy(scope, "key").agg(F.expr("count(*) AS holders"))
+    rarity = Window.partitionBy(scope, "word", "is_trigram").orderBy("holders", "key")
     lookups = (
-        spread(probes.selectExpr(scope, "word", f"{floor} AS floor"), scope, "word")
-        .withColumn("a", _word_profile("word"))
-        .withColumn("piece", F.explode(_pieces("word", length)))
-        .join(never_broadcast(holders), [scope, "piece"], "left")
+        spread(probes.selectExpr(scope, "word", f"{floor} AS floor").join(shapes, scope), scope, "word")
+        .select(scope, "word", "floor", _word_profile("word").alias("a"), F.posexplode_outer(sought))
+        .selectExpr(scope, "word", "floor", "a", "pos = 1 AS is_trigram", "explode(col) AS key")
+        .join(never_broadcast(holders), [scope, "key"], "left")
+        .where("is_trigram OR holders > 0")
         .withColumn("place", F.row_number().over(rarity))
-        .where(f"place <= {_most_lacking(length)} + 1 AND holders > 0")
-        .selectExpr("* EXCEPT (holders)", f"ceil(holders / {ROWS_PER_TILE}) AS lanes")
+        .where(f"holders > 0 AND (NOT is_trigram OR place <= int((1 - floor + {_MARGIN}) * a.grams) + 1)")
+        .selectExpr(scope, "word", "floor", "a", "key", f"ceil(holders / {ROWS_PER_TILE}) AS lanes")
     )
     lookups, busy = materialize_counted(lookups, "lanes > 1")
-    common = lookups.where("lanes > 1").select(scope, "piece", "lanes").distinct()
     left = lookups.selectExpr("* EXCEPT (lanes)", "explode(sequence(0, lanes - 1)) AS lane")
-    right = postings.join(broadcast_if_small(common, busy), [scope, "piece"], "left").selectExpr(
-        "* EXCEPT (lanes)", "pmod(hash(known_word), coalesce(lanes, 1)) AS lane"
-    )
-    keys = [scope, "piece", "lane"]
-    return (
-        left.join(never_broadcast(spread(right, *keys)), keys)
-        .where("place = 1 OR word != known_word")
-        .where(f"greatest({_TRIGRAM_BOUND}, {_EDIT_BOUND}) >= floor - {_MARGIN}")
-        .select("word", "floor", *vocabulary.columns)
-        .transform(spread, scope, "word")
-        .distinct()
-        .transform(_with_score, "spelling", spelling, "word", "known_word")
-        .where(F.expr("spelling > 0") & (rounded("spelling") >= F.col("floor")))
-        .drop("floor")
-    )
+    right = postings.withColumn("lane", F.expr("0L"))
+    if busy:
+        common = lookups.where("lanes > 1").select(scope, "key", "lanes").distinct()
+        right = postings.join(broadcast_if_small(common, busy), [scope, "key"], "left")
+        right = right.selectExpr("* EXCEPT (lanes)", "pmod(hash(known_word), coalesce(lanes, 1)) AS lane")
+    keys = [scope, "key", "lane"]
+    return left.join(never_broadcast(spread(right, *keys)), keys)
+
 
+def _edit_share(floor: str) -> str:
+    """SQL for the share of two words' mean length that may be edits if they are to reach a score."""
+    return f"(1 - sqrt(greatest({floor} - {_MARGIN}D, 1e-12)))"
 
-def _most_lacking(piece_length: int) -> str:
-    """SQL for how many of its pieces a probe can fail to find in a word that reaches its floor."""
-    edit_share = f"(1 - sqrt(greatest(floor - {_MARGIN}, 0)))"
-    most_edits = f"int({edit_share} * a.length / (1 - {edit_share} / 2))"
-    return f"greatest({piece_length} * {most_edits}, int((1 - floor + {_MARGIN}) * a.grams))"
+
+def _trigram_keys(word: str) -> Column:
+    return F.transform(trigrams(word), lambda gram: F.hash(gram))
 
 
 def _with_score(
@@ -154,8 +173,3 @@ def _word_profile(word: str) -> Column:
         F.array_size(grams).alias("grams"),
         _signature(grams).alias("bits"),
     )
-
-
-def _pieces(word: str, length: int) -> Column:
-    padded = word if length == 1 else f"' ' || {word} || ' '"
-    return F.expr(f"array_distinct(regexp_extract_all({padded}, '(?s)(?=(.{{{length}}})).', 1))")

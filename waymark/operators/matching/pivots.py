@@ -4,19 +4,26 @@ A word's rating is its ``merit``, which comes from its rarity and usual role, pl
 its spelling score against the most similar word of the street.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import concurrently, materialize, materialize_counted, union_all
+from waymark.execution import concurrently, materialize, materialize_measured, union_all
 from waymark.functions.lexical import lookup
 from waymark.functions.similarity import rounded
 from waymark.functions.text import words
 from waymark.operators.dictionary.entries import street_labels
 from waymark.operators.dictionary.words import municipality_words
-from waymark.operators.matching.joins import PIECE_FLOORS, close_words
+from waymark.operators.matching.joins import close_words
 from waymark.operators.matching.settings import ROLE_FACTORS, MatchSettings, Register
 from waymark.operators.ranking import first_rows, rank_by_value
 
+# The least spelling score that each search looks for.
+_SEARCH_FLOORS = (0.45, 0.25, 0.0)
+# With no more pairs of an open street and a word of its municipality than this, the last search comes next.
+FEW_PAIRS = 2_000_000
+
 _PLACE = "municipality_code"
 _STREET_KEYS = [_PLACE, "street"]
 
@@ -39,18 +46,21 @@ def pivot_words(rows: DataFrame, register: Register, settings: MatchSettings) ->
     # Begin with the worthiest word whatever its spelling, and with the street's own words.
     worthiest = _best(vocabulary.selectExpr("*", "merit AS rating"), [_PLACE])
     best = streets.join(worthiest.withColumnRenamed("merit", "top_merit"), _PLACE)
+    vocabulary = vocabulary.drop("choices")
     equal = vocabulary.selectExpr("*", "known_word AS word", "1 AS spelling")
     best = materialize(_improve(best, equal.selectExpr("*", rating)))
 
-    settled = []
-    for lowest in PIECE_FLOORS.values():
+    settled, open_pairs = [], math.inf
+    for lowest in _SEARCH_FLOORS:
+        if lowest and open_pairs <= FEW_PAIRS:
+            continue
         probes = _by_word(best).groupBy(_PLACE, "word").agg(F.expr(f"min({needed}) AS floor"))
         rated = close_words(probes, vocabulary, _PLACE, lowest).selectExpr("*", rating)
         improved = _improve(best, _best(rated, [_PLACE, "word"]))
-        improved, still_open = materialize_counted(improved, f"{needed} < {lowest}")
+        improved, left = materialize_measured(improved, pairs=F.expr(f"sum(if({needed} < {lowest}, choices, 0))"))
         settled.append(improved.where(f"{needed} >= {lowest}"))
         best = improved.where(f"{needed} < {lowest}")
-        if not still_open:
+        if not (open_pairs := left["pairs"]):
             break
         # Every word that is spelt better has been rated, so only merit can make up for the rest.
         weakest = best.groupBy(_PLACE).agg(F.expr("min(rating) AS to_beat"))
@@ -60,13 +70,13 @@ def pivot_words(rows: DataFrame, register: Register, settings: MatchSettings) ->
 
 
 def _vocabulary(register: Register, settings: MatchSettings) -> DataFrame:
-    """Each municipality's words with their ``merit``."""
+    """Each municipality's words with their ``merit``, and how many ``choices`` it has."""
     counts, roles = concurrently(
         register.areas.sparkSession,
         lambda: materialize(municipality_words(street_labels(register.streets), register.areas)),
         lambda: register.street_roles,
     )
-    rarest = counts.groupBy(_PLACE).agg(F.expr("count(DISTINCT occurs) AS last_rank"))
+    rarest = counts.groupBy(_PLACE).agg(F.expr("count(DISTINCT occurs) AS last_rank"), F.expr("count(*) AS choices"))
     rarity = settings.rarity_weight * F.expr("word_rank / last_rank")
     role = settings.role_weight * lookup("default_role", ROLE_FACTORS, 1.0)
     return (
@@ -74,7 +84,7 @@ def _vocabulary(register: Register, settings: MatchSettings) -> DataFrame:
         .join(rarest, _PLACE)
         .join(roles.select("word", "default_role"), "word", "left")
         .withColumn("merit", (rarity + role) / settings.total_weight)
-        .selectExpr(_PLACE, "word AS known_word", "merit")
+        .selectExpr(_PLACE, "word AS known_word", "merit", "choices")
     )
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from waymark.execution import concurrently, materialize
 from waymark.operators.dictionary.entries import (
@@ -50,6 +51,11 @@ class MatchSettings:
     rare_word_uses: int = 10
     """A word is rare if at most this many distinct labels use it as a name."""
 
+    @property
+    def contenders(self) -> int:
+        """How many of a label's best candidates decide its status."""
+        return 2 if self.reject_ambiguous else 1
+
     @property
     def total_weight(self) -> float:
         """What a pivot word's weighted rating is divided by."""
@@ -68,6 +74,10 @@ class Register:
     """The stored ``word_roles`` of streets and complements."""
     version: object = None
     """A JSON value that changes when the tables do. By default, it follows their plans and files."""
+    extensions: DataFrame | None = None
+    """The stored ``extension_abbreviations``."""
+    zone_index: DataFrame | None = None
+    """The stored result of ``index_zones``, for a register that is matched against many times."""
 
     def prepare(self, streets: bool, complements: bool) -> None:
         """Compute the chosen statistics now, so that this can overlap with other work."""
@@ -85,6 +95,13 @@ class Register:
         state = [*(frame.semanticHash() for frame in frames), *map(files.fingerprint, sources)]
         return hashlib.sha256(repr(state).encode()).hexdigest()
 
+    def extension_abbreviations(self) -> DataFrame:
+        """The ``ext_short`` of each ``number_ext``: the smallest that active house numbers give it."""
+        if self.extensions is not None:
+            return self.extensions
+        numbers = self.addresses.where("address_level = 'HOUSENUMBER' AND active AND number_ext IS NOT NULL")
+        return numbers.groupBy("number_ext").agg(F.expr("min(ext_short) AS ext_short"))
+
     @property
     def complements(self) -> DataFrame:
         """The complements that have a ``label``."""
