@@ -15,7 +15,8 @@ from waymark.scratch import SHUFFLE_CLEANUP_SETTING, free_scratch, scratch_path
 from waymark.session import CHECKPOINT_SETTING
 from waymark.sources import delimited
 from waymark.sources.files import read_file
-from waymark.sources.records import DELIMITERS, read_lines
+from waymark.sources.records import DELIMITERS
+from waymark.sources.text import read_text
 from waymark.sources.warehouse import DELETED, MAX_CHANGE_SETS, LoadMode
 
 DAY = date(2024, 1, 1)
@@ -59,7 +60,7 @@ def test_tasks_share_a_file_with_quoted_line_breaks(spark, tmp_path, set_option)
         csv.writer(file, delimiter=";", quoting=csv.QUOTE_ALL).writerows([("n", "a", "b"), *records])
         file.write('300;5" pipe;\n')
 
-    assert read_lines(spark, str(tmp_path)).select("split").distinct().count() > 20
+    assert read_text(spark, str(tmp_path)).lines.select("split").distinct().count() > 20
     parsed = delimited.read_delimited(spark, str(tmp_path / "a.csv"))
     in_order = parsed.traced_rows.orderBy(delimited.SOURCE).drop(delimited.SOURCE)
     assert list(map(tuple, in_order.collect())) == [*records, ("300", '5" pipe', None)]

@@ -10,9 +10,18 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waymark.functions import ColumnOrName
+from waymark.functions import ColumnOrName, column
 from waymark.functions.arrays import array_sum, bind, rotate
-from waymark.functions.projection import from_sphere, to_equal_area, to_sphere
+from waymark.functions.projection import (
+    WEB_MERCATOR_SRID,
+    WORLD_SRID,
+    from_sphere,
+    from_web_mercator,
+    to_equal_area,
+    to_local,
+    to_sphere,
+    to_web_mercator,
+)
 
 RING_TYPE = "array<struct<x: double, y: double>>"
 OUTLINE_TYPE = f"array<array<{RING_TYPE}>>"
@@ -53,6 +62,17 @@ def signed_area(ring: ColumnOrName) -> Column:
     return array_sum(strips) / 2
 
 
+def line_length(line: ColumnOrName) -> Column:
+    """The plane length of a list of vertices."""
+    steps = F.zip_with(line, F.slice(line, 2, F.array_size(line)), lambda a, b: F.hypot(b.x - a.x, b.y - a.y))
+    return array_sum(F.array_compact(steps))
+
+
+def ring_length(ring: ColumnOrName) -> Column:
+    """The plane length of a clean ring."""
+    return array_sum(F.zip_with(ring, rotate(ring), lambda a, b: F.hypot(b.x - a.x, b.y - a.y)))
+
+
 def polygon_area(
     polygon: ColumnOrName, measure: Callable[[Column], Column] = signed_area
 ) -> Column:
@@ -94,6 +114,22 @@ def world_vertex(local: Column, srid: ColumnOrName) -> Column:
     return bind(on_sphere, lambda point: vertex(*from_sphere(point.x, point.y)))
 
 
+def convert_vertex(source: Column, from_srid: Column, to_srid: int) -> Column:
+    """A vertex converted among the local systems, degrees and web Mercator, inside lambda functions."""
+
+    def from_degrees(world: Column) -> Column:
+        if to_srid == WEB_MERCATOR_SRID:
+            return vertex(*to_web_mercator(world.x, world.y))
+        return world if to_srid == WORLD_SRID else vertex(*to_local(world.x, world.y, F.lit(to_srid)))
+
+    degrees = (
+        F.when(from_srid == WORLD_SRID, source)
+        .when(from_srid == WEB_MERCATOR_SRID, vertex(*from_web_mercator(source.x, source.y)))
+        .otherwise(world_vertex(source, from_srid))
+    )
+    return F.when(from_srid == to_srid, source).otherwise(bind(degrees, from_degrees))
+
+
 def world_outline(outline: ColumnOrName, srid: ColumnOrName) -> Column:
     """The outline in longitude (x) and latitude (y)."""
     return map_vertices(outline, lambda v: world_vertex(v, srid))
@@ -127,6 +163,14 @@ def lines_wkt(lines: ColumnOrName) -> Column:
     return F.concat(F.lit("MULTILINESTRING "), _bracketed(F.transform(lines, _line_text)))
 
 
+def geometry_wkt(geometry_type: ColumnOrName, parts: ColumnOrName) -> Column:
+    """The WKT of a feature's geometry, with its positions as they are."""
+    kind = column(geometry_type)
+    polygons = F.transform(parts, lambda paths: _bracketed(F.transform(paths, _line_text)))
+    text = F.when(kind == "MULTIPOLYGON", _bracketed(polygons)).when(kind == "MULTILINESTRING", F.get(polygons, 0))
+    return F.concat(kind, F.lit(" "), text.otherwise(_line_text(F.get(F.get(parts, 0), 0))))
+
+
 def _bracketed(texts: Column) -> Column:
     return F.concat(F.lit("("), F.array_join(texts, ", "), F.lit(")"))
 
