@@ -3,7 +3,7 @@
 import ast
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
@@ -145,6 +145,48 @@ def components(links):
     return list({id(group): group for group in member_of.values()}.values())
 
 
+def snapped(rings):
+    """Each code's rings once all linked vertices have moved to the smallest of them."""
+    vertices = list({(code, *vertex) for code, own in rings.items() for vertex in rings_of(own)})
+    places = np.array([vertex[1:] for vertex in vertices])
+    links = [
+        (vertex, vertices[index])
+        for vertex, place in zip(vertices, places)
+        for index in np.flatnonzero(abs(places[:, 0] - place[0]) < 2)
+        if vertex[0] != vertices[index][0] and round(math.dist(place, places[index]), 3) <= 1
+    ]
+    targets = {vertex: min(cluster)[1:] for cluster in components(links) for vertex in cluster}
+    moved = {code: [[targets.get((code, *v), v) for v in ring] for ring in own] for code, own in rings.items()}
+    return {code: [[a for a, b in edges_of([r]) if a != b] for r in own if len(set(r)) > 2] for code, own in moved.items()}
+
+
+def noded(rings):
+    """Each code's rings with every foreign vertex that lies beside one of its edges."""
+    places, result = np.array(list({vertex for own in rings.values() for vertex in rings_of(own)})), {}
+    for code, own in rings.items():
+        offers, inserted, known = defaultdict(list), defaultdict(list), set(rings_of(own))
+        low, high = np.min([*known, (np.inf,) * 2], axis=0) - 2, np.max([*known, (-np.inf,) * 2], axis=0) + 2
+        near = places[((places > low) & (places < high)).all(axis=1)]
+        for edge in edges_of(own):
+            a, b = np.array(edge)
+            shares = ((near - a) * (b - a)).sum(axis=1) / ((b - a) ** 2).sum()
+            away = distances([edge], near).round(3)
+            for n in np.flatnonzero((shares > 0) & (shares < 1) & (away <= 1)):
+                offers[tuple(near[n])].append((away[n], *(a + b), edge, shares[n]))
+        for vertex in offers.keys() - known:
+            *_, edge, share = min(offers[vertex])
+            inserted[edge].append((share, vertex))
+        result[code] = [[v for e in edges_of([r]) for _, v in [(0, e[0]), *sorted(inserted.pop(e, []))]] for r in own]
+    return result
+
+
+def shared_lengths(rings):
+    """Per code, the length of its distinct edges that another code has too."""
+    edges = {code: {frozenset(edge) for edge in edges_of(own)} for code, own in rings.items()}
+    uses = Counter(edge for own in edges.values() for edge in own)
+    return {code: sum(math.dist(*edge) for edge in own if uses[edge] > 1) for code, own in edges.items()}
+
+
 def thin(points):
     """The kept positions of one municipality's points, with their ``neighbours``."""
     seeds = [

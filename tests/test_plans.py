@@ -33,7 +33,7 @@ def plan_of(data):
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_stage_pairs_all_rows_or_runs_needless_python(plan_of, name):
     assert not re.findall("CartesianProduct|NestedLoop|EvalPython", plan_of(name))
-    assert ("MapIn" in plan_of(name)) == (name in USE_PYTHON)
+    assert bool(re.search("MapIn|InPandas", plan_of(name))) == (name in USE_PYTHON)
 
 
 @pytest.mark.parametrize("name", QUERIES)

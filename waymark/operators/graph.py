@@ -44,14 +44,16 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
 
 
 def order_cycles(
-    nodes: DataFrame, locality: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK
+    nodes: DataFrame, locality: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK, count: int | None = None
 ) -> DataFrame:
     """Add each numbered ``node``'s ``cycle``, and a ``place`` that sorts after its ``previous`` one's.
 
     Nodes are cut into blocks in the order of ``locality``. A block finishes the cycles inside it and
-    reduces the others to arcs, which pointer doubling then orders in about log2(arcs) passes.
+    reduces the others to arcs, which pointer doubling then orders in about log2(arcs) passes. Nodes
+    that are already stored can be given with their ``count``.
     """
-    nodes, count = materialize_counted(nodes)
+    if count is None:
+        nodes, count = materialize_counted(nodes)
     schema = f"{nodes.schema.toDDL()}, arc bigint, step bigint, opens_arc boolean"
     local = map_blocks(nodes, count, locality, _trace_arcs, schema, rows_per_block)
     if count <= rows_per_block:

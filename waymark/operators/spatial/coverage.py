@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.execution import materialize, materialize_all, never_broadcast
+from waymark.execution import concurrently, materialize, materialize_all, never_broadcast
 from waymark.functions.aggregates import distinct_values
 from waymark.functions.boxes import box_area, outline_box, overlap
 from waymark.functions.outlines import ellipsoid_area, plane_area
@@ -14,9 +14,10 @@ from waymark.functions.similarity import rounded
 from waymark.operators.graph import connected_components
 from waymark.operators.ranking import first_rows
 from waymark.operators.spatial.auditing import audit_outlines
-from waymark.operators.spatial.dissolving import dissolve
+from waymark.operators.spatial.dissolving import assemble_outlines
 from waymark.operators.spatial.edges import ENDS, LENGTH, reverse_edges, ring_edges, undirected
 from waymark.operators.spatial.joins import join_boxes
+from waymark.operators.spatial.topology import borders, build_topology
 from waymark.operators.territory.rollup import TERRITORY_KEYS, roll_up
 
 _PAIR = ["group_code", "code_a", "code_b"]
@@ -28,33 +29,18 @@ def with_area(outlines: DataFrame) -> DataFrame:
     return known.withColumn("area_km2", ellipsoid_area("outline", "srid") / 1e6)
 
 
-def dissolve_levels(outlines: DataFrame, levels: Mapping[str, str]) -> DataFrame:
-    """Per territory and srid, the union of its ``members``; ``levels`` names code columns."""
-    outlines = materialize(outlines.select("srid", *levels.values(), "outline"))
-    keys = [*TERRITORY_KEYS, "srid"]
-    edges = level_borders(outlines, levels)
-    totals = {"members": F.count("*"), "plane_area": F.sum("plane_area")}
-    members = outlines.withColumn("plane_area", plane_area("outline"))
-    measured = roll_up(members, levels, totals, ["srid"])
-    return measured.join(dissolve(edges, keys), keys, "left").fillna(0, ["edges", "perimeter_m"])
+def dissolve_levels(outlines: DataFrame, levels: Mapping[str, str], code: str = "municipality_code") -> DataFrame:
+    """Per territory and srid, the union of its ``members``; ``levels`` names code columns.
 
-
-def level_borders(outlines: DataFrame, levels: Mapping[str, str]) -> DataFrame:
-    """The oriented edges of each territory, less those that two of its own members share.
-
-    An edge's owners are brought together once, and it is repeated only for levels where they differ.
+    One topology of the outlines, which their own ``code`` tells apart, serves all the levels.
     """
-    edges = undirected(ring_edges(outlines, ["srid", *levels.values()], oriented=True))
-    owners = F.collect_list(F.struct("forward", *levels.values())).alias("owners")
-    sides = ", ".join(
-        f"""transform(
-            if(size(owners) = 2 AND owners[0].{code} = owners[1].{code}, array(), owners),
-            owner -> struct('{level}' territory_level, owner.{code} territory_code, owner.forward))"""
-        for level, code in levels.items()
+    keys, totals = [*TERRITORY_KEYS, "srid"], {"members": F.count("*"), "plane_area": F.sum("plane_area")}
+    measured, merged = concurrently(
+        outlines.sparkSession,
+        lambda: materialize(roll_up(outlines.withColumn("plane_area", plane_area("outline")), levels, totals, ["srid"])),
+        lambda: assemble_outlines(borders(build_topology(outlines, [code, *levels.values()]), levels), keys),
     )
-    borders = edges.groupBy("srid", *ENDS).agg(owners)
-    borders = borders.selectExpr("srid", *ENDS, f"inline(concat({sides}))").dropna()
-    return reverse_edges(borders, "NOT forward").drop("forward")
+    return measured.join(merged, keys, "left").fillna(0, ["edges", "perimeter_m"])
 
 
 def neighbours(outlines: DataFrame, levels: Mapping[str, str]) -> DataFrame:
@@ -77,6 +63,14 @@ def neighbours(outlines: DataFrame, levels: Mapping[str, str]) -> DataFrame:
     )
 
 
+def arc_neighbours(topology: DataFrame, levels: Mapping[str, str]) -> DataFrame:
+    """The ordered pairs of ``neighbours``, read off a topology whose owners have the levels' codes."""
+    codes = ", ".join(f"'{level}', array_union(left.{code}, right.{code})" for level, code in levels.items())
+    shared = topology.selectExpr(f"stack({len(levels)}, {codes}) AS (territory_level, codes)").where("size(codes) > 1")
+    pairs = shared.selectExpr("*", "explode(codes) AS territory_code").selectExpr("*", "explode(codes) AS neighbour_code")
+    return pairs.where("territory_code != neighbour_code").drop("codes").distinct()
+
+
 def neighbour_lists(territories: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each territory's sorted list of ``neighbours``, empty for an island."""
     listed = territories.select(TERRITORY_KEYS).join(pairs, TERRITORY_KEYS, "left")

@@ -1,7 +1,7 @@
-"""Merge outlines by cancelling the edges they share and chaining the rest into rings.
+"""Chain the arcs of a border into rings, and nest the rings into an outline.
 
-No step holds a whole border until its finished rings are listed as the result. Edges find their
-predecessor at their first vertex, and are ordered along their cycles in blocks of bounded size.
+An arc finds its predecessor at its first vertex, and only the arcs' numbers are ordered along their
+cycles, in blocks of bounded size. No task holds a whole border until it lists it as the result.
 """
 
 from collections.abc import Sequence
@@ -9,20 +9,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import ROWS_PER_BLOCK, materialize_counted
-from waymark.functions.outlines import RING_TYPE, signed_area
+from waymark.execution import ROWS_PER_BLOCK, materialize, materialize_counted, materialize_measured, spread
+from waymark.functions.boxes import vertex_box
+from waymark.functions.outlines import RING_TYPE, ring_length, signed_area
 from waymark.operators.graph import order_cycles
 from waymark.operators.ranking import first_rows
-from waymark.operators.spatial.edges import ENDS, LENGTH, reverse_edges, ring_edges, undirected
+from waymark.operators.spatial.edges import ENDS, reverse_edges, ring_edges, undirected
 from waymark.operators.spatial.joins import ShapeIndex
 
-# Edges are dealt into blocks tile by tile, so that a ring changes blocks only now and then.
+# Arcs are dealt into blocks tile by tile, so that a ring changes blocks only now and then.
 TILE_M = 20_000
+# An outline with more pairs of a hole and an outer ring than this is nested by a spatial join.
+MOST_NESTING_TESTS = 100_000
 
 # A cycle that comes back to a vertex has gone round a ring of its own, such as a touching hole.
 _RETURN = "int(array_position(transform(seen.trail, earlier -> earlier[0]), piece[0]))"
 _SIMPLE_RINGS = f"""aggregate(
-    transform(cuts, (cut, i) -> slice(ring, cut + 1, coalesce(get(cuts, i + 1), size(ring)) - cut)),
+    transform(cuts, (cut, i) -> flatten(slice(runs, cut + 1, coalesce(get(cuts, i + 1), size(runs)) - cut))),
     struct(cast(array() AS array<{RING_TYPE}>) trail, cast(array() AS array<{RING_TYPE}>) rings),
     (seen, piece) -> if(
         {_RETURN} = 0,
@@ -32,86 +35,119 @@ _SIMPLE_RINGS = f"""aggregate(
             array_append(seen.rings, flatten(slice(seen.trail, {_RETURN}, size(cuts)))) rings)),
     seen -> array_append(seen.rings, flatten(seen.trail)))"""
 
+# A hole lies in the smallest outer ring around it. Of those whose box holds it, the largest needs no test.
+_SURROUNDS = """size(filter(shells[i].ring, (a, n) -> exists(array(shells[i].ring[(n + 1) % size(shells[i].ring)]),
+    b -> (a.y > hole.y) != (b.y > hole.y) AND hole.x < a.x + (hole.y - a.y) * (b.x - a.x) / (b.y - a.y)))) % 2 = 1"""
+_HOMES = f"""transform(holes, hole -> array_max(filter(
+    array_compact(transform(shells.box, (box, i) ->
+        if(hole.x >= box.x_min AND hole.x <= box.x_max AND hole.y >= box.y_min AND hole.y <= box.y_max, i, NULL))),
+    (i, nth) -> nth = 0 OR {_SURROUNDS})))"""
+_NESTED = f"""transform(array({_HOMES}), homes -> concat(
+    transform(shells, (shell, i) -> array_prepend(filter(holes, (hole, j) -> homes[j] = i).ring, shell.ring)),
+    transform(filter(holes, (hole, j) -> homes[j] IS NULL), stray -> array(stray.ring))))[0]"""
 
-def dissolve(
-    edges: DataFrame, keys: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK
-) -> DataFrame:
-    """Per group of oriented edges, the merged ``outline`` with its ``edges`` and ``perimeter_m``."""
-    keys = list(keys)
+
+def dissolve(edges: DataFrame, keys: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """``assemble_outlines`` for loose oriented edges, of which those that a group has twice cancel."""
     border = (
         undirected(edges)
         .groupBy(*keys, *ENDS)
         .agg(F.expr("sum(if(forward, 1, -1)) AS winding"))
         .where("winding % 2 != 0")
     )
-    halves = _linked_halves(reverse_edges(border, "winding < 0"), keys)
-    ordered = order_cycles(halves, [*keys, "tile_x", "tile_y", "x"], rows_per_block)
-    rings, holes = materialize_counted(_rings(ordered, keys), "area <= 0")
-
-    rings = _with_shells(rings, keys) if holes else rings.withColumn("shell", F.col("ring_id"))
-    measures = F.expr("sum(edges) AS edges"), F.expr("sum(perimeter_m) AS perimeter_m")
-    polygons = rings.groupBy(*keys, "shell").agg(
-        *measures,
-        F.expr("max(area) AS area"),
-        F.expr("sort_array(collect_list(struct(-area, ring))).ring AS polygon"),
+    line = "array(struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y)) AS line"
+    return assemble_outlines(reverse_edges(border, "winding < 0").selectExpr(*keys, line), keys, rows_per_block)
+
+
+def assemble_outlines(arcs: DataFrame, keys: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Per group of ``line``s with the land on their left, the ``edges``, ``perimeter_m`` and ``outline``."""
+    keys = list(keys)
+    ring = F.expr("struct(-area AS smallness, box, x, y, ring)")
+    groups = _rings(order_arcs(arcs.select(*keys, "line"), keys, rows_per_block), keys).groupBy(keys)
+    groups = groups.agg(
+        F.expr("sum(size(ring)) AS edges"),
+        F.sum(ring_length("ring")).alias("perimeter_m"),
+        F.sort_array(F.collect_list(F.when(F.expr("area > 0"), ring))).alias("shells"),
+        F.sort_array(F.collect_list(F.when(F.expr("area <= 0"), ring))).alias("holes"),
+    )
+    measures, is_crowded = [*keys, "edges", "perimeter_m"], f"bigint(size(shells)) * size(holes) > {MOST_NESTING_TESTS}"
+    groups = groups.selectExpr(
+        *measures, f"if({is_crowded}, NULL, {_NESTED}) AS outline", f"if({is_crowded}, shells || holes, NULL) AS rings"
     )
-    outline = F.expr("sort_array(collect_list(struct(-area, polygon))).polygon AS outline")
-    return polygons.groupBy(keys).agg(*measures, outline)
+    groups, crowded = materialize_counted(groups, "rings IS NOT NULL")
+    if not crowded:
+        return groups.drop("rings")
+    joined = groups.select(measures).join(_nest_by_join(groups.selectExpr(*keys, "inline(rings)"), keys), keys)
+    return groups.where("rings IS NULL").drop("rings").union(joined)
 
 
-def _linked_halves(border: DataFrame, keys: list[str]) -> DataFrame:
-    """Each edge in both directions, as a ``node`` that leaves ``x``, ``y`` after a ``previous`` one.
+def order_arcs(arcs: DataFrame, keys: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Add each arc's ``cycle``, its ``place`` along it, and whether its ``line`` starts at a junction.
 
-    The even node of an edge has the land on its left. Where several rings touch, each continues
-    along the other side of the same wedge of land. Going both ways closes every cycle, even where
-    overlapping outlines have left edges that disagree about their direction.
+    An even number of a group's arcs must end at each vertex. Where several rings touch, each continues
+    along the other side of the wedge on its left. Only if overlapping outlines have left arcs that disagree
+    about their direction are cycles traced both ways, and some lines reversed.
     """
-    named = border.withColumn("edge", F.shiftleft(F.xxhash64(*keys, *ENDS), 1))
-    both = named.selectExpr("*", "explode(array(edge, edge + 1)) AS node")
-    leaving = F.expr(f"struct(atan2(y2 - y1, x2 - x1) AS heading, node, {LENGTH} AS length)")
-    around = reverse_edges(both, "node != edge").groupBy(*keys, F.expr("x1 x"), F.expr("y1 y"))
+    links, found = materialize_measured(
+        _linked_ends(arcs, keys), ends=F.count("*"), conflicts=F.expr("count_if((node ^ previous) & 1 = 1)")
+    )
+    locality = [*keys, "tile_x", "tile_y", "x"]
+    nodes, count = links.select(*locality, "node", "previous", "is_junction"), found["ends"]
+    if found["conflicts"]:
+        ordered = materialize(order_cycles(nodes, locality, rows_per_block, count))
+        one_way = ordered.groupBy("cycle").agg(F.min("node").alias("least")).where("least & 1 = 0")
+        ordered = ordered.join(one_way, "cycle", "left_semi")
+    else:
+        ordered = order_cycles(nodes.where("node & 1 = 0"), locality, rows_per_block, count // 2)
+    ordered = ordered.selectExpr("node & -2 AS node", "node & 1 = 1 AS is_reversed", "cycle", "place", "is_junction")
+    placed = links.where("node & 1 = 0").select("node", *keys, "arc.*").join(ordered, "node")
+    return placed.withColumn("line", F.expr("if(is_reversed, reverse(line), line)")).drop("node", "is_reversed")
+
+
+def _linked_ends(arcs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each arc as two ``node``s that follow a ``previous`` one. The even node runs forward and holds it."""
+    # Sorted first, so that a repeated task gives its arcs the same numbers.
+    numbered = arcs.sortWithinPartitions(*keys, F.expr("slice(line, 1, 2)")).select(
+        *keys, F.struct(*arcs.drop(*keys).columns).alias("arc"), (2 * F.monotonically_increasing_id()).alias("node")
+    )
+    both = "stack(2, arc.line[0], arc.line[1], node, arc, element_at(arc.line, -1), element_at(arc.line, -2), node + 1, NULL)"
+    ends = numbered.selectExpr(*keys, f"{both} AS (at, onward, node, arc)").selectExpr(
+        *keys, "at.x", "at.y", "struct(atan2(onward.y - at.y, onward.x - at.x) AS heading, node, arc) AS leaving"
+    )
     turned = "int(ends[0].node & 1)"
     other_side = f"ends[pmod(((i - {turned}) ^ 1) + {turned}, size(ends))]"
-    return around.agg(F.sort_array(F.collect_list(leaving)).alias("ends")).selectExpr(
+    around = ends.groupBy(*keys, "x", "y").agg(F.sort_array(F.collect_list("leaving")).alias("ends"))
+    return around.selectExpr(
         *keys,
         "x",
-        "y",
         *(f"floor({axis} / {TILE_M}) AS tile_{axis}" for axis in "xy"),
         "size(ends) > 2 AS is_junction",
-        f"inline(transform(ends, (e, i) -> struct(e.node, e.length, {other_side}.node ^ 1 previous)))",
+        f"inline(transform(ends, (e, i) -> struct(e.node, e.arc, {other_side}.node ^ 1 AS previous)))",
     )
 
 
 def _rings(ordered: DataFrame, keys: list[str]) -> DataFrame:
-    """The cycles that have the land on their left, cut into rings that pass no vertex twice."""
-    cycles = ordered.groupBy(*keys, "cycle").agg(
-        F.expr("sort_array(collect_list(struct(place, is_junction, struct(x, y) vertex))) AS stops"),
-        F.expr("sum(length) AS length"),
-        F.expr("min(node) AS least"),
-    )
+    """The cycles, cut into rings that pass no vertex twice, each with a point ``x``, ``y`` on it."""
+    stop = "struct(place, is_junction, slice(line, 1, size(line) - 1) AS run)"
+    cycles = spread(ordered, *keys).groupBy(*keys, "cycle").agg(F.expr(f"sort_array(collect_list({stop})) AS stops"))
     junctions = "array_compact(transform(stops, (stop, i) -> if(i = 0 OR stop.is_junction, i, NULL)))"
-    return (
-        cycles.where("least & 1 = 0")
-        .selectExpr(*keys, "least", "length", "stops.vertex AS ring", f"{junctions} AS cuts")
-        .selectExpr(*keys, "least", "length", f"posexplode({_SIMPLE_RINGS}) AS (number, ring)")
-        .select(
-            *keys,
-            "ring",
-            F.xxhash64("least", "number").alias("ring_id"),
-            signed_area("ring").alias("area"),
-            F.size("ring").alias("edges"),
-            F.expr("if(number = 0, length, 0) AS perimeter_m"),
-        )
+    rings = cycles.selectExpr(*keys, "stops.run AS runs", f"{junctions} AS cuts")
+    return rings.selectExpr(*keys, f"explode({_SIMPLE_RINGS}) AS ring").select(
+        "*",
+        signed_area("ring").alias("area"),
+        vertex_box("ring").alias("box"),
+        *(F.expr(f"(ring[0].{axis} + ring[1].{axis}) / 2 AS {axis}") for axis in "xy"),
     )
 
 
-def _with_shells(rings: DataFrame, keys: list[str]) -> DataFrame:
-    """Add each ring's ``shell``: itself, or for a hole the smallest anticlockwise ring around it."""
-    middle = (f"(ring[0].{axis} + ring[1].{axis}) / 2 AS {axis}" for axis in "xy")
-    holes = rings.where("area <= 0").selectExpr(*keys, "ring_id", *middle)
-    shells = rings.where("area > 0").join(holes, keys, "left_semi")
-    shells = shells.selectExpr(*keys, "ring_id AS shell", "area", "array(array(ring)) AS outline")
-    shape = [*keys, "shell", "area"]
+def _nest_by_join(rings: DataFrame, keys: list[str]) -> DataFrame:
+    """Each group's ``outline``, with every hole in the smallest anticlockwise ring around it."""
+    rings = materialize(rings.withColumn("ring_id", F.monotonically_increasing_id()))
+    holes = rings.where("smallness >= 0").select(*keys, "ring_id", "x", "y")
+    shells = rings.where("smallness < 0").selectExpr(*keys, "ring_id AS shell", "smallness", "array(array(ring)) outline")
+    shape = [*keys, "shell", "smallness"]
     around = ShapeIndex(ring_edges(shells, shape), shape).containing(holes)
-    innermost = first_rows(around, ["ring_id"], ["area", "shell"]).select("ring_id", "shell")
-    return rings.join(innermost, "ring_id", "left").withColumn("shell", F.coalesce("shell", "ring_id"))
+    homes = first_rows(around, ["ring_id"], [F.desc("smallness"), "shell"]).select("ring_id", "shell")
+    polygons = rings.join(homes, "ring_id", "left").groupBy(*keys, F.coalesce("shell", "ring_id"))
+    polygons = polygons.agg(F.expr("sort_array(collect_list(struct(smallness, ring))) AS rings"))
+    return polygons.groupBy(keys).agg(F.expr("transform(sort_array(collect_list(rings)), p -> p.ring) AS outline"))

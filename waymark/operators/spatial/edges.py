@@ -18,19 +18,23 @@ def clean_outlines(frame: DataFrame) -> DataFrame:
     return frame.withColumn("outline", once(clean_outline("outline"))).where("size(outline) > 0")
 
 
-def ring_edges(outlines: DataFrame, keep: Sequence[str], oriented: bool = False) -> DataFrame:
-    """One row per edge of clean outlines: ``polygon_no``, ``ring_no``, ``vertex_no`` and ``ENDS``.
+def outline_rings(outlines: DataFrame, keep: Sequence[str], oriented: bool = False) -> DataFrame:
+    """One row per ``ring`` of clean outlines, with its ``polygon_no`` and ``ring_no`` from 0.
 
-    Numbers count from 0. ``oriented`` edges have the outline's interior on their left.
+    ``oriented`` rings have the outline's interior on their left.
     """
     rings = outlines.selectExpr(*keep, "posexplode(outline) AS (polygon_no, polygon)").selectExpr(
         *keep, "polygon_no", "posexplode(polygon) AS (ring_no, ring)"
     )
-    if oriented:
-        runs_backward = (signed_area("ring") > 0) != F.expr("ring_no = 0")
-        rings = rings.withColumn(
-            "ring", F.when(runs_backward, F.reverse("ring")).otherwise(F.col("ring"))
-        )
+    if not oriented:
+        return rings
+    runs_backward = (signed_area("ring") > 0) != F.expr("ring_no = 0")
+    return rings.withColumn("ring", F.when(runs_backward, F.reverse("ring")).otherwise(F.col("ring")))
+
+
+def ring_edges(outlines: DataFrame, keep: Sequence[str], oriented: bool = False) -> DataFrame:
+    """One row per edge of the ``outline_rings``, with its ``vertex_no`` from 0 and its ``ENDS``."""
+    rings = outline_rings(outlines, keep, oriented)
     pairs = rings.withColumn("next", rotate("ring")).selectExpr(
         *keep, "polygon_no", "ring_no", "posexplode(arrays_zip(ring, next)) AS (vertex_no, edge)"
     )

@@ -1,8 +1,8 @@
 """Find the bounded regions that no outline covers, and give the small ones to a neighbour.
 
-Edges that only one outline has are *shores*. They are linked into cycles by a connected-components
-job, as a coast can be far too long for one task. With the uncovered side on the left, anticlockwise
-cycles surround gaps. The others surround land, which is an island of the smallest gap around it.
+Arcs that only one outline has are *shores*. They are ordered into cycles in blocks, as a coast can be
+far too long for one task. With the uncovered side on the left, anticlockwise cycles surround gaps. The
+others surround land, which is an island of the smallest gap around it.
 """
 
 from collections.abc import Sequence
@@ -12,28 +12,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.execution import materialize
-from waymark.functions.arrays import bind
-from waymark.functions.outlines import vertex, world_vertex
-from waymark.functions.projection import LOCAL_SRIDS, to_web_mercator
+from waymark.functions.arrays import array_sum, bind
+from waymark.functions.outlines import convert_vertex, line_length
+from waymark.functions.projection import LOCAL_SRIDS, WEB_MERCATOR_SRID
 from waymark.functions.similarity import rounded
-from waymark.operators.graph import connected_components
 from waymark.operators.ranking import first_rows
-from waymark.operators.spatial.dissolving import dissolve
-from waymark.operators.spatial.edges import ENDS, LENGTH, reverse_edges, ring_edges, undirected
+from waymark.operators.spatial import topology
+from waymark.operators.spatial.dissolving import assemble_outlines, order_arcs
+from waymark.operators.spatial.edges import line_edges
 from waymark.operators.spatial.joins import ShapeIndex
 
 # Measured in web Mercator, where areas are about twice their true size in France.
 LARGEST_FILLED_GAP_M2 = 1_000_000
 
-_AREA = "sum((x1 + x2) * (y2 - y1)) / 2"
-
 
 @dataclass(frozen=True)
 class Gaps:
     """The gaps of a coverage."""
 
+    arcs: DataFrame
+    """The coverage's topology."""
     shores: DataFrame
-    """The edges around each ``gap``, with the gap on their left."""
+    """Each ``arc`` that borders on a ``gap``."""
     summary: DataFrame
     """Per ``gap``: its place, area and neighbours, and the owner that receives it if ``filled``."""
 
@@ -44,22 +44,26 @@ def find_gaps(outlines: DataFrame, owners: Sequence[str]) -> Gaps:
     ``owners`` are the code columns of an outline from coarse to fine, such as municipality and
     zone; the longest border is sought for each in turn.
     """
-    shores = materialize(_shores(outlines.where(F.col("srid").isin(*LOCAL_SRIDS)), owners))
-    cycles = connected_components(_turns(shores)).withColumnRenamed("component", "cycle")
-    shores = materialize(shores.join(cycles, "node").drop("node"))
-    shores = materialize(shores.join(_gap_of_cycles(shores), "cycle").drop("cycle"))
-    summary = _measure(shores, owners[0]).join(_longest_borders(shores, owners), "gap")
-    filled = f"web_area <= {LARGEST_FILLED_GAP_M2} AS filled"
-    return Gaps(shores, materialize(summary.selectExpr("* EXCEPT (web_area)", filled)))
+    arcs = topology.build_topology(outlines.where(F.col("srid").isin(*LOCAL_SRIDS)), owners)
+    on_web_map = F.transform("line", lambda v: convert_vertex(v, F.col("srid"), WEB_MERCATOR_SRID))
+    measures = {"area": _swept(F.col("line")), "web_area": bind(on_web_map, _swept), "border_m": line_length("line")}
+    shores = materialize(order_arcs(topology.shores(arcs).withColumns(measures), ["srid"]).drop("place"))
+    shores = shores.join(_gap_of_cycles(shores), "cycle").withColumn("least", F.array_min("line"))
+    shores = materialize(shores.drop("line", "cycle"))
+    return Gaps(arcs, shores.select("arc", "gap"), _summary(shores, owners))
 
 
 def fill_gaps(outlines: DataFrame, gaps: Gaps, owners: Sequence[str]) -> DataFrame:
     """The outlines, with each small gap merged into the one that receives it."""
     keys = ["srid", *owners]
-    recipients = gaps.summary.where("filled").select("gap", *keys)
-    gained = gaps.shores.select("gap", *ENDS).join(recipients, "gap")
-    own = ring_edges(outlines.join(recipients, keys, "left_semi"), keys, oriented=True)
-    merged = dissolve(own.select(*keys, *ENDS).union(gained.select(*keys, *ENDS)), keys)
+    recipients = gaps.summary.where("filled").select("gap", *keys, F.struct(*owners).alias("recipient"))
+    gained = gaps.shores.join(recipients.select("gap", "recipient"), "gap")
+    sides = {
+        own: F.expr(f"if(recipient IS NOT NULL AND size({own}) < size({other}), array_append({own}, recipient), {own})")
+        for own, other in (("left", "right"), ("right", "left"))
+    }
+    borders = topology.owner_borders(gaps.arcs.join(gained, "arc", "left").withColumns(sides))
+    merged = assemble_outlines(borders.join(recipients, keys, "left_semi"), keys)
     return (
         outlines.join(merged.selectExpr(*keys, "outline AS merged"), keys, "left")
         .withColumn("outline", F.coalesce("merged", "outline"))
@@ -67,68 +71,43 @@ def fill_gaps(outlines: DataFrame, gaps: Gaps, owners: Sequence[str]) -> DataFra
     )
 
 
-def _shores(outlines: DataFrame, owners: Sequence[str]) -> DataFrame:
-    """The unshared edges with their outline on the right, each named by a ``node``."""
-    unshared = (
-        undirected(ring_edges(outlines, ["srid", *owners], oriented=True))
-        .groupBy("srid", *ENDS)
-        .agg(F.expr("count(*) AS uses"), F.max(F.struct("forward", *owners)).alias("only"))
-        .where("uses = 1")
-        .select("srid", *ENDS, "only.*")
-    )
-    node = F.xxhash64("srid", *ENDS)
-    return reverse_edges(unshared, "forward").drop("forward").withColumn("node", node)
-
-
-def _turns(shores: DataFrame) -> DataFrame:
-    """Link each shore edge to the next one along the same gap, which is the sharpest left turn."""
-    onward = shores.selectExpr(
-        "srid", "x1 AS x2", "y1 AS y2", "atan2(y2 - y1, x2 - x1) AS heading", "node AS next"
-    )
-    turn = F.expr("pmod(atan2(y1 - y2, x1 - x2) - heading, 2 * pi())")
-    choices = shores.join(onward, ["srid", "x2", "y2"])
-    return first_rows(choices, ["node"], [turn, "next"]).select("node", "next")
+def _swept(line: Column) -> Column:
+    """A line's share in the signed area of any ring that it is part of."""
+    return array_sum(F.transform(F.slice(line, 2, F.size(line)), lambda b, i: (line[i].x + b.x) * (b.y - line[i].y))) / 2
 
 
 def _gap_of_cycles(shores: DataFrame) -> DataFrame:
     """The ``gap`` that each ``cycle`` borders on. Coasts of the open sea have none."""
-    cycles = materialize(
-        shores.groupBy("srid", "cycle").agg(
-            F.expr(f"{_AREA} AS area"),
-            F.expr("min(struct((x1 + x2) / 2 AS x, (y1 + y2) / 2 AS y)) AS probe"),
-        )
+    cycles = shores.groupBy("srid", "cycle").agg(
+        F.sum("area").alias("area"),
+        F.expr("min(struct((line[0].x + line[1].x) / 2 AS x, (line[0].y + line[1].y) / 2 AS y)) AS probe"),
     )
+    cycles = materialize(cycles)
     rims = cycles.where("area > 0").select("cycle", "area")
     islands = cycles.where("area <= 0").selectExpr("srid", "cycle AS island", "probe.*")
-    index = ShapeIndex(shores.join(rims, "cycle", "left_semi"), ["srid", "cycle"])
-    around = index.containing(islands).join(rims, "cycle")
+    edges = shores.join(rims, "cycle", "left_semi").selectExpr("srid", "cycle", f"inline({line_edges('line')})")
+    around = ShapeIndex(edges, ["srid", "cycle"]).containing(islands).join(rims, "cycle")
     innermost = first_rows(around, ["island"], ["area", "cycle"])
     return rims.selectExpr("cycle", "cycle AS gap").union(innermost.select("island", "cycle"))
 
 
-def _measure(shores: DataFrame, owner: str) -> DataFrame:
-    def on_web_map(end: Column) -> Column:
-        return bind(world_vertex(end, "srid"), lambda v: vertex(*to_web_mercator(v.x, v.y)))
-
-    ends = F.expr("array(struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y))")
-    return (
-        shores.withColumn("web", F.transform(ends, on_web_map))
-        .groupBy("gap", "srid")
-        .agg(
-            F.expr("min(x1) AS gap_x"),
-            F.expr("min_by(y1, struct(x1, y1)) AS gap_y"),
-            F.expr(f"{_AREA} AS plane_area"),
-            F.expr("sum((web[0].x + web[1].x) * (web[1].y - web[0].y)) / 2 AS web_area"),
-            F.expr(f"int(count(DISTINCT {owner})) AS neighbours"),
-        )
+def _summary(shores: DataFrame, owners: Sequence[str]) -> DataFrame:
+    """One row per gap, from one row for each of its neighbours."""
+    sums = (F.sum(name).alias(name) for name in ("area", "web_area", "border_m"))
+    borders = shores.select("*", "owner.*").groupBy("gap", "srid", *owners).agg(*sums, F.min("least").alias("least"))
+    whole, order = Window.partitionBy("gap"), []
+    borders = borders.withColumns(
+        {
+            "least": F.min("least").over(whole),
+            "plane_area": F.sum("area").over(whole),
+            "filled": F.sum("web_area").over(whole) <= LARGEST_FILLED_GAP_M2,
+            "neighbours": F.size(F.collect_set(owners[0]).over(whole)),
+        }
     )
-
-
-def _longest_borders(shores: DataFrame, owners: Sequence[str]) -> DataFrame:
-    borders = shores.groupBy("gap", *owners).agg(F.expr(f"sum({LENGTH}) AS border_m"))
-    order = []
     for depth, owner in enumerate(owners, start=1):
         length = F.sum("border_m").over(Window.partitionBy("gap", *owners[:depth]))
         borders = borders.withColumn(f"length_{depth}", rounded(length, 3))
         order += [F.desc(f"length_{depth}"), owner]
-    return first_rows(borders, ["gap"], order).select("gap", *owners, "border_m")
+    return first_rows(borders, ["gap"], order).selectExpr(
+        "gap", "srid", "least.x AS gap_x", "least.y AS gap_y", "plane_area", "neighbours", *owners, "border_m", "filled"
+    )

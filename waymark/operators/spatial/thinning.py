@@ -1,29 +1,33 @@
-"""Thin out points until no two are close, removing the most crowded first."""
+"""Thin out points until no two are close, removing the most crowded first. No pair becomes a row.
+
+The positions in a small grid cell are all neighbours. Where a few such cells are within reach of each
+other and of nothing else, their totals alone say who stays, however large the crowd. The remaining
+*tangles* are thinned district by district, each district with a margin of what lies around it.
+"""
+
+import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import (
-    ROWS_PER_BLOCK,
-    map_blocks,
-    materialize,
-    materialize_counted,
-    stored_step,
-    union_all,
-)
+from waymark.execution import ROWS_PER_BLOCK, materialize, materialize_counted, release, spread
+from waymark.functions.boxes import point_box
 from waymark.operators.spatial.edges import OUTLINE_KEYS
-from waymark.operators.spatial.joins import join_near
-from waymark.operators.spatial.plane import firsts
+from waymark.operators.spatial.joins import CELL_KEYS, in_grid_cells, join_near
 
 SPACING_M = 5.0
-DISTRICT_M = 200.0
+# The side of a district and the width of its margin, in spacings.
+DISTRICT_SPACINGS = 100
+MARGIN_SPACINGS = 10
+
+_CELL = [*OUTLINE_KEYS, *CELL_KEYS]
+_OUTCOME = "seed_id bigint, degree bigint, is_removed boolean, is_open boolean"
 
 
-def thin_points(
-    points: DataFrame, spacing: float = SPACING_M, rows_per_block: int = ROWS_PER_BLOCK
-) -> DataFrame:
+def thin_points(points: DataFrame, spacing: float = SPACING_M, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """The positions that remain per municipality, with their ``points`` and former ``neighbours``.
 
     The result is that of repeatedly removing the position with most neighbours within ``spacing``
@@ -31,65 +35,109 @@ def thin_points(
     its own neighbours goes before any of them whatever happens elsewhere, so distant stretches of
     a municipality can be thinned side by side.
     """
+    reach = spacing + 0.0005
     positions = materialize(
-        points.groupBy(*OUTLINE_KEYS, "x", "y").agg(
-            F.expr("min(point_id) AS seed_id"), F.expr("count(*) AS points")
+        points.groupBy(*OUTLINE_KEYS, "x", "y").agg(F.expr("min(point_id) AS seed_id"), F.expr("count(*) AS points"))
+    )
+    in_cells = positions.withColumns({f"cell_{axis}": F.floor(F.col(axis) / (0.7 * reach)) for axis in "xy"})
+    judged = in_cells.join(_cliques(in_cells, reach), _CELL, "left").where("coalesce(seed_id = survivor, true)")
+    judged = judged.selectExpr(*positions.columns, "members - 1 AS neighbours", "survivor IS NULL AS is_open")
+    state, open_rows = materialize_counted(judged, "is_open")
+    release(positions)
+
+    passes = 0
+    while open_rows:
+        outcomes = _thin_districts(state.where("is_open"), reach, passes, math.ceil(open_rows / rows_per_block))
+        left = state.drop("is_open").join(outcomes, "seed_id", "left").where("is_removed IS NOT TRUE")
+        left = left.selectExpr(*positions.columns, "coalesce(neighbours, degree) AS neighbours", "is_open")
+        earlier, (state, open_rows) = state, materialize_counted(left, "is_open")
+        release(earlier)
+        passes += 1
+    return state.drop("is_open")
+
+
+def _cliques(positions: DataFrame, reach: float) -> DataFrame:
+    """The cells whose positions belong to a closed clique, with its ``members`` and its ``survivor``."""
+    cells = positions.groupBy(_CELL).agg(
+        *(F.expr(f"{end}({axis}) AS {axis}_{end}") for end in ("min", "max") for axis in "xy"),
+        F.expr("count(*) AS members"),
+        F.expr("min(seed_id) AS survivor"),
+    )
+    cells = cells.selectExpr("*", "x_min AS x", "y_min AS y")
+
+    def in_reach(box: str) -> str:
+        gaps = (f"pow(greatest(c.{a}_min - {box}.{a}_max, {box}.{a}_min - c.{a}_max, 0), 2)" for a in "xy")
+        return f"filter(around, c -> {' + '.join(gaps)} < {reach**2}D)"
+
+    # Whatever is within reach of a cell's clique has its corner within three reaches of the cell's.
+    surroundings = join_near(cells, cells, OUTLINE_KEYS, 3 * reach).groupBy("a").agg(F.collect_list("b").alias("around"))
+    hull = ", ".join(f"array_{end}(near.{axis}_{end}) AS {axis}_{end}" for end in ("min", "max") for axis in "xy")
+    return (
+        surroundings.selectExpr("*", f"explode(array({in_reach('a')})) AS near")
+        .selectExpr("*", f"explode(array(struct({hull}))) AS hull")
+        .where(f"pow(hull.x_max - hull.x_min, 2) + pow(hull.y_max - hull.y_min, 2) < {reach**2}D")
+        .where(f"size({in_reach('hull')}) = size(near)")
+        .selectExpr(
+            *(f"a.{key}" for key in _CELL),
+            "aggregate(near.members, 0L, (total, more) -> total + more) AS members",
+            "array_min(near.survivor) AS survivor",
         )
     )
-    places = positions.drop("points")
-    links, count = materialize_counted(
-        join_near(places, places, OUTLINE_KEYS, spacing, crowded=True)
-        .selectExpr("a.x", "a.y", "a.seed_id", "b.seed_id AS other")
-        .where("seed_id != other")
+
+
+def _thin_districts(tangled: DataFrame, reach: float, passes: int, blocks: int) -> DataFrame:
+    """One pass's outcome for each position. Whatever one district can remove is removed for all.
+
+    The grid moves between passes, lest a tangle stay cut in the same place.
+    """
+    side, margin = DISTRICT_SPACINGS * reach, MARGIN_SPACINGS * reach
+    shifted = tangled.selectExpr(*OUTLINE_KEYS, "seed_id", "struct(x, y) AS at", *(f"{a} + {passes * side / 3}D AS {a}" for a in "xy"))
+    views = in_grid_cells(shifted.withColumn("box", point_box(margin)), "box", f"{side}D")
+    inside = ", ".join(f"{a} - cell_{a} * {side}D, (cell_{a} + 1) * {side}D - {a}" for a in "xy")
+    lanes = max(blocks, 4 * tangled.sparkSession.sparkContext.defaultParallelism)
+    views = views.select(
+        *_CELL, "seed_id", "at.*", F.expr(f"least({inside}) + {margin}D AS depth"), F.pmod(F.hash(*_CELL), F.lit(lanes)).alias("lane")
+    )
+    outcomes = spread(views, "lane").groupBy("lane").applyInPandas(lambda rows: _thin_lane(rows, reach), _OUTCOME)
+    return outcomes.groupBy("seed_id").agg(
+        F.expr("max(degree) AS degree"), F.expr("bool_or(is_removed) AS is_removed"), F.expr("bool_and(is_open) AS is_open")
     )
-    crowding = links.groupBy("seed_id").agg(F.expr("count(*) AS neighbours"))
-    kept = positions.join(_removals(links, count, rows_per_block), "seed_id", "left_anti")
-    return kept.join(crowding, "seed_id", "left").fillna(0, ["neighbours"])
 
 
-@stored_step
-def _removals(links: DataFrame, count: int, rows_per_block: int) -> DataFrame:
-    """The positions that go, found in passes over blocks of a fixed size.
+def _thin_lane(rows: pd.DataFrame, reach: float) -> pd.DataFrame:
+    rows = rows.sort_values("seed_id", ascending=False, ignore_index=True)
+    places, outcomes = rows[["x", "y", "depth"]].to_numpy().T, np.zeros((3, len(rows)), np.int64)
+    for view in rows.groupby(_CELL).indices.values():
+        outcomes[:, view] = _thin_view(*map(partial(np.take, indices=view), places), reach)
+    return rows[["seed_id"]].assign(degree=outcomes[0], is_removed=outcomes[1] > 0, is_open=outcomes[2] > 0)
 
-    Blocks follow districts of a grid, and rank within a district, so that the highest positions of
-    a crowd that fills many blocks are together. The grid moves between passes, lest a crowd stay cut.
+
+def _thin_view(x: np.ndarray, y: np.ndarray, depth: np.ndarray, reach: float) -> tuple[np.ndarray, ...]:
+    """Each position's degree, and whether it is removed or still open. Positions come by falling id.
+
+    ``depth`` is the distance to the edge of the view. A degree is known from one reach inside, and the
+    degrees of all neighbours from two. A position that cannot be decided holds up those that it outranks.
     """
-    removals = []
-    while count or not removals:
-        degrees = links.groupBy("seed_id").count()
-        ranked = links.join(degrees.toDF("seed_id", "degree"), "seed_id")
-        ranked = ranked.join(degrees.toDF("other", "other_degree"), "other")
-        shift = len(removals) / 3
-        districts = {axis: F.floor(F.col(axis) / DISTRICT_M + shift) for axis in "xy"}
-        order = ["x", "y", "degree", "seed_id"]
-        removed = map_blocks(
-            ranked.withColumns(districts), count, order, _peaks, "seed_id bigint", rows_per_block
-        )
-        if count <= rows_per_block:
-            return union_all([*removals, removed])
-        removals.append(materialize(removed))
-        links = links.join(removals[-1], "seed_id", "left_anti")
-        links, count = materialize_counted(links.join(removals[-1].toDF("other"), "other", "left_anti"))
-    return union_all(removals)
-
-
-def _peaks(links: pd.DataFrame) -> pd.DataFrame:
-    """Remove, round by round, the block's positions that outrank all their neighbours."""
-    links = links.sort_values("seed_id")
-    ids, ends = np.unique(links[["seed_id", "other"]].to_numpy(), return_inverse=True)
-    own, other = ends.reshape(-1, 2).T
-
-    # A rank orders positions by degree, then by id. Losing a neighbour lowers it by one step.
-    step, rank = len(ids), np.empty(len(ids), np.int64)
-    rank[own], rank[other] = links["degree"] * step + own, links["other_degree"] * step + other
-    is_removed = np.zeros(len(ids), bool)
-    while len(own):
-        heads = firsts(own)
-        peaks = own[heads][rank[own[heads]] > np.maximum.reduceat(rank[other], heads)]
-        if not len(peaks):
-            break
-        is_removed[peaks] = True
-        np.subtract.at(rank, other[is_removed[own]], step)
-        stands = ~(is_removed[own] | is_removed[other])
-        own, other = own[stands], other[stands]
-    return pd.DataFrame({"seed_id": ids[is_removed]})
+    column, row = (((axis - axis.min()) // reach).astype(np.int64) + 1 for axis in (x, y))
+    height = row.max() + 2
+    cells = column * height + row
+    order = np.argsort(cells)
+    strips = cells[:, None] + height * np.arange(-1, 2)
+    starts, ends = np.searchsorted(cells[order], strips - 1), np.searchsorted(cells[order], strips + 2)
+
+    def around(own: int) -> np.ndarray:
+        others = np.concatenate([order[start:end] for start, end in zip(starts[own], ends[own])])
+        return others[(x[others] - x[own]) ** 2 + (y[others] - y[own]) ** 2 < reach**2]
+
+    degrees, is_known = np.array([len(around(own)) - 1 for own in range(len(x))]), depth > 1.01 * reach
+    left, waiting = degrees.copy(), degrees * is_known
+    is_removed, is_held = np.zeros((2, len(x)), bool)
+    while waiting[top := waiting.argmax()] > 0:
+        near, waiting[top] = around(top), 0
+        if is_known[near].all() and not is_held[near].any():
+            is_removed[top] = True
+            left[near] -= 1
+            waiting[near] -= 1
+        else:
+            is_held[top] = True
+    return degrees, is_removed, ~is_known | (left > 0)

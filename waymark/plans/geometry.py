@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.execution import concurrently, materialize, materialize_all, union_all
-from waymark.functions.outlines import ellipsoid_area, world_outline
+from waymark.functions.arrays import array_sum
+from waymark.functions.outlines import ellipsoid_area, ring_length, world_outline
 from waymark.functions.projection import LOCAL_SRIDS
 from waymark.operators.addresses import usable_points
-from waymark.operators.spatial import coverage
+from waymark.operators.spatial import coverage, noding
 from waymark.operators.spatial.auditing import audit_outlines
-from waymark.operators.spatial.dissolving import dissolve
+from waymark.operators.spatial.dissolving import assemble_outlines
 from waymark.operators.spatial.edges import OUTLINE_KEYS, clean_outlines
 from waymark.operators.spatial.fragments import assign_pieces, merge_pieces
 from waymark.operators.spatial.gaps import fill_gaps, find_gaps
 from waymark.operators.spatial.simplifying import simplify_coverage
 from waymark.operators.spatial.snapping import move_vertices, snap_borders
+from waymark.operators.spatial.topology import borders, build_topology
 from waymark.operators.spatial.zoning import draw_zones
 from waymark.operators.territory.levels import FRANCE
 from waymark.operators.territory.rollup import TERRITORY_KEYS, at_every_level, roll_up
@@ -47,8 +49,9 @@ def build_geometry(
     """Draw the zones, close small gaps, simplify, and merge upward, storing each stage.
 
     ``zone_outlines`` are exact and in local coordinates. The returned ``territory_outlines`` are
-    simplified and in degrees, for every level from the zones up, and ``territory_neighbours`` goes
-    with them. With ``absorb_fragments``, a zone's small detached pieces go to the zone around them.
+    simplified and in degrees, for every level from the zones up, and like ``territory_neighbours`` they
+    come from one stored topology, ``zone_arcs``.
+    With ``absorb_fragments``, a zone's small detached pieces go to the zone around them.
     With ``snap``, a roughly drawn edition first goes through ``snap_edition``.
     """
     spark, vintage = steps.store.spark, steps.edition.year
@@ -81,11 +84,15 @@ def build_geometry(
 
     base = base.withColumn("area_code", F.col("za"))
     measured, placed = zones.join(base, "area_code"), simplified.join(base, "area_code")
-    inputs = ["simplified_zone_outlines", "geometry_base"]
+    arcs = steps.table(
+        "zone_arcs",
+        lambda: build_topology(placed, list(_LEVEL_COLUMNS.values())),
+        ["simplified_zone_outlines", "geometry_base"],
+    )
     outlines, _ = concurrently(
         spark,
-        lambda: steps.table("territory_outlines", lambda: _merge_upward(measured, placed), inputs),
-        lambda: steps.table("territory_neighbours", lambda: _all_neighbours(placed), inputs),
+        lambda: steps.table("territory_outlines", lambda: _merge_upward(measured, placed, arcs), ["zone_arcs"]),
+        lambda: steps.table("territory_neighbours", lambda: _all_neighbours(placed, arcs), ["zone_arcs"]),
     )
     return outlines
 
@@ -178,6 +185,28 @@ def snap_outlines(store: Warehouse, outlines: DataFrame) -> DataFrame:
     return moves
 
 
+def snap_to_edges(store: Warehouse, outlines: DataFrame) -> DataFrame:
+    """Store ``snapped_outlines`` whose near vertices were merged, and the others inserted into near edges.
+
+    Returns every outline with the vertices ``inserted``, its perimeter, and the length of border that
+    it shares with others just before and after inserting. One that collapsed has no ``outline``.
+    """
+    outlines = materialize(outlines.select(*OUTLINE_KEYS, "outline"))
+    moved = materialize(move_vertices(outlines, snap_borders(outlines)))
+    insertions = materialize(noding.find_insertions(moved))
+    noded = store.replace("snapped_outlines", noding.insert_vertices(moved, insertions))
+    facts = (
+        insertions.groupBy(OUTLINE_KEYS).agg(F.expr("int(count(*)) AS inserted")),
+        noding.shared_lengths(moved, "shared_before_m"),
+        noding.shared_lengths(noded, "shared_after_m"),
+        noded.select(*OUTLINE_KEYS, array_sum(F.transform(F.flatten("outline"), ring_length)).alias("perimeter_m"), "outline"),
+    )
+    report = outlines.select(OUTLINE_KEYS)
+    for fact in facts:
+        report = report.join(fact, OUTLINE_KEYS, "left")
+    return report.fillna(0)
+
+
 def fill_outlines(store: Warehouse, outlines: DataFrame) -> DataFrame:
     """Store ``filled_outlines`` that have taken in the small gaps, and return all the gaps."""
     outlines = materialize(outlines.select(*OUTLINE_KEYS, "outline"))
@@ -201,11 +230,11 @@ def _measured_zones(tables: Tables, land: DataFrame, absorb_fragments: bool) ->
     return zones.withColumn("area_km2", area.cast("decimal(14, 2)"))
 
 
-def _merge_upward(measured: DataFrame, simplified: DataFrame) -> DataFrame:
+def _merge_upward(measured: DataFrame, simplified: DataFrame, arcs: DataFrame) -> DataFrame:
     """Every territory's area and world outline, from zones that carry their level codes."""
     keys = [*TERRITORY_KEYS, "srid"]
     higher = {level: _LEVEL_COLUMNS[level] for level in FRANCE.levels[1:]}
-    parts = at_every_level(simplified, ["ZA"]), dissolve(coverage.level_borders(simplified, higher), keys)
+    parts = at_every_level(simplified, ["ZA"]), assemble_outlines(borders(arcs, higher), keys)
     world = (
         union_all(part.select(*keys, "outline") for part in parts)
         .where(F.col("srid").isin(*LOCAL_SRIDS))
@@ -220,6 +249,6 @@ def _merge_upward(measured: DataFrame, simplified: DataFrame) -> DataFrame:
     return roll_up(measured, FRANCE.levels, totals).join(world, TERRITORY_KEYS, "left")
 
 
-def _all_neighbours(zones: DataFrame) -> DataFrame:
+def _all_neighbours(zones: DataFrame, arcs: DataFrame) -> DataFrame:
     territories = at_every_level(zones, _LEVEL_COLUMNS).select(TERRITORY_KEYS).distinct()
-    return coverage.neighbour_lists(territories, coverage.neighbours(zones, _LEVEL_COLUMNS))
+    return coverage.neighbour_lists(territories, coverage.arc_neighbours(arcs, _LEVEL_COLUMNS))
