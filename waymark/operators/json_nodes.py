@@ -34,9 +34,9 @@ def json_nodes(rows: DataFrame, column: str) -> DataFrame:
     Of a key that an object repeats, the last counts.
     """
     kept = rows.drop(column).columns
-    objects = rows.where(_is_object(F.col(column))).select(
+    objects = rows.where(is_object(F.col(column))).select(
         *kept,
-        F.regexp_replace(column, _SCALAR, _MARKED).alias("value"),
+        marked(F.col(column)).alias("value"),
         F.expr("cast(array() AS array<string>) AS ancestors"),
     )
     levels, nested = [], True
@@ -55,7 +55,12 @@ def json_nodes(rows: DataFrame, column: str) -> DataFrame:
     return union_all(levels).selectExpr(*kept, "key_path", "ancestors", "json_type", f"{_TEXT} leaf_text")
 
 
-def _is_object(text: Column) -> Column:
+def marked(text: Column) -> Column:
+    """A JSON text whose keys and strings begin with a colon, and whose other scalars end with one."""
+    return F.regexp_replace(text, _SCALAR, _MARKED)
+
+
+def is_object(text: Column) -> Column:
     """Whether a text is one strictly valid object.
 
     The parser ignores what follows a value, so the text is read as the first item of a list whose
