@@ -95,10 +95,33 @@ class Matcher:
         return Outcome("KO_10", (), scores[code])
 
 
+class RevisedMatcher(Matcher):
+    """Matches against the register after its movements, with the original roles and abbreviations."""
+
+    def __init__(self, data):
+        super().__init__(data)
+        latest = {row["address_code"]: row for row in data.sql("FROM address_changes ORDER BY changed_at, change_id")}
+        changes = {code: row for code, row in latest.items() if row["address_level"] != "AREA"}
+        for table in (self.streets, self.numbers, self.complements):
+            for rows in table.values():
+                rows[:] = [row for row in rows if row.get("address_code", row.get("street_code")) not in changes]
+        new = grouped((row for row in changes.values() if row["movement"] != "S"), "address_level")
+        for row in new["STREET"]:
+            if row["element_name"] is not None:
+                self.streets[row["area_code"]].append({"street_code": row["address_code"], "street_name": row["element_name"]})
+        for row in new["HOUSENUMBER"]:
+            shorts = {other["ext_short"] for other in self.extensions[row["number_ext"]]} - {None}
+            self.numbers[row["parent_code"], row["housenumber"]].append(row | {"ext_short": min(shorts, default=None)})
+        street_of = {row["address_code"]: street for (street, _), rows in self.numbers.items() for row in rows}
+        for row in new["COMPLEMENT"]:
+            for parent in {row["parent_code"], street_of.get(row["parent_code"])} if row["element_name"] is not None else ():
+                self.complements[parent].append(row | {"name": row["element_name"]})
+
+
 @cache
-def matched_rows(data):
+def matched_rows(data, kind=Matcher):
     """Each standardized row with its outcomes under ``at_area``, ``at_street`` and so on."""
-    matcher, matched = Matcher(data), []
+    matcher, matched = kind(data), []
     for row in data.sql(
         f"""FROM ({STANDARDIZE_ADDRESSES}) JOIN ({MATCH_AREAS}) USING (row_id)
             JOIN (SELECT row_id, file_name FROM client_addresses) USING (row_id)"""
@@ -119,8 +142,8 @@ def matched_rows(data):
     return matched
 
 
-def row_results(data):
-    for row in matched_rows(data):
+def row_results(data, *kind):
+    for row in matched_rows(data, *kind):
         outcomes = [row[f"at_{level}"] for level in ("area", "street", "number", "complement")]
         levels = zip(("AREA", "STREET", "HOUSENUMBER", "COMPLEMENT"), outcomes)
         hits = [(None, None), *((level, hit.codes[0]) for level, hit in levels if hit.codes)]

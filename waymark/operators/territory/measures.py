@@ -1,18 +1,29 @@
 """Population, mailboxes and other measures by territory."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.execution import materialize
 from waymark.functions.aggregates import common_value
 from waymark.functions.codes import COUNTRY
-from waymark.operators.addresses import with_mailbox_totals
+from waymark.operators.addresses import apply_movements, with_mailbox_totals
 from waymark.operators.ranking import rank_by_value
 from waymark.operators.spatial import coverage
 from waymark.operators.territory.levels import FRANCE
+from waymark.operators.territory.maintenance import Aggregate
 from waymark.operators.territory.rollup import roll_up
 from waymark.operators.territory.sources import repair_boundary_attributes
 
+ADDRESS_MEASURES = {
+    "zones": Aggregate.SUM,
+    "streets": Aggregate.SUM,
+    "housenumbers": Aggregate.SUM,
+    "top_number": Aggregate.MAX,
+}
+MAP_CLASSES = 5
+
 
 def delivery_measures(points: DataFrame, addresses: DataFrame, base: DataFrame) -> DataFrame:
     """The points in service, their mailboxes and precision, by territory and year of modification.
@@ -35,6 +46,62 @@ def delivery_measures(points: DataFrame, addresses: DataFrame, base: DataFrame)
     return roll_up(counts.join(base, "za"), FRANCE.levels, aggregates, ["modified_year"])
 
 
+def address_counts(base: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Add the ``ADDRESS_MEASURES`` to rows of a base table, from the given addresses of their zones."""
+    counts = addresses.groupBy(F.expr("area_code AS za")).agg(
+        F.expr("count_if(address_level = 'STREET') AS streets"),
+        F.expr("count_if(address_level = 'HOUSENUMBER') AS housenumbers"),
+        F.expr("max(if(address_level = 'HOUSENUMBER', housenumber, NULL)) AS top_number"),
+    )
+    return base.join(counts, "za", "left").fillna(0, ["streets", "housenumbers"]).withColumn("zones", F.expr("1L"))
+
+
+def recounted_zones(base: DataFrame, addresses: DataFrame, movements: DataFrame) -> DataFrame:
+    """``address_counts`` after the movements, for just the zones that they touch or that have ``changed``."""
+    addresses = addresses.select("address_code", "address_level", "area_code", "housenumber")
+    former = addresses.join(movements, "address_code", "left_semi")
+    touched = former.select("area_code").union(movements.select("area_code")).union(base.where("changed").select("za"))
+    touched = materialize(touched.distinct())
+    current = apply_movements(addresses.join(touched, "area_code", "left_semi"), movements)
+    return address_counts(base.join(touched.toDF("za"), "za"), current)
+
+
+def client_penetration(
+    reached: DataFrame, addresses: DataFrame, usable_points: DataFrame, base: DataFrame, levels: Sequence[str]
+) -> DataFrame:
+    """Per territory, the share of its live house numbers that clients reach, and the mailboxes left.
+
+    ``reached`` has the ``number_code`` of each matched client row. ``prospect_boxes`` take advertising and
+    lie at numbers that no row reaches. ``map_class`` is the territory's quintile within its level, from 1
+    for the lowest ``penetration``; equal shares are in one class.
+    """
+    rows = reached.dropna().groupBy("number_code").agg(F.expr("count(*) AS client_rows"))
+    boxes = with_mailbox_totals(usable_points).join(addresses.select("address_code", "number_code").dropna(), "address_code")
+    boxes = boxes.groupBy("number_code").agg(F.expr("sum(mailboxes - no_ads) AS boxes"))
+    numbers = addresses.where("active AND publishable AND address_level = 'HOUSENUMBER'")
+    by_zone = (
+        numbers.selectExpr("address_code AS number_code", "area_code AS za")
+        .join(rows, "number_code", "left")
+        .join(boxes, "number_code", "left")
+        .groupBy("za")
+        .agg(
+            F.expr("count(*) AS housenumbers"),
+            F.expr("count(client_rows) AS reached"),
+            F.expr("sum(coalesce(client_rows, 0)) AS client_rows"),
+            F.expr("sum(if(client_rows IS NULL, coalesce(boxes, 0), 0)) AS prospect_boxes"),
+        )
+    )
+    totals = roll_up(by_zone.join(base, "za"), levels, by_zone.columns[1:])
+    totals = materialize(totals.selectExpr("*", "-reached / housenumbers AS shortfall"))
+    ranked = rank_by_value(totals, ["territory_level"], "shortfall", "rank")
+    return ranked.join(totals.groupBy("territory_level").count(), "territory_level").selectExpr(
+        *("territory_level", "territory_code", "housenumbers", "reached", "client_rows"),
+        "reached / housenumbers AS penetration",
+        "prospect_boxes",
+        f"int(1 + {MAP_CLASSES}L * (rank - 1) DIV count) AS map_class",
+    )
+
+
 def population_totals(boundaries: DataFrame) -> DataFrame:
     """The municipalities and population of the territories that one edition of boundaries names."""
     levels = {

@@ -1,8 +1,9 @@
 """Match and geocode client addresses, and measure how alike labels are."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waymark.execution import materialize, union_all
+from waymark.execution import concurrently, materialize, union_all
 from waymark.operators.dictionary.entries import label_dictionary, street_labels
 from waymark.operators.dictionary.words import municipality_words
 from waymark.operators.matching import candidates, cascade, geocoding, likeness, pivots, rarity
@@ -19,12 +20,18 @@ from waymark.operators.matching.keys import (
 from waymark.operators.matching.settings import MatchSettings, Register
 from waymark.operators.matching.standardize import Lookups, standardize
 from waymark.operators.spatial.points import parse_points
+from waymark.operators.territory import measures
+from waymark.plans.geometry import drawing_points
 from waymark.plans.reports import export
+from waymark.plans.territories import base_table
+from waymark.queries import VINTAGE
 from waymark.sources.tables import Tables
 from waymark.sources.warehouse import Warehouse
+from waymark.streaming.match_cache import MatchCache
 
 DEFAULTS = MatchSettings()
 EQUAL_STREETS_ONLY = MatchSettings(near_streets=False)
+TARGETED_LEVELS = ("COM", "CP", "EPCI", "DEP", "REG", "PAYS")
 
 
 def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +113,33 @@ def match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return export(Warehouse.scratch(spark), "match_report", report)
 
 
+def rematch_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client row's stored match after the register's changes, and whether they have altered it."""
+    tables = Tables(spark, data_dir)
+    cache = MatchCache(Warehouse.scratch(spark), _register(tables), DEFAULTS, LEVELS)
+    keyed = materialize(cache.keyed(tables.client_addresses))
+    cache.add_keyed(keyed)
+    before = cascade.row_results(cache.results(keyed))
+    cache.apply_changes(tables.address_changes)
+
+    outcome = [f"{level.prefix}_{part}" for level in LEVELS[1:] for part in ("status", "codes")]
+    before = before.select("row_id", F.col("address_code").alias("old_address_code"), F.struct(*outcome).alias("old"))
+    changed = (F.col("old") != F.struct(*outcome)).alias("changed")
+    after = cascade.row_results(cache.results(keyed)).join(before, "row_id")
+    return after.select("row_id", *outcome, "matched_level", "address_code", "old_address_code", changed)
+
+
+def client_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each territory's house numbers that client files reach, for a targeting map."""
+    tables = Tables(spark, data_dir)
+    matched, base = concurrently(
+        spark, lambda: _matched(tables, NUMBER, DEFAULTS, NUMBER.supplied), lambda: materialize(base_table(tables, VINTAGE))
+    )
+    reached = matched.selectExpr("number_codes[0] AS number_code")
+    table = measures.client_penetration(reached, tables.addresses, drawing_points(tables), base, TARGETED_LEVELS)
+    return Warehouse.scratch(spark).replace("client_penetration", table, partition_by=["territory_level"])
+
+
 def geocode_client_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register's best point for each client row, and how far the client's own point is."""
     tables = Tables(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.execution import materialize, materialize_all
+from waymark.execution import concurrently, materialize, materialize_all
 from waymark.operators.territory import altitudes, building, measures, navigation, sources
 from waymark.operators.territory.overrides import NAMED_LEVELS
 from waymark.operators.territory.rollup import TERRITORY_KEYS, at_every_level, infer_parents
@@ -11,6 +11,7 @@ from waymark.operators.territory.sources import edition
 from waymark.plans import loading, territories
 from waymark.plans.geometry import drawing_points, municipality_outlines
 from waymark.plans.reports import export
+from waymark.plans.rollups import StoredRollup
 from waymark.plans.steps import Steps
 from waymark.queries import EDITION, PREVIOUS_EDITION, PREVIOUS_VINTAGE, VINTAGE
 from waymark.sources.tables import Tables
@@ -115,6 +116,25 @@ def refresh_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def update_rollup_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last year's stored address roll-up, with two columns updated for moved zones and changed addresses."""
+    store, tables = Warehouse.scratch(spark), Tables(spark, data_dir)
+    base = territories.store_base(store, territories.base_table(tables, PREVIOUS_VINTAGE), tables.areas)
+    rollup, active = StoredRollup(store, "address_totals", measures.ADDRESS_MEASURES), tables.addresses.where("active")
+    lists = edition(tables.territory_lists, VINTAGE)
+    sites = building.dominant_sites(tables.addresses, tables.areas, lists)
+    before, refreshed = concurrently(
+        spark,
+        lambda: rollup.build(measures.address_counts(base, active)),
+        lambda: territories.refresh_base(store, lists, sites, EDITION),
+    )
+    chosen = ["housenumbers", "top_number"]
+    after = rollup.update(measures.recounted_zones(refreshed, active, tables.address_changes), chosen)
+    return after.join(before.select(*TERRITORY_KEYS, F.struct(*chosen).alias("old")), TERRITORY_KEYS).select(
+        *after.columns, F.col("old.housenumbers").alias("old_housenumbers"), (F.col("old") != F.struct(*chosen)).alias("updated")
+    )
+
+
 def linked_territories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every territory's ancestors, and so every territory's descendants."""
     return navigation.ancestry(_links(spark, data_dir))

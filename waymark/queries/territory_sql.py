@@ -153,6 +153,36 @@ SELECT za, codes[1] AS arr, codes[2] AS cv, codes[3] AS dep, codes[4] AS reg, co
 FROM refreshed
 """
 
+UPDATE_ROLLUP_COLUMNS = f"""
+WITH winners AS (
+    FROM address_changes
+    QUALIFY row_number() OVER (PARTITION BY address_code ORDER BY changed_at DESC, change_id DESC) = 1),
+versions AS (
+    SELECT false AS is_new, area_code, address_level, housenumber FROM addresses WHERE active
+    UNION ALL
+    SELECT true, area_code, address_level, housenumber FROM addresses
+    WHERE active AND address_code NOT IN (SELECT address_code FROM winners)
+    UNION ALL
+    SELECT true, area_code, address_level, housenumber FROM winners WHERE movement != 'S'),
+bases AS (
+    SELECT false AS is_new, * FROM ({base_table(2023)})
+    UNION ALL BY NAME
+    SELECT true AS is_new, r.*, com, com_globale_arm, metropole_dom_tom, pays, cp
+    FROM ({REFRESH_BASE_TERRITORIES}) r JOIN ({base_table(2023)}) b USING (za)),
+totals AS (
+    SELECT z.is_new, territory_level, territory_code, count(DISTINCT za) AS zones,
+           count(*) FILTER (address_level = 'STREET') AS streets,
+           count(*) FILTER (address_level = 'HOUSENUMBER') AS numbers,
+           max(housenumber) FILTER (address_level = 'HOUSENUMBER') AS top
+    FROM (SELECT is_new, za, {each_level(FRANCE.levels)} FROM bases) z
+    LEFT JOIN versions v ON v.is_new = z.is_new AND area_code = za
+    WHERE territory_code IS NOT NULL GROUP BY 1, 2, 3)
+SELECT territory_level, territory_code, o.zones, o.streets, coalesce(n.numbers, o.numbers) AS housenumbers,
+       if(n.is_new, n.top, o.top) AS top_number, o.numbers AS old_housenumbers,
+       housenumbers != o.numbers OR top_number IS DISTINCT FROM o.top AS updated
+FROM (FROM totals WHERE NOT is_new) o LEFT JOIN (FROM totals WHERE is_new) n USING (territory_level, territory_code)
+"""
+
 ROLLUP_MEASURES = f"""
 SELECT territory_level, territory_code, year(modified_at)::INT AS modified_year, count(*) AS points,
        sum(coalesce(boxes_standard, 0) + coalesce(boxes_other, 0))::BIGINT AS mailboxes,

@@ -1,15 +1,28 @@
-"""Match client rows as they arrive, so that each distinct address is matched only once."""
+"""Match client rows as they arrive, each distinct address once, and follow the register's changes.
 
-from dataclasses import dataclass, field
+The cache is its own reverse index: a key's matched codes lead to the keys below it. A change under a
+zone, street or house number thus finds the keys that searched there, and no other is matched again.
+"""
+
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waymark.execution import materialize, materialize_all, materialize_counted, union_all
-from waymark.operators.matching.cascade import match_level
-from waymark.operators.matching.keys import AREA, COMPLEMENT, STREET, Level, with_match_keys
+from waymark.execution import (
+    concurrently,
+    materialize,
+    materialize_all,
+    materialize_counted,
+    materialize_measured,
+    union_all,
+)
+from waymark.operators.matching import revision
+from waymark.operators.matching.areas import index_zones
+from waymark.operators.matching.cascade import attach_results, match_level
+from waymark.operators.matching.keys import AREA, COMPLEMENT, NUMBER, STREET, Level, with_match_keys
 from waymark.operators.matching.settings import MatchSettings, Register
 from waymark.operators.matching.standardize import Lookups, standardize
 from waymark.scratch import scratch_scope
@@ -17,6 +30,7 @@ from waymark.sources.warehouse import Warehouse
 from waymark.streaming.files import start
 
 CACHE_TABLE = "match_cache"
+CHANGES_TABLE = "match_cache_changes"
 
 _RESULT_COLUMNS = ["match_key", "status", "search_mode", "codes", "score"]
 _CACHED_SCHEMA = """
@@ -28,7 +42,8 @@ _CACHED_SCHEMA = """
 class MatchCache:
     """The stored result of every key seen at the leading ``levels``, and its ``client_rows``.
 
-    With ``force``, the keys of incoming rows are matched again, as is due after a register update.
+    Keys are matched against the ``register`` as revised by all the changes applied so far. With
+    ``force``, the keys of incoming rows are matched again, and all keys after a change.
     """
 
     store: Warehouse
@@ -41,42 +56,123 @@ class MatchCache:
         """Add each batch of a stream of client rows."""
         return start(self.store, CACHE_TABLE, rows, self.add, interval)
 
+    def keyed(self, rows: DataFrame, keep: tuple[str, ...] = ("row_id", "file_name")) -> DataFrame:
+        """Client rows in standard form, with their keys and the columns to ``keep``."""
+        standard = standardize(rows, self._prepared[0], keep=keep)
+        return with_match_keys(standard.select(*keep, *self.levels[-1].fields), self.levels)
+
     def add(self, rows: DataFrame, batch: str | None = None) -> None:
         """Count client rows, and match those of their keys that the cache lacks."""
-        if batch is not None and self.store.last_batch(CACHE_TABLE) == batch:
-            return
-        lookups = self._lookups
-        with scratch_scope(self.store.spark):
-            self._add(standardize(rows, lookups).select(*self.levels[-1].fields), batch)
-
-    @cached_property
-    def _lookups(self) -> Lookups:
-        """Everything that is aggregated from the register, stored once for all batches."""
-        self.register.prepare(STREET in self.levels, COMPLEMENT in self.levels)
-        return Lookups(*materialize_all(*Lookups.of(self.register.areas, self.register.streets)))
-
-    def _add(self, standard: DataFrame, batch: str | None) -> None:
-        keyed = materialize(with_match_keys(standard, self.levels)).where(AREA.supplied)
-        counts = union_all(_count_keys(keyed, level) for level in self.levels)
+        if batch is None or self.store.last_batch(CACHE_TABLE) != batch:
+            keyed = self.keyed(rows, keep=("row_id",))
+            with scratch_scope(self.store.spark):
+                self.add_keyed(materialize(keyed), batch)
+
+    def add_keyed(self, keyed: DataFrame, batch: str | None = None) -> None:
+        """``add`` for rows that are ``keyed`` and stored."""
+        register = self._current_register()
+        counts = union_all(_count_keys(keyed.where(AREA.supplied), level) for level in self.levels)
         layout = self.store.spark.createDataFrame([], _CACHED_SCHEMA)
         cached = self.store.read_or_empty(CACHE_TABLE, layout).select(layout.columns)
         is_due = "true" if self.force else "status IS NULL"
-        seen, due = materialize_counted(counts.join(cached, "match_key", "left"), is_due)
-
-        results: dict[Level, DataFrame] = {}
-        for level in self.levels:
-            at_level = seen.where(f"match_level = '{level.name}'")
-            results[level] = at_level.where(f"NOT {is_due}").select(_RESULT_COLUMNS)
-            if due:
-                keys = at_level.where(is_due).select("match_key", "parent_key", *level.fields)
-                fresh = match_level(level, keys, results, self.register, self.settings)
-                results[level] = results[level].union(materialize(fresh.select(_RESULT_COLUMNS)))
-        entries = (
-            seen.drop(*_RESULT_COLUMNS[1:])
-            .join(union_all(results.values()), "match_key")
-            .withColumn("client_rows", F.expr("coalesce(client_rows, 0) + count"))
+        dues = {level.name: F.expr(f"count_if({is_due} AND {_is_at(level)})") for level in self.levels}
+        with scratch_scope(self.store.spark):
+            seen, due = materialize_measured(counts.join(cached, "match_key", "left"), **dues)
+            results: dict[Level, DataFrame] = {}
+            for level in self.levels:
+                results[level] = seen.where(f"{_is_at(level)} AND NOT {is_due}").select(_RESULT_COLUMNS)
+                if due[level.name]:
+                    fresh = self._match(level, seen.where(f"{_is_at(level)} AND {is_due}"), results, register)
+                    results[level] = results[level].union(fresh)
+            entries = (
+                seen.drop(*_RESULT_COLUMNS[1:])
+                .join(union_all(results.values()), "match_key")
+                .withColumn("client_rows", F.expr("coalesce(client_rows, 0) + count"))
+            )
+            self.store.merge(CACHE_TABLE, entries.drop("count"), ["match_key"], batch)
+
+    def apply_changes(self, movements: DataFrame) -> dict[str, int]:
+        """Revise the register, and match again the keys that this can affect. Returns how many, by level.
+
+        A key is affected if something changed under one of its parents, or if its parents have changed.
+        Movements may come late or twice. They are recorded last, so a stopped run can simply be repeated.
+        """
+        store, before = self.store, self._current_register()
+        applied = store.read_or_empty(CHANGES_TABLE, movements.select(revision.CHANGE_COLUMNS))
+        rematched = {level.name: 0 for level in self.levels[1:]}
+        with scratch_scope(store.spark):
+            rivals = applied.join(movements, "address_code", "left_semi")
+            winners = revision.winning_changes(union_all([movements, rivals]))
+            news, count = materialize_counted(winners.join(applied, ["address_code", "change_id"], "left_anti"))
+            if store.exists(CACHE_TABLE) and (count or self.force):
+                changes = materialize(applied.join(news, "address_code", "left_anti").unionByName(news))
+                after = revision.revise(self._prepared[1], changes)
+                touched = revision.touched_parents(before, after, changes.select("address_code"))
+                rematched = self._rematch(materialize(touched), after)
+            if count:
+                store.merge(CHANGES_TABLE, news, ["address_code"])
+        return rematched
+
+    def results(self, keyed: DataFrame) -> DataFrame:
+        """Added, ``keyed`` rows with what the cache now holds for them, as by ``attach_results``."""
+        cache = self.store.read(CACHE_TABLE)
+        matched = attach_results(keyed, {lv: cache.where(_is_at(lv)).select(_RESULT_COLUMNS) for lv in self.levels})
+        # A row that names no place is not cached, since nothing below it can be found.
+        unplaced = "if({0.supplied} AND area_status IS NULL, 'KO_11', {0.prefix}_status)"
+        return matched.withColumns({f"{lv.prefix}_status": F.expr(unplaced.format(lv)) for lv in self.levels[1:]})
+
+    @cached_property
+    def _prepared(self) -> tuple[Lookups, Register]:
+        """Everything that is aggregated from the original register, stored once for all batches."""
+        register, levels = self.register, self.levels
+        frames = [index_zones(register.areas), *Lookups.of(register.areas, register.streets)]
+        (index, *lookups), extensions, _ = concurrently(
+            self.store.spark,
+            lambda: materialize_all(*frames),
+            lambda: materialize(register.extension_abbreviations()) if NUMBER in levels else None,
+            lambda: register.prepare(STREET in levels, COMPLEMENT in levels),
         )
-        self.store.merge(CACHE_TABLE, entries.drop("count"), ["match_key"], batch)
+        roles = [getattr(register, f"{level.prefix}_roles") for level in levels if level in (STREET, COMPLEMENT)]
+        stored = replace(register, roles=union_all(roles) if roles else None, extensions=extensions, zone_index=index)
+        return Lookups(*lookups), stored
+
+    def _current_register(self) -> Register:
+        register = self._prepared[1]
+        return revision.revise(register, self.store.read(CHANGES_TABLE)) if self.store.exists(CHANGES_TABLE) else register
+
+    def _match(self, level: Level, keys: DataFrame, results: dict[Level, DataFrame], register: Register) -> DataFrame:
+        """Match keys, looking only at the part of the register that lies under their own parents."""
+        keys = keys.select("match_key", "parent_key", *level.fields)
+        wanted = keys.selectExpr("parent_key AS match_key")
+        parents = {above: found.join(wanted, "match_key", "left_semi") for above, found in results.items()}
+        return materialize(match_level(level, keys, parents, register, self.settings).select(_RESULT_COLUMNS))
+
+    def _rematch(self, touched: DataFrame, register: Register) -> dict[str, int]:
+        cache = self.store.read(CACHE_TABLE)
+        index = cache.selectExpr("explode(codes) AS code", "match_key AS parent_key")
+        stale = materialize(index.join(touched, "code").select("match_level", "parent_key").distinct())
+        results = {level: cache.where(_is_at(level)).select(_RESULT_COLUMNS) for level in self.levels}
+        counts, updates = {}, []
+        for level in self.levels[1:]:
+            moved = (rows.where("has_moved").selectExpr("match_key AS parent_key") for rows in updates)
+            keys = cache.where(_is_at(level))
+            if not self.force:
+                keys = keys.join(union_all([stale.where(_is_at(level)), *moved]), "parent_key", "left_semi")
+            keys, counts[level.name] = materialize_counted(keys)
+            if counts[level.name]:
+                fresh = self._match(level, keys, results, register)
+                results[level] = results[level].join(fresh, "match_key", "left_anti").union(fresh)
+                outcome = _RESULT_COLUMNS[1:]
+                compared = keys.withColumn("old", F.struct(*outcome)).drop(*outcome).join(fresh, "match_key")
+                differing = compared.where(F.col("old") != F.struct(*outcome))
+                updates.append(differing.selectExpr(*cache.columns, "NOT old.codes <=> codes AS has_moved"))
+        if updates:
+            self.store.merge(CACHE_TABLE, union_all(updates).drop("has_moved"), ["match_key"])
+        return counts
+
+
+def _is_at(level: Level) -> str:
+    return f"match_level = '{level.name}'"
 
 
 def _count_keys(keyed: DataFrame, level: Level) -> DataFrame:
