@@ -13,7 +13,7 @@ nor the filter can change the result.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import materialize, materialize_counted, stored_step, union_all
+from waymark.execution import materialize, materialize_counted, materialize_measured, stored_step, union_all
 from waymark.llm import batches
 from waymark.llm.columns import text_or_empty
 
@@ -33,6 +33,8 @@ PIECE_BREAKS = ".,;:!?\n\v\f\r"
 BLANKS = " \t"
 UNDETERMINED = "und"
 SLICE_BYTES = 1 << 21
+# Partial counts are shuffled in bundles, one for each share of about this many occurrences.
+OCCURRENCES_PER_SHARE = 1 << 20
 
 _IS_BREAK, _IS_BLANK = (np.isin(np.arange(256), list(marks.encode())) for marks in (PIECE_BREAKS, BLANKS))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -75,12 +77,16 @@ def frequent_phrases(
     seen = sample.mapInArrow(partial(_hash_counts, longest=longest), "hash bigint, f bigint")
     lowered = max(math.ceil(sampling.lowering * sampling.fraction * min_count), 1)
     proposed = seen.groupBy("hash").agg(F.sum("f").alias("f")).where(F.col("f") >= lowered)
-    filters, found = [_bloom_filter(*materialize_counted(proposed.select("hash")), sampling)], []
+    proposed, sizes = materialize_measured(proposed, phrases=F.count("*"), occurrences=F.sum("f"))
+    filters, found = [_bloom_filter(proposed, sizes["phrases"], sampling)], []
+    # A counted phrase of several words begins with a proposed one, so the sample tells how many there are.
+    shares = math.ceil(sizes["occurrences"] / sampling.fraction / OCCURRENCES_PER_SHARE) if sizes["phrases"] else 1
 
     while True:
-        count = partial(_border_counts, filters=tuple(filters), max_words=max_words)
-        counts = texts.mapInArrow(count, "lang string, phrase string, f bigint")
-        frequent = counts.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
+        count = partial(_border_counts, filters=tuple(filters), max_words=max_words, shares=shares)
+        bundles = texts.mapInArrow(count, "lang string, share int, phrases string, counts binary")
+        by_share = bundles.groupBy("lang", "share")
+        frequent = by_share.applyInArrow(_adder(min_count), "lang string, phrase string, f bigint")
         found.append(materialize(frequent.withColumn("pass_no", F.lit(len(filters)))))
 
         unforeseen = partial(_failures, filters=tuple(filters), longest=longest)
@@ -153,7 +159,7 @@ class _Words:
             hashes = _mixed(hashes[: len(last)] * _ODD + last)
             yield size, hashes, self.pieces[: len(last)] == self.pieces[size - 1 :]
 
-    def counted(self, places: np.ndarray, size: int) -> pa.RecordBatch:
+    def counted(self, places: np.ndarray, size: int, hashes: np.ndarray) -> pa.Table:
         """The distinct phrases at these places, told apart by their words and not by a hash."""
         kinds = self.languages[places]
         for offset in range(size):
@@ -165,7 +171,7 @@ class _Words:
         examples, counts = examples[counts > 0], counts[counts > 0]
         words = [self.words.take(examples + offset) for offset in range(size)]
         phrases = pc.binary_join_element_wise(*words, " ") if size else pa.repeat("", len(counts))
-        return pa.record_batch({"lang": self.language_at(examples), "phrase": phrases, "f": counts})
+        return pa.table({"lang": self.languages[examples], "hash": hashes[examples], "phrase": phrases, "f": counts})
 
     def language_at(self, places: np.ndarray) -> pa.Array:
         return self.language_names.take(self.languages[places])
@@ -182,18 +188,56 @@ def _hash_counts(rows: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.Re
             yield pa.record_batch(counted.flatten(), names=["hash", "f"])
 
 
-def _border_counts(rows: Iterator[pa.RecordBatch], filters: Filters, max_words: int) -> Iterator[pa.RecordBatch]:
+def _border_counts(
+    rows: Iterator[pa.RecordBatch], filters: Filters, max_words: int, shares: int
+) -> Iterator[pa.RecordBatch]:
     """Count the phrases that are proposed or on the border, but were neither before the last filter."""
     for words in _all_words(rows):
-        if len(filters) == 1:
-            yield from (words.counted(np.arange(len(words.pieces)), size) for size in (0, 1))
-        is_due = np.zeros(len(words.pieces), bool)
+        is_due = np.full(len(words.pieces), len(filters) == 1)
+        counted = [words.counted(np.flatnonzero(is_due), 0, np.zeros(len(is_due), np.uint64))]
         for size, hashes, is_whole in words.phrases(max_words):
-            yield words.counted(np.flatnonzero(is_due & is_whole), size)
+            counted.append(words.counted(np.flatnonzero(is_due & is_whole), size, hashes))
             if size < max_words:
                 before = _admitted(hashes, filters[:-1])
                 now = before | _admitted(hashes, filters[-1:])
                 is_due = now[:-1] & now[1:] & ~(before[:-1] & before[1:])
+        yield _bundled(pa.concat_tables(counted), words.language_names, shares)
+
+
+def _bundled(counted: pa.Table, language_names: pa.Array, shares: int) -> pa.RecordBatch:
+    """One row per language and share. Most phrases are rare, and a row for each would cost far more."""
+    keys = counted["lang"].to_numpy().astype(np.int64) * shares + (counted["hash"].to_numpy() % shares).view(np.int64)
+    order = pc.sort_indices(pa.array(keys)).to_numpy()
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    bounds = np.append(firsts, len(order)).astype(np.int32)
+    languages, own_shares = np.divmod(keys[order[firsts]], shares)
+    phrases = pa.ListArray.from_arrays(bounds, counted["phrase"].combine_chunks().take(order))
+    buffers = [None, pa.py_buffer(8 * bounds), pa.py_buffer(counted["f"].to_numpy()[order])]
+    return pa.record_batch(
+        {
+            "lang": language_names.take(languages),
+            "share": own_shares.astype(np.int32),
+            "phrases": pc.binary_join(phrases, "\n"),
+            "counts": pa.Array.from_buffers(pa.binary(), len(firsts), buffers),
+        }
+    )
+
+
+def _adder(min_count: int) -> Callable:
+    """A function that adds up one share's bundles as they stream in, and keeps the frequent phrases."""
+
+    def add_up(key: tuple, bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        phrases, counts = pa.array([], pa.string()), np.zeros(0, np.int64)
+        for batch in bundles:
+            arrived = pc.split_pattern(batch["phrases"].cast(pa.string()), "\n").flatten()
+            coded = pa.concat_arrays([phrases, arrived]).dictionary_encode()
+            amounts = np.append(counts, batches.utf8(batch["counts"])[0].view(np.int64))
+            phrases, counts = coded.dictionary, np.zeros(len(coded.dictionary), np.int64)
+            np.add.at(counts, coded.indices.to_numpy(), amounts)
+        kept = np.flatnonzero(counts >= min_count)
+        yield pa.record_batch({"lang": pa.repeat(key[0], len(kept)), "phrase": phrases.take(kept), "f": counts[kept]})
+
+    return add_up
 
 
 def _failures(rows: Iterator[pa.RecordBatch], filters: Filters, longest: int) -> Iterator[pa.RecordBatch]:
