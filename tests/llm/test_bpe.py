@@ -13,15 +13,15 @@ from tokenizers import Tokenizer
 
 from tests.support import physical_plan, rows_of
 from waymark.llm import bpe, rank_array
-from waymark.llm.bpe import BpeVocabulary, decode_ids, encode_texts
+from waymark.llm.bpe import BpeVocabulary, decode_ids, encode_texts, round_trip
 from waymark.llm.tokenizer_files import tokenizer_file
 
 AWKWARD = [
     "",
     " \t\n",
     "It's THEY'LL 'tis 3.14 x²",
-    "été ́ İstanbul ΟΔΟΣ ẞ",
-    "a b c\u0085d\x1ce​f\x00",
+    "e\u0301te\u0301 \u0301 İstanbul ΟΔΟΣ ẞ",
+    "a\u00a0b\u2003c\u0085d\x1ce\u200bf\x00",
     "漢字 😀👍🏽 a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|><|endoftext|",
     "a" * 95 + " " + "a" * 96 + " " + "a" * 97,
     "=" * 5_000 + "thequickbrownfox" * 500,
@@ -86,6 +86,7 @@ def test_odd_rows(pair, documents, spark):
     for row, (_, text) in zip(rows_of(result.orderBy("doc_id")), rows, strict=True):
         assert row["input_ids"] == library.encode(text or "", add_special_tokens=False).ids
         assert (row["decoded"], row["col"]) == (library.decode(row["input_ids"], False), 3)
+    assert round_trip(frame, vocabulary).toArrow().equals(result.toArrow())
     assert physical_plan(result).count("encode(") == 1 and "Exchange" not in physical_plan(result)
     assert decode_ids(encode_texts(documents([]), vocabulary), vocabulary).isEmpty()
 

@@ -7,7 +7,7 @@ the library, since they depend on its Unicode tables. Nothing is shuffled.
 
 import json
 import re
-from itertools import chain
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -19,10 +19,11 @@ from tokenizers import Tokenizer
 
 from waymark.functions.arrays import once
 from waymark.llm import batches
+from waymark.llm.columns import with_fields
 from waymark.llm.rank_array import Merges
 
-# A task remembers the ids of this many short chunks of text, and then starts afresh.
-REMEMBERED_CHUNKS = 400_000
+# A worker remembers the ids of the first so many short chunks of text, which include the common ones.
+REMEMBERED_CHUNKS = 300_000
 SHORT_CHUNK = 64
 SLICE_BYTES = 1 << 21
 
@@ -60,11 +61,15 @@ class BpeVocabulary:
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         self._drops_white_space = self._words("a \t\n\v\f\rb") == ["a", "b"]
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._plain_word = self._plain_word_pattern()
 
         self._separator = b"" if decoder else b" "
         as_bytes = {ord(letter): byte for byte, letter in enumerate(_BYTE_LETTERS)}
-        spelt = {n: token.translate(as_bytes).encode("latin-1") if decoder else token.encode() for token, n in ids.items()}
+        spelt = {
+            number: token.translate(as_bytes).encode("latin-1") if decoder else token.encode()
+            for token, number in ids.items()
+        }
         spelt |= {number: token.encode() for token, number in self._added.items()}
         self._spellings = pa.array(map(spelt.get, range(max(spelt) + 2)), pa.binary())
 
@@ -73,17 +78,17 @@ class BpeVocabulary:
         if self._drops_white_space:
             chunks, bounds = batches.split_words(texts)
         else:
-            chunks, bounds = texts, np.arange(len(texts) + 1)
+            chunks, bounds = texts.cast(pa.string()), np.arange(len(texts) + 1)
         chunks = chunks.dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        known = self._remembered
-        fresh = self._encode_chunks([chunk for chunk in distinct if chunk not in known])
-        packed = pa.array([known[chunk] if chunk in known else fresh[chunk] for chunk in distinct], pa.binary())
-        if len(known) > REMEMBERED_CHUNKS:
-            known.clear()
-        known.update((chunk, ids) for chunk, ids in fresh.items() if len(chunk) <= SHORT_CHUNK)
-        data, offsets = batches.utf8(packed.take(chunks.indices))
-        return pa.ListArray.from_arrays(pa.array(offsets[bounds] // 4, pa.int32()), data.view(np.int32))
+        known, known_ids = (half[:REMEMBERED_CHUNKS] for half in self._remembered)
+        places = pc.index_in(chunks.dictionary, known).fill_null(-1).to_numpy().copy()
+        fresh = chunks.dictionary.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(fresh))
+        known, known_ids = pa.concat_arrays([known, fresh]), pa.concat_arrays([known_ids, self._encode_chunks(fresh)])
+        is_short = pc.less_equal(pc.binary_length(known), SHORT_CHUNK)
+        self._remembered = known.filter(is_short), known_ids.filter(is_short)
+        ids = known_ids.take(places[chunks.indices.to_numpy()])
+        return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids. Null and unknown ids are skipped, and a null list is empty."""
@@ -100,8 +105,22 @@ class BpeVocabulary:
         normalized = self._normalizer.normalize_str(text) if self._normalizer else text
         return [word for word, _ in self._splitter.pre_tokenize_str(normalized)]
 
-    def _encode_chunks(self, chunks: list[str]) -> dict[str, bytes]:
-        """Each chunk's packed ids. An added token is a word of one symbol, so nothing merges with it."""
+    def _plain_word_pattern(self) -> str:
+        """Matches runs of the small Latin letters that this file leaves as they are, and in one word."""
+        letters = (letter for letter in map(chr, range(0x180)) if letter.islower())
+        spelt = {letter: letter.encode().decode("latin-1").translate(_BYTE_LETTERS) for letter in letters}
+        plain = [letter for letter, own in spelt.items() if self._words(f"{letter}a{letter}") == [f"{own}a{own}"]]
+        return f"^[{''.join(plain)}]+$" if plain else "$."
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        is_plain = np.asarray(pc.match_substring_regex(chunks, self._plain_word), bool)
+        data, bounds = batches.utf8(chunks.filter(is_plain))
+        plain = self._encode_words(np.array(list(map(ord, _BYTE_LETTERS)))[data], bounds, np.arange(len(bounds)), {})
+        both = pa.concat_arrays([plain, self._split_and_encode(chunks.filter(~is_plain).to_pylist())])
+        return both.take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+    def _split_and_encode(self, chunks: list[str]) -> pa.Array:
+        """An added token becomes a word of one symbol, so nothing merges with it."""
         words, ends, added = [], [0], {}
         for chunk in chunks:
             for place, part in enumerate(self._added_pattern.split(chunk)):
@@ -109,15 +128,16 @@ class BpeVocabulary:
                     added[len(words)] = self._added[part]
                 words += "?" if place % 2 else self._words(part)
             ends.append(len(words))
-
         bounds = batches.bounds_of(np.fromiter(map(len, words), np.int64, len(words)))
-        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        return self._encode_words(np.frombuffer("".join(words).encode("utf-32-le"), np.uint32), bounds, ends, added)
+
+    def _encode_words(self, letters: np.ndarray, bounds: np.ndarray, ends: Sequence[int], added: dict) -> pa.Array:
+        """One list of ids for the words between each two ``ends``, from their byte-level letters."""
         symbols, lasts = self._symbols[0, letters], bounds[1:] - 1
         symbols[lasts] = self._symbols[1, letters[lasts]]
         symbols[lasts[list(added)]] = list(added.values())
         tokens, bounds = self._merges.apply(symbols, bounds)
-        data, cuts = tokens.tobytes(), (4 * bounds[ends]).tolist()
-        return {chunk: data[start:end] for chunk, start, end in zip(chunks, cuts, cuts[1:])}
+        return pa.ListArray.from_arrays(bounds[ends].astype(np.int32), tokens)
 
 
 def encode_texts(documents: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
@@ -143,7 +163,19 @@ def decode_ids(rows: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
 
     def decode(lists: pa.Array) -> pa.Array:
         starts = batches.bounds_of(lists.value_lengths().fill_null(0).to_numpy())[:-1]
-        cuts = list(chain([0], np.flatnonzero(np.diff(4 * starts // SLICE_BYTES)) + 1, [len(lists)]))
+        cuts = [0, *(np.flatnonzero(np.diff(4 * starts // SLICE_BYTES)) + 1), len(lists)]
         return pa.concat_arrays([shared.value.decode(lists[start:end]) for start, end in zip(cuts, cuts[1:])])
 
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")(F.col("input_ids").cast("array<int>")))
+
+
+def round_trip(documents: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, in one Python worker instead of two."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return batches.structs(input_ids=ids, decoded=shared.value.decode(ids))
+
+    both = batches.text_function(encode_and_decode, "input_ids array<int>, decoded string", SLICE_BYTES)
+    return with_fields(documents, both("text"), "input_ids", "decoded")

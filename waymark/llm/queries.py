@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.llm import html_extraction, language_id, lm_scoring, secret_scan
-from waymark.llm.bpe import BpeVocabulary, decode_ids, encode_texts
+from waymark.llm.bpe import BpeVocabulary, round_trip
 from waymark.llm.chat import rotate_perspectives
 from waymark.llm.collocations import mine_collocations
 from waymark.llm.decontamination import find_contamination
@@ -129,8 +129,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of BPE tokens, with digests of their ids and of the decoded text."""
     vocabulary = BpeVocabulary(tokenizer_file(WORD_TOKENIZER))
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    return decode_ids(encoded, vocabulary).select(
+    return round_trip(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("input_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("input_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
