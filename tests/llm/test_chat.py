@@ -81,7 +81,8 @@ def test_the_parts_join_into_the_uncut_sample_of_every_participant(rotate, decod
     assert len(samples) == 3 * 4
     for own in ("early", "late", "p0", "p1"):
         headers = {own: "assistant", "system": "system"}
-        whole = "".join(f"{TURN_START}{headers.get(who, f'user name={who}')}\n{text}{TURN_END}\n" for *_, who, text in turns)
+        spoken = (f"{headers.get(who, f'user name={who}')}\n{text}" for *_, who, text in turns)
+        whole = "".join(f"{TURN_START}{turn}{TURN_END}\n" for turn in spoken)
         parts = [sample for sample in samples if sample["perspective"] == own]
         ids, mask = (sum((part[name] for part in parts), []) for name in ("input_ids", "loss_mask"))
         assert "".join(part["text"] for part in parts) == whole == decode(ids)

@@ -89,7 +89,7 @@ def test_secret_spans(result, corpus):
             if len(match[group]) >= least
         )
         assert row["base_sha256"] == digest(",".join(span for _, _, span in spans))
-        assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
+        assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for *_, span in spans) for kind, *_ in kinds)
         for start, end in re.findall(r"random:(\d+):(\d+)", row["spans"]):
             assert not document["text"][int(start) : int(end)].isalpha()
 

@@ -1,11 +1,14 @@
 """Scanning for secrets. Every key and password here is made up for the test."""
 
+import math
 import random
 import string
+from collections import Counter
 
 import pytest
 
 from tests.support import rows_of
+from waymark.llm import secret_scan
 from waymark.llm.secret_scan import bootstrap_samples, find_secrets, train_randomness_model
 
 SAMPLES = "sample string, is_random boolean"
@@ -26,6 +29,31 @@ def scan(documents):
     return finds
 
 
+def test_ratios_equal_those_of_two_models_counted_by_hand(spark, documents):
+    draw, size = random.Random(1), len(secret_scan.KEY_CHARACTERS)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=24)) for _ in range(60)]
+    classes = {True: keys[10:], False: secret_scan.CODE_WORDS}
+
+    def contexts(run):
+        return [[f"  {run}"[end - length : end + 1] for length in range(3)] for end in range(2, len(run) + 2)]
+
+    def log_likelihood(run, samples):
+        grams = Counter(gram for sample in samples for own in contexts(sample) for gram in own)
+        totals, result = Counter(gram[:-1] for gram in grams.elements()), 0
+        for own in contexts(run):
+            estimates = [1 / size]
+            for gram in own:
+                estimates.append((grams[gram] + size * estimates[-1]) / (totals[gram[:-1]] + size))
+            result += math.log(math.sumprod(secret_scan.INTERPOLATION, estimates))
+        return result
+
+    labelled = spark.createDataFrame([(one, label) for label, own in classes.items() for one in own], SAMPLES)
+    texts = documents([*keys[:10], "connection_retry_timeout"])
+    for row in rows_of(find_secrets(texts, train_randomness_model(labelled), min_log_ratio=-math.inf)):
+        expected = log_likelihood(row["text"], classes[True]) - log_likelihood(row["text"], classes[False])
+        assert [secret["log_ratio"] for secret in row["secrets"]] == pytest.approx([expected], abs=1e-4)
+
+
 def test_patterns(spark, scan):
     untrained = train_randomness_model(spark.createDataFrame([(None, True), ("a", None)], SAMPLES))
     digest, access = "0123456789abcdef01234567", "AKIA" + "X" * 16

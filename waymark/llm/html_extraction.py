@@ -160,7 +160,8 @@ def _content(source: str, weights: TokenWeights) -> tuple[str, int | None, int |
         weights.scores[_zone(place, article), token.kind] * _amount(token) * trusts[token.scope]
         for place, token in enumerate(page.tokens)
     )
-    shown = (" " if token.words and trusts[token.scope] < LEAST_TRUST else token.text for token in page.tokens[first:last])
+    region = page.tokens[first:last]
+    shown = (" " if token.words and trusts[token.scope] < LEAST_TRUST else token.text for token in region)
     text = " ".join("".join(shown).split())
     return (text, *_offsets(source, page, first, last)) if text else ("", None, None)
 
@@ -196,7 +197,8 @@ def _frame(page: Page, own_trusts: list[float]) -> int:
     frames = (
         (ranks[holder], count, holder)
         for holder, count in words.items()
-        if may_frame[holder] and (count > words[0] if ranks[holder] > ranks[0] else is_bare and count > 10 * words[0] + 10)
+        if may_frame[holder]
+        if (count > words[0] if ranks[holder] > ranks[0] else is_bare and count > 10 * words[0] + 10)
     )
     return max(frames, default=[0])[-1]
 
@@ -252,4 +254,5 @@ def _count_features(rows: Iterator[pa.RecordBatch], hide_landmarks: bool) -> Ite
                 inside.update(dict.fromkeys(cues, content[number]))
                 total.update(dict.fromkeys(cues, words[number]))
         if total:
-            yield pa.record_batch({"feature": list(total), "inside": [inside[f] for f in total], "total": list(total.values())})
+            counts = {"inside": [inside[feature] for feature in total], "total": list(total.values())}
+            yield pa.record_batch({"feature": list(total), **counts})

@@ -88,7 +88,8 @@ def model_from_counts(sizes: dict[str, int], cells: np.ndarray, amounts: np.ndar
     languages, buckets = np.divmod(cells, 1 << BUCKET_BITS)
     frequencies = amounts / np.bincount(languages, amounts)[languages]
     own, pooled, uniform = SMOOTHING
-    unseen = pooled * np.bincount(buckets, frequencies, 1 << BUCKET_BITS) / max(len(sizes), 1) + uniform / 2**BUCKET_BITS
+    mean = np.bincount(buckets, frequencies, 1 << BUCKET_BITS) / max(len(sizes), 1)
+    unseen = pooled * mean + uniform / len(mean)
     by_chance = [1 / min(FOREIGN_ALPHABET**length, 2**BUCKET_BITS) / len(NGRAM_BYTES) for length in NGRAM_BYTES]
     ratios = 1 + own * frequencies / unseen[buckets], np.divide.outer(by_chance, unseen)
     # Each byte lies in several n-grams, which would otherwise count as independent evidence.
