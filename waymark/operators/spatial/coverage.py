@@ -35,9 +35,10 @@ def dissolve_levels(outlines: DataFrame, levels: Mapping[str, str], code: str =
     One topology of the outlines, which their own ``code`` tells apart, serves all the levels.
     """
     keys, totals = [*TERRITORY_KEYS, "srid"], {"members": F.count("*"), "plane_area": F.sum("plane_area")}
+    members = outlines.withColumn("plane_area", plane_area("outline"))
     measured, merged = concurrently(
         outlines.sparkSession,
-        lambda: materialize(roll_up(outlines.withColumn("plane_area", plane_area("outline")), levels, totals, ["srid"])),
+        lambda: materialize(roll_up(members, levels, totals, ["srid"])),
         lambda: assemble_outlines(borders(build_topology(outlines, [code, *levels.values()]), levels), keys),
     )
     return measured.join(merged, keys, "left").fillna(0, ["edges", "perimeter_m"])
@@ -67,7 +68,7 @@ def arc_neighbours(topology: DataFrame, levels: Mapping[str, str]) -> DataFrame:
     """The ordered pairs of ``neighbours``, read off a topology whose owners have the levels' codes."""
     codes = ", ".join(f"'{level}', array_union(left.{code}, right.{code})" for level, code in levels.items())
     shared = topology.selectExpr(f"stack({len(levels)}, {codes}) AS (territory_level, codes)").where("size(codes) > 1")
-    pairs = shared.selectExpr("*", "explode(codes) AS territory_code").selectExpr("*", "explode(codes) AS neighbour_code")
+    pairs = shared.withColumn("territory_code", F.explode("codes")).withColumn("neighbour_code", F.explode("codes"))
     return pairs.where("territory_code != neighbour_code").drop("codes").distinct()
 
 

@@ -110,7 +110,8 @@ def _linked_ends(arcs: DataFrame, keys: Sequence[str]) -> DataFrame:
     numbered = arcs.sortWithinPartitions(*keys, F.expr("slice(line, 1, 2)")).select(
         *keys, F.struct(*arcs.drop(*keys).columns).alias("arc"), (2 * F.monotonically_increasing_id()).alias("node")
     )
-    both = "stack(2, arc.line[0], arc.line[1], node, arc, element_at(arc.line, -1), element_at(arc.line, -2), node + 1, NULL)"
+    both = """stack(2, arc.line[0], arc.line[1], node, arc,
+        element_at(arc.line, -1), element_at(arc.line, -2), node + 1, NULL)"""
     ends = numbered.selectExpr(*keys, f"{both} AS (at, onward, node, arc)").selectExpr(
         *keys, "at.x", "at.y", "struct(atan2(onward.y - at.y, onward.x - at.x) AS heading, node, arc) AS leaving"
     )
@@ -144,7 +145,7 @@ def _nest_by_join(rings: DataFrame, keys: list[str]) -> DataFrame:
     """Each group's ``outline``, with every hole in the smallest anticlockwise ring around it."""
     rings = materialize(rings.withColumn("ring_id", F.monotonically_increasing_id()))
     holes = rings.where("smallness >= 0").select(*keys, "ring_id", "x", "y")
-    shells = rings.where("smallness < 0").selectExpr(*keys, "ring_id AS shell", "smallness", "array(array(ring)) outline")
+    shells = rings.where("smallness < 0").selectExpr("*", "ring_id AS shell", "array(array(ring)) AS outline")
     shape = [*keys, "shell", "smallness"]
     around = ShapeIndex(ring_edges(shells, shape), shape).containing(holes)
     homes = first_rows(around, ["ring_id"], [F.desc("smallness"), "shell"]).select("ring_id", "shell")

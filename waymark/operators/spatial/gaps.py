@@ -73,7 +73,8 @@ def fill_gaps(outlines: DataFrame, gaps: Gaps, owners: Sequence[str]) -> DataFra
 
 def _swept(line: Column) -> Column:
     """A line's share in the signed area of any ring that it is part of."""
-    return array_sum(F.transform(F.slice(line, 2, F.size(line)), lambda b, i: (line[i].x + b.x) * (b.y - line[i].y))) / 2
+    heads = F.slice(line, 2, F.size(line))
+    return array_sum(F.transform(heads, lambda head, i: (line[i].x + head.x) * (head.y - line[i].y))) / 2
 
 
 def _gap_of_cycles(shores: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def snap_borders(outlines: DataFrame, distance: float = SNAP_DISTANCE_M) -> Data
     positions = vertices.groupBy("srid", "x", "y", "node").agg(
         F.expr("if(count(*) = 1, max(municipality_code), NULL) AS sole_owner")
     )
-    links = join_near(positions, positions, ["srid"], distance).where(
+    links = join_near(positions, positions, ["srid"], distance, crowded=True).where(
         "a.node < b.node AND (a.sole_owner = b.sole_owner) IS NOT TRUE"
     )
     clustered = vertices.join(connected_components(links.select("a.node", "b.node")), "node")

@@ -70,7 +70,8 @@ def _cliques(positions: DataFrame, reach: float) -> DataFrame:
         return f"filter(around, c -> {' + '.join(gaps)} < {reach**2}D)"
 
     # Whatever is within reach of a cell's clique has its corner within three reaches of the cell's.
-    surroundings = join_near(cells, cells, OUTLINE_KEYS, 3 * reach).groupBy("a").agg(F.collect_list("b").alias("around"))
+    pairs = join_near(cells, cells, OUTLINE_KEYS, 3 * reach)
+    surroundings = pairs.groupBy("a").agg(F.collect_list("b").alias("around"))
     hull = ", ".join(f"array_{end}(near.{axis}_{end}) AS {axis}_{end}" for end in ("min", "max") for axis in "xy")
     return (
         surroundings.selectExpr("*", f"explode(array({in_reach('a')})) AS near")
@@ -91,16 +92,21 @@ def _thin_districts(tangled: DataFrame, reach: float, passes: int, blocks: int)
     The grid moves between passes, lest a tangle stay cut in the same place.
     """
     side, margin = DISTRICT_SPACINGS * reach, MARGIN_SPACINGS * reach
-    shifted = tangled.selectExpr(*OUTLINE_KEYS, "seed_id", "struct(x, y) AS at", *(f"{a} + {passes * side / 3}D AS {a}" for a in "xy"))
+    moved = (f"{axis} + {passes * side / 3}D AS {axis}" for axis in "xy")
+    shifted = tangled.selectExpr(*OUTLINE_KEYS, "seed_id", "struct(x, y) AS at", *moved)
     views = in_grid_cells(shifted.withColumn("box", point_box(margin)), "box", f"{side}D")
     inside = ", ".join(f"{a} - cell_{a} * {side}D, (cell_{a} + 1) * {side}D - {a}" for a in "xy")
     lanes = max(blocks, 4 * tangled.sparkSession.sparkContext.defaultParallelism)
     views = views.select(
-        *_CELL, "seed_id", "at.*", F.expr(f"least({inside}) + {margin}D AS depth"), F.pmod(F.hash(*_CELL), F.lit(lanes)).alias("lane")
+        *(*_CELL, "seed_id", "at.*"),
+        F.expr(f"least({inside}) + {margin}D AS depth"),
+        F.pmod(F.hash(*_CELL), F.lit(lanes)).alias("lane"),
     )
     outcomes = spread(views, "lane").groupBy("lane").applyInPandas(lambda rows: _thin_lane(rows, reach), _OUTCOME)
     return outcomes.groupBy("seed_id").agg(
-        F.expr("max(degree) AS degree"), F.expr("bool_or(is_removed) AS is_removed"), F.expr("bool_and(is_open) AS is_open")
+        F.expr("max(degree) AS degree"),
+        F.expr("bool_or(is_removed) AS is_removed"),
+        F.expr("bool_and(is_open) AS is_open"),
     )
 
 

@@ -44,7 +44,8 @@ def build_topology(outlines: DataFrame, owners: Sequence[str]) -> DataFrame:
     is_cut = f"NOT ({passes_through}) OR exists(visits, v -> v.leaving.number % {LONGEST_ARC} = 0) AS is_cut"
     # Of all the rings that run along an edge, in either direction, only the first one draws it.
     drawn = """filter(visits, v -> NOT exists(visits, other ->
-        other.after = v.after AND other.leaving < v.leaving OR other.before = v.after AND other.arriving < v.leaving))"""
+        other.after = v.after AND other.leaving < v.leaving
+        OR other.before = v.after AND other.arriving < v.leaving))"""
     side = "sort_array(filter(visits, other -> other.{} = after).leaving.of.owner)"
     edges = vertices.selectExpr("*", is_cut).selectExpr("*", f"inline({drawn})")
     edges = edges.selectExpr(
@@ -52,7 +53,8 @@ def build_topology(outlines: DataFrame, owners: Sequence[str]) -> DataFrame:
         "leaving.*",
         f"leaving.number DIV {LONGEST_ARC} AS stretch",
         "after",
-        f"if(is_cut, struct(struct(x, y) AS vertex, {side.format('after')} AS left, {side.format('before')} AS right), NULL) AS head",
+        f"""if(is_cut, struct(struct(x, y) AS vertex,
+            {side.format("after")} AS left, {side.format("before")} AS right), NULL) AS head""",
     )
     stretch = ["srid", "of", "stretch"]
     runs = edges.withColumn("run", F.count("head").over(Window.partitionBy(stretch).orderBy("number")))

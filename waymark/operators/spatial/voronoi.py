@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import materialize, materialize_counted, spread, union_all
+from waymark.execution import concurrently, materialize, materialize_counted, spread, union_all
 from waymark.functions.boxes import box, covers, outline_box, overlap, point_box, vertex_box
 from waymark.functions.similarity import rounded
 from waymark.operators.ranking import first_rows
@@ -41,10 +41,18 @@ def labelled_cells(points: DataFrame, outlines: DataFrame, margin: float = 0.0)
     """
     members = _contested_points(points, outlines)
     frames = outlines.select(*OUTLINE_KEYS, outline_box(margin).alias("frame"))
-    cells = voronoi_cells(thin_points(members).join(frames, OUTLINE_KEYS))
+    seeds = thin_points(members)
+    cells, (placed, unplaced) = concurrently(
+        points.sparkSession,
+        lambda: voronoi_cells(seeds.join(frames, OUTLINE_KEYS)),
+        lambda: materialize_counted(_with_close_seed(members, seeds), "seed_id IS NULL"),
+    )
+    # Nearly every point has a seed within a few metres; only the rest look for their cell.
+    if unplaced:
+        remote = nearest_cells(placed.where("seed_id IS NULL").drop("seed_id"), cells, ["point_id"], decimals=3)
+        placed = placed.where("seed_id IS NOT NULL").union(remote.select(placed.columns))
     votes = (
-        _with_nearest_seed(members, cells)
-        .groupBy("seed_id", "area_code")
+        placed.groupBy("seed_id", "area_code")
         .agg(F.expr("sum(geo_class) AS weight"), F.expr("count(*) AS points"))
         .groupBy("seed_id")
         .agg(
@@ -104,23 +112,15 @@ def _contested_points(points: DataFrame, outlines: DataFrame) -> DataFrame:
         .where(covers("box", point_box()))
         .select("point_id", *OUTLINE_KEYS, "area_code", "geo_class", "x", "y")
     )
-    zones = framed.groupBy("municipality_code").agg(F.expr("count(DISTINCT area_code) AS zones"))
-    return materialize(framed.join(zones.where("zones > 1"), "municipality_code", "left_semi"))
+    zones = framed.groupBy("municipality_code").agg(F.expr("min(area_code) != max(area_code) AS is_contested"))
+    return framed.join(zones.where("is_contested"), "municipality_code", "left_semi")
 
 
-def _with_nearest_seed(points: DataFrame, cells: DataFrame) -> DataFrame:
-    """Nearly every point has a seed within a few metres; only the rest look for their cell."""
-    pairs = join_near(points, cells.drop("ring"), ["municipality_code"], 2 * SPACING_M)
+def _with_close_seed(points: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Add the ``seed_id`` of the nearest seed, if one lies within two spacings."""
+    pairs = join_near(points, seeds, ["municipality_code"], 2 * SPACING_M)
     pairs = pairs.selectExpr("a.*", "b.seed_id", "b.x AS seed_x", "b.y AS seed_y")
-    close = _nearest(pairs, ["point_id"], decimals=3).select("point_id", "seed_id")
-    placed, unplaced = materialize_counted(
-        points.join(close, "point_id", "left"), "seed_id IS NULL"
-    )
-    if not unplaced:
-        return placed
-    remote = placed.where("seed_id IS NULL").drop("seed_id")
-    remote = nearest_cells(remote, cells, ["point_id"], decimals=3).select(placed.columns)
-    return placed.where("seed_id IS NOT NULL").union(remote)
+    return points.join(_nearest(pairs, ["point_id"], decimals=3).select("point_id", "seed_id"), "point_id", "left")
 
 
 def _with_tile_size(seeds: DataFrame, sizes: Sequence[float]) -> DataFrame:

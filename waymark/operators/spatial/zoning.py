@@ -46,17 +46,22 @@ def draw_zones(points: DataFrame, areas: DataFrame, outlines: DataFrame) -> Data
         points.select("point_id", *OUTLINE_KEYS, "area_code", "zone_active", "geo_class", "x", "y"),
         outlines.select(*OUTLINE_KEYS, "outline"),
     )
-    cells, rims = materialize_all(
-        labelled_cells(points, outlines, _FRAME_MARGIN_M).drop("points"),
-        ring_edges(outlines, OUTLINE_KEYS, oriented=True).select(*OUTLINE_KEYS, *ENDS),
+    spark = points.sparkSession
+
+    def index_rims() -> tuple[DataFrame, ShapeIndex]:
+        edges = materialize(ring_edges(outlines, OUTLINE_KEYS, oriented=True).select(*OUTLINE_KEYS, *ENDS))
+        return edges, ShapeIndex(edges, ["municipality_code"])
+
+    def cut_borders() -> tuple[DataFrame, DataFrame]:
+        edges = materialize(_zone_borders(cells))
+        return edges, materialize(_crossings(edges, undirected(rims)))
+
+    cells, (rims, interiors) = concurrently(
+        spark, lambda: materialize(labelled_cells(points, outlines, _FRAME_MARGIN_M).drop("points")), index_rims
     )
-    zones, borders, interiors = concurrently(
-        points.sparkSession,
-        lambda: materialize(_zone_sources(points, areas, outlines, cells)),
-        lambda: materialize(_zone_borders(cells)),
-        lambda: ShapeIndex(rims, ["municipality_code"]),
+    zones, (borders, crossings) = concurrently(
+        spark, lambda: materialize(_zone_sources(points, areas, outlines, cells)), cut_borders
     )
-    crossings = materialize(_crossings(borders, undirected(rims)))
     inner = _inner_sides(borders, crossings, interiors)
     cut = undirected(rims).join(crossings.select("srid", "rim.*"), ["srid", *ENDS], "left_semi")
     redrawn = materialize(union_all(rows.select("municipality_code") for rows in (cut, cells)).distinct())

@@ -1,5 +1,7 @@
 """Spark session settings."""
 
+import sys
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -31,6 +33,8 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+        # Without its native library, Hadoop starts a process to set the mode of every local file.
+        + (" -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "")
     ),
     "spark.buffer.pageSize": "2m",
     "spark.sql.shuffle.partitions": "8",
