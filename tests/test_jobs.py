@@ -452,3 +452,17 @@ def test_the_command_line(spark, store, odd_country, tmp_path, capsys):
     main(["load-file", str(tmp_path / "a.csv"), "things", *job, *reader])
     assert tuples_of(store.read("things"), "libelle", "n") == [("œuf", "1")]
     assert tuples_of(store.read("things_rejects"), "record") == [("ragged",)]
+
+
+def test_layers_and_address_totals_from_the_command_line(store, odd_country, tmp_path):
+    job = ["--data", odd_country.folder, "--warehouse", store.root, "--edition"]
+    point = {"type": "Feature", "geometry": {"type": "Point", "coordinates": [3, 46.5]}}
+    (tmp_path / "a.json").write_text(json.dumps({"features": [point]}))
+    main(["load-layers", str(tmp_path / "a.json"), "spots", *job, "2024-01-01", "--from-srid=4326", "--to-srid=2154"])
+    assert store.read("spots").first().parts[0][0][0] == pytest.approx((700_000, 6_600_000))
+
+    main(["address-totals", *job, "2023-01-01"])
+    before = store.read("address_totals").where("territory_level = 'PAYS'").first()
+    main(["address-totals", *job, "2024-12-31", "--update", "housenumbers"])
+    after = store.read("address_totals").where("territory_level = 'PAYS'").first()
+    assert after.housenumbers != before.housenumbers and after.streets == before.streets
