@@ -157,7 +157,10 @@ def snapped(rings):
     ]
     targets = {vertex: min(cluster)[1:] for cluster in components(links) for vertex in cluster}
     moved = {code: [[targets.get((code, *v), v) for v in ring] for ring in own] for code, own in rings.items()}
-    return {code: [[a for a, b in edges_of([r]) if a != b] for r in own if len(set(r)) > 2] for code, own in moved.items()}
+    return {
+        code: [[a for a, b in edges_of([ring]) if a != b] for ring in own if len(set(ring)) > 2]
+        for code, own in moved.items()
+    }
 
 
 def noded(rings):

@@ -108,13 +108,16 @@ class RevisedMatcher(Matcher):
         new = grouped((row for row in changes.values() if row["movement"] != "S"), "address_level")
         for row in new["STREET"]:
             if row["element_name"] is not None:
-                self.streets[row["area_code"]].append({"street_code": row["address_code"], "street_name": row["element_name"]})
+                street = {"street_code": row["address_code"], "street_name": row["element_name"]}
+                self.streets[row["area_code"]].append(street)
         for row in new["HOUSENUMBER"]:
             shorts = {other["ext_short"] for other in self.extensions[row["number_ext"]]} - {None}
             self.numbers[row["parent_code"], row["housenumber"]].append(row | {"ext_short": min(shorts, default=None)})
         street_of = {row["address_code"]: street for (street, _), rows in self.numbers.items() for row in rows}
         for row in new["COMPLEMENT"]:
-            for parent in {row["parent_code"], street_of.get(row["parent_code"])} if row["element_name"] is not None else ():
+            if row["element_name"] is None:
+                continue
+            for parent in {row["parent_code"], street_of.get(row["parent_code"])}:
                 self.complements[parent].append(row | {"name": row["element_name"]})
 
 

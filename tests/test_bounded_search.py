@@ -36,7 +36,9 @@ def test_an_owner_is_ranked_once_whichever_blocks_and_keys_hold_it(spark, monkey
     typed = [f"RUE {name[1:]} {names[0]}" for name in names]
     found = scoring.best_candidates(
         spark.createDataFrame(list(product("s", typed, "xy")), ["scope", "label", "key"]),
-        spark.createDataFrame([("s", key, *row) for row in known for key in "xy"], "scope string, key string, candidate string, code string, owner long"),
+        spark.createDataFrame(
+            [("s", key, *row) for row in known for key in "xy"], ["scope", "key", "candidate", "code", "owner"]
+        ),
         ["scope", "key"],
         limit=3,
     )

@@ -53,8 +53,8 @@ def test_each_run_is_merged_over_the_one_before(data):
 
 def test_random_documents_with_repeated_keys_and_misleading_strings(spark):
     draw = random.Random(1)
-    keys = ['"a"', r'"a"', '"A"', '""', r'"é\"/"']
-    scalars = ["null", "true", "1.50", "-0", "1e400", "12345678901234567890123", '"1"', '"{}"', r'"[\n\\]"', '":"', '""']
+    keys = ['"a"', r'"\u0061"', '"A"', '""', r'"é\"/"']
+    scalars = ["null", "true", "1.50", "-0", "1e400", "1" * 30, '"1"', '"{}"', r'"[\n\\]"', '":"', '""']
 
     def value(depth, kind=None):
         kind = kind or draw.choice("sssoool" if depth else "s")
@@ -65,7 +65,8 @@ def test_random_documents_with_repeated_keys_and_misleading_strings(spark):
 
     texts = [None, "", "[1]", '{"a": 1} x', *(value(3, "o") for _ in range(120))]
     rows = [(n, rule.value, *pair) for n, pair in enumerate(pairwise(texts)) for rule in ConflictRule]
-    found = merge_json(spark.createDataFrame(rows, ["n", "rule", "value", "key"]), ["n", "rule"], "value", "key", F.col("rule"))
+    frame = spark.createDataFrame(rows, ["n", "rule", "value", "key"])
+    found = merge_json(frame, ["n", "rule"], "value", "key", F.col("rule"))
     assert outcomes(rows_of(found)) == {(n, rule): merged(parsed(a), parsed(b), rule) for n, rule, a, b in rows}
 
 
@@ -73,7 +74,8 @@ def test_depth_has_no_limit_and_numbers_stay_as_written(spark):
     def nested(inner):
         return '{"k":' * 11 + inner + "}" * 11
 
-    rows = spark.createDataFrame([(None, nested('{"a":1.50,"c":1}'), nested('{"b":[],"c":2E3}'))], "id int, a string, b string")
+    row = None, nested('{"a":1.50,"c":1}'), nested('{"b":[],"c":2E3}')
+    rows = spark.createDataFrame([row], "id int, a string, b string")
     found = merge_json(rows, ["id"], "a", "b", ConflictRule.A_REPLACE_B)
     assert tuples_of(found) == [(None, nested('{"a":1.50,"b":[],"c":2E3}'), 0, 2)]
     assert merge_json(rows.limit(0), ["id"], "a", "b", ConflictRule.CONCAT).isEmpty()

@@ -93,6 +93,16 @@ def test_profiles_combine_their_sources(data):
     assert_same_rows(data.result(territory.municipality_profiles), expected, tolerance=1e-5)
 
 
+def test_arcs_hold_each_edge_once_with_its_owners(data):
+    drawn = []
+    for srid, *codes, length, wkt in map(dict.values, data.result(spatial.border_arcs)):
+        edges = list(pairwise(*geometry.parse_wkt(wkt)))
+        assert length == pytest.approx(length_of(edges))
+        drawn += [((srid, *sorted(edge)), set(codes) - {None}) for edge in edges]
+    owners = geometry.edge_owners(outlines(data).values())
+    assert sorted(drawn) == sorted((edge, {row["municipality_code"] for row in own}) for edge, own in owners.items())
+
+
 def test_dissolved_outlines_are_made_of_the_unshared_edges(data):
     members = defaultdict(list)
     for outline in outlines(data).values():

@@ -71,8 +71,10 @@ def test_holes_go_to_the_innermost_ring_and_overlaps_still_close(land, monkeypat
     monkeypatch.setattr(dissolving, "MOST_NESTING_TESTS", most_tests)
     # The hook's box holds the holes of the two squares inside it, but the hook does not.
     hook = [(11.0, 11.0), (89.0, 11.0), (89.0, 89.0), (88.5, 89.0), (88.5, 11.5), (11.0, 11.5)]
-    nested = [[box(0, 0, 100), box(10, 10, 80)], [box(20, 20, 60), box(30, 30, 40)], [box(40, 40, 20), box(45, 45, 5)], [hook]]
-    shapes = {f"A{n}": [polygon] for n, polygon in enumerate(nested)} | {"B1": [[box(0, 0, 7)]], "B2": [[box(0, 0, 7, 3)]]}
+    nested = [[box(0, 0, 100), box(10, 10, 80)], [box(20, 20, 60), box(30, 30, 40)]]
+    nested += [[box(40, 40, 20), box(45, 45, 5)], [hook]]
+    shapes = {f"A{n}": [polygon] for n, polygon in enumerate(nested)}
+    shapes |= {"B1": [[box(0, 0, 7)]], "B2": [[box(0, 0, 7, 3)]]}
     rings, overlapping = coverage.dissolve_levels(land(shapes), {"UP": "parent"}).orderBy("territory_code").collect()
     assert [list(map(set, polygon)) for polygon in polygons_of(rings.outline)] == [list(map(set, p)) for p in nested]
     drawn = sorted(map(sorted, geometry.edges_of(geometry.rings_of(polygons_of(overlapping.outline)))))
@@ -88,7 +90,7 @@ def test_t_junctions_become_shared_edges(land, store):
     }
     report = {row.municipality_code: row for row in snap_to_edges(store, land(shapes)).collect()}
     assert polygons_of(report["long"].outline)[0][0][:5] == [(0, 30), (10, 30.6), (30, 30.6), (70, 31.0004), (100, 30)]
-    found = {code: (row.inserted, round(row.shared_before_m), round(row.shared_after_m)) for code, row in report.items()}
+    found = {code: (r.inserted, round(r.shared_before_m), round(r.shared_after_m)) for code, r in report.items()}
     assert found == {"long": (3, 0, 60), "near": (0, 20, 40), "next": (0, 20, 60), "far": (0, 0, 0)}
     assert store.read("snapped_outlines").count() == len(shapes)
 
@@ -98,7 +100,8 @@ def test_a_crowd_is_settled_by_its_cells_totals(spark, monkeypatch):
     for module in (execution, thinning):
         monkeypatch.setattr(module, "materialize", lambda frame: (kept := store(frame), stored.append(kept.count()))[0])
     crowd = spark.range(50_000).selectExpr(
-        "id + 7 AS point_id", "'A' AS municipality_code", "2154 AS srid", "id % 250 * 0.012D - 1 AS x", "id DIV 250 * 0.015D - 1 AS y"
+        *("id + 7 AS point_id", "'A' AS municipality_code", "2154 AS srid"),
+        *("id % 250 * 0.012D - 1 AS x", "id DIV 250 * 0.015D - 1 AS y"),
     )
     results = []
     plans = executed_plans(lambda: results.append(thinning.thin_points(crowd)) or results[0])

@@ -49,7 +49,8 @@ def merge_json(rows: DataFrame, keys: Sequence[str], a: str, b: str, rule: Confl
 
     rebuilt = _rebuilt(levels.pop().selectExpr("*", "string(NULL) AS text", "bigint(NULL) AS scalars"))
     for height, nodes in enumerate(reversed(levels), start=1):
-        below = rebuilt.selectExpr("row", "slice(path, 1, size(path) - 1) path", "element_at(path, -1) place", "text", "scalars")
+        parent = "slice(path, 1, size(path) - 1) AS path", "element_at(path, -1) AS place"
+        below = rebuilt.selectExpr("row", *parent, "text", "scalars")
         rebuilt = _rebuilt(nodes.join(below, ["row", "path", "place"], "left"))
         if height % LEVELS_PER_PLAN == 0:
             rebuilt = materialize(rebuilt)

@@ -68,7 +68,7 @@ def touched_parents(before: Register, after: Register, codes: DataFrame) -> Data
 
     Only what matching reads counts, so a movement that shifts a point or repeats a name touches nothing.
     """
-    both = union_all(_candidates(register).withColumn("side", F.lit(side)) for side, register in enumerate((before, after)))
+    both = union_all(_candidates(own).withColumn("side", F.lit(side)) for side, own in enumerate((before, after)))
     both = both.join(codes, "address_code", "left_semi")
     sides = both.groupBy(both.drop("side").columns).agg(F.expr("min(side) = max(side) AS differs"))
     return sides.where("differs AND code IS NOT NULL").select("match_level", "code").distinct()

@@ -5,20 +5,17 @@ of them unchanged, and near where it stood. A key names the known word's length,
 and its text. See Li, Deng, Wang and Feng, "Pass-Join" (2011).
 """
 
+from waymark.functions.arrays import let
+
 # A longer word has so many placings of its segments that it is filed by its length alone.
 LONGEST_SEGMENTED = 24
 
 
-def most_edits(length: str, share: str) -> str:
-    """SQL for the edits that a word can take, if they may be this share of its mean length with another."""
-    return f"int({share} * {length} / (1 - {share} / 2))"
-
-
 def filing_keys(word: str, share: str) -> str:
-    """SQL for the keys of a known word in an index that allows edits up to this share."""
+    """SQL for the keys of a known word, if edits may be this share of two words' mean length."""
     size = f"length({word})"
-    start, width = _segment(size, _parts(size, share), "number")
-    keys = f"transform(sequence(0, {_parts(size, share)} - 1), number -> hash({size}, number, substr({word}, {start} + 1, {width})))"
+    key = let(f"hash({size}, number, substr({word}, start + 1, width))", **_segment(size))
+    keys = let(f"transform(sequence(0, parts - 1), number -> {key})", parts=_parts(size, share))
     return f"if({size} > {LONGEST_SEGMENTED}, array(hash({size})), {keys})"
 
 
@@ -29,25 +26,30 @@ def probing_keys(word: str, size: str, share: str, index_share: str) -> str:
     there are segments before it. That narrows where it can lie, unless the word has too few segments.
     """
     longer_by, edits = f"(length({word}) - {size})", f"int({share} * ((length({word}) + {size}) DIV 2))"
-    start, width = _segment(size, "cut.parts", "number")
-    before, after = "if(cut.edits < cut.parts, number, cut.edits)", "if(cut.edits < cut.parts, cut.edits - number, cut.edits)"
-    first = f"greatest({start} + greatest(-{before}, cut.longer_by - {after}), 0)"
-    last = f"least({start} + least({before}, cut.longer_by + {after}), length({word}) - {width})"
-    placings = f"""transform(sequence(0, least(cut.edits, cut.parts - 1)), number ->
-        struct(number AS number, {first} AS first, {last} AS last, {width} AS width))"""
-    keys = f"""transform({placings}, at -> if(at.first > at.last, array(),
-        transform(sequence(at.first, at.last), offset -> hash({size}, at.number, substr({word}, offset + 1, at.width)))))"""
-    cut = f"array(struct({edits} AS edits, {_parts(size, index_share)} AS parts, {longer_by} AS longer_by))"
+    before, after = "if(edits < parts, number, edits)", "if(edits < parts, edits - number, edits)"
+    key = f"hash({size}, number, substr({word}, offset + 1, width))"
+    placings = let(
+        f"if(earliest > latest, array(), transform(sequence(earliest, latest), offset -> {key}))",
+        **_segment(size),
+        earliest=f"greatest(start + greatest(-{before}, {longer_by} - {after}), 0)",
+        latest=f"least(start + least({before}, {longer_by} + {after}), length({word}) - width)",
+    )
+    keys = let(
+        f"array_distinct(flatten(transform(sequence(0, least(edits, parts - 1)), number -> {placings})))",
+        edits=edits,
+        parts=_parts(size, index_share),
+    )
     return f"""CASE WHEN abs({longer_by}) > {edits} THEN array()
-        WHEN {size} > {LONGEST_SEGMENTED} THEN array(hash({size}))
-        ELSE array_distinct(flatten(transform({cut}, cut -> {keys})[0])) END"""
+        WHEN {size} > {LONGEST_SEGMENTED} THEN array(hash({size})) ELSE {keys} END"""
 
 
 def _parts(size: str, share: str) -> str:
-    return f"greatest(least({most_edits(size, share)} + 1, {size}), 1)"
+    """A word can take most edits against a partner that is longer by as many letters."""
+    most_edits = f"int({share} * {size} / (1 - {share} / 2))"
+    return f"greatest(least({most_edits} + 1, {size}), 1)"
 
 
-def _segment(size: str, parts: str, number: str) -> tuple[str, str]:
-    """Where a segment starts, from 0, and its width. The wider ones come first, being looked up most."""
-    narrow = f"int({size} DIV {parts})"
-    return f"({number} * {narrow} + least({number}, {size} % {parts}))", f"({narrow} + int({number} < {size} % {parts}))"
+def _segment(size: str) -> dict[str, str]:
+    """The place and width of segment ``number`` of ``parts``. The wider ones come first, being sought most."""
+    narrow, spare = f"int({size} DIV parts)", f"{size} % parts"
+    return {"start": f"number * {narrow} + least(number, {spare})", "width": f"{narrow} + int(number < {spare})"}

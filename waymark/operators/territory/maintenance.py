@@ -85,7 +85,8 @@ def _delta(name: str, aggregate: Aggregate) -> str:
     """SQL for the aggregate of the values that ``left`` and ``came``, and how many zones did."""
     sides = {"left": "sign < 0", "came": "sign > 0"}
     fields = (
-        f"""{aggregate}({name}.value) FILTER (WHERE {test}) AS {side}, count({name}) FILTER (WHERE {test}) AS zones_{side}"""
+        f"""{aggregate}({name}.value) FILTER (WHERE {test}) AS {side},
+            count({name}) FILTER (WHERE {test}) AS zones_{side}"""
         for side, test in sides.items()
     )
     return f"struct({', '.join(fields)}) AS {name}_delta"

@@ -76,7 +76,8 @@ def client_penetration(
     for the lowest ``penetration``; equal shares are in one class.
     """
     rows = reached.dropna().groupBy("number_code").agg(F.expr("count(*) AS client_rows"))
-    boxes = with_mailbox_totals(usable_points).join(addresses.select("address_code", "number_code").dropna(), "address_code")
+    numbered = addresses.select("address_code", "number_code").dropna()
+    boxes = with_mailbox_totals(usable_points).join(numbered, "address_code")
     boxes = boxes.groupBy("number_code").agg(F.expr("sum(mailboxes - no_ads) AS boxes"))
     numbers = addresses.where("active AND publishable AND address_level = 'HOUSENUMBER'")
     by_zone = (

@@ -199,7 +199,7 @@ def snap_to_edges(store: Warehouse, outlines: DataFrame) -> DataFrame:
         insertions.groupBy(OUTLINE_KEYS).agg(F.expr("int(count(*)) AS inserted")),
         noding.shared_lengths(moved, "shared_before_m"),
         noding.shared_lengths(noded, "shared_after_m"),
-        noded.select(*OUTLINE_KEYS, array_sum(F.transform(F.flatten("outline"), ring_length)).alias("perimeter_m"), "outline"),
+        noded.withColumn("perimeter_m", array_sum(F.transform(F.flatten("outline"), ring_length))),
     )
     report = outlines.select(OUTLINE_KEYS)
     for fact in facts:

@@ -133,7 +133,9 @@ def client_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each territory's house numbers that client files reach, for a targeting map."""
     tables = Tables(spark, data_dir)
     matched, base = concurrently(
-        spark, lambda: _matched(tables, NUMBER, DEFAULTS, NUMBER.supplied), lambda: materialize(base_table(tables, VINTAGE))
+        spark,
+        lambda: _matched(tables, NUMBER, DEFAULTS, NUMBER.supplied),
+        lambda: materialize(base_table(tables, VINTAGE)),
     )
     reached = matched.selectExpr("number_codes[0] AS number_code")
     table = measures.client_penetration(reached, tables.addresses, drawing_points(tables), base, TARGETED_LEVELS)

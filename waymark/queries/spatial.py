@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.execution import materialize
-from waymark.functions.outlines import lines_wkt, outline_wkt, plane_area, ring_wkt, signed_area
+from waymark.functions.outlines import line_length, lines_wkt, outline_wkt, plane_area, ring_wkt, signed_area
 from waymark.operators.changes import AREA_TOLERANCE_M2
 from waymark.operators.spatial import coverage, locating, points, simplifying, thinning, tiling
 from waymark.operators.spatial.fragments import assign_pieces
+from waymark.operators.spatial.topology import build_topology
 from waymark.operators.spatial.voronoi import labelled_cells
 from waymark.operators.spatial.zoning import draw_zones
 from waymark.operators.territory.rollup import TERRITORY_KEYS, roll_up
@@ -118,6 +119,17 @@ def territory_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return geometry.update_neighbours(Warehouse.scratch(spark), outlines, BOUNDARY_LEVELS)
 
 
+def border_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of municipal border once, with the municipality on either hand, for drawing maps."""
+    arcs = build_topology(municipality_outlines(Tables(spark, data_dir), VINTAGE), ["municipality_code"])
+    return arcs.select(
+        "srid",
+        *(F.array_min(f"{side}.municipality_code").alias(f"{side}_code") for side in ("left", "right")),
+        line_length("line").alias("border_m"),
+        lines_wkt(F.array("line")).alias("arc_wkt"),
+    )
+
+
 def dissolve_territories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlines of groups, departments and regions, merged from their municipalities'."""
     levels = {"EPCI": "group_code", "DEP": "department_code", "REG": "region_code"}

@@ -131,7 +131,9 @@ def update_rollup_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = ["housenumbers", "top_number"]
     after = rollup.update(measures.recounted_zones(refreshed, active, tables.address_changes), chosen)
     return after.join(before.select(*TERRITORY_KEYS, F.struct(*chosen).alias("old")), TERRITORY_KEYS).select(
-        *after.columns, F.col("old.housenumbers").alias("old_housenumbers"), (F.col("old") != F.struct(*chosen)).alias("updated")
+        *after.columns,
+        F.col("old.housenumbers").alias("old_housenumbers"),
+        (F.col("old") != F.struct(*chosen)).alias("updated"),
     )
 
 

@@ -138,7 +138,9 @@ class MatchCache:
 
     def _current_register(self) -> Register:
         register = self._prepared[1]
-        return revision.revise(register, self.store.read(CHANGES_TABLE)) if self.store.exists(CHANGES_TABLE) else register
+        if not self.store.exists(CHANGES_TABLE):
+            return register
+        return revision.revise(register, self.store.read(CHANGES_TABLE))
 
     def _match(self, level: Level, keys: DataFrame, results: dict[Level, DataFrame], register: Register) -> DataFrame:
         """Match keys, looking only at the part of the register that lies under their own parents."""
