@@ -22,8 +22,9 @@ from waymark.execution import (
     stored_step,
     union_all,
 )
+from waymark.functions.arrays import once
 
-LETTER_RUN = r"[A-Za-zÀ-ÿ]+"
+LETTER_RUN = r"[A-Za-z\u00C0-\u00FF]+"
 PARTS = 6
 # The words of a signature that more than this many share are split by where the edit would be.
 CROWD = 128
@@ -34,8 +35,10 @@ _SAME_LENGTH, _SHORTER, _LONGER = range(3)
 
 def letter_runs(documents: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``word`` of every run of Latin-1 letters, with A to Z in lower case."""
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    return documents.select("doc_id", F.explode(F.regexp_extract_all(lowered, F.lit(LETTER_RUN), 0)).alias("word"))
+    runs = documents.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(LETTER_RUN), 0)).alias("word"))
+    # Translating is slow, and most words have no capital.
+    lowered = F.when(F.col("word").rlike("[A-Z]"), F.translate("word", string.ascii_uppercase, string.ascii_lowercase))
+    return runs.withColumn("word", once(lowered.otherwise(F.col("word"))))
 
 
 @stored_step
