@@ -19,7 +19,7 @@ from waymark.operators import graph, ranking
 from waymark.operators.addresses import sample_addresses
 from waymark.operators.lineage import paths
 from waymark.operators.matching import joins, scoring
-from waymark.operators.matching.near_streets import search_streets
+from waymark.operators.matching.near_streets import index_streets, search_streets
 from waymark.operators.matching.settings import MatchSettings
 from waymark.operators.spatial import voronoi
 from waymark.operators.spatial.dissolving import dissolve
@@ -143,10 +143,11 @@ def test_the_best_street_does_not_depend_on_how_common_its_words_are(spark):
         names = ["RUE MOULIN MOULIN", "RUE ALPHAS MOULIN"]
         names += [f"CHEMIN MOULIN X{number}" for number in range(size - 2)]
         known += [(str(size), name, name, name) for name in names]
+    roles = spark.createDataFrame([("RUE", "V")], ["word", "default_role"])
     found = search_streets(
         spark.createDataFrame({(row[0], "RUE ALPHA MOULIN") for row in known}, ["scope", "label"]),
-        spark.createDataFrame(known, ["scope", "candidate", "code", "owner"]),
-        spark.createDataFrame([("RUE", "V")], ["word", "default_role"]),
+        index_streets(spark.createDataFrame(known, ["scope", "candidate", "code", "owner"]), roles),
+        roles,
         MatchSettings(),
     )
     assert tuples_of(found.where("place = 1"), "code", "score") == [("RUE MOULIN MOULIN", 3.0)] * 3

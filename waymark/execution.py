@@ -101,6 +101,12 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     return frame.repartition(int(chosen or spark.sparkContext.defaultParallelism), *keys)
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a table that has fewer splits than there are cores. A larger one is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 0 < 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def never_broadcast(frame: DataFrame) -> DataFrame:
     """Make the next join of ``frame`` a shuffled one.
 

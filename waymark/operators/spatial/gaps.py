@@ -11,19 +11,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.execution import materialize
+from waymark.execution import materialize, materialize_all
 from waymark.functions.arrays import array_sum, bind
+from waymark.functions.boxes import vertex_box
 from waymark.functions.outlines import convert_vertex, line_length
 from waymark.functions.projection import LOCAL_SRIDS, WEB_MERCATOR_SRID
 from waymark.functions.similarity import rounded
 from waymark.operators.ranking import first_rows
 from waymark.operators.spatial import topology
 from waymark.operators.spatial.dissolving import assemble_outlines, order_arcs
-from waymark.operators.spatial.edges import line_edges
-from waymark.operators.spatial.joins import ShapeIndex
+from waymark.operators.spatial.edges import line_edges, side_of
+from waymark.operators.spatial.joins import join_points_to_boxes
 
 # Measured in web Mercator, where areas are about twice their true size in France.
 LARGEST_FILLED_GAP_M2 = 1_000_000
+BAND_M = 2_000
 
 
 @dataclass(frozen=True)
@@ -32,8 +34,8 @@ class Gaps:
 
     arcs: DataFrame
     """The coverage's topology."""
-    shores: DataFrame
-    """Each ``arc`` that borders on a ``gap``."""
+    gained: DataFrame
+    """Each ``arc`` around a gap that is filled, with the gap's ``recipient``."""
     summary: DataFrame
     """Per ``gap``: its place, area and neighbours, and the owner that receives it if ``filled``."""
 
@@ -47,22 +49,25 @@ def find_gaps(outlines: DataFrame, owners: Sequence[str]) -> Gaps:
     arcs = topology.build_topology(outlines.where(F.col("srid").isin(*LOCAL_SRIDS)), owners)
     on_web_map = F.transform("line", lambda v: convert_vertex(v, F.col("srid"), WEB_MERCATOR_SRID))
     measures = {"area": _swept(F.col("line")), "web_area": bind(on_web_map, _swept), "border_m": line_length("line")}
-    shores = materialize(order_arcs(topology.shores(arcs).withColumns(measures), ["srid"]).drop("place"))
-    shores = shores.join(_gap_of_cycles(shores), "cycle").withColumn("least", F.array_min("line"))
-    shores = materialize(shores.drop("line", "cycle"))
-    return Gaps(arcs, shores.select("arc", "gap"), _summary(shores, owners))
+    ordered = order_arcs(topology.shores(arcs).withColumns(measures | {"box": vertex_box("line")}), ["srid"])
+    shores, cycles = materialize_all(ordered.drop("place"), _cycles(ordered))
+    borders = materialize(_borders(shores.join(_gap_of_cycles(shores, cycles), "cycle"), owners))
+    gained = borders.where("filled").selectExpr("explode(arcs) AS arc", "recipient")
+    summary = borders.where("owner = recipient").selectExpr(
+        *("gap", "srid", "least.x AS gap_x", "least.y AS gap_y"),
+        *("plane_area", "neighbours", "owner.*", "border_m", "filled"),
+    )
+    return Gaps(arcs, gained, summary)
 
 
 def fill_gaps(outlines: DataFrame, gaps: Gaps, owners: Sequence[str]) -> DataFrame:
     """The outlines, with each small gap merged into the one that receives it."""
-    keys = ["srid", *owners]
-    recipients = gaps.summary.where("filled").select("gap", *keys, F.struct(*owners).alias("recipient"))
-    gained = gaps.shores.join(recipients.select("gap", "recipient"), "gap")
+    keys, recipients = ["srid", *owners], gaps.summary.where("filled")
     sides = {
         own: F.expr(f"if(recipient IS NOT NULL AND size({own}) < size({other}), array_append({own}, recipient), {own})")
         for own, other in (("left", "right"), ("right", "left"))
     }
-    borders = topology.owner_borders(gaps.arcs.join(gained, "arc", "left").withColumns(sides))
+    borders = topology.owner_borders(gaps.arcs.join(gaps.gained, "arc", "left").withColumns(sides))
     merged = assemble_outlines(borders.join(recipients, keys, "left_semi"), keys)
     return (
         outlines.join(merged.selectExpr(*keys, "outline AS merged"), keys, "left")
@@ -77,38 +82,54 @@ def _swept(line: Column) -> Column:
     return array_sum(F.transform(heads, lambda head, i: (line[i].x + head.x) * (head.y - line[i].y))) / 2
 
 
-def _gap_of_cycles(shores: DataFrame) -> DataFrame:
-    """The ``gap`` that each ``cycle`` borders on. Coasts of the open sea have none."""
-    cycles = shores.groupBy("srid", "cycle").agg(
-        F.sum("area").alias("area"),
+def _cycles(shores: DataFrame) -> DataFrame:
+    """Each ``cycle``'s signed ``area``, its ``box``, and a point on it."""
+    sides = ", ".join(f"{end}(box.{axis}_{end}) AS {axis}_{end}" for end in ("min", "max") for axis in "xy")
+    return shores.groupBy("srid", "cycle").agg(
+        F.expr("sum(area) AS area"),
+        F.expr(f"struct({sides}) AS box"),
         F.expr("min(struct((line[0].x + line[1].x) / 2 AS x, (line[0].y + line[1].y) / 2 AS y)) AS probe"),
     )
-    cycles = materialize(cycles)
-    rims = cycles.where("area > 0").select("cycle", "area")
+
+
+def _gap_of_cycles(shores: DataFrame, cycles: DataFrame) -> DataFrame:
+    """The ``gap`` that each ``cycle`` borders on. Coasts of the open sea have none.
+
+    A rim surrounds an island if an odd number of its edges pass east of it. Only the rim's arcs in the
+    island's own band of latitude can have any.
+    """
+    rims = cycles.where("area > 0").drop("probe")
     islands = cycles.where("area <= 0").selectExpr("srid", "cycle AS island", "probe.*")
-    edges = shores.join(rims, "cycle", "left_semi").selectExpr("srid", "cycle", f"inline({line_edges('line')})")
-    around = ShapeIndex(edges, ["srid", "cycle"]).containing(islands).join(rims, "cycle")
-    innermost = first_rows(around, ["island"], ["area", "cycle"])
+    bands = f"explode(sequence(floor(box.y_min / {BAND_M}), floor(box.y_max / {BAND_M}))) AS band"
+    passes_east = f"(edge.y1 > y) != (edge.y2 > y) AND ({side_of('edge', 'x', 'y')} > 0) = (edge.y2 > y)"
+    around = (
+        join_points_to_boxes(islands, rims, ["srid"])
+        .withColumn("band", F.floor(F.col("y") / BAND_M))
+        .join(shores.selectExpr("cycle", "line", bands), ["cycle", "band"])
+        .groupBy("island", "cycle", "area")
+        .agg(F.expr(f"sum(size(filter({line_edges('line')}, edge -> {passes_east}))) AS crossings"))
+    )
+    innermost = first_rows(around.where("crossings % 2 = 1"), ["island"], ["area", "cycle"])
     return rims.selectExpr("cycle", "cycle AS gap").union(innermost.select("island", "cycle"))
 
 
-def _summary(shores: DataFrame, owners: Sequence[str]) -> DataFrame:
-    """One row per gap, from one row for each of its neighbours."""
+def _borders(shores: DataFrame, owners: Sequence[str]) -> DataFrame:
+    """The ``arcs`` and ``border_m`` of each gap and ``owner``, with the facts of the whole gap."""
     sums = (F.sum(name).alias(name) for name in ("area", "web_area", "border_m"))
-    borders = shores.select("*", "owner.*").groupBy("gap", "srid", *owners).agg(*sums, F.min("least").alias("least"))
-    whole, order = Window.partitionBy("gap"), []
-    borders = borders.withColumns(
+    borders = shores.groupBy("gap", "srid", "owner").agg(
+        *sums, F.expr("min(array_min(line)) AS least"), F.expr("collect_list(arc) AS arcs")
+    )
+    whole, codes, order = Window.partitionBy("gap"), [f"owner.{name}" for name in owners], []
+    for depth, code in enumerate(codes, start=1):
+        length = F.sum("border_m").over(Window.partitionBy("gap", *codes[:depth]))
+        borders = borders.withColumn(f"length_{depth}", rounded(length, 3))
+        order += [F.desc(f"length_{depth}"), code]
+    return borders.withColumns(
         {
             "least": F.min("least").over(whole),
             "plane_area": F.sum("area").over(whole),
             "filled": F.sum("web_area").over(whole) <= LARGEST_FILLED_GAP_M2,
-            "neighbours": F.size(F.collect_set(owners[0]).over(whole)),
+            "neighbours": F.size(F.collect_set(codes[0]).over(whole)),
+            "recipient": F.first("owner").over(whole.orderBy(*order)),
         }
     )
-    for depth, owner in enumerate(owners, start=1):
-        length = F.sum("border_m").over(Window.partitionBy("gap", *owners[:depth]))
-        borders = borders.withColumn(f"length_{depth}", rounded(length, 3))
-        order += [F.desc(f"length_{depth}"), owner]
-    return first_rows(borders, ["gap"], order).selectExpr(
-        "gap", "srid", "least.x AS gap_x", "least.y AS gap_y", "plane_area", "neighbours", *owners, "border_m", "filled"
-    )

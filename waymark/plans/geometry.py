@@ -209,7 +209,7 @@ def snap_to_edges(store: Warehouse, outlines: DataFrame) -> DataFrame:
 
 def fill_outlines(store: Warehouse, outlines: DataFrame) -> DataFrame:
     """Store ``filled_outlines`` that have taken in the small gaps, and return all the gaps."""
-    outlines = materialize(outlines.select(*OUTLINE_KEYS, "outline"))
+    outlines = outlines.select(*OUTLINE_KEYS, "outline")
     gaps = find_gaps(outlines, ["municipality_code"])
     store.replace("filled_outlines", fill_gaps(outlines, gaps, ["municipality_code"]))
     return gaps.summary.drop("gap")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.execution import concurrently, materialize, union_all
+from waymark.execution import concurrently, materialize, union_all, use_all_cores
 from waymark.operators.dictionary.entries import label_dictionary, street_labels
 from waymark.operators.dictionary.words import municipality_words
 from waymark.operators.matching import candidates, cascade, geocoding, likeness, pivots, rarity
@@ -205,7 +205,7 @@ def _register(tables: Tables) -> Register:
 
 def _standardized(tables: Tables) -> DataFrame:
     lookups = Lookups.of(tables.areas, tables.streets)
-    return standardize(tables.client_addresses, lookups, keep=["row_id", "file_name"])
+    return standardize(use_all_cores(tables.client_addresses), lookups, keep=["row_id", "file_name"])
 
 
 def _matched(
