@@ -14,10 +14,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import materialize, materialize_counted, release
-from waymark.llm.columns import WHITE_SPACE, packed, text_or_empty, unpacked
+from waymark.execution import materialize, materialize_counted
+from waymark.llm.columns import WHITE_SPACE, text_or_empty
 from waymark.llm.frequent import misra_gries
-from waymark.operators.ranking import first_rows
+from waymark.llm.winners import keep_winners
 
 COUNTERS = 4_096
 
@@ -28,11 +28,7 @@ def find_exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> Dat
     Null, empty and blank texts form one group. Repeated rows all count in ``group_size`` and get
     the same answer, so a winner that is repeated is reported as kept each time.
     """
-    digests, rows = materialize_counted(documents.select(_digest(), _standing()))
-    frequent = F.broadcast(_frequent_groups(digests, rows, counters))
-    others = digests.join(frequent, "digest", "left_anti")
-    settled = digests.join(frequent, "digest").unionByName(others.join(_groups(others), "digest"))
-    return settled.select(
+    return _settled(documents, counters).select(
         F.col("standing.doc_id"),
         F.col("winner.doc_id").alias("keep_id"),
         "group_size",
@@ -43,14 +39,17 @@ def find_exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> Dat
 
 def drop_exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Exactly one whole row of each group of equal texts, even if rows or ids are repeated."""
-    digests, rows = materialize_counted(documents.select(_digest(), _standing()))
-    frequent = F.broadcast(_frequent_groups(digests, rows, counters))
-    release(digests)
+    settled = _settled(documents, counters, F.xxhash64(text_or_empty()).alias("text_hash"))
+    document = F.col("standing").dropFields("shortness").alias("document")
+    return keep_winners(documents, settled.select(document, F.expr("standing = winner AS wins")))
 
-    contenders = packed(documents, digest=_digest(), standing=_standing())
-    contenders = contenders.join(frequent, "digest", "left")
-    contenders = contenders.where("winner IS NULL OR standing = winner")
-    return unpacked(first_rows(contenders, ["digest"], ["standing", "row.text"]))
+
+def _settled(documents: DataFrame, counters: int, *tie_breaks: Column) -> DataFrame:
+    """Each row's ``digest`` and ``standing``, with its group's ``winner`` and ``group_size``."""
+    digests, rows = materialize_counted(documents.select(_digest(), _standing(*tie_breaks)))
+    frequent = F.broadcast(_frequent_groups(digests, rows, counters))
+    others = digests.join(frequent, "digest", "left_anti")
+    return digests.join(frequent, "digest").unionByName(others.join(_groups(others), "digest"))
 
 
 def _digest() -> Column:
@@ -58,12 +57,13 @@ def _digest() -> Column:
     return F.coalesce(F.unhex(F.sha2(bare, 256)), F.lit(b"")).alias("digest")
 
 
-def _standing() -> Column:
+def _standing(*tie_breaks: Column) -> Column:
     """The smallest standing of a group wins."""
     return F.struct(
         (-F.length(text_or_empty())).alias("shortness"),
         F.col("doc_id").isNull().alias("anonymous"),
         F.col("doc_id"),
+        *tie_breaks,
     ).alias("standing")
 
 
