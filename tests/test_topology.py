@@ -11,7 +11,9 @@ from tests.support import assert_same_rows, executed_plans, rows_of, tuples_of
 from waymark import execution
 from waymark.functions.outlines import OUTLINE_TYPE
 from waymark.operators.spatial import coverage, dissolving, thinning, topology
-from waymark.plans.geometry import snap_to_edges
+from waymark.plans.geometry import snap_edition, snap_to_edges
+from waymark.plans.steps import Steps
+from waymark.sources.tables import Tables
 
 
 def box(x, y, width, height=None):
@@ -92,7 +94,11 @@ def test_t_junctions_become_shared_edges(land, store):
     assert polygons_of(report["long"].outline)[0][0][:5] == [(0, 30), (10, 30.6), (30, 30.6), (70, 31.0004), (100, 30)]
     found = {code: (r.inserted, round(r.shared_before_m), round(r.shared_after_m)) for code, r in report.items()}
     assert found == {"long": (3, 0, 60), "near": (0, 20, 40), "next": (0, 20, 60), "far": (0, 0, 0)}
-    assert store.read("snapped_outlines").count() == len(shapes)
+
+    tables = Tables(store.spark, boundaries=land(shapes).selectExpr("*", "2024 AS vintage"))
+    for outlines in (store.read("snapped_outlines"), snap_edition(Steps.of_vintage(store, 2024), tables, True)):
+        pairs = coverage.neighbours(outlines, {"COM": "municipality_code"}).where("territory_code = 'long'")
+        assert tuples_of(pairs, "neighbour_code") == [("near",), ("next",)]
 
 
 def test_a_crowd_is_settled_by_its_cells_totals(spark, monkeypatch):

@@ -44,18 +44,19 @@ def drawing_points(tables: Tables) -> DataFrame:
 
 
 def build_geometry(
-    steps: Steps, tables: Tables, absorb_fragments: bool = False, snap: bool = False
+    steps: Steps, tables: Tables, absorb_fragments: bool = False, snap: bool = False, to_edges: bool = False
 ) -> DataFrame:
     """Draw the zones, close small gaps, simplify, and merge upward, storing each stage.
 
     ``zone_outlines`` are exact and in local coordinates. The returned ``territory_outlines`` are
-    simplified and in degrees, for every level from the zones up, and like ``territory_neighbours`` they
-    come from one stored topology, ``zone_arcs``.
-    With ``absorb_fragments``, a zone's small detached pieces go to the zone around them.
-    With ``snap``, a roughly drawn edition first goes through ``snap_edition``.
+    simplified and in degrees, for every level from the zones up. They and ``territory_neighbours`` come
+    from one stored topology, ``zone_arcs``. With ``absorb_fragments``, a zone's small detached pieces go
+    to the zone around them. With ``snap`` or ``to_edges``, the edition first goes through ``snap_edition``.
     """
     spark, vintage = steps.store.spark, steps.edition.year
-    land = snap_edition(steps, tables).where(_IS_SOUND) if snap else municipality_outlines(tables, vintage)
+    land = municipality_outlines(tables, vintage)
+    if snap or to_edges:
+        land = snap_edition(steps, tables, to_edges).where(_IS_SOUND)
     sources = tables.versions("areas", "addresses", "boundaries", "delivery_points")
     base, zones = concurrently(
         spark,
@@ -67,7 +68,7 @@ def build_geometry(
         lambda: steps.table(
             "zone_outlines",
             lambda: _measured_zones(tables, land, absorb_fragments),
-            notes=sources | {"absorb_fragments": absorb_fragments, "snap": snap},
+            notes=sources | {"absorb_fragments": absorb_fragments, "snap": snap, "to_edges": to_edges},
         ),
     )
     drawn = zones.where("outline IS NOT NULL").select(*_ZONE_OWNERS, "srid", "outline")
@@ -97,18 +98,23 @@ def build_geometry(
     return outlines
 
 
-def snap_edition(steps: Steps, tables: Tables) -> DataFrame:
+def snap_edition(steps: Steps, tables: Tables, to_edges: bool = False) -> DataFrame:
     """Store ``snapped_boundaries``: every row of the edition with its ``moved_vertices``.
 
     An outline that is empty or crosses itself, before snapping or after, is set aside: its row has
-    that ``outline_status`` and no outline, and the source goes to ``broken_outlines``.
+    that ``outline_status`` and no outline, and the source goes to ``broken_outlines``. With ``to_edges``,
+    edges also take in the neighbours' vertices that lie beside them.
     """
 
     def snap() -> dict[str, DataFrame]:
         sources = edition(tables.boundaries, steps.edition.year).select(*OUTLINE_KEYS, "outline")
         sources = materialize(audit_outlines(sources, OUTLINE_KEYS))
         moves = materialize(snap_borders(sources))
-        snapped = audit_outlines(move_vertices(sources, moves), OUTLINE_KEYS)
+        moved = move_vertices(sources, moves)
+        if to_edges:
+            moved = materialize(moved)
+            moved = noding.insert_vertices(moved, materialize(noding.find_insertions(moved)))
+        snapped = audit_outlines(moved, OUTLINE_KEYS)
         snapped = snapped.selectExpr(*OUTLINE_KEYS, "outline AS snapped", "outline_status AS after")
         status = f"if({_IS_SOUND}, coalesce(after, 'EMPTY'), outline_status)"
         rows = materialize(
@@ -126,7 +132,7 @@ def snap_edition(steps: Steps, tables: Tables) -> DataFrame:
             "broken_outlines": rows.where(f"NOT {_IS_SOUND}").select(sources.columns),
         }
 
-    steps.tables("snapped_boundaries", snap, notes=tables.versions("boundaries"))
+    steps.tables("snapped_boundaries", snap, notes=tables.versions("boundaries") | {"to_edges": to_edges})
     return steps.store.read("snapped_boundaries")
 
 
