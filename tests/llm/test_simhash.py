@@ -3,14 +3,18 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
 from tests.support import tuples_of
 from waymark.llm.simhash import (
+    SAMPLE_PER_SHARD,
+    _route,
     drop_near_duplicates,
     find_near_duplicates,
     fingerprint_components,
+    shard_size,
     simhash,
 )
 from waymark.llm.vantage import VantageTree
@@ -62,6 +66,14 @@ def test_components_equal_comparing_all_pairs(spark, set_option, distance, point
     assert found == brute_force.components(points, distance)
 
 
+def test_one_of_a_hundred_million_points_visits_few_shards():
+    draw = np.random.default_rng(1)
+    sample = draw.integers(1 << 64, size=SAMPLE_PER_SHARD * 10**8 // shard_size(10**8), dtype=np.uint64)
+    tops = [VantageTree.fit(np.unique(sample), half, 3, SAMPLE_PER_SHARD) for half in (0, 1)]
+    points = pa.record_batch({"fingerprint": draw.integers(1 << 64, size=20_000, dtype=np.uint64).view(np.int64)})
+    assert sum(map(len, _route(iter([points]), tops))) < 10 * len(points)
+
+
 def test_one_document_of_each_group_stays_among_odd_rows(documents):
     text = " ".join(map(str, range(3_000)))
     rows = [(5, text), (4, f"{text} more"), (None, text.upper()), (7, "other"), (7, "other")]

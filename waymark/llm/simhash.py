@@ -21,24 +21,21 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import (
-    broadcast_if_small,
-    join_groups,
-    materialize,
-    materialize_counted,
-    spread,
-    stored_step,
-)
+from waymark.execution import join_groups, materialize, materialize_counted, spread, stored_step
 from waymark.llm import batches
-from waymark.llm.columns import document_key, packed, unpacked
+from waymark.llm.columns import document_key
 from waymark.llm.vantage import HALVES, VantageTree
+from waymark.llm.winners import keep_winners
 from waymark.operators.graph import connected_components, merge_roots
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 
-POINTS_PER_SHARD = 4_096
+# The more shards there are, the more of them a point must visit. So there are about this many to a tree,
+# until each holds as many points as a task should keep in memory.
+SHARDS = 192
+FEWEST_PER_SHARD, MOST_PER_SHARD = 1 << 12, 1 << 22
 POINTS_PER_LEAF = 128
 SAMPLE_PER_SHARD = 16
 # The most fingerprints that the top of the trees is fitted on. Beyond it, shards grow instead.
@@ -74,26 +71,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one whole row of each component: one with its smallest id, even if rows repeat."""
     labelled = _label_documents(documents, shingle_words, max_distance)
-    verdicts = labelled.groupBy("document", F.expr("document = first AS wins")).count()
-    verdicts, count = materialize_counted(verdicts.where("NOT wins OR count > 1").drop("count"))
-
-    rows = packed(documents, document=document_key())
-    kept = rows.join(broadcast_if_small(verdicts, count), "document", "left_anti")
-    repeated_winners = verdicts.where("wins")
-    if not repeated_winners.isEmpty():
-        once = rows.join(repeated_winners, "document", "left_semi").dropDuplicates(["document"])
-        kept = kept.unionByName(once)
-    return unpacked(kept)
+    return keep_winners(documents, labelled.selectExpr("document", "document = first AS wins"))
 
 
 def fingerprint_components(
-    points: DataFrame, max_distance: int = MAX_DISTANCE, points_per_shard: int = POINTS_PER_SHARD
+    points: DataFrame, max_distance: int = MAX_DISTANCE, points_per_shard: int | None = None
 ) -> DataFrame:
     """The ``component`` of each distinct, non-null ``fingerprint`` that is linked to another."""
     if not 0 <= max_distance <= 64:
         raise ValueError("a distance is between 0 and 64 bits")
-    points = points.select("fingerprint")
-    share = min(SAMPLE_PER_SHARD / points_per_shard, MAX_SAMPLE / max(points.count(), 1))
+    points, count = points.select("fingerprint"), max(points.count(), 1)
+    share = min(SAMPLE_PER_SHARD / (points_per_shard or shard_size(count)), MAX_SAMPLE / count)
     drawn = F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 53)) < share * (1 << 53)
     sample = np.unique(_unsigned(points.where(drawn).limit(MAX_SAMPLE).toArrow()["fingerprint"]))
     tops = [VantageTree.fit(sample, n, max_distance, SAMPLE_PER_SHARD) for n in range(len(HALVES))]
@@ -105,6 +93,11 @@ def fingerprint_components(
     return connected_components(links).toDF("fingerprint", "component")
 
 
+def shard_size(points: int) -> int:
+    """How many of so many points one shard is to hold."""
+    return min(max(points // SHARDS, FEWEST_PER_SHARD), MOST_PER_SHARD)
+
+
 @stored_step
 def _label_documents(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``document`` key and ``fingerprint``, and the ``first`` key of its component."""
