@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.support import rows_of
 from waymark.llm.lattice import END, PieceModel
-from waymark.llm.lm_scoring import fit_corpus_model, score_documents
+from waymark.llm.lm_scoring import _frequent_rows, fit_corpus_model, score_documents
 from waymark.llm.queries import PIECE_VOCABULARY
 from waymark.llm.tokenizer_files import tokenizer_file
 
@@ -83,6 +83,11 @@ def test_training_raises_the_likelihood_and_ignores_held_out_texts(documents):
     assert likelihood("aaa", 0) + 1 < likelihood("aaa", 2) == pytest.approx(likelihood("bab b", 2))
 
 
+def test_a_frequent_long_token_stays_out_of_the_shuffle(documents):
+    model = fit_corpus_model(documents([f"{'ab' * 100} b{'a' * n}" for n in range(40)]), PIECES, iterations=0)
+    assert "ab" * 100 in _frequent_rows(model.tokens, limit=6)["token"].to_pylist()
+
+
 def test_an_empty_table(documents):
     model = fit_corpus_model(documents([]), PIECES)
     assert model.train_tokens == 0 and score_documents(documents([]), model).isEmpty()

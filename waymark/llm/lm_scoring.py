@@ -26,6 +26,7 @@ from waymark.llm.columns import document_key, text_or_empty
 from waymark.llm.lattice import END, PieceModel
 
 FREQUENT_TOKENS = 300_000
+# A longer token takes the room of several.
 FREQUENT_TOKEN_BYTES = 64
 
 # Counting and looking up pay per distinct word of a slice, so their slices are large.
@@ -161,12 +162,12 @@ def _score_words(texts: pa.Array, model: PieceModel) -> pa.Array:
 
 
 def _frequent_rows(tokens: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short tokens, the most used first, picked by a histogram of their uses."""
-    short = tokens.where(F.octet_length("token") <= FREQUENT_TOKEN_BYTES)
-    band = F.floor(4 * F.log2("uses"))
-    bands = sorted(short.groupBy(band).count().collect(), reverse=True)
-    fitting = np.searchsorted(np.cumsum([rows for _, rows in bands]), limit, "right")
-    return short.where(band >= bands[fitting - 1][0] if fitting else F.lit(False)).toArrow()
+    """The tokens that fill at most ``limit`` slots best, picked by a histogram of their uses per slot."""
+    slots = F.floor(F.octet_length("token") / FREQUENT_TOKEN_BYTES) + 1
+    band = F.floor(4 * F.log2(F.col("uses") / slots))
+    bands = sorted(tokens.groupBy(band).agg(F.sum(slots)).collect(), reverse=True)
+    fitting = np.searchsorted(np.cumsum([taken for _, taken in bands]), limit, "right")
+    return tokens.where(band >= bands[fitting - 1][0] if fitting else F.lit(False)).toArrow()
 
 
 def _settle_frequent(rows: Iterator[pa.RecordBatch], frequent: pa.Table) -> Iterator[pa.RecordBatch]:
