@@ -1,4 +1,4 @@
-"""Mining phrases from a sample and its negative border, and ranking them."""
+"""Mining phrases from a sample and its negative border, and ranking them. All texts are made up for the test."""
 
 import random
 
@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.support import assert_same_rows, rows_of, tuples_of
-from waymark.llm import collocations
+from waymark.llm import collocations, phrase_counts
 from waymark.llm.collocations import mine_collocations
 from waymark.llm.phrase_counts import Sampling, frequent_phrases
 
@@ -46,6 +46,14 @@ def test_ranking_agrees_with_counting_every_phrase(texts, chatter, limit):
     assert_same_rows(rows_of(found), brute_force.collocations(chatter, 6, limit))
 
 
+def test_bundles_from_many_slices_are_added_up_as_they_arrive(texts, chatter, set_option, monkeypatch):
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    monkeypatch.setattr(phrase_counts, "OCCURRENCES_PER_SHARE", 5_000)
+    counts = brute_force.phrase_counts(chatter, 2).items()
+    expected = [(lang, " ".join(own), f) for (lang, own), f in counts if f >= 8]
+    assert tuples_of(frequent_phrases(texts(chatter), 8, 2), "lang", "phrase", "f") == sorted(expected)
+
+
 def test_products_may_pass_64_bits(spark, texts, monkeypatch):
     big = 2 * 10**18
     counts = [("en", "", 0, 4 * big), ("en", "a", 1, big + 1), ("en", "b", 1, big), ("en", "a b", 2, big)]

@@ -227,19 +227,28 @@ def _adder(min_count: int) -> Callable:
     """A function that adds up one share's bundles as they stream in, and keeps the frequent phrases."""
 
     def add_up(key: tuple, bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrases, counts = pa.array([], pa.string()), np.zeros(0, np.int64)
+        parts = []
         for batch in bundles:
-            arrived = pc.split_pattern(batch["phrases"].cast(pa.string()), "\n").flatten()
-            coded = pa.concat_arrays([phrases, arrived]).dictionary_encode()
-            amounts = np.append(counts, batches.utf8(batch["counts"])[0].view(np.int64))
-            phrases, counts = coded.dictionary, np.zeros(len(coded.dictionary), np.int64)
-            np.add.at(counts, coded.indices.to_numpy(), amounts)
+            phrases = pc.split_pattern(batch["phrases"].cast(pa.string()), "\n").flatten()
+            parts.append((phrases, batches.utf8(batch["counts"])[0].view(np.int64)))
+            # Adding up only once the new entries outnumber the totals keeps the work linear.
+            if sum(len(counts) for _, counts in parts) > 2 * len(parts[0][1]):
+                parts = [_totals(parts)]
+        phrases, counts = _totals(parts)
         kept = np.flatnonzero(counts >= min_count)
         yield pa.record_batch({"lang": pa.repeat(key[0], len(kept)), "phrase": phrases.take(kept), "f": counts[kept]})
 
     return add_up
 
 
+def _totals(parts: list[tuple[pa.Array, np.ndarray]]) -> tuple[pa.Array, np.ndarray]:
+    phrases, counts = zip(*parts)
+    coded = pa.concat_arrays(phrases).dictionary_encode()
+    totals = np.zeros(len(coded.dictionary), np.int64)
+    np.add.at(totals, coded.indices.to_numpy(), np.concatenate(counts))
+    return coded.dictionary, totals
+
+
 def _failures(rows: Iterator[pa.RecordBatch], filters: Filters, longest: int) -> Iterator[pa.RecordBatch]:
     """The hashes of those frequent phrases that nothing has proposed, and that could be extended."""
     for words in _all_words(rows):
