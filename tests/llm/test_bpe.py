@@ -1,4 +1,4 @@
-"""BPE encoding and decoding, against the library whose files it reads."""
+"""BPE encoding and decoding, against the library whose files it reads. The odd texts are made up for the test."""
 
 import json
 import random

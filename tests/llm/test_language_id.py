@@ -65,6 +65,7 @@ def test_the_chosen_set_is_the_best_of_all_sets_under_plain_em(identify, model,
 
 def test_unlearned_languages_and_gibberish_score_low(identify):
     draw = random.Random(1)
+    # These texts are made up for the test.
     gibberish = " ".join("".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(40))
     texts = ["Сегодня хорошая погода, и мы идём гулять в парк", "今天天气很好我们一起去公园散步吧", gibberish]
     assert all(row["score"] < 0.2 and row["lang_pred"] != "und" for row in identify(texts))
