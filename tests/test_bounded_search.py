@@ -1,4 +1,7 @@
-"""Upper bounds and the segment index: they must lose nothing, and keep the work small."""
+"""Upper bounds and the segment index: they must lose nothing, and keep the work small.
+
+Street names and their misspellings are made up for the test.
+"""
 
 import random
 from itertools import product

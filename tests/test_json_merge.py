@@ -63,6 +63,7 @@ def test_random_documents_with_repeated_keys_and_misleading_strings(spark):
             return "{ " + ", ".join(f"{draw.choice(keys)}: {member}" for member in members) + "}"
         return f"[\n{' , '.join(members)} ]" if kind == "l" else draw.choice(scalars)
 
+    # The broken texts are made up for the test.
     texts = [None, "", "[1]", '{"a": 1} x', *(value(3, "o") for _ in range(120))]
     rows = [(n, rule.value, *pair) for n, pair in enumerate(pairwise(texts)) for rule in ConflictRule]
     frame = spark.createDataFrame(rows, ["n", "rule", "value", "key"])

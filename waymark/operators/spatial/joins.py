@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.execution import join_in_tiles, materialize, never_broadcast
+from waymark.execution import concurrently, join_in_tiles, materialize, never_broadcast, union_all
 from waymark.functions.boxes import point_box
 from waymark.operators.spatial.edges import ENDS, side_of
 
@@ -29,9 +29,12 @@ def join_boxes(
     as itself, and the smaller box of a pair looks for the larger one in the larger one's grid. Both
     inputs are read more than once, so they should be stored.
     """
-    return join_larger_boxes(left, right, on, boxes).unionByName(
-        join_larger_boxes(right, left, on, boxes[::-1], strictly=True)
+    halves = concurrently(
+        left.sparkSession,
+        lambda: join_larger_boxes(left, right, on, boxes),
+        lambda: join_larger_boxes(right, left, on, boxes[::-1], strictly=True),
     )
+    return union_all(halves)
 
 
 def join_larger_boxes(

@@ -62,10 +62,15 @@ def draw_zones(points: DataFrame, areas: DataFrame, outlines: DataFrame) -> Data
     zones, (borders, crossings) = concurrently(
         spark, lambda: materialize(_zone_sources(points, areas, outlines, cells)), cut_borders
     )
-    inner = _inner_sides(borders, crossings, interiors)
-    cut = undirected(rims).join(crossings.select("srid", "rim.*"), ["srid", *ENDS], "left_semi")
-    redrawn = materialize(union_all(rows.select("municipality_code") for rows in (cut, cells)).distinct())
-    outer = _outer_sides(undirected(rims.join(redrawn, "municipality_code")), crossings, cells, zones)
+
+    def share_rims() -> tuple[DataFrame, DataFrame]:
+        cut = undirected(rims).join(crossings.select("srid", "rim.*"), ["srid", *ENDS], "left_semi")
+        codes = materialize(union_all(rows.select("municipality_code") for rows in (cut, cells)).distinct())
+        return codes, _outer_sides(undirected(rims.join(codes, "municipality_code")), crossings, cells, zones)
+
+    inner, (redrawn, outer) = concurrently(
+        spark, lambda: materialize(_inner_sides(borders, crossings, interiors)), share_rims
+    )
     edges = reverse_edges(inner.union(outer), "NOT forward").drop("forward")
     drawn = dissolve(edges, ["area_code"]).select("area_code", "outline")
     whole = outlines.join(redrawn, "municipality_code", "left_anti")
