@@ -38,9 +38,9 @@ def test_a_dense_vocabulary_agrees_with_comparing_all_pairs(occurrences):
 
 @pytest.mark.parametrize(("parts", "crowd"), [(3, 1), (6, 50), (9, 10_000)])
 def test_anagrams_share_every_signature_but_only_edits_are_paired(occurrences, parts, crowd):
-    stem = "x" * 30
+    stem = "x" * 124
     words = {"".join(order) for letters in ("abcde", "abcdf", "abcd") for order in permutations(letters)}
-    words |= {stem[:place] + word + stem[place:] for word in words for place in (0, 13, 30)}
+    words |= {stem[:place] + word + stem[place:] for word in words for place in (0, 13, 124)}
     pairs = tuples_of(near_pairs(occurrences(words), parts, crowd), "a.word", "b.word")
     expected = [(a, b) for a in words for b in words if a < b and brute_force.one_edit_apart(a, b)]
     assert sorted(tuple(sorted(pair)) for pair in pairs) == sorted(expected)

@@ -22,13 +22,15 @@ from waymark.execution import (
     stored_step,
     union_all,
 )
-from waymark.functions.arrays import once
+from waymark.functions.arrays import let, once
 
 LETTER_RUN = r"[A-Za-z\u00C0-\u00FF]+"
 PARTS = 6
 # The words of a signature that more than this many share are split by where the edit would be.
 CROWD = 128
 STRETCHES = 16
+# Spark's edit distance takes time in the square of the length, so it is not asked about longer words.
+LONG_WORD = 128
 
 _SAME_LENGTH, _SHORTER, _LONGER = range(3)
 
@@ -96,13 +98,23 @@ def near_pairs(vocabulary: DataFrame, parts: int = PARTS, crowd: int = CROWD) ->
     keyed = signed.selectExpr("entry", "role", f"explode(if(count IS NULL, array(signature), {outside})) AS key")
     keyed = spread(keyed, "key")
     is_due = f"a.role < b.role OR a.role = {_SAME_LENGTH} AND a.entry.word < b.entry.word"
-    return (
+    is_long = f"octet_length(a.entry.word) > {LONG_WORD}"
+    pairs = (
         keyed.alias("a")
         .join(never_broadcast(keyed.alias("b")), "key")
-        .where(f"if({is_due}, levenshtein(a.entry.word, b.entry.word, 1) = 1, false)")
-        .selectExpr("a.entry AS a", "b.entry AS b")
+        .where(f"if({is_due}, {is_long} OR levenshtein(a.entry.word, b.entry.word, 1) = 1, false)")
+        .selectExpr("a.entry AS a", "b.entry AS b", f"{is_long} AS is_long")
         .distinct()
     )
+    is_near = once(F.expr(f"NOT is_long OR {_one_edit_apart('a.word', 'b.word')}"))
+    return pairs.withColumn("is_near", is_near).where("is_near").select("a", "b")
+
+
+def _one_edit_apart(shorter: str, longer: str) -> str:
+    """SQL that bisects for the common start of two different words, and compares what follows the edit."""
+    same = f"""aggregate(sequence(29, 0), 0, (size, bit) -> size + shiftleft(
+        int(left({shorter}, size + shiftleft(1, bit)) = left({longer}, size + shiftleft(1, bit))), bit))"""
+    return let(f"right({shorter}, rest) = right({longer}, rest)", rest=f"length({longer}) - {same} - 1")
 
 
 def _signatures(vocabulary: DataFrame, parts: int) -> DataFrame:
