@@ -92,8 +92,9 @@ def test_ids_are_unique_across_lanes_and_repeatable(spark):
     assert len({number for _, number in given if number > 5}) == 500
 
 
-@pytest.mark.parametrize("lowest", [0.8, 0.5, 0.45, 0.25, 0.0])
-def test_close_words_misses_no_pair(spark, rng, monkeypatch, lowest):
+@pytest.mark.parametrize(("lowest", "direct"), [(0.8, 0), (0.5, 0), (0.45, 0), (0.25, 0), (0.0, 0), (0.25, 10**6)])
+def test_close_words_misses_no_pair(spark, rng, monkeypatch, lowest, direct):
+    monkeypatch.setattr(joins, "DIRECT_PAIRS", direct)
     monkeypatch.setattr(joins, "ROWS_PER_TILE", 8)
     monkeypatch.setattr(joins, "MOST_LOOKUPS", 0)
     words = sorted([*random_words(rng, 150), *("ABCDEFG" * 3 + "é🙂AB"[:n] * 2 for n in range(5))])

@@ -25,6 +25,8 @@ from waymark.operators.matching.segments import filing_keys, probing_keys
 # A word is compared with all of a vocabulary that is smaller than the lookups it would need. The
 # lower the score that is sought, the more lookups that is: this many times (1 - score) cubed.
 MOST_LOOKUPS = 400
+# Comparing this many signatures in one task also costs less than building and probing an index.
+DIRECT_PAIRS = 1_000_000
 
 # Scores are compared to six decimals, so bounds leave this much room.
 _MARGIN = 1e-6
@@ -100,13 +102,21 @@ def word_candidates(probes: DataFrame, vocabulary: DataFrame, scope: str, lowest
 
     Words that are close by their edit score meet in a segment index. One that is close by its trigrams
     can lack only so many of the probe's, so one more than that are looked up, the rarest first. The
-    words with a very common key are dealt into lanes, which all get the probe.
+    words with a very common key are dealt into lanes, which all get the probe. A small scope needs no index.
     """
     floor = f"greatest(floor, {lowest}D)" if "floor" in probes.columns else f"{lowest}D"
-    shapes = vocabulary.groupBy(scope).agg(
-        F.expr(f"count(*) > {MOST_LOOKUPS * (1 - lowest) ** 3}D AS is_indexed"),
-        F.expr("collect_set(length(known_word)) AS sizes"),
+    probes = probes.selectExpr(scope, "word", f"{floor} AS floor")
+    lengths = vocabulary.selectExpr(scope, "length(known_word) AS size").union(probes.selectExpr(scope, "NULL"))
+    is_large = f"count(size) > {MOST_LOOKUPS * (1 - lowest) ** 3}D"
+    shapes = lengths.groupBy(scope).agg(
+        F.expr(f"{is_large} AND count(size) * count_if(size IS NULL) > {DIRECT_PAIRS} AS is_indexed"),
+        F.expr("collect_set(size) AS sizes"),
     )
+    shapes, indexed = materialize_counted(shapes, "is_indexed")
+    if not indexed:
+        known = spread(vocabulary, scope).withColumn("b", once(_word_profile("known_word")))
+        return spread(probes, scope).withColumn("a", once(_word_profile("word"))).join(never_broadcast(known), scope)
+
     index_share = _edit_share(f"{lowest}D")
     filed = F.concat(_trigram_keys("known_word"), F.expr(filing_keys("known_word", index_share)))
     postings = (
@@ -121,7 +131,7 @@ def word_candidates(probes: DataFrame, vocabulary: DataFrame, scope: str, lowest
     holders = postings.groupBy(scope, "key").agg(F.expr("count(*) AS holders"))
     rarity = Window.partitionBy(scope, "word", "is_trigram").orderBy("holders", "key")
     lookups = (
-        spread(probes.selectExpr(scope, "word", f"{floor} AS floor").join(shapes, scope), scope, "word")
+        spread(probes.join(shapes, scope), scope, "word")
         .select(scope, "word", "floor", _word_profile("word").alias("a"), F.posexplode_outer(sought))
         .selectExpr(scope, "word", "floor", "a", "pos = 1 AS is_trigram", "explode(col) AS key")
         .join(never_broadcast(holders), [scope, "key"], "left")
