@@ -12,13 +12,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import geometry, labels
-from tests.support import assert_same_rows, rows_of, tuples_of
+from tests.support import assert_same_rows, physical_plan, rows_of, scratch_tables, tuples_of
 from waymark import execution
 from waymark.functions.boxes import BOX_TYPE
 from waymark.operators import graph, ranking
 from waymark.operators.addresses import sample_addresses
 from waymark.operators.lineage import paths
 from waymark.operators.matching import joins, scoring
+from waymark.operators.matching.cascade import attach_results
+from waymark.operators.matching.keys import AREA, STREET
 from waymark.operators.matching.near_streets import index_streets, search_streets
 from waymark.operators.matching.settings import MatchSettings
 from waymark.operators.spatial import voronoi
@@ -170,6 +172,43 @@ def test_hot_and_missing_keys_are_shared_among_tasks(spark, set_option, monkeypa
         assert tasks.total() == total and max(tasks.values()) < total / 3
 
 
+def test_a_capitals_rows_get_their_results_in_many_tasks(spark, set_option, monkeypatch):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(execution, "ROWS_PER_LANE", 200)
+    rows = spark.range(0, 10_000, 1, 8).selectExpr(
+        "id",
+        "map(id, id) AS extra",
+        "if(id % 10 = 0, 'A' || id, 'A0') AS area_key",
+        "if(id % 5 = 0, 'S' || id, 'unknown') AS street_key",
+    )
+    results = {
+        level: spark.range(5_000).selectExpr(f"'{level.name[0]}' || id AS match_key", "id AS status")
+        for level in (AREA, STREET)
+    }
+    found = rows_of(attach_results(rows, results).withColumn("task", F.spark_partition_id()))
+
+    def status(key):
+        return int(key[1:]) if key != "unknown" and int(key[1:]) < 5_000 else None
+
+    assert sorted(row["id"] for row in found) == list(range(10_000))
+    assert all(row[f"{lv.prefix}_status"] == status(row[f"{lv.prefix}_key"]) for row in found for lv in results)
+    assert max(Counter(row["task"] for row in found).values()) < 10_000 / 3
+
+
+def test_a_bucketed_table_is_joined_where_it_lies(spark):
+    before = scratch_tables(spark)
+    rows = spark.range(100).selectExpr("struct(id % 50 AS number) AS key", "id")
+    stored = execution.materialize_bucketed(rows, "key", twice=F.col("id") * 2)
+    joined = stored.join(execution.never_broadcast(rows.where("id < 2").select("key")), "key")
+
+    assert physical_plan(joined).count("Exchange") == 1
+    assert tuples_of(joined, "id", "twice") == [(0, 0), (1, 2), (50, 100), (51, 102)]
+    assert not spark.catalog.listTables(pattern="waymark_step*")
+    execution.release(stored)
+    assert scratch_tables(spark) == before
+
+
 def test_a_border_that_spans_many_blocks(spark, rng):
     side = 7_000.0
     land = {(i, j) for i, j in product(range(24), repeat=2) if rng.random() < 0.7}

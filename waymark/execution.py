@@ -1,6 +1,7 @@
 """Helpers that decide where a job cuts its lineage and how its work is spread over tasks."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -25,6 +26,9 @@ ROWS_PER_BLOCK = 200_000
 BROADCAST_ROWS = 500_000
 HOT_KEYS = 10_000
 ROWS_PER_TILE = 500
+ROWS_PER_LANE = 20_000
+# The share of rows that is counted to tell which keys need several lanes.
+LANE_SAMPLE = 0.01
 
 _stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -45,6 +49,29 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_bucketed(frame: DataFrame, key: str, **derived: Column) -> DataFrame:
+    """Materialize ``frame`` in buckets of ``key``, so that no later join on that key shuffles it again.
+
+    There is a bucket for each split of the input or each shuffle partition, whichever are more. The
+    ``derived`` columns are added once the rows are in their buckets, and so are never shuffled.
+    """
+    spark, setting = frame.sparkSession, frame.sparkSession.conf.get
+    path, table = scratch_path(spark, "step"), f"waymark_step_{uuid.uuid4().hex}"
+    initial = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    wanted = max(frame.rdd.getNumPartitions(), int(setting("spark.sql.shuffle.partitions")), int(initial or 1))
+    buckets = min(wanted, int(setting("spark.sql.sources.bucketing.maxBuckets")))
+    dealt = frame.repartition(buckets, key).select("*", *(column.alias(name) for name, column in derived.items()))
+    with shuffles_dropped(spark):
+        dealt.write.bucketBy(buckets, key).saveAsTable(table, format="parquet", path=path)
+    try:
+        stored = spark.table(table).select("*")
+    finally:
+        # Only the catalog can describe buckets. The frame now knows them, and the files outlast the entry.
+        spark.sql(f"DROP TABLE {table}")
+    _stored_at[stored] = path
+    return stored
+
+
 def release(*frames: DataFrame) -> None:
     """Free the tables that ``materialize`` returned as these frames; other frames are ignored."""
     for frame in frames:
@@ -132,6 +159,32 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     return rows.join(hot, key).unionByName(shuffled)
 
 
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Up to ``HOT_KEYS`` values of ``key`` with too many rows for one task, and the ``_lanes`` that each needs.
+
+    Sizes are estimated from a sample. They only decide where rows go, and any key listed has several rows.
+    """
+    sizes = rows.select(key).sample(LANE_SAMPLE, seed=0).groupBy(key).count()
+    lanes = sizes.select(key, F.ceil(F.col("count") / max(LANE_SAMPLE * ROWS_PER_LANE, 1)).alias("_lanes"))
+    return lanes.where("_lanes > 1").orderBy(F.desc("_lanes"), key).limit(HOT_KEYS)
+
+
+def in_lanes(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Add each row's ``_lane``, which is 0 unless its key is one of the ``hot_keys`` and has ``_lanes``."""
+    # A lane depends on the row alone, so that a repeated task deals alike.
+    content = F.hash(F.struct("*").cast("string"))
+    lane = F.when(F.col("_lanes").isNull(), 0).otherwise(F.pmod(content, F.col("_lanes")))
+    sized = rows.join(F.broadcast(hot.toDF("_hot", "_lanes")), F.col(key) == F.col("_hot"), "left")
+    return sized.withColumn("_lane", lane).drop("_hot")
+
+
+def look_up_in_lanes(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """A left join in which each lane of the stored ``hot_keys`` gets its own copy of the table's row."""
+    copies = table.join(F.broadcast(hot.toDF(key, "_lanes")), key, "left")
+    copies = copies.selectExpr("* EXCEPT (_lanes)", "explode(sequence(0, coalesce(_lanes, 1) - 1)) AS _lane")
+    return in_lanes(rows, key, hot).join(never_broadcast(copies), [key, "_lane"], "left").drop("_lanes", "_lane")
+
+
 def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join for keys that have many rows on both sides. Both tables are read twice.
 
