@@ -7,11 +7,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.support import rows_of, tuples_of
+from waymark import execution
+from waymark.llm import substring_dedup
 from waymark.llm.recompression import anchored_stretches, recompress
 from waymark.llm.substring_dedup import remove_repeated_passages
+from waymark.llm.symbol_rounds import high_symbols
 
 
 def patchwork(seed, vocabulary, count=40):
@@ -65,6 +69,50 @@ def test_removal_equals_comparing_every_window(documents, vocabulary, window):
     assert tuples_of(found, "doc_id", "kept_text") == list(enumerate(expected))
 
 
+def test_spark_rounds_give_equal_passages_the_same_interior_symbols(spark):
+    draw = random.Random(5)
+    passage = draw.choices(range(1, 6), k=2_000)
+    # None is a gap between symbols.
+    sequences = [[7, 8, *passage, 9], [*passage[:40], 6, *passage], [*[0] * 30, None, *[0] * 30, None, 0]]
+    rows = [(d, at, at + 1, name) for d, own in enumerate(sequences) for at, name in enumerate(own) if name is not None]
+    symbols = rows_of(high_symbols(spark.createDataFrame(rows, "document int, start int, end int, name long")))
+
+    spelled = {}
+    for symbol in symbols:
+        parts = sequences[symbol["document"]][symbol["start"] : symbol["end"]]
+        assert spelled.setdefault(symbol["name"], parts) == parts
+    assert sorted((s["start"], s["end"]) for s in symbols if s["document"] == 2) == [(0, 30), (31, 61)]
+    interior = {s["name"] for s in symbols if s["document"] == 0 and 400 < s["start"] and s["end"] < 1_600}
+    assert interior <= {s["name"] for s in symbols if s["document"] == 1}
+    assert max(len(spelled[name]) for name in interior) > 30
+
+
+def test_a_long_copy_leaves_few_windows_to_compare(documents, monkeypatch):
+    compare, compared = substring_dedup._repeated_windows, []
+
+    def counting(stretches, *arguments):
+        compared.extend(end - start for start, end in tuples_of(stretches, "start", "end"))
+        return compare(stretches, *arguments)
+
+    monkeypatch.setattr(substring_dedup, "_repeated_windows", counting)
+    passage = " ".join(map(str, range(20_000)))
+    found = remove_repeated_passages(documents([f"a b {passage} c", f"d {passage} e f"]))
+    assert tuples_of(found, "doc_id", "n_removed") == [(0, 0), (1, 20_000)]
+    assert sum(compared) < 1_000
+
+
+def test_colliding_names_in_many_lanes_change_nothing(documents, monkeypatch):
+    def colliding(stretches):
+        return high_symbols(stretches).withColumn("name", F.col("name") % 3)
+
+    monkeypatch.setattr(substring_dedup, "high_symbols", colliding)
+    monkeypatch.setattr(execution, "LANE_SAMPLE", 0.5)
+    monkeypatch.setattr(execution, "ROWS_PER_LANE", 2)
+    texts = patchwork(11, 50, count=60) * 2
+    expected = [" ".join(kept) for kept in brute_force.without_repeats(texts, 20)]
+    assert tuples_of(remove_repeated_passages(documents(texts)), "doc_id", "kept_text") == list(enumerate(expected))
+
+
 def test_odd_rows(documents):
     long = " ".join(map(str, range(100_000)))
     rows = [

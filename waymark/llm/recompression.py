@@ -1,4 +1,4 @@
-"""Recompression of word sequences, to give equal windows of words the same anchor.
+"""The first rounds of recompression, on words, which give equal windows of words the same anchor.
 
 Rounds alternate (Jez, "Recompression: a simple and powerful technique for word equations", 2016):
 each run of equal symbols becomes one symbol, and then each pair of a "left" and a "right" symbol
@@ -19,7 +19,7 @@ import pyarrow as pa
 
 from waymark.llm.batches import lists, owners_of, split_words, structs
 
-STRETCHES_TYPE = "array<struct<anchor: bigint, start: int, windows: int>>"
+STRETCHES_TYPE = "array<struct<anchor: bigint, start: int, windows: int, checksum: smallint>>"
 
 # Longer anchors would rarely fit in a window with their context; shorter ones meet by chance.
 WINDOW_PER_ANCHOR = 5
@@ -43,8 +43,8 @@ class Symbols(NamedTuple):
 def anchored_stretches(texts: pa.Array, window: int) -> pa.Array:
     """Cut each text's windows into stretches: consecutive ones that share an anchor symbol.
 
-    A stretch has the ``anchor``'s name, the ``start`` of its first window and its number of
-    ``windows``. Every window belongs to exactly one stretch.
+    A stretch has the ``anchor``'s name, the ``start`` of its first window, its number of
+    ``windows`` and a ``checksum`` of their words. Every window belongs to exactly one stretch.
     """
     words, bounds = split_words(texts)
     encoded = words.dictionary_encode()
@@ -56,11 +56,13 @@ def anchored_stretches(texts: pa.Array, window: int) -> pa.Array:
     starts = np.flatnonzero(np.arange(len(names)) + window <= bounds[1:][owners])
     symbol, anchor = _window_anchors(names, window) if len(starts) else (starts, names)
     opens = np.flatnonzero(np.diff(symbol[starts], prepend=-1) | (np.diff(starts, prepend=-2) > 1))
-    first = starts[opens]
+    first, windows = starts[opens], np.diff(opens, append=len(starts))
+    totals = np.concatenate(([np.uint64(0)], np.cumsum(names)))
     stretches = structs(
         anchor=anchor[first].view(np.int64),
         start=(first - bounds[owners[first]]).astype(np.int32),
-        windows=np.diff(opens, append=len(starts)).astype(np.int32),
+        windows=windows.astype(np.int32),
+        checksum=(totals[first + windows + window - 1] - totals[first]).astype(np.int16),
     )
     return lists(owners[first], len(texts), stretches)
 

@@ -1,16 +1,16 @@
-"""Remove every passage that has occurred earlier in the corpus.
+"""Remove every passage that has occurred earlier in the corpus, by recompression.
 
-Recompression cuts each document's windows into stretches that share an anchor symbol, and equal
-windows have equal anchors. Three aggregations then find the first occurrence of every window, each
-on fewer rows than the one before:
+Every step works on *spans*, the windows ``start:end`` of a document, and on fewer than the one before:
 
-1. A stretch whose anchor occurs once holds nothing repeated.
-2. The others are compared word for word. All but the first of equal ones are wholly repeated.
-3. Windows are compared one by one only where different stretches share an anchor, which happens at
-   the ends of repeats.
+1. The first rounds cut the windows into stretches that share an anchor symbol. Equal windows have equal
+   anchors, so a stretch whose anchor occurs once holds nothing repeated.
+2. Spark rounds name runs and pairs of the other stretches, up to symbols of hundreds of words. A shared
+   symbol reveals a long repeat, and only the highest one at each place is verified.
+3. No window occurs first inside such a copy, so copies are set aside. Windows are compared one by one only
+   where anchors are shared even then: at the ends of long repeats, and in short ones.
 
-Names only propose: whatever is removed has been verified on the words themselves. First
-occurrences are minima, so the copies of a very common passage are reduced before any shuffle.
+Names only propose: whatever is removed has been verified on the words themselves. The texts are shuffled
+once, into buckets that all steps share, and the occurrences of a very common name are dealt into lanes.
 """
 
 from functools import partial
@@ -18,22 +18,27 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.execution import (
-    join_groups,
+    hot_keys,
+    in_lanes,
     materialize,
-    materialize_counted,
+    materialize_bucketed,
     never_broadcast,
     stored_step,
     union_all,
 )
+from waymark.functions.arrays import let
 from waymark.llm import batches
-from waymark.llm.columns import document_key, packed, text_or_empty, unpacked, words
+from waymark.llm.columns import document_key, packed, unpacked, words
 from waymark.llm.recompression import STRETCHES_TYPE, anchored_stretches
+from waymark.llm.symbol_rounds import SPAN, high_symbols
 
 WINDOW = 20
+# Spans that start within so many words are cut from one excerpt, lest a row hold many times its text.
+WORDS_PER_EXCERPT = 256
 
 _CUT_TYPE = """struct<n_words: bigint, n_removed: bigint, kept_text: string,
     removed: array<struct<start: bigint, end: bigint>>>"""
@@ -52,70 +57,89 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    texts = documents.select(document_key().alias("document"), text_or_empty().alias("text"))
-    marks = never_broadcast(_mark_repeats(texts, window))
-    marked = packed(documents, document=document_key()).join(marks, "document", "left")
+    parse = batches.text_function(partial(anchored_stretches, window=window), STRETCHES_TYPE)
+    corpus = materialize_bucketed(packed(documents, document=document_key()), "document", stretches=parse("row.text"))
+    marked = corpus.join(never_broadcast(_mark_repeats(corpus, window)), "document", "left")
     cut = batches.text_function(partial(_cut, window=window), _CUT_TYPE)("row.text", "marks")
     names = "n_words", "n_removed", "kept_text", "removed"
     return unpacked(marked, **{name: cut[name] for name in names})
 
 
 @stored_step
-def _mark_repeats(texts: DataFrame, window: int) -> DataFrame:
-    """Ranges of windows by document. A window is repeated if the signs of its ranges add up to 1."""
-    suspects = _shared_stretches(texts, window)
-    variants, count = materialize_counted(_distinct_stretches(texts, suspects, window))
-    rivals = materialize(variants.groupBy("anchor").agg(F.expr("count(*) n"), F.min("first")))
-    rivals = rivals.toDF("anchor", "n", "only")
+def _mark_repeats(corpus: DataFrame, window: int) -> DataFrame:
+    """Each document's ``marks``: spans, which may overlap, of all its windows that have occurred earlier."""
+    stretches = corpus.select("document", F.inline("stretches"))
+    suspects = _shared(stretches.selectExpr("document", "start", "windows", "anchor", "checksum"), "anchor")
+    suspects = materialize(suspects).withColumn("end", F.expr("start + windows"))
+    copies = _long_copies(suspects.withColumn("name", F.xxhash64("anchor", "windows", "checksum")), corpus, window)
 
-    contested = join_groups(variants, rivals.where("n > 1").drop("only"), "anchor", "n", count)
-    suspected = suspects.select("document", F.inline("stretches")).drop("anchor")
-    cleared = union_all([rivals.where("n = 1").select("only.*"), _first_windows(contested, window)])
-    marks = union_all([suspected.selectExpr("*", "1 sign"), cleared.selectExpr("*", "-1 sign")])
-    return marks.groupBy("document").agg(F.expr("collect_list(struct(start, windows, sign)) marks"))
+    outside = _outermost(union_all([copies, suspects.select(*SPAN, "anchor")])).where("anchor IS NOT NULL")
+    singles = _repeated_windows(_shared(materialize(outside), "anchor"), corpus, window)
+    return copies.union(singles).groupBy("document").agg(F.expr("collect_list(struct(start, end)) AS marks"))
 
 
 @stored_step
-def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
-    """Each document's stretches whose anchor occurs more than once in the corpus."""
-    parse = batches.text_function(partial(anchored_stretches, window=window), STRETCHES_TYPE)
-    parsed = texts.select("document", parse("text").alias("stretches"))
-    stretches, count = materialize_counted(parsed.select("document", F.inline_outer("stretches")))
-    stretches = stretches.where("anchor IS NOT NULL")
-    shared = materialize(stretches.groupBy("anchor").count().where("count > 1"))
-    suspects = join_groups(stretches, shared, "anchor", "count", count).groupBy("document")
-    return suspects.agg(F.expr("sort_array(collect_set(struct(start, windows, anchor))) stretches"))
-
-
-def _distinct_stretches(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
-    """The ``wording`` of every different suspected stretch, and where it ``first`` occurs."""
-    split = texts.join(never_broadcast(suspects), "document").withColumn("words", words("text"))
-    spelled = f"""transform(stretches, s -> struct(s.anchor, s.start, s.windows,
-        array_join(slice(words, s.start + 1, s.windows + {window - 1}), ' ') AS wording))"""
-    # Binding the words to a lambda's argument keeps Spark from splitting again for each stretch.
-    spelled = split.selectExpr("document", f"inline(transform(array(words), words -> {spelled})[0])")
-    first = F.expr("min(struct(document, start, windows)) first")
-    return spelled.groupBy("anchor", "wording").agg(first)
-
-
-def _first_windows(stretches: DataFrame, window: int) -> DataFrame:
-    """The first occurrence of every different window in the stretches."""
-    windows = stretches.selectExpr("anchor", "first", "split(wording, ' ') words").selectExpr(
-        "*", f"explode(sequence(0, size(words) - {window})) shift"
+def _long_copies(stretches: DataFrame, corpus: DataFrame, window: int) -> DataFrame:
+    """The spans of the highest symbols that have occurred earlier with the same words."""
+    symbols = high_symbols(stretches)
+    first = F.min(F.struct(*SPAN)).over(Window.partitionBy("name", "_lane"))
+    traced = in_lanes(symbols, "name", hot_keys(symbols, "name")).select(*SPAN, first.alias("first"))
+    later = _outermost(traced.where(F.struct(*SPAN) != F.col("first")))
+    return _repeated(later.select(F.inline(F.array(F.struct(*SPAN), "first"))), corpus, window)
+
+
+def _repeated_windows(stretches: DataFrame, corpus: DataFrame, window: int) -> DataFrame:
+    """A span for each window of the stretches that equals an earlier one of them."""
+    names = f"posexplode(transform(sequence(1, end - start), place -> xxhash64(slice(words, place, {window}))))"
+    named = _spelled(stretches, corpus, window).selectExpr("document", "start", names)
+    windows = materialize(named.selectExpr("document", "start + pos AS start", "col AS name"))
+    return _repeated(_shared(windows, "name").selectExpr("document", "start", "start + 1 AS end"), corpus, window)
+
+
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored table whose ``key`` another row has too."""
+    namesakes = F.count("*").over(Window.partitionBy(key, "_lane"))
+    counted = in_lanes(rows, key, hot_keys(rows, key)).withColumn("namesakes", namesakes)
+    return counted.where("namesakes > 1 OR _lanes > 1").select(rows.columns)
+
+
+def _outermost(spans: DataFrame) -> DataFrame:
+    """The distinct spans that lie inside no other."""
+    earlier = Window.partitionBy("document").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    return spans.withColumn("reach", F.max("end").over(earlier)).where("end > coalesce(reach, 0)").drop("reach")
+
+
+def _repeated(spans: DataFrame, corpus: DataFrame, window: int) -> DataFrame:
+    """The spans that equal an earlier one word for word. Copies are reduced before their words are shuffled."""
+    spans = materialize(spans)
+    wordings = _spelled(spans, corpus, window).groupBy(F.array_join("words", " "))
+    firsts = wordings.agg(F.min(F.struct(*SPAN)).alias("first")).select("first.*")
+    return spans.join(never_broadcast(firsts), SPAN, "left_anti")
+
+
+def _spelled(spans: DataFrame, corpus: DataFrame, window: int) -> DataFrame:
+    """Each distinct span with the ``words`` that its windows cover."""
+    near = spans.select(SPAN).repartition("document").groupBy("document", F.expr(f"start DIV {WORDS_PER_EXCERPT}"))
+    lots = near.agg(F.expr("struct(min(start) AS low, max(end) AS high, collect_set(struct(start, end)) AS spans) lot"))
+    wanted = lots.groupBy("document").agg(F.collect_list("lot").alias("lots"))
+    excerpt = f"struct(lot.low, lot.spans, slice(split, lot.low + 1, lot.high - lot.low + {window - 1}) AS excerpt)"
+    return (
+        corpus.join(never_broadcast(wanted), "document")
+        .select("document", "lots", words(F.col("row.text")).alias("words"))
+        .selectExpr("document", f"inline_outer({let(f'transform(lots, lot -> {excerpt})', split='words')})")
+        .selectExpr("document", "low", "excerpt", "inline(spans)")
+        .selectExpr(*SPAN, f"slice(excerpt, start - low + 1, end - start + {window - 1}) AS words")
     )
-    wording = F.expr(f"array_join(slice(words, shift + 1, {window}), ' ')")
-    first = F.expr("min(struct(first.document, first.start + shift AS start)) first")
-    return windows.groupBy("anchor", wording).agg(first).selectExpr("first.*", "1 windows")
 
 
 def _cut(texts: pa.Array, marks: pa.Array, window: int) -> pa.Array:
     all_words, bounds = batches.split_words(texts)
-    start, windows, sign = (field.to_numpy() for field in marks.flatten().flatten())
-    start = start + np.repeat(bounds[:-1], marks.value_lengths().fill_null(0).to_numpy())
-    repeated = np.flatnonzero(_cover(start, start + windows, sign, len(all_words)))
+    origins = np.repeat(bounds[:-1], marks.value_lengths().fill_null(0).to_numpy())
+    start, end = (origins + field.to_numpy() for field in marks.flatten().flatten())
+    repeated = np.flatnonzero(_cover(start, end, len(all_words)))
 
     starts, ends = batches.merged_ranges(repeated, repeated + window)
-    kept = ~_cover(starts, ends, np.ones(len(starts)), len(all_words))
+    kept = ~_cover(starts, ends, len(all_words))
     kept_bounds = batches.bounds_of(kept)[bounds]
     kept_words = pa.ListArray.from_arrays(pa.array(kept_bounds, pa.int32()), all_words.filter(kept))
     owners = np.searchsorted(bounds, starts, "right") - 1
@@ -128,7 +152,7 @@ def _cut(texts: pa.Array, marks: pa.Array, window: int) -> pa.Array:
     )
 
 
-def _cover(starts: np.ndarray, ends: np.ndarray, signs: np.ndarray, size: int) -> np.ndarray:
-    """Whether the signs of the ranges that hold each place add up to more than zero."""
-    steps = np.bincount(starts, signs, size + 1) - np.bincount(ends, signs, size + 1)
+def _cover(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Whether any of the ranges holds each place."""
+    steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
     return np.cumsum(steps[:-1]) > 0
