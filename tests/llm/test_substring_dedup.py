@@ -88,13 +88,13 @@ def test_spark_rounds_give_equal_passages_the_same_interior_symbols(spark):
 
 
 def test_a_long_copy_leaves_few_windows_to_compare(documents, monkeypatch):
-    compare, compared = substring_dedup._repeated_windows, []
+    compare, compared = substring_dedup._first_windows, []
 
-    def counting(stretches, *arguments):
-        compared.extend(end - start for start, end in tuples_of(stretches, "start", "end"))
-        return compare(stretches, *arguments)
+    def counting(variants, window):
+        compared.extend(end - start for start, end in tuples_of(variants, "first.start", "first.end"))
+        return compare(variants, window)
 
-    monkeypatch.setattr(substring_dedup, "_repeated_windows", counting)
+    monkeypatch.setattr(substring_dedup, "_first_windows", counting)
     passage = " ".join(map(str, range(20_000)))
     found = remove_repeated_passages(documents([f"a b {passage} c", f"d {passage} e f"]))
     assert tuples_of(found, "doc_id", "n_removed") == [(0, 0), (1, 20_000)]

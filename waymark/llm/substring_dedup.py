@@ -6,8 +6,9 @@ Every step works on *spans*, the windows ``start:end`` of a document, and on few
    anchors, so a stretch whose anchor occurs once holds nothing repeated.
 2. Spark rounds name runs and pairs of the other stretches, up to symbols of hundreds of words. A shared
    symbol reveals a long repeat, and only the highest one at each place is verified.
-3. No window occurs first inside such a copy, so copies are set aside. Windows are compared one by one only
-   where anchors are shared even then: at the ends of long repeats, and in short ones.
+3. No window occurs first inside such a copy, so copies are set aside. The stretches that share an anchor
+   even then are compared word for word, and all but the first of equal ones are wholly repeated.
+4. Windows are compared one by one only where different stretches share an anchor, as at the ends of repeats.
 
 Names only propose: whatever is removed has been verified on the words themselves. The texts are shuffled
 once, into buckets that all steps share, and the occurrences of a very common name are dealt into lanes.
@@ -57,8 +58,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    parse = batches.text_function(partial(anchored_stretches, window=window), STRETCHES_TYPE)
-    corpus = materialize_bucketed(packed(documents, document=document_key()), "document", stretches=parse("row.text"))
+    corpus = materialize_bucketed(packed(documents, document=document_key()), "document")
     marked = corpus.join(never_broadcast(_mark_repeats(corpus, window)), "document", "left")
     cut = batches.text_function(partial(_cut, window=window), _CUT_TYPE)("row.text", "marks")
     names = "n_words", "n_removed", "kept_text", "removed"
@@ -67,15 +67,29 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
 
 @stored_step
 def _mark_repeats(corpus: DataFrame, window: int) -> DataFrame:
-    """Each document's ``marks``: spans, which may overlap, of all its windows that have occurred earlier."""
-    stretches = corpus.select("document", F.inline("stretches"))
-    suspects = _shared(stretches.selectExpr("document", "start", "windows", "anchor", "checksum"), "anchor")
-    suspects = materialize(suspects).withColumn("end", F.expr("start + windows"))
-    copies = _long_copies(suspects.withColumn("name", F.xxhash64("anchor", "windows", "checksum")), corpus, window)
+    """Signed spans by document. A window is repeated if the signs of its spans add up to more than 0."""
+    suspects = _copies_and_rivals(corpus, window)
+    cleared = _first_windows(_variants(suspects.where("anchor IS NOT NULL"), corpus, window), window)
+    marks = suspects.selectExpr(*SPAN, "1 AS sign").union(cleared.selectExpr(*SPAN, "-1"))
+    return marks.groupBy("document").agg(F.expr("collect_list(struct(start, end, sign)) AS marks"))
+
 
-    outside = _outermost(union_all([copies, suspects.select(*SPAN, "anchor")])).where("anchor IS NOT NULL")
-    singles = _repeated_windows(_shared(materialize(outside), "anchor"), corpus, window)
-    return copies.union(singles).groupBy("document").agg(F.expr("collect_list(struct(start, end)) AS marks"))
+@stored_step
+def _copies_and_rivals(corpus: DataFrame, window: int) -> DataFrame:
+    """The long copies, and the stretches outside them that still share their ``anchor``."""
+    stretches = _shared_stretches(corpus, window).withColumn("end", F.expr("start + windows"))
+    copies = _long_copies(stretches.withColumn("name", F.xxhash64("anchor", "windows", "checksum")), corpus, window)
+    outside = _outermost(union_all([copies, stretches.select(*SPAN, "anchor")])).where("anchor IS NOT NULL")
+    return union_all([copies, _sharing_anchors(materialize(outside))])
+
+
+@stored_step
+def _shared_stretches(corpus: DataFrame, window: int) -> DataFrame:
+    """The stretches whose anchor occurs more than once in the corpus."""
+    parse = batches.text_function(partial(anchored_stretches, window=window), STRETCHES_TYPE)
+    parsed = corpus.select("document", parse("row.text").alias("stretches"))
+    stretches = materialize(parsed.select("document", F.inline_outer("stretches")))
+    return _sharing_anchors(stretches.where("anchor IS NOT NULL"))
 
 
 @stored_step
@@ -85,22 +99,15 @@ def _long_copies(stretches: DataFrame, corpus: DataFrame, window: int) -> DataFr
     first = F.min(F.struct(*SPAN)).over(Window.partitionBy("name", "_lane"))
     traced = in_lanes(symbols, "name", hot_keys(symbols, "name")).select(*SPAN, first.alias("first"))
     later = _outermost(traced.where(F.struct(*SPAN) != F.col("first")))
-    return _repeated(later.select(F.inline(F.array(F.struct(*SPAN), "first"))), corpus, window)
-
-
-def _repeated_windows(stretches: DataFrame, corpus: DataFrame, window: int) -> DataFrame:
-    """A span for each window of the stretches that equals an earlier one of them."""
-    names = f"posexplode(transform(sequence(1, end - start), place -> xxhash64(slice(words, place, {window}))))"
-    named = _spelled(stretches, corpus, window).selectExpr("document", "start", names)
-    windows = materialize(named.selectExpr("document", "start + pos AS start", "col AS name"))
-    return _repeated(_shared(windows, "name").selectExpr("document", "start", "start + 1 AS end"), corpus, window)
+    spans = materialize(later.select(F.inline(F.array(F.struct(*SPAN), "first"))))
+    return spans.join(never_broadcast(_variants(spans, corpus, window).select("first.*")), SPAN, "left_anti")
 
 
-def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """The rows of a stored table whose ``key`` another row has too."""
-    namesakes = F.count("*").over(Window.partitionBy(key, "_lane"))
-    counted = in_lanes(rows, key, hot_keys(rows, key)).withColumn("namesakes", namesakes)
-    return counted.where("namesakes > 1 OR _lanes > 1").select(rows.columns)
+def _sharing_anchors(stretches: DataFrame) -> DataFrame:
+    """Those of the stored stretches whose anchor another one has too."""
+    rivals = F.count("*").over(Window.partitionBy("anchor", "_lane"))
+    counted = in_lanes(stretches, "anchor", hot_keys(stretches, "anchor")).withColumn("rivals", rivals)
+    return counted.where("rivals > 1 OR _lanes > 1").select(stretches.columns)
 
 
 def _outermost(spans: DataFrame) -> DataFrame:
@@ -109,37 +116,55 @@ def _outermost(spans: DataFrame) -> DataFrame:
     return spans.withColumn("reach", F.max("end").over(earlier)).where("end > coalesce(reach, 0)").drop("reach")
 
 
-def _repeated(spans: DataFrame, corpus: DataFrame, window: int) -> DataFrame:
-    """The spans that equal an earlier one word for word. Copies are reduced before their words are shuffled."""
-    spans = materialize(spans)
-    wordings = _spelled(spans, corpus, window).groupBy(F.array_join("words", " "))
-    firsts = wordings.agg(F.min(F.struct(*SPAN)).alias("first")).select("first.*")
-    return spans.join(never_broadcast(firsts), SPAN, "left_anti")
-
-
-def _spelled(spans: DataFrame, corpus: DataFrame, window: int) -> DataFrame:
-    """Each distinct span with the ``words`` that its windows cover."""
-    near = spans.select(SPAN).repartition("document").groupBy("document", F.expr(f"start DIV {WORDS_PER_EXCERPT}"))
-    lots = near.agg(F.expr("struct(min(start) AS low, max(end) AS high, collect_set(struct(start, end)) AS spans) lot"))
+def _variants(spans: DataFrame, corpus: DataFrame, window: int) -> DataFrame:
+    """Every different ``wording`` of the spans, with their further columns and the ``first`` span that has it."""
+    further = spans.drop(*SPAN).columns
+    near = spans.repartition("document").groupBy("document", F.expr(f"start DIV {WORDS_PER_EXCERPT}"))
+    members = F.collect_list(F.struct("start", "end", *further)).alias("spans")
+    lots = near.agg(F.struct(F.min("start").alias("low"), F.max("end").alias("high"), members).alias("lot"))
     wanted = lots.groupBy("document").agg(F.collect_list("lot").alias("lots"))
     excerpt = f"struct(lot.low, lot.spans, slice(split, lot.low + 1, lot.high - lot.low + {window - 1}) AS excerpt)"
+    wording = F.expr(f"concat_ws(' ', slice(excerpt, start - low + 1, end - start + {window - 1})) AS wording")
     return (
         corpus.join(never_broadcast(wanted), "document")
         .select("document", "lots", words(F.col("row.text")).alias("words"))
         .selectExpr("document", f"inline_outer({let(f'transform(lots, lot -> {excerpt})', split='words')})")
         .selectExpr("document", "low", "excerpt", "inline(spans)")
-        .selectExpr(*SPAN, f"slice(excerpt, start - low + 1, end - start + {window - 1}) AS words")
+        .groupBy(*further, wording)
+        .agg(F.min(F.struct(*SPAN)).alias("first"))
     )
 
 
+def _first_windows(variants: DataFrame, window: int) -> DataFrame:
+    """Spans that hold just the first occurrence of every different window in the variants of stretches.
+
+    An anchor's windows are compared in the task where its variants meet. Only a hot anchor's are shuffled.
+    """
+
+    def firsts(rivals: DataFrame) -> DataFrame:
+        step = "if(is_alone, first.end - first.start, 1) AS step"
+        pieces = rivals.selectExpr("anchor", "first", step, "split(wording, ' ') AS words").selectExpr(
+            "*", "explode(sequence(first.start, first.end - step)) AS start"
+        )
+        wording = F.expr(f"concat_ws(' ', slice(words, start - first.start + 1, {window}))")
+        earliest = F.expr("min(struct(first.document, start, start + step AS end)) AS earliest")
+        return pieces.groupBy("anchor", wording).agg(earliest).select("earliest.*")
+
+    variants = materialize(variants)
+    hot = F.broadcast(materialize(hot_keys(variants, "anchor")))
+    is_alone = F.count("*").over(Window.partitionBy("anchor")) == 1
+    usual = variants.join(hot, "anchor", "left_anti").withColumn("is_alone", is_alone)
+    return firsts(usual).union(firsts(variants.join(hot, "anchor", "left_semi").withColumn("is_alone", F.lit(False))))
+
+
 def _cut(texts: pa.Array, marks: pa.Array, window: int) -> pa.Array:
     all_words, bounds = batches.split_words(texts)
     origins = np.repeat(bounds[:-1], marks.value_lengths().fill_null(0).to_numpy())
-    start, end = (origins + field.to_numpy() for field in marks.flatten().flatten())
-    repeated = np.flatnonzero(_cover(start, end, len(all_words)))
+    start, end, sign = (field.to_numpy() for field in marks.flatten().flatten())
+    repeated = np.flatnonzero(_cover(origins + start, origins + end, sign, len(all_words)))
 
     starts, ends = batches.merged_ranges(repeated, repeated + window)
-    kept = ~_cover(starts, ends, len(all_words))
+    kept = ~_cover(starts, ends, np.ones(len(starts)), len(all_words))
     kept_bounds = batches.bounds_of(kept)[bounds]
     kept_words = pa.ListArray.from_arrays(pa.array(kept_bounds, pa.int32()), all_words.filter(kept))
     owners = np.searchsorted(bounds, starts, "right") - 1
@@ -152,7 +177,7 @@ def _cut(texts: pa.Array, marks: pa.Array, window: int) -> pa.Array:
     )
 
 
-def _cover(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Whether any of the ranges holds each place."""
-    steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+def _cover(starts: np.ndarray, ends: np.ndarray, signs: np.ndarray, size: int) -> np.ndarray:
+    """Whether the signs of the ranges that hold each place add up to more than zero."""
+    steps = np.bincount(starts, signs, size + 1) - np.bincount(ends, signs, size + 1)
     return np.cumsum(steps[:-1]) > 0

@@ -1,8 +1,8 @@
 """The later rounds of recompression, as Spark jobs on one row per symbol.
 
 A symbol has a ``name`` and stands for the windows ``start:end`` of a ``document``. Each round names the
-runs of equal symbols and then the pairs of a "left" and a "right" one. A name is a hash of its parts and
-decides the symbol's side, so equal passages get the same interior symbols throughout the corpus.
+runs of equal symbols and then, a few times over, the pairs of a "left" and a "right" one. A name is a hash of its
+parts and decides the symbol's side, so equal passages get the same interior symbols throughout the corpus.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,19 +12,20 @@ from waymark.execution import materialize, spread, union_all
 
 SPAN = ["document", "start", "end"]
 
-# The rounds of a tier share one shuffle, and make symbols about three times as long.
-ROUNDS_PER_TIER = 4
-# After three tiers a symbol is about ten times as long as a window, and a longer repeat is a few symbols.
-TIERS = 3
+# A pairing merges half the symbols. A round's pairings share one shuffle, and make symbols three times as long.
+PAIRINGS_PER_ROUND = 4
+# By then a symbol stands for some thirty of the first ones, and a still longer repeat is a few symbols.
+ROUNDS = 3
 
 
-def high_symbols(symbols: DataFrame, tiers: int = TIERS) -> DataFrame:
-    """The new symbols that each tier of rounds leaves. Symbols with a gap between them are never merged."""
+def high_symbols(symbols: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """The new symbols that each round leaves. Symbols with a gap between them are never merged."""
     made = []
-    for tier in range(tiers):
-        symbols = spread(symbols.select(*SPAN, "name"), "document").distinct().withColumn("former_end", F.col("end"))
-        for number in range(tier * ROUNDS_PER_TIER, (tier + 1) * ROUNDS_PER_TIER):
-            symbols = _name_pairs(_name_runs(symbols), number)
+    for done in range(rounds):
+        symbols = spread(symbols.select(*SPAN, "name"), "document").distinct()
+        symbols = _name_runs(symbols.withColumn("former_end", F.col("end")))
+        for pairing in range(PAIRINGS_PER_ROUND):
+            symbols = _name_pairs(symbols, done * PAIRINGS_PER_ROUND + pairing)
         symbols = materialize(symbols.selectExpr(*SPAN, "name", "end > former_end AS is_new"))
         made.append(symbols.where("is_new").drop("is_new"))
     return union_all(made)
@@ -40,7 +41,7 @@ def _name_runs(symbols: DataFrame) -> DataFrame:
 
 
 def _name_pairs(symbols: DataFrame, number: int) -> DataFrame:
-    """Make one symbol of each left symbol and the right one after it. Each round draws the sides anew."""
+    """Make one symbol of each left symbol and the right one after it. Each ``number`` draws the sides anew."""
 
     def is_pair(first: Column, second: Column) -> Column:
         return (F.hash(first, F.lit(number)) < 0) & (F.hash(second, F.lit(number)) >= 0)
