@@ -199,11 +199,11 @@ def test_a_capitals_rows_get_their_results_in_many_tasks(spark, set_option, monk
 def test_a_bucketed_table_is_joined_where_it_lies(spark):
     before = scratch_tables(spark)
     rows = spark.range(100).selectExpr("struct(id % 50 AS number) AS key", "id")
-    stored = execution.materialize_bucketed(rows, "key", twice=F.col("id") * 2)
+    stored = execution.materialize_bucketed(rows, "key")
     joined = stored.join(execution.never_broadcast(rows.where("id < 2").select("key")), "key")
 
     assert physical_plan(joined).count("Exchange") == 1
-    assert tuples_of(joined, "id", "twice") == [(0, 0), (1, 2), (50, 100), (51, 102)]
+    assert tuples_of(joined, "id") == [(0,), (1,), (50,), (51,)]
     assert not spark.catalog.listTables(pattern="waymark_step*")
     execution.release(stored)
     assert scratch_tables(spark) == before

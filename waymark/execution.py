@@ -49,20 +49,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
-def materialize_bucketed(frame: DataFrame, key: str, **derived: Column) -> DataFrame:
+def materialize_bucketed(frame: DataFrame, key: str) -> DataFrame:
     """Materialize ``frame`` in buckets of ``key``, so that no later join on that key shuffles it again.
 
-    There is a bucket for each split of the input or each shuffle partition, whichever are more. The
-    ``derived`` columns are added once the rows are in their buckets, and so are never shuffled.
+    There is a bucket for each split of the input or each shuffle partition, whichever are more.
     """
     spark, setting = frame.sparkSession, frame.sparkSession.conf.get
     path, table = scratch_path(spark, "step"), f"waymark_step_{uuid.uuid4().hex}"
     initial = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     wanted = max(frame.rdd.getNumPartitions(), int(setting("spark.sql.shuffle.partitions")), int(initial or 1))
     buckets = min(wanted, int(setting("spark.sql.sources.bucketing.maxBuckets")))
-    dealt = frame.repartition(buckets, key).select("*", *(column.alias(name) for name, column in derived.items()))
     with shuffles_dropped(spark):
-        dealt.write.bucketBy(buckets, key).saveAsTable(table, format="parquet", path=path)
+        frame.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(table, format="parquet", path=path)
     try:
         stored = spark.table(table).select("*")
     finally:
