@@ -14,12 +14,13 @@ from waymark.execution import (
     ROWS_PER_TILE,
     broadcast_if_small,
     materialize_counted,
+    materialize_measured,
     never_broadcast,
     spread,
 )
 from waymark.functions import ColumnOrName
 from waymark.functions.arrays import once
-from waymark.functions.similarity import rounded, spelling, trigram_score, trigrams
+from waymark.functions.similarity import edit_score, rounded, spelling, trigram_score, trigrams
 from waymark.operators.matching.segments import filing_keys, probing_keys
 
 # A word is compared with all of a vocabulary that is smaller than the lookups it would need. The
@@ -29,19 +30,21 @@ MOST_LOOKUPS = 400
 DIRECT_PAIRS = 1_000_000
 # Comparing a label with this many signatures costs less than shuffling its trigrams.
 FEW_LABELS = 64
+CANDIDATES_PER_TASK = 20_000_000
+LOOKUPS_PER_TASK = 500_000
 
 # Scores are compared to six decimals, so bounds leave this much room.
 _MARGIN = 1e-6
 
 # Bounds from two profiles, which hold a text's number of trigrams and their signature, and for a
 # word its length and the signature of its letters.
-_MOST_SHARED = "least(a.grams - bit_count(a.bits & ~b.bits), b.grams - bit_count(b.bits & ~a.bits))"
-_TRIGRAM_BOUND = f"{_MOST_SHARED} / (a.grams + b.grams - {_MOST_SHARED})"
+_MOST_SHARED = "least(a_grams - bit_count(a_bits & ~b_bits), b_grams - bit_count(b_bits & ~a_bits))"
+_TRIGRAM_BOUND = f"{_MOST_SHARED} / (a_grams + b_grams - {_MOST_SHARED})"
 _FEWEST_EDITS = f"""greatest(
-    bit_count(a.letters & ~b.letters) + greatest(b.length - a.length, 0),
-    bit_count(b.letters & ~a.letters) + greatest(a.length - b.length, 0),
-    (greatest(a.grams, b.grams) - {_MOST_SHARED} + 2) DIV 3)"""
-_EDIT_BOUND = f"pow(greatest(1 - {_FEWEST_EDITS} / ((a.length + b.length) DIV 2), 0), 2)"
+    bit_count(a_letters & ~b_letters) + greatest(b_length - a_length, 0),
+    bit_count(b_letters & ~a_letters) + greatest(a_length - b_length, 0),
+    (greatest(a_grams, b_grams) - {_MOST_SHARED} + 2) DIV 3)"""
+_EDIT_BOUND = f"pow(greatest(1 - {_FEWEST_EDITS} / ((a_length + b_length) DIV 2), 0), 2)"
 
 
 def similar_labels(left: DataFrame, right: DataFrame, scope: str, threshold: float) -> DataFrame:
@@ -54,12 +57,12 @@ def similar_labels(left: DataFrame, right: DataFrame, scope: str, threshold: flo
     sizes = right.groupBy(scope).agg(F.expr(f"count(*) > {FEW_LABELS} AS is_indexed"))
 
     def by_trigram(labels: DataFrame, side: str) -> DataFrame:
-        profile = F.struct(F.expr("size(grams) AS grams"), _signature("grams").alias("bits"))
+        profile = {f"{side}_grams": F.size("grams"), f"{side}_bits": _signature("grams")}
         return (
             spread(labels.select(scope, "label").where("label != ''").join(sizes, scope), "label", scope)
             .withColumn("grams", trigrams("label"))
-            .withColumn(side, profile)
-            .selectExpr(scope, f"label AS label_{side}", side, "explode_outer(if(is_indexed, grams, NULL)) AS gram")
+            .withColumns(_never_null(profile))
+            .selectExpr(scope, f"label AS label_{side}", *profile, "explode_outer(if(is_indexed, grams, NULL)) AS gram")
             .withColumn("gram", F.hash("gram"))
         )
 
@@ -69,7 +72,7 @@ def similar_labels(left: DataFrame, right: DataFrame, scope: str, threshold: flo
         by_trigram(left, "a")
         .join(never_broadcast(postings.groupBy(scope, "gram").count()), [scope, "gram"], "left")
         .withColumn("place", F.row_number().over(rarity))
-        .where(f"place <= a.grams - ceil(a.grams * {threshold - _MARGIN}D) + 1")
+        .where(f"place <= a_grams - ceil(a_grams * {threshold - _MARGIN}D) + 1")
     )
     return (
         probes.join(never_broadcast(postings), [scope, "gram"])
@@ -88,11 +91,14 @@ def close_words(probes: DataFrame, vocabulary: DataFrame, scope: str, lowest: fl
     The ``spelling`` score must be above 0 and reach ``lowest``, and the probe's own ``floor`` if it
     has that column. Both sides hold distinct words, and the vocabulary's other columns are kept.
     """
+    candidates, count = word_candidates(probes, vocabulary, scope, lowest)
+    # Most pairs within the edit bound only have like letters, so edits are counted before the shuffle.
+    floor = F.col("floor") - _MARGIN
+    by_edits = F.when(F.expr(_EDIT_BOUND) >= floor, edit_score("word", "known_word") >= floor)
     return (
-        word_candidates(probes, vocabulary, scope, lowest)
-        .where(f"greatest({_TRIGRAM_BOUND}, {_EDIT_BOUND}) >= floor - {_MARGIN}")
+        candidates.where((F.expr(_TRIGRAM_BOUND) >= floor) | by_edits)
         .select("word", "floor", *vocabulary.columns)
-        .transform(spread, scope, "word")
+        .transform(spread, scope, "word", tasks=count // CANDIDATES_PER_TASK)
         .distinct()
         .transform(_with_score, "spelling", spelling, "word", "known_word")
         .where(F.expr("spelling > 0") & (rounded("spelling") >= F.col("floor")))
@@ -100,8 +106,8 @@ def close_words(probes: DataFrame, vocabulary: DataFrame, scope: str, lowest: fl
     )
 
 
-def word_candidates(probes: DataFrame, vocabulary: DataFrame, scope: str, lowest: float) -> DataFrame:
-    """The pairs that ``close_words`` examines, once for each key that they share.
+def word_candidates(probes: DataFrame, vocabulary: DataFrame, scope: str, lowest: float) -> tuple[DataFrame, int]:
+    """The pairs that ``close_words`` examines, once for each key that they share, and how many an index gave.
 
     Words that are close by their edit score meet in a segment index. One that is close by its trigrams
     can lack only so many of the probe's, so one more than that are looked up, the rarest first. The
@@ -117,14 +123,16 @@ def word_candidates(probes: DataFrame, vocabulary: DataFrame, scope: str, lowest
     )
     shapes, indexed = materialize_counted(shapes, "is_indexed")
     if not indexed:
-        known = spread(vocabulary, scope).withColumn("b", once(_word_profile("known_word")))
-        return spread(probes, scope).withColumn("a", once(_word_profile("word"))).join(never_broadcast(known), scope)
+        known = spread(vocabulary, scope).transform(_with_profile, "known_word", "b")
+        asking = spread(probes, scope).transform(_with_profile, "word", "a")
+        return asking.join(never_broadcast(known), scope), 0
 
     index_share = _edit_share(f"{lowest}D")
     filed = F.concat(_trigram_keys("known_word"), F.expr(filing_keys("known_word", index_share)))
+    # Spark skips a shuffle that repeats the last one's keys in their order, and may then leave a single task.
     postings = (
-        spread(vocabulary.join(shapes.drop("sizes"), scope), scope, "known_word")
-        .withColumn("b", _word_profile("known_word"))
+        spread(vocabulary.join(shapes.drop("sizes"), scope), "known_word", scope)
+        .transform(_with_profile, "known_word", "b")
         .withColumn("key", F.explode_outer(F.when(F.col("is_indexed"), filed).otherwise(F.lit([0]))))
         .drop("is_indexed")
     )
@@ -134,24 +142,29 @@ def word_candidates(probes: DataFrame, vocabulary: DataFrame, scope: str, lowest
     holders = postings.groupBy(scope, "key").agg(F.expr("count(*) AS holders"))
     rarity = Window.partitionBy(scope, "word", "is_trigram").orderBy("holders", "key")
     lookups = (
-        spread(probes.join(shapes, scope), scope, "word")
-        .select(scope, "word", "floor", _word_profile("word").alias("a"), F.posexplode_outer(sought))
+        spread(probes.join(shapes, scope), "word", scope)
+        .withColumn("a", once(_word_profile("word")))
+        .select(scope, "word", "floor", "a", F.posexplode_outer(sought))
         .selectExpr(scope, "word", "floor", "a", "pos = 1 AS is_trigram", "explode(col) AS key")
         .join(never_broadcast(holders), [scope, "key"], "left")
         .where("is_trigram OR holders > 0")
         .withColumn("place", F.row_number().over(rarity))
         .where(f"holders > 0 AND (NOT is_trigram OR place <= int((1 - floor + {_MARGIN}) * a.grams) + 1)")
-        .selectExpr(scope, "word", "floor", "a", "key", f"ceil(holders / {ROWS_PER_TILE}) AS lanes")
+        .selectExpr(scope, "word", "floor", "a", "key", "holders", f"ceil(holders / {ROWS_PER_TILE}) AS lanes")
     )
-    lookups, busy = materialize_counted(lookups, "lanes > 1")
-    left = lookups.selectExpr("* EXCEPT (lanes)", "explode(sequence(0, lanes - 1)) AS lane")
+    lookups, size = materialize_measured(
+        lookups, rows=F.count("*"), busy=F.expr("count_if(lanes > 1)"), pairs=F.expr("coalesce(sum(holders), 0)")
+    )
+    left = _opened(lookups, "a").selectExpr("* EXCEPT (holders, lanes)", "explode(sequence(0, lanes - 1)) AS lane")
     right = postings.withColumn("lane", F.expr("0L"))
-    if busy:
+    if busy := size["busy"]:
         common = lookups.where("lanes > 1").select(scope, "key", "lanes").distinct()
         right = postings.join(broadcast_if_small(common, busy), [scope, "key"], "left")
         right = right.selectExpr("* EXCEPT (lanes)", "pmod(hash(known_word), coalesce(lanes, 1)) AS lane")
     keys = [scope, "key", "lane"]
-    return left.join(never_broadcast(spread(right, *keys)), keys)
+    tasks = size["pairs"] // CANDIDATES_PER_TASK + size["rows"] // LOOKUPS_PER_TASK
+    left, right = (spread(side, *keys, tasks=tasks) for side in (left, right))
+    return left.join(never_broadcast(right), keys), size["pairs"]
 
 
 def _edit_share(floor: str) -> str:
@@ -186,3 +199,18 @@ def _word_profile(word: str) -> Column:
         F.array_size(grams).alias("grams"),
         _signature(grams).alias("bits"),
     )
+
+
+def _with_profile(words: DataFrame, word: str, side: str) -> DataFrame:
+    return _opened(words.withColumn(side, once(_word_profile(word))), side)
+
+
+def _opened(words: DataFrame, side: str) -> DataFrame:
+    """Replace a side's profile by a column for each of its fields."""
+    fields = {f"{side}_{name}": F.col(f"{side}.{name}") for name in words.schema[side].dataType.names}
+    return words.withColumns(_never_null(fields)).drop(side)
+
+
+def _never_null(numbers: dict[str, Column]) -> dict[str, Column]:
+    """Bounds are tested on very many pairs, and cost far less on plain numbers that cannot be null."""
+    return {name: F.coalesce(number, F.lit(1)) for name, number in numbers.items()}
