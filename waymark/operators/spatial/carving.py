@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from waymark.functions.boxes import BOX_TYPE
 from waymark.functions.outlines import RING_TYPE
-from waymark.operators.spatial.plane import firsts, list_points, point_lists, ranges
+from waymark.operators.spatial.plane import list_points, point_lists, ranges
 
 CELL_SCHEMA = f"""
     municipality_code string, frame {BOX_TYPE}, tile double, seed_id bigint, x double, y double,
@@ -22,6 +22,8 @@ _UNITS_PER_M = 10**6
 _CELLS_AT_ONCE = 2_000
 _CUTS_PER_SIFTING = 3
 _FIRST_LOOK = 16 * _UNITS_PER_M
+# A corner whose terms are at most this many times their difference is right to twelve digits.
+_MOST_CANCELLATION = 1e3
 
 
 def carve_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,13 +54,15 @@ class _SeedIndex:
         order = np.lexsort((seeds[:, 0], rows))
         self.seeds, self.keys = seeds[order], (rows + 1j * seeds[:, 0])[order]
 
-    def around(self, rows: np.ndarray, centres: np.ndarray, least: float, most: float):
+    def around(self, rows: np.ndarray, centres: np.ndarray, least: float, most: np.ndarray):
         """The offsets of the seeds between two distances of each centre, nearest first."""
         west, east = (rows + 1j * (centres[:, 0] + reach) for reach in (-most, most + 1))
         owners, places = ranges(self.keys.searchsorted(west), self.keys.searchsorted(east))
-        offsets = self.seeds[places] - centres[owners]
+        is_level = abs(self.seeds[:, 1][places] - centres[:, 1][owners]) <= most[owners]
+        owners, places = owners[is_level], places[is_level]
+        offsets = self.seeds.take(places, axis=0) - centres.take(owners, axis=0)
         distances = np.hypot(*offsets.T)
-        chosen = np.flatnonzero((distances > least) & (distances <= most))
+        chosen = np.flatnonzero((distances > least) & (distances <= most[owners]))
         chosen = chosen[np.lexsort((distances[chosen], owners[chosen]))]
         return owners[chosen], offsets[chosen]
 
@@ -85,19 +89,17 @@ class _Cells:
     def carve(self, index: _SeedIndex, rows: np.ndarray) -> None:
         """Cut by the seeds in widening circles, until those beyond are too far to matter."""
         searched, look = 0, _FIRST_LOOK
-        while len(open_ones := np.flatnonzero(2 * self._radii() > searched)):
-            owners, offsets = index.around(rows[open_ones], self.centres[open_ones], searched, look)
-            owners = open_ones[owners]
+        while len(open_ones := np.flatnonzero((reaches := self._reaches()) > searched)):
+            most = np.minimum(reaches[open_ones], look)
+            owners, offsets = index.around(rows[open_ones], self.centres[open_ones], searched, most)
+            owners, offsets = self._sifted(open_ones[owners], offsets)
             while len(owners):
-                for _ in range(_CUTS_PER_SIFTING):
-                    nearest = firsts(owners)
+                turns = np.arange(len(owners)) - np.searchsorted(owners, owners)
+                for turn in range(min(_CUTS_PER_SIFTING, turns.max() + 1)):
+                    nearest = np.flatnonzero(turns == turn)
                     self._cut(owners[nearest], offsets[nearest])
-                    owners, offsets = np.delete(owners, nearest), np.delete(offsets, nearest, axis=0)
-                in_reach = np.hypot(*offsets.T) < 2.000001 * self._radii()[owners]
-                owners, offsets = owners[in_reach], offsets[in_reach]
-                pairs, _, excess, doubt = self._excess(owners, offsets)
-                may_cut = np.bincount(pairs[excess > -doubt], minlength=len(owners)) > 0
-                owners, offsets = owners[may_cut], offsets[may_cut]
+                later = np.flatnonzero(turns >= _CUTS_PER_SIFTING)
+                owners, offsets = self._sifted(owners[later], offsets.take(later, axis=0))
             searched, look = look, 3 * look
 
     def shapes(self) -> tuple[pa.Array, pa.Array]:
@@ -109,6 +111,12 @@ class _Cells:
         counts = np.bincount(self.owners[~self.is_frame], minlength=len(self.centres))
         return point_lists(exact.astype(float), np.diff(self.bounds)), point_lists(cutters, counts)
 
+    def _sifted(self, cells: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs whose offset may still cut its cell."""
+        pairs, _, excess, doubt = self._excess(cells, offsets)
+        may_cut = np.flatnonzero(np.bincount(pairs[excess > -doubt]))
+        return cells[may_cut], offsets.take(may_cut, axis=0)
+
     def _cut(self, cells: np.ndarray, offsets: np.ndarray) -> None:
         """Keep the part of each of these cells that is no nearer to its offset than to the origin."""
         pairs, sides, excess, doubt = self._excess(cells, offsets)
@@ -120,27 +128,37 @@ class _Cells:
         stays = np.ones(len(self.sides), bool)
         stays[sides] = (excess < 0) | ~is_cut[pairs]
         # The side that leads back in gets a new corner, and the new side goes in front of it.
-        before = self._previous(np.arange(len(stays)))
-        returning = before[stays & ~stays[before]]
+        before = self._previous(sides)
+        returning = before[stays[sides] & ~stays[before]]
         copies = stays.astype(int)
         copies[returning] = 2
-        new = copies.cumsum()[returning] - 2
+        places = np.append(0, copies.cumsum())
+        new, self.bounds = places[returning], places[self.bounds]
         self.sides, self.is_frame, self.owners, self.corners = (
             np.repeat(column, copies, axis=0)
             for column in (self.sides, self.is_frame, self.owners, self.corners)
         )
-        self.bounds = np.append(firsts(self.owners), len(self.owners))
         self.sides[new, :2], self.sides[new, 2], self.is_frame[new] = offsets[is_cut], 0, False
         moved = np.concatenate((new, new + 1))
-        x, y, w = self._exact_corners(moved)
-        self.corners[moved] = np.column_stack((x / w, y / w))
+        self.corners[moved] = self._near_corners(moved)
 
     def _excess(self, cells: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """How far each corner of each cell lies beyond the bisector, and a bound on the error."""
         pairs, sides = ranges(self.bounds[cells], self.bounds[cells + 1])
-        (a, b), (x, y) = offsets.astype(float)[pairs].T, self.corners[sides].T
+        (a, b), (x, y) = offsets.T.astype(float).take(pairs, axis=1), self.corners.take(sides, axis=0).T
         half = (a * a + b * b) / 2
-        return pairs, sides, a * x + b * y - half, 1e-14 * (abs(a * x) + abs(b * y) + half)
+        return pairs, sides, a * x + b * y - half, 1e-10 * (x * x + y * y + half)
+
+    def _near_corners(self, sides: np.ndarray) -> np.ndarray:
+        """The corners to twelve digits of their distance. Only those that would lose more take integers."""
+        (a1, b1, e1), (a2, b2, e2) = (self.sides[places].astype(float).T for places in (self._previous(sides), sides))
+        c1, c2 = a1 * a1 + b1 * b1 + 2 * e1, a2 * a2 + b2 * b2 + 2 * e2
+        plus, minus = np.array((c1 * b2, a1 * c2, 2 * a1 * b2)), np.array((c2 * b1, a2 * c1, 2 * a2 * b1))
+        x, y, w = plus - minus
+        lost = abs(plus) + abs(minus) - _MOST_CANCELLATION * abs(plus - minus)
+        unsure = np.flatnonzero((lost[0] + lost[1] >= 0) | (lost[2] >= 0))
+        x[unsure], y[unsure], w[unsure] = self._exact_corners(sides[unsure])
+        return np.column_stack((x / w, y / w))
 
     def _exact_corners(self, sides: np.ndarray) -> tuple[np.ndarray, ...]:
         """Where each side meets the one before it, as ``(x / w, y / w)`` in unbounded integers."""
@@ -154,8 +172,10 @@ class _Cells:
         owners = self.owners[sides]
         return np.where(sides == self.bounds[owners], self.bounds[owners + 1], sides) - 1
 
-    def _radii(self) -> np.ndarray:
-        return np.maximum.reduceat(np.hypot(*self.corners.T), self.bounds[:-1])
+    def _reaches(self) -> np.ndarray:
+        """For each cell, a distance beyond which no seed can cut it."""
+        x, y = self.corners.T
+        return np.ceil(2.000001 * np.sqrt(np.maximum.reduceat(x * x + y * y, self.bounds[:-1])))
 
 
 def _in_units(metres: np.ndarray) -> np.ndarray:

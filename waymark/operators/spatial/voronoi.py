@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.execution import concurrently, materialize, materialize_counted, spread, union_all
+from waymark.functions.arrays import once
 from waymark.functions.boxes import box, covers, outline_box, overlap, point_box, vertex_box
 from waymark.functions.similarity import rounded
 from waymark.operators.ranking import first_rows
@@ -94,7 +95,7 @@ def nearest_cells(
 
     Distances are compared to so many ``decimals``, and ties go to the smallest ``seed_id``.
     """
-    boxed = cells.withColumn("box", vertex_box("ring", margin=1.0)).drop("ring")
+    boxed = cells.withColumn("box", once(vertex_box("ring", margin=1.0))).drop("ring")
     boxed = boxed.withColumnsRenamed({"x": "seed_x", "y": "seed_y"})
     return _nearest(join_points_to_boxes(points, boxed, ["municipality_code"]), keys, decimals)
 
@@ -108,7 +109,7 @@ def _contested_points(points: DataFrame, outlines: DataFrame) -> DataFrame:
     """The points of active zones within their outline's box, where they are of several zones."""
     framed = materialize(
         points.where("zone_active")
-        .join(outlines.select(*OUTLINE_KEYS, outline_box().alias("box")), OUTLINE_KEYS)
+        .join(outlines.select(*OUTLINE_KEYS, once(outline_box()).alias("box")), OUTLINE_KEYS)
         .where(covers("box", point_box()))
         .select("point_id", *OUTLINE_KEYS, "area_code", "geo_class", "x", "y")
     )
