@@ -66,12 +66,13 @@ def rank_by_value(
     """Rank rows by a descending count within each group; the rank is null where a key is.
 
     Only the distinct values are sorted. Counts that sum to n have at most sqrt(2n) of those.
+    The rows find their ranks in hash tables, which spares them a sort.
     """
     window = Window.partitionBy(*keys).orderBy(F.desc(value))
     rows_ahead = F.sum("count").over(window) - F.col("count")
     rank = F.row_number().over(window) if dense else rows_ahead + 1
     ranks = frame.groupBy(*keys, value).count().select(*keys, value, rank.cast("int").alias(name))
-    return frame.join(ranks, [*keys, value], "left").select(*frame.columns, name)
+    return frame.join(ranks.hint("shuffle_hash"), [*keys, value], "left").select(*frame.columns, name)
 
 
 def assign_ids(
