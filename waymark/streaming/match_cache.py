@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from waymark.execution import (
     concurrently,
     materialize,
-    materialize_all,
     materialize_counted,
     materialize_measured,
     union_all,
@@ -74,22 +73,22 @@ class MatchCache:
         counts = union_all(_count_keys(keyed.where(AREA.supplied), level) for level in self.levels)
         layout = self.store.spark.createDataFrame([], _CACHED_SCHEMA)
         cached = self.store.read_or_empty(CACHE_TABLE, layout).select(layout.columns)
-        is_due = "true" if self.force else "status IS NULL"
+        is_due, outcome = "true" if self.force else "status IS NULL", _RESULT_COLUMNS[1:]
         dues = {level.name: F.expr(f"count_if({is_due} AND {_is_at(level)})") for level in self.levels}
         with scratch_scope(self.store.spark):
             seen, due = materialize_measured(counts.join(cached, "match_key", "left"), **dues)
             results: dict[Level, DataFrame] = {}
+            entries = [seen.where(f"NOT {is_due}")]
             for level in self.levels:
                 results[level] = seen.where(f"{_is_at(level)} AND NOT {is_due}").select(_RESULT_COLUMNS)
                 if due[level.name]:
-                    fresh = self._match(level, seen.where(f"{_is_at(level)} AND {is_due}"), results, register)
+                    keys = seen.where(f"{_is_at(level)} AND {is_due}")
+                    fresh = self._match(level, keys, results, register)
                     results[level] = results[level].union(fresh)
-            entries = (
-                seen.drop(*_RESULT_COLUMNS[1:])
-                .join(union_all(results.values()), "match_key")
-                .withColumn("client_rows", F.expr("coalesce(client_rows, 0) + count"))
-            )
-            self.store.merge(CACHE_TABLE, entries.drop("count"), ["match_key"], batch)
+                    entries.append(keys.drop(*outcome).join(fresh, "match_key"))
+            counted = union_all(entries).withColumn("client_rows", F.expr("coalesce(client_rows, 0) + count"))
+            columns = [*seen.drop("count", *outcome).columns, *outcome]
+            self.store.merge(CACHE_TABLE, counted.select(columns), ["match_key"], batch)
 
     def apply_changes(self, movements: DataFrame) -> dict[str, int]:
         """Revise the register, and match again the keys that this can affect. Returns how many, by level.
@@ -125,16 +124,16 @@ class MatchCache:
     def _prepared(self) -> tuple[Lookups, Register]:
         """Everything that is aggregated from the original register, stored once for all batches."""
         register, levels = self.register, self.levels
-        frames = [index_zones(register.areas), *Lookups.of(register.areas, register.streets)]
-        (index, *lookups), extensions, _ = concurrently(
+        index, lookups, extensions, _ = concurrently(
             self.store.spark,
-            lambda: materialize_all(*frames),
+            lambda: materialize(index_zones(register.areas)),
+            lambda: Lookups.of(register.areas, register.streets).stored(),
             lambda: materialize(register.extension_abbreviations()) if NUMBER in levels else None,
             lambda: register.prepare(STREET in levels, COMPLEMENT in levels),
         )
         roles = [getattr(register, f"{level.prefix}_roles") for level in levels if level in (STREET, COMPLEMENT)]
         stored = replace(register, roles=union_all(roles) if roles else None, extensions=extensions, zone_index=index)
-        return Lookups(*lookups), stored
+        return lookups, stored
 
     def _current_register(self) -> Register:
         register = self._prepared[1]
@@ -145,7 +144,7 @@ class MatchCache:
     def _match(self, level: Level, keys: DataFrame, results: dict[Level, DataFrame], register: Register) -> DataFrame:
         """Match keys, looking only at the part of the register that lies under their own parents."""
         keys = keys.select("match_key", "parent_key", *level.fields)
-        wanted = keys.selectExpr("parent_key AS match_key")
+        wanted = keys.selectExpr("parent_key AS match_key").distinct()
         parents = {above: found.join(wanted, "match_key", "left_semi") for above, found in results.items()}
         return materialize(match_level(level, keys, parents, register, self.settings).select(_RESULT_COLUMNS))
 
