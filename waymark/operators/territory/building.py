@@ -30,8 +30,9 @@ POSTAL_COLUMNS = {"PDC_PPDC": "site_code", "PPDC_PDC": "hub_code", "DEX": "direc
 def dominant_sites(addresses: DataFrame, areas: DataFrame, lists: DataFrame) -> DataFrame:
     """Per postcode, the site that serves most of its live ``addresses``, and its parents."""
     served = addresses.where("active AND publishable AND site_code IS NOT NULL")
-    by_site = served.join(areas.select("area_code", "postcode"), "area_code")
-    by_site = by_site.groupBy("postcode", "site_code").count()
+    by_zone = served.groupBy("area_code", "site_code").count()
+    by_site = by_zone.join(areas.select("area_code", "postcode"), "area_code")
+    by_site = by_site.groupBy("postcode", "site_code").agg(F.expr("sum(count) AS count"))
     sites = lists.where("territory_level = 'SITE'").selectExpr(
         "territory_code AS site_code", "hub_code", "directorate_code"
     )

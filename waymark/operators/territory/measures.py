@@ -73,11 +73,13 @@ def client_penetration(
 
     ``reached`` has the ``number_code`` of each matched client row. ``prospect_boxes`` take advertising and
     lie at numbers that no row reaches. ``map_class`` is the territory's quintile within its level, from 1
-    for the lowest ``penetration``; equal shares are in one class.
+    for the lowest ``penetration``; equal shares are in one class. Points that already have their address's
+    ``number_code`` spare a shuffle of all addresses.
     """
     rows = reached.dropna().groupBy("number_code").agg(F.expr("count(*) AS client_rows"))
-    numbered = addresses.select("address_code", "number_code").dropna()
-    boxes = with_mailbox_totals(usable_points).join(numbered, "address_code")
+    if "number_code" not in usable_points.columns:
+        usable_points = usable_points.join(addresses.select("address_code", "number_code"), "address_code")
+    boxes = with_mailbox_totals(usable_points.where("number_code IS NOT NULL"))
     boxes = boxes.groupBy("number_code").agg(F.expr("sum(mailboxes - no_ads) AS boxes"))
     numbers = addresses.where("active AND publishable AND address_level = 'HOUSENUMBER'")
     by_zone = (

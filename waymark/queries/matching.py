@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.execution import concurrently, materialize, union_all, use_all_cores
+from waymark.execution import concurrently, materialize, release, union_all, use_all_cores
 from waymark.operators.dictionary.entries import label_dictionary, street_labels
 from waymark.operators.dictionary.words import municipality_words
 from waymark.operators.matching import candidates, cascade, geocoding, likeness, pivots, rarity
@@ -134,11 +134,12 @@ def client_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     matched, base = concurrently(
         spark,
-        lambda: _matched(tables, NUMBER, DEFAULTS, NUMBER.supplied),
+        lambda: _matched(tables, NUMBER, DEFAULTS, NUMBER.supplied, attach=(NUMBER,)),
         lambda: materialize(base_table(tables, VINTAGE)),
     )
     reached = matched.selectExpr("number_codes[0] AS number_code")
-    table = measures.client_penetration(reached, tables.addresses, drawing_points(tables), base, TARGETED_LEVELS)
+    points = drawing_points(tables, inherit=["number_code"])
+    table = measures.client_penetration(reached, tables.addresses, points, base, TARGETED_LEVELS)
     return Warehouse.scratch(spark).replace("client_penetration", table, partition_by=["territory_level"])
 
 
@@ -203,13 +204,16 @@ def _register(tables: Tables) -> Register:
     return Register(tables.areas, tables.streets, tables.addresses)
 
 
-def _standardized(tables: Tables) -> DataFrame:
-    lookups = Lookups.of(tables.areas, tables.streets)
+def _standardized(tables: Tables, lookups: Lookups | None = None) -> DataFrame:
+    lookups = lookups or Lookups.of(tables.areas, tables.streets)
     return standardize(use_all_cores(tables.client_addresses), lookups, keep=["row_id", "file_name"])
 
 
 def _matched(
-    tables: Tables, down_to: Level, settings: MatchSettings, wanted: str = "true"
+    tables: Tables, down_to: Level, settings: MatchSettings, wanted: str = "true", attach: tuple[Level, ...] = LEVELS
 ) -> DataFrame:
-    rows = _standardized(tables).select("row_id", "file_name", "missing_ref", *down_to.fields)
-    return cascade.match_rows(rows.where(wanted), _register(tables), settings, down_to)
+    lookups = Lookups.of(tables.areas, tables.streets).stored()
+    rows = _standardized(tables, lookups).select("row_id", "file_name", "missing_ref", *down_to.fields)
+    matched = cascade.match_rows(rows.where(wanted), _register(tables), settings, down_to, attach)
+    release(*lookups)
+    return matched
